@@ -1,0 +1,25 @@
+"""Numbering the *raters*, one per run and model, for fits that give each a parameter."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from intentscope.functions.values import literal
+from intentscope.operators.scores import accuracy
+
+
+def list_raters(labelled: DataFrame, most: int) -> list[Row]:
+    """``run_label``, ``model``, ``n`` and ``n_correct`` of every rater, in order."""
+    raters = accuracy(labelled).take(most + 1)
+    if len(raters) > most:
+        raise ValueError(f"one fit takes at most {most} pairs of run and model; fit fewer runs at once")
+    return sorted(raters)
+
+
+def rater_number(raters: list[Row]) -> Column:
+    """The place in ``raters`` of a row's run and model."""
+    numbers: dict[str, dict[str, int]] = {}
+    for number, rater in enumerate(raters):
+        numbers.setdefault(rater.run_label, {})[rater.model] = number
+    return literal(numbers, "map<string,map<string,int>>")[F.col("run_label")][F.col("model")]
