@@ -22,7 +22,7 @@ def response_timing(requests: DataFrame, lines: DataFrame, percents: Sequence[in
     Gives exact percentiles of the wait, the mean time to the first piece of the answer, and the mean
     overhead beyond the latency that the model reports.
     """
-    totals = response_totals(milestones(ev.events_of_kind(lines, ev.TERMINAL, ev.NODE_FINISHED)))
+    totals = response_totals(milestones(lines))
     first_messages = ev.events_of_kind(lines, ev.MESSAGE).groupBy("request_id").agg(
         *exprs("min(seq) AS message_seq", "min_by(ts, seq) AS message_ts")
     )

@@ -77,13 +77,13 @@ def log_integrity_audit(requests: DataFrame, lines: DataFrame) -> DataFrame:
     Connected requests without any line are listed too.
     """
     kind = (
-        F.when(ev.is_terminal(), "terminal")
-        .when(ev.is_usage(), "usage")
+        F.when(ev.is_kind(ev.TERMINAL), "terminal")
+        .when(ev.is_kind(ev.USAGE), "usage")
         .when(ev.is_data_line() & ~F.col("is_event"), "malformed")
     )
     blocks = ev.decode_lines(lines).groupBy("request_id", ev.seq_block()).agg(
         F.collect_set(F.struct("seq", kind.alias("kind"))).alias("seen"),
-        F.min(F.when(ev.is_terminal(), F.col("seq"))).alias("finish"),
+        F.min(F.when(ev.is_kind(ev.TERMINAL), F.col("seq"))).alias("finish"),
         *exprs("count(*) AS n_rows", "max(seq) AS last_seq"),
     )
     tallies = blocks.selectExpr(

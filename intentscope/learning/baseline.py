@@ -16,7 +16,7 @@ from intentscope.functions.values import literal
 from intentscope.learning.features import with_features
 from intentscope.operators.frames import number_rows
 from intentscope.operators.scores import confusion_cells, macro_metrics
-from intentscope.session import materialize, side_by_side
+from intentscope.session import materialize, side_by_side, write_and_read
 
 FOLDS = 5
 _GRAM_SIZES = (1, 2)
@@ -74,9 +74,7 @@ def baseline_scores(predictions: DataFrame) -> DataFrame:
 
 def run_baseline(clean: DataFrame, taxonomy: Taxonomy, output: str) -> DataFrame:
     """Write ``predictions`` (Parquet) and ``scores`` (CSV) to a new folder; return the predictions."""
-    predictions = baseline_predictions(clean, taxonomy)
-    predictions.write.parquet(f"{output}/predictions")
-    stored = clean.sparkSession.read.schema(predictions.schema).parquet(f"{output}/predictions")
+    stored = write_and_read(baseline_predictions(clean, taxonomy), f"{output}/predictions")
     scores = materialize(baseline_scores(stored))
     scores.write.csv(f"{output}/scores", header=True)
     _log.info("baseline scores, written to %s/scores: %s", output, scores.first().asDict())

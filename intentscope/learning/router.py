@@ -6,7 +6,7 @@ Classifier and accuracies are learnt on the other folds, so no sentence is route
 or results, and `evaluate_router` measures what new sentences would get.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentscope.analysis.spending import cost_lines
@@ -17,8 +17,6 @@ from intentscope.session import materialize
 
 ROUTER = "router"
 _SURE_FROM = 0.999
-# A segment's accuracy is drawn towards the model's overall one with the weight of this many answers.
-_PRIOR_ANSWERS = 20
 _SEGMENT = ["predicted", "sure"]
 
 
@@ -36,7 +34,7 @@ def route_sentences(
     segments = materialize(
         classify_out_of_fold(texts, taxonomy).selectExpr("text", "fold", "predicted", f"confidence >= {_SURE_FROM} AS sure")
     )
-    offers = _held_out_accuracy(history, segments, models).join(cost_lines(history), "model")
+    offers = _estimate_accuracy(_held_out_tallies(history, segments, models)).join(cost_lines(history), "model")
     menus = offers.groupBy("fold", *_SEGMENT).agg(
         *exprs("max(p_correct) AS best", "collect_list(struct(model, p_correct, base_usd, usd_per_char)) AS offers")
     )
@@ -63,22 +61,31 @@ def evaluate_router(costed: DataFrame, models: ModelList, taxonomy: Taxonomy, to
     ).selectExpr(f"coalesce('always ' || always, '{ROUTER}') AS policy", "n", "accuracy", "avg_cost_usd")
 
 
-def _held_out_accuracy(history: DataFrame, segments: DataFrame, models: ModelList) -> DataFrame:
-    """``p_correct`` per fold, segment and model, from the answers in the other folds."""
+def _held_out_tallies(history: DataFrame, segments: DataFrame, models: ModelList) -> DataFrame:
+    """Per fold, segment and model: the ``n`` answers in the other folds and their ``hits``."""
     answers = history.groupBy("text", "model").agg(*exprs("count(*) AS n", "count_if(correct) AS hits"))
-    unanswered = segments.select("fold", *_SEGMENT).distinct().withColumn("model", F.explode(models.entries()["model"]))
+    unanswered = segments.select("fold", *_SEGMENT).distinct().select("*", F.inline(models.entries()))
     tallies = (
         answers.join(segments, "text")
         .unionByName(unanswered, allowMissingColumns=True)
         .groupBy("fold", *_SEGMENT, "model")
         .agg(*exprs("coalesce(sum(n), 0) AS n", "coalesce(sum(hits), 0) AS hits"))
     )
+    all_folds = Window.partitionBy(*_SEGMENT, "model")
+    return tallies.withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in ("n", "hits")})
 
-    def elsewhere(count: str, *keys: str) -> str:
-        by = ", ".join(keys)
-        return f"(sum({count}) OVER (PARTITION BY {by}) - sum({count}) OVER (PARTITION BY {by}, fold))"
 
-    overall = f"({elsewhere('hits', 'model')} + 1) / ({elsewhere('n', 'model')} + 2)"
-    hits, n = (elsewhere(count, "model", *_SEGMENT) for count in ("hits", "n"))
-    estimate = f"({hits} + {_PRIOR_ANSWERS} * {overall}) / ({n} + {_PRIOR_ANSWERS})"
-    return tallies.selectExpr("fold", *_SEGMENT, "model", f"{estimate} AS p_correct")
+def _estimate_accuracy(tallies: DataFrame) -> DataFrame:
+    """Add ``p_correct``: a segment's accuracy, drawn towards the model's overall one.
+
+    How far is learnt too (empirical Bayes). The less a model's segments differ beyond what chance
+    explains, and the fewer answers a segment has, the more the overall figure counts.
+    """
+    of_model = "OVER (PARTITION BY fold, model)"
+    return (
+        tallies.selectExpr("*", f"(sum(hits) {of_model} + 1) / (sum(n) {of_model} + 2) AS overall")
+        .selectExpr("*", "hits - n * overall AS surplus", "overall * (1 - overall) AS noise")
+        .selectExpr("*", "try_divide(surplus * surplus, n) - noise AS excess")
+        .selectExpr("*", f"greatest(try_divide(sum(excess) {of_model}, sum(n) {of_model}), 0) AS spread")
+        .selectExpr("*", "overall + surplus * spread / (n * spread + noise) AS p_correct")
+    )

@@ -1,30 +1,34 @@
 """Clusters of misclassified sentences: the wordings that a prompt should address."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.functions.values import exprs
-from intentscope.learning.features import character_grams, with_features
+from intentscope.functions.values import exprs, literal
+from intentscope.learning.features import character_grams
 from intentscope.operators.frames import top_rows
 from intentscope.session import materialize, task_count
 
 _GRAM_SIZES = (2, 3)
-_PHRASE_LENGTH = 4
+_VOCABULARY_SIZE = 2_000
+# Stands in for the wording of a text without any telling gram, as cosines need a direction.
+_NOTHING_TELLING = "?"
 
+# Phrases are whole Latin words, and runs of two to eight letters in scripts without spaces.
+_WORD = r"(\p{IsLatin}{3,})"
+_RUNS = [rf"(?=([\p{{L}}&&\P{{IsLatin}}]{{{length}}}))." for length in range(2, 9)]
+_CANDIDATES_PER_PHRASE = 40
 
-def error_themes(labelled: DataFrame, themes: int = 12, phrases: int = 5, seed: int = 0) -> DataFrame:
+
+def error_themes(labelled: DataFrame, themes: int = 20, phrases: int = 4, seed: int = 0) -> DataFrame:
     """Up to ``themes`` groups of similarly worded missed sentences, numbered by their mistakes.
 
     Each has its size and ``share`` of all mistakes, the ``phrases`` that set it apart, its most
     frequent confusion and its most missed sentence. Every mistake counts in exactly one theme.
     """
-    mistakes = materialize(
-        labelled.where("NOT correct").groupBy("text", "truth", "prediction").agg(F.count("*").alias("n"))
-    )
-    texts = materialize(_cluster(mistakes.groupBy("text").agg(F.sum("n").alias("misses")), themes, seed))
+    mistakes = materialize(labelled.where("NOT correct").groupBy("text", "truth", "prediction").agg(F.count("*").alias("n")))
+    texts = materialize(_cluster(mistakes, themes, seed))
     sizes = texts.groupBy("cluster").agg(
         *exprs("count(*) AS n_texts", "sum(misses) AS misses", "min(struct(-misses, text)).text AS sample_text")
     )
@@ -33,45 +37,64 @@ def error_themes(labelled: DataFrame, themes: int = 12, phrases: int = 5, seed:
         .groupBy("cluster", "truth", "prediction")
         .agg(F.sum("n").alias("n"))
         .groupBy("cluster")
-        .agg(F.expr("min(struct(-n AS fewest, truth, prediction)) AS top"))
+        .agg(F.expr("min(struct(-n, truth, prediction, n)) AS top"))
     )
     described = sizes.join(confusions, "cluster").join(_telling_phrases(texts, phrases), "cluster", "left")
     ranked = described.agg(
-        *exprs("sort_array(collect_list(struct(-misses AS fewest, sample_text, n_texts, phrases, top))) AS themes", "sum(misses) AS total")
+        *exprs(
+            "sort_array(collect_list(struct(-misses, sample_text, misses, n_texts, phrases, top))) AS themes",
+            "sum(misses) AS total",
+        )
     )
     return ranked.selectExpr("total", "posexplode(themes) AS (pos, t)").selectExpr(
         "pos + 1 AS theme",
         "t.n_texts",
-        "-t.fewest AS misses",
-        "-t.fewest / total AS share",
+        "t.misses",
+        "t.misses / total AS share",
         "coalesce(t.phrases, array()) AS phrases",
         "t.top.truth AS top_truth",
         "t.top.prediction AS top_prediction",
-        "t.top.fewest / t.fewest AS top_confusion_share",
+        "t.top.n / t.misses AS top_confusion_share",
         "t.sample_text",
     )
 
 
-def _cluster(texts: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add ``cluster``, by k-means on unit TF-IDF vectors of character grams."""
-    if clusters < 2 or texts.isEmpty():
-        return texts.withColumn("cluster", F.lit(0))
+def _cluster(mistakes: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Each ``text`` with its ``misses`` and ``cluster``, by spherical k-means on its telling grams."""
+    texts = mistakes.groupBy("text").agg(
+        *exprs("sum(n) AS misses", "max(struct(n, truth)).truth AS truth"), character_grams(_GRAM_SIZES).alias("grams")
+    )
+    vocabulary = _telling_grams(texts)
+    if clusters < 2 or not vocabulary:
+        return texts.select("text", "misses", F.lit(0).alias("cluster"))
     # The first centres are sampled by position, so a fixed layout makes reruns agree.
     arranged = texts.repartition(task_count(texts.sparkSession), "text").sortWithinPartitions("text")
-    counted = materialize(with_features(arranged, _GRAM_SIZES).drop("grams"))
-    stages = [
-        IDF(inputCol="features", outputCol="weighted", minDocFreq=2),
-        Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", predictionCol="cluster", k=clusters, seed=seed, maxIter=15),
-    ]
-    return Pipeline(stages=stages).fit(counted).transform(counted).select(*texts.columns, "cluster")
+    is_told = F.arrays_overlap("grams", literal(vocabulary, "array<string>"))
+    worded = arranged.withColumn("grams", F.when(is_told, F.col("grams")).otherwise(F.lit([_NOTHING_TELLING])))
+    vectorizer = CountVectorizerModel.from_vocabulary([*vocabulary, _NOTHING_TELLING], "grams", "features")
+    vectors = materialize(vectorizer.transform(worded).select("text", "misses", "features"))
+    k_means = KMeans(predictionCol="cluster", k=clusters, distanceMeasure="cosine", seed=seed, maxIter=12)
+    return k_means.fit(vectors).transform(vectors).drop("features")
+
+
+def _telling_grams(texts: DataFrame) -> list[str]:
+    """The most frequent grams that lean towards few true labels, unlike courtesies and place names."""
+    uses = texts.select(F.explode("grams").alias("gram"), "truth").groupBy("gram", "truth").count()
+    grams = uses.groupBy("gram").agg(*exprs("sum(count) AS texts", "sum(count * (count - 1.0D)) AS same_label_pairs"))
+    telling = grams.where("texts > 1 AND 3 * same_label_pairs >= texts * (texts - 1.0D)")
+    return [row.gram for row in telling.orderBy(F.desc("texts"), "gram").take(_VOCABULARY_SIZE)]
 
 
 def _telling_phrases(texts: DataFrame, count: int) -> DataFrame:
-    """Per cluster, the Latin words and short runs of other letters that are frequent in it and rare outside."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{IsLatin}{3,}"), 0))
-    runs = F.filter(character_grams([_PHRASE_LENGTH]), lambda gram: gram.rlike(r"\A[\p{L}&&\P{IsLatin}]+\z"))
-    uses = texts.select("cluster", F.explode(F.concat(words, runs)).alias("phrase")).groupBy("cluster", "phrase").count()
+    """Per cluster, phrases that are frequent in it and rare outside, none overlapping a better one."""
+    found = F.concat(*(F.regexp_extract_all(F.lower("text"), F.lit(pattern)) for pattern in (_WORD, *_RUNS)))
+    uses = texts.select("cluster", F.explode(F.array_distinct(found)).alias("phrase")).groupBy("cluster", "phrase").count()
     scored = uses.selectExpr("*", "pow(count, 2) / sum(count) OVER (PARTITION BY phrase) AS score")
-    best = top_rows(scored, ["cluster"], [F.desc("score"), "phrase"], count)
-    return best.groupBy("cluster").agg(F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS phrases"))
+    order = [F.desc("score"), F.desc(F.length("phrase")), "phrase"]
+    candidates = top_rows(scored, ["cluster"], order, count * _CANDIDATES_PER_PHRASE).groupBy("cluster").agg(
+        F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS candidates")
+    )
+    pieces = r"regexp_extract_all(p, r'(?=(\P{IsLatin}{2})).')"
+    distinct = f"""aggregate(candidates, CAST(array() AS array<string>), (kept, p) ->
+        if(exists({pieces}, piece -> contains(array_join(kept, ' '), piece)), kept, array_append(kept, p)))"""
+    return candidates.selectExpr("cluster", f"slice({distinct}, 1, {count}) AS phrases")

@@ -10,7 +10,7 @@ and only one small row per block is then compared across the request.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,23 @@ from intentscope.functions.text import to_number
 from intentscope.operators.frames import with_computed
 
 DATA_PREFIX = "data: "
-TERMINAL = "workflow_finished"
-NODE_FINISHED = "node_finished"
-MESSAGE = "message"
+
+
+@dataclass(frozen=True)
+class Kind:
+    """A kind of event: its ``event`` and, where that is not enough, its ``node_type``."""
+
+    event: str
+    node_type: str | None = None
+
+    def fields(self) -> dict[str, str]:
+        return {name: value for name, value in vars(self).items() if value}
+
+
+# The end of a response with its answer, one finished call of a model, and a piece of the answer.
+TERMINAL = Kind("workflow_finished")
+USAGE = Kind("node_finished", node_type="llm")
+MESSAGE = Kind("message")
 
 TOKEN_COUNTS = ("prompt_tokens", "completion_tokens")
 USAGE_COLUMNS = (
@@ -52,22 +66,34 @@ def is_data_line() -> Column:
     return F.col("line").startswith(DATA_PREFIX)
 
 
-def is_terminal() -> Column:
-    return F.expr(f"event <=> '{TERMINAL}'")
+def is_kind(*kinds: Kind) -> Column:
+    """Whether a decoded line is an event of one of these kinds. Never null."""
+    return F.expr(_for_any_kind(kinds, "{name} <=> '{value}'"))
 
 
-def is_usage() -> Column:
-    """Whether an event reports one finished call of a language model."""
-    return F.expr(f"event <=> '{NODE_FINISHED}' AND node_type <=> 'llm'")
+def may_be_kind(*kinds: Kind) -> Column:
+    """A cheap test that no line of these kinds fails, to spare most lines the JSON parser.
+
+    Such a line either spells out the words of its kind or hides an ASCII letter behind an escape.
+    """
+    spelled_out = _for_any_kind(kinds, "contains(line, '{value}\"')")
+    return is_data_line() & (F.expr(spelled_out) | F.col("line").contains("\\u00"))
 
 
-def decode_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+def _for_any_kind(kinds: tuple[Kind, ...], test: str) -> str:
+    return " OR ".join(
+        " AND ".join(test.format(name=name, value=value) for name, value in kind.fields().items())
+        for kind in kinds
+    )
+
+
+def decode_lines(lines: DataFrame, *kinds: Kind) -> DataFrame:
     """Add ``is_event``, ``event``, ``node_type``, ``answer`` and the raw ``usage`` to every line.
 
-    An event is ``data: `` followed by one strict JSON object. Lines that fail ``wanted`` are not
-    parsed and count as no event.
+    An event is ``data: `` followed by one strict JSON object. With ``kinds``, lines that cannot be
+    of these kinds are not parsed and count as no event.
     """
-    parse = is_data_line() if wanted is None else is_data_line() & wanted
+    parse = may_be_kind(*kinds) if kinds else is_data_line()
     payload = F.when(parse, F.substr("line", F.lit(len(DATA_PREFIX) + 1)))
     return with_computed(lines, parsed=parse_object(payload, _EVENT_SHAPE)).selectExpr(
         "* EXCEPT (parsed)",
@@ -79,22 +105,10 @@ def decode_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     )
 
 
-def may_be_of_kind(kinds: Sequence[str]) -> Column:
-    """A cheap test that no event of these kinds fails, to spare most lines the JSON parser.
-
-    A kind is either spelled out in the line or hides an ASCII letter behind an escape.
-    """
-    line = F.col("line")
-    hint = line.contains("\\u00")
-    for kind in kinds:
-        hint = line.contains(f'{kind}"') | hint
-    return hint
-
-
-def events_of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
+def events_of_kind(lines: DataFrame, *kinds: Kind) -> DataFrame:
     """The events of the given kinds, copies included."""
-    candidates = lines.where(is_data_line() & may_be_of_kind(kinds))
-    return decode_lines(candidates).where(F.col("event").isin(*kinds)).drop("line", "is_event")
+    candidates = decode_lines(lines.where(may_be_kind(*kinds)))
+    return candidates.where(is_kind(*kinds)).drop("line", "is_event")
 
 
 def with_usage(events: DataFrame) -> DataFrame:
@@ -130,9 +144,9 @@ def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:
     response over as many keys as it has blocks.
     """
     finishes = (
-        decode_lines(lines.where(is_data_line()), may_be_of_kind([TERMINAL]))
+        decode_lines(lines.where(is_data_line()), TERMINAL)
         .groupBy("request_id", seq_block())
-        .agg(F.min(F.when(is_terminal(), F.col("seq"))).alias("finish"))
+        .agg(F.min(F.when(is_kind(TERMINAL), F.col("seq"))).alias("finish"))
         .withColumn("finish", F.min("finish").over(Window.partitionBy("request_id")))
     )
     return (
@@ -149,11 +163,11 @@ def events_until_finish(lines: DataFrame) -> DataFrame:
 
 
 def billed_calls(lines: DataFrame) -> DataFrame:
-    """Every model call of a log, once, with its `USAGE_COLUMNS`; also those after the finish."""
-    calls = with_usage(events_of_kind(lines, NODE_FINISHED).where(is_usage()))
-    return once_each(calls.select("request_id", "seq", "ts", *USAGE_COLUMNS))
+    """Every model call of a log with its `USAGE_COLUMNS`, copies and calls after the finish too."""
+    calls = with_usage(events_of_kind(lines, USAGE))
+    return calls.select("request_id", "seq", "ts", *USAGE_COLUMNS)
 
 
 def usage_events(lines: DataFrame) -> DataFrame:
-    """Tokens, prices and latency of the model calls up to each response's finish."""
-    return until_finish(billed_calls(lines), lines).drop("terminal")
+    """Tokens, prices and latency of the model calls up to each response's finish, once each."""
+    return until_finish(once_each(billed_calls(lines)), lines).drop("terminal")

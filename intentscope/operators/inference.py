@@ -32,8 +32,9 @@ Responder = Callable[[DataFrame], DataFrame]
 
 A call has its ``request_id``, the five inputs, ``served_model``, ``prompt``, the sampling
 parameters and ``timeout_sec``; never the true label. For each call the responder returns one
-*receipt* (null ``seq``, the time of sending, and an ``http_status`` that is null if no connection
-was made) and one row for each line received. See `intentscope.operators.responders`.
+*receipt* and one row for each line received. A receipt has a null ``seq``, the time of sending, an
+``http_status`` that is null if no connection was made, and in ``line`` what went wrong, if known.
+See `intentscope.operators.responders`.
 """
 
 
@@ -41,8 +42,8 @@ was made) and one row for each line received. See `intentscope.operators.respond
 class ResponseLog:
     """What inference leaves behind, in the form that all operators on logs take.
 
-    ``requests`` has every request, with ``sent_at``, ``http_status`` and a ``withheld`` of
-    ``rejected`` or ``unrouted`` if it was not sent. ``lines`` has the lines received.
+    ``requests`` has every request, with ``sent_at``, ``http_status``, ``error`` and a ``withheld``
+    of ``rejected`` or ``unrouted`` if it was not sent. ``lines`` has the lines received.
     """
 
     requests: DataFrame
@@ -71,7 +72,7 @@ def run_inference(
         f"request_id {id_type}, {RESPONSE_FIELDS}, kind string",
         partition_by=["kind"],
     )
-    planned = requests.drop("sent_at", "http_status")
+    planned = requests.drop("sent_at", "http_status", "error", "withheld")
     screened = route_requests(validate_requests(planned), routes).withColumn(
         "withheld", F.expr("CASE WHEN NOT valid THEN 'rejected' WHEN rule_ord IS NULL THEN 'unrouted' END")
     )
@@ -128,6 +129,6 @@ def _stored_log(store: BatchTable) -> ResponseLog:
             receipts = receipts.join(replaced, ["request_id", "batch"], "left_anti")
             lines = lines.join(replaced, ["request_id", "batch"], "left_anti")
     return ResponseLog(
-        receipts.selectExpr("request_id", "ts AS sent_at", "http_status"),
+        receipts.selectExpr("request_id", "ts AS sent_at", "http_status", "line AS error"),
         lines.select("request_id", "seq", "ts", "line"),
     )

@@ -50,7 +50,7 @@ def priced_outcomes(requests: DataFrame, lines: DataFrame) -> DataFrame:
     A connected request without usage has zero tokens, costs and latency and null price factors.
     A request that never connected has nulls throughout.
     """
-    totals = response_totals(milestones(ev.events_of_kind(lines, ev.TERMINAL, ev.NODE_FINISHED)))
+    totals = response_totals(milestones(lines))
     connected = is_connected()
     charged = {name: F.when(connected, F.expr(f"coalesce({name}, 0)")) for name in _ZERO_WITHOUT_USAGE}
     charged |= {name: F.when(connected, F.col(name)) for name in PRICE_FACTORS}
@@ -63,16 +63,16 @@ def request_costs(requests: DataFrame, lines: DataFrame) -> DataFrame:
     return priced_outcomes(requests.where(is_connected()), lines)
 
 
-def milestones(events: DataFrame) -> DataFrame:
-    """The terminal and usage events, which are all that a response's outcome depends on."""
-    return ev.with_usage(events.where(ev.is_terminal() | ev.is_usage())).select(
-        "request_id",
-        "seq",
-        "ts",
-        ev.is_terminal().alias("terminal"),
-        F.when(ev.is_terminal(), F.expr("coalesce(answer, '')")).alias("answer"),
-        *ev.USAGE_COLUMNS,
-    )
+def milestones(lines: DataFrame) -> DataFrame:
+    """The terminal and usage events of a log, which are all that a response's outcome depends on."""
+    events = ev.with_usage(ev.events_of_kind(lines, ev.TERMINAL, ev.USAGE))
+    return events.select("request_id", *milestone_fields())
+
+
+def milestone_fields() -> list[Column | str]:
+    terminal = ev.is_kind(ev.TERMINAL)
+    answer = F.when(terminal, F.expr("coalesce(answer, '')"))
+    return ["seq", "ts", terminal.alias("terminal"), answer.alias("answer"), *ev.USAGE_COLUMNS]
 
 
 def response_totals(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pandas as pd
@@ -116,20 +116,22 @@ class _Conversation:
         self.sent_at = _now_micros()
         self.deadline = time.monotonic() + call["timeout_sec"]
         self.http_status: int | None = None
+        self.error: str | None = "timed out"
         threading.Thread(target=self._listen, args=(ask, inbox), daemon=True).start()
 
     def receipt(self) -> Received:
-        return Received(self.call["request_id"], None, self.sent_at, None, self.http_status)
+        return Received(self.call["request_id"], None, self.sent_at, self.error, self.http_status)
 
     def _listen(self, ask: Callable[[Call], Iterable[str]], inbox: queue.SimpleQueue) -> None:
         try:
-            for seq, line in zip(count(), ask(self.call)):
+            for seq, line in enumerate(ask(self.call)):
                 if time.monotonic() > self.deadline:
                     return
                 self.http_status = 200
                 inbox.put((self, Received(self.call["request_id"], seq, _now_micros(), line or "", None)))
-            self.http_status = 200
+            self.http_status, self.error = 200, None
         except Exception as error:
+            self.error = f"{type(error).__name__}: {error}"
             status = getattr(error, "status", None)
             if self.http_status is None and isinstance(status, int) and status >= 400:
                 self.http_status = status

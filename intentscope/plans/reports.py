@@ -3,8 +3,8 @@
 Below the output folder, every table has one folder per run, and a rerun replaces only its own:
 
 * ``cost_summary`` (CSV): one row per model, in listed order, to six significant digits
+* ``cost_series`` (CSV): the charted cost metrics in the long form that charts take
 * ``leaderboard`` (CSV): one row per model, best accuracy first, at full precision
-* ``cost_series``, ``score_series`` (CSV): the same figures in the long form that charts take
 * ``label_codes``, ``confusion`` (Parquet): the run's dictionary and each model's dense matrix
 * ``quarantine`` (Parquet): the malformed lines of result files, with path and line number
 """
@@ -27,6 +27,11 @@ from intentscope.sources.reports import with_significant_digits, write_details,
 COST_REPORT_DIGITS = 6
 HEADLINE_COST_METRICS = ("total_cost_usd", "avg_latency_sec", "success_rate")
 
+# What splits a run's table into files: one for a usual run, and one per few million rows beyond.
+_QUARANTINE_PART = "line_no div 1000000"
+_DICTIONARY_PART = "code div 4000000"
+_MATRIX_PART = "struct(truth_code div 2000, prediction_code div 2000)"
+
 
 def run_reports(
     spark: SparkSession,
@@ -93,7 +98,7 @@ def intent_report(lines: DataFrame, models: ModelList, taxonomy: Taxonomy, outpu
     scores, _ = side_by_side(
         lines.sparkSession,
         lambda: report_scores(rows.where("bad_line IS NULL"), "line_no", taxonomy, output, runs),
-        lambda: write_details(broken, f"{output}/quarantine", runs),
+        lambda: write_details(broken, f"{output}/quarantine", F.expr(_QUARANTINE_PART), runs),
     )
     malformed = broken.groupBy(*RUN_AND_MODEL).agg(F.count("*").alias("malformed"))
     return scores.join(malformed, list(RUN_AND_MODEL), "left").selectExpr(
@@ -114,15 +119,15 @@ def report_scores(
     def write_scores() -> DataFrame:
         scores = materialize(leaderboard(cells))
         write_report(scores, f"{output}/leaderboard", ["place"], runs)
-        write_report(metric_series(scores, SCORES), f"{output}/score_series", ["metric", "model"], runs)
         return scores
 
     def write_matrices() -> None:
         dictionary = materialize(encode_labels(cells, taxonomy))
+        matrix = confusion_matrix(cells, dictionary)
         side_by_side(
             spark,
-            lambda: write_details(dictionary, f"{output}/label_codes", runs),
-            lambda: write_details(confusion_matrix(cells, dictionary), f"{output}/confusion", runs),
+            lambda: write_details(dictionary, f"{output}/label_codes", F.expr(_DICTIONARY_PART), runs),
+            lambda: write_details(matrix, f"{output}/confusion", F.expr(_MATRIX_PART), runs),
         )
 
     return side_by_side(spark, write_scores, write_matrices)[0]

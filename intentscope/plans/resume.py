@@ -1,6 +1,7 @@
 """What a stopped client still owes, worked out from its request and response logs.
 
-Both functions return tables of requests that `run_inference` takes as they are.
+Both functions return tables of requests that `run_inference` takes as they are. Write them out
+first, so that they stay fixed while the logs go on growing.
 """
 
 from pyspark.sql import DataFrame
@@ -51,9 +52,3 @@ def pending_generations(
         .drop("settled")
         .fillna({"attempts": 0})
     )
-
-
-def save_restart_input(pending: DataFrame, path: str) -> DataFrame:
-    """Write pending requests to a new folder, fixing them while the logs go on growing."""
-    pending.write.parquet(path)
-    return pending.sparkSession.read.schema(pending.schema).parquet(path)

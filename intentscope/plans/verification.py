@@ -16,7 +16,7 @@ from intentscope.operators.inference import Responder, run_inference
 from intentscope.operators.outcomes import priced_outcomes
 from intentscope.operators.requests import evaluation_requests, is_connected
 from intentscope.operators.scores import RUN_AND_MODEL
-from intentscope.session import materialize
+from intentscope.session import materialize, side_by_side
 from intentscope.sources.results import ResultStore
 
 
@@ -42,13 +42,16 @@ def verify_models(
     responses = f"{attempt_folder(output, run_label, attempt)}/responses"
     log = run_inference(planned, routes, responder, responses, waves, resend_failed)
     outcomes = with_predictions(priced_outcomes(log.requests, log.lines))
-    outcomes = materialize(outcomes.drop("answer", "body", "running_cost_usd"))
+    outcomes = materialize(outcomes.drop("answer", "body", "running_cost_usd"), columnar=True)
     results = outcomes.where(is_connected())
     summary = materialize(cost_summary(outcomes))
 
     store = ResultStore(examples.sparkSession, output)
-    store.write_predictions(results, replacing=summary)
-    store.write_costs(results, summary)
+    side_by_side(
+        store.spark,
+        lambda: store.write_predictions(results, replacing=summary),
+        lambda: store.write_costs(results, summary),
+    )
     return summary.select(*RUN_AND_MODEL, "attempted", F.col("connected").alias("results"), *COST_METRICS)
 
 

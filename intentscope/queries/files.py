@@ -8,7 +8,7 @@ from intentscope.operators.requests import is_connected
 from intentscope.plans.reports import chart_series
 from intentscope.queries.requests import classification_log
 from intentscope.queries.responses import extract_predictions
-from intentscope.queries.scores import leaderboard
+from intentscope.queries.scores import LEADERBOARD_SQL, leaderboard
 from intentscope.queries.views import (
     ANSWERS,
     FILES,
@@ -137,7 +137,7 @@ def write_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cost rows and cost summaries of the logged classifications, and return the rows."""
     tables = Tables(spark, folder)
     priced = priced_outcomes(classification_log(tables).where(_HAS_FOLDER), tables["response_lines"])
-    priced = materialize(priced.drop("text", "groundtruth_intent", "answer", "running_cost_usd"))
+    priced = materialize(priced.drop("text", "groundtruth_intent", "answer", "running_cost_usd"), columnar=True)
     store = ResultStore(spark, work_folder(spark, "results"), id_type="bigint")
     store.write_costs(priced.where(is_connected()), costs.cost_summary(priced))
     return store.costs()
@@ -158,3 +158,6 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
     board, path = leaderboard(spark, folder), work_folder(spark, "leaderboard")
     reports.write_report(board, path, order=["place"])
     return read_partitions(spark, path, board.schema.toNullable().toDDL(), ["run_label"], "csv")
+
+
+WRITE_REPORT_SQL = LEADERBOARD_SQL

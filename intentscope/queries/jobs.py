@@ -22,7 +22,7 @@ from intentscope.queries.views import (
     ranking,
     routed,
 )
-from intentscope.session import materialize, work_folder
+from intentscope.session import materialize, work_folder, write_and_read
 from intentscope.sources import cost_files, result_files
 from intentscope.sources.tables import Tables
 
@@ -141,7 +141,7 @@ def resume_verification(spark: SparkSession, folder: str, run_label: str = MAIN_
     pending = resume.pending_evaluations(
         tables["examples"], run_label, tables.models(), tables["requests"], tables["response_lines"]
     )
-    saved = resume.save_restart_input(pending, work_folder(spark, "pending"))
+    saved = write_and_read(pending, work_folder(spark, "pending"))
     return saved.select("example_id", "model", "text", "attempts", "last_status", "too_long")
 
 
@@ -160,7 +160,7 @@ def resume_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Write out the requests that the logged sentence-writing runs still owe."""
     tables = Tables(spark, folder)
     pending = resume.pending_generations(tables.taxonomy(), tables["requests"], tables["response_lines"])
-    saved = resume.save_restart_input(pending, work_folder(spark, "pending"))
+    saved = write_and_read(pending, work_folder(spark, "pending"))
     return saved.selectExpr(
         "run_label", "code", "intent_type", "stage", "generate_count", "attempts", "request_id AS request_key"
     )
@@ -169,7 +169,7 @@ def resume_generation(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the logged classifications, one day at a time, into a table of current results."""
     tables = Tables(spark, folder)
-    attempts = materialize(attempted_results(tables["requests"], tables["response_lines"]))
+    attempts = materialize(attempted_results(tables["requests"], tables["response_lines"]), columnar=True)
     current = CurrentResults(spark, work_folder(spark, "current-results"))
     for (day,) in sorted(attempts.select("day").distinct().collect()):
         current.merge(attempts.where(F.col("day") == day))

@@ -40,7 +40,7 @@ def half_up(total: str, divisor: str, places: int) -> str:
     """The quotient of two whole numbers, rounded exactly."""
     scale = 10**places
     total, divisor = f"({total})::HUGEINT", f"({divisor})::HUGEINT"
-    return f"((2 * {scale} * {total} + {divisor}) // (2 * {divisor}) / {scale})"
+    return f"((2 * {scale} * {total} + sign({total}) * {divisor}) // (2 * {divisor}) / {scale})"
 
 
 def labelled(rows: str) -> str:

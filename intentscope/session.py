@@ -18,6 +18,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -49,12 +51,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for several readers or to cut a lineage."""
-    shared_folder(rows.sparkSession)
+def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for several readers or to cut a lineage.
+
+    ``columnar`` writes Parquet instead of a checkpoint. That takes longer to start, and pays for a
+    large table whose readers each want only some of its rows or columns.
+    """
+    spark = rows.sparkSession
+    if columnar:
+        return write_and_read(rows, work_folder(spark, "table"))
+    shared_folder(spark)
     return rows.checkpoint()
 
 
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a folder that must be new, and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step that is heavy for the size of its input.
 

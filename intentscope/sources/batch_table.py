@@ -68,6 +68,12 @@ class BatchTable:
         rows = self.spark.read.schema(self.schema).parquet(f"{self.root.path}/{_PREFIX}{batch}")
         return rows.select(*self.columns)
 
+    def read_before(self, batch: int) -> DataFrame:
+        """The rows of the earlier batches, whether or not this one has been stored yet."""
+        if not any(stored < batch for stored in self.batches()):
+            return self._empty.drop("batch")
+        return self.history().where(F.col("batch") < batch).select(*self.columns)
+
     def read_last_batch(self) -> DataFrame:
         """For a table whose every batch is a complete edition: the newest."""
         return self.read_batch(max(self.batches(), default=0))

@@ -31,8 +31,11 @@ def write_report(
     replace_partitions(by_run.sortWithinPartitions("run_label", *order), path, ["run_label"], "csv")
 
 
-def write_details(details: DataFrame, path: str, runs: DataFrame | None = None) -> None:
-    """As `write_report`, for a table of any size: Parquet, in as many files as a run needs."""
-    if runs is not None:
-        details = vacating(details, path, runs)
-    replace_partitions(details.hint("rebalance", "run_label"), path, ["run_label"])
+def write_details(details: DataFrame, path: str, part: Column, runs: DataFrame) -> None:
+    """As `write_report`, for a table of any size: Parquet, one file per run and value of ``part``.
+
+    Making a file costs more than filling a small one, so the work is shared among all cores even
+    when there are few rows.
+    """
+    by_file = vacating(details, path, runs).repartition(task_count(details.sparkSession), "run_label", part)
+    replace_partitions(by_file, path, ["run_label"])

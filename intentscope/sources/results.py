@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from intentscope.operators.costs import COST_METRICS
 from intentscope.operators.scores import RUN_AND_MODEL
+from intentscope.session import side_by_side
 from intentscope.sources.partitions import read_partitions, replace_partitions, vacating
 
 _NINE_PLACES = "decimal(18,9)"
@@ -61,8 +62,12 @@ class ResultStore:
         """Store cost rows, money and latency to nine places, and their summary as metric rows."""
         values = ", ".join(f"struct('{name}' AS metric, double({name}) AS value)" for name in COST_METRICS)
         metrics = summary.selectExpr(*RUN_AND_MODEL, "attempted", f"posexplode(array({values}))")
-        self._write("costs", costs, replacing=summary)
-        self._write("cost_metrics", metrics.selectExpr(*RUN_AND_MODEL, "attempted", "pos + 1 AS pos", "col.*"))
+        metrics = metrics.selectExpr(*RUN_AND_MODEL, "attempted", "pos + 1 AS pos", "col.*")
+        side_by_side(
+            self.spark,
+            lambda: self._write("costs", costs, replacing=summary),
+            lambda: self._write("cost_metrics", metrics),
+        )
 
     def predictions(self) -> DataFrame:
         return self._read("predictions")

@@ -61,11 +61,13 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table. One that is costly to parse but too small to occupy all cores is spread first."""
-        rows, tasks = self.scan(name), task_count(self.spark)
-        if name in _PARSED_TABLES:
-            if Location(self.spark, self.path(name)).size() < tasks * _SMALLEST_SPLIT:
-                return rows.repartition(tasks, *_PARSED_TABLES[name])
+        return self.spread(name, self.scan(name))
+
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share out the rows of a table that is costly to parse but too small to occupy all cores."""
+        tasks = task_count(self.spark)
+        if name in _PARSED_TABLES and Location(self.spark, self.path(name)).size() < tasks * _SMALLEST_SPLIT:
+            return rows.repartition(tasks, *_PARSED_TABLES[name])
         return rows
 
     def taxonomy(self) -> Taxonomy:

@@ -27,11 +27,11 @@ class EventIngest(StreamJob):
         self.quarantine = self.table("quarantine", f"{_LINE}, line string", ["day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(ev.is_data_line()).withColumn("day", utc_date("ts"))
+        decoded = ev.with_usage(ev.decode_lines(stream.where(ev.is_data_line())))
+        return decoded.withColumns({"day": utc_date("ts"), "line": F.expr("if(is_event, NULL, line)")})
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        decoded = ev.with_usage(ev.decode_lines(ev.once_each(rows)))
-        lines = materialize(decoded.withColumn("line", F.expr("if(is_event, NULL, line)")))
+        lines = materialize(ev.once_each(rows))
         days = [row.day for row in lines.select("day").distinct().collect()]
         scope = F.col("day").isin(days) & request_scope(lines)
 

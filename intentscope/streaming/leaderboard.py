@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentscope.functions.labels import normalize_label
+from intentscope.functions.values import exprs
 from intentscope.operators.answers import with_predictions
-from intentscope.operators.events import first_finishes
+from intentscope.operators.events import TERMINAL, events_of_kind
 from intentscope.operators.outcomes import FINISHED
 from intentscope.operators.requests import is_connected, is_generation
 from intentscope.operators.scores import SCORES, leaderboard, normalize_labels
@@ -32,19 +34,24 @@ class LiveLeaderboard(StreamJob):
         scores = ", ".join(f"{name} double" for name in SCORES)
         self._editions = self.table("leaderboard", f"run_label string, model string, place int, n bigint, {scores}")
         self._cells = self.table("cells", f"{_CELL_SCHEMA}, n bigint")
-        self._scored = self.table(
-            "scored", f"request_id bigint, seq bigint, {_CELL_SCHEMA}, withdrawn string", key=["request_id"]
-        )
+        self._finishes = self.table("finishes", "request_id bigint, seq bigint, predict_intent string")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        finishes = events_of_kind(stream, TERMINAL).withColumn("status", F.lit(FINISHED))
+        return with_predictions(finishes).select(*self._finishes.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        scope = request_scope(rows)
-        requests = self.requests().where(scope & is_connected() & ~is_generation())
-        finished = first_finishes(rows).join(requests.dropna(subset=["model", "groundtruth_intent"]), "request_id")
-        labelled = normalize_labels(with_predictions(finished.withColumn("status", F.lit(FINISHED))))
-        before = self._scored.read(scope).selectExpr("request_id", "seq AS scored_seq", "prediction AS withdrawn")
-        self._scored.append(labelled.join(before, "request_id", "left").where("(seq >= scored_seq) IS NOT TRUE"), batch)
+        self._finishes.append(_earliest(rows), batch)
 
-        changes = self._scored.read_batch(batch).selectExpr(
+        arrived = self._finishes.read_batch(batch)
+        scope = request_scope(arrived)
+        scored = _earliest(self._finishes.read_before(batch).where(scope)).select(
+            "request_id", F.col("seq").alias("scored_seq"), normalize_label("predict_intent").alias("withdrawn")
+        )
+        news = arrived.join(scored, "request_id", "left").where("scored_seq IS NULL OR seq < scored_seq")
+        requests = self.requests().where(scope & is_connected() & ~is_generation())
+        labelled = normalize_labels(news.join(requests.dropna(subset=["model", "groundtruth_intent"]), "request_id"))
+        changes = labelled.selectExpr(
             "run_label", "model", "truth", "stack(2, prediction, 1L, withdrawn, -1L) AS (prediction, n)"
         )
         counts = changes.where("prediction IS NOT NULL").unionByName(self._cells.read_batch(batch - 1))
@@ -53,3 +60,9 @@ class LiveLeaderboard(StreamJob):
 
     def current(self) -> DataFrame:
         return self._editions.read_last_batch()
+
+
+def _earliest(finishes: DataFrame) -> DataFrame:
+    return finishes.groupBy("request_id").agg(
+        *exprs("min(seq) AS seq", "min_by(predict_intent, seq) AS predict_intent")
+    )

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from intentscope.config import CLASSIFICATION_TIMEOUT_SEC
 from intentscope.functions.values import clock_period, exprs
 from intentscope.operators import events as ev
-from intentscope.operators.outcomes import FINISHED, UNFINISHED, milestones, response_totals
-from intentscope.session import side_by_side
+from intentscope.operators.outcomes import FINISHED, UNFINISHED, milestone_fields, response_totals
 from intentscope.streaming.job import StreamJob, request_scope
 
 _FIGURES = {
@@ -23,8 +22,8 @@ class OutcomeTracker(StreamJob):
     """Follows response lines and keeps one row per request in ``outcomes``.
 
     Only the lines before a response's first silence of more than ``patience_sec`` count. A late line
-    can close what looked like a silence, so each batch works out its requests afresh from two small
-    records: their terminal and usage events, and the first and last time that they showed life in
+    can close what looked like a silence, so each batch works out its requests afresh from a small
+    record: their terminal and usage events, and the first and last time that they showed life in
     each *period* of ``patience_sec``. No silence fits inside a period.
     """
 
@@ -37,26 +36,32 @@ class OutcomeTracker(StreamJob):
             f"request_id bigint, first_ts timestamp, status string, answer string, {figures}",
             key=["request_id"],
         )
-        self._activity = self.table("activity", "request_id bigint, period bigint, first_ts timestamp, last_ts timestamp")
-        self._milestones = self.table(
-            "milestones", f"request_id bigint, seq bigint, ts timestamp, terminal boolean, answer string, {ev.USAGE_SCHEMA}"
+        milestone = f"seq bigint, ts timestamp, terminal boolean, answer string, {ev.USAGE_SCHEMA}"
+        self._activity = self.table(
+            "activity",
+            f"request_id bigint, period bigint, first_ts timestamp, last_ts timestamp, milestone struct<{milestone}>",
         )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        period = clock_period("ts", self.patience_sec).alias("period")
-        activity = rows.groupBy("request_id", period).agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
-        events = milestones(ev.events_of_kind(rows, ev.TERMINAL, ev.NODE_FINISHED))
-        scope, *_ = side_by_side(
-            self.spark,
-            lambda: request_scope(rows),
-            lambda: self._activity.append(activity, batch),
-            lambda: self._milestones.append(events, batch),
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        kinds = (ev.TERMINAL, ev.USAGE)
+        return ev.with_usage(ev.decode_lines(stream, *kinds)).select(
+            "request_id",
+            "ts",
+            clock_period("ts", self.patience_sec).alias("period"),
+            F.when(ev.is_kind(*kinds), F.struct(*milestone_fields())).alias("milestone"),
         )
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        activity = rows.groupBy("request_id", "period", "milestone")
+        self._activity.append(activity.agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts")), batch)
+
         touched = self._activity.read_batch(batch).select("request_id")
-        heard = self._before_first_silence(self._activity.read(scope).join(touched, "request_id", "left_semi"))
-        used = self._milestones.read(scope).select("*", period).join(heard, ["request_id", "period"], "left_semi")
+        known = self._activity.read(request_scope(touched))
+        heard = self._before_first_silence(known).join(touched.distinct(), "request_id")
+        used = known.where("milestone IS NOT NULL").join(heard, ["request_id", "period"], "left_semi")
+        totals = response_totals(used.select("request_id", "milestone.*"))
         starts = heard.groupBy("request_id").agg(F.min("first_ts").alias("first_ts"))
-        outcomes = starts.join(response_totals(used), "request_id", "left").selectExpr(
+        outcomes = starts.join(totals, "request_id", "left").selectExpr(
             "request_id",
             "first_ts",
             f"if(answer IS NULL, '{UNFINISHED}', '{FINISHED}') AS status",

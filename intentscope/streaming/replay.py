@@ -26,4 +26,4 @@ def replay_table(tables: Tables, name: str, folder: str, batches: int = 3) -> Da
         source = f"{folder}/{name}"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(source)
         files = len(tables.spark.read.schema(rows.schema).parquet(source).inputFiles())
-    return follow_log(tables.spark, name, source, max(1, round(files / batches)))
+    return tables.spread(name, follow_log(tables.spark, name, source, max(1, math.ceil(files / batches))))

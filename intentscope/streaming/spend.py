@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.functions.money import MONEY, token_cost
-from intentscope.functions.values import exprs
+from intentscope.functions.values import clock_period, exprs
 from intentscope.operators import events as ev
 from intentscope.streaming.job import StreamJob, request_scope
 
+_HOUR = 3_600
 _KEY = ["window_start", "model"]
 _SUMS = {"calls": "bigint", "prompt_tokens": "bigint", "completion_tokens": "bigint", "cost_usd": MONEY}
 _SUMS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
@@ -29,17 +30,25 @@ class SpendMonitor(StreamJob):
         self.hourly = self.table("hourly", f"window_start timestamp, model string, {_SUMS_SCHEMA}", key=_KEY)
         self._calls = self.table("calls", f"request_id bigint, seq bigint, window_start timestamp, {_SUMS_SCHEMA}")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        scope = request_scope(rows)
-        cost = f"CAST({token_cost('prompt')} AS {MONEY}) + CAST({token_cost('completion')} AS {MONEY})"
-        calls = ev.billed_calls(rows).selectExpr(
-            "*", "window(ts, '1 hour').start AS window_start", "1L AS calls", f"CAST({cost} AS {MONEY}) AS cost_usd"
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        cost = " + ".join(f"CAST({token_cost(side)} AS {MONEY})" for side in ("prompt", "completion"))
+        return ev.billed_calls(stream).select(
+            "request_id",
+            "seq",
+            F.timestamp_seconds(clock_period("ts", _HOUR) * _HOUR).alias("window_start"),
+            *ev.TOKEN_COUNTS,
+            *exprs("1L AS calls", f"CAST({cost} AS {MONEY}) AS cost_usd"),
         )
-        self._calls.append(calls.join(self._calls.read(scope), ["request_id", "seq"], "left_anti"), batch)
 
-        per_request = _add_up(self._calls.read_batch(batch), ["request_id", "window_start"])
-        added = per_request.join(self.requests().where(scope).select("request_id", "model"), "request_id", "left")
-        so_far = self.hourly.read().join(self._calls.read_batch(batch).select("window_start").distinct(), "window_start")
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._calls.append(ev.once_each(rows), batch)
+
+        arrived = self._calls.read_batch(batch)
+        scope = request_scope(arrived)
+        new = arrived.join(self._calls.read_before(batch).where(scope), ["request_id", "seq"], "left_anti")
+        models = self.requests().where(scope).select("request_id", "model")
+        added = _add_up(new, ["request_id", "window_start"]).join(models, "request_id", "left")
+        so_far = self.hourly.read().join(arrived.select("window_start").distinct(), "window_start")
         self.hourly.append(_add_up(so_far.unionByName(added.drop("request_id")), _KEY), batch)
 
     def totals(self) -> DataFrame:

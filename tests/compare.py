@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of a SQL statement."""
+"""Comparing a query's result with the result of a SQL statement."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from intentscope.sources.tables import SCHEMAS
 
@@ -41,10 +40,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     pd.testing.assert_frame_equal(left.drop(columns=exact), right.drop(columns=exact), rtol=1e-9, atol=1e-13)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(folder, statement))
-
-
 def _comparable(table: pa.Table) -> pa.Table:
     def convert(column: pa.ChunkedArray) -> pa.ChunkedArray:
         if pa.types.is_timestamp(column.type):
