@@ -1,8 +1,8 @@
 """Models against each other, and runs against each other, on the examples that they share.
 
 Joining predictions to themselves would multiply the table by the number of models. Instead the
-answers to an example are put side by side, at most one per model, and examples with the same line-up
-of answers are counted. Only those distinct line-ups are then opened into pairs.
+answers to an example are put side by side, at most one per model, and examples with the same
+line-up of answers are counted. Only those distinct line-ups are then opened into pairs.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ def line_ups(labelled: DataFrame, within: str, fields: Sequence[str]) -> DataFra
 def paired_answers(line_up_counts: DataFrame) -> DataFrame:
     """Each answer ``a`` of a line-up with each later answer ``b``."""
     firsts = line_up_counts.selectExpr("*", "posexplode(answers) AS (pos, a)")
-    return firsts.selectExpr("* EXCEPT (answers, pos)", "explode(slice(answers, pos + 2, size(answers))) AS b")
+    return firsts.selectExpr(
+        "* EXCEPT (answers, pos)", "explode(slice(answers, pos + 2, size(answers))) AS b"
+    )
 
 
 def run_comparison(labelled: DataFrame) -> DataFrame:
@@ -59,8 +61,12 @@ def run_comparison(labelled: DataFrame) -> DataFrame:
 def model_pair_comparison(labelled: DataFrame) -> DataFrame:
     """For every two models of a run: agreement, Cohen's kappa, and McNemar's test of their gap."""
     pairs = paired_answers(line_ups(labelled, "run_label", ["model", "prediction", "correct"]))
-    sides = pairs.selectExpr("*", "stack(2, a.prediction, n, 0L, b.prediction, 0L, n) AS (label, by_a, by_b)")
-    labels = sides.groupBy("run_label", *exprs("a.model AS model_a", "b.model AS model_b"), "label").agg(
+    sides = pairs.selectExpr(
+        "*", "stack(2, a.prediction, n, 0L, b.prediction, 0L, n) AS (label, by_a, by_b)"
+    )
+    labels = sides.groupBy(
+        "run_label", *exprs("a.model AS model_a", "b.model AS model_b"), "label"
+    ).agg(
         *exprs(
             "sum(by_a) AS by_a",
             "sum(by_b) AS by_b",
@@ -93,20 +99,28 @@ def model_pair_comparison(labelled: DataFrame) -> DataFrame:
 
 def common_example_leaderboard(labelled: DataFrame) -> DataFrame:
     """The leaderboard of each run on only the examples that all its models answered."""
-    counted = labelled.selectExpr("*", "count(*) OVER (PARTITION BY run_label, example_id) AS answered_by")
+    counted = labelled.selectExpr(
+        "*", "count(*) OVER (PARTITION BY run_label, example_id) AS answered_by"
+    )
     by = [*RUN_AND_MODEL, "answered_by"]
     scores = macro_metrics(confusion_cells(counted, by), by).selectExpr(
         "*",
         "size(collect_set(model) OVER (PARTITION BY run_label)) AS n_models",
         "sum(n) OVER (PARTITION BY run_label, model) - n AS left_out",
     )
-    return rank_models(scores.where("answered_by = n_models").select(*RUN_AND_MODEL, "n", "left_out", *SCORES))
+    return rank_models(
+        scores.where("answered_by = n_models").select(*RUN_AND_MODEL, "n", "left_out", *SCORES)
+    )
 
 
 def majority_vote_accuracy(labelled: DataFrame) -> DataFrame:
     """Per run, the accuracy of a vote of all models beside that of the best one."""
     candidates = labelled.groupBy("run_label", "example_id", "prediction").agg(
-        *exprs("count(*) AS votes", "min(struct(result_id, truth)) AS first", "bool_or(correct) AS correct")
+        *exprs(
+            "count(*) AS votes",
+            "min(struct(result_id, truth)) AS first",
+            "bool_or(correct) AS correct",
+        )
     )
     examples = candidates.groupBy("run_label", "example_id").agg(
         *exprs(
@@ -127,7 +141,10 @@ def majority_vote_accuracy(labelled: DataFrame) -> DataFrame:
         )
     )
     best = rank_models(accuracy(labelled)).where("place = 1")
-    return runs.join(best.selectExpr("run_label", "model AS best_model", "accuracy AS best_accuracy"), "run_label")
+    return runs.join(
+        best.selectExpr("run_label", "model AS best_model", "accuracy AS best_accuracy"),
+        "run_label",
+    )
 
 
 def fallback_pair_scores(costed: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -147,9 +164,13 @@ def fallback_pair_scores(costed: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     parts = (
         members.withColumn("partner", F.explode("answers"))
         .where("partner.model != own.model")
-        .selectExpr("*", "stack(2, true, own, partner, false, partner, own) AS (leads, first, second)")
+        .selectExpr(
+            "*", "stack(2, true, own, partner, false, partner, own) AS (leads, first, second)"
+        )
     )
-    return parts.groupBy("run_label", *exprs("first.model AS first_model", "second.model AS second_model")).agg(
+    return parts.groupBy(
+        "run_label", *exprs("first.model AS first_model", "second.model AS second_model")
+    ).agg(
         *exprs(
             "sum(if(leads, n, 0)) AS n",
             "sum(if(leads AND first.escalates, n, 0)) AS escalated",

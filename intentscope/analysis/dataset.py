@@ -12,7 +12,11 @@ from intentscope.operators.requests import INPUT_LIMITS
 
 def dataset_profile(clean: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Size, repetition and text lengths per label of the clean examples; unused intents too."""
-    intents = clean.sparkSession.range(1).select(F.inline(taxonomy.entries())).selectExpr("intent AS intent_type")
+    intents = (
+        clean.sparkSession.range(1)
+        .select(F.inline(taxonomy.entries()))
+        .selectExpr("intent AS intent_type")
+    )
     profile = clean.unionByName(intents, allowMissingColumns=True).groupBy("intent_type").agg(
         *exprs(
             "count(text) AS n_examples",
@@ -48,7 +52,9 @@ def label_conflicts(clean: DataFrame) -> DataFrame:
 def generation_yield(priced: DataFrame) -> DataFrame:
     """Per intent of priced generation requests: sentences asked for, received, and their cost."""
     finished = f"status = '{FINISHED}'"
-    asked = rf"if({finished} AND generate_count RLIKE r'\A[0-9]{{1,9}}\z', bigint(generate_count), 0)"
+    asked = (
+        rf"if({finished} AND generate_count RLIKE r'\A[0-9]{{1,9}}\z', bigint(generate_count), 0)"
+    )
     # A request's own figures are counted on the row of its first sentence, or on its only row.
     sentences = with_examples(priced).selectExpr(
         "intent_type",
@@ -67,7 +73,9 @@ def generation_yield(priced: DataFrame) -> DataFrame:
         "cost": "coalesce(cost, 0)",
     }
     texts = sentences.groupBy("intent_type", "text").agg(
-        *exprs(*(f"sum(if(pos > 0, 0, {figure})) AS {name}" for name, figure in per_request.items()))
+        *exprs(
+            *(f"sum(if(pos > 0, 0, {figure})) AS {name}" for name, figure in per_request.items())
+        )
     )
     intents = texts.groupBy("intent_type").agg(
         *exprs("count(text) AS distinct_texts", *(f"sum({name}) AS {name}" for name in per_request))

@@ -16,11 +16,13 @@ from intentscope.operators.scores import RUN_AND_MODEL
 from intentscope.session import materialize
 
 
-def response_timing(requests: DataFrame, lines: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def response_timing(
+    requests: DataFrame, lines: DataFrame, percents: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
     """Per run and model, how long the finished requests kept their sender waiting.
 
-    Gives exact percentiles of the wait, the mean time to the first piece of the answer, and the mean
-    overhead beyond the latency that the model reports.
+    Gives exact percentiles of the wait, the mean time to the first piece of the answer, and the
+    mean overhead beyond the latency that the model reports.
     """
     totals = response_totals(milestones(lines))
     first_messages = ev.events_of_kind(lines, ev.MESSAGE).groupBy("request_id").agg(
@@ -77,7 +79,9 @@ def latency_regression(cost_rows: DataFrame) -> DataFrame:
 
     A column that does not vary is recognised by its extremes, which rounding cannot blur.
     """
-    calls = cost_rows.selectExpr("model", "latency_sec AS y", "completion_tokens AS x").where("x > 0 AND y > 0")
+    calls = cost_rows.selectExpr("model", "latency_sec AS y", "completion_tokens AS x").where(
+        "x > 0 AND y > 0"
+    )
     return calls.groupBy("model").agg(
         *exprs(
             "count(*) AS n",

@@ -56,10 +56,16 @@ def invented_labels(labelled: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 def hard_examples(labelled: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` examples of each true label that are missed most often, over all runs and models."""
     examples = labelled.groupBy("example_id").agg(
-        *exprs("min_by(struct(truth, text), result_id) AS first", "count(*) AS n", "count_if(NOT correct) AS misses")
+        *exprs(
+            "min_by(struct(truth, text), result_id) AS first",
+            "count(*) AS n",
+            "count_if(NOT correct) AS misses",
+        )
     )
     missed = examples.where("misses > 0").selectExpr("*", "first.*", "misses / n AS miss_rate")
-    hardest = top_rows(missed.drop("first"), ["truth"], [F.desc("miss_rate"), F.desc("n"), "example_id"], k)
+    hardest = top_rows(
+        missed.drop("first"), ["truth"], [F.desc("miss_rate"), F.desc("n"), "example_id"], k
+    )
     return hardest.select("example_id", "truth", "place", "text", "n", "misses", "miss_rate")
 
 
@@ -69,7 +75,12 @@ def suspect_labels(labelled: DataFrame, taxonomy: Taxonomy, min_answers: int = 3
         *exprs("min(struct(result_id, text, truth)) AS first", "count(*) AS votes")
     )
     examples = candidates.groupBy("example_id").agg(
-        *exprs("min(first) AS first", "max_by(prediction, votes) AS suggested", "max(votes) AS votes", "sum(votes) AS n")
+        *exprs(
+            "min(first) AS first",
+            "max_by(prediction, votes) AS suggested",
+            "max(votes) AS votes",
+            "sum(votes) AS n",
+        )
     )
     outvoted = examples.where(f"n >= {min_answers} AND 2 * votes > n AND suggested != first.truth")
     return outvoted.where(taxonomy.has(F.col("suggested"))).select(
@@ -84,7 +95,11 @@ def frequent_missed_texts(labelled: DataFrame, min_percent: float = 1) -> DataFr
     texts = mistakes.groupBy("model", "text").agg(F.count("*").alias("misses"))
     # No more texts than this can each hold the share, so the limit loses none.
     largest = top_rows(texts, ["model"], [F.desc("misses")], math.ceil(100 / min_percent))
-    return largest.join(totals, "model").where(f"100 * misses >= {min_percent} * total_misses").drop("place")
+    return (
+        largest.join(totals, "model")
+        .where(f"100 * misses >= {min_percent} * total_misses")
+        .drop("place")
+    )
 
 
 def repeat_consistency(labelled: DataFrame) -> DataFrame:
@@ -107,7 +122,9 @@ def repeat_consistency(labelled: DataFrame) -> DataFrame:
     return models.withColumn("consistency", F.try_divide("agreeing_pairs", "pairs"))
 
 
-def confusable_label_groups(labelled: DataFrame, min_rows: int = 2, min_percent: float = 5) -> DataFrame:
+def confusable_label_groups(
+    labelled: DataFrame, min_rows: int = 2, min_percent: float = 5
+) -> DataFrame:
     """The labels that a model mixes up, directly or through others, grouped under the smallest.
 
     Two labels are linked if at least ``min_rows`` rows, and ``min_percent`` of the rows of one,
@@ -115,7 +132,9 @@ def confusable_label_groups(labelled: DataFrame, min_rows: int = 2, min_percent:
     """
     cells = confusion_cells(labelled)
     support = cells.groupBy(*_RUN_MODEL_AND_TRUTH).agg(F.sum("n").alias("support"))
-    mix_ups = cells.where(f"truth != prediction AND '{CATCH_ALL}' NOT IN (truth, prediction) AND n >= {min_rows}")
+    mix_ups = cells.where(
+        f"truth != prediction AND '{CATCH_ALL}' NOT IN (truth, prediction) AND n >= {min_rows}"
+    )
     links = mix_ups.join(support, _RUN_MODEL_AND_TRUTH).where(f"100 * n >= {min_percent} * support")
     members = connected_components(
         links.selectExpr(
@@ -123,5 +142,7 @@ def confusable_label_groups(labelled: DataFrame, min_rows: int = 2, min_percent:
             "struct(run_label, model, prediction AS label) AS target",
         )
     )
-    groups = members.groupBy("component").agg(*exprs("min(node.label) AS group_label", "count(*) AS group_size"))
+    groups = members.groupBy("component").agg(
+        *exprs("min(node.label) AS group_label", "count(*) AS group_size")
+    )
     return members.join(groups, "component").select("node.*", "group_label", "group_size")

@@ -23,7 +23,9 @@ def routing_audit(requests: DataFrame, routes: Sequence[Route]) -> DataFrame:
 
     A run label that is a plain number is taken to claim that temperature.
     """
-    served = route_requests(requests, routes).groupBy(*RUN_AND_MODEL, "rule_ord", "served_model", "temperature")
+    served = route_requests(requests, routes).groupBy(
+        *RUN_AND_MODEL, "rule_ord", "served_model", "temperature"
+    )
     claimed = r"if(run_label RLIKE r'\A[0-9]+(\.[0-9]+)?\z', double(run_label), NULL)"
     return served.agg(F.count("*").alias("n_requests")).selectExpr(
         "*",
@@ -92,7 +94,10 @@ def log_integrity_audit(requests: DataFrame, lines: DataFrame) -> DataFrame:
         "size(filter(seen, s -> s.kind = 'malformed')) AS malformed",
         "size(filter(seen, s -> s.kind IN ('terminal', 'usage'))) AS milestones",
         "size(filter(seen, s -> s.kind IN ('terminal', 'usage') AND s.seq > finish)) AS late_milestones",
-    ).selectExpr("*", "block > min(if(finish IS NULL, NULL, block)) OVER (PARTITION BY request_id) AS past_finish")
+    ).selectExpr(
+        "*",
+        "block > min(if(finish IS NULL, NULL, block)) OVER (PARTITION BY request_id) AS past_finish",
+    )
     responses = tallies.groupBy("request_id").agg(
         *exprs(
             "sum(n_lines) AS n_lines",

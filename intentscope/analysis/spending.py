@@ -41,7 +41,9 @@ def cost_accuracy_frontier(costed: DataFrame) -> DataFrame:
     )
     # Rounding keeps the order of summation from breaking a tie in latency.
     point = "struct(accuracy, avg_cost_usd AS cost, round(avg_latency_sec, 12) AS latency)"
-    beaten = "r != own AND r.accuracy >= own.accuracy AND r.cost <= own.cost AND r.latency <= own.latency"
+    beaten = (
+        "r != own AND r.accuracy >= own.accuracy AND r.cost <= own.cost AND r.latency <= own.latency"
+    )
     return models.selectExpr(
         "*", f"{point} AS own", f"collect_list({point}) OVER (PARTITION BY run_label) AS rivals"
     ).selectExpr(*models.columns, f"NOT exists(rivals, r -> {beaten}) AS efficient")
@@ -79,7 +81,9 @@ def price_history(requests: DataFrame, usage: DataFrame) -> DataFrame:
     row per slice then tells whether its first stretch continues the last of the slice before.
     """
     sides = ("prompt", "completion")
-    prices = F.struct(*exprs(*(f"{usd_per_million(side)} AS {side}_usd_per_million" for side in sides)))
+    prices = F.struct(
+        *exprs(*(f"{usd_per_million(side)} AS {side}_usd_per_million" for side in sides))
+    )
     calls = usage.where(F.least(*PRICE_FACTORS) > 0).join(
         requests.where("model IS NOT NULL").select("request_id", "model"), "request_id"
     )
@@ -95,24 +99,42 @@ def price_history(requests: DataFrame, usage: DataFrame) -> DataFrame:
     in_model = "OVER (PARTITION BY model ORDER BY slice)"
     slices = (
         stretches.groupBy("model", "slice")
-        .agg(*exprs("min_by(prices, stretch) AS opening", "max_by(prices, stretch) AS closing", "max(stretch) AS changes"))
+        .agg(
+            *exprs(
+                "min_by(prices, stretch) AS opening",
+                "max_by(prices, stretch) AS closing",
+                "max(stretch) AS changes",
+            )
+        )
         .selectExpr("*", f"if(opening = lag(closing) {in_model}, 0, 1) AS starts_anew")
-        .selectExpr("model", "slice", f"sum(starts_anew + changes) {in_model} - changes AS first_period")
+        .selectExpr(
+            "model", "slice", f"sum(starts_anew + changes) {in_model} - changes AS first_period"
+        )
     )
     return (
         stretches.join(slices, ["model", "slice"])
         .groupBy("model", F.expr("first_period + stretch AS period_no"), "prices")
-        .agg(*exprs("min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "sum(n_events) AS n_events"))
+        .agg(
+            *exprs(
+                "min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "sum(n_events) AS n_events"
+            )
+        )
         .select("model", "period_no", "prices.*", "first_ts", "last_ts", "n_events")
     )
 
 
 def cost_lines(costed: DataFrame) -> DataFrame:
     """Per model, the least-squares line ``base_usd + usd_per_char * length(text)`` of a call's cost."""
-    calls = costed.where("prompt_tokens > 0").selectExpr("model", "length(text) AS chars", "double(cost_usd) AS cost")
+    calls = costed.where("prompt_tokens > 0").selectExpr(
+        "model", "length(text) AS chars", "double(cost_usd) AS cost"
+    )
     slope = "if(min(chars) = max(chars), 0, regr_slope(cost, chars))"
     return calls.groupBy("model").agg(
-        *exprs("count(*) AS n_train", f"avg(cost) - {slope} * avg(chars) AS base_usd", f"{slope} AS usd_per_char")
+        *exprs(
+            "count(*) AS n_train",
+            f"avg(cost) - {slope} * avg(chars) AS base_usd",
+            f"{slope} AS usd_per_char",
+        )
     )
 
 
@@ -121,7 +143,9 @@ def run_cost_forecast(costed: DataFrame, clean: DataFrame, models: ModelList) ->
     planned = clean.where(F.length("text") <= INPUT_LIMITS["text"]).agg(
         *exprs("count(*) AS n_planned", "coalesce(sum(length(text)), 0) AS chars")
     )
-    return planned.select("*", F.inline(models.entries())).join(cost_lines(costed), "model", "left").selectExpr(
+    return planned.select("*", F.inline(models.entries())).join(
+        cost_lines(costed), "model", "left"
+    ).selectExpr(
         "model",
         "coalesce(n_train, 0) AS n_train",
         "n_planned",
@@ -135,10 +159,15 @@ def approx_distinct_texts(requests: DataFrame) -> DataFrame:
     The overall figure merges the daily HyperLogLog sketches, so the log is read once.
     """
     # Texts are hashed first because a sketch ignores the empty string.
-    daily = requests.dropna(subset=["model", "text"]).groupBy("model", utc_date("sent_at").alias("day")).agg(
+    daily = requests.dropna(subset=["model", "text"]).groupBy(
+        "model", utc_date("sent_at").alias("day")
+    ).agg(
         *exprs("count(*) AS n", f"hll_sketch_agg(xxhash64(text), {_SKETCH_BITS}) AS sketch")
     )
     periods = daily.withColumn("day", F.expr("explode(array(day, NULL))"))
     return periods.groupBy("model", "day").agg(
-        *exprs("sum(n) AS n_requests", "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS distinct_texts")
+        *exprs(
+            "sum(n) AS n_requests",
+            "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS distinct_texts",
+        )
     )

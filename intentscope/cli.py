@@ -16,6 +16,7 @@ from intentscope.plans.experiment import run_experiment
 from intentscope.plans.generation import generate_dataset
 from intentscope.plans.reports import run_reports
 from intentscope.plans.verification import verify_models
+from intentscope.queries.catalog import all_queries
 from intentscope.session import get_session, write_and_read
 from intentscope.sources.dataset import dataset_files
 from intentscope.sources.example_store import ExampleStore
@@ -55,12 +56,14 @@ def _experiment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build both reports from a tree of result and cost files."""
     config = args.config
-    return run_reports(spark, config.models, config.taxonomy, args.input, args.output, args.run_label)
+    return run_reports(
+        spark, config.models, config.taxonomy, args.input, args.output, args.run_label
+    )
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query on a folder of tables."""
-    result = args.query(spark, args.tables)
+    result = all_queries()[args.name](spark, args.tables)
     return write_and_read(result, args.output) if args.output else result
 
 
@@ -99,10 +102,14 @@ def _function(dotted_name: str) -> Callable:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("intentscope", description="Compare models on intent classification.")
+    parser = argparse.ArgumentParser(
+        "intentscope", description="Compare models on intent classification."
+    )
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, job: Callable, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
         sub.add_argument("--show", type=int, default=50, help="rows of the result to print")
         sub.set_defaults(job=job)
@@ -116,8 +123,12 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("--run-label", help="name of this run; give it again to resume")
     model = asking.add_mutually_exclusive_group(required=True)
     model.add_argument("--endpoint", help="URL of a hosted, streaming workflow")
-    model.add_argument("--ask", type=_function, help="your own module.function(call) that yields lines")
-    asking.add_argument("--token-variable", default="MODEL_API_TOKEN", help="executor variable with the token")
+    model.add_argument(
+        "--ask", type=_function, help="your own module.function(call) that yields lines"
+    )
+    asking.add_argument(
+        "--token-variable", default="MODEL_API_TOKEN", help="executor variable with the token"
+    )
     asking.add_argument("--concurrency", type=int, default=16, help="most calls open at one time")
 
     resending = argparse.ArgumentParser(add_help=False)
@@ -125,8 +136,12 @@ def _parser() -> argparse.ArgumentParser:
 
     classifying = argparse.ArgumentParser(add_help=False)
     classifying.add_argument("--output", required=True, help="folder for responses and results")
-    classifying.add_argument("--attempt", type=int, default=1, help="raise it to ask everything anew")
-    classifying.add_argument("--waves", type=int, default=1, help="store responses in this many steps")
+    classifying.add_argument(
+        "--attempt", type=int, default=1, help="raise it to ask everything anew"
+    )
+    classifying.add_argument(
+        "--waves", type=int, default=1, help="store responses in this many steps"
+    )
 
     command("generate", _generate, settings, asking, resending)
     command("verify", _verify, settings, asking, classifying, resending)
@@ -138,9 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--run-label", action="append", help="only this run; may be repeated")
 
     query = command("query", _query)
-    query.add_argument(
-        "query", type=lambda name: _function(f"intentscope.queries.{name}"), help="such as scores.leaderboard"
-    )
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser

@@ -33,9 +33,15 @@ def classify_out_of_fold(sentences: DataFrame, taxonomy: Taxonomy, folds: int =
     that a much repeated sentence neither dominates nor leaks into its own fold.
     """
     label = F.col("intent_type")
-    texts = sentences.groupBy("text").agg(F.collect_set(F.when(taxonomy.has(label), label)).alias("labels"))
-    shuffled = number_rows(texts.withColumn("lot", F.xxhash64("text")), [], ["lot", "text"], "number")
-    dealt = with_features(shuffled.withColumn("fold", F.expr(f"int(number % {folds})")), _GRAM_SIZES)
+    texts = sentences.groupBy("text").agg(
+        F.collect_set(F.when(taxonomy.has(label), label)).alias("labels")
+    )
+    shuffled = number_rows(
+        texts.withColumn("lot", F.xxhash64("text")), [], ["lot", "text"], "number"
+    )
+    dealt = with_features(
+        shuffled.withColumn("fold", F.expr(f"int(number % {folds})")), _GRAM_SIZES
+    )
     dealt = materialize(dealt.select("text", "fold", "labels", "features"))
     taught = dealt.select("fold", F.explode("labels").alias("intent"), "features")
     seen = taught.select("fold", "intent").distinct().collect()
@@ -45,9 +51,13 @@ def classify_out_of_fold(sentences: DataFrame, taxonomy: Taxonomy, folds: int =
         intents = sorted({row.intent for row in seen if row.fold != fold})
         if len(intents) < 2:
             only = F.lit(intents[0] if intents else CATCH_ALL)
-            return held_out.select("text", "fold", only.alias("predicted"), F.lit(0.0).alias("confidence"))
+            return held_out.select(
+                "text", "fold", only.alias("predicted"), F.lit(0.0).alias("confidence")
+            )
         names = literal(intents, "array<string>")
-        training = taught.where(F.col("fold") != fold).withColumn("label", F.array_position(names, F.col("intent")) - 1)
+        training = taught.where(F.col("fold") != fold).withColumn(
+            "label", F.array_position(names, F.col("intent")) - 1
+        )
         return NaiveBayes(smoothing=_SMOOTHING).fit(training).transform(held_out).select(
             "text",
             "fold",
@@ -55,7 +65,9 @@ def classify_out_of_fold(sentences: DataFrame, taxonomy: Taxonomy, folds: int =
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
 
-    fitted = side_by_side(sentences.sparkSession, *(partial(predict, fold) for fold in range(folds)))
+    fitted = side_by_side(
+        sentences.sparkSession, *(partial(predict, fold) for fold in range(folds))
+    )
     return reduce(DataFrame.unionByName, fitted)
 
 

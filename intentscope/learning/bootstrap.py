@@ -29,7 +29,9 @@ def bootstrap_score_intervals(
     group, tasks = list(RUN_AND_MODEL), task_count(labelled.sparkSession)
     cells = materialize(confusion_cells(labelled))
     shard_counts = cells.groupBy(*group).agg(F.ceil(F.count("*") / cells_per_shard).alias("shards"))
-    dealt = cells.join(shard_counts, group).withColumn("shard", F.expr("pmod(xxhash64(truth, prediction), shards)"))
+    dealt = cells.join(shard_counts, group).withColumn(
+        "shard", F.expr("pmod(xxhash64(truth, prediction), shards)")
+    )
     plans = dealt.groupBy(*group, "shard").agg(F.sum("n").alias("n")).selectExpr(
         *group,
         "shard",
@@ -50,12 +52,16 @@ def bootstrap_score_intervals(
     labels = by_shard(dealt.unionByName(plans, allowMissingColumns=True)).applyInPandas(
         draw, "run_label string, model string, shards bigint, label string, hits binary, mentions binary"
     )
-    partial = by_shard(labels.withColumn("shard", F.expr("pmod(xxhash64(label), shards)"))).applyInPandas(
+    partial = by_shard(
+        labels.withColumn("shard", F.expr("pmod(xxhash64(label), shards)"))
+    ).applyInPandas(
         score, "run_label string, model string, resample int, hits bigint, mentions bigint, labels bigint, f1 double"
     )
     # Rounding hides the order in which the shards were added, so that reruns agree exactly.
     scores = partial.groupBy(*group, "resample").agg(
-        *exprs("2 * sum(hits) / sum(mentions) AS accuracy", "round(sum(f1) / sum(labels), 12) AS f1")
+        *exprs(
+            "2 * sum(hits) / sum(mentions) AS accuracy", "round(sum(f1) / sum(labels), 12) AS f1"
+        )
     )
     tail = (1 - confidence) / 2
     bounds = scores.groupBy(*group).agg(
@@ -78,8 +84,12 @@ def _resample_labels(shard: pd.DataFrame, resamples: int) -> pd.DataFrame:
     plan = shard.dropna(subset="seed").iloc[0]
     cells = shard.dropna(subset="n").sort_values(["truth", "prediction"])
     seed, place, sizes = int(plan["seed"]) % 2**32, int(plan["place"]), plan["sizes"]
-    draws = np.random.default_rng([seed, 0]).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, place]
-    counts = np.random.default_rng([seed, 1 + place]).multinomial(draws, cells["n"] / cells["n"].sum()).T
+    draws = np.random.default_rng([seed, 0]).multinomial(
+        sizes.sum(), sizes / sizes.sum(), resamples
+    )[:, place]
+    counts = (
+        np.random.default_rng([seed, 1 + place]).multinomial(draws, cells["n"] / cells["n"].sum()).T
+    )
     mentions: dict[str, np.ndarray] = {}
     hits: dict[str, bytes] = {}
     for truth, prediction, drawn in zip(cells["truth"], cells["prediction"], counts):
@@ -97,7 +107,9 @@ def _score_resamples(labels: pd.DataFrame, resamples: int) -> pd.DataFrame:
     """Per resample, the sums over these labels that accuracy and macro F1 are made of."""
     counts: dict[str, np.ndarray] = {}
     for label, *packed in zip(labels["label"], labels["hits"], labels["mentions"]):
-        counts[label] = counts.get(label, 0) + np.stack([_unpack(part, resamples) for part in packed])
+        counts[label] = counts.get(label, 0) + np.stack(
+            [_unpack(part, resamples) for part in packed]
+        )
     hits, mentions = np.stack([counts[label] for label in sorted(counts)], axis=1)
     sums = {
         "hits": hits.sum(axis=0),
@@ -105,7 +117,9 @@ def _score_resamples(labels: pd.DataFrame, resamples: int) -> pd.DataFrame:
         "labels": (mentions > 0).sum(axis=0),
         "f1": (2 * hits / np.maximum(mentions, 1)).sum(axis=0),
     }
-    return pd.DataFrame({**labels.iloc[0][list(RUN_AND_MODEL)], "resample": np.arange(resamples), **sums})
+    return pd.DataFrame(
+        {**labels.iloc[0][list(RUN_AND_MODEL)], "resample": np.arange(resamples), **sums}
+    )
 
 
 def _pack(counts: np.ndarray) -> bytes:

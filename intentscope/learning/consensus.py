@@ -14,7 +14,9 @@ from intentscope.session import materialize
 _MOST_RATERS = 100_000
 
 
-def consensus_labels(labelled: DataFrame, passes: int = 10, initial_reliability: float = 0.8) -> DataFrame:
+def consensus_labels(
+    labelled: DataFrame, passes: int = 10, initial_reliability: float = 0.8
+) -> DataFrame:
     """Per run and example, each predicted ``label`` with its ``votes`` and ``probability``.
 
     Expectation-maximisation alternates between weighing the labels by the reliability of the models
@@ -24,9 +26,13 @@ def consensus_labels(labelled: DataFrame, passes: int = 10, initial_reliability:
     those distinct divisions into *camps*, and the examples themselves are read again just once.
     """
     raters = list_raters(labelled, _MOST_RATERS)
-    labels_in_run = dict(labelled.groupBy("run_label").agg(F.count_distinct("prediction")).collect())
+    labels_in_run = dict(
+        labelled.groupBy("run_label").agg(F.count_distinct("prediction")).collect()
+    )
     ballots = materialize(
-        labelled.select("run_label", "example_id", "prediction", rater_number(raters).alias("rater"))
+        labelled.select(
+            "run_label", "example_id", "prediction", rater_number(raters).alias("rater")
+        )
         .repartition("run_label", "example_id")
         .groupBy("run_label", "example_id", "prediction")
         .agg(F.expr("sort_array(collect_list(rater)) AS camp"))
@@ -39,25 +45,43 @@ def consensus_labels(labelled: DataFrame, passes: int = 10, initial_reliability:
     def vote_weights(reliabilities: list[float]) -> Column:
         """The logarithm of how much a rater's vote favours its label over any other."""
         others = (max(labels_in_run[rater.run_label], 2) - 1 for rater in raters)
-        return literal([math.log(r * k / (1 - r)) for r, k in zip(reliabilities, others)], "array<double>")
+        return literal(
+            [math.log(r * k / (1 - r)) for r, k in zip(reliabilities, others)], "array<double>"
+        )
 
     weights = vote_weights([initial_reliability] * len(raters))
     for _ in range(passes - 1):
-        camps = _with_probabilities(divisions, weights).selectExpr("n", "inline(arrays_zip(camps, probability))")
+        camps = _with_probabilities(divisions, weights).selectExpr(
+            "n", "inline(arrays_zip(camps, probability))"
+        )
         votes = camps.selectExpr("explode(camps) AS rater", "n * probability AS credit")
         credit = dict(votes.groupBy("rater").sum("credit").collect())
-        weights = vote_weights([(1 + credit[number]) / (2 + rater.n) for number, rater in enumerate(raters)])
+        weights = vote_weights(
+            [(1 + credit[number]) / (2 + rater.n) for number, rater in enumerate(raters)]
+        )
     return (
         _with_probabilities(ballots, weights)
         .selectExpr("run_label", "example_id", "inline(arrays_zip(candidates, probability))")
-        .selectExpr("run_label", "example_id", "candidates.label", "bigint(size(candidates.camp)) AS votes", "probability")
+        .selectExpr(
+            "run_label",
+            "example_id",
+            "candidates.label",
+            "bigint(size(candidates.camp)) AS votes",
+            "probability",
+        )
     )
 
 
 def _with_probabilities(rows: DataFrame, weights: Column) -> DataFrame:
     return (
         rows.withColumn("weights", weights)
-        .selectExpr("*", "transform(camps, camp -> aggregate(camp, 0D, (s, rater) -> s + weights[rater])) AS scores")
+        .selectExpr(
+            "*",
+            "transform(camps, camp -> aggregate(camp, 0D, (s, rater) -> s + weights[rater])) AS scores",
+        )
         .selectExpr("*", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
-        .selectExpr("*", "aggregate(odds, 0D, (s, x) -> s + x, s -> transform(odds, x -> x / s)) AS probability")
+        .selectExpr(
+            "*",
+            "aggregate(odds, 0D, (s, x) -> s + x, s -> transform(odds, x -> x / s)) AS probability",
+        )
     )

@@ -35,10 +35,20 @@ def example_difficulty(labelled: DataFrame) -> DataFrame:
     examples = materialize(
         labelled.withColumn("rater", rater_number(raters))
         .groupBy("example_id")
-        .agg(*exprs("sort_array(collect_list(rater)) AS raters", "count(*) AS n", "count_if(correct) AS n_correct"))
+        .agg(
+            *exprs(
+                "sort_array(collect_list(rater)) AS raters",
+                "count(*) AS n",
+                "count_if(correct) AS n_correct",
+            )
+        )
+    )
+    patterns = materialize(
+        examples.groupBy("raters", "n_correct").agg(F.count("*").alias("examples"))
+    )
+    right, asked = (
+        np.array([rater[name] for rater in raters], float) for name in ("n_correct", "n")
     )
-    patterns = materialize(examples.groupBy("raters", "n_correct").agg(F.count("*").alias("examples")))
-    right, asked = (np.array([rater[name] for rater in raters], float) for name in ("n_correct", "n"))
     abilities = _fit_abilities(patterns, right, start=np.log((right + 1) / (asked - right + 1)))
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,7 +56,9 @@ def example_difficulty(labelled: DataFrame) -> DataFrame:
             difficulties, _ = _solve_difficulties(batch, abilities)
             yield batch.drop(columns="raters").assign(difficulty=np.exp(difficulties))
 
-    return examples.mapInPandas(rate, "example_id bigint, n bigint, n_correct bigint, difficulty double")
+    return examples.mapInPandas(
+        rate, "example_id bigint, n bigint, n_correct bigint, difficulty double"
+    )
 
 
 def _fit_abilities(patterns: DataFrame, right: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -83,13 +95,17 @@ def _expectations(patterns: DataFrame, abilities: np.ndarray) -> tuple[np.ndarra
         yield pd.DataFrame({"cell": cells, "value": sums.flat[cells]})
 
     totals = np.zeros((size + 1, size))
-    cells = patterns.mapInPandas(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
+    cells = (
+        patterns.mapInPandas(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
+    )
     for cell, value in cells.collect():
         totals.flat[cell] = value
     return totals[0], totals[1:]
 
 
-def _solve_difficulties(batch: pd.DataFrame, abilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _solve_difficulties(
+    batch: pd.DataFrame, abilities: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each row's best difficulty, and each rater's chance on it (0 for a rater that was not asked)."""
     counts, right = batch["raters"].map(len).to_numpy(), batch["n_correct"].to_numpy()
     asked = np.zeros((len(batch), len(abilities)))
@@ -103,5 +119,7 @@ def _solve_difficulties(batch: pd.DataFrame, abilities: np.ndarray) -> tuple[np.
         if settled.all():
             break
         low, high = np.where(step > 0, difficulty, low), np.where(step > 0, high, difficulty)
-        difficulty = np.where(settled | (np.abs(step) < (high - low) / 2), difficulty + step, (low + high) / 2)
+        difficulty = np.where(
+            settled | (np.abs(step) < (high - low) / 2), difficulty + step, (low + high) / 2
+        )
     return difficulty, chance

@@ -24,5 +24,7 @@ def character_grams(sizes: Sequence[int]) -> Column:
 
 def with_features(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Add ``grams``, and ``features``: the vector that says which hashed grams occur."""
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
+    hashing = HashingTF(
+        inputCol="grams", outputCol="features", numFeatures=FEATURE_COUNT, binary=True
+    )
     return hashing.transform(texts.withColumn("grams", character_grams(sizes)))

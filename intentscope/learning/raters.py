@@ -13,7 +13,9 @@ def list_raters(labelled: DataFrame, most: int) -> list[Row]:
     """``run_label``, ``model``, ``n`` and ``n_correct`` of every rater, in order."""
     raters = accuracy(labelled).take(most + 1)
     if len(raters) > most:
-        raise ValueError(f"one fit takes at most {most} pairs of run and model; fit fewer runs at once")
+        raise ValueError(
+            f"one fit takes at most {most} pairs of run and model; fit fewer runs at once"
+        )
     return sorted(raters)
 
 

@@ -32,39 +32,64 @@ def route_sentences(
     known = history.selectExpr("text", "truth AS intent_type")
     texts = known.unionByName(sentences.select("text"), allowMissingColumns=True)
     segments = materialize(
-        classify_out_of_fold(texts, taxonomy).selectExpr("text", "fold", "predicted", f"confidence >= {_SURE_FROM} AS sure")
+        classify_out_of_fold(texts, taxonomy).selectExpr(
+            "text", "fold", "predicted", f"confidence >= {_SURE_FROM} AS sure"
+        )
+    )
+    offers = _estimate_accuracy(_held_out_tallies(history, segments, models)).join(
+        cost_lines(history), "model"
     )
-    offers = _estimate_accuracy(_held_out_tallies(history, segments, models)).join(cost_lines(history), "model")
     menus = offers.groupBy("fold", *_SEGMENT).agg(
-        *exprs("max(p_correct) AS best", "collect_list(struct(model, p_correct, base_usd, usd_per_char)) AS offers")
+        *exprs(
+            "max(p_correct) AS best",
+            "collect_list(struct(model, p_correct, base_usd, usd_per_char)) AS offers",
+        )
     )
     choice = f"""array_min(transform(
         filter(offers, o -> o.p_correct >= best - {tolerance}),
         o -> struct(greatest(o.base_usd + o.usd_per_char * length(text), 0) AS cost, o.model AS model, o.p_correct AS p)
     )) AS choice"""
-    routed = segments.join(menus, ["fold", *_SEGMENT]).selectExpr("text", "predicted", choice).selectExpr(
+    routed = segments.join(menus, ["fold", *_SEGMENT]).selectExpr(
+        "text", "predicted", choice
+    ).selectExpr(
         "text", "choice.model", "predicted AS likely_intent", "choice.p AS p_correct", "choice.cost AS expected_cost_usd"
     )
     return sentences.join(routed, "text", "left").select(*sentences.columns, *routed.columns[1:])
 
 
-def evaluate_router(costed: DataFrame, models: ModelList, taxonomy: Taxonomy, tolerance: float = 0.05) -> DataFrame:
+def evaluate_router(
+    costed: DataFrame, models: ModelList, taxonomy: Taxonomy, tolerance: float = 0.05
+) -> DataFrame:
     """Held-out accuracy and cost per call of the router, beside those of always using one model.
 
     The router is credited with the stored answers of the models that it would have chosen.
     """
-    history = models.restrict(costed).where("cost_usd IS NOT NULL").withColumnRenamed("model", "asked")
-    routed = route_sentences(history.select("text", "asked", "correct", "cost_usd"), costed, models, taxonomy, tolerance)
+    history = (
+        models.restrict(costed).where("cost_usd IS NOT NULL").withColumnRenamed("model", "asked")
+    )
+    routed = route_sentences(
+        history.select("text", "asked", "correct", "cost_usd"), costed, models, taxonomy, tolerance
+    )
     policies = "explode(if(asked = model, array(asked, NULL), array(asked))) AS always"
     return routed.selectExpr(policies, "correct", "cost_usd").groupBy("always").agg(
-        *exprs("count(*) AS n", "avg(int(correct)) AS accuracy", "double(avg(cost_usd)) AS avg_cost_usd")
-    ).selectExpr(f"coalesce('always ' || always, '{ROUTER}') AS policy", "n", "accuracy", "avg_cost_usd")
+        *exprs(
+            "count(*) AS n",
+            "avg(int(correct)) AS accuracy",
+            "double(avg(cost_usd)) AS avg_cost_usd",
+        )
+    ).selectExpr(
+        f"coalesce('always ' || always, '{ROUTER}') AS policy", "n", "accuracy", "avg_cost_usd"
+    )
 
 
 def _held_out_tallies(history: DataFrame, segments: DataFrame, models: ModelList) -> DataFrame:
     """Per fold, segment and model: the ``n`` answers in the other folds and their ``hits``."""
-    answers = history.groupBy("text", "model").agg(*exprs("count(*) AS n", "count_if(correct) AS hits"))
-    unanswered = segments.select("fold", *_SEGMENT).distinct().select("*", F.inline(models.entries()))
+    answers = history.groupBy("text", "model").agg(
+        *exprs("count(*) AS n", "count_if(correct) AS hits")
+    )
+    unanswered = (
+        segments.select("fold", *_SEGMENT).distinct().select("*", F.inline(models.entries()))
+    )
     tallies = (
         answers.join(segments, "text")
         .unionByName(unanswered, allowMissingColumns=True)
@@ -72,7 +97,9 @@ def _held_out_tallies(history: DataFrame, segments: DataFrame, models: ModelList
         .agg(*exprs("coalesce(sum(n), 0) AS n", "coalesce(sum(hits), 0) AS hits"))
     )
     all_folds = Window.partitionBy(*_SEGMENT, "model")
-    return tallies.withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in ("n", "hits")})
+    return tallies.withColumns(
+        {name: F.sum(name).over(all_folds) - F.col(name) for name in ("n", "hits")}
+    )
 
 
 def _estimate_accuracy(tallies: DataFrame) -> DataFrame:
@@ -86,6 +113,8 @@ def _estimate_accuracy(tallies: DataFrame) -> DataFrame:
         tallies.selectExpr("*", f"(sum(hits) {of_model} + 1) / (sum(n) {of_model} + 2) AS overall")
         .selectExpr("*", "hits - n * overall AS surplus", "overall * (1 - overall) AS noise")
         .selectExpr("*", "try_divide(surplus * surplus, n) - noise AS excess")
-        .selectExpr("*", f"greatest(try_divide(sum(excess) {of_model}, sum(n) {of_model}), 0) AS spread")
+        .selectExpr(
+            "*", f"greatest(try_divide(sum(excess) {of_model}, sum(n) {of_model}), 0) AS spread"
+        )
         .selectExpr("*", "overall + surplus * spread / (n * spread + noise) AS p_correct")
     )

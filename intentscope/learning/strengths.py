@@ -21,7 +21,9 @@ def model_strengths(labelled: DataFrame) -> DataFrame:
     given different examples. Half a win for either side of every pair keeps all ratings finite.
     Spark counts the wins; the fit sees only a run's table of models by models.
     """
-    answers = line_ups(labelled, "run_label", ["model", "correct"]).withColumn("own", F.explode("answers"))
+    answers = line_ups(labelled, "run_label", ["model", "correct"]).withColumn(
+        "own", F.explode("answers")
+    )
     duels = answers.withColumn("rival", F.explode("answers")).groupBy(
         "run_label", *exprs("own.model AS model", "rival.model AS rival")
     )

@@ -21,16 +21,26 @@ _RUNS = [rf"(?=([\p{{L}}&&\P{{IsLatin}}]{{{length}}}))." for length in range(2,
 _CANDIDATES_PER_PHRASE = 40
 
 
-def error_themes(labelled: DataFrame, themes: int = 20, phrases: int = 4, seed: int = 0) -> DataFrame:
+def error_themes(
+    labelled: DataFrame, themes: int = 20, phrases: int = 4, seed: int = 0
+) -> DataFrame:
     """Up to ``themes`` groups of similarly worded missed sentences, numbered by their mistakes.
 
     Each has its size and ``share`` of all mistakes, the ``phrases`` that set it apart, its most
     frequent confusion and its most missed sentence. Every mistake counts in exactly one theme.
     """
-    mistakes = materialize(labelled.where("NOT correct").groupBy("text", "truth", "prediction").agg(F.count("*").alias("n")))
+    mistakes = materialize(
+        labelled.where("NOT correct")
+        .groupBy("text", "truth", "prediction")
+        .agg(F.count("*").alias("n"))
+    )
     texts = materialize(_cluster(mistakes, themes, seed))
     sizes = texts.groupBy("cluster").agg(
-        *exprs("count(*) AS n_texts", "sum(misses) AS misses", "min(struct(-misses, text)).text AS sample_text")
+        *exprs(
+            "count(*) AS n_texts",
+            "sum(misses) AS misses",
+            "min(struct(-misses, text)).text AS sample_text",
+        )
     )
     confusions = (
         mistakes.join(texts, "text")
@@ -39,7 +49,9 @@ def error_themes(labelled: DataFrame, themes: int = 20, phrases: int = 4, seed:
         .groupBy("cluster")
         .agg(F.expr("min(struct(-n, truth, prediction, n)) AS top"))
     )
-    described = sizes.join(confusions, "cluster").join(_telling_phrases(texts, phrases), "cluster", "left")
+    described = sizes.join(confusions, "cluster").join(
+        _telling_phrases(texts, phrases), "cluster", "left"
+    )
     ranked = described.agg(
         *exprs(
             "sort_array(collect_list(struct(-misses, sample_text, misses, n_texts, phrases, top))) AS themes",
@@ -62,36 +74,56 @@ def error_themes(labelled: DataFrame, themes: int = 20, phrases: int = 4, seed:
 def _cluster(mistakes: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Each ``text`` with its ``misses`` and ``cluster``, by spherical k-means on its telling grams."""
     texts = mistakes.groupBy("text").agg(
-        *exprs("sum(n) AS misses", "max(struct(n, truth)).truth AS truth"), character_grams(_GRAM_SIZES).alias("grams")
+        *exprs(
+            "sum(n) AS misses", "max(struct(n, truth)).truth AS truth"
+        ), character_grams(_GRAM_SIZES).alias("grams")
     )
     vocabulary = _telling_grams(texts)
     if clusters < 2 or not vocabulary:
         return texts.select("text", "misses", F.lit(0).alias("cluster"))
     # The first centres are sampled by position, so a fixed layout makes reruns agree.
-    arranged = texts.repartition(task_count(texts.sparkSession), "text").sortWithinPartitions("text")
+    arranged = texts.repartition(
+        task_count(texts.sparkSession), "text"
+    ).sortWithinPartitions("text")
     is_told = F.arrays_overlap("grams", literal(vocabulary, "array<string>"))
-    worded = arranged.withColumn("grams", F.when(is_told, F.col("grams")).otherwise(F.lit([_NOTHING_TELLING])))
-    vectorizer = CountVectorizerModel.from_vocabulary([*vocabulary, _NOTHING_TELLING], "grams", "features")
+    worded = arranged.withColumn(
+        "grams", F.when(is_told, F.col("grams")).otherwise(F.lit([_NOTHING_TELLING]))
+    )
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        [*vocabulary, _NOTHING_TELLING], "grams", "features"
+    )
     vectors = materialize(vectorizer.transform(worded).select("text", "misses", "features"))
-    k_means = KMeans(predictionCol="cluster", k=clusters, distanceMeasure="cosine", seed=seed, maxIter=12)
+    k_means = KMeans(
+        predictionCol="cluster", k=clusters, distanceMeasure="cosine", seed=seed, maxIter=12
+    )
     return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def _telling_grams(texts: DataFrame) -> list[str]:
     """The most frequent grams that lean towards few true labels, unlike courtesies and place names."""
     uses = texts.select(F.explode("grams").alias("gram"), "truth").groupBy("gram", "truth").count()
-    grams = uses.groupBy("gram").agg(*exprs("sum(count) AS texts", "sum(count * (count - 1.0D)) AS same_label_pairs"))
+    grams = uses.groupBy("gram").agg(
+        *exprs("sum(count) AS texts", "sum(count * (count - 1.0D)) AS same_label_pairs")
+    )
     telling = grams.where("texts > 1 AND 3 * same_label_pairs >= texts * (texts - 1.0D)")
     return [row.gram for row in telling.orderBy(F.desc("texts"), "gram").take(_VOCABULARY_SIZE)]
 
 
 def _telling_phrases(texts: DataFrame, count: int) -> DataFrame:
     """Per cluster, phrases that are frequent in it and rare outside, none overlapping a better one."""
-    found = F.concat(*(F.regexp_extract_all(F.lower("text"), F.lit(pattern)) for pattern in (_WORD, *_RUNS)))
-    uses = texts.select("cluster", F.explode(F.array_distinct(found)).alias("phrase")).groupBy("cluster", "phrase").count()
+    found = F.concat(
+        *(F.regexp_extract_all(F.lower("text"), F.lit(pattern)) for pattern in (_WORD, *_RUNS))
+    )
+    uses = (
+        texts.select("cluster", F.explode(F.array_distinct(found)).alias("phrase"))
+        .groupBy("cluster", "phrase")
+        .count()
+    )
     scored = uses.selectExpr("*", "pow(count, 2) / sum(count) OVER (PARTITION BY phrase) AS score")
     order = [F.desc("score"), F.desc(F.length("phrase")), "phrase"]
-    candidates = top_rows(scored, ["cluster"], order, count * _CANDIDATES_PER_PHRASE).groupBy("cluster").agg(
+    candidates = top_rows(
+        scored, ["cluster"], order, count * _CANDIDATES_PER_PHRASE
+    ).groupBy("cluster").agg(
         F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS candidates")
     )
     pieces = r"regexp_extract_all(p, r'(?=(\P{IsLatin}{2})).')"

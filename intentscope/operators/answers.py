@@ -30,7 +30,9 @@ def unwrap_answers(outcomes: DataFrame) -> DataFrame:
 
 def answer_shape() -> Column:
     """Whether ``body`` is a JSON ``object``, ``array`` or ``scalar``, or is ``invalid``."""
-    kind = F.expr("CASE left(body, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' ELSE 'scalar' END")
+    kind = F.expr(
+        "CASE left(body, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' ELSE 'scalar' END"
+    )
     return F.when(is_json(F.col("body")), kind).otherwise("invalid")
 
 
@@ -74,7 +76,9 @@ def with_examples(outcomes: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     parsed = with_computed(
-        unwrap_answers(outcomes), well_formed=is_json(body), items=parse_objects(body, {"text": STRING})
+        unwrap_answers(outcomes), well_formed=is_json(body), items=parse_objects(
+            body, {"text": STRING}
+        )
     )
     content = """
         CASE WHEN NOT well_formed THEN body
@@ -105,7 +109,9 @@ def generation_summary(answered: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
     A usable answer is ``ok`` even with no sentences in it.
     """
-    status = f"CASE WHEN status != '{FINISHED}' THEN status WHEN examples IS NULL THEN 'bad_answer' ELSE 'ok' END"
+    status = (
+        f"CASE WHEN status != '{FINISHED}' THEN status WHEN examples IS NULL THEN 'bad_answer' ELSE 'ok' END"
+    )
     return answered.select(
         "request_id",
         "run_label",

@@ -21,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         neighbours = remaining.selectExpr(
             "stack(4, source, source, source, target, target, source, target, target) AS (node, neighbour)"
         )
-        first = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component")
+        first = F.expr(
+            f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component"
+        )
         merges.append(materialize(neighbours.groupBy("node").agg(first)))
         remaining = materialize(_contract(remaining, merges[-1]))
         if remaining.isEmpty():
@@ -40,4 +42,6 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
         renamed = merge.withColumnRenamed("node", end)
         links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
     between = links.where("source != target")
-    return between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+    return between.selectExpr(
+        "least(source, target) AS source", "greatest(source, target) AS target"
+    ).distinct()

@@ -34,7 +34,9 @@ def encode_labels(cells: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "run_label", "label", f"{taxonomy.highest_code} + rank AS code", "false AS known"
     )
     intents = cells.select("run_label").distinct().select("run_label", F.inline(taxonomy.entries()))
-    known = intents.selectExpr("run_label", "intent AS label", "CAST(code AS bigint)", "true AS known")
+    known = intents.selectExpr(
+        "run_label", "intent AS label", "CAST(code AS bigint)", "true AS known"
+    )
     return known.unionByName(new_codes)
 
 
@@ -47,7 +49,9 @@ def label_universe(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
 def confusion_highlights(cells: DataFrame) -> DataFrame:
     """Add ``highlight`` to the cells that hold more than half of their model's largest count."""
     peaks = cells.groupBy(*RUN_AND_MODEL).agg(F.max("n").alias("peak"))
-    return cells.join(peaks, list(RUN_AND_MODEL)).selectExpr(*cells.columns, "2 * n > peak AS highlight")
+    return cells.join(peaks, list(RUN_AND_MODEL)).selectExpr(
+        *cells.columns, "2 * n > peak AS highlight"
+    )
 
 
 def confusion_matrix(cells: DataFrame, dictionary: DataFrame) -> DataFrame:

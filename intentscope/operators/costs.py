@@ -66,7 +66,9 @@ def cost_comparison(metrics: DataFrame, models: ModelList) -> DataFrame:
 
     Of a repeated metric the last counts. An absent one is null, and other names are ignored.
     """
-    last_values = (f"max_by(value, if(metric = '{name}', pos, NULL)) AS {name}" for name in COST_METRICS)
+    last_values = (
+        f"max_by(value, if(metric = '{name}', pos, NULL)) AS {name}" for name in COST_METRICS
+    )
     return models.restrict(metrics).groupBy(*RUN_AND_MODEL, "model_ord").agg(*exprs(*last_values))
 
 

@@ -44,7 +44,9 @@ USAGE_COLUMNS = (
     "completion_tokens", "completion_price_unit", "completion_unit_price",
     "latency_sec",
 )
-USAGE_SCHEMA = ", ".join(f"{name} {'bigint' if name in TOKEN_COUNTS else 'double'}" for name in USAGE_COLUMNS)
+USAGE_SCHEMA = ", ".join(
+    f"{name} {'bigint' if name in TOKEN_COUNTS else 'double'}" for name in USAGE_COLUMNS
+)
 _USAGE_KEYS = {column: column.removesuffix("_sec") for column in USAGE_COLUMNS}
 _EVENT_SHAPE = {
     "event": STRING,
@@ -134,7 +136,12 @@ def once_each(events: DataFrame) -> DataFrame:
 def first_finishes(lines: DataFrame) -> DataFrame:
     """Per request with a terminal event, the ``seq``, ``ts`` and ``answer`` of its first."""
     first = F.expr("min_by(struct(seq, ts, coalesce(answer, '') AS answer), seq) AS finish")
-    return events_of_kind(lines, TERMINAL).groupBy("request_id").agg(first).select("request_id", "finish.*")
+    return (
+        events_of_kind(lines, TERMINAL)
+        .groupBy("request_id")
+        .agg(first)
+        .select("request_id", "finish.*")
+    )
 
 
 def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:

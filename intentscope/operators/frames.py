@@ -21,7 +21,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(computed)))
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place``.
 
     Spark applies the limit before the shuffle too, so a group's size does not matter.
@@ -37,7 +39,9 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS slot")
+        ordered.selectExpr(
+            "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS slot"
+        )
     )
 
 

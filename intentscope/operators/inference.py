@@ -74,7 +74,9 @@ def run_inference(
     )
     planned = requests.drop("sent_at", "http_status", "error", "withheld")
     screened = route_requests(validate_requests(planned), routes).withColumn(
-        "withheld", F.expr("CASE WHEN NOT valid THEN 'rejected' WHEN rule_ord IS NULL THEN 'unrouted' END")
+        "withheld", F.expr(
+            "CASE WHEN NOT valid THEN 'rejected' WHEN rule_ord IS NULL THEN 'unrouted' END"
+        )
     )
     calls = render_prompts(screened.where("withheld IS NULL"), routes).select(
         "request_id",
@@ -99,7 +101,9 @@ def run_inference(
 def inference_summary(log: ResponseLog) -> DataFrame:
     """Per request, how far it got, how much it was told and the last line of that."""
     received = log.lines.groupBy("request_id").agg(
-        *exprs("count(*) AS n_lines", "sum(length(line)) AS n_chars", "max_by(line, seq) AS last_line")
+        *exprs(
+            "count(*) AS n_lines", "sum(length(line)) AS n_chars", "max_by(line, seq) AS last_line"
+        )
     )
     reached = F.when(is_connected(), "answered").otherwise(TRANSPORT_ERROR)
     return log.requests.join(received, "request_id", "left").select(
@@ -123,7 +127,9 @@ def _stored_log(store: BatchTable) -> ResponseLog:
     stored = store.history()
     receipts, lines = stored.where("kind = 'receipt'"), stored.where("kind = 'line'")
     if len(store.batches()) > 1:
-        attempts = receipts.selectExpr("request_id", "batch", "max(batch) OVER (PARTITION BY request_id) AS last")
+        attempts = receipts.selectExpr(
+            "request_id", "batch", "max(batch) OVER (PARTITION BY request_id) AS last"
+        )
         replaced = attempts.where("batch < last")
         if not replaced.isEmpty():
             receipts = receipts.join(replaced, ["request_id", "batch"], "left_anti")

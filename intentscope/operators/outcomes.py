@@ -52,7 +52,9 @@ def priced_outcomes(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     totals = response_totals(milestones(lines))
     connected = is_connected()
-    charged = {name: F.when(connected, F.expr(f"coalesce({name}, 0)")) for name in _ZERO_WITHOUT_USAGE}
+    charged = {
+        name: F.when(connected, F.expr(f"coalesce({name}, 0)")) for name in _ZERO_WITHOUT_USAGE
+    }
     charged |= {name: F.when(connected, F.col(name)) for name in PRICE_FACTORS}
     joined = requests.join(totals.drop("finish_seq", "finish_ts"), "request_id", "left")
     return joined.withColumns(_status_and_answer() | charged)
@@ -83,7 +85,9 @@ def response_totals(events: DataFrame) -> DataFrame:
     ``latency_sec``. ``running_cost_usd`` is the charge under the older rule that bills every call
     for all the request's tokens so far; it is kept to reconcile figures made that way.
     """
-    earlier = "OVER (PARTITION BY request_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = (
+        "OVER (PARTITION BY request_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     blocks = _block_totals(events).selectExpr(
         "*",
         f"count(finish) {earlier} AS earlier_finishes",
@@ -94,7 +98,10 @@ def response_totals(events: DataFrame) -> DataFrame:
         *exprs(
             "min(finish) AS finish",
             "max(last_call) AS last_call",
-            *(f"CAST(sum({name}) AS {data_type}) AS {name}" for name, data_type in _SUM_TYPES.items()),
+            *(
+                f"CAST(sum({name}) AS {data_type}) AS {name}"
+                for name, data_type in _SUM_TYPES.items()
+            ),
             "sum(running_cost + carried_cost) AS running_cost_usd",
         )
     )
@@ -141,5 +148,7 @@ def _block_totals(events: DataFrame) -> DataFrame:
 
 def _status_and_answer() -> dict[str, Column]:
     connected, answer = is_connected(), F.col("answer")
-    status = F.when(~connected, TRANSPORT_ERROR).when(answer.isNull(), UNFINISHED).otherwise(FINISHED)
+    status = (
+        F.when(~connected, TRANSPORT_ERROR).when(answer.isNull(), UNFINISHED).otherwise(FINISHED)
+    )
     return {"status": status, "answer": F.when(connected, answer)}

@@ -93,7 +93,9 @@ def with_all_inputs(requests: DataFrame) -> DataFrame:
 def validate_requests(requests: DataFrame, limits: Mapping[str, int] = INPUT_LIMITS) -> DataFrame:
     """Add ``violations`` of the service's input limits, and ``valid`` if there are none."""
     checks = ["if(coalesce(stage, '') = '', 'stage_missing', NULL)"]
-    checks += [f"if(length({name}) > {most}, '{name}_too_long', NULL)" for name, most in limits.items()]
+    checks += [
+        f"if(length({name}) > {most}, '{name}_too_long', NULL)" for name, most in limits.items()
+    ]
     return with_all_inputs(requests).selectExpr(
         "*",
         f"coalesce({', '.join(checks)}) IS NULL AS valid",
@@ -134,7 +136,9 @@ def render_prompts(routed: DataFrame, routes: Sequence[Route]) -> DataFrame:
     rules_of: dict[str, list[int]] = {}
     for rule in routes:
         rules_of.setdefault(rule.template, []).append(rule.rule_ord)
-    prompts = [(F.col("rule_ord").isin(ords), _fill(template)) for template, ords in rules_of.items()]
+    prompts = [
+        (F.col("rule_ord").isin(ords), _fill(template)) for template, ords in rules_of.items()
+    ]
     return routed.withColumn("prompt", _first_match(prompts, "string"))
 
 

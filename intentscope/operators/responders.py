@@ -42,12 +42,17 @@ class LogReplay:
     @classmethod
     def of_requests(cls, requests: DataFrame, lines: DataFrame) -> LogReplay:
         """Replay logged requests under their own ids."""
-        return cls(requests.selectExpr("request_id", "request_id AS logged_id", "sent_at", "http_status"), lines)
+        return cls(
+            requests.selectExpr("request_id", "request_id AS logged_id", "sent_at", "http_status"),
+            lines,
+        )
 
     @classmethod
     def of_evaluations(cls, requests: DataFrame, lines: DataFrame, run_label: str) -> LogReplay:
         """Answer the planned requests of a run with the last logged attempt at each."""
-        attempts = requests.where((F.col("stage") == VERIFICATION_STAGE) & (F.col("run_label") == run_label))
+        attempts = requests.where(
+            (F.col("stage") == VERIFICATION_STAGE) & (F.col("run_label") == run_label)
+        )
         last = attempts.groupBy(evaluation_key().alias("planned_id")).agg(
             F.expr("max(struct(sent_at, request_id AS logged_id, http_status)) AS attempt")
         )
@@ -55,10 +60,16 @@ class LogReplay:
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         asked = calls.select("request_id").join(self.recorded, "request_id", "left")
-        lines = once_each(self.lines).withColumnRenamed("request_id", "logged_id").select("*", seq_block())
+        lines = (
+            once_each(self.lines)
+            .withColumnRenamed("request_id", "logged_id")
+            .select("*", seq_block())
+        )
         # Calls are matched to blocks first, so that a very long response joins on many keys.
         blocks = self.lines.select(F.col("request_id").alias("logged_id"), seq_block()).distinct()
-        wanted = blocks.join(asked.where(is_connected()).select("request_id", "logged_id"), "logged_id")
+        wanted = blocks.join(
+            asked.where(is_connected()).select("request_id", "logged_id"), "logged_id"
+        )
         replayed = lines.join(wanted, ["logged_id", "block"]).selectExpr(
             "request_id", "seq", "ts", "coalesce(line, '') AS line"
         )
@@ -111,7 +122,9 @@ class Received(NamedTuple):
 class _Conversation:
     """One open call, whose lines a thread of its own posts to a shared inbox."""
 
-    def __init__(self, ask: Callable[[Call], Iterable[str]], call: Call, inbox: queue.SimpleQueue) -> None:
+    def __init__(
+        self, ask: Callable[[Call], Iterable[str]], call: Call, inbox: queue.SimpleQueue
+    ) -> None:
         self.call = call
         self.sent_at = _now_micros()
         self.deadline = time.monotonic() + call["timeout_sec"]
@@ -128,7 +141,9 @@ class _Conversation:
                 if time.monotonic() > self.deadline:
                     return
                 self.http_status = 200
-                inbox.put((self, Received(self.call["request_id"], seq, _now_micros(), line or "", None)))
+                inbox.put(
+                    (self, Received(self.call["request_id"], seq, _now_micros(), line or "", None))
+                )
             self.http_status, self.error = 200, None
         except Exception as error:
             self.error = f"{type(error).__name__}: {error}"
@@ -139,17 +154,23 @@ class _Conversation:
             inbox.put((self, None))
 
 
-def converse(ask: Callable[[Call], Iterable[str]], calls: Iterator[Call], slots: int) -> Iterator[Received]:
+def converse(
+    ask: Callable[[Call], Iterable[str]], calls: Iterator[Call], slots: int
+) -> Iterator[Received]:
     """Keep up to ``slots`` calls open and yield their lines and receipts as they come."""
     inbox: queue.SimpleQueue = queue.SimpleQueue()
     open_calls: set[_Conversation] = set()
     while True:
-        open_calls.update([_Conversation(ask, call, inbox) for call in islice(calls, slots - len(open_calls))])
+        open_calls.update(
+            [_Conversation(ask, call, inbox) for call in islice(calls, slots - len(open_calls))]
+        )
         if not open_calls:
             return
         most_urgent = min(open_calls, key=lambda conversation: conversation.deadline)
         try:
-            conversation, line = inbox.get(timeout=max(0.0, most_urgent.deadline - time.monotonic()))
+            conversation, line = inbox.get(
+                timeout=max(0.0, most_urgent.deadline - time.monotonic())
+            )
         except queue.Empty:
             conversation, line = most_urgent, None
         if conversation not in open_calls:

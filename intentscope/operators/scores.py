@@ -46,7 +46,9 @@ def per_class_metrics(cells: DataFrame, by: Sequence[str] = RUN_AND_MODEL) -> Da
     sides = cells.withColumn("wrong", F.expr("if(truth = prediction, 0L, n)")).selectExpr(
         *by, "stack(2, truth, n - wrong, 0L, wrong, prediction, 0L, wrong, 0L) AS (label, tp, fp, fn)"
     )
-    counts = sides.groupBy(*by, "label").agg(*exprs("sum(tp) AS tp", "sum(fp) AS fp", "sum(fn) AS fn"))
+    counts = sides.groupBy(*by, "label").agg(
+        *exprs("sum(tp) AS tp", "sum(fp) AS fp", "sum(fn) AS fn")
+    )
     return counts.selectExpr(
         "*",
         "coalesce(try_divide(tp, tp + fp), 0) AS precision",

@@ -1,7 +1,6 @@
 """A table of the current result per run, model and example, kept up day by day."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from intentscope.functions.values import exprs, utc_date
 from intentscope.operators.answers import with_predictions
@@ -36,12 +35,18 @@ class CurrentResults:
 
     def merge(self, attempts: DataFrame) -> None:
         """Merge the `attempted_results` of one or more whole days."""
-        daily = attempts.groupBy(*_KEY, "day").agg(*exprs(f"max({_RESULT}) AS result", "count(*) AS n"))
+        daily = attempts.groupBy(*_KEY, "day").agg(
+            *exprs(f"max({_RESULT}) AS result", "count(*) AS n")
+        )
         arriving = daily.groupBy(*_KEY).agg(
             *exprs("max(result) AS new", "collect_list(struct(day, n)) AS new_days")
         )
-        stored = self.table.read().selectExpr(*_KEY, f"{_RESULT} AS old", "daily_attempts AS old_days")
-        other_days = "filter(coalesce(old_days, array()), d -> NOT array_contains(new_days.day, d.day))"
+        stored = self.table.read().selectExpr(
+            *_KEY, f"{_RESULT} AS old", "daily_attempts AS old_days"
+        )
+        other_days = (
+            "filter(coalesce(old_days, array()), d -> NOT array_contains(new_days.day, d.day))"
+        )
         merged = arriving.join(stored, _KEY, "left").selectExpr(
             *_KEY,
             "if((old.sent_at, old.request_id) > (new.sent_at, new.request_id), old, new) AS result",

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from intentscope.config import ModelList, Route, Taxonomy
 from intentscope.functions.values import exprs
 from intentscope.operators.inference import Responder
-from intentscope.operators.scores import RUN_AND_MODEL, SCORES, confusion_cells, leaderboard, normalize_labels
+from intentscope.operators.scores import (
+    RUN_AND_MODEL,
+    SCORES,
+    confusion_cells,
+    leaderboard,
+    normalize_labels,
+)
 from intentscope.plans.reports import HEADLINE_COST_METRICS, report_costs, report_scores
 from intentscope.plans.verification import attempt_folder, verify_models
 from intentscope.session import side_by_side
@@ -61,10 +67,16 @@ def run_experiment(
         report_scores(of_run(store.predictions()), "example_id", taxonomy, reports, run)
 
     stage("classification", classify)
-    side_by_side(spark, lambda: stage("cost_report", cost_report), lambda: stage("intent_report", intent_report))
+    side_by_side(
+        spark,
+        lambda: stage("cost_report", cost_report),
+        lambda: stage("intent_report", intent_report),
+    )
 
     scores = leaderboard(confusion_cells(normalize_labels(of_run(store.predictions()))))
-    figures = (f"max(if(metric = '{name}', value, NULL)) AS {name}" for name in HEADLINE_COST_METRICS)
+    figures = (
+        f"max(if(metric = '{name}', value, NULL)) AS {name}" for name in HEADLINE_COST_METRICS
+    )
     costs = of_run(store.cost_metrics()).groupBy(*RUN_AND_MODEL, "attempted").agg(*exprs(*figures))
     return scores.join(costs, list(RUN_AND_MODEL)).selectExpr(
         "model", "place", "attempted", "n AS results", *SCORES, *HEADLINE_COST_METRICS

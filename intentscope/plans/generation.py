@@ -51,7 +51,9 @@ def run_generation_requests(
     so a restart at any point neither asks nor appends twice.
     """
     records = f"{dataset.rstrip('/')}/_generation"
-    log = run_inference(requests, routes, responder, f"{records}/responses", resend_failed=resend_failed)
+    log = run_inference(
+        requests, routes, responder, f"{records}/responses", resend_failed=resend_failed
+    )
     answered = materialize(
         with_examples(request_outcomes(log.requests, log.lines)).select(
             "request_id", "run_label", "intent_type", "status", "examples"

@@ -29,8 +29,8 @@ def live_run(
     """Ask for new sentences for every intent, and have every model classify the present examples.
 
     Both kinds of request go out as one table, so they share the responder's limit on concurrency,
-    each with its own timeout. Every response is stored once in the folder ``responses``. Returns one
-    row per request, with its cost and either its ``predict_intent`` or its ``n_sentences``.
+    each with its own timeout. Every response is stored once in the folder ``responses``. Returns
+    one row per request, with its cost and either its ``predict_intent`` or its ``n_sentences``.
     """
     run = examples.sparkSession.range(1).select(F.lit(run_label).alias("run_label"))
     planned = evaluation_requests(clean_examples(examples), models, run_label).unionByName(

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from intentscope.config import ModelList, Taxonomy
 from intentscope.operators.confusion import RUN_AND_LISTED_MODEL, confusion_matrix, encode_labels
 from intentscope.operators.costs import CHARTED_COST_METRICS, cost_comparison, metric_series
-from intentscope.operators.scores import RUN_AND_MODEL, SCORES, confusion_cells, leaderboard, normalize_labels
+from intentscope.operators.scores import (
+    RUN_AND_MODEL,
+    SCORES,
+    confusion_cells,
+    leaderboard,
+    normalize_labels,
+)
 from intentscope.session import materialize, side_by_side
 from intentscope.sources import cost_files, result_files
 from intentscope.sources.reports import with_significant_digits, write_details, write_report
@@ -90,11 +96,15 @@ def report_costs(metrics: DataFrame, models: ModelList, output: str, runs: DataF
     return summary
 
 
-def intent_report(lines: DataFrame, models: ModelList, taxonomy: Taxonomy, output: str) -> DataFrame:
+def intent_report(
+    lines: DataFrame, models: ModelList, taxonomy: Taxonomy, output: str
+) -> DataFrame:
     """The intent report of the lines of result files. Returns the leaderboard with ``malformed``."""
     rows = result_files.result_rows(lines, models)
     runs = lines.select("run_label").distinct()
-    broken = rows.where("bad_line IS NOT NULL").select(*RUN_AND_MODEL, "path", "line_no", "bad_line")
+    broken = rows.where("bad_line IS NOT NULL").select(
+        *RUN_AND_MODEL, "path", "line_no", "bad_line"
+    )
     scores, _ = side_by_side(
         lines.sparkSession,
         lambda: report_scores(rows.where("bad_line IS NULL"), "line_no", taxonomy, output, runs),
@@ -114,7 +124,9 @@ def report_scores(
     The predictions are scanned once; all tables derive from their confusion counts.
     """
     spark = predictions.sparkSession
-    cells = materialize(confusion_cells(normalize_labels(predictions), RUN_AND_LISTED_MODEL, row_order))
+    cells = materialize(
+        confusion_cells(normalize_labels(predictions), RUN_AND_LISTED_MODEL, row_order)
+    )
 
     def write_scores() -> DataFrame:
         scores = materialize(leaderboard(cells))
@@ -126,7 +138,9 @@ def report_scores(
         matrix = confusion_matrix(cells, dictionary)
         side_by_side(
             spark,
-            lambda: write_details(dictionary, f"{output}/label_codes", F.expr(_DICTIONARY_PART), runs),
+            lambda: write_details(
+                dictionary, f"{output}/label_codes", F.expr(_DICTIONARY_PART), runs
+            ),
             lambda: write_details(matrix, f"{output}/confusion", F.expr(_MATRIX_PART), runs),
         )
 

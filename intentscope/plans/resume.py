@@ -11,7 +11,12 @@ from intentscope.config import SENTENCES_PER_REQUEST, VERIFICATION_STAGE, ModelL
 from intentscope.functions.values import exprs
 from intentscope.operators.examples import clean_examples
 from intentscope.operators.outcomes import FINISHED, request_outcomes
-from intentscope.operators.requests import INPUT_LIMITS, evaluation_requests, generation_requests, is_generation
+from intentscope.operators.requests import (
+    INPUT_LIMITS,
+    evaluation_requests,
+    generation_requests,
+    is_generation,
+)
 
 
 def pending_evaluations(
@@ -21,7 +26,9 @@ def pending_evaluations(
 
     Adds ``attempts``, ``last_status``, and ``too_long`` where sending again cannot help.
     """
-    of_run = requests.where((F.col("stage") == VERIFICATION_STAGE) & (F.col("run_label") == run_label))
+    of_run = requests.where(
+        (F.col("stage") == VERIFICATION_STAGE) & (F.col("run_label") == run_label)
+    )
     tried = request_outcomes(of_run, lines).groupBy("example_id", "model").agg(
         *exprs("count(*) AS attempts", "max_by(status, struct(sent_at, request_id)) AS last_status")
     )

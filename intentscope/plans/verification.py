@@ -52,7 +52,9 @@ def verify_models(
         lambda: store.write_predictions(results, replacing=summary),
         lambda: store.write_costs(results, summary),
     )
-    return summary.select(*RUN_AND_MODEL, "attempted", F.col("connected").alias("results"), *COST_METRICS)
+    return summary.select(
+        *RUN_AND_MODEL, "attempted", F.col("connected").alias("results"), *COST_METRICS
+    )
 
 
 def attempt_folder(output: str, run_label: str, attempt: int) -> str:

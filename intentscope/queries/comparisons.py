@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.analysis import comparisons
-from intentscope.queries.scores import labelled_predictions
-from intentscope.queries.spending import COSTED, costed_predictions
-from intentscope.queries.views import LABELLED, ranking
+from intentscope.queries.inputs import costed_predictions, labelled_predictions
+from intentscope.queries.views import COSTED, LABELLED, ranking
 from intentscope.sources.tables import Tables
 
 
 def run_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each model against itself across runs, on the examples that both runs answered."""
-    return comparisons.run_comparison(labelled_predictions(spark, folder))
+    return comparisons.run_comparison(labelled_predictions(Tables(spark, folder)))
 
 
 RUN_COMPARISON_SQL = f"""
@@ -27,7 +26,7 @@ RUN_COMPARISON_SQL = f"""
 
 def model_pair_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """How much every two models agree, and whether the gap between them is more than chance."""
-    return comparisons.model_pair_comparison(labelled_predictions(spark, folder))
+    return comparisons.model_pair_comparison(labelled_predictions(Tables(spark, folder)))
 
 
 MODEL_PAIR_COMPARISON_SQL = f"""
@@ -49,7 +48,7 @@ MODEL_PAIR_COMPARISON_SQL = f"""
 
 def common_example_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """A fair ranking when failures left models with different examples: only the shared ones count."""
-    return comparisons.common_example_leaderboard(labelled_predictions(spark, folder))
+    return comparisons.common_example_leaderboard(labelled_predictions(Tables(spark, folder)))
 
 
 COMMON_EXAMPLE_LEADERBOARD_SQL = f"""
@@ -66,7 +65,7 @@ COMMON_EXAMPLE_LEADERBOARD_SQL = f"""
 
 def majority_vote_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a vote of all models beats the best single one."""
-    return comparisons.majority_vote_accuracy(labelled_predictions(spark, folder))
+    return comparisons.majority_vote_accuracy(labelled_predictions(Tables(spark, folder)))
 
 
 MAJORITY_VOTE_ACCURACY_SQL = f"""

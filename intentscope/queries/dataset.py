@@ -97,13 +97,17 @@ def write_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Export the clean examples as CSV, older and newer half as two appends, and count what reads back."""
     clean, taxonomy = clean_examples(spark, folder), Tables(spark, folder).taxonomy()
     root = work_folder(spark, "dataset")
-    older = F.col("example_id") <= F.lit(clean.agg(F.percentile_approx("example_id", 0.5)).first()[0])
+    older = F.col("example_id") <= F.lit(
+        clean.agg(F.percentile_approx("example_id", 0.5)).first()[0]
+    )
     side_by_side(
         spark,
         lambda: csv_dataset.write_dataset(clean.where(older), taxonomy, root),
         lambda: csv_dataset.write_dataset(clean.where(~older), taxonomy, root),
     )
-    found = csv_dataset.read_dataset(spark, root).withColumn("code", F.expr("split_part(path, '/', 2)"))
+    found = csv_dataset.read_dataset(spark, root).withColumn(
+        "code", F.expr("split_part(path, '/', 2)")
+    )
     return found.groupBy("intent_type", "text", "code").agg(F.count("*").alias("copies"))
 
 

@@ -6,7 +6,7 @@ from intentscope.operators import costs
 from intentscope.operators.outcomes import priced_outcomes
 from intentscope.operators.requests import is_connected
 from intentscope.plans.reports import chart_series
-from intentscope.queries.requests import classification_log
+from intentscope.queries.inputs import classification_log
 from intentscope.queries.responses import extract_predictions
 from intentscope.queries.scores import LEADERBOARD_SQL, leaderboard
 from intentscope.queries.views import (
@@ -30,7 +30,9 @@ _HAS_FOLDER = "run_label != '' AND model != ''"
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the listed models' result files, with the broken ones captured."""
     tables = Tables(spark, folder)
-    return result_files.result_rows(result_files.lines_of_table(tables["result_files"]), tables.models()).drop("path")
+    return result_files.result_rows(
+        result_files.lines_of_table(tables["result_files"]), tables.models()
+    ).drop("path")
 
 
 READ_PREDICTIONS_SQL = f"WITH {FILES} SELECT * FROM result_rows"
@@ -39,10 +41,14 @@ READ_PREDICTIONS_SQL = f"WITH {FILES} SELECT * FROM result_rows"
 def read_cost_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The summary sections of the listed models' cost files, as metric rows."""
     tables = Tables(spark, folder)
-    return cost_files.cost_metrics(cost_files.lines_of_table(tables.models().restrict(tables["cost_files"])))
+    return cost_files.cost_metrics(
+        cost_files.lines_of_table(tables.models().restrict(tables["cost_files"]))
+    )
 
 
-READ_COST_METRICS_SQL = f"WITH {FILES} SELECT * FROM metric_lines SEMI JOIN eval_models USING (model)"
+READ_COST_METRICS_SQL = (
+    f"WITH {FILES} SELECT * FROM metric_lines SEMI JOIN eval_models USING (model)"
+)
 
 
 def cost_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +67,9 @@ COST_COMPARISON_SQL = f"""
 
 def cost_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each cost file's stated totals agree with its own call lines."""
-    return cost_files.audit_cost_files(cost_files.lines_of_table(Tables(spark, folder)["cost_files"]))
+    return cost_files.audit_cost_files(
+        cost_files.lines_of_table(Tables(spark, folder)["cost_files"])
+    )
 
 
 COST_FILE_AUDIT_SQL = f"""
@@ -114,7 +122,9 @@ METRIC_SERIES_SQL = f"""
 def write_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the earlier predictions, write those of the log over them, and return the store."""
     store = ResultStore(spark, work_folder(spark, "results"), id_type="bigint")
-    store.write_predictions(Tables(spark, folder)["predictions"].withColumnRenamed("result_id", "request_id"))
+    store.write_predictions(
+        Tables(spark, folder)["predictions"].withColumnRenamed("result_id", "request_id")
+    )
     store.write_predictions(extract_predictions(spark, folder).where(_HAS_FOLDER))
     return store.predictions().selectExpr(
         "run_label", "model", "request_id AS source_id", "* EXCEPT (run_label, model, request_id)"
@@ -136,8 +146,12 @@ WRITE_PREDICTIONS_SQL = f"""
 def write_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cost rows and cost summaries of the logged classifications, and return the rows."""
     tables = Tables(spark, folder)
-    priced = priced_outcomes(classification_log(tables).where(_HAS_FOLDER), tables["response_lines"])
-    priced = materialize(priced.drop("text", "groundtruth_intent", "answer", "running_cost_usd"), columnar=True)
+    priced = priced_outcomes(
+        classification_log(tables).where(_HAS_FOLDER), tables["response_lines"]
+    )
+    priced = materialize(
+        priced.drop("text", "groundtruth_intent", "answer", "running_cost_usd"), columnar=True
+    )
     store = ResultStore(spark, work_folder(spark, "results"), id_type="bigint")
     store.write_costs(priced.where(is_connected()), costs.cost_summary(priced))
     return store.costs()

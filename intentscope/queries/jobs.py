@@ -10,7 +10,7 @@ from intentscope.plans.experiment import run_experiment
 from intentscope.plans.generation import run_generation_requests
 from intentscope.plans.verification import verify_models
 from intentscope.queries.files import COST_COMPARISON_SQL
-from intentscope.queries.requests import MAIN_RUN, generation_log
+from intentscope.queries.inputs import MAIN_RUN, generation_log
 from intentscope.queries.responses import GENERATION_SUMMARY_SQL
 from intentscope.queries.views import (
     ANSWERS,
@@ -32,7 +32,9 @@ def generate_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     requests = generation_log(tables)
     replay = LogReplay.of_requests(requests, tables["response_lines"])
-    return run_generation_requests(requests, tables.taxonomy(), tables.routes(), replay, work_folder(spark, "dataset"))
+    return run_generation_requests(
+        requests, tables.taxonomy(), tables.routes(), replay, work_folder(spark, "dataset")
+    )
 
 
 GENERATE_DATASET_JOB_SQL = f"""
@@ -48,7 +50,9 @@ def verify_models_job(spark: SparkSession, folder: str, run_label: str = MAIN_RU
     tables = Tables(spark, folder)
     replay = LogReplay.of_evaluations(tables["requests"], tables["response_lines"], run_label)
     output = work_folder(spark, "results")
-    summary = verify_models(tables["examples"], run_label, tables.models(), tables.routes(), replay, output)
+    summary = verify_models(
+        tables["examples"], run_label, tables.models(), tables.routes(), replay, output
+    )
     return summary.drop("run_label")
 
 
@@ -106,7 +110,9 @@ def intent_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write each filed run's leaderboard and confusion matrices, and quarantine broken lines."""
     tables = Tables(spark, folder)
     lines = result_files.lines_of_table(tables["result_files"])
-    return reports.intent_report(lines, tables.models(), tables.taxonomy(), work_folder(spark, "reports"))
+    return reports.intent_report(
+        lines, tables.models(), tables.taxonomy(), work_folder(spark, "reports")
+    )
 
 
 INTENT_REPORT_JOB_SQL = f"""
@@ -159,7 +165,9 @@ RESUME_VERIFICATION_SQL = f"""
 def resume_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Write out the requests that the logged sentence-writing runs still owe."""
     tables = Tables(spark, folder)
-    pending = resume.pending_generations(tables.taxonomy(), tables["requests"], tables["response_lines"])
+    pending = resume.pending_generations(
+        tables.taxonomy(), tables["requests"], tables["response_lines"]
+    )
     saved = write_and_read(pending, work_folder(spark, "pending"))
     return saved.selectExpr(
         "run_label", "code", "intent_type", "stage", "generate_count", "attempts", "request_id AS request_key"
@@ -169,7 +177,9 @@ def resume_generation(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the logged classifications, one day at a time, into a table of current results."""
     tables = Tables(spark, folder)
-    attempts = materialize(attempted_results(tables["requests"], tables["response_lines"]), columnar=True)
+    attempts = materialize(
+        attempted_results(tables["requests"], tables["response_lines"]), columnar=True
+    )
     current = CurrentResults(spark, work_folder(spark, "current-results"))
     for (day,) in sorted(attempts.select("day").distinct().collect()):
         current.merge(attempts.where(F.col("day") == day))

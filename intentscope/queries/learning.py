@@ -2,45 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from intentscope.learning import baseline, bootstrap, consensus, difficulty, router, strengths, themes
+from intentscope.learning import (
+    baseline,
+    bootstrap,
+    consensus,
+    difficulty,
+    router,
+    strengths,
+    themes,
+)
 from intentscope.queries.dataset import clean_examples
-from intentscope.queries.scores import labelled_predictions
-from intentscope.queries.spending import costed_predictions
+from intentscope.queries.inputs import costed_predictions, labelled_predictions
 from intentscope.session import work_folder
 from intentscope.sources.tables import Tables
 
 
 def bootstrap_score_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """95% intervals for accuracy and macro F1, so that small gaps between models are not over-read."""
-    return bootstrap.bootstrap_score_intervals(labelled_predictions(spark, folder))
+    return bootstrap.bootstrap_score_intervals(labelled_predictions(Tables(spark, folder)))
 
 
 def model_strengths(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings of each run's models from their head-to-head results."""
-    return strengths.model_strengths(labelled_predictions(spark, folder))
+    return strengths.model_strengths(labelled_predictions(Tables(spark, folder)))
 
 
 def consensus_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each example's likely intent from the answers alone, as a check on machine-written labels."""
-    return consensus.consensus_labels(labelled_predictions(spark, folder))
+    return consensus.consensus_labels(labelled_predictions(Tables(spark, folder)))
 
 
 def example_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     """How hard each example is, allowing for the models that happened to answer it."""
-    return difficulty.example_difficulty(labelled_predictions(spark, folder))
+    return difficulty.example_difficulty(labelled_predictions(Tables(spark, folder)))
 
 
 def baseline_intent_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated predictions of a cheap classifier. Its scores are written beside them."""
     taxonomy = Tables(spark, folder).taxonomy()
-    return baseline.run_baseline(clean_examples(spark, folder), taxonomy, work_folder(spark, "baseline"))
+    return baseline.run_baseline(
+        clean_examples(spark, folder), taxonomy, work_folder(spark, "baseline")
+    )
 
 
 def learned_model_router(spark: SparkSession, folder: str) -> DataFrame:
     """For each clean example, the cheapest listed model that is likely to classify it correctly."""
     tables = Tables(spark, folder)
     sentences = clean_examples(spark, folder).select("example_id", "text")
-    return router.route_sentences(sentences, costed_predictions(tables), tables.models(), tables.taxonomy())
+    return router.route_sentences(
+        sentences, costed_predictions(tables), tables.models(), tables.taxonomy()
+    )
 
 
 def router_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,4 +62,4 @@ def router_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_themes(spark: SparkSession, folder: str) -> DataFrame:
     """The misclassified sentences, clustered by their wording."""
-    return themes.error_themes(labelled_predictions(spark, folder))
+    return themes.error_themes(labelled_predictions(Tables(spark, folder)))

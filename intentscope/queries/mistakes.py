@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.analysis import mistakes
-from intentscope.queries.scores import labelled_predictions
+from intentscope.queries.inputs import labelled_predictions
 from intentscope.queries.views import LABELLED
 from intentscope.sources.tables import Tables
 
@@ -22,7 +22,7 @@ _CELLS = f"""{LABELLED},
 
 def top_confusions(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's five most frequent mistakes, with an example of each."""
-    return mistakes.top_confusions(labelled_predictions(spark, folder))
+    return mistakes.top_confusions(labelled_predictions(Tables(spark, folder)))
 
 
 TOP_CONFUSIONS_SQL = f"""
@@ -36,12 +36,15 @@ TOP_CONFUSIONS_SQL = f"""
 
 def invented_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that models made up, to tell spelling slips from real mistakes."""
-    return mistakes.invented_labels(labelled_predictions(spark, folder), Tables(spark, folder).taxonomy())
+    tables = Tables(spark, folder)
+    return mistakes.invented_labels(labelled_predictions(tables), tables.taxonomy())
 
 
 def _in_single_bytes(text: str) -> str:
     """DuckDB measures edits in bytes, so each character is named by its place in the intent."""
-    return f"array_to_string([chr(32 + strpos(intent, c)::INT) FOR c IN regexp_extract_all({text}, '(?s).')] || [''], '')"
+    return (
+        f"array_to_string([chr(32 + strpos(intent, c)::INT) FOR c IN regexp_extract_all({text}, '(?s).')] || [''], '')"
+    )
 
 
 INVENTED_LABELS_SQL = f"""
@@ -58,7 +61,7 @@ INVENTED_LABELS_SQL = f"""
 
 def hard_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty examples of each intent that models miss most often."""
-    return mistakes.hard_examples(labelled_predictions(spark, folder))
+    return mistakes.hard_examples(labelled_predictions(Tables(spark, folder)))
 
 
 HARD_EXAMPLES_SQL = f"""
@@ -72,7 +75,8 @@ HARD_EXAMPLES_SQL = f"""
 
 def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Examples whose true label is probably wrong, because most models agree on another."""
-    return mistakes.suspect_labels(labelled_predictions(spark, folder), Tables(spark, folder).taxonomy())
+    tables = Tables(spark, folder)
+    return mistakes.suspect_labels(labelled_predictions(tables), tables.taxonomy())
 
 
 SUSPECT_LABELS_SQL = f"""
@@ -84,7 +88,7 @@ SUSPECT_LABELS_SQL = f"""
 
 def frequent_missed_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The sentences that each cause at least 1% of a model's mistakes."""
-    return mistakes.frequent_missed_texts(labelled_predictions(spark, folder))
+    return mistakes.frequent_missed_texts(labelled_predictions(Tables(spark, folder)))
 
 
 FREQUENT_MISSED_TEXTS_SQL = f"""
@@ -95,7 +99,7 @@ FREQUENT_MISSED_TEXTS_SQL = f"""
 
 def repeat_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """How often a model gives different answers to the very same sentence within a run."""
-    return mistakes.repeat_consistency(labelled_predictions(spark, folder))
+    return mistakes.repeat_consistency(labelled_predictions(Tables(spark, folder)))
 
 
 REPEAT_CONSISTENCY_SQL = f"""
@@ -112,7 +116,7 @@ REPEAT_CONSISTENCY_SQL = f"""
 
 def confusable_label_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of labels that a model mixes up: candidates for merging or rewording."""
-    return mistakes.confusable_label_groups(labelled_predictions(spark, folder))
+    return mistakes.confusable_label_groups(labelled_predictions(Tables(spark, folder)))
 
 
 CONFUSABLE_LABEL_GROUPS_SQL = f"""

@@ -7,21 +7,11 @@ from intentscope.config import SAMPLING_PARAMETERS
 from intentscope.operators import inference, requests
 from intentscope.operators.examples import clean_examples
 from intentscope.operators.responders import LogReplay
+from intentscope.queries.inputs import MAIN_RUN, classification_log, generation_log
 from intentscope.queries.views import IS_CLASSIFICATION, routed
 from intentscope.session import work_folder
 from intentscope.sources.tables import Tables
 
-# The run that queries plan, replay and resume unless they are given another.
-MAIN_RUN = "0.9"
-
-
-def classification_log(tables: Tables) -> DataFrame:
-    return tables["requests"].where(~requests.is_generation())
-
-
-def generation_log(tables: Tables) -> DataFrame:
-    return tables["requests"].where(requests.is_generation())
-
 
 def generation_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The full plan of every sentence-writing run in the log: one request per intent."""
@@ -39,7 +29,9 @@ GENERATION_REQUESTS_SQL = """
 def evaluation_requests(spark: SparkSession, folder: str, run_label: str = MAIN_RUN) -> DataFrame:
     """The plan of a full classification run: one request per clean example and listed model."""
     tables = Tables(spark, folder)
-    planned = requests.evaluation_requests(clean_examples(tables["examples"]), tables.models(), run_label)
+    planned = requests.evaluation_requests(
+        clean_examples(tables["examples"]), tables.models(), run_label
+    )
     return planned.selectExpr("* EXCEPT (request_id, run_label)", "request_id AS request_key")
 
 
@@ -57,7 +49,9 @@ def route_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged request's serving model, template and sampling parameters."""
     tables = Tables(spark, folder)
     served = requests.route_requests(tables["requests"], tables.routes())
-    return served.select("request_id", "rule_ord", "served_model", "template_name", *SAMPLING_PARAMETERS)
+    return served.select(
+        "request_id", "rule_ord", "served_model", "template_name", *SAMPLING_PARAMETERS
+    )
 
 
 ROUTE_REQUESTS_SQL = f"""
@@ -89,7 +83,9 @@ def run_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Put all logged requests through batch inference, with the recorded log as the model."""
     tables = Tables(spark, folder)
     replay = LogReplay.of_requests(tables["requests"], tables["response_lines"])
-    log = inference.run_inference(tables["requests"], tables.routes(), replay, work_folder(spark, "responses"))
+    log = inference.run_inference(
+        tables["requests"], tables.routes(), replay, work_folder(spark, "responses")
+    )
     return inference.inference_summary(log)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.analysis import reliability
 from intentscope.operators import answers, events, outcomes
-from intentscope.queries.requests import classification_log, generation_log
+from intentscope.queries.inputs import classification_log, generation_log
 from intentscope.queries.views import ANSWERS, CATCH_ALL_CODE, EVENTS, OUTCOMES, SENTENCES, labelled
 from intentscope.sources.tables import Tables
 
@@ -28,7 +28,9 @@ EXTRACT_EVENTS_SQL = f"""
 
 def events_until_finish(spark: SparkSession, folder: str) -> DataFrame:
     """Every response's events, cut at its first terminal event."""
-    return events.events_until_finish(Tables(spark, folder)["response_lines"]).drop("node_type", "answer")
+    return events.events_until_finish(Tables(spark, folder)["response_lines"]).drop(
+        "node_type", "answer"
+    )
 
 
 EVENTS_UNTIL_FINISH_SQL = f"""
@@ -42,7 +44,9 @@ def usage_events(spark: SparkSession, folder: str) -> DataFrame:
     return events.usage_events(Tables(spark, folder)["response_lines"])
 
 
-USAGE_EVENTS_SQL = f"WITH {EVENTS} SELECT * EXCLUDE (finish, prompt_rate, completion_rate) FROM calls"
+USAGE_EVENTS_SQL = (
+    f"WITH {EVENTS} SELECT * EXCLUDE (finish, prompt_rate, completion_rate) FROM calls"
+)
 
 
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +90,9 @@ EXPLODE_EXAMPLES_SQL = f"""
 def generation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each logged sentence-writing request produced, or how it failed. Writes nothing."""
     tables = Tables(spark, folder)
-    return answers.generation_summary(answers.with_examples(_generations(tables)), tables.taxonomy())
+    return answers.generation_summary(
+        answers.with_examples(_generations(tables)), tables.taxonomy()
+    )
 
 
 GENERATION_SUMMARY_SQL = f"""

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.operators import confusion, scores
+from intentscope.queries.inputs import labelled_predictions
 from intentscope.queries.views import LABELLED, class_scores, ranking
 from intentscope.session import materialize
 from intentscope.sources.tables import Tables
 
 
-def labelled_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return scores.normalize_labels(Tables(spark, folder)["predictions"])
-
-
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    return scores.confusion_cells(labelled_predictions(spark, folder))
+    return scores.confusion_cells(labelled_predictions(Tables(spark, folder)))
 
 
 def _cells_and_dictionary(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, folder)
-    listed = tables.models().restrict(labelled_predictions(spark, folder))
+    listed = tables.models().restrict(labelled_predictions(tables))
     cells = materialize(scores.confusion_cells(listed, confusion.RUN_AND_LISTED_MODEL, "result_id"))
     return cells, confusion.encode_labels(cells, tables.taxonomy())
 
@@ -40,7 +37,9 @@ _CODES = f"""{LABELLED},
 
 def normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every prediction's true and predicted label in comparable form."""
-    return labelled_predictions(spark, folder).drop("text", "predict_intent", "groundtruth_intent")
+    return labelled_predictions(Tables(spark, folder)).drop(
+        "text", "predict_intent", "groundtruth_intent"
+    )
 
 
 NORMALIZE_LABELS_SQL = f"""
@@ -49,7 +48,7 @@ NORMALIZE_LABELS_SQL = f"""
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The share of right predictions per run and model."""
-    return scores.accuracy(labelled_predictions(spark, folder))
+    return scores.accuracy(labelled_predictions(Tables(spark, folder)))
 
 
 ACCURACY_SQL = f"""
@@ -94,7 +93,9 @@ ENCODE_LABELS_SQL = f"WITH {_CODES} SELECT * FROM codes"
 
 def label_universe(spark: SparkSession, folder: str) -> DataFrame:
     """The axis of each listed model's confusion matrix: its labels in the order of their codes."""
-    return confusion.label_universe(*_cells_and_dictionary(spark, folder)).orderBy("run_label", "model", "code")
+    return confusion.label_universe(*_cells_and_dictionary(spark, folder)).orderBy(
+        "run_label", "model", "code"
+    )
 
 
 LABEL_UNIVERSE_SQL = f"WITH {_CODES} SELECT * FROM universe"

@@ -5,31 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from intentscope.analysis import dataset, latency, spending
 from intentscope.operators import costs, events, outcomes
 from intentscope.operators.examples import clean_examples
-from intentscope.operators.scores import normalize_labels
-from intentscope.queries.requests import classification_log, generation_log
+from intentscope.queries.inputs import classification_log, costed_predictions, generation_log
 from intentscope.queries.views import (
     CLEAN,
     COST_METRICS,
+    COSTED,
     EVENTS,
     IS_CLASSIFICATION,
-    LABELLED,
     OUTCOMES,
     SENTENCES,
 )
 from intentscope.sources.tables import Tables
 
 
-def costed_predictions(tables: Tables, how: str = "left") -> DataFrame:
-    return spending.with_costs(normalize_labels(tables["predictions"]), tables["cost_rows"], how)
-
-
-COSTED = f"""{LABELLED},
-    costed AS (
-        SELECT l.*, prompt_tokens, prompt_tokens + completion_tokens AS tokens, latency_sec,
-               prompt_cost_usd + completion_cost_usd AS cost
-        FROM labelled l LEFT JOIN cost_rows USING (result_id))"""
-
-
 def request_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The price of every connected request, also by the older running-total rule."""
     tables = Tables(spark, folder)
@@ -67,7 +55,9 @@ COST_SUMMARY_SQL = f"""
 def generation_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per intent, the sentences asked for and received, and what each distinct one cost."""
     tables = Tables(spark, folder)
-    return dataset.generation_yield(outcomes.priced_outcomes(generation_log(tables), tables["response_lines"]))
+    return dataset.generation_yield(
+        outcomes.priced_outcomes(generation_log(tables), tables["response_lines"])
+    )
 
 
 GENERATION_YIELD_SQL = f"""
@@ -146,7 +136,9 @@ COST_BY_INTENT_SQL = f"""
 def run_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The bill for classifying the whole current dataset with each model, learnt from earlier runs."""
     tables = Tables(spark, folder)
-    return spending.run_cost_forecast(costed_predictions(tables), clean_examples(tables["examples"]), tables.models())
+    return spending.run_cost_forecast(
+        costed_predictions(tables), clean_examples(tables["examples"]), tables.models()
+    )
 
 
 RUN_COST_FORECAST_SQL = f"""

@@ -98,7 +98,9 @@ def stream_deadline_misses(spark: SparkSession, folder: str) -> DataFrame:
     """The connected requests that did not finish within their timeout."""
     tables = Tables(spark, folder)
     job = DeadlineWatch(spark, work_folder(spark, "deadlines"))
-    requests, lines = (replay_table(tables, name, job.folder) for name in ("requests", "response_lines"))
+    requests, lines = (
+        replay_table(tables, name, job.folder) for name in ("requests", "response_lines")
+    )
     job.catch_up(requests_and_finishes(requests, lines))
     return job.misses()
 

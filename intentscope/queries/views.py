@@ -1,6 +1,8 @@
 """Definitions that the SQL statements of several queries share, in DuckDB's dialect."""
 
-_SPACE = r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_SPACE = (
+    r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
 LINE_BREAK = r"\r\n|[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]"
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 CATCH_ALL_CODE = "(SELECT code FROM intents WHERE intent = 'None')"
@@ -113,6 +115,12 @@ CLEAN = f"""
 
 LABELLED = f"labelled AS {labelled('predictions')}"
 
+COSTED = f"""{LABELLED},
+    costed AS (
+        SELECT l.*, prompt_tokens, prompt_tokens + completion_tokens AS tokens, latency_sec,
+               prompt_cost_usd + completion_cost_usd AS cost
+        FROM labelled l LEFT JOIN cost_rows USING (result_id))"""
+
 EVENTS = f"""
     log AS (SELECT DISTINCT * FROM response_lines),
     payloads AS (

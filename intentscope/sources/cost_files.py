@@ -28,7 +28,9 @@ def lines_of_table(files: DataFrame) -> DataFrame:
     return split_files(files, ANY_LINE_BREAK)
 
 
-def lines_of_tree(spark: SparkSession, root: str, run_labels: Sequence[str] | None = None) -> DataFrame:
+def lines_of_tree(
+    spark: SparkSession, root: str, run_labels: Sequence[str] | None = None
+) -> DataFrame:
     return read_tree_lines(spark, root, FILE_NAME, ANY_LINE_BREAK, run_labels)
 
 
@@ -51,8 +53,12 @@ def audit_cost_files(lines: DataFrame) -> DataFrame:
 
     The verdict is ``no_summary`` if a total is not stated, else ``mismatch`` or ``ok``.
     """
-    in_summary = "coalesce(first_line >= min(marker_no) OVER (PARTITION BY run_label, model), false)"
-    files = _sections(lines).selectExpr("*", f"{in_summary} AS in_summary").groupBy(*RUN_AND_MODEL).agg(
+    in_summary = (
+        "coalesce(first_line >= min(marker_no) OVER (PARTITION BY run_label, model), false)"
+    )
+    files = _sections(lines).selectExpr(
+        "*", f"{in_summary} AS in_summary"
+    ).groupBy(*RUN_AND_MODEL).agg(
         *exprs(
             "coalesce(sum(calls) FILTER (WHERE NOT in_summary), 0) AS calls",
             "coalesce(sum(tokens) FILTER (WHERE NOT in_summary), 0) AS line_tokens",
@@ -61,7 +67,9 @@ def audit_cost_files(lines: DataFrame) -> DataFrame:
         )
     )
     costs_agree = f"abs(line_cost - try_cast(total_cost_usd AS {MONEY})) <= {COST_TOLERANCE_USD}"
-    return files.withColumn("stated_tokens", F.expr("total_prompt_tokens + total_completion_tokens")).selectExpr(
+    return files.withColumn(
+        "stated_tokens", F.expr("total_prompt_tokens + total_completion_tokens")
+    ).selectExpr(
         *RUN_AND_MODEL,
         "calls",
         "line_tokens",
@@ -95,7 +103,9 @@ def _sections(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     is_call = F.size(fields) == 10
     for tokens, cost in ((1, 4), (5, 8)):
-        is_call &= F.get(fields, tokens).rlike(_WHOLE_NUMBER) & to_number(F.get(fields, cost)).isNotNull()
+        is_call &= F.get(fields, tokens).rlike(_WHOLE_NUMBER) & to_number(
+            F.get(fields, cost)
+        ).isNotNull()
     call = F.expr(
         f"""struct(try_cast(get(fields, 1) AS bigint) + try_cast(get(fields, 5) AS bigint) AS tokens,
                    try_cast(get(fields, 4) AS {MONEY}) + try_cast(get(fields, 8) AS {MONEY}) AS cost)"""
@@ -109,7 +119,9 @@ def _sections(lines: DataFrame) -> DataFrame:
         F.expr("if(marker_no IS NULL AND value IS NOT NULL, metric, NULL) AS metric"),
         "value",
     )
-    past_marker = "line_no >= min(marker_no) OVER (PARTITION BY run_label, model, block) AS past_marker"
+    past_marker = (
+        "line_no >= min(marker_no) OVER (PARTITION BY run_label, model, block) AS past_marker"
+    )
     return read.selectExpr("*", past_marker).groupBy(*RUN_AND_MODEL, "block", "past_marker").agg(
         *exprs(
             "min(line_no) AS first_line",
@@ -117,6 +129,9 @@ def _sections(lines: DataFrame) -> DataFrame:
             "count(call) AS calls",
             "sum(call.tokens) AS tokens",
             "sum(call.cost) AS cost",
-            *(f"max(if(metric = '{name}', struct(line_no, value), NULL)) AS {name}" for name in _AUDITED_METRICS),
+            *(
+                f"max(if(metric = '{name}', struct(line_no, value), NULL)) AS {name}"
+                for name in _AUDITED_METRICS
+            ),
         )
     )

@@ -36,7 +36,9 @@ def dataset_files(spark: SparkSession, root: str) -> DataFrame:
     return _as_files(spark.read.text(root, **_TREE_OPTIONS), root)
 
 
-def arriving_dataset_files(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
+def arriving_dataset_files(
+    spark: SparkSession, root: str, files_per_batch: int = 10_000
+) -> DataFrame:
     """`dataset_files` as a stream. A file counts however old it claims to be."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return _as_files(reader.text(root, **_TREE_OPTIONS), root)
@@ -70,7 +72,9 @@ def read_dataset(spark: SparkSession, root: str) -> DataFrame:
     return dataset_records(dataset_files(spark, root))
 
 
-def write_dataset(examples: DataFrame, taxonomy: Taxonomy, root: str, batch_id: str | None = None) -> None:
+def write_dataset(
+    examples: DataFrame, taxonomy: Taxonomy, root: str, batch_id: str | None = None
+) -> None:
     """Append examples as new files, each in the folder of its label's code or of the catch-all.
 
     A ``batch_id`` is appended once. Its files are first completed in a hidden folder and then moved
@@ -102,7 +106,9 @@ def _as_files(texts: DataFrame, root: str) -> DataFrame:
 
 def _field_value(field: Column) -> Column:
     inner = F.regexp_extract(field, r'(?s)\A"(.*)"', 1)
-    return strip(F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field))
+    return strip(
+        F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    )
 
 
 def _file_stem(batch_id: str) -> str:

@@ -50,4 +50,6 @@ class ExampleStore:
         return self.table.read()
 
     def _append(self, examples: DataFrame) -> None:
-        self.table.append(examples.withColumn("code", self.taxonomy.filing_code(F.col("intent_type"))))
+        self.table.append(
+            examples.withColumn("code", self.taxonomy.filing_code(F.col("intent_type")))
+        )

@@ -22,10 +22,17 @@ CSV_OPTIONS = {
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return (
+        spark.range(1)
+        .select(F.from_json(F.lit("{}"), schema).alias("row"))
+        .select("row.*")
+        .limit(0)
+    )
 
 
-def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet") -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet"
+) -> None:
     """Replace the folders that ``rows`` has values for, and leave all others.
 
     Each task writes one file per folder, so arrange ``rows`` first.
@@ -34,7 +41,9 @@ def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], file_forma
     writer.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
-def vacating(rows: DataFrame, path: str, partitions: DataFrame, file_format: str = "parquet") -> DataFrame:
+def vacating(
+    rows: DataFrame, path: str, partitions: DataFrame, file_format: str = "parquet"
+) -> DataFrame:
     """Make ``rows`` also replace those of the given ``partitions`` that it has nothing for.
 
     Spark replaces only the folders it writes to, so a rerun that comes out empty would leave the
@@ -59,7 +68,9 @@ def read_partitions(
     if not Location(spark, path).exists():
         return empty
     rows = _scan(spark, path, schema, file_format).select(*empty.columns)
-    return rows.where(" OR ".join(f"{name} IS NOT NULL" for name in empty.columns if name not in by))
+    return rows.where(
+        " OR ".join(f"{name} IS NOT NULL" for name in empty.columns if name not in by)
+    )
 
 
 def _scan(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:

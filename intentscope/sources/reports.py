@@ -37,5 +37,7 @@ def write_details(details: DataFrame, path: str, part: Column, runs: DataFrame)
     Making a file costs more than filling a small one, so the work is shared among all cores even
     when there are few rows.
     """
-    by_file = vacating(details, path, runs).repartition(task_count(details.sparkSession), "run_label", part)
+    by_file = vacating(details, path, runs).repartition(
+        task_count(details.sparkSession), "run_label", part
+    )
     replace_partitions(by_file, path, ["run_label"])

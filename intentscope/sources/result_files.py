@@ -20,7 +20,9 @@ def lines_of_table(files: DataFrame) -> DataFrame:
     return split_files(files, NEWLINE)
 
 
-def lines_of_tree(spark: SparkSession, root: str, run_labels: Sequence[str] | None = None) -> DataFrame:
+def lines_of_tree(
+    spark: SparkSession, root: str, run_labels: Sequence[str] | None = None
+) -> DataFrame:
     return read_tree_lines(spark, root, FILE_NAME, NEWLINE, run_labels)
 
 

@@ -60,7 +60,9 @@ class ResultStore:
 
     def write_costs(self, costs: DataFrame, summary: DataFrame) -> None:
         """Store cost rows, money and latency to nine places, and their summary as metric rows."""
-        values = ", ".join(f"struct('{name}' AS metric, double({name}) AS value)" for name in COST_METRICS)
+        values = ", ".join(
+            f"struct('{name}' AS metric, double({name}) AS value)" for name in COST_METRICS
+        )
         metrics = summary.selectExpr(*RUN_AND_MODEL, "attempted", f"posexplode(array({values}))")
         metrics = metrics.selectExpr(*RUN_AND_MODEL, "attempted", "pos + 1 AS pos", "col.*")
         side_by_side(
@@ -80,15 +82,23 @@ class ResultStore:
 
     def _write(self, table: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         path, columns = f"{self.root}/{table}", self._tables[table]
-        typed = rows.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+        typed = rows.selectExpr(
+            *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in columns.items())
+        )
         if self.file_format == "csv":
             decimals = (name for name, kind in columns.items() if kind == _NINE_PLACES)
-            typed = typed.withColumns({name: F.expr(f"format_number({name}, '0.000000000')") for name in decimals})
+            typed = typed.withColumns(
+                {name: F.expr(f"format_number({name}, '0.000000000')") for name in decimals}
+            )
         if replacing is not None:
             typed = vacating(typed, path, replacing.select(*RUN_AND_MODEL), self.file_format)
         # Rebalancing gives a small model one file and shares a large one among many tasks.
-        replace_partitions(typed.hint("rebalance", *RUN_AND_MODEL), path, RUN_AND_MODEL, self.file_format)
+        replace_partitions(
+            typed.hint("rebalance", *RUN_AND_MODEL), path, RUN_AND_MODEL, self.file_format
+        )
 
     def _read(self, table: str) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in self._tables[table].items())
-        return read_partitions(self.spark, f"{self.root}/{table}", schema, RUN_AND_MODEL, self.file_format)
+        return read_partitions(
+            self.spark, f"{self.root}/{table}", schema, RUN_AND_MODEL, self.file_format
+        )

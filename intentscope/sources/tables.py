@@ -66,7 +66,9 @@ class Tables:
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share out the rows of a table that is costly to parse but too small to occupy all cores."""
         tasks = task_count(self.spark)
-        if name in _PARSED_TABLES and Location(self.spark, self.path(name)).size() < tasks * _SMALLEST_SPLIT:
+        if name in _PARSED_TABLES and Location(
+            self.spark, self.path(name)
+        ).size() < tasks * _SMALLEST_SPLIT:
             return rows.repartition(tasks, *_PARSED_TABLES[name])
         return rows
 

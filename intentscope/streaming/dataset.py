@@ -23,12 +23,20 @@ class DatasetLoader(StreamJob):
         # the batch numbers of the stream.
         self.examples.deliver(rows)
         for delivery in sorted(set(self.examples.table.batches()) - set(self._counts.batches())):
-            files = self.examples.table.read_batch(delivery).groupBy("intent_type", "code", "source").agg(
-                *exprs("count(*) AS n_examples", "1L AS n_files", "max(modified_at) AS last_modified")
+            files = self.examples.table.read_batch(delivery).groupBy(
+                "intent_type", "code", "source"
+            ).agg(
+                *exprs(
+                    "count(*) AS n_examples", "1L AS n_files", "max(modified_at) AS last_modified"
+                )
             )
             counts = files.drop("source").unionByName(self._counts.read_batch(delivery - 1))
             totals = counts.groupBy("intent_type", "code").agg(
-                *exprs("sum(n_examples) AS n_examples", "sum(n_files) AS n_files", "max(last_modified) AS last_modified")
+                *exprs(
+                    "sum(n_examples) AS n_examples",
+                    "sum(n_files) AS n_files",
+                    "max(last_modified) AS last_modified",
+                )
             )
             self._counts.append(totals, delivery)
 

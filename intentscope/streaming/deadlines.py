@@ -19,8 +19,12 @@ _SHORTEST_TIMEOUT_SEC = min(CLASSIFICATION_TIMEOUT_SEC, GENERATION_TIMEOUT_SEC)
 
 def requests_and_finishes(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """The one stream that a `DeadlineWatch` takes: connected requests, and times of terminal events."""
-    deadline = F.timestamp_micros(F.unix_micros("sent_at") + timeout_sec() * 1_000_000).alias("deadline")
-    sent = requests.where(is_connected()).select("request_id", "run_label", "model", "sent_at", deadline)
+    deadline = F.timestamp_micros(
+        F.unix_micros("sent_at") + timeout_sec() * 1_000_000
+    ).alias("deadline")
+    sent = requests.where(is_connected()).select(
+        "request_id", "run_label", "model", "sent_at", deadline
+    )
     finishes = ev.events_of_kind(lines, ev.TERMINAL).select("request_id", "ts")
     return sent.unionByName(finishes, allowMissingColumns=True)
 
@@ -36,8 +40,12 @@ class DeadlineWatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._facts = self.table("facts", f"request_id bigint, {_REQUEST}, first_ts timestamp, last_ts timestamp")
-        self._verdicts = self.table("misses", f"request_id bigint, {_REQUEST}, missed boolean", key=["request_id"])
+        self._facts = self.table(
+            "facts", f"request_id bigint, {_REQUEST}, first_ts timestamp, last_ts timestamp"
+        )
+        self._verdicts = self.table(
+            "misses", f"request_id bigint, {_REQUEST}, missed boolean", key=["request_id"]
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         request = ["request_id", "run_label", "model", "sent_at", "deadline"]
@@ -48,7 +56,11 @@ class DeadlineWatch(StreamJob):
         scope = request_scope(arrived)
         new = arrived.where("sent_at IS NOT NULL").selectExpr(*request, "false AS raised")
         raised = self._verdicts.read(scope).where("missed").withColumnRenamed("missed", "raised")
-        finishes = self._facts.read(scope).where("first_ts IS NOT NULL").select("request_id", "first_ts", "last_ts")
+        finishes = (
+            self._facts.read(scope)
+            .where("first_ts IS NOT NULL")
+            .select("request_id", "first_ts", "last_ts")
+        )
         in_time = "first_ts BETWEEN sent_at AND deadline OR last_ts BETWEEN sent_at AND deadline"
         verdicts = (
             new.unionByName(raised)
@@ -60,5 +72,9 @@ class DeadlineWatch(StreamJob):
 
     def misses(self, due_before: datetime | None = None) -> DataFrame:
         """The requests without a timely finish. On a live log, pass the present to spare those still in time."""
-        missed = self._verdicts.read().where("missed").select("request_id", "run_label", "model", "deadline")
+        missed = (
+            self._verdicts.read()
+            .where("missed")
+            .select("request_id", "run_label", "model", "deadline")
+        )
         return missed if due_before is None else missed.where(F.col("deadline") < F.lit(due_before))

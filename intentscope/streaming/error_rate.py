@@ -45,7 +45,9 @@ class ErrorRateMonitor(StreamJob):
             F.count_if(~is_connected()).alias("failed"),
             F.count_if(F.col("http_status") == _TOO_MANY_REQUESTS).alias("throttled"),
         )
-        return counts.selectExpr("window.start AS window_start", "* EXCEPT (window)", "failed / n AS error_rate")
+        return counts.selectExpr(
+            "window.start AS window_start", "* EXCEPT (window)", "failed / n AS error_rate"
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.windows.has(batch):

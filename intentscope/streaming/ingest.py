@@ -28,7 +28,9 @@ class EventIngest(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = ev.with_usage(ev.decode_lines(stream.where(ev.is_data_line())))
-        return decoded.withColumns({"day": utc_date("ts"), "line": F.expr("if(is_event, NULL, line)")})
+        return decoded.withColumns(
+            {"day": utc_date("ts"), "line": F.expr("if(is_event, NULL, line)")}
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         lines = materialize(ev.once_each(rows))
@@ -48,6 +50,8 @@ class EventIngest(StreamJob):
         """Stored lines and their requests per ``target`` table, day and kind of event."""
         events = self.events.read().selectExpr("'events' AS target", "day", "event", "request_id")
         broken = self.quarantine.read().selectExpr("'quarantine' AS target", "day", "request_id")
-        return events.unionByName(broken, allowMissingColumns=True).groupBy("target", "day", "event").agg(
+        return events.unionByName(broken, allowMissingColumns=True).groupBy(
+            "target", "day", "event"
+        ).agg(
             *exprs("count(*) AS n_lines", "count(DISTINCT request_id) AS n_requests")
         )

@@ -43,7 +43,9 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store one micro-batch. After a stop, it is called again with the same rows and number."""
 
-    def table(self, name: str, schema: str, partition_by: Sequence[str] = (), key: Sequence[str] = ()) -> BatchTable:
+    def table(
+        self, name: str, schema: str, partition_by: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by, key)
 
 

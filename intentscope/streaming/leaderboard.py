@@ -32,9 +32,13 @@ class LiveLeaderboard(StreamJob):
         super().__init__(spark, folder)
         self.requests = requests
         scores = ", ".join(f"{name} double" for name in SCORES)
-        self._editions = self.table("leaderboard", f"run_label string, model string, place int, n bigint, {scores}")
+        self._editions = self.table(
+            "leaderboard", f"run_label string, model string, place int, n bigint, {scores}"
+        )
         self._cells = self.table("cells", f"{_CELL_SCHEMA}, n bigint")
-        self._finishes = self.table("finishes", "request_id bigint, seq bigint, predict_intent string")
+        self._finishes = self.table(
+            "finishes", "request_id bigint, seq bigint, predict_intent string"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         finishes = events_of_kind(stream, TERMINAL).withColumn("status", F.lit(FINISHED))
@@ -46,15 +50,23 @@ class LiveLeaderboard(StreamJob):
         arrived = self._finishes.read_batch(batch)
         scope = request_scope(arrived)
         scored = _earliest(self._finishes.read_before(batch).where(scope)).select(
-            "request_id", F.col("seq").alias("scored_seq"), normalize_label("predict_intent").alias("withdrawn")
+            "request_id", F.col("seq").alias("scored_seq"), normalize_label(
+                "predict_intent"
+            ).alias("withdrawn")
+        )
+        news = arrived.join(scored, "request_id", "left").where(
+            "scored_seq IS NULL OR seq < scored_seq"
         )
-        news = arrived.join(scored, "request_id", "left").where("scored_seq IS NULL OR seq < scored_seq")
         requests = self.requests().where(scope & is_connected() & ~is_generation())
-        labelled = normalize_labels(news.join(requests.dropna(subset=["model", "groundtruth_intent"]), "request_id"))
+        labelled = normalize_labels(
+            news.join(requests.dropna(subset=["model", "groundtruth_intent"]), "request_id")
+        )
         changes = labelled.selectExpr(
             "run_label", "model", "truth", "stack(2, prediction, 1L, withdrawn, -1L) AS (prediction, n)"
         )
-        counts = changes.where("prediction IS NOT NULL").unionByName(self._cells.read_batch(batch - 1))
+        counts = changes.where("prediction IS NOT NULL").unionByName(
+            self._cells.read_batch(batch - 1)
+        )
         self._cells.append(counts.groupBy(*_CELL).agg(F.sum("n").alias("n")).where("n > 0"), batch)
         self._editions.append(leaderboard(self._cells.read_batch(batch)), batch)
 

@@ -21,13 +21,15 @@ _FIGURES = {
 class OutcomeTracker(StreamJob):
     """Follows response lines and keeps one row per request in ``outcomes``.
 
-    Only the lines before a response's first silence of more than ``patience_sec`` count. A late line
-    can close what looked like a silence, so each batch works out its requests afresh from a small
-    record: their terminal and usage events, and the first and last time that they showed life in
-    each *period* of ``patience_sec``. No silence fits inside a period.
+    Only the lines before a response's first silence of more than ``patience_sec`` count. A late
+    line can close what looked like a silence, so each batch works out its requests afresh from a
+    small record: their terminal and usage events, and the first and last time that they showed life
+    in each *period* of ``patience_sec``. No silence fits inside a period.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, patience_sec: int = CLASSIFICATION_TIMEOUT_SEC) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, patience_sec: int = CLASSIFICATION_TIMEOUT_SEC
+    ) -> None:
         super().__init__(spark, folder)
         self.patience_sec = patience_sec
         figures = ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
@@ -53,12 +55,16 @@ class OutcomeTracker(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         activity = rows.groupBy("request_id", "period", "milestone")
-        self._activity.append(activity.agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts")), batch)
+        self._activity.append(
+            activity.agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts")), batch
+        )
 
         touched = self._activity.read_batch(batch).select("request_id")
         known = self._activity.read(request_scope(touched))
         heard = self._before_first_silence(known).join(touched.distinct(), "request_id")
-        used = known.where("milestone IS NOT NULL").join(heard, ["request_id", "period"], "left_semi")
+        used = known.where("milestone IS NOT NULL").join(
+            heard, ["request_id", "period"], "left_semi"
+        )
         totals = response_totals(used.select("request_id", "milestone.*"))
         starts = heard.groupBy("request_id").agg(F.min("first_ts").alias("first_ts"))
         outcomes = starts.join(totals, "request_id", "left").selectExpr(

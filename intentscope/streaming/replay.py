@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from intentscope.sources.tables import SCHEMAS, Tables
 
 
-def follow_log(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1_000) -> DataFrame:
+def follow_log(
+    spark: SparkSession, name: str, folder: str, files_per_batch: int = 1_000
+) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
@@ -26,4 +28,6 @@ def replay_table(tables: Tables, name: str, folder: str, batches: int = 3) -> Da
         source = f"{folder}/{name}"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(source)
         files = len(tables.spark.read.schema(rows.schema).parquet(source).inputFiles())
-    return tables.spread(name, follow_log(tables.spark, name, source, max(1, math.ceil(files / batches))))
+    return tables.spread(
+        name, follow_log(tables.spark, name, source, max(1, math.ceil(files / batches)))
+    )

@@ -14,7 +14,9 @@ from intentscope.streaming.job import StreamJob, request_scope
 
 _HOUR = 3_600
 _KEY = ["window_start", "model"]
-_SUMS = {"calls": "bigint", "prompt_tokens": "bigint", "completion_tokens": "bigint", "cost_usd": MONEY}
+_SUMS = {
+    "calls": "bigint", "prompt_tokens": "bigint", "completion_tokens": "bigint", "cost_usd": MONEY
+}
 _SUMS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
 
 
@@ -27,11 +29,17 @@ class SpendMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, requests: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
         self.requests = requests
-        self.hourly = self.table("hourly", f"window_start timestamp, model string, {_SUMS_SCHEMA}", key=_KEY)
-        self._calls = self.table("calls", f"request_id bigint, seq bigint, window_start timestamp, {_SUMS_SCHEMA}")
+        self.hourly = self.table(
+            "hourly", f"window_start timestamp, model string, {_SUMS_SCHEMA}", key=_KEY
+        )
+        self._calls = self.table(
+            "calls", f"request_id bigint, seq bigint, window_start timestamp, {_SUMS_SCHEMA}"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        cost = " + ".join(f"CAST({token_cost(side)} AS {MONEY})" for side in ("prompt", "completion"))
+        cost = " + ".join(
+            f"CAST({token_cost(side)} AS {MONEY})" for side in ("prompt", "completion")
+        )
         return ev.billed_calls(stream).select(
             "request_id",
             "seq",
@@ -45,7 +53,9 @@ class SpendMonitor(StreamJob):
 
         arrived = self._calls.read_batch(batch)
         scope = request_scope(arrived)
-        new = arrived.join(self._calls.read_before(batch).where(scope), ["request_id", "seq"], "left_anti")
+        new = arrived.join(
+            self._calls.read_before(batch).where(scope), ["request_id", "seq"], "left_anti"
+        )
         models = self.requests().where(scope).select("request_id", "model")
         added = _add_up(new, ["request_id", "window_start"]).join(models, "request_id", "left")
         so_far = self.hourly.read().join(arrived.select("window_start").distinct(), "window_start")
@@ -56,4 +66,6 @@ class SpendMonitor(StreamJob):
 
 
 def _add_up(rows: DataFrame, by: list[str]) -> DataFrame:
-    return rows.groupBy(*by).agg(*exprs(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in _SUMS.items())))
+    return rows.groupBy(*by).agg(
+        *exprs(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in _SUMS.items()))
+    )

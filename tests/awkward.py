@@ -34,7 +34,9 @@ ANSWERS = [
     '{"intent": "x", "intent": 1}', '[7, {"intent": "x"}]', '[{"intent": "x"}, 7]',
     '["{\\"intent\\": \\"x\\"}"]', '{"text": null}', '{"text": 1, "text": "late"}', '{"text": "42"}',
     f'[{{"text": " a{LINE_SEPARATOR}b\\n\\n"}}, {{}}, {{"text": "a"}}]', "one\r\n\r\n two ",
-    json.dumps({"text": json.dumps([{"intent": " own ", "text": " kept "}, {"intent": "", "text": ""}])}),
+    json.dumps(
+        {"text": json.dumps([{"intent": " own ", "text": " kept "}, {"intent": "", "text": ""}])}
+    ),
     json.dumps({"text": json.dumps({"intent": "own", "text": 1})}), json.dumps({"text": "[]"}),
     json.dumps([{}, {"text": json.dumps({"intent": "own", "text": "x"})}]),
 ]
@@ -107,7 +109,9 @@ def _dataset_file(random: Random, number: int) -> dict:
         record = [random.choice(LABELS), random.choice(TEXTS), "extra\n"]
         writer.writerow(record[: random.choice([0, 1, 2, 2, 2, 3])])
     text = random.choice(["", BOM]) + content.getvalue()
-    path = random.choice(["dataset/2/{}.csv"] * 9 + ["dataset/2/x/{}.csv", "dataset/{}.csv", "dataset/2/{}.CSV"])
+    path = random.choice(
+        ["dataset/2/{}.csv"] * 9 + ["dataset/2/x/{}.csv", "dataset/{}.csv", "dataset/2/{}.CSV"]
+    )
     return {
         "path": path.format(number),
         "modified_at": at(random.randrange(-(10**8), 10**5)),
@@ -134,14 +138,26 @@ def _request(random: Random, number: int) -> dict:
 def _line(random: Random) -> str | None:
     odd = [None, "", "n/a", "NaN", "1e2", "7", True, [1]]
     answer = random.choice([random.choice(ANSWERS), json.dumps({"intent": random.choice(LABELS)})])
-    wrapping = random.choice(["{}", "{}", f"{WIDE_SPACE}```json\r\n{{}}\n```\n", "```{}", "so ```{}```"])
+    wrapping = random.choice(
+        ["{}", "{}", f"{WIDE_SPACE}```json\r\n{{}}\n```\n", "```{}", "so ```{}```"]
+    )
     price = random.choice(["2.5", "2.5", 0.075, 0, "-1"])
     return random.choice(
         [
             random.choice(NOISE),
             finish(wrapping.format(answer)),
-            usage(random.randrange(999), random.randrange(99), random.randrange(9999) / 2000, prompt_unit_price=price),
-            usage(random.choice(odd), random.choice(odd), random.choice(odd), completion_price_unit="1E-3"),
+            usage(
+                random.randrange(999),
+                random.randrange(99),
+                random.randrange(9999) / 2000,
+                prompt_unit_price=price,
+            ),
+            usage(
+                random.choice(odd),
+                random.choice(odd),
+                random.choice(odd),
+                completion_price_unit="1E-3",
+            ),
         ]
     )
 
@@ -150,7 +166,9 @@ def _response(random: Random, sent: dict) -> list[dict]:
     lines, seq, seconds = [], 0, (sent["sent_at"] - at(0)).total_seconds()
     for _ in range(random.randrange(9)):
         seconds += random.choice([0, 0, 0.5, 1, 1, 30, 60, 60.000001, -20])
-        line = {"request_id": sent["request_id"], "seq": seq, "ts": at(seconds), "line": _line(random)}
+        line = {
+            "request_id": sent["request_id"], "seq": seq, "ts": at(seconds), "line": _line(random)
+        }
         lines += [line] * random.choice([1, 1, 1, 3])
         seq += random.choice([1, 1, 1, 4095, 10_000])
     return lines
@@ -159,7 +177,9 @@ def _response(random: Random, sent: dict) -> list[dict]:
 def _predictions(random: Random) -> list[dict]:
     keys = [
         (run, model, example)
-        for run, models in {"0.9": [*MODELS, "stranger"], "0.90": ["big", "Big"], "solo": ["big"]}.items()
+        for run, models in {
+            "0.9": [*MODELS, "stranger"], "0.90": ["big", "Big"], "solo": ["big"]
+        }.items()
         for model in models
         for example in range(40)
         if random.random() < 0.85
@@ -168,7 +188,9 @@ def _predictions(random: Random) -> list[dict]:
     rows = []
     for number, (run, model, example) in enumerate(keys):
         truth = random.choice([LABELS[example % len(LABELS)]] * 9 + [random.choice(LABELS)])
-        guess = random.choice([truth, truth, LABELS[(example + 1) % len(LABELS)], random.choice(LABELS)])
+        guess = random.choice(
+            [truth, truth, LABELS[(example + 1) % len(LABELS)], random.choice(LABELS)]
+        )
         rows.append(
             {
                 "result_id": number * 10**9 - 5,
@@ -198,7 +220,12 @@ def _cost_row(random: Random, prediction: dict) -> dict:
 
 
 def _file(run: str, model: str, name: str, content: str) -> dict:
-    return {"path": f"runs/{run}/{model}/{name}.csv", "run_label": run, "model": model, "content": content}
+    return {
+        "path": f"runs/{run}/{model}/{name}.csv",
+        "run_label": run,
+        "model": model,
+        "content": content,
+    }
 
 
 def _result_text(random: Random) -> str:
@@ -212,9 +239,32 @@ def _result_text(random: Random) -> str:
 def _cost_text(random: Random) -> str:
     call = "m,10,1e-06,2.5,0.000025000,1,1e-06,10,1e-05,0.5"
     calls = [call, call, random.choice([call, "m,1.5,1,1,1,1,1,1,1,1", "total_cost_usd,9"]), ""]
-    marker = random.choice(["===== aggregate =====", f"{WIDE_SPACE}= AGGREGATE,1", "== aggregate", "aggregate"])
-    totals = ["total_prompt_tokens,20", "total_completion_tokens, 2 ", f"total_cost_usd,{random.choice([7, 7.1, 7.11])}e-5"]
-    values = ["0", "-.5", "12345678", "0.123456789", "5.", "nan", "inf", "1e999", "1_0", "", "1,2", "0x1p1"]
-    others = [f"{random.choice([*COST_METRICS[3:], 'x', ''])},{random.choice(values)}" for _ in range(12)]
+    marker = random.choice(
+        ["===== aggregate =====", f"{WIDE_SPACE}= AGGREGATE,1", "== aggregate", "aggregate"]
+    )
+    totals = [
+        "total_prompt_tokens,20",
+        "total_completion_tokens, 2 ",
+        f"total_cost_usd,{random.choice([7, 7.1, 7.11])}e-5",
+    ]
+    values = [
+        "0",
+        "-.5",
+        "12345678",
+        "0.123456789",
+        "5.",
+        "nan",
+        "inf",
+        "1e999",
+        "1_0",
+        "",
+        "1,2",
+        "0x1p1",
+    ]
+    others = [
+        f"{random.choice([*COST_METRICS[3:], 'x', ''])},{random.choice(values)}" for _ in range(12)
+    ]
     lines = ["header", *calls, marker, *totals, *others, call, "=aggregate,5"]
-    return random.choice(["\n", "\r\n", "\r", "\x1c", LINE_SEPARATOR]).join(lines[: random.choice([0, 99, 99, 99])])
+    return random.choice(["\n", "\r\n", "\r", "\x1c", LINE_SEPARATOR]).join(
+        lines[: random.choice([0, 99, 99, 99])]
+    )

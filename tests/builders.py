@@ -20,8 +20,25 @@ START = datetime(2030, 1, 1, tzinfo=UTC)
 TAXONOMY = Taxonomy({"1": "A", "2": "B", "3": "C", "4": "D", "5": "None"})
 MODELS = ModelList.of(["m2", "m1"])
 ROUTES = [
-    Route(0, "stage", "is", "gen_dataset", "writer-1", "writer", "{{#generate_count#}} of {{#intent_type#}}"),
-    Route(1, "model", "contains", "m", "m-served", "classifier", "Classify: {{#text#}}", {"temperature": 0.9}),
+    Route(
+        0,
+        "stage",
+        "is",
+        "gen_dataset",
+        "writer-1",
+        "writer",
+        "{{#generate_count#}} of {{#intent_type#}}",
+    ),
+    Route(
+        1,
+        "model",
+        "contains",
+        "m",
+        "m-served",
+        "classifier",
+        "Classify: {{#text#}}",
+        {"temperature": 0.9},
+    ),
 ]
 
 
@@ -87,13 +104,19 @@ def table(spark, name: str, rows: list[dict]) -> DataFrame:
 def frame(spark, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples that needs no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    )
 
 
 def labelled(spark, rows) -> DataFrame:
     """Labelled predictions from ``(run_label, model, example_id, truth, prediction)``."""
-    schema = "run_label string, model string, example_id bigint, groundtruth_intent string, predict_intent string"
-    return normalize_labels(frame(spark, f"result_id bigint, {schema}", [(n, *row) for n, row in enumerate(rows)]))
+    schema = (
+        "run_label string, model string, example_id bigint, groundtruth_intent string, predict_intent string"
+    )
+    return normalize_labels(
+        frame(spark, f"result_id bigint, {schema}", [(n, *row) for n, row in enumerate(rows)])
+    )
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

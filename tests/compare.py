@@ -35,9 +35,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     )
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in exact]
-    left, right = (table.sort_by(order).to_pandas(integer_object_nulls=True) for table in (actual, expected))
+    left, right = (
+        table.sort_by(order).to_pandas(integer_object_nulls=True) for table in (actual, expected)
+    )
     pd.testing.assert_frame_equal(left[exact], right[exact], check_exact=True)
-    pd.testing.assert_frame_equal(left.drop(columns=exact), right.drop(columns=exact), rtol=1e-9, atol=1e-13)
+    pd.testing.assert_frame_equal(
+        left.drop(columns=exact), right.drop(columns=exact), rtol=1e-9, atol=1e-13
+    )
 
 
 def _comparable(table: pa.Table) -> pa.Table:

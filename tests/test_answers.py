@@ -21,7 +21,9 @@ def test_fences_and_shapes(spark):
         "null": (False, "null", "scalar", None),
         "": (False, "", "invalid", None),
     }
-    found = rows_of(normalize_answers(finished(spark, expected)), "sent", "fenced", "body", "shape", "n_items")
+    found = rows_of(
+        normalize_answers(finished(spark, expected)), "sent", "fenced", "body", "shape", "n_items"
+    )
     assert {row[0]: row[1:] for row in found} == expected
 
 
@@ -33,15 +35,23 @@ def test_predictions(spark):
         '{"intent": "A", "intent": "B"}': "B",
         '{"intent": "A", "reason": "' + "x\\n" * 500_000 + '"}': "A",
     }
-    unusable = ["{}", '{"intent": 1}', "{'intent': 'A'}", '{"intent": "A"} thanks', "[]", '["A"]', '"A"']
+    unusable = [
+        "{}", '{"intent": 1}', "{'intent': 'A'}", '{"intent": "A"} thanks', "[]", '["A"]', '"A"'
+    ]
     found = extract_predictions(finished(spark, [*usable, *unusable])).collect()
     assert {row.sent: row.predict_intent for row in found if row.answer_ok} == usable
-    assert {row.sent: row.predict_intent for row in found if not row.answer_ok} == dict.fromkeys(unusable, "None")
+    assert {row.sent: row.predict_intent for row in found if not row.answer_ok} == dict.fromkeys(
+        unusable, "None"
+    )
 
 
 def test_unfinished_requests_predict_the_catch_all_and_refused_ones_nothing(spark):
-    outcomes = frame(spark, "status string, answer string", [("unfinished", None), ("transport_error", None)])
-    assert rows_of(extract_predictions(outcomes), "status", "predict_intent") == [("unfinished", "None")]
+    outcomes = frame(
+        spark, "status string, answer string", [("unfinished", None), ("transport_error", None)]
+    )
+    assert rows_of(extract_predictions(outcomes), "status", "predict_intent") == [
+        ("unfinished", "None")
+    ]
 
 
 def test_sentences(spark):
@@ -58,4 +68,6 @@ def test_sentences(spark):
         '[{"text": "x"}, {"text": null}]': None,
         "42": None,
     }
-    assert dict(with_examples(finished(spark, expected)).select("sent", "examples").collect()) == expected
+    assert dict(
+        with_examples(finished(spark, expected)).select("sent", "examples").collect()
+    ) == expected

@@ -17,22 +17,36 @@ def printed_rows(capsys):
 
 
 def test_generate_then_experiment(spark, tmp_path, capsys):
-    asking = [*SETTINGS, "--dataset", str(tmp_path / "sentences"), "--ask", "tests.fakes.parrot", "--concurrency", "2"]
+    asking = [
+        *SETTINGS,
+        "--dataset",
+        str(tmp_path / "sentences"),
+        "--ask",
+        "tests.fakes.parrot",
+        "--concurrency",
+        "2",
+    ]
     main(["generate", *asking])
     assert [row["rows_written"] for row in printed_rows(capsys)] == ["5"] * 4
     main(["experiment", *asking, "--output", str(tmp_path / "results")])
-    assert [(row["results"], row["accuracy"]) for row in printed_rows(capsys)] == [("20", "1.0")] * 2
+    assert [
+        (row["results"], row["accuracy"]) for row in printed_rows(capsys)
+    ] == [("20", "1.0")] * 2
     assert (tmp_path / "results/reports/leaderboard/run_label=0.7").is_dir()
 
 
 def test_reports(spark, tmp_path, folder, capsys):
-    root = write_files(tmp_path / "runs", {"0.7/small-1/cost.csv": "== aggregate\nsuccess_rate,0.5"})
+    root = write_files(
+        tmp_path / "runs", {"0.7/small-1/cost.csv": "== aggregate\nsuccess_rate,0.5"}
+    )
     main(["reports", *SETTINGS, "--input", root, "--output", folder])
-    assert [(row["success_rate"], row["has_scores"]) for row in printed_rows(capsys)] == [("0.5", "false")]
+    assert [(row["success_rate"], row["has_scores"]) for row in printed_rows(capsys)] == [
+        ("0.5", "false")
+    ]
 
 
 def test_query(spark, sample_tables, folder, capsys):
-    main(["query", "scores.leaderboard", "--tables", sample_tables, "--output", folder])
+    main(["query", "leaderboard", "--tables", sample_tables, "--output", folder])
     assert len(printed_rows(capsys)) == spark.read.parquet(folder).count() > 0
     with pytest.raises(SystemExit):
-        main(["query", "scores.unknown", "--tables", sample_tables])
+        main(["query", "unknown", "--tables", sample_tables])

@@ -23,7 +23,12 @@ def assert_matches_apart_from_id(result, id_column, tables, statement):
 
 
 def test_quantiles_are_within_a_fifth_of_a_percent_in_rank(spark, tables):
-    calls = connect(tables).sql("SELECT * FROM cost_rows WHERE latency_sec > 0").df().groupby(["run_label", "model"])
+    calls = (
+        connect(tables)
+        .sql("SELECT * FROM cost_rows WHERE latency_sec > 0")
+        .df()
+        .groupby(["run_label", "model"])
+    )
     found = spending.approx_latency_quantiles(spark, tables).collect()
     assert len(found) == 4 * len(calls)
     for row in found:
@@ -41,8 +46,12 @@ def test_distinct_texts_are_within_five_percent(spark, tables):
             FROM requests WHERE {IS_CLASSIFICATION} AND model IS NOT NULL AND text IS NOT NULL
             GROUP BY model, ROLLUP (day)"""
     )
-    assert {row[:2]: row[2:] for row in spending.approx_distinct_texts(spark, tables).collect()} == {
-        (model, day): (n, pytest.approx(distinct, rel=0.05)) for model, day, n, distinct in exact.fetchall()
+    assert {
+        row[:2]: row[2:] for row in spending.approx_distinct_texts(spark, tables).collect()
+    } == {
+        (model, day): (
+            n, pytest.approx(distinct, rel=0.05)
+        ) for model, day, n, distinct in exact.fetchall()
     }
 
 
@@ -52,7 +61,9 @@ def test_the_evaluation_plan(spark, tables):
         SELECT example_id, model, model_ord, 'verify_dataset' AS stage, text,
                intent_type AS groundtruth_intent
         FROM clean, eval_models"""
-    assert_matches_apart_from_id(requests.evaluation_requests(spark, tables), "request_key", tables, statement)
+    assert_matches_apart_from_id(
+        requests.evaluation_requests(spark, tables), "request_key", tables, statement
+    )
 
 
 def test_the_owed_generation_requests(spark, tables):
@@ -62,7 +73,9 @@ def test_the_owed_generation_requests(spark, tables):
                count(*) FILTER (o.intent_type = intent) AS attempts
         FROM outcomes o, intents WHERE stage = 'gen_dataset' GROUP BY run_label, code, intent, stage
         HAVING count(*) FILTER (o.intent_type = intent AND status = 'finished') = 0"""
-    assert_matches_apart_from_id(jobs.resume_generation(spark, tables), "request_key", tables, statement)
+    assert_matches_apart_from_id(
+        jobs.resume_generation(spark, tables), "request_key", tables, statement
+    )
 
 
 def test_the_appended_dataset(spark, tables):
@@ -72,4 +85,6 @@ def test_the_appended_dataset(spark, tables):
         FROM (SELECT 'examples' AS source, example_id AS position, intent_type, text FROM clean
               UNION ALL SELECT * FROM ({dataset.READ_DATASET_SQL}))
         LEFT JOIN intents ON intent = intent_type"""
-    assert_matches_apart_from_id(dataset.append_dataset_job(spark, tables), "example_id", tables, statement)
+    assert_matches_apart_from_id(
+        dataset.append_dataset_job(spark, tables), "example_id", tables, statement
+    )

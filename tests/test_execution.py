@@ -5,7 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from intentscope.queries import comparisons, dataset, files, mistakes, requests, responses, scores, spending
+from intentscope.queries import (
+    comparisons,
+    dataset,
+    files,
+    mistakes,
+    requests,
+    responses,
+    scores,
+    spending,
+)
 from intentscope.session import materialize, shared_folder
 
 
@@ -15,7 +24,9 @@ def plan_of(spark, sample_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return lambda query: query(session, sample_tables)._jdf.queryExecution().executedPlan().toString()
+    return (
+        lambda query: query(session, sample_tables)._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 @pytest.mark.parametrize(

@@ -22,18 +22,27 @@ def unmerged(spark):
 
 def test_rows_are_numbered_across_slices(unmerged):
     random = Random(0)
-    rows = [(random.choice(["hot"] * 8 + ["cold", None]), value) for value in random.sample(range(10**6), 2000)]
+    rows = [
+        (random.choice(["hot"] * 8 + ["cold", None]), value)
+        for value in random.sample(range(10**6), 2000)
+    ]
     values = frame(unmerged, "g string, v int", rows)
-    assert sorted_slices(values, ["g", "v"]).where("g = 'hot'").select("slice").distinct().count() > 4
+    assert sorted_slices(
+        values, ["g", "v"]
+    ).where("g = 'hot'").select("slice").distinct().count() > 4
     numbered = number_rows(values, ["g"], ["v"], "n").collect()
     for group in ("hot", "cold", None):
         expected = sorted(value for name, value in rows if name == group)
-        assert sorted((row.n, row.v) for row in numbered if row.g == group) == list(enumerate(expected, 1))
+        assert sorted((row.n, row.v) for row in numbered if row.g == group) == list(
+            enumerate(expected, 1)
+        )
 
 
 def test_price_periods_continue_across_slices(unmerged):
     stretches = [(2.5, 300), (1.0, 1), (2.5, 50), *[(3.0, 1), (4.0, 1)] * 60, (2.5, 200)]
-    lines = response(1, *(usage(prompt_unit_price=price) for price, length in stretches for _ in range(length)))
+    lines = response(
+        1, *(usage(prompt_unit_price=price) for price, length in stretches for _ in range(length))
+    )
     calls = usage_events(table(unmerged, "response_lines", lines))
     history = price_history(table(unmerged, "requests", [request(1)]), calls)
     assert rows_of(history, "period_no", "prompt_usd_per_million", "n_events") == [
@@ -49,7 +58,9 @@ def test_percentiles_are_exact(spark):
         None: [42],
     }
     percents = [1, 50, 95, 100]
-    values = frame(spark, "g string, v bigint", [(name, v) for name, group in groups.items() for v in group])
+    values = frame(
+        spark, "g string, v bigint", [(name, v) for name, group in groups.items() for v in group]
+    )
     assert set(map(tuple, exact_percentiles(values, ["g"], "v", percents).collect())) == {
         (name, percent, sorted(group)[math.ceil(percent * len(group) / 100) - 1])
         for name, group in groups.items()
@@ -60,6 +71,10 @@ def test_percentiles_are_exact(spark):
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -1)]
     members = {}
-    for node, component in connected_components(frame(spark, "source int, target int", links)).collect():
+    for node, component in connected_components(
+        frame(spark, "source int, target int", links)
+    ).collect():
         members.setdefault(component, []).append(node)
-    assert sorted(map(sorted, members.values())) == [[-1], list(range(151)), list(range(1000, 1100))]
+    assert sorted(map(sorted, members.values())) == [
+        [-1], list(range(151)), list(range(1000, 1100))
+    ]

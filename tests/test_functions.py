@@ -10,8 +10,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from intentscope.functions.labels import normalize_label
-from intentscope.functions.strict_json import STRING, is_json, parse_first_object, parse_object, parse_objects
-from intentscope.functions.text import WHITE_SPACE, nonblank_lines, round_significant, strip, to_number
+from intentscope.functions.strict_json import (
+    STRING,
+    is_json,
+    parse_first_object,
+    parse_object,
+    parse_objects,
+)
+from intentscope.functions.text import (
+    WHITE_SPACE,
+    nonblank_lines,
+    round_significant,
+    strip,
+    to_number,
+)
 from intentscope.functions.values import utc_date
 from tests.builders import at, frame
 
@@ -20,7 +32,11 @@ INVALID = object()
 
 def evaluate(spark, values, function, *args, data_type="string"):
     rows = frame(spark, f"n int, x {data_type}", enumerate(values)).repartition(2)
-    return rows.select("n", function(F.col("x"), *args).alias("y")).toArrow().sort_by("n")["y"].to_pylist()
+    return (
+        rows.select("n", function(F.col("x"), *args).alias("y"))
+        .toArrow()
+        .sort_by("n")["y"].to_pylist()
+    )
 
 
 def test_white_space_is_what_python_strips():
@@ -30,7 +46,9 @@ def test_white_space_is_what_python_strips():
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text(WHITE_SPACE + "\r\na天😀\0" + chr(0x200B)), min_size=40, max_size=40))
 def test_stripping_and_line_splitting_agree_with_python(spark, texts):
-    found = evaluate(spark, texts, lambda x: F.struct(strip(x).alias("bare"), nonblank_lines(x).alias("lines")))
+    found = evaluate(
+        spark, texts, lambda x: F.struct(strip(x).alias("bare"), nonblank_lines(x).alias("lines"))
+    )
     for text, result in zip(texts, found):
         assert result["bare"] == text.strip()
         assert result["lines"] == [line.strip() for line in text.splitlines() if line.strip()]
@@ -44,7 +62,9 @@ def test_only_finite_decimal_numbers_are_numbers(spark):
 
 
 def test_significant_digits(spark):
-    found = evaluate(spark, [1234567.0, -0.000123456789, 0.0, None], round_significant, 6, data_type="double")
+    found = evaluate(
+        spark, [1234567.0, -0.000123456789, 0.0, None], round_significant, 6, data_type="double"
+    )
     assert found == [1234570.0, -0.000123457, 0.0, None]
 
 
@@ -55,14 +75,18 @@ def test_markers_are_recognised_before_stripping(spark):
 
 
 def test_dates_are_utc_in_any_session(spark):
-    found = evaluate(spark, [at(-0.000001), at(0), at(86_399.9)], lambda _: utc_date("x"), data_type="timestamp")
+    found = evaluate(
+        spark, [at(-0.000001), at(0), at(86_399.9)], lambda _: utc_date("x"), data_type="timestamp"
+    )
     assert found == [date(2029, 12, 31), date(2030, 1, 1), date(2030, 1, 1)]
 
 
 def made_up_json(random, depth=0):
     """JSON text with repeated and escaped keys, wrong kinds of value and look-alikes in strings."""
     keys = ['"a"', '"b"', '"in"', '"in"', '"\\u0061"', '"x\\"a"', '"A"', '""', '"value"']
-    scalars = ['"s"', '""', '"天\\n"', '"{\\"a\\": 1}"', '"a\\\\"', '"7"', "7", "-1.5e3", "true", "null"]
+    scalars = [
+        '"s"', '""', '"天\\n"', '"{\\"a\\": 1}"', '"a\\\\"', '"7"', "7", "-1.5e3", "true", "null"
+    ]
     gap = random.choice(["", " ", "\n\t"])
     kind = random.choice(["object"] * 5 + ["array"] * 2 + ["scalar"] * (1 + 6 * depth))
     if kind == "scalar":
@@ -76,7 +100,9 @@ def made_up_json(random, depth=0):
 def made_up_documents(count=4000):
     """Half of them damaged by one edit, which may leave them valid."""
     random = Random(1)
-    edits = ["", "", ",", "}", "]", '"', "'", "\\", "\t", "0", "NaN", " x", ',"a":1', "}}", ",{}", "/**/"]
+    edits = [
+        "", "", ",", "}", "]", '"', "'", "\\", "\t", "0", "NaN", " x", ',"a":1', "}}", ",{}", "/**/"
+    ]
     documents = ["", "null", '{}},"x":{"y":1', '{"a":"x\t}', '{"in":{"a":NaN}}']
     for _ in range(count):
         text = made_up_json(random)
@@ -99,13 +125,17 @@ def load(text):
 def pick(value, shape):
     if shape == STRING:
         return value if isinstance(value, str) else None
-    return {key: pick(value.get(key), kind) for key, kind in shape.items()} if isinstance(value, dict) else None
+    return {
+        key: pick(value.get(key), kind) for key, kind in shape.items()
+    } if isinstance(value, dict) else None
 
 
 def test_json_validity_agrees_with_python(spark):
     documents = made_up_documents()
     found = evaluate(spark, documents, is_json)
-    assert [text for text, valid in zip(documents, found) if valid != (load(text) is not INVALID)] == []
+    assert [
+        text for text, valid in zip(documents, found) if valid != (load(text) is not INVALID)
+    ] == []
 
 
 def test_json_fields_agree_with_python(spark):
@@ -129,6 +159,8 @@ def test_arrays_of_objects_tell_absent_from_mistyped(spark):
         if not all(isinstance(item, dict) for item in items):
             assert found is None or None in found, text
             continue
-        assert [item["a"] for item in found] == [pick(item.get("a"), STRING) for item in items], text
+        assert [item["a"] for item in found] == [
+            pick(item.get("a"), STRING) for item in items
+        ], text
         present = [item["a"] is not None or bool(item["mistyped"]) for item in found]
         assert present == ["a" in item for item in items], text

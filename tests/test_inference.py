@@ -33,11 +33,17 @@ def unreliable(call):
 def test_failures_become_rows_and_reading_asks_nobody_again(spark, folder, tmp_path):
     texts = ["fine", "refuse", "drop", "break", "silent", "x" * 201]
     sent = [request(2**60 + n, text=text) for n, text in enumerate(texts)]
-    sent += [request(2**61, model="nobody"), request(2**62, stage="gen_dataset", generate_count="2")]
+    sent += [
+        request(2**61, model="nobody"), request(2**62, stage="gen_dataset", generate_count="2")
+    ]
     model = RecordingModel(tmp_path, unreliable)
     for _ in range(2):
-        log = run_inference(table(spark, "requests", sent), ROUTES, LiveModel(model, 3), folder, waves=2)
-        assert [row[1:] for row in rows_of(inference_summary(log), "request_id", "status", "n_lines")] == [
+        log = run_inference(
+            table(spark, "requests", sent), ROUTES, LiveModel(model, 3), folder, waves=2
+        )
+        assert [
+            row[1:] for row in rows_of(inference_summary(log), "request_id", "status", "n_lines")
+        ] == [
             ("answered", 2),
             ("transport_error", 0),
             ("transport_error", 0),
@@ -54,12 +60,18 @@ def test_failures_become_rows_and_reading_asks_nobody_again(spark, folder, tmp_p
     asked = sorted(model.calls(), key=lambda call: call["request_id"])
     assert [call["request_id"] for call in asked] == [*range(2**60, 2**60 + 5), 2**62]
     assert [call["timeout_sec"] for call in asked] == [60] * 5 + [90]
-    assert (asked[0]["prompt"], asked[0]["temperature"], asked[0]["top_p"]) == ("Classify: fine", 0.9, None)
+    assert (asked[0]["prompt"], asked[0]["temperature"], asked[0]["top_p"]) == (
+        "Classify: fine", 0.9, None
+    )
     assert not any("A" in call.values() or "groundtruth_intent" in call for call in asked)
 
 
 def test_resending_replaces_only_what_did_not_finish(spark, folder, tmp_path):
-    requests = table(spark, "requests", [request(n, text=text) for n, text in enumerate(["fine", "drop", "break"])])
+    requests = table(
+        spark,
+        "requests",
+        [request(n, text=text) for n, text in enumerate(["fine", "drop", "break"])],
+    )
     run_inference(requests, ROUTES, LiveModel(unreliable, 2), folder)
     recovered = RecordingModel(tmp_path, lambda call: [finish("again")])
     log = run_inference(requests, ROUTES, LiveModel(recovered, 2), folder, resend_failed=True)
@@ -108,7 +120,14 @@ def test_the_http_client_posts_the_inputs_and_streams_lines(monkeypatch):
         posted.append((http_request, timeout))
         return io.BytesIO("data: 字\r\n\nlast".encode())
 
-    call = {"request_id": 7, "stage": "s", "generate_count": None, "intent_type": None, "text": "t", "model": "m"}
+    call = {
+        "request_id": 7,
+        "stage": "s",
+        "generate_count": None,
+        "intent_type": None,
+        "text": "t",
+        "model": "m",
+    }
     client = HttpWorkflow("http://model.invalid/chat", "TEST_TOKEN", open_url=open_url)
     assert list(client(call | {"timeout_sec": 60})) == ["data: 字", "", "last"]
     ((http_request, timeout),) = posted

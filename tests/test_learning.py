@@ -33,7 +33,9 @@ def made_up_answers():
             for model, skill in skills.items():
                 wrong = random.choice(["None", "None", "D", f"made up {random.randrange(25)}"])
                 if random.random() < 0.8:
-                    rows.append((run, model, example, truth, truth if random.random() < skill else wrong))
+                    rows.append(
+                        (run, model, example, truth, truth if random.random() < skill else wrong)
+                    )
     return rows
 
 
@@ -51,10 +53,17 @@ def test_strengths_reproduce_each_models_wins(spark):
     rated = model_strengths(labelled(spark, ANSWERS)).collect()
     assert {(row.run_label, row.model) for row in rated} == {row[:2] for row in ANSWERS}
     for run, model, won, lost, strength in rated:
-        rivals = {row.model: row.strength for row in rated if row.run_label == run and row.model != model}
+        rivals = {
+            row.model: row.strength for row in rated if row.run_label == run and row.model != model
+        }
         assert strength + sum(rivals.values()) == pytest.approx(1)
-        assert (won, lost) == (sum(wins[run, model, r] for r in rivals), sum(wins[run, r, model] for r in rivals))
-        expected = sum((wins[run, model, r] + wins[run, r, model] + 1) * strength / (strength + s) for r, s in rivals.items())
+        assert (won, lost) == (
+            sum(wins[run, model, r] for r in rivals), sum(wins[run, r, model] for r in rivals)
+        )
+        expected = sum(
+            (wins[run, model, r] + wins[run, r, model] + 1) * strength / (strength + s)
+            for r, s in rivals.items()
+        )
         assert expected == pytest.approx(won + len(rivals) / 2, rel=1e-9)
 
 
@@ -65,11 +74,16 @@ def consensus_by_brute_force(run):
     for _ in range(10):
         weight = {
             (example, label): math.prod(
-                trust[model] if said == label else (1 - trust[model]) / others for model, e, said in rows if e == example
+                trust[model] if said == label else (
+                    1 - trust[model]
+                ) / others for model, e, said in rows if e == example
             )
             for _, example, label in rows
         }
-        chance = {key: w / sum(v for k, v in weight.items() if k[0] == key[0]) for key, w in weight.items()}
+        chance = {
+            key: w / sum(v for k, v in weight.items() if k[0] == key[0])
+            for key, w in weight.items()
+        }
         for model in trust:
             own = [chance[example, said] for m, example, said in rows if m == model]
             trust[model] = (1 + sum(own)) / (2 + len(own))
@@ -78,9 +92,13 @@ def consensus_by_brute_force(run):
 
 def test_consensus_equals_brute_force(spark):
     found = consensus_labels(labelled(spark, ANSWERS)).collect()
-    expected = {key: p for run in ("x", "y", "solo") for key, p in consensus_by_brute_force(run).items()}
+    expected = {
+        key: p for run in ("x", "y", "solo") for key, p in consensus_by_brute_force(run).items()
+    }
     assert {row[:3]: row.probability for row in found} == pytest.approx(expected, rel=1e-9)
-    assert {row[:3]: row.votes for row in found} == Counter((run, e, said) for run, _, e, _, said in ANSWERS)
+    assert {row[:3]: row.votes for row in found} == Counter(
+        (run, e, said) for run, _, e, _, said in ANSWERS
+    )
 
 
 def test_difficulties_equal_a_joint_fit_of_all_parameters(spark):
@@ -91,7 +109,9 @@ def test_difficulties_equal_a_joint_fit_of_all_parameters(spark):
     right, logs = np.array([row[3] == row[4] for row in ANSWERS]), np.zeros(design.shape[1])
     for _ in range(5000):
         logs += 0.05 * (design.T @ (right - 1 / (1 + np.exp(-design @ logs))) - logs)
-    found = dict(example_difficulty(labelled(spark, ANSWERS)).select("example_id", "difficulty").collect())
+    found = dict(
+        example_difficulty(labelled(spark, ANSWERS)).select("example_id", "difficulty").collect()
+    )
     assert found == pytest.approx(dict(zip(examples, np.exp(logs[len(raters) :]))), rel=1e-8)
 
 
@@ -99,7 +119,9 @@ def resampled_scores(pairs, random):
     drawn = random.choices(pairs, k=len(pairs))
     hits = Counter(truth for truth, said in drawn if truth == said)
     mentions = Counter(label for pair in drawn for label in pair)
-    return hits.total() / len(drawn), sum(2 * hits[label] / n for label, n in mentions.items()) / len(mentions)
+    return hits.total() / len(drawn), sum(
+        2 * hits[label] / n for label, n in mentions.items()
+    ) / len(mentions)
 
 
 @pytest.mark.parametrize("cells_per_shard", [2000, 3])
@@ -113,7 +135,9 @@ def test_intervals_agree_with_resampling_the_rows(spark, cells_per_shard):
     assert len(intervals) == len(pairs)
     for run, model, *ends in intervals:
         scores = [resampled_scores(pairs[run, model], random) for _ in range(3000)]
-        for estimate, ideal in zip((ends[:2], ends[2:]), np.percentile(scores, [2.5, 97.5], axis=0).T):
+        for estimate, ideal in zip(
+            (ends[:2], ends[2:]), np.percentile(scores, [2.5, 97.5], axis=0).T
+        ):
             assert estimate == pytest.approx(ideal, abs=np.ptp(ideal) / 5 + 1e-9)
     rerun = bootstrap_score_intervals(predictions.repartition(5), cells_per_shard=cells_per_shard)
     assert rows_of(rerun, *bounds) == intervals
@@ -125,7 +149,9 @@ def test_the_baseline_is_accurate_on_held_out_examples(spark, sample_tables, fol
     rows = found.join(clean.select("example_id", "text"), "example_id").collect()
     accuracy = np.mean([row.predicted == row.intent_type for row in rows])
     assert 0.75 < accuracy < 0.98
-    assert float(spark.read.csv(f"{folder}/scores", header=True).first().accuracy) == pytest.approx(accuracy)
+    assert float(
+        spark.read.csv(f"{folder}/scores", header=True).first().accuracy
+    ) == pytest.approx(accuracy)
     texts = {(row.text, row.fold, row.predicted) for row in rows}
     assert len(texts) == len({row.text for row in rows})
     sizes = Counter(fold for _, fold, _ in texts)
@@ -134,13 +160,20 @@ def test_the_baseline_is_accurate_on_held_out_examples(spark, sample_tables, fol
 
 def test_the_baseline_cannot_learn_random_labels(spark):
     random = Random(0)
-    rows = [(random.choice("ABCD"), "".join(chr(random.randrange(0x4E00, 0x9000)) for _ in range(8))) for _ in range(200)]
+    rows = [
+        (random.choice("ABCD"), "".join(chr(random.randrange(0x4E00, 0x9000)) for _ in range(8)))
+        for _ in range(200)
+    ]
     thrice = frame(spark, EXAMPLES, [(n, *row) for n, row in enumerate(rows * 3)])
-    assert baseline_predictions(thrice, TAXONOMY).where("predicted = intent_type").count() < 0.4 * 600
+    assert baseline_predictions(thrice, TAXONOMY).where(
+        "predicted = intent_type"
+    ).count() < 0.4 * 600
 
 
 def test_the_baseline_copes_with_a_single_example(spark):
-    found = baseline_predictions(frame(spark, EXAMPLES, [(1, "A", "x"), (2, "other", "y")]), TAXONOMY)
+    found = baseline_predictions(
+        frame(spark, EXAMPLES, [(1, "A", "x"), (2, "other", "y")]), TAXONOMY
+    )
     assert rows_of(found, "example_id", "predicted") == [(1, "None")]
 
 
@@ -151,12 +184,18 @@ def test_the_router_pays_for_the_dear_model_only_where_it_helps(spark):
         for n in range(100)
         for model, cost in [("cheap", 0.001), ("dear", 0.1), ("unlisted", 0.0)]
     ]
-    costed = frame(spark, "text string, truth string, model string, correct boolean, prompt_tokens int, cost_usd double", history)
+    costed = frame(
+        spark,
+        "text string, truth string, model string, correct boolean, prompt_tokens int, cost_usd double",
+        history,
+    )
     models = ModelList.of(["dear", "cheap", "untried"])
     unseen = frame(spark, "text string", [("請查詢耗電量",), ("請調整天線傾角",)])
     routed = route_sentences(unseen, costed, models, TAXONOMY)
     assert rows_of(routed, "likely_intent", "model") == [("A", "cheap"), ("B", "dear")]
-    assert rows_of(evaluate_router(costed, models, TAXONOMY), "policy", "accuracy", "avg_cost_usd") == [
+    assert rows_of(
+        evaluate_router(costed, models, TAXONOMY), "policy", "accuracy", "avg_cost_usd"
+    ) == [
         ("always cheap", 0.5, pytest.approx(0.001)),
         ("always dear", 1, pytest.approx(0.1)),
         ("router", 1, pytest.approx(0.0505)),
@@ -172,7 +211,11 @@ def test_themes_follow_the_wording_and_not_the_courtesies(spark):
         for n in range(10)
     ]
     schema = "text string, truth string, prediction string, correct boolean"
-    themes = error_themes(frame(spark, schema, [*rows, ("right", "A", "A", True)]), themes=3).collect()
+    themes = error_themes(
+        frame(spark, schema, [*rows, ("right", "A", "A", True)]), themes=3
+    ).collect()
     assert {theme.top_truth: theme.phrases[0] for theme in themes} == wordings
-    assert [(theme.theme, theme.misses, theme.top_confusion_share) for theme in themes] == [(n, 30, 1) for n in (1, 2, 3)]
+    assert [(theme.theme, theme.misses, theme.top_confusion_share) for theme in themes] == [
+        (n, 30, 1) for n in (1, 2, 3)
+    ]
     assert rows_of(error_themes(frame(spark, schema, [("", "A", "B", False)])), "misses") == [(1,)]

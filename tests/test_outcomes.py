@@ -16,7 +16,15 @@ def five_requests(request, spark):
     step = request.param
     lines = [
         *response(1, usage(300, 40, 1.0), finish("one"), step=step),
-        *response(2, usage(100, 10, 0.5), usage(200, 20, 0.7), finish("two"), usage(999, 99, 9), finish("late"), step=step),
+        *response(
+            2,
+            usage(100, 10, 0.5),
+            usage(200, 20, 0.7),
+            finish("two"),
+            usage(999, 99, 9),
+            finish("late"),
+            step=step,
+        ),
         *response(3, usage(200, 30, 1.3), step=step),
         *response(4, finish(None), step=step),
         *response(5, usage(), finish("refused"), step=step),
@@ -41,7 +49,14 @@ def test_outcomes(five_requests):
 
 
 def test_costs(five_requests):
-    columns = ["request_id", "prompt_tokens", "prompt_cost_usd", "running_cost_usd", "latency_sec", "prompt_unit_price"]
+    columns = [
+        "request_id",
+        "prompt_tokens",
+        "prompt_cost_usd",
+        "running_cost_usd",
+        "latency_sec",
+        "prompt_unit_price",
+    ]
     assert rows_of(request_costs(*five_requests), *columns) == [
         (1, 300, Decimal("0.00075"), pytest.approx(0.00115), 1.0, 2.5),
         (2, 300, Decimal("0.00075"), pytest.approx(0.0014), 0.7, 2.5),
@@ -78,14 +93,25 @@ def test_an_exact_tie_rounds_up(spark):
 
 def test_absurd_figures_do_not_stop_the_job(spark):
     lines = response(1, usage(10**15, 10**30, 1e300, completion_unit_price=1e300))
-    priced = priced_outcomes(table(spark, "requests", [request(1)]), table(spark, "response_lines", lines))
+    priced = priced_outcomes(
+        table(spark, "requests", [request(1)]), table(spark, "response_lines", lines)
+    )
     assert cost_summary(priced).first().total_prompt_cost_usd == 2.5e9
 
 
 def test_only_a_real_terminal_event_ends_a_response(spark):
-    lines = response(1, event("error", note="workflow_finished"), finish()[:-1], "data: {}", finish(), event("message"))
+    lines = response(
+        1,
+        event("error", note="workflow_finished"),
+        finish()[:-1],
+        "data: {}",
+        finish(),
+        event("message"),
+    )
     kept = events_until_finish(table(spark, "response_lines", lines))
-    assert rows_of(kept, "seq", "event", "terminal") == [(0, "error", False), (2, None, False), (3, "workflow_finished", True)]
+    assert rows_of(kept, "seq", "event", "terminal") == [
+        (0, "error", False), (2, None, False), (3, "workflow_finished", True)
+    ]
 
 
 def test_a_runaway_response_adds_up_as_in_a_plain_loop(spark):

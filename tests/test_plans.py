@@ -16,7 +16,20 @@ from intentscope.plans.resume import pending_evaluations, pending_generations
 from intentscope.session import materialize
 from intentscope.sources.dataset import read_dataset
 from intentscope.sources.results import ResultStore
-from tests.builders import MODELS, ROUTES, TAXONOMY, at, finish, frame, request, response, rows_of, says, table, write_files
+from tests.builders import (
+    MODELS,
+    ROUTES,
+    TAXONOMY,
+    at,
+    finish,
+    frame,
+    request,
+    response,
+    rows_of,
+    says,
+    table,
+    write_files,
+)
 from tests.fakes import RecordingModel, parrot
 
 HEADER = "model,text,predict_intent,groundtruth_intent\n"
@@ -24,7 +37,12 @@ HEADER = "model,text,predict_intent,groundtruth_intent\n"
 
 @pytest.fixture
 def examples(spark):
-    rows = [(1, "A", 'A, "quoted"\nand broken'), (2, "B", "A, wrong"), (3, "A", "x" * 201), (4, None, "dropped")]
+    rows = [
+        (1, "A", 'A, "quoted"\nand broken'),
+        (2, "B", "A, wrong"),
+        (3, "A", "x" * 201),
+        (4, None, "dropped"),
+    ]
     return frame(spark, "example_id bigint, intent_type string, text string", rows)
 
 
@@ -37,16 +55,22 @@ def stop(*args, **kwargs):
     raise RuntimeError("stopped")
 
 
-def test_a_restarted_generation_neither_asks_nor_appends_twice(spark, folder, tmp_path, monkeypatch):
+def test_a_restarted_generation_neither_asks_nor_appends_twice(
+    spark, folder, tmp_path, monkeypatch
+):
     model = RecordingModel(tmp_path, parrot)
 
     def generate(run_label):
-        return generation.generate_dataset(spark, run_label, TAXONOMY, ROUTES, LiveModel(model, 2), folder, count=2)
+        return generation.generate_dataset(
+            spark, run_label, TAXONOMY, ROUTES, LiveModel(model, 2), folder, count=2
+        )
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(generation, "write_dataset", stop)
         generate("first")
-    assert rows_of(generate("first"), "code", "status", "rows_written") == [(code, "ok", 2) for code in TAXONOMY.names]
+    assert rows_of(generate("first"), "code", "status", "rows_written") == [
+        (code, "ok", 2) for code in TAXONOMY.names
+    ]
     assert (len(model.calls()), read_dataset(spark, folder).count()) == (5, 10)
 
     earlier = {path: path.read_bytes() for path in Path(folder).glob("*/*.csv")}
@@ -55,30 +79,54 @@ def test_a_restarted_generation_neither_asks_nor_appends_twice(spark, folder, tm
     assert all(path.read_bytes() == content for path, content in earlier.items())
 
 
-def test_a_restarted_experiment_takes_up_where_it_stopped(spark, examples, folder, tmp_path, monkeypatch):
+def test_a_restarted_experiment_takes_up_where_it_stopped(
+    spark, examples, folder, tmp_path, monkeypatch
+):
     model = RecordingModel(tmp_path, parrot)
     models = ModelList.of(["m2", "m1", "unrouted"])
 
     def run():
-        return experiment.run_experiment(examples, "0.90", models, TAXONOMY, ROUTES, LiveModel(model, 2), folder)
+        return experiment.run_experiment(
+            examples, "0.90", models, TAXONOMY, ROUTES, LiveModel(model, 2), folder
+        )
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(experiment, "report_scores", stop)
         run()
     monkeypatch.setattr(experiment, "verify_models", stop)
     monkeypatch.setattr(experiment, "report_costs", stop)
-    assert rows_of(run(), "model", "place", "attempted", "results", "accuracy", "total_cost_usd", "success_rate") == [
+    assert rows_of(
+        run(),
+        "model",
+        "place",
+        "attempted",
+        "results",
+        "accuracy",
+        "total_cost_usd",
+        "success_rate",
+    ) == [
         ("m1", 1, 3, 2, 0.5, 0.0007, 0.6667),
         ("m2", 2, 3, 2, 0.5, 0.0007, 0.6667),
     ]
     assert len(model.calls()) == 4
     assert ('A, "quoted"\nand broken',) in rows_of(ResultStore(spark, folder).predictions(), "text")
-    assert [row["model"] for row in report_rows(f"{folder}/reports", "cost_summary", "0.90")] == models.names
+    assert [
+        row["model"] for row in report_rows(f"{folder}/reports", "cost_summary", "0.90")
+    ] == models.names
     assert spark.read.parquet(f"{folder}/reports/confusion").count() == 2 * 4
 
 
 def test_a_live_run_sends_both_kinds_of_request(spark, examples, folder):
-    result = live_run(examples, "live", ModelList.of(["m1"]), TAXONOMY, ROUTES, LiveModel(parrot, 2), folder, count=3)
+    result = live_run(
+        examples,
+        "live",
+        ModelList.of(["m1"]),
+        TAXONOMY,
+        ROUTES,
+        LiveModel(parrot, 2),
+        folder,
+        count=3,
+    )
     assert rows_of(result, "example_id", "status", "predict_intent", "n_sentences") == [
         *[(None, "finished", None, 3)] * 5,
         (1, "finished", "A", None),
@@ -101,7 +149,9 @@ def test_reports_are_kept_apart_by_run(spark, folder, tmp_path):
         },
     )
     result = run_reports(spark, MODELS, TAXONOMY, root, folder)
-    assert rows_of(result, "run_label", "model", "has_costs", "has_scores", "total_cost_usd", "place") == [
+    assert rows_of(
+        result, "run_label", "model", "has_costs", "has_scores", "total_cost_usd", "place"
+    ) == [
         ("0.9", "m1", True, True, 0.123457, 2),
         ("0.9", "m2", False, True, None, 1),
         ("0.90", "m1", False, True, None, 1),
@@ -136,11 +186,15 @@ def test_days_merge_in_any_order_and_any_number_of_times(spark, folder):
         request(4, example_id=2),
     ]
     lines = [line for number in (1, 2, 3, 4) for line in response(number, says("B"))]
-    attempts = materialize(attempted_results(table(spark, "requests", requests), table(spark, "response_lines", lines)))
+    attempts = materialize(
+        attempted_results(table(spark, "requests", requests), table(spark, "response_lines", lines))
+    )
     current = CurrentResults(spark, folder)
     for day in ("2030-01-02", "2030-01-01", "2030-01-01"):
         current.merge(attempts.where(f"day = '{day}'"))
-    assert rows_of(current.read(), "example_id", "request_id", "status", "predict_intent", "attempts") == [
+    assert rows_of(
+        current.read(), "example_id", "request_id", "status", "predict_intent", "attempts"
+    ) == [
         (1, 3, "transport_error", None, 3),
         (2, 4, "finished", "B", 1),
     ]
@@ -155,18 +209,30 @@ def test_pending_requests_can_be_sent_as_they_are(spark, examples, folder):
             request(1),
             request(2),
             request(12, example_id=2),
-            *(request(20 + n, intent_type=name, **writing) for n, name in enumerate(["A", "B", "None", "c"])),
-            *(request(30 + n, intent_type=name, **writing) for n, name in enumerate(["A", "D", "D"])),
+            *(
+                request(20 + n, intent_type=name, **writing)
+                for n, name in enumerate(["A", "B", "None", "c"])
+            ),
+            *(
+                request(30 + n, intent_type=name, **writing)
+                for n, name in enumerate(["A", "D", "D"])
+            ),
         ],
     )
-    lines = table(spark, "response_lines", [line for n in (1, 2, 20, 21, 22, 23) for line in response(n, finish())])
+    lines = table(
+        spark,
+        "response_lines",
+        [line for n in (1, 2, 20, 21, 22, 23) for line in response(n, finish())],
+    )
     evaluations = pending_evaluations(examples, "0.9", ModelList.of(["m1"]), requests, lines)
     assert rows_of(evaluations, "example_id", "attempts", "last_status", "too_long") == [
         (2, 2, "unfinished", False),
         (3, 0, "never_sent", True),
     ]
     generations = pending_generations(TAXONOMY, requests, lines)
-    assert rows_of(generations, "run_label", "code", "intent_type", "attempts") == [("g", "3", "C", 0), ("g", "4", "D", 2)]
+    assert rows_of(generations, "run_label", "code", "intent_type", "attempts") == [
+        ("g", "3", "C", 0), ("g", "4", "D", 2)
+    ]
 
     owed = evaluations.unionByName(generations, allowMissingColumns=True)
     log = run_inference(materialize(owed), ROUTES, LiveModel(parrot, 2), folder)

@@ -1,26 +1,15 @@
 """Every query that has a SQL statement beside it returns what the statement does."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import intentscope.queries
+from intentscope.queries.catalog import all_queries, sql_of
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.compare import assert_same_table, run_sql
 
-
-def _stated_queries():
-    for found in pkgutil.iter_modules(intentscope.queries.__path__):
-        module = importlib.import_module(f"intentscope.queries.{found.name}")
-        for name, query in vars(module).items():
-            if callable(query) and (statement := getattr(module, f"{name.upper()}_SQL", None)):
-                yield name, (query, statement)
-
-
-STATED = dict(_stated_queries())
+STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +23,11 @@ def results(request, spark, folders):
     """The selected queries, started ahead of their tests: one alone leaves most cores idle."""
 
     def run(name, data):
-        return STATED[name][0](spark, folders[data]).toArrow()
+        return STATED[name](spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -45,6 +36,6 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["awkward", "sample"])
 def test_query_matches_its_sql(results, folders, name, data):
-    expected = run_sql(folders[data], STATED[name][1])
+    expected = run_sql(folders[data], sql_of(STATED[name]))
     assert expected.num_rows > 0
     assert_same_table(results[name, data].result(), expected)

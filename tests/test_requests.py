@@ -14,7 +14,7 @@ from intentscope.operators.requests import (
     route_requests,
     validate_requests,
 )
-from tests.builders import MODELS, ROUTES, TAXONOMY, frame, request, rows_of, table
+from tests.builders import ROUTES, TAXONOMY, frame, request, rows_of, table
 
 EXAMPLES = "example_id bigint, intent_type string, text string"
 
@@ -27,8 +27,12 @@ def test_cleaning_keeps_repeats_and_literal_markers(spark):
 
 
 def test_lookups_compare_exact_text(spark):
-    examples = frame(spark, "code string, intent_type string", [("1", "A"), ("01", "A"), ("5", None), ("2", "b")])
-    assert rows_of(lookup_labels(examples, TAXONOMY), "code", "code_intent", "intent_code", "misfiled") == [
+    examples = frame(
+        spark, "code string, intent_type string", [("1", "A"), ("01", "A"), ("5", None), ("2", "b")]
+    )
+    assert rows_of(
+        lookup_labels(examples, TAXONOMY), "code", "code_intent", "intent_code", "misfiled"
+    ) == [
         ("01", "None", "1", True),
         ("1", "A", "1", False),
         ("2", "B", "5", True),
@@ -63,7 +67,9 @@ def test_limits_count_code_points(spark):
         request(2, text="字" * 201, stage=None, model="m" * 49),
         request(3, stage=""),
     ]
-    assert rows_of(validate_requests(table(spark, "requests", requests)), "request_id", "valid", "violations") == [
+    assert rows_of(
+        validate_requests(table(spark, "requests", requests)), "request_id", "valid", "violations"
+    ) == [
         (1, True, []),
         (2, False, ["stage_missing", "text_too_long", "model_too_long"]),
         (3, False, ["stage_missing"]),
@@ -72,9 +78,16 @@ def test_limits_count_code_points(spark):
 
 def test_the_lowest_matching_rule_wins(spark):
     requests = table(
-        spark, "requests", [request(1), request(2, stage="gen_dataset"), request(3, model="M"), request(4, model=None)]
+        spark, "requests", [
+            request(1),
+            request(2, stage="gen_dataset"),
+            request(3, model="M"),
+            request(4, model=None),
+        ]
     )
-    assert rows_of(route_requests(requests, ROUTES[::-1]), "request_id", "served_model", "temperature") == [
+    assert rows_of(
+        route_requests(requests, ROUTES[::-1]), "request_id", "served_model", "temperature"
+    ) == [
         (1, "m-served", 0.9),
         (2, "writer-1", None),
         (3, None, None),
@@ -89,7 +102,9 @@ def test_inserted_values_are_not_expanded(spark):
         request(2, text=None),
     ]
     rendered = render_prompts(route_requests(table(spark, "requests", requests), ROUTES), ROUTES)
-    assert rows_of(rendered, "request_id", "prompt") == [(1, "{{#intent_type#}} of $1 \\ %s"), (2, "Classify: ")]
+    assert rows_of(rendered, "request_id", "prompt") == [
+        (1, "{{#intent_type#}} of $1 \\ %s"), (2, "Classify: ")
+    ]
 
 
 @pytest.mark.parametrize("names", [{"1": "A"}, {"x": "None"}, {"1": "None", "2": "None"}])

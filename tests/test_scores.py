@@ -8,13 +8,24 @@ from intentscope.operators.scores import confusion_cells, leaderboard, per_class
 from tests.builders import TAXONOMY, labelled, rows_of
 
 ANSWERS = {
-    "first": [("A", "A"), ("A", "A"), ("A", "B"), ("B", "B"), ("B", "X"), ("C", None), ("D", "D"), ("NA", "")],
+    "first": [
+        ("A", "A"),
+        ("A", "A"),
+        ("A", "B"),
+        ("B", "B"),
+        ("B", "X"),
+        ("C", None),
+        ("D", "D"),
+        ("NA", ""),
+    ],
     "later": [("A", "Y"), ("A", "X"), ("Z", "A")],
 }
 
 
 def cells_of(spark, answers):
-    rows = [("r", model, n, *pair) for model, pairs in answers.items() for n, pair in enumerate(pairs)]
+    rows = [
+        ("r", model, n, *pair) for model, pairs in answers.items() for n, pair in enumerate(pairs)
+    ]
     listed = ModelList.of(answers).restrict(labelled(spark, rows))
     return confusion_cells(listed, RUN_AND_LISTED_MODEL, "result_id")
 
@@ -25,7 +36,9 @@ def cells(spark):
 
 
 def test_counts_per_label(cells):
-    assert rows_of(per_class_metrics(cells).where("model = 'first'"), "label", "tp", "fp", "fn") == [
+    assert rows_of(
+        per_class_metrics(cells).where("model = 'first'"), "label", "tp", "fp", "fn"
+    ) == [
         ("A", 2, 0, 1),
         ("B", 1, 1, 1),
         ("C", 0, 0, 1),
@@ -47,13 +60,19 @@ def test_new_codes_go_by_model_then_side_then_row(cells):
 
 
 def test_the_matrix_is_dense(cells):
-    matrix = confusion_matrix(cells, encode_labels(cells, TAXONOMY)).where("model = 'first'").collect()
+    matrix = (
+        confusion_matrix(cells, encode_labels(cells, TAXONOMY)).where("model = 'first'").collect()
+    )
     assert (len(matrix), sum(cell.n for cell in matrix)) == (36, 8)
-    assert [(cell.truth_code, cell.prediction_code) for cell in matrix if cell.highlight] == [(1, 1)]
+    assert [
+        (cell.truth_code, cell.prediction_code) for cell in matrix if cell.highlight
+    ] == [(1, 1)]
 
 
 def test_a_matrix_of_many_stripes_has_each_cell_once(spark):
     cells = cells_of(spark, {"inventive": [("A", f"label {n}") for n in range(599)]})
     matrix = confusion_matrix(cells, encode_labels(cells, TAXONOMY))
-    totals = matrix.selectExpr("count(*)", "count(DISTINCT truth_code, prediction_code)", "sum(n)", "max(truth_code)")
+    totals = matrix.selectExpr(
+        "count(*)", "count(DISTINCT truth_code, prediction_code)", "sum(n)", "max(truth_code)"
+    )
     assert tuple(totals.first()) == (600 * 600, 600 * 600, 599, 5 + 599)

@@ -17,7 +17,17 @@ from intentscope.sources.example_store import ExampleStore
 from intentscope.sources.folders import Location
 from intentscope.sources.results import ResultStore
 from tests import awkward
-from tests.builders import TAXONOMY, at, frame, request, response, rows_of, table, usage, write_files
+from tests.builders import (
+    TAXONOMY,
+    at,
+    frame,
+    request,
+    response,
+    rows_of,
+    table,
+    usage,
+    write_files,
+)
 
 TABLES = awkward.awkward_tables()
 SENTENCES = "intent_type string, text string"
@@ -53,12 +63,17 @@ def test_a_result_tree_reads_like_its_table_even_in_splits(small_splits, tmp_pat
     models = ModelList(awkward.MODELS)
     from_tree = result_files.lines_of_tree(small_splits, tree_of(tmp_path, "result_files"))
     from_table = result_files.lines_of_table(filed_by_model(small_splits, "result_files"))
-    found, expected = (rows_of(result_files.result_rows(lines, models).drop("path")) for lines in (from_tree, from_table))
+    found, expected = (
+        rows_of(result_files.result_rows(lines, models).drop("path"))
+        for lines in (from_tree, from_table)
+    )
     assert found == expected != []
 
 
 def test_a_cost_tree_reads_like_its_table_even_in_splits(small_splits, tmp_path):
-    from_tree = cost_files.lines_of_tree(small_splits, tree_of(tmp_path, "cost_files"), ["0.90", "a b=c"])
+    from_tree = cost_files.lines_of_tree(
+        small_splits, tree_of(tmp_path, "cost_files"), ["0.90", "a b=c"]
+    )
     from_table = cost_files.lines_of_table(filed_by_model(small_splits, "cost_files"))
     expected = rows_of(cost_files.cost_metrics(from_table.where("run_label != '0.9'")))
     assert rows_of(cost_files.cost_metrics(from_tree)) == expected != []
@@ -72,9 +87,32 @@ def test_missing_and_empty_trees_give_no_rows(spark, tmp_path):
 
 def test_any_text_survives_the_csv_round_trip(spark, folder):
     random = Random(0)
-    pieces = ['"', '"', ",", "\\", "\n", "\r", "\r\n", "#", "'", " ", "\t", "NA", "字", "😀", "\0", awkward.BOM]
-    texts = {"".join(random.choices(pieces, k=random.randrange(1, 7))).strip() for _ in range(3000)} - {""}
-    rows = sorted([("A", text) for text in texts] + [(text, "x" * 5) for text in texts] + [("B", 'é"\n,' * 200_000)])
+    pieces = [
+        '"',
+        '"',
+        ",",
+        "\\",
+        "\n",
+        "\r",
+        "\r\n",
+        "#",
+        "'",
+        " ",
+        "\t",
+        "NA",
+        "字",
+        "😀",
+        "\0",
+        awkward.BOM,
+    ]
+    texts = {
+        "".join(random.choices(pieces, k=random.randrange(1, 7))).strip() for _ in range(3000)
+    } - {""}
+    rows = sorted(
+        [("A", text) for text in texts] + [(text, "x" * 5) for text in texts] + [
+            ("B", 'é"\n,' * 200_000)
+        ]
+    )
     write_dataset(frame(spark, SENTENCES, rows), TAXONOMY, folder)
     assert rows_of(read_dataset(spark, folder), "intent_type", "text") == rows
 
@@ -105,7 +143,10 @@ def test_an_interrupted_append_is_completed_once(spark, folder, monkeypatch):
 def test_deliveries_may_overlap_and_ids_never_change(spark, folder):
     def files(*names):
         content = "intent_type,text\nA,same\nX,same\n"
-        rows = [{"path": f"dataset/1/{name}.csv", "modified_at": at(0), "content": content} for name in names]
+        rows = [
+            {"path": f"dataset/1/{name}.csv", "modified_at": at(0), "content": content}
+            for name in names
+        ]
         return table(spark, "dataset_files", rows)
 
     store = ExampleStore(spark, folder, TAXONOMY)
@@ -145,14 +186,18 @@ def test_a_rerun_replaces_only_its_own_run_and_model(spark, folder):
 
 
 def test_cost_csv_has_nine_places(spark, folder):
-    lines = table(spark, "response_lines", response(1, usage(1, 0, 0.1234567895, prompt_unit_price="0.0125")))
+    lines = table(
+        spark, "response_lines", response(1, usage(1, 0, 0.1234567895, prompt_unit_price="0.0125"))
+    )
     priced = priced_outcomes(table(spark, "requests", [request(1, run_label="1.0")]), lines)
     store = ResultStore(spark, folder, id_type="bigint", file_format="csv")
     store.write_costs(priced, cost_summary(priced))
     (record,) = csv.DictReader(next(Path(folder).glob("costs/*/*/*.csv")).read_text().splitlines())
     written = [record[name] for name in ("prompt_cost_usd", "completion_cost_usd", "latency_sec")]
     assert written == ["0.000000013", "0.000000000", "0.123456790"]
-    assert rows_of(store.costs(), "run_label", "prompt_cost_usd") == [("1.0", Decimal("0.000000013"))]
+    assert rows_of(store.costs(), "run_label", "prompt_cost_usd") == [
+        ("1.0", Decimal("0.000000013"))
+    ]
     assert rows_of(store.cost_metrics(), "pos", "metric") == list(enumerate(COST_METRICS, 1))
 
 
@@ -162,7 +207,9 @@ def test_a_batch_is_stored_whole_and_once(spark, folder):
     assert stored.read().collect() == []
     stored.append(frame(spark, schema, [("a", 1), (None, 1)]), batch=0)
     stored.append(frame(spark, schema, [("a", 99)]), batch=0)
-    failing = spark.range(0, 8, 1, 8).selectExpr("'a' AS k", "int(if(id = 7, raise_error('stopped'), id)) AS v")
+    failing = spark.range(0, 8, 1, 8).selectExpr(
+        "'a' AS k", "int(if(id = 7, raise_error('stopped'), id)) AS v"
+    )
     with pytest.raises(Exception, match="stopped"):
         stored.append(failing)
     assert rows_of(stored.read()) == [(None, 1), ("a", 1)]

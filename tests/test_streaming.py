@@ -21,7 +21,18 @@ from intentscope.streaming.outcomes import OutcomeTracker
 from intentscope.streaming.replay import follow_log, replay_table
 from intentscope.streaming.spend import SpendMonitor
 from tests.awkward import awkward_tables
-from tests.builders import TAXONOMY, at, finish, frame, request, rows_of, says, table, write_files, write_tables
+from tests.builders import (
+    TAXONOMY,
+    at,
+    finish,
+    frame,
+    request,
+    rows_of,
+    says,
+    table,
+    write_files,
+    write_tables,
+)
 from tests.compare import assert_same_table, run_sql
 
 
@@ -49,13 +60,36 @@ def _loader(tables, folder):
 
 LINES = ["response_lines"]
 CASES = {
-    "outcomes": Case(_plain(OutcomeTracker), LINES, lambda job: job.outcomes.read(), streams.STREAM_OUTCOMES_SQL),
-    "ingest": Case(_plain(EventIngest), LINES, EventIngest.daily_counts, streams.STREAM_EVENT_INGEST_SQL),
-    "spend": Case(_with_requests(SpendMonitor), LINES, SpendMonitor.totals, streams.STREAM_SPEND_WINDOWS_SQL),
-    "leaderboard": Case(_with_requests(LiveLeaderboard), LINES, LiveLeaderboard.current, streams.STREAM_LEADERBOARD_SQL),
-    "deadlines": Case(_plain(DeadlineWatch), ["requests", *LINES], DeadlineWatch.misses, streams.STREAM_DEADLINE_MISSES_SQL),
-    "error rate": Case(_plain(ErrorRateMonitor), ["requests"], lambda job: job.windows.read(), streams.STREAM_ERROR_RATE_SQL),
-    "dataset": Case(_loader, ["dataset_files"], DatasetLoader.counts, streams.STREAM_DATASET_FILES_SQL),
+    "outcomes": Case(
+        _plain(OutcomeTracker), LINES, lambda job: job.outcomes.read(), streams.STREAM_OUTCOMES_SQL
+    ),
+    "ingest": Case(
+        _plain(EventIngest), LINES, EventIngest.daily_counts, streams.STREAM_EVENT_INGEST_SQL
+    ),
+    "spend": Case(
+        _with_requests(SpendMonitor), LINES, SpendMonitor.totals, streams.STREAM_SPEND_WINDOWS_SQL
+    ),
+    "leaderboard": Case(
+        _with_requests(LiveLeaderboard),
+        LINES,
+        LiveLeaderboard.current,
+        streams.STREAM_LEADERBOARD_SQL,
+    ),
+    "deadlines": Case(
+        _plain(DeadlineWatch),
+        ["requests", *LINES],
+        DeadlineWatch.misses,
+        streams.STREAM_DEADLINE_MISSES_SQL,
+    ),
+    "error rate": Case(
+        _plain(ErrorRateMonitor),
+        ["requests"],
+        lambda job: job.windows.read(),
+        streams.STREAM_ERROR_RATE_SQL,
+    ),
+    "dataset": Case(
+        _loader, ["dataset_files"], DatasetLoader.counts, streams.STREAM_DATASET_FILES_SQL
+    ),
 }
 
 
@@ -107,7 +141,9 @@ def line(seq, seconds, text):
 
 def test_a_late_line_closes_a_silence(spark, folder, tmp_path):
     lines, job = Inbox(spark, "response_lines", tmp_path), OutcomeTracker(spark, folder)
-    for arriving, status in [([line(0, 0, None), line(2, 120, finish())], "unfinished"), ([line(1, 60, "")], "finished")]:
+    for arriving, status in [
+        ([line(0, 0, None), line(2, 120, finish())], "unfinished"), ([line(1, 60, "")], "finished")
+    ]:
         lines.add(*arriving)
         job.catch_up(lines.stream)
         assert rows_of(job.outcomes.read(), "status") == [(status,)]
@@ -135,12 +171,16 @@ def test_a_late_but_timely_finish_withdraws_the_miss(spark, folder, tmp_path):
 
 def test_files_that_land_in_a_tree_count_however_old(spark, folder, tmp_path):
     job = DatasetLoader(spark, folder, TAXONOMY)
-    root = write_files(tmp_path / "landing", {"1/new.csv": 'h\nA,"x\ny"\nA,z', "1/deeper/ignored.csv": "h\nA,x"})
+    root = write_files(
+        tmp_path / "landing", {"1/new.csv": 'h\nA,"x\ny"\nA,z', "1/deeper/ignored.csv": "h\nA,x"}
+    )
     job.catch_up(arriving_dataset_files(spark, root))
     write_files(tmp_path / "landing", {"2/old.csv": "h\nA,x"})
     os.utime(f"{root}/2/old.csv", (1, 1))
     job.catch_up(arriving_dataset_files(spark, root))
-    assert rows_of(job.counts(), "intent_type", "code", "n_examples", "n_files") == [("A", "1", 3, 2)]
+    assert rows_of(job.counts(), "intent_type", "code", "n_examples", "n_files") == [
+        ("A", "1", 3, 2)
+    ]
 
 
 def test_a_straggler_does_not_widen_the_scope_of_a_batch(spark):
