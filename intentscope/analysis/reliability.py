@@ -78,35 +78,7 @@ def log_integrity_audit(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
     Connected requests without any line are listed too.
     """
-    kind = (
-        F.when(ev.is_kind(ev.TERMINAL), "terminal")
-        .when(ev.is_kind(ev.USAGE), "usage")
-        .when(ev.is_data_line() & ~F.col("is_event"), "malformed")
-    )
-    blocks = ev.decode_lines(lines).groupBy("request_id", ev.seq_block()).agg(
-        F.collect_set(F.struct("seq", kind.alias("kind"))).alias("seen"),
-        F.min(F.when(ev.is_kind(ev.TERMINAL), F.col("seq"))).alias("finish"),
-        *exprs("count(*) AS n_rows", "max(seq) AS last_seq"),
-    )
-    tallies = blocks.selectExpr(
-        "* EXCEPT (seen)",
-        "size(seen) AS n_lines",
-        "size(filter(seen, s -> s.kind = 'malformed')) AS malformed",
-        "size(filter(seen, s -> s.kind IN ('terminal', 'usage'))) AS milestones",
-        "size(filter(seen, s -> s.kind IN ('terminal', 'usage') AND s.seq > finish)) AS late_milestones",
-    ).selectExpr(
-        "*",
-        "block > min(if(finish IS NULL, NULL, block)) OVER (PARTITION BY request_id) AS past_finish",
-    )
-    responses = tallies.groupBy("request_id").agg(
-        *exprs(
-            "sum(n_lines) AS n_lines",
-            "sum(n_rows - n_lines) AS copies",
-            "max(last_seq) + 1 - sum(n_lines) AS lost",
-            "sum(malformed) AS malformed",
-            "sum(if(past_finish, milestones, late_milestones)) AS after_finish",
-        )
-    )
+    responses = _response_damage(lines)
     logged = requests.select("request_id", is_connected().alias("connected"))
     return (
         responses.join(logged, "request_id", "full")
@@ -118,3 +90,29 @@ def log_integrity_audit(requests: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .where("greatest(copies, lost, malformed, after_finish) > 0 OR n_lines = 0 OR NOT logged")
     )
+
+
+def _response_damage(lines: DataFrame) -> DataFrame:
+    seq = F.col("seq")
+    distinct = ev.decode_lines(lines.groupBy("request_id", "seq", "line").count())
+    blocks = distinct.groupBy("request_id", ev.seq_block()).agg(
+        *exprs("count(*) AS n_lines", "sum(count - 1) AS copies", "max(seq) AS last_seq"),
+        F.count_if(ev.is_data_line() & ~F.col("is_event")).alias("malformed"),
+        F.min(F.when(ev.is_kind(ev.TERMINAL), seq)).alias("finish"),
+        F.collect_list(F.when(ev.is_kind(ev.TERMINAL, ev.USAGE), seq)).alias("milestones"),
+    )
+    tallies = blocks.selectExpr(
+        "* EXCEPT (milestones)",
+        "size(milestones) AS all_milestones",
+        "size(filter(milestones, seq -> seq > finish)) AS late_milestones",
+    )
+    finish_block = "min_by(block, finish) OVER (PARTITION BY request_id) AS finish_block"
+    return tallies.selectExpr("*", finish_block).groupBy("request_id").agg(
+        *exprs(
+            "sum(n_lines) AS n_lines",
+            "sum(copies) AS copies",
+            "max(last_seq) + 1 - sum(n_lines) AS lost",
+            "sum(malformed) AS malformed",
+            "sum(if(block > finish_block, all_milestones, late_milestones)) AS after_finish",
+        )
+    )

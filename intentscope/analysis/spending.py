@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.config import ModelList
-from intentscope.functions.money import usd_per_million
+from intentscope.functions.money import SIDES, usd_per_million
 from intentscope.functions.values import exprs, utc_date
+from intentscope.operators.events import join_by_block, usage_events
 from intentscope.operators.frames import sorted_slices
 from intentscope.operators.outcomes import PRICE_FACTORS
 from intentscope.operators.requests import INPUT_LIMITS
@@ -74,19 +75,17 @@ def cost_by_intent(costed: DataFrame) -> DataFrame:
     return levels.selectExpr("level", "* EXCEPT (level)")
 
 
-def price_history(requests: DataFrame, usage: DataFrame) -> DataFrame:
+def price_history(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """The periods in which each model's prices per million tokens stayed the same.
 
     A model's calls are sorted into slices and reduced to stretches of one price within each. One
     row per slice then tells whether its first stretch continues the last of the slice before.
     """
-    sides = ("prompt", "completion")
     prices = F.struct(
-        *exprs(*(f"{usd_per_million(side)} AS {side}_usd_per_million" for side in sides))
-    )
-    calls = usage.where(F.least(*PRICE_FACTORS) > 0).join(
-        requests.where("model IS NOT NULL").select("request_id", "model"), "request_id"
+        *(F.expr(f"{usd_per_million(side)} AS {side}_usd_per_million") for side in SIDES)
     )
+    models = requests.where("model IS NOT NULL").select("request_id", "model")
+    calls = join_by_block(usage_events(lines), models, lines).where(F.least(*PRICE_FACTORS) > 0)
     order = ["model", "ts", "request_id", "seq"]
     in_slice = "OVER (PARTITION BY model, slice ORDER BY slot)"
     stretches = materialize(

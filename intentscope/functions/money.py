@@ -7,6 +7,7 @@ for that are multiplied as doubles.
 
 # Two digits short of Spark's widest decimal, so that adding two amounts drops no place.
 MONEY = "decimal(36,18)"
+SIDES = ("prompt", "completion")
 
 
 def token_cost(side: str, tokens: str | None = None) -> str:

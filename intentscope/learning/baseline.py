@@ -14,13 +14,14 @@ from intentscope.config import Taxonomy
 from intentscope.functions.labels import CATCH_ALL
 from intentscope.functions.values import literal
 from intentscope.learning.features import with_features
-from intentscope.operators.frames import number_rows
+from intentscope.operators.frames import number_rows, salted_join
 from intentscope.operators.scores import confusion_cells, macro_metrics
-from intentscope.session import materialize, side_by_side, write_and_read
+from intentscope.session import materialize, side_by_side, task_count, write_and_read
 
 FOLDS = 5
 _GRAM_SIZES = (1, 2)
 _SMOOTHING = 0.01
+_SALTS = 4_096
 
 _log = logging.getLogger(__name__)
 
@@ -32,17 +33,19 @@ def classify_out_of_fold(sentences: DataFrame, taxonomy: Taxonomy, folds: int =
     from the ``intent_type`` of the rows that have one in the taxonomy, each text and label once, so
     that a much repeated sentence neither dominates nor leaks into its own fold.
     """
-    label = F.col("intent_type")
+    spark, label = sentences.sparkSession, F.col("intent_type")
     texts = sentences.groupBy("text").agg(
         F.collect_set(F.when(taxonomy.has(label), label)).alias("labels")
     )
     shuffled = number_rows(
         texts.withColumn("lot", F.xxhash64("text")), [], ["lot", "text"], "number"
     )
-    dealt = with_features(
-        shuffled.withColumn("fold", F.expr(f"int(number % {folds})")), _GRAM_SIZES
+    spread = shuffled.repartition(task_count(spark), "text")
+    dealt = materialize(
+        with_features(spread, _GRAM_SIZES).selectExpr(
+            "text", f"int(number % {folds}) AS fold", "labels", "features"
+        )
     )
-    dealt = materialize(dealt.select("text", "fold", "labels", "features"))
     taught = dealt.select("fold", F.explode("labels").alias("intent"), "features")
     seen = taught.select("fold", "intent").distinct().collect()
 
@@ -65,19 +68,23 @@ def classify_out_of_fold(sentences: DataFrame, taxonomy: Taxonomy, folds: int =
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
 
-    fitted = side_by_side(
-        sentences.sparkSession, *(partial(predict, fold) for fold in range(folds))
-    )
+    fitted = side_by_side(spark, *(partial(predict, fold) for fold in range(folds)))
     return reduce(DataFrame.unionByName, fitted)
 
 
 def baseline_predictions(clean: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """The clean examples with a label in the taxonomy, each classified without having been seen."""
     examples = clean.where(taxonomy.has(F.col("intent_type")))
-    predicted = examples.join(classify_out_of_fold(examples, taxonomy), "text")
+    predicted = join_on_text(examples, classify_out_of_fold(examples, taxonomy))
     return predicted.select("example_id", "intent_type", "fold", "predicted")
 
 
+def join_on_text(sentences: DataFrame, per_text: DataFrame) -> DataFrame:
+    """Give each sentence its text's row, if any, sharing a much repeated text among many tasks."""
+    salt = F.pmod(F.xxhash64(*sentences.columns), _SALTS)
+    return salted_join(sentences, per_text, "text", salt, "left")
+
+
 def baseline_scores(predictions: DataFrame) -> DataFrame:
     """The accuracy and macro scores of `baseline_predictions`, as on a leaderboard."""
     labelled = predictions.selectExpr("intent_type AS truth", "predicted AS prediction")
@@ -85,7 +92,7 @@ def baseline_scores(predictions: DataFrame) -> DataFrame:
 
 
 def run_baseline(clean: DataFrame, taxonomy: Taxonomy, output: str) -> DataFrame:
-    """Write ``predictions`` (Parquet) and ``scores`` (CSV) to a new folder; return the predictions."""
+    """Write ``predictions`` (Parquet) and ``scores`` (CSV) to a new folder; return the former."""
     stored = write_and_read(baseline_predictions(clean, taxonomy), f"{output}/predictions")
     scores = materialize(baseline_scores(stored))
     scores.write.csv(f"{output}/scores", header=True)

@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from intentscope.analysis.spending import cost_lines
 from intentscope.config import ModelList, Taxonomy
 from intentscope.functions.values import exprs
-from intentscope.learning.baseline import classify_out_of_fold
+from intentscope.learning.baseline import classify_out_of_fold, join_on_text
 from intentscope.session import materialize
 
 ROUTER = "router"
+TOLERANCE = 0.05
 _SURE_FROM = 0.999
 _SEGMENT = ["predicted", "sure"]
 
 
 def route_sentences(
-    sentences: DataFrame, costed: DataFrame, models: ModelList, taxonomy: Taxonomy, tolerance: float = 0.05
+    sentences: DataFrame,
+    costed: DataFrame,
+    models: ModelList,
+    taxonomy: Taxonomy,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Add to each row's ``text`` a ``model``, with ``likely_intent``, ``p_correct`` and ``expected_cost_usd``.
+    """Add a ``model`` for each ``text``, with ``likely_intent``, ``p_correct`` and expected cost.
 
     The choice is the cheapest model whose estimated accuracy is within ``tolerance`` of the best.
     ``costed`` is labelled predictions with their costs. Without any, the added columns are null.
@@ -31,54 +36,50 @@ def route_sentences(
     history = models.restrict(costed)
     known = history.selectExpr("text", "truth AS intent_type")
     texts = known.unionByName(sentences.select("text"), allowMissingColumns=True)
-    segments = materialize(
-        classify_out_of_fold(texts, taxonomy).selectExpr(
-            "text", "fold", "predicted", f"confidence >= {_SURE_FROM} AS sure"
-        )
-    )
-    offers = _estimate_accuracy(_held_out_tallies(history, segments, models)).join(
-        cost_lines(history), "model"
-    )
+    classified = classify_out_of_fold(texts, taxonomy)
+    segments = materialize(classified.withColumn("sure", F.col("confidence") >= _SURE_FROM))
+    accuracies = _estimate_accuracy(_held_out_tallies(history, segments, models))
+    offers = accuracies.join(cost_lines(history), "model")
     menus = offers.groupBy("fold", *_SEGMENT).agg(
-        *exprs(
-            "max(p_correct) AS best",
-            "collect_list(struct(model, p_correct, base_usd, usd_per_char)) AS offers",
-        )
+        F.max("p_correct").alias("best"),
+        F.collect_list(F.struct("model", "p_correct", "base_usd", "usd_per_char")).alias("offers"),
+    )
+    choice = f"""
+        array_min(transform(filter(offers, o -> o.p_correct >= best - {tolerance}), o -> struct(
+            greatest(o.base_usd + o.usd_per_char * length(text), 0) AS expected_cost_usd,
+            o.model AS model,
+            o.p_correct AS p_correct
+        )))"""
+    routed = (
+        segments.join(menus, ["fold", *_SEGMENT])
+        .withColumn("choice", F.expr(choice))
+        .selectExpr("text", "predicted AS likely_intent", "choice.*")
     )
-    choice = f"""array_min(transform(
-        filter(offers, o -> o.p_correct >= best - {tolerance}),
-        o -> struct(greatest(o.base_usd + o.usd_per_char * length(text), 0) AS cost, o.model AS model, o.p_correct AS p)
-    )) AS choice"""
-    routed = segments.join(menus, ["fold", *_SEGMENT]).selectExpr(
-        "text", "predicted", choice
-    ).selectExpr(
-        "text", "choice.model", "predicted AS likely_intent", "choice.p AS p_correct", "choice.cost AS expected_cost_usd"
+    return join_on_text(sentences, routed).select(
+        *sentences.columns, "model", "likely_intent", "p_correct", "expected_cost_usd"
     )
-    return sentences.join(routed, "text", "left").select(*sentences.columns, *routed.columns[1:])
 
 
 def evaluate_router(
-    costed: DataFrame, models: ModelList, taxonomy: Taxonomy, tolerance: float = 0.05
+    costed: DataFrame, models: ModelList, taxonomy: Taxonomy, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Held-out accuracy and cost per call of the router, beside those of always using one model.
 
     The router is credited with the stored answers of the models that it would have chosen.
     """
-    history = (
-        models.restrict(costed).where("cost_usd IS NOT NULL").withColumnRenamed("model", "asked")
-    )
-    routed = route_sentences(
-        history.select("text", "asked", "correct", "cost_usd"), costed, models, taxonomy, tolerance
+    priced = models.restrict(costed).where("cost_usd IS NOT NULL")
+    answers = priced.groupBy("text", F.col("model").alias("asked")).agg(
+        *exprs("count(*) AS n", "count_if(correct) AS hits", "sum(cost_usd) AS cost")
     )
-    policies = "explode(if(asked = model, array(asked, NULL), array(asked))) AS always"
-    return routed.selectExpr(policies, "correct", "cost_usd").groupBy("always").agg(
+    routed = route_sentences(answers, costed, models, taxonomy, tolerance)
+    policies = f"array_compact(array('always ' || asked, if(asked = model, '{ROUTER}', NULL)))"
+    credited = routed.withColumn("policy", F.explode(F.expr(policies)))
+    return credited.groupBy("policy").agg(
         *exprs(
-            "count(*) AS n",
-            "avg(int(correct)) AS accuracy",
-            "double(avg(cost_usd)) AS avg_cost_usd",
+            "sum(n) AS n",
+            "sum(hits) / sum(n) AS accuracy",
+            "double(sum(cost)) / sum(n) AS avg_cost_usd",
         )
-    ).selectExpr(
-        f"coalesce('always ' || always, '{ROUTER}') AS policy", "n", "accuracy", "avg_cost_usd"
     )
 
 

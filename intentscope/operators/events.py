@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.functions.strict_json import ANY, STRING, parse_object
 from intentscope.functions.text import to_number
-from intentscope.operators.frames import with_computed
+from intentscope.functions.values import exprs
+from intentscope.operators.frames import salted_join, with_computed
 
 DATA_PREFIX = "data: "
 
@@ -89,14 +90,17 @@ def _for_any_kind(kinds: tuple[Kind, ...], test: str) -> str:
     )
 
 
-def decode_lines(lines: DataFrame, *kinds: Kind) -> DataFrame:
+def once_each(lines: DataFrame) -> DataFrame:
+    """Drop copies. Doing so before parsing keeps a flood of them from holding up one task."""
+    return lines.dropDuplicates(["request_id", "seq", "line"])
+
+
+def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_event``, ``event``, ``node_type``, ``answer`` and the raw ``usage`` to every line.
 
-    An event is ``data: `` followed by one strict JSON object. With ``kinds``, lines that cannot be
-    of these kinds are not parsed and count as no event.
+    An event is ``data: `` followed by one strict JSON object.
     """
-    parse = may_be_kind(*kinds) if kinds else is_data_line()
-    payload = F.when(parse, F.substr("line", F.lit(len(DATA_PREFIX) + 1)))
+    payload = F.when(is_data_line(), F.substr("line", F.lit(len(DATA_PREFIX) + 1)))
     return with_computed(lines, parsed=parse_object(payload, _EVENT_SHAPE)).selectExpr(
         "* EXCEPT (parsed)",
         "parsed IS NOT NULL AS is_event",
@@ -107,12 +111,6 @@ def decode_lines(lines: DataFrame, *kinds: Kind) -> DataFrame:
     )
 
 
-def events_of_kind(lines: DataFrame, *kinds: Kind) -> DataFrame:
-    """The events of the given kinds, copies included."""
-    candidates = decode_lines(lines.where(may_be_kind(*kinds)))
-    return candidates.where(is_kind(*kinds)).drop("line", "is_event")
-
-
 def with_usage(events: DataFrame) -> DataFrame:
     """Replace the raw ``usage`` by `USAGE_COLUMNS`. What is absent or not a number is 0."""
 
@@ -125,56 +123,50 @@ def with_usage(events: DataFrame) -> DataFrame:
 
 def extract_events(lines: DataFrame) -> DataFrame:
     """Every event of a log, once, with its kind, node type and answer."""
-    events = decode_lines(lines.where(is_data_line())).where("is_event")
-    return once_each(events.select("request_id", "seq", "ts", "event", "node_type", "answer"))
+    events = decode_lines(once_each(lines.where(is_data_line()))).where("is_event")
+    return events.select("request_id", "seq", "ts", "event", "node_type", "answer")
 
 
-def once_each(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["request_id", "seq"])
+def events_of_kind(lines: DataFrame, *kinds: Kind) -> DataFrame:
+    """The decoded events of the given kinds, once each."""
+    candidates = decode_lines(once_each(lines.where(may_be_kind(*kinds))))
+    return candidates.where(is_kind(*kinds)).drop("line", "is_event")
 
 
 def first_finishes(lines: DataFrame) -> DataFrame:
-    """Per request with a terminal event, the ``seq``, ``ts`` and ``answer`` of its first."""
-    first = F.expr("min_by(struct(seq, ts, coalesce(answer, '') AS answer), seq) AS finish")
-    return (
-        events_of_kind(lines, TERMINAL)
-        .groupBy("request_id")
-        .agg(first)
-        .select("request_id", "finish.*")
-    )
+    """Per request with a terminal event, the ``seq`` and ``answer`` of its first."""
+    first = exprs("min(seq) AS seq", "min_by(coalesce(answer, ''), seq) AS answer")
+    return events_of_kind(lines, TERMINAL).groupBy("request_id").agg(*first)
 
 
-def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Keep the ``events`` that do not come after their request's first terminal event in ``lines``.
+def join_by_block(
+    events: DataFrame, per_request: DataFrame, lines: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Give the ``events`` of ``lines`` their request's row. A long response joins on many keys."""
+    return salted_join(events, per_request, "request_id", seq_block(), how, keys_from=lines)
 
-    Adds ``terminal``. The finish is handed to each block of a request, so the join spreads a long
-    response over as many keys as it has blocks.
-    """
-    finishes = (
-        decode_lines(lines.where(is_data_line()), TERMINAL)
-        .groupBy("request_id", seq_block())
-        .agg(F.min(F.when(is_kind(TERMINAL), F.col("seq"))).alias("finish"))
-        .withColumn("finish", F.min("finish").over(Window.partitionBy("request_id")))
-    )
+
+def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Drop the ``events`` after their request's first terminal event in ``lines``; mark that one."""
+    finishes = first_finishes(lines).selectExpr("request_id", "seq AS finish")
     return (
-        events.select("*", seq_block())
-        .join(finishes, ["request_id", "block"])
+        join_by_block(events, finishes, lines, "left")
         .where("finish IS NULL OR seq <= finish")
-        .select(*events.columns, F.expr("seq <=> finish AS terminal"))
+        .selectExpr(*events.columns, "seq <=> finish AS terminal")
     )
 
 
 def events_until_finish(lines: DataFrame) -> DataFrame:
-    """The events that a client sees if it stops reading at the first terminal event."""
+    """The events that a client sees if it stops reading at the first ``terminal`` one."""
     return until_finish(extract_events(lines), lines)
 
 
 def billed_calls(lines: DataFrame) -> DataFrame:
-    """Every model call of a log with its `USAGE_COLUMNS`, copies and calls after the finish too."""
+    """Every model call of a log with its `USAGE_COLUMNS`, also those after the finish."""
     calls = with_usage(events_of_kind(lines, USAGE))
     return calls.select("request_id", "seq", "ts", *USAGE_COLUMNS)
 
 
 def usage_events(lines: DataFrame) -> DataFrame:
-    """Tokens, prices and latency of the model calls up to each response's finish, once each."""
-    return until_finish(once_each(billed_calls(lines)), lines).drop("terminal")
+    """Tokens, prices and latency of the model calls up to each response's finish."""
+    return until_finish(billed_calls(lines), lines).drop("terminal")

@@ -32,6 +32,24 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt: Column,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which the rows of one key are split by the value of ``salt``.
+
+    The lookup is first joined to the pairs of key and salt that occur, so its row for a rare key is
+    not copied at all. ``keys_from`` may give a superset of ``rows`` that is cheaper to read.
+    """
+    source = rows if keys_from is None else keys_from
+    salted_lookup = source.select(key, salt.alias("salt")).distinct().join(lookup, key)
+    return rows.withColumn("salt", salt).join(salted_lookup, [key, "salt"], how).drop("salt")
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into slices of even size, and add ``slice`` and a rising ``slot``.
 

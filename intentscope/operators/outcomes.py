@@ -1,9 +1,9 @@
 """What became of each request: its status, its answer and what it cost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from intentscope.functions.money import MONEY, token_cost
+from intentscope.functions.money import MONEY, SIDES, token_cost
 from intentscope.functions.values import exprs
 from intentscope.operators import events as ev
 from intentscope.operators.requests import is_connected
@@ -15,22 +15,12 @@ TRANSPORT_ERROR = "transport_error"
 PRICE_FACTORS = (
     "prompt_price_unit", "prompt_unit_price", "completion_price_unit", "completion_unit_price",
 )
-_SUM_TYPES = {
-    "prompt_tokens": "bigint",
-    "completion_tokens": "bigint",
-    "prompt_cost_usd": MONEY,
-    "completion_cost_usd": MONEY,
+# What is added up over a request's calls, with the type of each sum.
+_SUMS = {
+    **{f"{side}_tokens": "bigint" for side in SIDES},
+    **{f"{side}_cost_usd": MONEY for side in SIDES},
 }
-_ZERO_WITHOUT_USAGE = (*_SUM_TYPES, "running_cost_usd", "latency_sec")
-
-_RUNNING_COST_IN_BLOCK = """
-    aggregate(calls, struct(0D AS prompt, 0D AS completion, 0D AS cost), (so_far, c) -> struct(
-        so_far.prompt + c.prompt_tokens AS prompt,
-        so_far.completion + c.completion_tokens AS completion,
-        so_far.cost + (so_far.prompt + c.prompt_tokens) * c.prompt_rate
-                    + (so_far.completion + c.completion_tokens) * c.completion_rate AS cost
-    )).cost
-"""
+_TOTALS = _SUMS | {f"{side}_running_usd": "double" for side in SIDES}
 
 
 def request_outcomes(requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -44,20 +34,28 @@ def request_outcomes(requests: DataFrame, lines: DataFrame) -> DataFrame:
     return requests.join(answers, "request_id", "left").withColumns(_status_and_answer())
 
 
-def priced_outcomes(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def priced_outcomes(requests: DataFrame, lines: DataFrame, cumulative: bool = False) -> DataFrame:
     """`request_outcomes` with the tokens, prices and costs of `response_totals`, in one pass.
 
     A connected request without usage has zero tokens, costs and latency and null price factors.
     A request that never connected has nulls throughout.
+
+    ``running_cost_usd`` is the charge under the older rule that bills every call for all of the
+    request's tokens so far. To reproduce figures made that way, ``cumulative`` applies that rule to
+    the two cost columns as well.
     """
-    totals = response_totals(milestones(lines))
-    connected = is_connected()
-    charged = {
-        name: F.when(connected, F.expr(f"coalesce({name}, 0)")) for name in _ZERO_WITHOUT_USAGE
-    }
-    charged |= {name: F.when(connected, F.col(name)) for name in PRICE_FACTORS}
-    joined = requests.join(totals.drop("finish_seq", "finish_ts"), "request_id", "left")
-    return joined.withColumns(_status_and_answer() | charged)
+    figures = {name: f"coalesce({name}, 0)" for name in (*_SUMS, "latency_sec")}
+    figures |= {name: name for name in PRICE_FACTORS}
+    figures["running_cost_usd"] = "coalesce(prompt_running_usd + completion_running_usd, 0)"
+    for side in SIDES if cumulative else ():
+        figures[f"{side}_cost_usd"] = f"try_cast(coalesce({side}_running_usd, 0) AS decimal(33,15))"
+    joined = requests.join(response_totals(milestones(lines)), "request_id", "left")
+    return joined.withColumns({**_status_and_answer(), "billable": is_connected()}).selectExpr(
+        *requests.columns,
+        "status",
+        "answer",
+        *(f"if(billable, {figure}, NULL) AS {name}" for name, figure in figures.items()),
+    )
 
 
 def request_costs(requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def request_costs(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def milestones(lines: DataFrame) -> DataFrame:
-    """The terminal and usage events of a log, which are all that a response's outcome depends on."""
+    """The terminal and usage events of a log: all that a response's outcome depends on."""
     events = ev.with_usage(ev.events_of_kind(lines, ev.TERMINAL, ev.USAGE))
     return events.select("request_id", *milestone_fields())
 
@@ -81,68 +79,58 @@ def response_totals(events: DataFrame) -> DataFrame:
     """Fold `milestones`, which may hold copies, into one row per request.
 
     The first terminal event gives ``finish_seq``, ``finish_ts`` and ``answer``. The model calls
-    before it give summed tokens and costs, and the last of them the price factors and
-    ``latency_sec``. ``running_cost_usd`` is the charge under the older rule that bills every call
-    for all the request's tokens so far; it is kept to reconcile figures made that way.
+    before it give summed tokens, costs and running costs for either side, and the last of them the
+    price factors and ``latency_sec``.
     """
-    earlier = (
-        "OVER (PARTITION BY request_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    blocks = _block_totals(events).selectExpr(
-        "*",
-        f"count(finish) {earlier} AS earlier_finishes",
-        f"""coalesce(sum(prompt_tokens) {earlier} * prompt_rate
-                   + sum(completion_tokens) {earlier} * completion_rate, 0) AS carried_cost""",
-    )
-    totals = blocks.where("earlier_finishes = 0").groupBy("request_id").agg(
-        *exprs(
-            "min(finish) AS finish",
-            "max(last_call) AS last_call",
-            *(
-                f"CAST(sum({name}) AS {data_type}) AS {name}"
-                for name, data_type in _SUM_TYPES.items()
-            ),
-            "sum(running_cost + carried_cost) AS running_cost_usd",
-        )
+    earlier = Window.partitionBy("request_id").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {"earlier_finishes": F.count("finish").over(earlier)}
+    for side in SIDES:
+        earlier_tokens = F.coalesce(F.sum(f"{side}_tokens").over(earlier), F.lit(0))
+        running = f"{side}_running_usd"
+        carried[running] = F.col(running) + earlier_tokens * F.col(f"{side}_rate")
+    blocks = _block_totals(events).withColumns(carried).where("earlier_finishes = 0")
+    totals = blocks.groupBy("request_id").agg(
+        *exprs("min(finish) AS finish", "max(last_call) AS last_call"),
+        *exprs(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in _TOTALS.items())),
     )
     return totals.selectExpr(
         "request_id",
         "finish.seq AS finish_seq",
         "finish.ts AS finish_ts",
         "finish.answer",
-        *_SUM_TYPES,
-        "running_cost_usd",
+        *_TOTALS,
         *(f"last_call.{name}" for name in PRICE_FACTORS),
         "coalesce(last_call.latency_sec, 0) AS latency_sec",
     )
 
 
 def _block_totals(events: DataFrame) -> DataFrame:
-    """Totals of each block up to its own first terminal event. Copies drop out before the shuffle."""
+    """The totals of each block up to its own first terminal event, and its summed rates."""
     call = F.struct(
         "seq",
         *ev.USAGE_COLUMNS,
-        F.expr(token_cost("prompt")).alias("prompt_cost_usd"),
-        F.expr(token_cost("completion")).alias("completion_cost_usd"),
-        F.expr("prompt_price_unit * prompt_unit_price AS prompt_rate"),
-        F.expr("completion_price_unit * completion_unit_price AS completion_rate"),
+        *(F.expr(f"{token_cost(side)} AS {side}_cost_usd") for side in SIDES),
+        *(F.expr(f"{side}_price_unit * {side}_unit_price AS {side}_rate") for side in SIDES),
     )
     blocks = events.groupBy("request_id", ev.seq_block()).agg(
         F.expr("min(if(terminal, struct(seq, ts, answer), NULL)) AS finish"),
         F.collect_set(F.when(~F.col("terminal"), call)).alias("calls"),
     )
     in_time = "sort_array(filter(calls, c -> finish IS NULL OR c.seq < finish.seq)) AS calls"
-    sum_types = _SUM_TYPES | {"prompt_rate": "double", "completion_rate": "double"}
+    sums = (
+        f"aggregate(calls, CAST(0 AS {kind}), (s, c) -> CAST(s + c.{name} AS {kind})) AS {name}"
+        for name, kind in (_SUMS | {f"{side}_rate": "double" for side in SIDES}).items()
+    )
+    running_costs = (
+        f"""aggregate(calls, struct(0D AS tokens, 0D AS cost), (so_far, c) -> struct(
+            so_far.tokens + c.{side}_tokens AS tokens,
+            so_far.cost + (so_far.tokens + c.{side}_tokens) * c.{side}_rate AS cost
+        )).cost AS {side}_running_usd"""
+        for side in SIDES
+    )
     return blocks.selectExpr("request_id", "block", "finish", in_time).selectExpr(
-        "request_id",
-        "block",
-        "finish",
-        "try_element_at(calls, -1) AS last_call",
-        f"{_RUNNING_COST_IN_BLOCK} AS running_cost",
-        *(
-            f"aggregate(calls, CAST(0 AS {kind}), (s, c) -> CAST(s + c.{name} AS {kind})) AS {name}"
-            for name, kind in sum_types.items()
-        ),
+        "* EXCEPT (calls)", "try_element_at(calls, -1) AS last_call", *sums, *running_costs
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.config import VERIFICATION_STAGE
-from intentscope.operators.events import once_each, seq_block
+from intentscope.operators.events import join_by_block, once_each
 from intentscope.operators.requests import INPUT_LIMITS, evaluation_key, is_connected
 from intentscope.session import task_count
 
@@ -60,18 +60,11 @@ class LogReplay:
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         asked = calls.select("request_id").join(self.recorded, "request_id", "left")
-        lines = (
-            once_each(self.lines)
-            .withColumnRenamed("request_id", "logged_id")
-            .select("*", seq_block())
+        answered = asked.where(is_connected()).selectExpr(
+            "logged_id AS request_id", "request_id AS call_id"
         )
-        # Calls are matched to blocks first, so that a very long response joins on many keys.
-        blocks = self.lines.select(F.col("request_id").alias("logged_id"), seq_block()).distinct()
-        wanted = blocks.join(
-            asked.where(is_connected()).select("request_id", "logged_id"), "logged_id"
-        )
-        replayed = lines.join(wanted, ["logged_id", "block"]).selectExpr(
-            "request_id", "seq", "ts", "coalesce(line, '') AS line"
+        replayed = join_by_block(once_each(self.lines), answered, self.lines).selectExpr(
+            "call_id AS request_id", "seq", "ts", "coalesce(line, '') AS line"
         )
         receipts = asked.selectExpr("request_id", "sent_at AS ts", "http_status")
         return replayed.unionByName(receipts, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from intentscope.analysis import dataset as analysis
 from intentscope.operators import examples
 from intentscope.queries.views import CATCH_ALL_CODE, CLEAN, stripped
-from intentscope.session import side_by_side, work_folder
+from intentscope.session import work_folder
 from intentscope.sources import dataset as csv_dataset
 from intentscope.sources.example_store import ExampleStore
 from intentscope.sources.tables import Tables
@@ -94,17 +94,12 @@ READ_DATASET_SQL = f"""
 
 
 def write_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the clean examples as CSV, older and newer half as two appends, and count what reads back."""
+    """Export the clean examples as CSV, one half after the other, and count what reads back."""
     clean, taxonomy = clean_examples(spark, folder), Tables(spark, folder).taxonomy()
     root = work_folder(spark, "dataset")
-    older = F.col("example_id") <= F.lit(
-        clean.agg(F.percentile_approx("example_id", 0.5)).first()[0]
-    )
-    side_by_side(
-        spark,
-        lambda: csv_dataset.write_dataset(clean.where(older), taxonomy, root),
-        lambda: csv_dataset.write_dataset(clean.where(~older), taxonomy, root),
-    )
+    (middle,) = clean.agg(F.percentile_approx("example_id", 0.5)).first()
+    for half in (F.col("example_id") <= middle, F.col("example_id") > middle):
+        csv_dataset.write_dataset(clean.where(half), taxonomy, root)
     found = csv_dataset.read_dataset(spark, root).withColumn(
         "code", F.expr("split_part(path, '/', 2)")
     )

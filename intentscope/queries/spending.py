@@ -78,7 +78,7 @@ GENERATION_YIELD_SQL = f"""
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each model's prices changed; costs from different periods do not compare."""
     tables = Tables(spark, folder)
-    return spending.price_history(tables["requests"], events.usage_events(tables["response_lines"]))
+    return spending.price_history(tables["requests"], tables["response_lines"])
 
 
 PRICE_HISTORY_SQL = f"""

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, whose executors share one machine, gets a temporary folder instead.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="intentscope-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if not (configured or current or context.master.startswith("local")):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    folder = (configured or current or tempfile.mkdtemp(prefix="intentscope-")).rstrip("/")
+    if current is None or urlparse(folder).path not in current:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

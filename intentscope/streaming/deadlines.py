@@ -14,19 +14,15 @@ from intentscope.operators.requests import is_connected, timeout_sec
 from intentscope.streaming.job import StreamJob, request_scope
 
 _REQUEST = "run_label string, model string, sent_at timestamp, deadline timestamp"
+_REQUEST_COLUMNS = ("request_id", "run_label", "model", "sent_at", "deadline")
 _SHORTEST_TIMEOUT_SEC = min(CLASSIFICATION_TIMEOUT_SEC, GENERATION_TIMEOUT_SEC)
 
 
 def requests_and_finishes(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """The one stream that a `DeadlineWatch` takes: connected requests, and times of terminal events."""
-    deadline = F.timestamp_micros(
-        F.unix_micros("sent_at") + timeout_sec() * 1_000_000
-    ).alias("deadline")
-    sent = requests.where(is_connected()).select(
-        "request_id", "run_label", "model", "sent_at", deadline
-    )
-    finishes = ev.events_of_kind(lines, ev.TERMINAL).select("request_id", "ts")
-    return sent.unionByName(finishes, allowMissingColumns=True)
+    """The stream that a `DeadlineWatch` takes: connected requests, and lines that may end one."""
+    deadline = F.timestamp_micros(F.unix_micros("sent_at") + timeout_sec() * 1_000_000)
+    sent = requests.where(is_connected()).withColumn("deadline", deadline).select(*_REQUEST_COLUMNS)
+    return sent.unionByName(lines.where(ev.may_be_kind(ev.TERMINAL)), allowMissingColumns=True)
 
 
 class DeadlineWatch(StreamJob):
@@ -48,13 +44,16 @@ class DeadlineWatch(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        request = ["request_id", "run_label", "model", "sent_at", "deadline"]
-        facts = rows.groupBy(*request, clock_period("ts", _SHORTEST_TIMEOUT_SEC))
-        self._facts.append(facts.agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts")), batch)
+        periods = ev.events_of_kind(rows, ev.TERMINAL).groupBy(
+            "request_id", clock_period("ts", _SHORTEST_TIMEOUT_SEC).alias("period")
+        )
+        spans = periods.agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
+        sent = rows.where("sent_at IS NOT NULL")
+        self._facts.append(sent.unionByName(spans, allowMissingColumns=True), batch)
 
         arrived = self._facts.read_batch(batch)
         scope = request_scope(arrived)
-        new = arrived.where("sent_at IS NOT NULL").selectExpr(*request, "false AS raised")
+        new = arrived.where("sent_at IS NOT NULL").selectExpr(*_REQUEST_COLUMNS, "false AS raised")
         raised = self._verdicts.read(scope).where("missed").withColumnRenamed("missed", "raised")
         finishes = (
             self._facts.read(scope)
@@ -65,13 +64,16 @@ class DeadlineWatch(StreamJob):
         verdicts = (
             new.unionByName(raised)
             .join(finishes, "request_id", "left")
-            .groupBy(*request)
+            .groupBy(*_REQUEST_COLUMNS)
             .agg(*exprs(f"count_if({in_time}) = 0 AS missed", "bool_or(raised) AS raised"))
         )
         self._verdicts.append(verdicts.where("missed != raised"), batch)
 
     def misses(self, due_before: datetime | None = None) -> DataFrame:
-        """The requests without a timely finish. On a live log, pass the present to spare those still in time."""
+        """The requests without a timely finish.
+
+        On a live log, pass the present as ``due_before`` to spare those that still have time.
+        """
         missed = (
             self._verdicts.read()
             .where("missed")

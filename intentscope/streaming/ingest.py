@@ -21,19 +21,17 @@ class EventIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = self.table(
-            "events", f"{_LINE}, event string, node_type string, answer string, {ev.USAGE_SCHEMA}", ["day"]
-        )
-        self.quarantine = self.table("quarantine", f"{_LINE}, line string", ["day"])
+        typed = f"event string, node_type string, answer string, {ev.USAGE_SCHEMA}"
+        self.events = self.table("events", f"{_LINE}, {typed}", partition_by=["day"])
+        self.quarantine = self.table("quarantine", f"{_LINE}, line string", partition_by=["day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = ev.with_usage(ev.decode_lines(stream.where(ev.is_data_line())))
-        return decoded.withColumns(
-            {"day": utc_date("ts"), "line": F.expr("if(is_event, NULL, line)")}
-        )
+        return stream.where(ev.is_data_line())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        lines = materialize(ev.once_each(rows))
+        decoded = ev.with_usage(ev.decode_lines(ev.once_each(rows)))
+        stored = {"day": utc_date("ts"), "line": F.expr("if(is_event, NULL, line)")}
+        lines = materialize(decoded.withColumns(stored))
         days = [row.day for row in lines.select("day").distinct().collect()]
         scope = F.col("day").isin(days) & request_scope(lines)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from intentscope.functions.values import exprs
 from intentscope.sources.batch_table import BatchTable
 
-_ID_RANGE_BITS = 20
-_MOST_ID_RANGES = 200
+_STRETCH_BITS = 20
+_MOST_STRETCHES = 50_000
+_MOST_GAPS = 50
 
 
 class StreamJob(ABC):
@@ -26,7 +29,7 @@ class StreamJob(ABC):
         self.folder = folder.rstrip("/")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: ``every`` so often (``"1 minute"``), or else until nothing is waiting."""
+        """Start or resume, to run ``every`` so often (``"1 minute"``) or until nothing waits."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(self.apply).start(checkpointLocation=f"{self.folder}/checkpoint")
@@ -53,11 +56,16 @@ def request_scope(rows: DataFrame) -> Column:
     """A filter on ``request_id`` that keeps at least the requests of ``rows``.
 
     Ids rise with time, so a batch covers a few ranges of them, even with stragglers, and Parquet
-    statistics let a scan skip all the rest. Scattered ids give a filter that keeps everything.
+    statistics let a scan skip the widest gaps between. Random ids give a filter that keeps all.
     """
-    stretch = F.shiftright("request_id", _ID_RANGE_BITS)
-    ranges = rows.groupBy(stretch).agg(*exprs("min(request_id) AS low", "max(request_id) AS high"))
-    found = ranges.take(_MOST_ID_RANGES + 1)
-    if len(found) > _MOST_ID_RANGES:
-        return F.lit(True)
-    return F.expr(" OR ".join(f"request_id BETWEEN {r.low} AND {r.high}" for r in found) or "false")
+    stretches = rows.groupBy(F.shiftright("request_id", _STRETCH_BITS)).agg(
+        *exprs("min(request_id) AS low", "max(request_id) AS high")
+    )
+    found = sorted(stretches.take(_MOST_STRETCHES + 1))
+    if not found or len(found) > _MOST_STRETCHES:
+        return F.lit(bool(found))
+    gaps = [(before.high, after.low) for before, after in pairwise(found)]
+    widest = nlargest(_MOST_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = sorted([found[0].low, *chain(*widest), found[-1].high])
+    ranges = (f"request_id BETWEEN {low} AND {high}" for low, high in batched(ends, 2))
+    return F.expr(" OR ".join(ranges))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.functions.labels import normalize_label
-from intentscope.functions.values import exprs
 from intentscope.operators.answers import with_predictions
-from intentscope.operators.events import TERMINAL, events_of_kind
+from intentscope.operators.events import TERMINAL, first_finishes, may_be_kind
 from intentscope.operators.outcomes import FINISHED
 from intentscope.operators.requests import is_connected, is_generation
 from intentscope.operators.scores import SCORES, leaderboard, normalize_labels
@@ -41,40 +40,34 @@ class LiveLeaderboard(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        finishes = events_of_kind(stream, TERMINAL).withColumn("status", F.lit(FINISHED))
-        return with_predictions(finishes).select(*self._finishes.columns)
+        return stream.where(may_be_kind(TERMINAL))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._finishes.append(_earliest(rows), batch)
+        finishes = first_finishes(rows).withColumn("status", F.lit(FINISHED))
+        self._finishes.append(with_predictions(finishes), batch)
 
-        arrived = self._finishes.read_batch(batch)
-        scope = request_scope(arrived)
-        scored = _earliest(self._finishes.read_before(batch).where(scope)).select(
-            "request_id", F.col("seq").alias("scored_seq"), normalize_label(
-                "predict_intent"
-            ).alias("withdrawn")
-        )
-        news = arrived.join(scored, "request_id", "left").where(
-            "scored_seq IS NULL OR seq < scored_seq"
-        )
-        requests = self.requests().where(scope & is_connected() & ~is_generation())
-        labelled = normalize_labels(
-            news.join(requests.dropna(subset=["model", "groundtruth_intent"]), "request_id")
-        )
-        changes = labelled.selectExpr(
-            "run_label", "model", "truth", "stack(2, prediction, 1L, withdrawn, -1L) AS (prediction, n)"
-        )
-        counts = changes.where("prediction IS NOT NULL").unionByName(
-            self._cells.read_batch(batch - 1)
-        )
+        counts = self._changes(batch).unionByName(self._cells.read_batch(batch - 1))
         self._cells.append(counts.groupBy(*_CELL).agg(F.sum("n").alias("n")).where("n > 0"), batch)
         self._editions.append(leaderboard(self._cells.read_batch(batch)), batch)
 
     def current(self) -> DataFrame:
         return self._editions.read_last_batch()
 
-
-def _earliest(finishes: DataFrame) -> DataFrame:
-    return finishes.groupBy("request_id").agg(
-        *exprs("min(seq) AS seq", "min_by(predict_intent, seq) AS predict_intent")
-    )
+    def _changes(self, batch: int) -> DataFrame:
+        """+1 for each prediction that counts from this batch on, and -1 for each it replaces."""
+        arrived = self._finishes.read_batch(batch)
+        scope = request_scope(arrived)
+        earlier = self._finishes.read_before(batch).where(scope)
+        scored = earlier.groupBy("request_id").agg(
+            F.min("seq").alias("scored_seq"),
+            F.min_by(normalize_label("predict_intent"), "seq").alias("withdrawn"),
+        )
+        requests = self.requests().where(scope & is_connected() & ~is_generation())
+        return (
+            arrived.join(scored, "request_id", "left")
+            .where("scored_seq IS NULL OR seq < scored_seq")
+            .join(requests.dropna(subset=["model", "groundtruth_intent"]), "request_id")
+            .transform(normalize_labels)
+            .selectExpr(*_CELL[:-1], "stack(2, prediction, 1L, withdrawn, -1L) AS (prediction, n)")
+            .where("prediction IS NOT NULL")
+        )

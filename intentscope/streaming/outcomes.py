@@ -41,31 +41,18 @@ class OutcomeTracker(StreamJob):
         milestone = f"seq bigint, ts timestamp, terminal boolean, answer string, {ev.USAGE_SCHEMA}"
         self._activity = self.table(
             "activity",
-            f"request_id bigint, period bigint, first_ts timestamp, last_ts timestamp, milestone struct<{milestone}>",
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        kinds = (ev.TERMINAL, ev.USAGE)
-        return ev.with_usage(ev.decode_lines(stream, *kinds)).select(
-            "request_id",
-            "ts",
-            clock_period("ts", self.patience_sec).alias("period"),
-            F.when(ev.is_kind(*kinds), F.struct(*milestone_fields())).alias("milestone"),
+            "request_id bigint, period bigint, first_ts timestamp, last_ts timestamp, "
+            f"milestone struct<{milestone}>",
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        activity = rows.groupBy("request_id", "period", "milestone")
-        self._activity.append(
-            activity.agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts")), batch
-        )
+        self._activity.append(self._signs_of_life(rows), batch)
 
         touched = self._activity.read_batch(batch).select("request_id")
         known = self._activity.read(request_scope(touched))
         heard = self._before_first_silence(known).join(touched.distinct(), "request_id")
-        used = known.where("milestone IS NOT NULL").join(
-            heard, ["request_id", "period"], "left_semi"
-        )
-        totals = response_totals(used.select("request_id", "milestone.*"))
+        events = known.where("milestone IS NOT NULL").select("request_id", "period", "milestone.*")
+        totals = response_totals(events.join(heard, ["request_id", "period"], "left_semi"))
         starts = heard.groupBy("request_id").agg(F.min("first_ts").alias("first_ts"))
         outcomes = starts.join(totals, "request_id", "left").selectExpr(
             "request_id",
@@ -76,6 +63,18 @@ class OutcomeTracker(StreamJob):
         )
         self.outcomes.append(outcomes, batch)
 
+    def _signs_of_life(self, lines: DataFrame) -> DataFrame:
+        """One row for each line that may be a milestone, and one per period for all the others."""
+        kinds = (ev.TERMINAL, ev.USAGE)
+        period = clock_period("ts", self.patience_sec).alias("period")
+        candidate = F.when(ev.may_be_kind(*kinds), F.struct("seq", "ts", "line")).alias("candidate")
+        spans = lines.groupBy("request_id", period, candidate).agg(
+            *exprs("min(ts) AS first_ts", "max(ts) AS last_ts")
+        )
+        decoded = ev.with_usage(ev.decode_lines(spans.select("*", "candidate.*")))
+        milestone = F.when(ev.is_kind(*kinds), F.struct(*milestone_fields()))
+        return decoded.withColumn("milestone", milestone)
+
     def _before_first_silence(self, activity: DataFrame) -> DataFrame:
         in_time_order = "OVER (PARTITION BY request_id ORDER BY period)"
         gap = f"unix_micros(first_ts) - unix_micros(lag(last_ts) {in_time_order})"

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentscope.functions.money import MONEY, token_cost
+from intentscope.functions.money import MONEY, SIDES, token_cost
 from intentscope.functions.values import clock_period, exprs
 from intentscope.operators import events as ev
 from intentscope.streaming.job import StreamJob, request_scope
@@ -37,19 +37,10 @@ class SpendMonitor(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        cost = " + ".join(
-            f"CAST({token_cost(side)} AS {MONEY})" for side in ("prompt", "completion")
-        )
-        return ev.billed_calls(stream).select(
-            "request_id",
-            "seq",
-            F.timestamp_seconds(clock_period("ts", _HOUR) * _HOUR).alias("window_start"),
-            *ev.TOKEN_COUNTS,
-            *exprs("1L AS calls", f"CAST({cost} AS {MONEY}) AS cost_usd"),
-        )
+        return stream.where(ev.may_be_kind(ev.USAGE))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._calls.append(ev.once_each(rows), batch)
+        self._calls.append(_priced_calls(rows), batch)
 
         arrived = self._calls.read_batch(batch)
         scope = request_scope(arrived)
@@ -65,6 +56,15 @@ class SpendMonitor(StreamJob):
         return self.hourly.read().withColumn("cost_usd", F.col("cost_usd").cast("double"))
 
 
+def _priced_calls(lines: DataFrame) -> DataFrame:
+    cost = " + ".join(f"CAST({token_cost(side)} AS {MONEY})" for side in SIDES)
+    return ev.billed_calls(lines).select(
+        "*",
+        F.timestamp_seconds(clock_period("ts", _HOUR) * _HOUR).alias("window_start"),
+        *exprs("1L AS calls", f"CAST({cost} AS {MONEY}) AS cost_usd"),
+    )
+
+
 def _add_up(rows: DataFrame, by: list[str]) -> DataFrame:
     return rows.groupBy(*by).agg(
         *exprs(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in _SUMS.items()))

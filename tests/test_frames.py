@@ -7,7 +7,6 @@ import pytest
 
 from intentscope.analysis.spending import price_history
 from intentscope.operators.components import connected_components
-from intentscope.operators.events import usage_events
 from intentscope.operators.frames import exact_percentiles, number_rows, sorted_slices
 from tests.builders import frame, request, response, rows_of, table, usage
 
@@ -43,8 +42,8 @@ def test_price_periods_continue_across_slices(unmerged):
     lines = response(
         1, *(usage(prompt_unit_price=price) for price, length in stretches for _ in range(length))
     )
-    calls = usage_events(table(unmerged, "response_lines", lines))
-    history = price_history(table(unmerged, "requests", [request(1)]), calls)
+    log = table(unmerged, "response_lines", lines)
+    history = price_history(table(unmerged, "requests", [request(1)]), log)
     assert rows_of(history, "period_no", "prompt_usd_per_million", "n_events") == [
         (number, *stretch) for number, stretch in enumerate(stretches, 1)
     ]

@@ -85,6 +85,11 @@ def test_the_summary_divides_by_all_attempts(five_requests):
     }
 
 
+def test_the_older_rule_overcharges_only_the_request_with_two_calls(five_requests):
+    summary = cost_summary(priced_outcomes(*five_requests, cumulative=True)).first()
+    assert (summary.total_prompt_cost_usd, summary.total_completion_cost_usd) == (0.00225, 0.0011)
+
+
 def test_an_exact_tie_rounds_up(spark):
     lines = table(spark, "response_lines", response(1, usage(1, 0, 1.0005)))
     summary = cost_summary(priced_outcomes(table(spark, "requests", [request(1)]), lines)).first()

@@ -190,3 +190,5 @@ def test_a_straggler_does_not_widen_the_scope_of_a_batch(spark):
     scope = request_scope(ids(-3, 10**9, 10**9 + 2))
     assert rows_of(ids(-3, 10**7, 10**9 + 1).where(scope)) == [(-3,), (10**9 + 1,)]
     assert ids(1).where(request_scope(ids())).count() == 0
+    scattered = ids(*(n * n * 10**7 for n in range(200)))
+    assert scattered.where(request_scope(scattered)).count() == 200
