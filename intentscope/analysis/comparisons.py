@@ -29,7 +29,7 @@ CHI_SQUARED_AT_5_PERCENT = 3.841
 
 
 def line_ups(labelled: DataFrame, within: str, fields: Sequence[str]) -> DataFrame:
-    """The distinct sorted arrays of ``answers`` to one example, each with its number of examples."""
+    """The distinct sorted arrays of ``answers`` to one example, with the examples ``n`` of each."""
     answers = F.sort_array(F.collect_list(F.struct(*fields))).alias("answers")
     examples = labelled.groupBy(within, "example_id").agg(answers)
     return examples.groupBy(within, "answers").agg(F.count("*").alias("n"))
@@ -64,9 +64,8 @@ def model_pair_comparison(labelled: DataFrame) -> DataFrame:
     sides = pairs.selectExpr(
         "*", "stack(2, a.prediction, n, 0L, b.prediction, 0L, n) AS (label, by_a, by_b)"
     )
-    labels = sides.groupBy(
-        "run_label", *exprs("a.model AS model_a", "b.model AS model_b"), "label"
-    ).agg(
+    models = exprs("a.model AS model_a", "b.model AS model_b")
+    labels = sides.groupBy("run_label", *models, "label").agg(
         *exprs(
             "sum(by_a) AS by_a",
             "sum(by_b) AS by_b",
@@ -168,13 +167,12 @@ def fallback_pair_scores(costed: DataFrame, taxonomy: Taxonomy) -> DataFrame:
             "*", "stack(2, true, own, partner, false, partner, own) AS (leads, first, second)"
         )
     )
-    return parts.groupBy(
-        "run_label", *exprs("first.model AS first_model", "second.model AS second_model")
-    ).agg(
+    models = exprs("first.model AS first_model", "second.model AS second_model")
+    return parts.groupBy("run_label", *models).agg(
         *exprs(
             "sum(if(leads, n, 0)) AS n",
             "sum(if(leads AND first.escalates, n, 0)) AS escalated",
-            "sum(if(if(first.escalates, second.correct, first.correct), n, 0)) / sum(n) AS accuracy",
+            "sum(if(if(first.escalates, second, first).correct, n, 0)) / sum(n) AS accuracy",
             "double(sum(if(leads OR first.escalates, cost, 0))) AS cost_usd",
         )
     )

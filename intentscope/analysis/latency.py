@@ -24,6 +24,10 @@ def response_timing(
     Gives exact percentiles of the wait, the mean time to the first piece of the answer, and the
     mean overhead beyond the latency that the model reports.
     """
+
+    def since_sent(moment: str) -> str:
+        return f"unix_micros({moment}) - unix_micros(sent_at)"
+
     totals = response_totals(milestones(lines))
     first_messages = ev.events_of_kind(lines, ev.MESSAGE).groupBy("request_id").agg(
         *exprs("min(seq) AS message_seq", "min_by(ts, seq) AS message_ts")
@@ -34,8 +38,8 @@ def response_timing(
         .join(first_messages, "request_id", "left")
         .selectExpr(
             f"struct({', '.join(RUN_AND_MODEL)}) AS sender",
-            "unix_micros(finish_ts) - unix_micros(sent_at) AS wait",
-            "if(message_seq < finish_seq, unix_micros(message_ts) - unix_micros(sent_at), NULL) AS first_words",
+            f"{since_sent('finish_ts')} AS wait",
+            f"if(message_seq < finish_seq, {since_sent('message_ts')}, NULL) AS first_words",
             "latency_sec",
         )
     )
@@ -57,9 +61,9 @@ def response_timing(
 def approx_latency_quantiles(
     cost_rows: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Percentiles of latency and answer length per run and model, off by ``n / accuracy`` ranks at most.
+    """Percentiles of latency and answer length per run and model.
 
-    Calls without usage are left out.
+    Each is off by ``n / accuracy`` ranks at most. Calls without usage are left out.
     """
     shares = [percent / 100 for percent in percents]
     sketched = cost_rows.where("latency_sec > 0").groupBy(*RUN_AND_MODEL).agg(

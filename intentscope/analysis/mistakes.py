@@ -33,28 +33,27 @@ def invented_labels(labelled: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     ``recoverable`` counts the rows that would be right if the label were read as that intent.
     """
     invented = labelled.where(~taxonomy.has(F.col("prediction")))
-    nearest = """array_min(transform(intents, i -> struct(
-        levenshtein(prediction, i.intent) AS distance, CAST(i.code AS decimal(38,0)) AS code, i.intent AS intent
-    )))"""
+    nearest = """
+        array_min(transform(intents, i -> struct(
+            levenshtein(prediction, i.intent) AS distance, bigint(i.code), i.intent AS intent
+        )))"""
     cells = confusion_cells(invented, ["model"]).withColumn("intents", taxonomy.entries())
-    return (
-        cells.withColumn("nearest", F.expr(nearest))
-        .groupBy("prediction", "nearest")
-        .agg(
-            *exprs(
-                "sum(n) AS n",
-                "count(DISTINCT model) AS n_models",
-                "sum(if(truth = nearest.intent, n, 0)) AS recoverable",
-            )
-        )
-        .selectExpr(
-            "prediction AS label", "n", "n_models", "nearest.intent AS nearest_intent", "nearest.distance", "recoverable"
-        )
+    labels = cells.withColumn("nearest", F.expr(nearest)).groupBy("prediction", "nearest").agg(
+        *exprs("sum(n) AS n", "count(DISTINCT model) AS n_models"),
+        F.expr("sum(if(truth = nearest.intent, n, 0)) AS recoverable"),
+    )
+    return labels.selectExpr(
+        "prediction AS label",
+        "n",
+        "n_models",
+        "nearest.intent AS nearest_intent",
+        "nearest.distance",
+        "recoverable",
     )
 
 
 def hard_examples(labelled: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` examples of each true label that are missed most often, over all runs and models."""
+    """The ``k`` examples of each true label that are missed most, over all runs and models."""
     examples = labelled.groupBy("example_id").agg(
         *exprs(
             "min_by(struct(truth, text), result_id) AS first",

@@ -30,7 +30,7 @@ def with_costs(predictions: DataFrame, cost_rows: DataFrame, how: str = "left")
 
 
 def cost_accuracy_frontier(costed: DataFrame) -> DataFrame:
-    """Accuracy, cost and latency per model; ``efficient`` unless another of its run is no worse in all."""
+    """Accuracy, cost and latency per model; ``efficient`` unless one of its run dominates it."""
     models = costed.groupBy(*RUN_AND_MODEL).agg(
         *exprs(
             "count(*) AS n",
@@ -42,16 +42,15 @@ def cost_accuracy_frontier(costed: DataFrame) -> DataFrame:
     )
     # Rounding keeps the order of summation from breaking a tie in latency.
     point = "struct(accuracy, avg_cost_usd AS cost, round(avg_latency_sec, 12) AS latency)"
-    beaten = (
-        "r != own AND r.accuracy >= own.accuracy AND r.cost <= own.cost AND r.latency <= own.latency"
-    )
-    return models.selectExpr(
-        "*", f"{point} AS own", f"collect_list({point}) OVER (PARTITION BY run_label) AS rivals"
-    ).selectExpr(*models.columns, f"NOT exists(rivals, r -> {beaten}) AS efficient")
+    rivals = f"collect_list({point}) OVER (PARTITION BY run_label)"
+    beaten = """exists(rivals, r -> r != own
+        AND r.accuracy >= own.accuracy AND r.cost <= own.cost AND r.latency <= own.latency)"""
+    compared = models.selectExpr("*", f"{point} AS own", f"{rivals} AS rivals")
+    return compared.selectExpr(*models.columns, f"NOT {beaten} AS efficient")
 
 
 def cost_by_intent(costed: DataFrame) -> DataFrame:
-    """Spending per run, model and true intent with subtotals, and the part spent on wrong answers."""
+    """Spending per run, model and true intent with subtotals, and the part for wrong answers."""
     # A rollup copies its input once per level, so it gets the finest totals and not the rows.
     intents = costed.groupBy(*RUN_AND_MODEL, "truth").agg(
         *exprs(
@@ -64,7 +63,7 @@ def cost_by_intent(costed: DataFrame) -> DataFrame:
     )
     levels = intents.rollup(*RUN_AND_MODEL, "truth").agg(
         *exprs(
-            "CASE grouping_id() WHEN 0 THEN 'intent' WHEN 1 THEN 'model' WHEN 3 THEN 'run' ELSE 'all' END AS level",
+            "array('intent', 'model', 'run', 'all')[bit_count(grouping_id())] AS level",
             "sum(n) AS n",
             "sum(unpriced) AS unpriced",
             "coalesce(sum(tokens), 0) AS tokens",
@@ -122,8 +121,8 @@ def price_history(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def cost_lines(costed: DataFrame) -> DataFrame:
-    """Per model, the least-squares line ``base_usd + usd_per_char * length(text)`` of a call's cost."""
+def cost_by_length(costed: DataFrame) -> DataFrame:
+    """Per model, a call's cost as ``base_usd + usd_per_char * length(text)``, by least squares."""
     calls = costed.where("prompt_tokens > 0").selectExpr(
         "model", "length(text) AS chars", "double(cost_usd) AS cost"
     )
@@ -142,9 +141,8 @@ def run_cost_forecast(costed: DataFrame, clean: DataFrame, models: ModelList) ->
     planned = clean.where(F.length("text") <= INPUT_LIMITS["text"]).agg(
         *exprs("count(*) AS n_planned", "coalesce(sum(length(text)), 0) AS chars")
     )
-    return planned.select("*", F.inline(models.entries())).join(
-        cost_lines(costed), "model", "left"
-    ).selectExpr(
+    per_model = planned.select("*", F.inline(models.entries()))
+    return per_model.join(cost_by_length(costed), "model", "left").selectExpr(
         "model",
         "coalesce(n_train, 0) AS n_train",
         "n_planned",
@@ -153,14 +151,13 @@ def run_cost_forecast(costed: DataFrame, clean: DataFrame, models: ModelList) ->
 
 
 def approx_distinct_texts(requests: DataFrame) -> DataFrame:
-    """Estimated distinct texts sent to each model per UTC ``day``, and overall where ``day`` is null.
+    """Estimated distinct texts sent to each model per UTC ``day``, and overall (null ``day``).
 
     The overall figure merges the daily HyperLogLog sketches, so the log is read once.
     """
     # Texts are hashed first because a sketch ignores the empty string.
-    daily = requests.dropna(subset=["model", "text"]).groupBy(
-        "model", utc_date("sent_at").alias("day")
-    ).agg(
+    sent = requests.dropna(subset=["model", "text"]).withColumn("day", utc_date("sent_at"))
+    daily = sent.groupBy("model", "day").agg(
         *exprs("count(*) AS n", f"hll_sketch_agg(xxhash64(text), {_SKETCH_BITS}) AS sketch")
     )
     periods = daily.withColumn("day", F.expr("explode(array(day, NULL))"))

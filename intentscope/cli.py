@@ -14,12 +14,13 @@ from intentscope.config import Experiment
 from intentscope.operators.responders import HttpWorkflow, LiveModel
 from intentscope.plans.experiment import run_experiment
 from intentscope.plans.generation import generate_dataset
-from intentscope.plans.reports import run_reports
+from intentscope.plans.reports import StoreReports, run_reports
 from intentscope.plans.verification import verify_models
 from intentscope.queries.catalog import all_queries
 from intentscope.session import get_session, write_and_read
 from intentscope.sources.dataset import dataset_files
 from intentscope.sources.example_store import ExampleStore
+from intentscope.sources.results import ResultStore
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,11 +55,12 @@ def _experiment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Build both reports from a tree of result and cost files."""
-    config = args.config
-    return run_reports(
-        spark, config.models, config.taxonomy, args.input, args.output, args.run_label
-    )
+    """Build both reports from a tree of result and cost files, or from stored results."""
+    models, taxonomy = args.config.models, args.config.taxonomy
+    if args.input:
+        return run_reports(spark, models, taxonomy, args.input, args.output, args.run_label)
+    store = ResultStore(spark, args.results)
+    return StoreReports(store, models, taxonomy, args.output, args.run_label).both_reports()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,7 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     command("experiment", _experiment, settings, asking, classifying)
 
     reports = command("reports", _reports, settings)
-    reports.add_argument("--input", required=True, help="tree of <run>/<model>/{cost,result}.csv")
+    source = reports.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="tree of <run>/<model>/{cost,result}.csv")
+    source.add_argument("--results", help="output folder of verify or experiment")
     reports.add_argument("--output", required=True, help="folder for the reports")
     reports.add_argument("--run-label", action="append", help="only this run; may be repeated")
 

@@ -13,10 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from intentscope.functions.values import exprs
 from intentscope.operators.scores import RUN_AND_MODEL, confusion_cells, macro_metrics
 from intentscope.session import materialize, task_count
 
+_GROUP = list(RUN_AND_MODEL)
+_LABEL_COUNTS = """
+    run_label string, model string, shards bigint, label string, hits binary, mentions binary"""
+_PARTIAL_SCORES = """
+    run_label string, model string, resample int, hits bigint, mentions bigint, labels bigint,
+    f1 double"""
+
 
 def bootstrap_score_intervals(
     labelled: DataFrame,
@@ -26,100 +32,92 @@ def bootstrap_score_intervals(
     cells_per_shard: int = 2_000,
 ) -> DataFrame:
     """Per run and model, accuracy and macro F1 with the bounds of their percentile intervals."""
-    group, tasks = list(RUN_AND_MODEL), task_count(labelled.sparkSession)
     cells = materialize(confusion_cells(labelled))
-    shard_counts = cells.groupBy(*group).agg(F.ceil(F.count("*") / cells_per_shard).alias("shards"))
-    dealt = cells.join(shard_counts, group).withColumn(
-        "shard", F.expr("pmod(xxhash64(truth, prediction), shards)")
-    )
-    plans = dealt.groupBy(*group, "shard").agg(F.sum("n").alias("n")).selectExpr(
-        *group,
-        "shard",
-        f"hash({seed}, run_label, model) AS seed",
-        "row_number() OVER (PARTITION BY run_label, model ORDER BY shard) - 1 AS place",
-        "sort_array(collect_list(struct(shard, n)) OVER (PARTITION BY run_label, model)).n AS sizes",
-    )
-
-    def draw(shard: pd.DataFrame) -> pd.DataFrame:
-        return _resample_labels(shard, resamples)
-
-    def score(labels: pd.DataFrame) -> pd.DataFrame:
-        return _score_resamples(labels, resamples)
-
-    def by_shard(rows: DataFrame) -> GroupedData:
-        return rows.repartition(tasks, *group, "shard").groupBy(*group, "shard")
-
-    labels = by_shard(dealt.unionByName(plans, allowMissingColumns=True)).applyInPandas(
-        draw, "run_label string, model string, shards bigint, label string, hits binary, mentions binary"
+    labels = _by_shard(_deal(cells, cells_per_shard, seed)).applyInPandas(
+        lambda shard: _resample_labels(shard, resamples), _LABEL_COUNTS
     )
-    partial = by_shard(
-        labels.withColumn("shard", F.expr("pmod(xxhash64(label), shards)"))
-    ).applyInPandas(
-        score, "run_label string, model string, resample int, hits bigint, mentions bigint, labels bigint, f1 double"
+    labels = labels.withColumn("shard", F.expr("pmod(xxhash64(label), shards)"))
+    partial = _by_shard(labels).applyInPandas(
+        lambda shard: _score_resamples(shard, resamples), _PARTIAL_SCORES
     )
-    # Rounding hides the order in which the shards were added, so that reruns agree exactly.
-    scores = partial.groupBy(*group, "resample").agg(
-        *exprs(
-            "2 * sum(hits) / sum(mentions) AS accuracy", "round(sum(f1) / sum(labels), 12) AS f1"
-        )
+    scores = partial.groupBy(*_GROUP, "resample").agg(
+        F.expr("2 * sum(hits) / sum(mentions) AS accuracy"),
+        # Rounding hides the order in which the shards were added, so that reruns agree exactly.
+        F.expr("round(sum(f1) / sum(labels), 12) AS f1"),
     )
     tail = (1 - confidence) / 2
-    bounds = scores.groupBy(*group).agg(
+    bounds = scores.groupBy(*_GROUP).agg(
         *(
             F.percentile(name, share).alias(f"{name}_{end}")
             for name in ("accuracy", "f1")
             for end, share in (("low", tail), ("high", 1 - tail))
         )
     )
-    return macro_metrics(cells).join(bounds, group).select(
-        *group, "n", "accuracy", "accuracy_low", "accuracy_high", "f1", "f1_low", "f1_high"
+    return macro_metrics(cells).join(bounds, _GROUP).select(
+        *_GROUP, "n", "accuracy", "accuracy_low", "accuracy_high", "f1", "f1_low", "f1_high"
     )
 
 
-def _resample_labels(shard: pd.DataFrame, resamples: int) -> pd.DataFrame:
-    """Per label of a shard and per resample: its right answers, and its mentions on either side.
+def _deal(cells: DataFrame, cells_per_shard: int, seed: int) -> DataFrame:
+    """The cells with their ``shard``, and one more row per shard: its plan.
 
-    A shard is its cells and one more row, its plan: the seed, all shards' sizes and its own place.
+    A plan holds the group's ``seed``, the ``sizes`` of all its shards and this one's ``place``.
     """
+    counts = cells.groupBy(*_GROUP).agg(F.ceil(F.count("*") / cells_per_shard).alias("shards"))
+    shard = F.expr("pmod(xxhash64(truth, prediction), shards)")
+    dealt = cells.join(counts, _GROUP).withColumn("shard", shard)
+    in_group = "PARTITION BY run_label, model"
+    plans = dealt.groupBy(*_GROUP, "shard").agg(F.sum("n").alias("n")).selectExpr(
+        *_GROUP,
+        "shard",
+        f"hash({seed}, run_label, model) AS seed",
+        f"row_number() OVER ({in_group} ORDER BY shard) - 1 AS place",
+        f"sort_array(collect_list(struct(shard, n)) OVER ({in_group})).n AS sizes",
+    )
+    return dealt.unionByName(plans, allowMissingColumns=True)
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    shard = [*_GROUP, "shard"]
+    return rows.repartition(task_count(rows.sparkSession), *shard).groupBy(*shard)
+
+
+def _resample_labels(shard: pd.DataFrame, resamples: int) -> pd.DataFrame:
+    """Per label of a shard and per resample: its right answers, and its mentions on either side."""
     plan = shard.dropna(subset="seed").iloc[0]
     cells = shard.dropna(subset="n").sort_values(["truth", "prediction"])
     seed, place, sizes = int(plan["seed"]) % 2**32, int(plan["place"]), plan["sizes"]
-    draws = np.random.default_rng([seed, 0]).multinomial(
-        sizes.sum(), sizes / sizes.sum(), resamples
-    )[:, place]
-    counts = (
-        np.random.default_rng([seed, 1 + place]).multinomial(draws, cells["n"] / cells["n"].sum()).T
-    )
+    shared, own = np.random.default_rng([seed, 0]), np.random.default_rng([seed, 1 + place])
+    draws = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, place]
+    counts = own.multinomial(draws, cells["n"] / cells["n"].sum())
+
     mentions: dict[str, np.ndarray] = {}
     hits: dict[str, bytes] = {}
-    for truth, prediction, drawn in zip(cells["truth"], cells["prediction"], counts):
+    for truth, prediction, drawn in zip(cells["truth"], cells["prediction"], counts.T):
         mentions[truth] = mentions.get(truth, 0) + drawn
         mentions[prediction] = mentions.get(prediction, 0) + drawn
         if truth == prediction:
             hits[truth] = _pack(drawn)
     labels = [(label, hits.get(label), _pack(total)) for label, total in mentions.items()]
-    return pd.DataFrame(labels, columns=["label", "hits", "mentions"]).assign(
-        **cells.iloc[0][[*RUN_AND_MODEL, "shards"]]
-    )
+    group = cells.iloc[0][[*_GROUP, "shards"]]
+    return pd.DataFrame(labels, columns=["label", "hits", "mentions"]).assign(**group)
 
 
 def _score_resamples(labels: pd.DataFrame, resamples: int) -> pd.DataFrame:
     """Per resample, the sums over these labels that accuracy and macro F1 are made of."""
     counts: dict[str, np.ndarray] = {}
     for label, *packed in zip(labels["label"], labels["hits"], labels["mentions"]):
-        counts[label] = counts.get(label, 0) + np.stack(
-            [_unpack(part, resamples) for part in packed]
-        )
+        part = np.stack([_unpack(column, resamples) for column in packed])
+        counts[label] = counts.get(label, 0) + part
     hits, mentions = np.stack([counts[label] for label in sorted(counts)], axis=1)
     sums = {
+        "resample": np.arange(resamples),
         "hits": hits.sum(axis=0),
         "mentions": mentions.sum(axis=0),
         "labels": (mentions > 0).sum(axis=0),
         "f1": (2 * hits / np.maximum(mentions, 1)).sum(axis=0),
     }
-    return pd.DataFrame(
-        {**labels.iloc[0][list(RUN_AND_MODEL)], "resample": np.arange(resamples), **sums}
-    )
+    return pd.DataFrame(sums).assign(**labels.iloc[0][_GROUP])
 
 
 def _pack(counts: np.ndarray) -> bytes:

@@ -77,7 +77,7 @@ def _with_probabilities(rows: DataFrame, weights: Column) -> DataFrame:
         rows.withColumn("weights", weights)
         .selectExpr(
             "*",
-            "transform(camps, camp -> aggregate(camp, 0D, (s, rater) -> s + weights[rater])) AS scores",
+            "transform(camps, camp -> aggregate(camp, 0D, (s, r) -> s + weights[r])) AS scores",
         )
         .selectExpr("*", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
         .selectExpr(

@@ -106,7 +106,7 @@ def _expectations(patterns: DataFrame, abilities: np.ndarray) -> tuple[np.ndarra
 def _solve_difficulties(
     batch: pd.DataFrame, abilities: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's best difficulty, and each rater's chance on it (0 for a rater that was not asked)."""
+    """Each row's best difficulty, and each rater's chance on it (0 if it was not asked)."""
     counts, right = batch["raters"].map(len).to_numpy(), batch["n_correct"].to_numpy()
     asked = np.zeros((len(batch), len(abilities)))
     asked[np.repeat(np.arange(len(batch)), counts), np.concatenate(batch["raters"].tolist())] = 1

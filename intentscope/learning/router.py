@@ -9,7 +9,7 @@ or results, and `evaluate_router` measures what new sentences would get.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intentscope.analysis.spending import cost_lines
+from intentscope.analysis.spending import cost_by_length
 from intentscope.config import ModelList, Taxonomy
 from intentscope.functions.values import exprs
 from intentscope.learning.baseline import classify_out_of_fold, join_on_text
@@ -39,7 +39,7 @@ def route_sentences(
     classified = classify_out_of_fold(texts, taxonomy)
     segments = materialize(classified.withColumn("sure", F.col("confidence") >= _SURE_FROM))
     accuracies = _estimate_accuracy(_held_out_tallies(history, segments, models))
-    offers = accuracies.join(cost_lines(history), "model")
+    offers = accuracies.join(cost_by_length(history), "model")
     menus = offers.groupBy("fold", *_SEGMENT).agg(
         F.max("p_correct").alias("best"),
         F.collect_list(F.struct("model", "p_correct", "base_usd", "usd_per_char")).alias("offers"),

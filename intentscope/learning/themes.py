@@ -5,60 +5,53 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.functions.values import exprs, literal
+from intentscope.functions.values import exprs
 from intentscope.learning.features import character_grams
 from intentscope.operators.frames import top_rows
+from intentscope.operators.scores import confusion_cells
 from intentscope.session import materialize, task_count
 
 _GRAM_SIZES = (2, 3)
 _VOCABULARY_SIZE = 2_000
-# Stands in for the wording of a text without any telling gram, as cosines need a direction.
-_NOTHING_TELLING = "?"
+_ITERATIONS = 12
+# A term that every text has, since a cosine needs a direction even without any telling term.
+_COMMON_TERM = "*"
 
-# Phrases are whole Latin words, and runs of two to eight letters in scripts without spaces.
-_WORD = r"(\p{IsLatin}{3,})"
-_RUNS = [rf"(?=([\p{{L}}&&\P{{IsLatin}}]{{{length}}}))." for length in range(2, 9)]
+# Phrases are whole Latin words, and runs of three to eight letters in scripts without spaces.
+_PHRASE_PATTERNS = (
+    r"(\p{IsLatin}{3,})",
+    *(rf"(?=([\p{{L}}&&\P{{IsLatin}}]{{{length}}}))." for length in range(3, 9)),
+)
 _CANDIDATES_PER_PHRASE = 40
+# Takes candidates in order, passing over any that shares two adjacent letters with one taken.
+_WITHOUT_OVERLAPS = r"""
+    aggregate(candidates, CAST(array() AS array<string>), (kept, phrase) -> if(
+        exists(regexp_extract_all(phrase, r'(?=(\P{IsLatin}{2})).'),
+               pair -> contains(array_join(kept, ' '), pair)),
+        kept, array_append(kept, phrase)))"""
 
 
 def error_themes(
-    labelled: DataFrame, themes: int = 20, phrases: int = 4, seed: int = 0
+    labelled: DataFrame, themes: int = 24, phrases: int = 4, seed: int = 0
 ) -> DataFrame:
     """Up to ``themes`` groups of similarly worded missed sentences, numbered by their mistakes.
 
     Each has its size and ``share`` of all mistakes, the ``phrases`` that set it apart, its most
     frequent confusion and its most missed sentence. Every mistake counts in exactly one theme.
     """
-    mistakes = materialize(
-        labelled.where("NOT correct")
-        .groupBy("text", "truth", "prediction")
-        .agg(F.count("*").alias("n"))
-    )
+    mistakes = materialize(confusion_cells(labelled.where("NOT correct"), by=["text"]))
     texts = materialize(_cluster(mistakes, themes, seed))
     sizes = texts.groupBy("cluster").agg(
-        *exprs(
-            "count(*) AS n_texts",
-            "sum(misses) AS misses",
-            "min(struct(-misses, text)).text AS sample_text",
-        )
-    )
-    confusions = (
-        mistakes.join(texts, "text")
-        .groupBy("cluster", "truth", "prediction")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("cluster")
-        .agg(F.expr("min(struct(-n, truth, prediction, n)) AS top"))
+        *exprs("count(*) AS n_texts", "sum(misses) AS misses"),
+        F.expr("min(struct(-misses, text)).text AS sample_text"),
     )
-    described = sizes.join(confusions, "cluster").join(
-        _telling_phrases(texts, phrases), "cluster", "left"
+    described = (
+        sizes.join(_top_confusions(mistakes.join(texts, "text")), "cluster")
+        .join(_telling_phrases(texts, phrases), "cluster", "left")
+        .selectExpr("struct(-misses, sample_text, misses, n_texts, phrases, top) AS t")
     )
-    ranked = described.agg(
-        *exprs(
-            "sort_array(collect_list(struct(-misses, sample_text, misses, n_texts, phrases, top))) AS themes",
-            "sum(misses) AS total",
-        )
-    )
-    return ranked.selectExpr("total", "posexplode(themes) AS (pos, t)").selectExpr(
+    ranked = described.agg(*exprs("sort_array(collect_list(t)) AS ts", "sum(t.misses) AS total"))
+    return ranked.selectExpr("total", "posexplode(ts) AS (pos, t)").selectExpr(
         "pos + 1 AS theme",
         "t.n_texts",
         "t.misses",
@@ -72,61 +65,60 @@ def error_themes(
 
 
 def _cluster(mistakes: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Each ``text`` with its ``misses`` and ``cluster``, by spherical k-means on its telling grams."""
-    texts = mistakes.groupBy("text").agg(
-        *exprs(
-            "sum(n) AS misses", "max(struct(n, truth)).truth AS truth"
-        ), character_grams(_GRAM_SIZES).alias("grams")
-    )
-    vocabulary = _telling_grams(texts)
-    if clusters < 2 or not vocabulary:
-        return texts.select("text", "misses", F.lit(0).alias("cluster"))
+    """Each ``text`` with its ``misses`` and ``cluster``, by spherical k-means on telling terms.
+
+    The terms are a text's character grams and its true label. The label lets a rare wording join a
+    theme of its own intent, where it would otherwise be equally far from all.
+    """
+    label = F.expr("'label: ' || max(struct(n, truth)).truth")
+    terms = F.concat(character_grams(_GRAM_SIZES), F.array(label, F.lit(_COMMON_TERM)))
     # The first centres are sampled by position, so a fixed layout makes reruns agree.
-    arranged = texts.repartition(
-        task_count(texts.sparkSession), "text"
-    ).sortWithinPartitions("text")
-    is_told = F.arrays_overlap("grams", literal(vocabulary, "array<string>"))
-    worded = arranged.withColumn(
-        "grams", F.when(is_told, F.col("grams")).otherwise(F.lit([_NOTHING_TELLING]))
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [*vocabulary, _NOTHING_TELLING], "grams", "features"
+    texts = materialize(
+        mistakes.groupBy("text")
+        .agg(F.sum("n").alias("misses"), label.alias("label"), terms.alias("terms"))
+        .repartition(task_count(mistakes.sparkSession), "text")
+        .sortWithinPartitions("text")
     )
-    vectors = materialize(vectorizer.transform(worded).select("text", "misses", "features"))
-    k_means = KMeans(
-        predictionCol="cluster", k=clusters, distanceMeasure="cosine", seed=seed, maxIter=12
-    )
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    vocabulary = sorted({*_telling_terms(texts), _COMMON_TERM})
+    if clusters < 2 or len(vocabulary) < 2:
+        return texts.select("text", "misses", F.lit(0).alias("cluster"))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(texts)
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", seed=seed, maxIter=_ITERATIONS)
+    clustered = k_means.fit(vectors).transform(vectors)
+    return clustered.selectExpr("text", "misses", "prediction AS cluster")
 
 
-def _telling_grams(texts: DataFrame) -> list[str]:
-    """The most frequent grams that lean towards few true labels, unlike courtesies and place names."""
-    uses = texts.select(F.explode("grams").alias("gram"), "truth").groupBy("gram", "truth").count()
-    grams = uses.groupBy("gram").agg(
+def _telling_terms(texts: DataFrame) -> list[str]:
+    """The most frequent terms that lean towards few true labels, unlike courtesies and names.
+
+    A term leans if a third of all pairs of texts that have it also share their label.
+    """
+    uses = texts.withColumn("term", F.explode("terms")).groupBy("term", "label").count()
+    terms = uses.groupBy("term").agg(
         *exprs("sum(count) AS texts", "sum(count * (count - 1.0D)) AS same_label_pairs")
     )
-    telling = grams.where("texts > 1 AND 3 * same_label_pairs >= texts * (texts - 1.0D)")
-    return [row.gram for row in telling.orderBy(F.desc("texts"), "gram").take(_VOCABULARY_SIZE)]
+    telling = terms.where("texts > 1 AND 3 * same_label_pairs >= texts * (texts - 1.0D)")
+    return [row.term for row in telling.orderBy(F.desc("texts"), "term").take(_VOCABULARY_SIZE)]
+
+
+def _top_confusions(mistakes: DataFrame) -> DataFrame:
+    cells = mistakes.groupBy("cluster", "truth", "prediction").agg(F.sum("n").alias("n"))
+    return cells.groupBy("cluster").agg(F.expr("min(struct(-n, truth, prediction, n)) AS top"))
 
 
 def _telling_phrases(texts: DataFrame, count: int) -> DataFrame:
-    """Per cluster, phrases that are frequent in it and rare outside, none overlapping a better one."""
-    found = F.concat(
-        *(F.regexp_extract_all(F.lower("text"), F.lit(pattern)) for pattern in (_WORD, *_RUNS))
-    )
-    uses = (
-        texts.select("cluster", F.explode(F.array_distinct(found)).alias("phrase"))
+    """Per cluster, phrases that are frequent in it and rare outside, the longer the better."""
+    found = (F.regexp_extract_all(F.lower("text"), F.lit(pattern)) for pattern in _PHRASE_PATTERNS)
+    scored = (
+        texts.withColumn("phrase", F.explode(F.array_distinct(F.concat(*found))))
         .groupBy("cluster", "phrase")
         .count()
+        .withColumn("score", F.expr("pow(count, 2) / sum(count) OVER (PARTITION BY phrase)"))
     )
-    scored = uses.selectExpr("*", "pow(count, 2) / sum(count) OVER (PARTITION BY phrase) AS score")
     order = [F.desc("score"), F.desc(F.length("phrase")), "phrase"]
-    candidates = top_rows(
-        scored, ["cluster"], order, count * _CANDIDATES_PER_PHRASE
-    ).groupBy("cluster").agg(
-        F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS candidates")
+    return (
+        top_rows(scored, ["cluster"], order, count * _CANDIDATES_PER_PHRASE)
+        .groupBy("cluster")
+        .agg(F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS candidates"))
+        .selectExpr("cluster", f"slice({_WITHOUT_OVERLAPS}, 1, {count}) AS phrases")
     )
-    pieces = r"regexp_extract_all(p, r'(?=(\P{IsLatin}{2})).')"
-    distinct = f"""aggregate(candidates, CAST(array() AS array<string>), (kept, p) ->
-        if(exists({pieces}, piece -> contains(array_join(kept, ' '), piece)), kept, array_append(kept, p)))"""
-    return candidates.selectExpr("cluster", f"slice({distinct}, 1, {count}) AS phrases")

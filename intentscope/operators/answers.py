@@ -91,7 +91,8 @@ def with_examples(outcomes: DataFrame) -> DataFrame:
         sentences=nonblank_lines("content"),
     )
     examples = """
-        CASE WHEN size(nested) > 0 AND forall(nested, i -> i.intent IS NOT NULL AND i.text IS NOT NULL)
+        CASE WHEN size(nested) > 0
+                  AND forall(nested, i -> i.intent IS NOT NULL AND i.text IS NOT NULL)
              THEN transform(nested, i -> struct(i.intent AS intent_type, i.text AS text))
              ELSE transform(sentences, s -> struct(intent_type, s AS text))
         END"""
@@ -109,9 +110,7 @@ def generation_summary(answered: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
     A usable answer is ``ok`` even with no sentences in it.
     """
-    status = (
-        f"CASE WHEN status != '{FINISHED}' THEN status WHEN examples IS NULL THEN 'bad_answer' ELSE 'ok' END"
-    )
+    status = f"if(status != '{FINISHED}', status, if(examples IS NULL, 'bad_answer', 'ok'))"
     return answered.select(
         "request_id",
         "run_label",

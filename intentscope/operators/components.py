@@ -9,7 +9,7 @@ from intentscope.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of undirected ``(source, target)`` links, with a node that stands for its ``component``.
+    """Each ``node`` of undirected ``(source, target)`` links, and one node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     first of its neighbourhood in an order drawn anew for each pass. That removes a fixed share of
@@ -18,9 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     remaining = materialize(links)
     for seed in count():
-        neighbours = remaining.selectExpr(
-            "stack(4, source, source, source, target, target, source, target, target) AS (node, neighbour)"
-        )
+        ends = F.explode(F.array("source", "target"))
+        neighbours = remaining.withColumn("node", ends).withColumn("neighbour", ends)
         first = F.expr(
             f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component"
         )
@@ -42,6 +41,5 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
         renamed = merge.withColumnRenamed("node", end)
         links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
     between = links.where("source != target")
-    return between.selectExpr(
-        "least(source, target) AS source", "greatest(source, target) AS target"
-    ).distinct()
+    ends = ["least(source, target) AS source", "greatest(source, target) AS target"]
+    return between.selectExpr(*ends).distinct()

@@ -64,7 +64,10 @@ def confusion_matrix(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     stripes = F.least(size, F.ceil(size * size / _CELLS_PER_STRIPE))
     labels = materialize(label_universe(cells, dictionary).withColumn("stripes", stripes))
     truths = labels.selectExpr(
-        *RUN_AND_MODEL, "pmod(xxhash64(label), stripes) AS stripe", "label AS truth", "code AS truth_code"
+        *RUN_AND_MODEL,
+        "pmod(xxhash64(label), stripes) AS stripe",
+        "label AS truth",
+        "code AS truth_code",
     )
     predictions = labels.selectExpr(
         *RUN_AND_MODEL,

@@ -55,7 +55,7 @@ def cost_summary(priced: DataFrame, by: Sequence[str] = RUN_AND_MODEL) -> DataFr
         )
     )
     metrics = (
-        f"{formula} AS {name}" if places is None else f"double(round({formula}, {places})) AS {name}"
+        f"double(round({formula}, {places})) AS {name}" if places else f"{formula} AS {name}"
         for name, (formula, places) in _METRIC_FORMULAS.items()
     )
     return totals.selectExpr(*by, "attempted", "connected", *metrics)

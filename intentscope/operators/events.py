@@ -147,7 +147,7 @@ def join_by_block(
 
 
 def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Drop the ``events`` after their request's first terminal event in ``lines``; mark that one."""
+    """Drop the ``events`` after their request's first terminal event in ``lines``; mark it."""
     finishes = first_finishes(lines).selectExpr("request_id", "seq AS finish")
     return (
         join_by_block(events, finishes, lines, "left")

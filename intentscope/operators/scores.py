@@ -30,7 +30,7 @@ def normalize_labels(predictions: DataFrame) -> DataFrame:
 def confusion_cells(
     labelled: DataFrame, by: Sequence[str] = RUN_AND_MODEL, order: str | None = None
 ) -> DataFrame:
-    """``n`` per group, truth and prediction; with ``order``, also its lowest value as ``first_row``."""
+    """``n`` per group, truth and prediction; with ``order``, also its least as ``first_row``."""
     first_row = [F.min(order).alias("first_row")] if order else []
     return labelled.groupBy(*by, "truth", "prediction").agg(F.count("*").alias("n"), *first_row)
 
@@ -44,7 +44,8 @@ def accuracy(labelled: DataFrame, by: Sequence[str] = RUN_AND_MODEL) -> DataFram
 def per_class_metrics(cells: DataFrame, by: Sequence[str] = RUN_AND_MODEL) -> DataFrame:
     """Counts, precision, recall and F1 of each label that occurs. A zero denominator gives 0."""
     sides = cells.withColumn("wrong", F.expr("if(truth = prediction, 0L, n)")).selectExpr(
-        *by, "stack(2, truth, n - wrong, 0L, wrong, prediction, 0L, wrong, 0L) AS (label, tp, fp, fn)"
+        *by,
+        "stack(2, truth, n - wrong, 0L, wrong, prediction, 0L, wrong, 0L) AS (label, tp, fp, fn)"
     )
     counts = sides.groupBy(*by, "label").agg(
         *exprs("sum(tp) AS tp", "sum(fp) AS fp", "sum(fn) AS fn")

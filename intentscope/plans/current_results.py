@@ -16,7 +16,7 @@ _SCHEMA = """
 
 
 def attempted_results(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Status and prediction of each classification of an example, with the UTC ``day`` it was sent."""
+    """Status and prediction of each classification of an example, with its UTC ``day``."""
     classifications = requests.where(~is_generation()).dropna(subset=["model", "example_id"])
     return with_predictions(request_outcomes(classifications, lines)).select(
         *_KEY, "request_id", "sent_at", "status", "predict_intent", utc_date("sent_at").alias("day")

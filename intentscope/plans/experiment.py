@@ -3,23 +3,15 @@
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.config import ModelList, Route, Taxonomy
-from intentscope.functions.values import exprs
 from intentscope.operators.inference import Responder
-from intentscope.operators.scores import (
-    RUN_AND_MODEL,
-    SCORES,
-    confusion_cells,
-    leaderboard,
-    normalize_labels,
-)
-from intentscope.plans.reports import HEADLINE_COST_METRICS, report_costs, report_scores
+from intentscope.operators.scores import RUN_AND_MODEL, SCORES, leaderboard
+from intentscope.plans.reports import HEADLINE_COST_METRICS, StoreReports
 from intentscope.plans.verification import attempt_folder, verify_models
 from intentscope.session import side_by_side
 from intentscope.sources.folders import Location
@@ -40,44 +32,36 @@ def run_experiment(
     """Run `verify_models` into ``output``, and both reports into ``output/reports``.
 
     Returns the scores and main cost figures of each model with results. A stage that has finished
-    for this run label, ``attempt`` and list of models is skipped, so a restart takes up where the
-    last start ended.
+    for this run label and ``attempt``, with the same examples, models and taxonomy, is skipped.
     """
     spark = examples.sparkSession
-    store, reports = ResultStore(spark, output), f"{output}/reports"
-    run = spark.range(1).select(F.lit(run_label).alias("run_label"))
-    line_up = hashlib.sha256(json.dumps(models.names).encode()).hexdigest()
-    finished = Location(spark, f"{attempt_folder(output, run_label, attempt)}/finished/{line_up}")
+    inputs = _fingerprint(examples, models, taxonomy)
+    finished = Location(spark, f"{attempt_folder(output, run_label, attempt)}/finished/{inputs}")
 
     def stage(name: str, work: Callable[[], object]) -> None:
         if not (finished / name).exists():
             work()
             (finished / name).make_folder()
 
-    def of_run(stored: DataFrame) -> DataFrame:
-        return models.restrict(stored.where(F.col("run_label") == run_label))
-
     def classify() -> None:
         verify_models(examples, run_label, models, routes, responder, output, attempt, waves)
 
-    def cost_report() -> None:
-        report_costs(of_run(store.cost_metrics()), models, reports, run)
-
-    def intent_report() -> None:
-        report_scores(of_run(store.predictions()), "example_id", taxonomy, reports, run)
-
     stage("classification", classify)
+    store = ResultStore(spark, output)
+    reports = StoreReports(store, models, taxonomy, f"{output}/reports", [run_label])
     side_by_side(
         spark,
-        lambda: stage("cost_report", cost_report),
-        lambda: stage("intent_report", intent_report),
+        lambda: stage("cost_report", reports.cost_report),
+        lambda: stage("intent_report", reports.intent_report),
     )
 
-    scores = leaderboard(confusion_cells(normalize_labels(of_run(store.predictions()))))
-    figures = (
-        f"max(if(metric = '{name}', value, NULL)) AS {name}" for name in HEADLINE_COST_METRICS
-    )
-    costs = of_run(store.cost_metrics()).groupBy(*RUN_AND_MODEL, "attempted").agg(*exprs(*figures))
-    return scores.join(costs, list(RUN_AND_MODEL)).selectExpr(
+    by_model = reports.metrics.groupBy(*RUN_AND_MODEL, "attempted")
+    costs = by_model.pivot("metric", list(HEADLINE_COST_METRICS)).max("value")
+    return leaderboard(reports.cells).join(costs, list(RUN_AND_MODEL)).selectExpr(
         "model", "place", "attempted", "n AS results", *SCORES, *HEADLINE_COST_METRICS
     )
+
+
+def _fingerprint(examples: DataFrame, models: ModelList, taxonomy: Taxonomy) -> str:
+    (digest,) = examples.agg(F.bit_xor(F.xxhash64("example_id", "intent_type", "text"))).first()
+    return hashlib.sha256(repr((digest, models.names, taxonomy.codes)).encode()).hexdigest()

@@ -2,11 +2,12 @@
 
 Below the output folder, every table has one folder per run, and a rerun replaces only its own:
 
-* ``cost_summary`` (CSV): one row per model, in listed order, to six significant digits
-* ``cost_series`` (CSV): the charted cost metrics in the long form that charts take
-* ``leaderboard`` (CSV): one row per model, best accuracy first, at full precision
-* ``label_codes``, ``confusion`` (Parquet): the run's dictionary and each model's dense matrix
-* ``quarantine`` (Parquet): the malformed lines of result files, with path and line number
+* ``cost/summary`` (CSV): one row per model, in listed order, to six significant digits
+* ``cost/series`` (CSV): the charted cost metrics in the long form that charts take
+* ``intent/leaderboard`` (CSV): one row per model, best accuracy first, at full precision
+* ``intent/label_codes`` (Parquet): the run's dictionary of labels
+* ``intent/confusion`` (Parquet): each model's dense confusion matrix
+* ``intent/quarantine`` (Parquet): the malformed lines of result files, with path and line number
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from intentscope.operators.scores import (
     SCORES,
     confusion_cells,
     leaderboard,
+    macro_metrics,
     normalize_labels,
 )
 from intentscope.session import materialize, side_by_side
 from intentscope.sources import cost_files, result_files
-from intentscope.sources.reports import with_significant_digits, write_details, write_report
+from intentscope.sources.reports import ReportFolder, with_significant_digits
+from intentscope.sources.results import ResultStore
 
 COST_REPORT_DIGITS = 6
 HEADLINE_COST_METRICS = ("total_cost_usd", "avg_latency_sec", "success_rate")
@@ -47,111 +50,144 @@ def run_reports(
     output: str,
     run_labels: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Both reports for the files ``<root>/<run_label>/<model>/{cost,result}.csv``."""
-    return both_reports(
-        cost_files.lines_of_tree(spark, root, run_labels),
-        result_files.lines_of_tree(spark, root, run_labels),
-        models,
-        taxonomy,
-        output,
-    )
+    """`both_reports` for the files ``<root>/<run_label>/<model>/{cost,result}.csv``."""
+    cost_lines = cost_files.lines_of_tree(spark, root, run_labels)
+    result_lines = result_files.lines_of_tree(spark, root, run_labels)
+    return both_reports(cost_lines, result_lines, models, taxonomy, output)
 
 
 def both_reports(
-    cost_lines: DataFrame, result_lines: DataFrame, models: ModelList, taxonomy: Taxonomy, output: str
+    cost_lines: DataFrame,
+    result_lines: DataFrame,
+    models: ModelList,
+    taxonomy: Taxonomy,
+    output: str,
 ) -> DataFrame:
-    """Write both reports and set their main figures side by side; a missing side is null."""
+    """Write both reports and return their main figures side by side; a missing side is null."""
     costs, scores = side_by_side(
         cost_lines.sparkSession,
         lambda: cost_report(cost_lines, models, output),
         lambda: intent_report(result_lines, models, taxonomy, output),
     )
-    return costs.join(scores, list(RUN_AND_MODEL), "full").selectExpr(
-        *RUN_AND_MODEL,
-        "model_ord IS NOT NULL AS has_costs",
-        "place IS NOT NULL AS has_scores",
-        *HEADLINE_COST_METRICS,
-        "place",
-        "accuracy",
-        "f1",
-    )
+    return _main_figures(costs, scores)
 
 
 def cost_report(lines: DataFrame, models: ModelList, output: str) -> DataFrame:
-    """The cost report of the lines of cost files. Returns the summary as written."""
-    runs = lines.select("run_label").distinct()
-    return report_costs(cost_files.cost_metrics(lines), models, output, runs)
-
-
-def report_costs(metrics: DataFrame, models: ModelList, output: str, runs: DataFrame) -> DataFrame:
-    """Write the cost report of ``runs`` from metric rows. Returns the summary as written."""
-    comparison = materialize(cost_comparison(metrics, models))
-    summary = with_significant_digits(comparison, COST_REPORT_DIGITS)
-    series = metric_series(comparison, CHARTED_COST_METRICS)
-    side_by_side(
-        metrics.sparkSession,
-        lambda: write_report(summary, f"{output}/cost_summary", ["model_ord"], runs),
-        lambda: write_report(series, f"{output}/cost_series", ["metric", "model"], runs),
-    )
-    return summary
+    """Write the cost report of the lines of cost files. Returns the summary as written."""
+    return _write_cost_report(cost_files.cost_metrics(lines), models, output, _runs(lines))
 
 
 def intent_report(
     lines: DataFrame, models: ModelList, taxonomy: Taxonomy, output: str
 ) -> DataFrame:
-    """The intent report of the lines of result files. Returns the leaderboard with ``malformed``."""
-    rows = result_files.result_rows(lines, models)
-    runs = lines.select("run_label").distinct()
-    broken = rows.where("bad_line IS NOT NULL").select(
-        *RUN_AND_MODEL, "path", "line_no", "bad_line"
-    )
+    """Write the intent report of the lines of result files. Returns the leaderboard.
+
+    One pass over the lines counts the well-formed ones and sets the ``malformed`` ones aside.
+    """
+    broken = F.expr("if(bad_line IS NULL, NULL, struct(path, line_no, bad_line))")
+    rows = normalize_labels(result_files.result_rows(lines, models)).withColumn("broken", broken)
+    tally = materialize(confusion_cells(rows, [*RUN_AND_LISTED_MODEL, "broken"], "line_no"))
+    cells = tally.where("broken IS NULL").drop("broken")
+    quarantine = tally.where("broken IS NOT NULL").select(*RUN_AND_MODEL, "broken.*")
+
+    report = ReportFolder(f"{output}/intent", _runs(lines))
     scores, _ = side_by_side(
         lines.sparkSession,
-        lambda: report_scores(rows.where("bad_line IS NULL"), "line_no", taxonomy, output, runs),
-        lambda: write_details(broken, f"{output}/quarantine", F.expr(_QUARANTINE_PART), runs),
+        lambda: _write_scores(cells, taxonomy, report),
+        lambda: report.write_details("quarantine", quarantine, _QUARANTINE_PART),
     )
-    malformed = broken.groupBy(*RUN_AND_MODEL).agg(F.count("*").alias("malformed"))
+    malformed = quarantine.groupBy(*RUN_AND_MODEL).count()
     return scores.join(malformed, list(RUN_AND_MODEL), "left").selectExpr(
-        *RUN_AND_MODEL, "place", "n", "coalesce(malformed, 0) AS malformed", *SCORES
+        *RUN_AND_MODEL, "place", "n", "coalesce(count, 0) AS malformed", *SCORES
     )
 
 
-def report_scores(
-    predictions: DataFrame, row_order: str, taxonomy: Taxonomy, output: str, runs: DataFrame
-) -> DataFrame:
-    """Write the intent report of ``runs`` from predictions of listed models. Returns the leaderboard.
+class StoreReports:
+    """The same two reports from a `ResultStore`, for all its runs or for the given ones."""
 
-    The predictions are scanned once; all tables derive from their confusion counts.
-    """
-    spark = predictions.sparkSession
-    cells = materialize(
-        confusion_cells(normalize_labels(predictions), RUN_AND_LISTED_MODEL, row_order)
+    def __init__(
+        self,
+        store: ResultStore,
+        models: ModelList,
+        taxonomy: Taxonomy,
+        output: str,
+        run_labels: Sequence[str] | None = None,
+    ) -> None:
+        self.models, self.taxonomy, self.output = models, taxonomy, output
+        chosen = F.lit(True) if run_labels is None else F.col("run_label").isin(list(run_labels))
+        self.metrics = models.restrict(store.cost_metrics().where(chosen))
+        labelled = normalize_labels(models.restrict(store.predictions().where(chosen)))
+        self.cells = confusion_cells(labelled, RUN_AND_LISTED_MODEL, "example_id")
+
+    def cost_report(self) -> DataFrame:
+        return _write_cost_report(self.metrics, self.models, self.output, _runs(self.metrics))
+
+    def intent_report(self) -> DataFrame:
+        report = ReportFolder(f"{self.output}/intent", _runs(self.metrics))
+        return _write_scores(self.cells, self.taxonomy, report)
+
+    def both_reports(self) -> DataFrame:
+        costs, scores = side_by_side(self.cells.sparkSession, self.cost_report, self.intent_report)
+        return _main_figures(costs, scores)
+
+
+def chart_series(cost_lines: DataFrame, result_lines: DataFrame, models: ModelList) -> DataFrame:
+    """The charted metrics of both reports as one long table, unrounded. Writes nothing."""
+    costs = cost_comparison(cost_files.cost_metrics(cost_lines), models)
+    predictions = result_files.result_rows(result_lines, models).where("bad_line IS NULL")
+    scores = macro_metrics(confusion_cells(normalize_labels(predictions)))
+    cost_series = metric_series(costs, CHARTED_COST_METRICS).withColumn("report", F.lit("cost"))
+    score_series = metric_series(scores, SCORES).withColumn("report", F.lit("intent"))
+    return cost_series.unionByName(score_series).select(*RUN_AND_MODEL, "metric", "report", "value")
+
+
+def _write_cost_report(
+    metrics: DataFrame, models: ModelList, output: str, runs: DataFrame
+) -> DataFrame:
+    report = ReportFolder(f"{output}/cost", runs)
+    comparison = materialize(cost_comparison(metrics, models))
+    summary = with_significant_digits(comparison, COST_REPORT_DIGITS)
+    series = metric_series(comparison, CHARTED_COST_METRICS)
+    side_by_side(
+        report.spark,
+        lambda: report.write_summary("summary", summary, ["model_ord"]),
+        lambda: report.write_summary("series", series, ["metric", "model"]),
     )
+    return summary
 
-    def write_scores() -> DataFrame:
+
+def _write_scores(cells: DataFrame, taxonomy: Taxonomy, report: ReportFolder) -> DataFrame:
+    cells = materialize(cells)
+
+    def write_leaderboard() -> DataFrame:
         scores = materialize(leaderboard(cells))
-        write_report(scores, f"{output}/leaderboard", ["place"], runs)
+        report.write_summary("leaderboard", scores, ["place"])
         return scores
 
     def write_matrices() -> None:
         dictionary = materialize(encode_labels(cells, taxonomy))
         matrix = confusion_matrix(cells, dictionary)
         side_by_side(
-            spark,
-            lambda: write_details(
-                dictionary, f"{output}/label_codes", F.expr(_DICTIONARY_PART), runs
-            ),
-            lambda: write_details(matrix, f"{output}/confusion", F.expr(_MATRIX_PART), runs),
+            report.spark,
+            lambda: report.write_details("label_codes", dictionary, _DICTIONARY_PART),
+            lambda: report.write_details("confusion", matrix, _MATRIX_PART),
         )
 
-    return side_by_side(spark, write_scores, write_matrices)[0]
+    scores, _ = side_by_side(report.spark, write_leaderboard, write_matrices)
+    return scores
 
 
-def chart_series(cost_lines: DataFrame, result_lines: DataFrame, models: ModelList) -> DataFrame:
-    """The charted metrics of both reports as one long table, unrounded. Writes nothing."""
-    costs = cost_comparison(cost_files.cost_metrics(cost_lines), models)
-    predictions = result_files.result_rows(result_lines, models).where("bad_line IS NULL")
-    scores = leaderboard(confusion_cells(normalize_labels(predictions)))
-    cost_series = metric_series(costs, CHARTED_COST_METRICS).withColumn("report", F.lit("cost"))
-    score_series = metric_series(scores, SCORES).withColumn("report", F.lit("intent"))
-    return cost_series.unionByName(score_series).select(*RUN_AND_MODEL, "metric", "report", "value")
+def _main_figures(costs: DataFrame, scores: DataFrame) -> DataFrame:
+    return costs.join(scores, list(RUN_AND_MODEL), "full").selectExpr(
+        *RUN_AND_MODEL,
+        "model_ord IS NOT NULL AS has_costs",
+        "place IS NOT NULL AS has_scores",
+        *HEADLINE_COST_METRICS,
+        "place",
+        "accuracy",
+        "f1",
+    )
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    return rows.select("run_label").distinct()

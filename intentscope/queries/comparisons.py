@@ -47,7 +47,7 @@ MODEL_PAIR_COMPARISON_SQL = f"""
 
 
 def common_example_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """A fair ranking when failures left models with different examples: only the shared ones count."""
+    """A ranking on shared examples only, which is fair when failures left models different ones."""
     return comparisons.common_example_leaderboard(labelled_predictions(Tables(spark, folder)))
 
 
@@ -71,7 +71,8 @@ def majority_vote_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 MAJORITY_VOTE_ACCURACY_SQL = f"""
     WITH {LABELLED},
     votes AS (
-        SELECT *, count(*) OVER (PARTITION BY run_label, example_id, prediction) AS votes FROM labelled),
+        SELECT *, count(*) OVER (PARTITION BY run_label, example_id, prediction) AS votes
+        FROM labelled),
     polls AS (
         SELECT run_label, first(prediction ORDER BY votes DESC, prediction) AS vote,
                count(DISTINCT prediction) FILTER (votes = most) > 1 AS tied,

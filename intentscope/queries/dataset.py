@@ -79,13 +79,16 @@ READ_DATASET_SQL = f"""
         SELECT *, count(*) FILTER (c = '"') OVER (PARTITION BY path ORDER BY i) % 2 = 0 AS outside
         FROM characters),
     in_records AS (
-        SELECT *, count(*) FILTER (outside AND c = chr(10)) OVER (PARTITION BY path ORDER BY i) AS record
+        SELECT *, count(*) FILTER (outside AND c = chr(10))
+               OVER (PARTITION BY path ORDER BY i) AS record
         FROM quoting),
     in_fields AS (
-        SELECT *, count(*) FILTER (outside AND c = ',') OVER (PARTITION BY path, record ORDER BY i) AS field
+        SELECT *, count(*) FILTER (outside AND c = ',')
+               OVER (PARTITION BY path, record ORDER BY i) AS field
         FROM in_records),
     fields AS (
-        SELECT path, record, field, string_agg(c, '' ORDER BY i) AS raw, {stripped(_UNQUOTED)} AS value
+        SELECT path, record, field, string_agg(c, '' ORDER BY i) AS raw,
+               {stripped(_UNQUOTED)} AS value
         FROM in_fields WHERE record > 0 AND NOT (outside AND c IN (',', chr(10)))
         GROUP BY path, record, field)
     SELECT path, row_number() OVER (PARTITION BY path ORDER BY record) AS row_no,

@@ -30,9 +30,8 @@ _HAS_FOLDER = "run_label != '' AND model != ''"
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the listed models' result files, with the broken ones captured."""
     tables = Tables(spark, folder)
-    return result_files.result_rows(
-        result_files.lines_of_table(tables["result_files"]), tables.models()
-    ).drop("path")
+    lines = result_files.lines_of_table(tables["result_files"])
+    return result_files.result_rows(lines, tables.models()).drop("path")
 
 
 READ_PREDICTIONS_SQL = f"WITH {FILES} SELECT * FROM result_rows"
@@ -52,7 +51,7 @@ READ_COST_METRICS_SQL = (
 
 
 def cost_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """The stated cost metrics of each run and listed model side by side, unrounded. Writes nothing."""
+    """The stated cost metrics of each run and listed model, unrounded. Writes nothing."""
     tables = Tables(spark, folder)
     metrics = cost_files.cost_metrics(cost_files.lines_of_table(tables["cost_files"]))
     return costs.cost_comparison(metrics, tables.models())
@@ -61,7 +60,7 @@ def cost_comparison(spark: SparkSession, folder: str) -> DataFrame:
 COST_COMPARISON_SQL = f"""
     WITH {FILES}
     SELECT run_label, model, model_ord,
-           {", ".join(f"max(value) FILTER (metric = '{name}') AS {name}" for name in costs.COST_METRICS)}
+           {", ".join(f"max(value) FILTER (metric = '{m}') AS {m}" for m in costs.COST_METRICS)}
     FROM stated JOIN eval_models USING (model) GROUP BY ALL"""
 
 
@@ -91,7 +90,8 @@ COST_FILE_AUDIT_SQL = f"""
            coalesce(cost, 0)::DOUBLE AS line_cost_usd, stated_tokens, stated_cost_usd,
            CASE WHEN stated_tokens + stated_cost_usd IS NULL THEN 'no_summary'
                 WHEN stated_tokens != line_tokens
-                     OR abs(coalesce(cost, 0) - stated_cost_usd::VARCHAR::DECIMAL(36, 18)) > 0.000001
+                     OR abs(coalesce(cost, 0) - stated_cost_usd::VARCHAR::DECIMAL(36, 18))
+                         > 0.000001
                 THEN 'mismatch' ELSE 'ok' END AS verdict
     FROM cost_files
     LEFT JOIN summed USING (run_label, model) LEFT JOIN claimed USING (run_label, model)"""

@@ -58,7 +58,8 @@ def verify_models_job(spark: SparkSession, folder: str, run_label: str = MAIN_RU
 
 _VERIFIED = f"""{ANSWERS}, {CLEAN},
     plan AS (
-        SELECT example_id, model, text, intent_type AS groundtruth_intent, 'verify_dataset' AS stage,
+        SELECT example_id, model, text, intent_type AS groundtruth_intent,
+               'verify_dataset' AS stage,
                NULL::VARCHAR AS generate_count, NULL::VARCHAR AS intent_type
         FROM clean, eval_models),
     last_attempts AS (
@@ -77,12 +78,18 @@ VERIFY_MODELS_JOB_SQL = f"WITH {_VERIFIED} SELECT * FROM summaries"
 
 
 def experiment_job(spark: SparkSession, folder: str, run_label: str = MAIN_RUN) -> DataFrame:
-    """Classify the dataset with every listed model, then build both reports from what was stored."""
+    """Classify the dataset with every listed model, then build both reports from the store."""
     tables = Tables(spark, folder)
     replay = LogReplay.of_evaluations(tables["requests"], tables["response_lines"], run_label)
     output = work_folder(spark, "experiment")
     return run_experiment(
-        tables["examples"], run_label, tables.models(), tables.taxonomy(), tables.routes(), replay, output
+        tables["examples"],
+        run_label,
+        tables.models(),
+        tables.taxonomy(),
+        tables.routes(),
+        replay,
+        output,
     )
 
 
@@ -90,7 +97,8 @@ EXPERIMENT_JOB_SQL = f"""
     WITH {_VERIFIED}
     SELECT model, place, attempted, results, accuracy, precision, recall, f1, total_cost_usd,
            avg_latency_sec, success_rate
-    FROM summaries JOIN {ranking(labelled("verified WHERE predict_intent IS NOT NULL"))} USING (model)"""
+    FROM summaries JOIN {ranking(labelled("verified WHERE predict_intent IS NOT NULL"))}
+        USING (model)"""
 
 
 def cost_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +162,8 @@ def resume_verification(spark: SparkSession, folder: str, run_label: str = MAIN_
 RESUME_VERIFICATION_SQL = f"""
     WITH {OUTCOMES}, {CLEAN}
     SELECT example_id, model, p.text, count(request_id) AS attempts,
-           coalesce(first(status ORDER BY sent_at DESC, request_id DESC), 'never_sent') AS last_status,
+           coalesce(first(status ORDER BY sent_at DESC, request_id DESC), 'never_sent')
+               AS last_status,
            length(p.text) > 200 AS too_long
     FROM (SELECT * FROM clean, eval_models) p
     LEFT JOIN (SELECT * FROM outcomes WHERE stage = 'verify_dataset' AND run_label = '{MAIN_RUN}')
@@ -170,7 +179,13 @@ def resume_generation(spark: SparkSession, folder: str) -> DataFrame:
     )
     saved = write_and_read(pending, work_folder(spark, "pending"))
     return saved.selectExpr(
-        "run_label", "code", "intent_type", "stage", "generate_count", "attempts", "request_id AS request_key"
+        "run_label",
+        "code",
+        "intent_type",
+        "stage",
+        "generate_count",
+        "attempts",
+        "request_id AS request_key",
     )
 
 

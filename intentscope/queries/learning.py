@@ -18,7 +18,7 @@ from intentscope.sources.tables import Tables
 
 
 def bootstrap_score_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """95% intervals for accuracy and macro F1, so that small gaps between models are not over-read."""
+    """95% intervals for accuracy and macro F1, so that small gaps are not over-read."""
     return bootstrap.bootstrap_score_intervals(labelled_predictions(Tables(spark, folder)))
 
 

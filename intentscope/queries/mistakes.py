@@ -42,16 +42,16 @@ def invented_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def _in_single_bytes(text: str) -> str:
     """DuckDB measures edits in bytes, so each character is named by its place in the intent."""
-    return (
-        f"array_to_string([chr(32 + strpos(intent, c)::INT) FOR c IN regexp_extract_all({text}, '(?s).')] || [''], '')"
-    )
+    characters = f"regexp_extract_all({text}, '(?s).')"
+    return f"array_to_string([chr(32 + strpos(intent, c)::INT) FOR c IN {characters}] || [''], '')"
 
 
 INVENTED_LABELS_SQL = f"""
     WITH {LABELLED},
     nearest AS (
         SELECT prediction, intent AS nearest_intent,
-               levenshtein({_in_single_bytes("prediction")}, {_in_single_bytes("intent")})::INT AS distance
+               levenshtein({_in_single_bytes("prediction")}, {_in_single_bytes("intent")})::INT
+                   AS distance
         FROM (SELECT DISTINCT prediction FROM labelled), intents
         QUALIFY row_number() OVER (PARTITION BY prediction ORDER BY distance, code::BIGINT) = 1)
     SELECT prediction AS label, count(*) AS n, count(DISTINCT model) AS n_models, nearest_intent,
@@ -93,7 +93,8 @@ def frequent_missed_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 FREQUENT_MISSED_TEXTS_SQL = f"""
     WITH {LABELLED}
-    SELECT model, text, count(*) AS misses, sum(misses) OVER (PARTITION BY model)::BIGINT AS total_misses
+    SELECT model, text, count(*) AS misses,
+           sum(misses) OVER (PARTITION BY model)::BIGINT AS total_misses
     FROM labelled WHERE NOT correct GROUP BY model, text QUALIFY 100 * misses >= total_misses"""
 
 
@@ -122,7 +123,8 @@ def confusable_label_groups(spark: SparkSession, folder: str) -> DataFrame:
 CONFUSABLE_LABEL_GROUPS_SQL = f"""
     WITH RECURSIVE {_CELLS},
     links AS (
-        SELECT run_label, model, unnest([truth, prediction]) AS label, unnest([prediction, truth]) AS other
+        SELECT run_label, model, unnest([truth, prediction]) AS label,
+               unnest([prediction, truth]) AS other
         FROM cells
         WHERE truth != prediction AND truth != 'None' AND prediction != 'None'
               AND n >= 2 AND 20 * n >= support),
@@ -130,6 +132,7 @@ CONFUSABLE_LABEL_GROUPS_SQL = f"""
         SELECT * FROM links
         UNION
         SELECT r.run_label, r.model, r.label, l.other
-        FROM reach r JOIN links l ON l.run_label = r.run_label AND l.model = r.model AND l.label = r.other)
+        FROM reach r JOIN links l
+            ON l.run_label = r.run_label AND l.model = r.model AND l.label = r.other)
     SELECT run_label, model, label, min(other) AS group_label, count(DISTINCT other) AS group_size
     FROM reach GROUP BY ALL"""

@@ -55,7 +55,8 @@ def route_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROUTE_REQUESTS_SQL = f"""
-    SELECT request_id, rule.rule_ord, rule.served_model, rule.template_name, rule.params.temperature,
+    SELECT request_id, rule.rule_ord, rule.served_model, rule.template_name,
+           rule.params.temperature,
            rule.params.top_p, rule.params.frequency_penalty, rule.params.presence_penalty
     FROM {routed("requests")}"""
 
@@ -71,7 +72,8 @@ def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
 _SLOT = r"\{\{#(text|generate_count|intent_type)#\}\}"
 RENDER_PROMPTS_SQL = f"""
     SELECT request_id, rule.template_name, array_to_string([
-               concat(p[1], CASE p[2] WHEN 'text' THEN text WHEN 'generate_count' THEN generate_count
+               concat(p[1], CASE p[2] WHEN 'text' THEN text
+                   WHEN 'generate_count' THEN generate_count
                                       WHEN 'intent_type' THEN intent_type END)
                FOR p IN list_zip(regexp_split_to_array(rule.template, '{_SLOT}'),
                                  regexp_extract_all(rule.template, '{_SLOT}', 1))
@@ -96,7 +98,8 @@ RUN_INFERENCE_SQL = f"""
                     WHEN http_status < 400 THEN 'answered' ELSE 'transport_error' END AS status
         FROM {routed("requests")})
     SELECT s.request_id, status, count(seq) AS n_lines,
-           coalesce(sum(length(line)), 0)::BIGINT AS n_chars, arg_max(coalesce(line, ''), seq) AS last_line
+           coalesce(sum(length(line)), 0)::BIGINT AS n_chars,
+           arg_max(coalesce(line, ''), seq) AS last_line
     FROM sent s LEFT JOIN (SELECT DISTINCT *, 'answered' AS reached FROM response_lines) l
         ON l.request_id = s.request_id AND reached = status
     GROUP BY ALL"""

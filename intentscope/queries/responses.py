@@ -107,7 +107,14 @@ GENERATION_SUMMARY_SQL = f"""
 def extract_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The intent that each connected classification request predicted."""
     return answers.extract_predictions(_classifications(Tables(spark, folder))).select(
-        "request_id", "run_label", "model", "example_id", "text", "predict_intent", "groundtruth_intent", "answer_ok"
+        "request_id",
+        "run_label",
+        "model",
+        "example_id",
+        "text",
+        "predict_intent",
+        "groundtruth_intent",
+        "answer_ok",
     )
 
 

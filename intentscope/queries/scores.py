@@ -22,7 +22,8 @@ def _cells_and_dictionary(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 _CODES = f"""{LABELLED},
     listed AS (SELECT * FROM labelled JOIN eval_models USING (model)),
-    mentions AS (SELECT *, unnest([truth, prediction]) AS label, unnest([0, 1]) AS side FROM listed),
+    mentions AS (
+        SELECT *, unnest([truth, prediction]) AS label, unnest([0, 1]) AS side FROM listed),
     codes AS (
         SELECT run_label, intent AS label, code::BIGINT AS code, true AS known
         FROM intents, (SELECT DISTINCT run_label FROM listed)
@@ -32,7 +33,8 @@ _CODES = f"""{LABELLED},
                    PARTITION BY run_label ORDER BY min([model_ord, side, result_id])), false
         FROM mentions WHERE label NOT IN (SELECT intent FROM intents) GROUP BY run_label, label),
     universe AS (
-        SELECT DISTINCT run_label, model, label, code FROM mentions JOIN codes USING (run_label, label))"""
+        SELECT DISTINCT run_label, model, label, code
+        FROM mentions JOIN codes USING (run_label, label))"""
 
 
 def normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +119,7 @@ CONFUSION_MATRIX_SQL = f"""
 
 
 def confusion_highlights(spark: SparkSession, folder: str) -> DataFrame:
-    """The occupied cells of every model's confusion matrix, flagging those above half its largest."""
+    """The occupied cells of every confusion matrix, flagging those above half its largest."""
     return confusion.confusion_highlights(_cells(spark, folder))
 
 

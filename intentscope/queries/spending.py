@@ -85,7 +85,8 @@ PRICE_HISTORY_SQL = f"""
     WITH {EVENTS},
     steps AS (
         SELECT model, ts, request_id, seq, round(prompt_rate / 1e9, 6) AS p,
-               round(completion_rate / 1e9, 6) AS c, [p, c] IS DISTINCT FROM lag([p, c]) OVER w AS new
+               round(completion_rate / 1e9, 6) AS c,
+               [p, c] IS DISTINCT FROM lag([p, c]) OVER w AS new
         FROM calls JOIN requests USING (request_id)
         WHERE model IS NOT NULL AND prompt_price_unit > 0 AND prompt_unit_price > 0
               AND completion_price_unit > 0 AND completion_unit_price > 0
@@ -119,7 +120,7 @@ COST_ACCURACY_FRONTIER_SQL = f"""
 
 
 def cost_by_intent(spark: SparkSession, folder: str) -> DataFrame:
-    """Spending by run, model and true intent, with subtotals and the money lost on wrong answers."""
+    """Spending by run, model and true intent, with subtotals and the cost of wrong answers."""
     return spending.cost_by_intent(costed_predictions(Tables(spark, folder)))
 
 
@@ -134,7 +135,7 @@ COST_BY_INTENT_SQL = f"""
 
 
 def run_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The bill for classifying the whole current dataset with each model, learnt from earlier runs."""
+    """The bill for classifying the whole dataset with each model, learnt from earlier runs."""
     tables = Tables(spark, folder)
     return spending.run_cost_forecast(
         costed_predictions(tables), clean_examples(tables["examples"]), tables.models()
@@ -150,7 +151,8 @@ RUN_COST_FORECAST_SQL = f"""
         FROM costed WHERE prompt_tokens > 0 GROUP BY model)
     SELECT model, coalesce(n_train, 0) AS n_train, count(text) AS n_planned,
            sum(coalesce(base + slope * length(text), 0 * base)) AS forecast_usd
-    FROM eval_models LEFT JOIN fits USING (model) LEFT JOIN clean ON length(text) <= 200 GROUP BY ALL"""
+    FROM eval_models LEFT JOIN fits USING (model) LEFT JOIN clean ON length(text) <= 200
+    GROUP BY ALL"""
 
 
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +169,8 @@ def response_timing(spark: SparkSession, folder: str) -> DataFrame:
 RESPONSE_TIMING_SQL = f"""
     WITH {OUTCOMES},
     waits AS (
-        SELECT run_label, model, latency_sec, (epoch_us(finish_ts) - epoch_us(sent_at)) / 1e6 AS wait,
+        SELECT run_label, model, latency_sec,
+               (epoch_us(finish_ts) - epoch_us(sent_at)) / 1e6 AS wait,
                (epoch_us(first_message) - epoch_us(sent_at)) / 1e6 AS first_words
         FROM outcomes JOIN costs USING (request_id) LEFT JOIN (
             SELECT request_id, arg_min(ts, seq) AS first_message FROM log_events

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from stored logs in several micro-batches. Each returns its final table."""
+"""The streaming jobs, backfilled from stored logs in micro-batches, and their final tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +55,8 @@ def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_EVENT_INGEST_SQL = f"""
     WITH {EVENTS}
-    SELECT if(e.ts IS NULL, 'quarantine', 'events') AS target, make_timestamp(epoch_us(l.ts))::DATE AS day,
+    SELECT if(e.ts IS NULL, 'quarantine', 'events') AS target,
+           make_timestamp(epoch_us(l.ts))::DATE AS day,
            event, count(*) AS n_lines, count(DISTINCT request_id) AS n_requests
     FROM log l LEFT JOIN log_events e USING (request_id, seq)
     WHERE starts_with(line, 'data: ') GROUP BY ALL"""
@@ -71,10 +72,12 @@ def stream_spend_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_SPEND_WINDOWS_SQL = f"""
     WITH {EVENTS}
-    SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS window_start, model, count(*) AS calls,
+    SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS window_start, model,
+           count(*) AS calls,
            sum(b.prompt_tokens)::BIGINT AS prompt_tokens,
            sum(b.completion_tokens)::BIGINT AS completion_tokens,
-           sum(b.prompt_tokens * prompt_rate + b.completion_tokens * completion_rate) / 1e15 AS cost_usd
+           sum(b.prompt_tokens * prompt_rate + b.completion_tokens * completion_rate) / 1e15
+               AS cost_usd
     FROM billed b LEFT JOIN requests USING (request_id) GROUP BY 1, 2"""
 
 
@@ -108,7 +111,8 @@ def stream_deadline_misses(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_DEADLINE_MISSES_SQL = f"""
     WITH {EVENTS}
     SELECT request_id, run_label, model, deadline
-    FROM (SELECT *, sent_at + to_seconds(if(stage = 'gen_dataset', 90, 60)) AS deadline FROM requests) r
+    FROM (SELECT *, sent_at + to_seconds(if(stage = 'gen_dataset', 90, 60)) AS deadline
+          FROM requests) r
     WHERE http_status < 400 AND NOT EXISTS (
         SELECT 1 FROM log_events e
         WHERE e.request_id = r.request_id AND event = 'workflow_finished'
@@ -140,5 +144,6 @@ def stream_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_DATASET_FILES_SQL = f"""
     SELECT intent_type, coalesce(code, {CATCH_ALL_CODE}) AS code, count(*) AS n_examples,
            count(DISTINCT path) AS n_files, max(modified_at) AS last_modified
-    FROM ({READ_DATASET_SQL}) JOIN dataset_files USING (path) LEFT JOIN intents ON intent = intent_type
+    FROM ({READ_DATASET_SQL}) JOIN dataset_files USING (path)
+    LEFT JOIN intents ON intent = intent_type
     GROUP BY intent_type, code"""

@@ -69,7 +69,8 @@ def ranking(rows: str) -> str:
     return f"""(
         SELECT run_label, model,
                row_number() OVER (
-                   PARTITION BY run_label ORDER BY sum(tp) / sum(tp + fn) DESC, model)::INT AS place,
+                   PARTITION BY run_label ORDER BY sum(tp) / sum(tp + fn) DESC, model)::INT
+                       AS place,
                sum(tp + fn)::BIGINT AS n, count(*) AS n_labels, sum(tp) / sum(tp + fn) AS accuracy,
                avg(precision) AS precision, avg(recall) AS recall, avg(f1) AS f1
         FROM {class_scores(rows)} GROUP BY run_label, model)"""
@@ -130,8 +131,10 @@ EVENTS = f"""
     log_events AS MATERIALIZED (
         SELECT request_id, seq, ts, {string_member("payload", "event")} AS event,
                {string_member("data", "node_type")} AS node_type,
-               {string_member("outputs", "answer")} AS answer, {member("outputs", "usage")} AS usage,
-               min(seq) FILTER (event = 'workflow_finished') OVER (PARTITION BY request_id) AS finish
+               {string_member("outputs", "answer")} AS answer,
+               {member("outputs", "usage")} AS usage,
+               min(seq) FILTER (event = 'workflow_finished')
+                   OVER (PARTITION BY request_id) AS finish
         FROM payloads WHERE json_type(payload) = 'OBJECT'),
     billed AS (
         SELECT request_id, seq, ts, finish,
@@ -191,7 +194,8 @@ SENTENCES = f"""{ANSWERS},
         SELECT *, CASE
             WHEN document IS NULL THEN body
             WHEN len([i FOR i IN items
-                      IF json_type(i) != 'OBJECT' OR json_type({member("i", "text")}) != 'VARCHAR']) = 0
+                      IF json_type(i) != 'OBJECT'
+                          OR json_type({member("i", "text")}) != 'VARCHAR']) = 0
             THEN coalesce(array_to_string(
                 [coalesce({string_member("i", "text")}, '') FOR i IN items], chr(10)), '')
             END AS content
@@ -199,13 +203,15 @@ SENTENCES = f"""{ANSWERS},
     inner_documents AS MATERIALIZED (SELECT *, {strict_json("content")} AS encoded FROM contents),
     written AS (
         SELECT *,
-               [{{'intent_type': {string_member("i", "intent")}, 'text': {string_member("i", "text")}}}
+               [{{'intent_type': {string_member("i", "intent")},
+               'text': {string_member("i", "text")}}}
                 FOR i IN {_items("encoded")}] AS objects,
                [{stripped("s")} FOR s IN regexp_split_to_array(content, '{LINE_BREAK}')] AS lines,
                if(len(objects) > 0
                   AND len([o FOR o IN objects IF o.intent_type IS NULL OR o.text IS NULL]) = 0,
                   objects,
-                  [{{'intent_type': intent_type, 'text': s}} FOR s IN lines IF s != '']) AS sentences
+                  [{{'intent_type': intent_type, 'text': s}} FOR s IN lines IF s != ''])
+                      AS sentences
         FROM inner_documents)"""
 
 _FEMTO = "1000000000000000::HUGEINT"
@@ -236,7 +242,8 @@ FILES = f"""
     result_rows AS (
         SELECT run_label, model, line_no, model_ord,
                if(len(f) = 4, f[2], NULL) AS text, if(len(f) = 4, f[3], NULL) AS predict_intent,
-               if(len(f) = 4, f[4], NULL) AS groundtruth_intent, if(len(f) = 4, NULL, line) AS bad_line
+               if(len(f) = 4, f[4], NULL) AS groundtruth_intent,
+               if(len(f) = 4, NULL, line) AS bad_line
         FROM (SELECT *, string_split(line, ',') AS f FROM result_lines)
         WHERE line_no > 1 AND line != ''),
     file_scores AS {ranking(labelled("result_rows WHERE bad_line IS NULL"))},
@@ -254,4 +261,5 @@ FILES = f"""
         WHERE pos > opened AND NOT marker AND regexp_full_match(number, '{NUMBER}')
               AND isfinite(value)),
     stated AS (
-        SELECT run_label, model, metric, arg_max(value, pos) AS value FROM metric_lines GROUP BY ALL)"""
+        SELECT run_label, model, metric, arg_max(value, pos) AS value FROM metric_lines
+        GROUP BY ALL)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.functions.money import MONEY
@@ -21,6 +21,8 @@ COST_TOLERANCE_USD = "0.000001"
 # The line that opens the summary, normally "===== aggregate =====".
 _MARKER = r"(?is)\A=.*aggregate"
 _WHOLE_NUMBER = r"\A\s*[+-]?[0-9]+\s*\z"
+# A call line has ten fields; these are the places of its two token counts and its two costs.
+_CALL_FIELDS, _TOKEN_FIELDS, _COST_FIELDS = 10, (1, 5), (4, 8)
 _AUDITED_METRICS = ("total_prompt_tokens", "total_completion_tokens", "total_cost_usd")
 
 
@@ -56,9 +58,8 @@ def audit_cost_files(lines: DataFrame) -> DataFrame:
     in_summary = (
         "coalesce(first_line >= min(marker_no) OVER (PARTITION BY run_label, model), false)"
     )
-    files = _sections(lines).selectExpr(
-        "*", f"{in_summary} AS in_summary"
-    ).groupBy(*RUN_AND_MODEL).agg(
+    sections = _sections(lines).withColumn("in_summary", F.expr(in_summary))
+    files = sections.groupBy(*RUN_AND_MODEL).agg(
         *exprs(
             "coalesce(sum(calls) FILTER (WHERE NOT in_summary), 0) AS calls",
             "coalesce(sum(tokens) FILTER (WHERE NOT in_summary), 0) AS line_tokens",
@@ -67,9 +68,8 @@ def audit_cost_files(lines: DataFrame) -> DataFrame:
         )
     )
     costs_agree = f"abs(line_cost - try_cast(total_cost_usd AS {MONEY})) <= {COST_TOLERANCE_USD}"
-    return files.withColumn(
-        "stated_tokens", F.expr("total_prompt_tokens + total_completion_tokens")
-    ).selectExpr(
+    stated_tokens = F.expr("total_prompt_tokens + total_completion_tokens")
+    return files.withColumn("stated_tokens", stated_tokens).selectExpr(
         *RUN_AND_MODEL,
         "calls",
         "line_tokens",
@@ -100,22 +100,12 @@ def _sections(lines: DataFrame) -> DataFrame:
     A file is cut into blocks of lines and each block at its own first marker, so that no task has
     to see a whole file.
     """
-    fields = F.col("fields")
-    is_call = F.size(fields) == 10
-    for tokens, cost in ((1, 4), (5, 8)):
-        is_call &= F.get(fields, tokens).rlike(_WHOLE_NUMBER) & to_number(
-            F.get(fields, cost)
-        ).isNotNull()
-    call = F.expr(
-        f"""struct(try_cast(get(fields, 1) AS bigint) + try_cast(get(fields, 5) AS bigint) AS tokens,
-                   try_cast(get(fields, 4) AS {MONEY}) + try_cast(get(fields, 8) AS {MONEY}) AS cost)"""
-    )
     read = _interpret(lines).withColumn("fields", F.split(strip("line"), ",")).select(
         *RUN_AND_MODEL,
         F.shiftright("line_no", 16).alias("block"),
         "line_no",
         "marker_no",
-        F.when(is_call, call).alias("call"),
+        _call_totals(F.col("fields")).alias("call"),
         F.expr("if(marker_no IS NULL AND value IS NOT NULL, metric, NULL) AS metric"),
         "value",
     )
@@ -135,3 +125,14 @@ def _sections(lines: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _call_totals(fields: Column) -> Column:
+    """The ``tokens`` and ``cost`` of a call line, or null for any other line."""
+    is_call, tokens, cost = F.size(fields) == _CALL_FIELDS, F.lit(0), F.lit(0)
+    for token_field, cost_field in zip(_TOKEN_FIELDS, _COST_FIELDS):
+        count, amount = F.get(fields, token_field), F.get(fields, cost_field)
+        is_call &= count.rlike(_WHOLE_NUMBER) & to_number(amount).isNotNull()
+        tokens += count.try_cast("bigint")
+        cost += amount.try_cast(MONEY)
+    return F.when(is_call, F.struct(tokens.alias("tokens"), cost.alias("cost")))

@@ -1,4 +1,4 @@
-"""The labelled dataset as CSV files: ``<root>/<intent code>/<name>.csv``, headed ``intent_type,text``."""
+"""The labelled dataset as ``<root>/<intent code>/<name>.csv``, headed ``intent_type,text``."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD})(?:,({_FIELD}))?(?:,{_FIELD})*+(?:\n|\z
 
 
 def dataset_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of the CSV files in a tree; none if it is missing."""
+    """``path``, ``modified_at`` and ``content`` of the CSV files in a tree, if it exists."""
     if not Location(spark, root).exists():
         return no_rows(spark, SCHEMAS["dataset_files"])
     return _as_files(spark.read.text(root, **_TREE_OPTIONS), root)

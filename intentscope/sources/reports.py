@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.functions.text import round_significant
-from intentscope.session import task_count
+from intentscope.session import materialize, task_count
+from intentscope.sources.folders import Location
 from intentscope.sources.partitions import replace_partitions, vacating
 
 
@@ -18,26 +19,33 @@ def with_significant_digits(report: DataFrame, digits: int) -> DataFrame:
     return report.withColumns({name: round_significant(F.col(name), digits) for name in numbers})
 
 
-def write_report(
-    report: DataFrame, path: str, order: Sequence[Column | str], runs: DataFrame | None = None
-) -> None:
-    """Write a table with a few rows per model as one ordered CSV file per run.
-
-    It replaces the files of the runs that it holds, and of those in ``runs``.
-    """
-    if runs is not None:
-        report = vacating(report, path, runs, "csv")
+def write_report(report: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write a table with a few rows per model as one ordered CSV file per run, replacing it."""
     by_run = report.repartition(task_count(report.sparkSession), "run_label")
     replace_partitions(by_run.sortWithinPartitions("run_label", *order), path, ["run_label"], "csv")
 
 
-def write_details(details: DataFrame, path: str, part: Column, runs: DataFrame) -> None:
-    """As `write_report`, for a table of any size: Parquet, one file per run and value of ``part``.
+class ReportFolder:
+    """The tables of one report. Writing a table replaces all ``runs`` in it, even with nothing."""
+
+    def __init__(self, path: str, runs: DataFrame) -> None:
+        self.path = path
+        self.spark = runs.sparkSession
+        self._reruns = materialize(runs) if Location(self.spark, path).exists() else None
+
+    def write_summary(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
+        path = f"{self.path}/{name}"
+        write_report(self._replacing(rows, path, "csv"), path, order)
+
+    def write_details(self, name: str, rows: DataFrame, part: str) -> None:
+        """Write a table of any size as Parquet, shared out by run and the SQL expression ``part``.
+
+        Making a file costs more than filling a small one, so even few rows get all the cores.
+        """
+        path = f"{self.path}/{name}"
+        rows = self._replacing(rows, path, "parquet")
+        shared_out = rows.repartition(task_count(self.spark), "run_label", F.expr(part))
+        replace_partitions(shared_out, path, ["run_label"])
 
-    Making a file costs more than filling a small one, so the work is shared among all cores even
-    when there are few rows.
-    """
-    by_file = vacating(details, path, runs).repartition(
-        task_count(details.sparkSession), "run_label", part
-    )
-    replace_partitions(by_file, path, ["run_label"])
+    def _replacing(self, rows: DataFrame, path: str, file_format: str) -> DataFrame:
+        return rows if self._reruns is None else vacating(rows, path, self._reruns, file_format)

@@ -55,7 +55,7 @@ class ResultStore:
         }
 
     def write_predictions(self, predictions: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store predictions. The runs and models in ``replacing`` are replaced even without rows."""
+        """Store predictions. Runs and models in ``replacing`` are replaced even without rows."""
         self._write("predictions", predictions, replacing)
 
     def write_costs(self, costs: DataFrame, summary: DataFrame) -> None:

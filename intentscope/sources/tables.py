@@ -64,13 +64,12 @@ class Tables:
         return self.spread(name, self.scan(name))
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out the rows of a table that is costly to parse but too small to occupy all cores."""
+        """Share out a table that is costly to parse but too small to occupy all cores."""
+        if name not in _PARSED_TABLES:
+            return rows
         tasks = task_count(self.spark)
-        if name in _PARSED_TABLES and Location(
-            self.spark, self.path(name)
-        ).size() < tasks * _SMALLEST_SPLIT:
-            return rows.repartition(tasks, *_PARSED_TABLES[name])
-        return rows
+        is_small = Location(self.spark, self.path(name)).size() < tasks * _SMALLEST_SPLIT
+        return rows.repartition(tasks, *_PARSED_TABLES[name]) if is_small else rows
 
     def taxonomy(self) -> Taxonomy:
         return Taxonomy.from_table(self.scan("intents"))

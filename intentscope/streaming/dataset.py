@@ -1,6 +1,7 @@
 """Picking up dataset files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intentscope.config import Taxonomy
 from intentscope.functions.values import exprs
@@ -15,7 +16,9 @@ class DatasetLoader(StreamJob):
         super().__init__(spark, folder)
         self.examples = ExampleStore(spark, f"{self.folder}/examples", taxonomy)
         self._counts = self.table(
-            "counts", "intent_type string, code string, n_examples bigint, n_files bigint, last_modified timestamp"
+            "counts",
+            "intent_type string, code string, n_examples bigint, n_files bigint, "
+            "last_modified timestamp",
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -23,22 +26,19 @@ class DatasetLoader(StreamJob):
         # the batch numbers of the stream.
         self.examples.deliver(rows)
         for delivery in sorted(set(self.examples.table.batches()) - set(self._counts.batches())):
-            files = self.examples.table.read_batch(delivery).groupBy(
-                "intent_type", "code", "source"
-            ).agg(
-                *exprs(
-                    "count(*) AS n_examples", "1L AS n_files", "max(modified_at) AS last_modified"
-                )
-            )
-            counts = files.drop("source").unionByName(self._counts.read_batch(delivery - 1))
-            totals = counts.groupBy("intent_type", "code").agg(
-                *exprs(
-                    "sum(n_examples) AS n_examples",
-                    "sum(n_files) AS n_files",
-                    "max(last_modified) AS last_modified",
-                )
-            )
-            self._counts.append(totals, delivery)
+            self._counts.append(self._counts_after(delivery), delivery)
 
     def counts(self) -> DataFrame:
         return self._counts.read_last_batch()
+
+    def _counts_after(self, delivery: int) -> DataFrame:
+        label = ["intent_type", "code"]
+        files = self.examples.table.read_batch(delivery).groupBy(*label, "source").agg(
+            *exprs("count(*) AS n_examples", "1L AS n_files", "max(modified_at) AS last_modified")
+        )
+        counts = files.drop("source").unionByName(self._counts.read_batch(delivery - 1))
+        return counts.groupBy(*label).agg(
+            F.sum("n_examples").alias("n_examples"),
+            F.sum("n_files").alias("n_files"),
+            F.max("last_modified").alias("last_modified"),
+        )

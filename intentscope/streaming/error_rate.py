@@ -33,7 +33,8 @@ class ErrorRateMonitor(StreamJob):
         self.length, self.slide, self.max_lateness = length, slide, max_lateness
         self.windows = self.table(
             "windows",
-            "window_start timestamp, model string, n bigint, failed bigint, throttled bigint, error_rate double",
+            "window_start timestamp, model string, n bigint, failed bigint, throttled bigint, "
+            "error_rate double",
             key=["window_start", "model"],
         )
 

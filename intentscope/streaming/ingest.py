@@ -48,8 +48,7 @@ class EventIngest(StreamJob):
         """Stored lines and their requests per ``target`` table, day and kind of event."""
         events = self.events.read().selectExpr("'events' AS target", "day", "event", "request_id")
         broken = self.quarantine.read().selectExpr("'quarantine' AS target", "day", "request_id")
-        return events.unionByName(broken, allowMissingColumns=True).groupBy(
-            "target", "day", "event"
-        ).agg(
+        stored = events.unionByName(broken, allowMissingColumns=True)
+        return stored.groupBy("target", "day", "event").agg(
             *exprs("count(*) AS n_lines", "count(DISTINCT request_id) AS n_requests")
         )

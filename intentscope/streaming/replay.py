@@ -12,7 +12,7 @@ from intentscope.sources.tables import SCHEMAS, Tables
 def follow_log(
     spark: SparkSession, name: str, folder: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the declared schema of table ``name``."""
+    """The Parquet files that land in ``folder``, as a stream with the schema of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 

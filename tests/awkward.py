@@ -18,6 +18,7 @@ WIDE_SPACE, NO_BREAK, BOM, LINE_SEPARATOR = chr(0x3000), chr(0xA0), chr(0xFEFF),
 
 INTENTS = {"10": "查詢 SINR", "2": 'say "a,b"', "7": "None", "9": "查詢 RSRP", "1": "unused"}
 MODELS = {"m/1: 50%": 40, "big": -3, "Big": 7, "unrouted": 8}
+TEMPLATE = "{{#text#}} 5% {x} {{#other#}} '\\ {{#generate_count#}}{{#intent_type#}}{{#text#}}"
 LABELS = [
     *list(INTENTS.values())[:4] * 4,
     None, "", " ", "NA", " NA ", "none", "null", f"{WIDE_SPACE}查詢 SINR\n", "查詢SINR", "😀", "ｚ",
@@ -32,7 +33,8 @@ ANSWERS = [
     '{"intent": 7}', '{"intent": null}', '{"Intent": "x"}', '{"intent": ["x"]}', "{'intent': 'x'}",
     '{"intent": "x",}', '{"intent": "x"} bye', '{"intent": "x", "intent": "y"}', '{"a": NaN}',
     '{"intent": "x", "intent": 1}', '[7, {"intent": "x"}]', '[{"intent": "x"}, 7]',
-    '["{\\"intent\\": \\"x\\"}"]', '{"text": null}', '{"text": 1, "text": "late"}', '{"text": "42"}',
+    '["{\\"intent\\": \\"x\\"}"]', '{"text": null}', '{"text": 1, "text": "late"}',
+    '{"text": "42"}',
     f'[{{"text": " a{LINE_SEPARATOR}b\\n\\n"}}, {{}}, {{"text": "a"}}]', "one\r\n\r\n two ",
     json.dumps(
         {"text": json.dumps([{"intent": " own ", "text": " kept "}, {"intent": "", "text": ""}])}
@@ -41,7 +43,8 @@ ANSWERS = [
     json.dumps([{}, {"text": json.dumps({"intent": "own", "text": "x"})}]),
 ]
 NOISE = [
-    None, "", "event: ping", "data: ", "data: [DONE]", "data: 42", "data: {}", "data:" + finish()[6:],
+    None, "", "event: ping", "data: ", "data: [DONE]", "data: 42", "data: {}",
+    "data:" + finish()[6:],
     " " + finish(), finish() + " }", finish()[:-1], event("error", message="workflow_finished"),
     'data:  {"event": 7, "data": "x"} ', 'data: {"event": "workflow_finished", "event": "message"}',
     'data: {"event": "workflow\\u005ffinished", "data": []}', finish(None), finish({"intent": "x"}),
@@ -86,7 +89,7 @@ def _route(rule_ord, input_name, comparison, match_value, params) -> dict:
         "served_model": "big",
         "params": params,
         "template_name": f"t{rule_ord}",
-        "template": "{{#text#}} 5% {x} {{#other#}} '\\ {{#generate_count#}}{{#intent_type#}}{{#text#}}",
+        "template": TEMPLATE,
     }
 
 

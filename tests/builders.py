@@ -111,12 +111,10 @@ def frame(spark, schema: str, rows) -> DataFrame:
 
 def labelled(spark, rows) -> DataFrame:
     """Labelled predictions from ``(run_label, model, example_id, truth, prediction)``."""
-    schema = (
-        "run_label string, model string, example_id bigint, groundtruth_intent string, predict_intent string"
-    )
-    return normalize_labels(
-        frame(spark, f"result_id bigint, {schema}", [(n, *row) for n, row in enumerate(rows)])
-    )
+    schema = """
+        result_id bigint, run_label string, model string, example_id bigint,
+        groundtruth_intent string, predict_intent string"""
+    return normalize_labels(frame(spark, schema, [(n, *row) for n, row in enumerate(rows)]))
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

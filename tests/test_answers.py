@@ -68,6 +68,5 @@ def test_sentences(spark):
         '[{"text": "x"}, {"text": null}]': None,
         "42": None,
     }
-    assert dict(
-        with_examples(finished(spark, expected)).select("sent", "examples").collect()
-    ) == expected
+    found = with_examples(finished(spark, expected)).select("sent", "examples")
+    assert dict(found.collect()) == expected

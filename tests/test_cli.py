@@ -16,7 +16,7 @@ def printed_rows(capsys):
     return [dict(zip(header, row)) for row in rows]
 
 
-def test_generate_then_experiment(spark, tmp_path, capsys):
+def test_generate_then_experiment(spark, tmp_path, folder, capsys):
     asking = [
         *SETTINGS,
         "--dataset",
@@ -29,10 +29,12 @@ def test_generate_then_experiment(spark, tmp_path, capsys):
     main(["generate", *asking])
     assert [row["rows_written"] for row in printed_rows(capsys)] == ["5"] * 4
     main(["experiment", *asking, "--output", str(tmp_path / "results")])
-    assert [
-        (row["results"], row["accuracy"]) for row in printed_rows(capsys)
-    ] == [("20", "1.0")] * 2
-    assert (tmp_path / "results/reports/leaderboard/run_label=0.7").is_dir()
+    found = [(row["results"], row["accuracy"]) for row in printed_rows(capsys)]
+    assert found == [("20", "1.0")] * 2
+    assert (tmp_path / "results/reports/intent/leaderboard/run_label=0.7").is_dir()
+    main(["reports", *SETTINGS, "--results", str(tmp_path / "results"), "--output", folder])
+    found = [(row["success_rate"], row["f1"]) for row in printed_rows(capsys)]
+    assert found == [("1.0", "1.0")] * 2
 
 
 def test_reports(spark, tmp_path, folder, capsys):

@@ -42,16 +42,15 @@ def test_quantiles_are_within_a_fifth_of_a_percent_in_rank(spark, tables):
 
 def test_distinct_texts_are_within_five_percent(spark, tables):
     exact = connect(tables).sql(
-        f"""SELECT model, make_timestamp(epoch_us(sent_at))::DATE AS day, count(*), count(DISTINCT text)
+        f"""SELECT model, make_timestamp(epoch_us(sent_at))::DATE AS day,
+                   count(*), count(DISTINCT text)
             FROM requests WHERE {IS_CLASSIFICATION} AND model IS NOT NULL AND text IS NOT NULL
             GROUP BY model, ROLLUP (day)"""
     )
-    assert {
-        row[:2]: row[2:] for row in spending.approx_distinct_texts(spark, tables).collect()
-    } == {
-        (model, day): (
-            n, pytest.approx(distinct, rel=0.05)
-        ) for model, day, n, distinct in exact.fetchall()
+    found = spending.approx_distinct_texts(spark, tables).collect()
+    assert {row[:2]: row[2:] for row in found} == {
+        (model, day): (n, pytest.approx(distinct, rel=0.05))
+        for model, day, n, distinct in exact.fetchall()
     }
 
 

@@ -26,9 +26,8 @@ def test_rows_are_numbered_across_slices(unmerged):
         for value in random.sample(range(10**6), 2000)
     ]
     values = frame(unmerged, "g string, v int", rows)
-    assert sorted_slices(
-        values, ["g", "v"]
-    ).where("g = 'hot'").select("slice").distinct().count() > 4
+    hot = sorted_slices(values, ["g", "v"]).where("g = 'hot'")
+    assert hot.select("slice").distinct().count() > 4
     numbered = number_rows(values, ["g"], ["v"], "n").collect()
     for group in ("hot", "cold", None):
         expected = sorted(value for name, value in rows if name == group)
@@ -70,9 +69,8 @@ def test_percentiles_are_exact(spark):
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -1)]
     members = {}
-    for node, component in connected_components(
-        frame(spark, "source int, target int", links)
-    ).collect():
+    found = connected_components(frame(spark, "source int, target int", links))
+    for node, component in found.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [
         [-1], list(range(151)), list(range(1000, 1100))

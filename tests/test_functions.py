@@ -133,9 +133,8 @@ def pick(value, shape):
 def test_json_validity_agrees_with_python(spark):
     documents = made_up_documents()
     found = evaluate(spark, documents, is_json)
-    assert [
-        text for text, valid in zip(documents, found) if valid != (load(text) is not INVALID)
-    ] == []
+    for text, valid in zip(documents, found):
+        assert valid == (load(text) is not INVALID), text
 
 
 def test_json_fields_agree_with_python(spark):
@@ -159,8 +158,7 @@ def test_arrays_of_objects_tell_absent_from_mistyped(spark):
         if not all(isinstance(item, dict) for item in items):
             assert found is None or None in found, text
             continue
-        assert [item["a"] for item in found] == [
-            pick(item.get("a"), STRING) for item in items
-        ], text
+        strings = [pick(item.get("a"), STRING) for item in items]
+        assert [item["a"] for item in found] == strings, text
         present = [item["a"] is not None or bool(item["mistyped"]) for item in found]
         assert present == ["a" in item for item in items], text

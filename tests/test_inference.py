@@ -41,9 +41,10 @@ def test_failures_become_rows_and_reading_asks_nobody_again(spark, folder, tmp_p
         log = run_inference(
             table(spark, "requests", sent), ROUTES, LiveModel(model, 3), folder, waves=2
         )
-        assert [
+        found = [
             row[1:] for row in rows_of(inference_summary(log), "request_id", "status", "n_lines")
-        ] == [
+        ]
+        assert found == [
             ("answered", 2),
             ("transport_error", 0),
             ("transport_error", 0),

@@ -1,6 +1,5 @@
 """The fitted models and estimates, against brute force and on held-out data."""
 
-import math
 from collections import Counter, defaultdict
 from random import Random
 
@@ -72,14 +71,11 @@ def consensus_by_brute_force(run):
     others = max(len({said for *_, said in rows}), 2) - 1
     trust = {model: 0.8 for model, *_ in rows}
     for _ in range(10):
-        weight = {
-            (example, label): math.prod(
-                trust[model] if said == label else (
-                    1 - trust[model]
-                ) / others for model, e, said in rows if e == example
-            )
-            for _, example, label in rows
-        }
+        weight = {(example, said): 1.0 for _, example, said in rows}
+        for model, example, said in rows:
+            for label in {label for e, label in weight if e == example}:
+                likelihood = trust[model] if said == label else (1 - trust[model]) / others
+                weight[example, label] *= likelihood
         chance = {
             key: w / sum(v for k, v in weight.items() if k[0] == key[0])
             for key, w in weight.items()
@@ -119,9 +115,8 @@ def resampled_scores(pairs, random):
     drawn = random.choices(pairs, k=len(pairs))
     hits = Counter(truth for truth, said in drawn if truth == said)
     mentions = Counter(label for pair in drawn for label in pair)
-    return hits.total() / len(drawn), sum(
-        2 * hits[label] / n for label, n in mentions.items()
-    ) / len(mentions)
+    f1 = sum(2 * hits[label] / n for label, n in mentions.items()) / len(mentions)
+    return hits.total() / len(drawn), f1
 
 
 @pytest.mark.parametrize("cells_per_shard", [2000, 3])
@@ -149,9 +144,8 @@ def test_the_baseline_is_accurate_on_held_out_examples(spark, sample_tables, fol
     rows = found.join(clean.select("example_id", "text"), "example_id").collect()
     accuracy = np.mean([row.predicted == row.intent_type for row in rows])
     assert 0.75 < accuracy < 0.98
-    assert float(
-        spark.read.csv(f"{folder}/scores", header=True).first().accuracy
-    ) == pytest.approx(accuracy)
+    reported = spark.read.csv(f"{folder}/scores", header=True).first()
+    assert float(reported.accuracy) == pytest.approx(accuracy)
     texts = {(row.text, row.fold, row.predicted) for row in rows}
     assert len(texts) == len({row.text for row in rows})
     sizes = Counter(fold for _, fold, _ in texts)
@@ -165,9 +159,8 @@ def test_the_baseline_cannot_learn_random_labels(spark):
         for _ in range(200)
     ]
     thrice = frame(spark, EXAMPLES, [(n, *row) for n, row in enumerate(rows * 3)])
-    assert baseline_predictions(thrice, TAXONOMY).where(
-        "predicted = intent_type"
-    ).count() < 0.4 * 600
+    right = baseline_predictions(thrice, TAXONOMY).where("predicted = intent_type")
+    assert right.count() < 0.4 * 600
 
 
 def test_the_baseline_copes_with_a_single_example(spark):
@@ -186,16 +179,16 @@ def test_the_router_pays_for_the_dear_model_only_where_it_helps(spark):
     ]
     costed = frame(
         spark,
-        "text string, truth string, model string, correct boolean, prompt_tokens int, cost_usd double",
+        "text string, truth string, model string, correct boolean, prompt_tokens int, "
+        "cost_usd double",
         history,
     )
     models = ModelList.of(["dear", "cheap", "untried"])
     unseen = frame(spark, "text string", [("請查詢耗電量",), ("請調整天線傾角",)])
     routed = route_sentences(unseen, costed, models, TAXONOMY)
     assert rows_of(routed, "likely_intent", "model") == [("A", "cheap"), ("B", "dear")]
-    assert rows_of(
-        evaluate_router(costed, models, TAXONOMY), "policy", "accuracy", "avg_cost_usd"
-    ) == [
+    found = rows_of(evaluate_router(costed, models, TAXONOMY), "policy", "accuracy", "avg_cost_usd")
+    assert found == [
         ("always cheap", 0.5, pytest.approx(0.001)),
         ("always dear", 1, pytest.approx(0.1)),
         ("router", 1, pytest.approx(0.0505)),
@@ -211,9 +204,8 @@ def test_themes_follow_the_wording_and_not_the_courtesies(spark):
         for n in range(10)
     ]
     schema = "text string, truth string, prediction string, correct boolean"
-    themes = error_themes(
-        frame(spark, schema, [*rows, ("right", "A", "A", True)]), themes=3
-    ).collect()
+    predictions = frame(spark, schema, [*rows, ("right", "A", "A", True)])
+    themes = error_themes(predictions, themes=3).collect()
     assert {theme.top_truth: theme.phrases[0] for theme in themes} == wordings
     assert [(theme.theme, theme.misses, theme.top_confusion_share) for theme in themes] == [
         (n, 30, 1) for n in (1, 2, 3)

@@ -11,7 +11,7 @@ from intentscope.operators.responders import LiveModel
 from intentscope.plans import experiment, generation
 from intentscope.plans.current_results import CurrentResults, attempted_results
 from intentscope.plans.live import live_run
-from intentscope.plans.reports import run_reports
+from intentscope.plans.reports import StoreReports, run_reports
 from intentscope.plans.resume import pending_evaluations, pending_generations
 from intentscope.session import materialize
 from intentscope.sources.dataset import read_dataset
@@ -91,29 +91,29 @@ def test_a_restarted_experiment_takes_up_where_it_stopped(
         )
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(experiment, "report_scores", stop)
+        patch.setattr(StoreReports, "intent_report", stop)
         run()
     monkeypatch.setattr(experiment, "verify_models", stop)
-    monkeypatch.setattr(experiment, "report_costs", stop)
-    assert rows_of(
-        run(),
-        "model",
-        "place",
-        "attempted",
-        "results",
-        "accuracy",
-        "total_cost_usd",
-        "success_rate",
-    ) == [
+    monkeypatch.setattr(StoreReports, "cost_report", stop)
+    columns = ["model", "place", "attempted", "results", "accuracy"]
+    assert rows_of(run(), *columns, "total_cost_usd", "success_rate") == [
         ("m1", 1, 3, 2, 0.5, 0.0007, 0.6667),
         ("m2", 2, 3, 2, 0.5, 0.0007, 0.6667),
     ]
     assert len(model.calls()) == 4
     assert ('A, "quoted"\nand broken',) in rows_of(ResultStore(spark, folder).predictions(), "text")
-    assert [
-        row["model"] for row in report_rows(f"{folder}/reports", "cost_summary", "0.90")
-    ] == models.names
-    assert spark.read.parquet(f"{folder}/reports/confusion").count() == 2 * 4
+    found = [row["model"] for row in report_rows(f"{folder}/reports", "cost/summary", "0.90")]
+    assert found == models.names
+    assert spark.read.parquet(f"{folder}/reports/intent/confusion").count() == 2 * 4
+
+
+def test_a_grown_dataset_costs_only_its_new_examples(examples, folder, tmp_path):
+    model = RecordingModel(tmp_path, parrot)
+    for dataset, size in [(examples.where("example_id = 1"), 1), (examples, 2)]:
+        result = experiment.run_experiment(
+            dataset, "0.9", ModelList.of(["m1"]), TAXONOMY, ROUTES, LiveModel(model, 2), folder
+        )
+        assert (result.first().results, len(model.calls())) == (size, size)
 
 
 def test_a_live_run_sends_both_kinds_of_request(spark, examples, folder):
@@ -149,28 +149,34 @@ def test_reports_are_kept_apart_by_run(spark, folder, tmp_path):
         },
     )
     result = run_reports(spark, MODELS, TAXONOMY, root, folder)
-    assert rows_of(
+    found = rows_of(
         result, "run_label", "model", "has_costs", "has_scores", "total_cost_usd", "place"
-    ) == [
+    )
+    assert found == [
         ("0.9", "m1", True, True, 0.123457, 2),
         ("0.9", "m2", False, True, None, 1),
         ("0.90", "m1", False, True, None, 1),
         ("0.90", "m2", True, False, None, None),
     ]
-    board = [(row["model"], row["accuracy"]) for row in report_rows(folder, "leaderboard", "0.9")]
+    board = [
+        (row["model"], row["accuracy"]) for row in report_rows(folder, "intent/leaderboard", "0.9")
+    ]
     assert board == [("m2", "1.0"), ("m1", str(1 / 3))]
 
     def quarantined():
-        return rows_of(spark.read.parquet(f"{folder}/quarantine").dropna(), "path", "line_no")
+        return rows_of(
+            spark.read.parquet(f"{folder}/intent/quarantine").dropna(), "path", "line_no"
+        )
 
     assert quarantined() == [("0.9/m1/result.csv", 5), ("0.90/m1/result.csv", 3)]
 
-    other_run = set(Path(folder).glob("*/run_label=0.90/*"))
+    other_run = set(Path(folder).glob("*/*/run_label=0.90/*"))
     write_files(tmp_path / "runs", {"0.9/m1/result.csv": HEADER + "m1,repaired,A,A"})
     assert run_reports(spark, MODELS, TAXONOMY, root, folder, ["0.9"]).count() == 2
-    assert [row["model"] for row in report_rows(folder, "leaderboard", "0.9")] == ["m1", "m2"]
+    found = [row["model"] for row in report_rows(folder, "intent/leaderboard", "0.9")]
+    assert found == ["m1", "m2"]
     assert quarantined() == [("0.90/m1/result.csv", 3)]
-    assert set(Path(folder).glob("*/run_label=0.90/*")) == other_run
+    assert set(Path(folder).glob("*/*/run_label=0.90/*")) == other_run != set()
 
 
 def test_no_files_give_an_empty_report_with_all_columns(spark, folder, tmp_path):
@@ -192,9 +198,10 @@ def test_days_merge_in_any_order_and_any_number_of_times(spark, folder):
     current = CurrentResults(spark, folder)
     for day in ("2030-01-02", "2030-01-01", "2030-01-01"):
         current.merge(attempts.where(f"day = '{day}'"))
-    assert rows_of(
+    found = rows_of(
         current.read(), "example_id", "request_id", "status", "predict_intent", "attempts"
-    ) == [
+    )
+    assert found == [
         (1, 3, "transport_error", None, 3),
         (2, 4, "finished", "B", 1),
     ]

@@ -30,9 +30,10 @@ def test_lookups_compare_exact_text(spark):
     examples = frame(
         spark, "code string, intent_type string", [("1", "A"), ("01", "A"), ("5", None), ("2", "b")]
     )
-    assert rows_of(
+    found = rows_of(
         lookup_labels(examples, TAXONOMY), "code", "code_intent", "intent_code", "misfiled"
-    ) == [
+    )
+    assert found == [
         ("01", "None", "1", True),
         ("1", "A", "1", False),
         ("2", "B", "5", True),
@@ -67,9 +68,8 @@ def test_limits_count_code_points(spark):
         request(2, text="字" * 201, stage=None, model="m" * 49),
         request(3, stage=""),
     ]
-    assert rows_of(
-        validate_requests(table(spark, "requests", requests)), "request_id", "valid", "violations"
-    ) == [
+    found = validate_requests(table(spark, "requests", requests))
+    assert rows_of(found, "request_id", "valid", "violations") == [
         (1, True, []),
         (2, False, ["stage_missing", "text_too_long", "model_too_long"]),
         (3, False, ["stage_missing"]),
@@ -85,9 +85,10 @@ def test_the_lowest_matching_rule_wins(spark):
             request(4, model=None),
         ]
     )
-    assert rows_of(
+    found = rows_of(
         route_requests(requests, ROUTES[::-1]), "request_id", "served_model", "temperature"
-    ) == [
+    )
+    assert found == [
         (1, "m-served", 0.9),
         (2, "writer-1", None),
         (3, None, None),

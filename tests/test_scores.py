@@ -36,9 +36,8 @@ def cells(spark):
 
 
 def test_counts_per_label(cells):
-    assert rows_of(
-        per_class_metrics(cells).where("model = 'first'"), "label", "tp", "fp", "fn"
-    ) == [
+    found = rows_of(per_class_metrics(cells).where("model = 'first'"), "label", "tp", "fp", "fn")
+    assert found == [
         ("A", 2, 0, 1),
         ("B", 1, 1, 1),
         ("C", 0, 0, 1),
@@ -64,9 +63,8 @@ def test_the_matrix_is_dense(cells):
         confusion_matrix(cells, encode_labels(cells, TAXONOMY)).where("model = 'first'").collect()
     )
     assert (len(matrix), sum(cell.n for cell in matrix)) == (36, 8)
-    assert [
-        (cell.truth_code, cell.prediction_code) for cell in matrix if cell.highlight
-    ] == [(1, 1)]
+    found = [(cell.truth_code, cell.prediction_code) for cell in matrix if cell.highlight]
+    assert found == [(1, 1)]
 
 
 def test_a_matrix_of_many_stripes_has_each_cell_once(spark):

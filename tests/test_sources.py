@@ -48,7 +48,7 @@ def test_a_dataset_tree_reads_like_its_table(spark, tmp_path):
 
 
 def filed_by_model(spark, name):
-    """A slash in a model's name puts its file a folder too deep, where a tree reader must not look."""
+    """A slash in a model's name puts its file too deep for a tree reader to take it."""
     return table(spark, name, [row for row in TABLES[name] if "/" not in row["model"]])
 
 

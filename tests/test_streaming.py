@@ -1,4 +1,4 @@
-"""Each streaming job, stopped in the middle of a batch and restarted, ends with the batch result."""
+"""Streaming jobs: stopped in the middle of a batch and restarted, and fed late lines."""
 
 import os
 from dataclasses import dataclass
