@@ -55,15 +55,16 @@ def generation_yield(priced: DataFrame) -> DataFrame:
     asked = (
         rf"if({finished} AND generate_count RLIKE r'\A[0-9]{{1,9}}\z', bigint(generate_count), 0)"
     )
-    # A request's own figures are counted on the row of its first sentence, or on its only row.
-    sentences = with_examples(priced).selectExpr(
+    requests = with_examples(priced).selectExpr(
         "intent_type",
         f"{finished} AS finished",
         f"{asked} AS asked",
         "coalesce(array_size(examples), 0) AS received",
         "prompt_cost_usd + completion_cost_usd AS cost",
-        "posexplode_outer(examples.text) AS (pos, text)",
+        "examples.text AS texts",
     )
+    # A request's own figures are counted on the row of its first sentence, or on its only row.
+    sentences = requests.selectExpr("* EXCEPT (texts)", "posexplode_outer(texts) AS (pos, text)")
     per_request = {
         "n_requests": "1",
         "finished": "int(finished)",

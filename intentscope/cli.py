@@ -70,7 +70,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _classification_run(spark: SparkSession, args: argparse.Namespace) -> dict:
-    config, responder = args.config, _responder(args)
+    config = args.config
     examples = ExampleStore(spark, f"{args.output}/examples", config.taxonomy)
     examples.deliver(dataset_files(spark, args.dataset))
     return {
@@ -78,7 +78,7 @@ def _classification_run(spark: SparkSession, args: argparse.Namespace) -> dict:
         "run_label": args.run_label or config.run_label,
         "models": config.models,
         "routes": config.routes,
-        "responder": responder,
+        "responder": _responder(args),
         "output": args.output,
         "attempt": args.attempt,
         "waves": args.waves,
@@ -86,8 +86,6 @@ def _classification_run(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _responder(args: argparse.Namespace) -> LiveModel:
-    if not args.config.routes:
-        raise SystemExit("the settings file needs ROUTES and TEMPLATES to send requests")
     return LiveModel(args.ask or HttpWorkflow(args.endpoint, args.token_variable), args.concurrency)
 
 

@@ -145,6 +145,10 @@ class Route:
         return value.contains(self.match_value)
 
 
+# For a service that picks the model and writes the prompt itself: every request goes out as it is.
+PASS_THROUGH = Route(0, "stage", "contains", "", served_model="", template_name="", template="")
+
+
 def routes_from_table(routes: DataFrame) -> list[Route]:
     rules = (row.asDict(recursive=True) for row in _config_rows(routes, "routes"))
     return [Route(**{**rule, "params": rule["params"] or {}}) for rule in rules]
@@ -158,20 +162,20 @@ class Experiment:
     models: ModelList
     run_label: str
     sentence_count: int = SENTENCES_PER_REQUEST
-    routes: Sequence[Route] = ()
+    routes: Sequence[Route] = (PASS_THROUGH,)
 
     @classmethod
     def from_json(cls, text: str) -> Experiment:
-        """Read a settings file; ``examples/experiment.json`` shows its keys."""
+        """Read a settings file like ``examples/experiment.json``. Routes are optional."""
         settings = json.loads(text)
-        templates = settings.get("TEMPLATES", {})
+        routes = [
+            Route(rule_ord=place, template=settings["TEMPLATES"][rule["template_name"]], **rule)
+            for place, rule in enumerate(settings.get("ROUTES", []))
+        ]
         return cls(
             taxonomy=Taxonomy(settings["INTENT_MAP"]),
             models=ModelList.of(settings["MODELS"]),
             run_label=str(settings["TEMP"]),
             sentence_count=int(settings.get("GENERATE_COUNT", SENTENCES_PER_REQUEST)),
-            routes=[
-                Route(rule_ord=place, template=templates[rule["template_name"]], **rule)
-                for place, rule in enumerate(settings.get("ROUTES", []))
-            ],
+            routes=routes or [PASS_THROUGH],
         )

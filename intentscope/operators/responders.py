@@ -77,6 +77,7 @@ class LiveModel:
     ``ask`` takes a call as a dict and yields the lines of its response. If it raises before the
     first line, the call did not connect; an exception's ``status`` is recorded. If it raises later,
     or overruns the call's ``timeout_sec``, the lines so far are kept. No other call is affected.
+    A call that is given up frees its place at once, so ``ask`` should also time out its own reads.
     """
 
     ask: Callable[[Call], Iterable[str]]

@@ -1,6 +1,7 @@
 """A table of the current result per run, model and example, kept up day by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intentscope.functions.values import exprs, utc_date
 from intentscope.operators.answers import with_predictions
@@ -9,6 +10,7 @@ from intentscope.operators.requests import is_generation
 from intentscope.sources.batch_table import BatchTable
 
 _KEY = ["run_label", "model", "example_id"]
+_MOST_RUNS_IN_FILTER = 1_000
 _RESULT = "struct(sent_at, request_id, status, predict_intent)"
 _SCHEMA = """
     run_label string, model string, example_id bigint, request_id bigint, sent_at timestamp,
@@ -41,7 +43,7 @@ class CurrentResults:
         arriving = daily.groupBy(*_KEY).agg(
             *exprs("max(result) AS new", "collect_list(struct(day, n)) AS new_days")
         )
-        stored = self.table.read().selectExpr(
+        stored = self.table.read(_in_runs_of(attempts)).selectExpr(
             *_KEY, f"{_RESULT} AS old", "daily_attempts AS old_days"
         )
         other_days = (
@@ -57,3 +59,11 @@ class CurrentResults:
     def read(self) -> DataFrame:
         attempts = "aggregate(daily_attempts, 0L, (total, d) -> total + d.n) AS attempts"
         return self.table.read().selectExpr("* EXCEPT (daily_attempts)", attempts)
+
+
+def _in_runs_of(attempts: DataFrame) -> Column:
+    """A filter that spares a merge the stored runs that are over."""
+    runs = attempts.select("run_label").distinct().take(_MOST_RUNS_IN_FILTER + 1)
+    if len(runs) > _MOST_RUNS_IN_FILTER:
+        return F.lit(True)
+    return F.col("run_label").isin([run.run_label for run in runs])

@@ -37,7 +37,8 @@ def live_run(
         generation_requests(run, taxonomy, count), allowMissingColumns=True
     )
     log = run_inference(planned, routes, responder, responses, waves)
-    read = with_predictions(with_examples(priced_outcomes(log.requests, log.lines)))
+    predicted = with_predictions(priced_outcomes(log.requests, log.lines)).drop("fenced", "body")
+    read = with_examples(predicted.withColumn("answer", F.when(is_generation(), F.col("answer"))))
     return read.select(
         "request_id",
         "stage",

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.sources.tables import SCHEMAS, Tables
 
+_MOST_ROWS_PER_FILE = 250_000
+
 
 def follow_log(
     spark: SparkSession, name: str, folder: str, files_per_batch: int = 1_000
@@ -22,12 +24,11 @@ def replay_table(tables: Tables, name: str, folder: str, batches: int = 3) -> Da
 
     A table with enough files is read where it lies. Otherwise it is first cut up into ``folder``.
     """
-    rows, source = tables.scan(name), tables.path(name)
-    files = len(rows.inputFiles())
-    if files < batches:
+    rows, source, enough = tables.scan(name), tables.path(name), 2 * batches
+    if len(rows.inputFiles()) < enough:
         source = f"{folder}/{name}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(source)
-        files = len(tables.spark.read.schema(rows.schema).parquet(source).inputFiles())
-    return tables.spread(
-        name, follow_log(tables.spark, name, source, max(1, math.ceil(files / batches)))
-    )
+        per_file = min(math.ceil(rows.count() / enough), _MOST_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(source)
+        rows = tables.spark.read.schema(rows.schema).parquet(source)
+    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    return tables.spread(name, follow_log(tables.spark, name, source, files_per_batch))

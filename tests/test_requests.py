@@ -130,3 +130,9 @@ def test_the_example_settings_load():
     experiment = Experiment.from_json(settings.read_text())
     assert (experiment.run_label, experiment.models.names) == ("0.7", ["small-1", "large-1"])
     assert [route.rule_ord for route in experiment.routes] == [0, 1, 2]
+
+
+def test_without_routes_every_request_is_sent_as_it_is(spark):
+    experiment = Experiment.from_json('{"INTENT_MAP": {"1": "None"}, "MODELS": [], "TEMP": "1"}')
+    requests = table(spark, "requests", [request(1), request(2, stage="gen_dataset", model=None)])
+    assert rows_of(route_requests(requests, experiment.routes), "rule_ord") == [(0,), (0,)]

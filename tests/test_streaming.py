@@ -1,6 +1,8 @@
 """Streaming jobs: stopped in the middle of a batch and restarted, and fed late lines."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import count
 
@@ -40,9 +42,9 @@ from tests.compare import assert_same_table, run_sql
 class Case:
     """How to make a job from ``(tables, folder)``, what it follows, and what it must end with."""
 
-    make: object
-    follows: list
-    result: object
+    make: Callable
+    follows: list[str]
+    result: Callable
     statement: str
 
 
@@ -98,29 +100,40 @@ def tables(spark, tmp_path_factory):
     return Tables(spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)))
 
 
-@pytest.mark.parametrize("case", CASES.values(), ids=CASES)
-def test_a_restart_loses_and_doubles_nothing(tables, folder, monkeypatch, case):
-    sources = [replay_table(tables, name, folder) for name in case.follows]
-    stream = sources[0] if len(sources) == 1 else requests_and_finishes(*sources)
-    append = BatchTable.append
+@pytest.fixture(scope="module")
+def after_restarts(tables, tmp_path_factory):
+    """Each job's stops and result, when it is stopped after every write of its second batch."""
+    root, append = tmp_path_factory.mktemp("streams"), BatchTable.append
 
-    def stop_after_each_write_of_the_second_batch(self, rows, batch=None):
+    def append_and_stop(self, rows, batch=None):
         before = self.batches()
         stored = append(self, rows, batch)
         if stored == 1 and stored not in before:
-            raise RuntimeError("stopped")
+            raise RuntimeError("stopped on purpose")
         return stored
 
-    monkeypatch.setattr(BatchTable, "append", stop_after_each_write_of_the_second_batch)
-    for stops in count():
-        job = case.make(tables, folder)
-        try:
-            job.catch_up(stream)
-            break
-        except StreamingQueryException as error:
-            assert "stopped" in str(error) and stops < 4
+    def run(name):
+        case, folder = CASES[name], str(root / name)
+        sources = [replay_table(tables, log, folder) for log in case.follows]
+        stream = sources[0] if len(sources) == 1 else requests_and_finishes(*sources)
+        for stops in count():
+            job = case.make(tables, folder)
+            try:
+                job.catch_up(stream)
+                return stops, case.result(job).toArrow()
+            except StreamingQueryException as error:
+                assert "stopped on purpose" in str(error) and stops < 4
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(CASES)) as pool:
+        patch.setattr(BatchTable, "append", append_and_stop)
+        return {name: pool.submit(run, name) for name in CASES}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_a_restart_loses_and_doubles_nothing(tables, after_restarts, name):
+    stops, result = after_restarts[name].result()
     assert stops > 0
-    assert_same_table(case.result(job).toArrow(), run_sql(tables.folder, case.statement))
+    assert_same_table(result, run_sql(tables.folder, CASES[name].statement))
 
 
 class Inbox:
