@@ -21,6 +21,8 @@ from intentscope.session import get_session, write_and_read
 from intentscope.sources.dataset import dataset_files
 from intentscope.sources.example_store import ExampleStore
 from intentscope.sources.results import ResultStore
+from intentscope.sources.tables import Tables
+from intentscope.streaming.monitors import MONITORS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,6 +65,13 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return StoreReports(store, models, taxonomy, args.output, args.run_label).both_reports()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job on log tables that new Parquet files keep landing in."""
+    job, stream = MONITORS[args.monitor](Tables(spark, args.tables), args.output)
+    job.start(stream, args.every).awaitTermination()
+    return job.result()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query on a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -154,6 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--output", required=True, help="folder for the reports")
     reports.add_argument("--run-label", action="append", help="only this run; may be repeated")
 
+    follow = command("follow", _follow)
+    follow.add_argument("monitor", choices=MONITORS)
+    follow.add_argument("--tables", required=True, help="folder of <name>.parquet folders")
+    follow.add_argument("--output", required=True, help="folder for the job's tables and progress")
+    follow.add_argument("--every", help="such as '1 minute'; without it, catch up once and end")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder of <name>.parquet tables")

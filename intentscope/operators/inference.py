@@ -73,11 +73,8 @@ def run_inference(
         partition_by=["kind"],
     )
     planned = requests.drop("sent_at", "http_status", "error", "withheld")
-    screened = route_requests(validate_requests(planned), routes).withColumn(
-        "withheld", F.expr(
-            "CASE WHEN NOT valid THEN 'rejected' WHEN rule_ord IS NULL THEN 'unrouted' END"
-        )
-    )
+    withheld = F.when(~F.col("valid"), "rejected").when(F.isnull("rule_ord"), "unrouted")
+    screened = route_requests(validate_requests(planned), routes).withColumn("withheld", withheld)
     calls = render_prompts(screened.where("withheld IS NULL"), routes).select(
         "request_id",
         *INPUT_LIMITS,

@@ -20,7 +20,7 @@ def stream_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome and cost of every response, up to its first silence of more than a minute."""
     job = OutcomeTracker(spark, work_folder(spark, "outcomes"))
     job.catch_up(replay_table(Tables(spark, folder), "response_lines", job.folder))
-    return job.outcomes.read()
+    return job.result()
 
 
 STREAM_OUTCOMES_SQL = f"""
@@ -50,7 +50,7 @@ def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the response log into typed events and a quarantine, and count what was stored."""
     job = EventIngest(spark, work_folder(spark, "events"))
     job.catch_up(replay_table(Tables(spark, folder), "response_lines", job.folder))
-    return job.daily_counts()
+    return job.result()
 
 
 STREAM_EVENT_INGEST_SQL = f"""
@@ -67,7 +67,7 @@ def stream_spend_windows(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     job = SpendMonitor(spark, work_folder(spark, "spend"), lambda: tables["requests"])
     job.catch_up(replay_table(tables, "response_lines", job.folder))
-    return job.totals()
+    return job.result()
 
 
 STREAM_SPEND_WINDOWS_SQL = f"""
@@ -86,7 +86,7 @@ def stream_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     job = LiveLeaderboard(spark, work_folder(spark, "leaderboard"), lambda: tables["requests"])
     job.catch_up(replay_table(tables, "response_lines", job.folder))
-    return job.current()
+    return job.result()
 
 
 STREAM_LEADERBOARD_SQL = f"""
@@ -105,7 +105,7 @@ def stream_deadline_misses(spark: SparkSession, folder: str) -> DataFrame:
         replay_table(tables, name, job.folder) for name in ("requests", "response_lines")
     )
     job.catch_up(requests_and_finishes(requests, lines))
-    return job.misses()
+    return job.result()
 
 
 STREAM_DEADLINE_MISSES_SQL = f"""
@@ -123,7 +123,7 @@ def stream_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Failed and throttled requests per model, in windows of an hour that start every quarter."""
     job = ErrorRateMonitor(spark, work_folder(spark, "error-rate"))
     job.catch_up(replay_table(Tables(spark, folder), "requests", job.folder))
-    return job.windows.read()
+    return job.result()
 
 
 STREAM_ERROR_RATE_SQL = """
@@ -138,7 +138,7 @@ def stream_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     job = DatasetLoader(spark, work_folder(spark, "dataset"), tables.taxonomy())
     job.catch_up(replay_table(tables, "dataset_files", job.folder))
-    return job.counts()
+    return job.result()
 
 
 STREAM_DATASET_FILES_SQL = f"""

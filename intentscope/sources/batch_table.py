@@ -4,12 +4,15 @@ A batch is written under a hidden name and then renamed to ``batch=<n>``. Reader
 of it or none, a job that stops leaves the earlier batches as they were, and a job that repeats a
 batch number writes nothing. This needs one writer at a time and a file system that renames folders
 atomically, such as HDFS.
+
+A stream adds a batch every minute or so. To keep reading cheap, each full *span* of batches is
+also written once into a few larger files, which are then read in their stead.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +20,12 @@ from pyspark.sql import functions as F
 from intentscope.sources.folders import Location
 from intentscope.sources.partitions import no_rows
 
-_PREFIX = "batch="
-
 
 class BatchTable:
-    """With a ``key``, a row replaces the rows that earlier batches hold for that key."""
+    """With a ``key``, a row replaces the rows that earlier batches hold for that key.
+
+    ``sort_by`` orders the rows in each file, so that a filter on these columns can skip most pages.
+    """
 
     def __init__(
         self,
@@ -30,59 +34,81 @@ class BatchTable:
         schema: str,
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        batches_per_span: int = 100,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, path)
-        self.schema = schema
-        self.partition_by = list(partition_by)
-        self.key = list(key)
+        self.partition_by, self.key, self.sort_by = partition_by, key, sort_by
+        self.batches_per_span = batches_per_span
+        self._spans = self.root / "_merged/spans"
         self._empty = no_rows(spark, f"{schema}, batch bigint")
         self.columns = self._empty.columns[:-1]
 
     def batches(self) -> list[int]:
-        names = (name for name in self.root.names() if name.startswith(_PREFIX))
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        return _numbers(self.root, "batch=")
 
     def has(self, batch: int) -> bool:
-        return (self.root / f"{_PREFIX}{batch}").exists()
+        return (self.root / f"batch={batch}").exists()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Store ``rows`` as the given batch, unless it exists, or else as the next one."""
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
-        if not self.has(batch):
-            staged = self.root / f"_staging/{uuid.uuid4().hex}"
-            rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(staged.path)
-            staged.move_to(self.root / f"{_PREFIX}{batch}")
+        self._write_once(rows.select(*self.columns), self.root / f"batch={batch}")
+        span, place = divmod(batch, self.batches_per_span)
+        if place == self.batches_per_span - 1:
+            merged = self._scan(n for n in self.batches() if batch - place <= n <= batch)
+            ranged = merged.repartitionByRange(*self.partition_by, *self.sort_by, "batch")
+            self._write_once(ranged, self._spans / f"span={span}")
         return batch
 
     def history(self) -> DataFrame:
         """All rows committed so far, replaced ones too, with their ``batch``."""
-        if not self.root.exists():
-            return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(self.root.path)
+        spans = set(_numbers(self._spans, "span="))
+        recent = self._scan(n for n in self.batches() if n // self.batches_per_span not in spans)
+        if not spans:
+            return recent
+        merged = self.spark.read.schema(self._empty.schema).parquet(self._spans.path)
+        return recent.unionByName(merged.drop("span"))
 
-    def read_batch(self, batch: int) -> DataFrame:
-        if not self.has(batch):
-            return self._empty.drop("batch")
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.root.path}/{_PREFIX}{batch}")
+    def read(self, scope: Column | None = None) -> DataFrame:
+        """The current rows. ``scope`` reaches the scan and must keep or drop a key as a whole."""
+        rows = self.history() if scope is None else self.history().where(scope)
+        if self.key:
+            values = F.struct(*(name for name in self.columns if name not in self.key))
+            newest = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest"))
+            rows = newest.select(*self.key, "newest.*")
         return rows.select(*self.columns)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        return self._scan([batch] if self.has(batch) else []).select(*self.columns)
+
     def read_before(self, batch: int) -> DataFrame:
         """The rows of the earlier batches, whether or not this one has been stored yet."""
-        if not any(stored < batch for stored in self.batches()):
-            return self._empty.drop("batch")
         return self.history().where(F.col("batch") < batch).select(*self.columns)
 
     def read_last_batch(self) -> DataFrame:
         """For a table whose every batch is a complete edition: the newest."""
-        return self.read_batch(max(self.batches(), default=0))
+        return self._scan(self.batches()[-1:]).select(*self.columns)
 
-    def read(self, scope: Column | None = None) -> DataFrame:
-        """The current rows. ``scope`` reaches the scan and must keep or drop a key as a whole."""
-        rows = self.history() if scope is None else self.history().where(scope)
-        if self.key:
-            values = F.struct(*(name for name in self.columns if name not in self.key))
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest"))
-            rows = newest.select(*self.key, "newest.*")
-        return rows.select(*self.columns)
+    def _scan(self, batches: Iterable[int]) -> DataFrame:
+        paths = [f"{self.root.path}/batch={batch}" for batch in batches]
+        if not paths:
+            return self._empty
+        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.root.path)
+        return reader.parquet(*paths)
+
+    def _write_once(self, rows: DataFrame, target: Location) -> None:
+        if target.exists():
+            return
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        staged = self.root / f"_staging/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        staged.move_to(target)
+
+
+def _numbers(folder: Location, prefix: str) -> list[int]:
+    names = (name for name in folder.names() if name.startswith(prefix))
+    return sorted(int(name.removeprefix(prefix)) for name in names)

@@ -63,11 +63,12 @@ def read_partitions(
     """A table written by `replace_partitions`; without the folder, no rows.
 
     The declared schema keeps folder names as text, so run ``0.90`` does not turn into ``0.9``.
+    Spark files a null and an empty name in the same folder, which reads back as the empty name.
     """
     empty = no_rows(spark, schema)
     if not Location(spark, path).exists():
         return empty
-    rows = _scan(spark, path, schema, file_format).select(*empty.columns)
+    rows = _scan(spark, path, schema, file_format).select(*empty.columns).fillna("", list(by))
     return rows.where(
         " OR ".join(f"{name} IS NOT NULL" for name in empty.columns if name not in by)
     )

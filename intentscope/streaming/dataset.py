@@ -28,7 +28,7 @@ class DatasetLoader(StreamJob):
         for delivery in sorted(set(self.examples.table.batches()) - set(self._counts.batches())):
             self._counts.append(self._counts_after(delivery), delivery)
 
-    def counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self._counts.read_last_batch()
 
     def _counts_after(self, delivery: int) -> DataFrame:

@@ -69,14 +69,11 @@ class DeadlineWatch(StreamJob):
         )
         self._verdicts.append(verdicts.where("missed != raised"), batch)
 
-    def misses(self, due_before: datetime | None = None) -> DataFrame:
-        """The requests without a timely finish.
+    def result(self) -> DataFrame:
+        """The requests without a timely finish, judged as if both logs were complete."""
+        missed = self._verdicts.read().where("missed")
+        return missed.select("request_id", "run_label", "model", "deadline")
 
-        On a live log, pass the present as ``due_before`` to spare those that still have time.
-        """
-        missed = (
-            self._verdicts.read()
-            .where("missed")
-            .select("request_id", "run_label", "model", "deadline")
-        )
-        return missed if due_before is None else missed.where(F.col("deadline") < F.lit(due_before))
+    def overdue(self, now: datetime) -> DataFrame:
+        """The `result` on logs that are still growing: it spares the requests that have time."""
+        return self.result().where(F.col("deadline") < F.lit(now))

@@ -55,3 +55,6 @@ class ErrorRateMonitor(StreamJob):
             # The state store commits a batch only when all its rows have been consumed.
             rows.write.format("noop").mode("append").save()
         self.windows.append(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.windows.read()

@@ -44,7 +44,7 @@ class EventIngest(StreamJob):
             lambda: append_new(self.quarantine, lines.where("NOT is_event")),
         )
 
-    def daily_counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Stored lines and their requests per ``target`` table, day and kind of event."""
         events = self.events.read().selectExpr("'events' AS target", "day", "event", "request_id")
         broken = self.quarantine.read().selectExpr("'quarantine' AS target", "day", "request_id")

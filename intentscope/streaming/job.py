@@ -46,10 +46,16 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store one micro-batch. After a stop, it is called again with the same rows and number."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has found so far."""
+
     def table(
         self, name: str, schema: str, partition_by: Sequence[str] = (), key: Sequence[str] = ()
     ) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by, key)
+        """One of the job's tables. One with request ids is sorted by them, for `request_scope`."""
+        sort_by = ["request_id"] if "request_id" in schema else []
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by, key, sort_by)
 
 
 def request_scope(rows: DataFrame) -> Column:

@@ -50,7 +50,7 @@ class LiveLeaderboard(StreamJob):
         self._cells.append(counts.groupBy(*_CELL).agg(F.sum("n").alias("n")).where("n > 0"), batch)
         self._editions.append(leaderboard(self._cells.read_batch(batch)), batch)
 
-    def current(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self._editions.read_last_batch()
 
     def _changes(self, batch: int) -> DataFrame:

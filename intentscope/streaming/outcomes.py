@@ -63,6 +63,9 @@ class OutcomeTracker(StreamJob):
         )
         self.outcomes.append(outcomes, batch)
 
+    def result(self) -> DataFrame:
+        return self.outcomes.read()
+
     def _signs_of_life(self, lines: DataFrame) -> DataFrame:
         """One row for each line that may be a milestone, and one per period for all the others."""
         kinds = (ev.TERMINAL, ev.USAGE)

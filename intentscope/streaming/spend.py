@@ -52,7 +52,7 @@ class SpendMonitor(StreamJob):
         so_far = self.hourly.read().join(arrived.select("window_start").distinct(), "window_start")
         self.hourly.append(_add_up(so_far.unionByName(added.drop("request_id")), _KEY), batch)
 
-    def totals(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self.hourly.read().withColumn("cost_usd", F.col("cost_usd").cast("double"))
 
 

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from intentscope.cli import main
-from tests.builders import write_files
+from intentscope.sources.tables import Tables
+from intentscope.streaming.monitors import MONITORS
+from tests.builders import finish, response, table, write_files
 
 SETTINGS = ["--config", str(Path(__file__).parents[1] / "examples" / "experiment.json")]
 
@@ -52,3 +54,20 @@ def test_query(spark, sample_tables, folder, capsys):
     assert len(printed_rows(capsys)) == spark.read.parquet(folder).count() > 0
     with pytest.raises(SystemExit):
         main(["query", "unknown", "--tables", sample_tables])
+
+
+def test_follow_takes_up_new_files_at_each_start(spark, tmp_path, folder, capsys):
+    for number in (1, 2):
+        lines = table(spark, "response_lines", response(number, finish()))
+        lines.write.mode("append").parquet(str(tmp_path / "response_lines.parquet"))
+        main(["follow", "events", "--tables", str(tmp_path), "--output", folder])
+        assert [row["n_requests"] for row in printed_rows(capsys)] == [str(number)]
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_every_monitor_accepts_its_stream(spark, tmp_path, folder, name):
+    for log in ("requests", "response_lines"):
+        (tmp_path / f"{log}.parquet").mkdir()
+    job, stream = MONITORS[name](Tables(spark, str(tmp_path)), folder)
+    job.catch_up(stream)
+    assert job.result().collect() == []

@@ -4,10 +4,11 @@ import math
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from intentscope.analysis.spending import price_history
 from intentscope.operators.components import connected_components
-from intentscope.operators.frames import exact_percentiles, number_rows, sorted_slices
+from intentscope.operators.frames import exact_percentiles, number_rows, salted_join, sorted_slices
 from tests.builders import frame, request, response, rows_of, table, usage
 
 
@@ -36,6 +37,16 @@ def test_rows_are_numbered_across_slices(unmerged):
         )
 
 
+def test_a_salted_join_shares_out_a_key_that_holds_half_the_rows(unmerged):
+    unmerged.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = unmerged.range(8000).selectExpr("id", "if(id < 4000, 0, id) AS k")
+    lookup = unmerged.range(0, 8000, 2).selectExpr("id AS k", "-id AS v")
+    joined = salted_join(rows, lookup, "k", F.expr("id div 20"), "left")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "k", "left"))
+    per_task = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")), "n")
+    assert max(per_task) < (1600,)
+
+
 def test_price_periods_continue_across_slices(unmerged):
     stretches = [(2.5, 300), (1.0, 1), (2.5, 50), *[(3.0, 1), (4.0, 1)] * 60, (2.5, 200)]
     lines = response(

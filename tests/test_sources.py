@@ -172,7 +172,8 @@ def test_a_rerun_replaces_only_its_own_run_and_model(spark, folder):
     old = [
         ("1", "0.9", "m", 1, "x", "A", "A"),
         ("2", "0.90", "m", 1, " a,\n", "", None),
-        ("3", "0.9", "M", None, None, "A", "A"),
+        ("2b", "0.9", "M", 1, "x", "A", "A"),
+        ("3", "", "M", None, None, "A", "A"),
         ("4", "0.9", "now failing", 1, "x", "A", "A"),
     ]
     new = [("5", "0.9", "m", 2, "y", "B", "B")]
@@ -182,7 +183,7 @@ def test_a_rerun_replaces_only_its_own_run_and_model(spark, folder):
     rerun = frame(spark, "run_label string, model string", [("0.9", "m"), ("0.9", "now failing")])
     for _ in range(2):
         store.write_predictions(frame(spark, PREDICTIONS, new), replacing=rerun)
-        assert rows_of(store.predictions()) == old[1:3] + new
+        assert rows_of(store.predictions()) == old[1:-1] + new
 
 
 def test_cost_csv_has_nine_places(spark, folder):
@@ -215,3 +216,13 @@ def test_a_batch_is_stored_whole_and_once(spark, folder):
     assert rows_of(stored.read()) == [(None, 1), ("a", 1)]
     assert stored.append(frame(spark, schema, [(None, 2)])) == 1
     assert rows_of(stored.read()) == [(None, 2), ("a", 1)]
+
+
+def test_full_spans_of_batches_are_read_from_fewer_files(spark, folder):
+    schema = "k int, v int, part string"
+    stored = BatchTable(spark, folder, schema, ["part"], key=["k"], batches_per_span=3)
+    for batch in range(7):
+        stored.append(frame(spark, schema, [(batch % 5, batch, "007")]))
+    assert rows_of(stored.read()) == [(k, v, "007") for k, v in enumerate([5, 6, 2, 3, 4])]
+    assert rows_of(stored.read_before(4), "v") == [(0,), (1,), (2,), (3,)]
+    assert len(stored.history().inputFiles()) == 3

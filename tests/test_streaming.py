@@ -44,7 +44,6 @@ class Case:
 
     make: Callable
     follows: list[str]
-    result: Callable
     statement: str
 
 
@@ -60,38 +59,15 @@ def _loader(tables, folder):
     return DatasetLoader(tables.spark, folder, tables.taxonomy())
 
 
-LINES = ["response_lines"]
+REQUESTS, LINES = ["requests"], ["response_lines"]
 CASES = {
-    "outcomes": Case(
-        _plain(OutcomeTracker), LINES, lambda job: job.outcomes.read(), streams.STREAM_OUTCOMES_SQL
-    ),
-    "ingest": Case(
-        _plain(EventIngest), LINES, EventIngest.daily_counts, streams.STREAM_EVENT_INGEST_SQL
-    ),
-    "spend": Case(
-        _with_requests(SpendMonitor), LINES, SpendMonitor.totals, streams.STREAM_SPEND_WINDOWS_SQL
-    ),
-    "leaderboard": Case(
-        _with_requests(LiveLeaderboard),
-        LINES,
-        LiveLeaderboard.current,
-        streams.STREAM_LEADERBOARD_SQL,
-    ),
-    "deadlines": Case(
-        _plain(DeadlineWatch),
-        ["requests", *LINES],
-        DeadlineWatch.misses,
-        streams.STREAM_DEADLINE_MISSES_SQL,
-    ),
-    "error rate": Case(
-        _plain(ErrorRateMonitor),
-        ["requests"],
-        lambda job: job.windows.read(),
-        streams.STREAM_ERROR_RATE_SQL,
-    ),
-    "dataset": Case(
-        _loader, ["dataset_files"], DatasetLoader.counts, streams.STREAM_DATASET_FILES_SQL
-    ),
+    "outcomes": Case(_plain(OutcomeTracker), LINES, streams.STREAM_OUTCOMES_SQL),
+    "ingest": Case(_plain(EventIngest), LINES, streams.STREAM_EVENT_INGEST_SQL),
+    "spend": Case(_with_requests(SpendMonitor), LINES, streams.STREAM_SPEND_WINDOWS_SQL),
+    "leaderboard": Case(_with_requests(LiveLeaderboard), LINES, streams.STREAM_LEADERBOARD_SQL),
+    "deadlines": Case(_plain(DeadlineWatch), REQUESTS + LINES, streams.STREAM_DEADLINE_MISSES_SQL),
+    "error rate": Case(_plain(ErrorRateMonitor), REQUESTS, streams.STREAM_ERROR_RATE_SQL),
+    "dataset": Case(_loader, ["dataset_files"], streams.STREAM_DATASET_FILES_SQL),
 }
 
 
@@ -120,7 +96,7 @@ def after_restarts(tables, tmp_path_factory):
             job = case.make(tables, folder)
             try:
                 job.catch_up(stream)
-                return stops, case.result(job).toArrow()
+                return stops, job.result().toArrow()
             except StreamingQueryException as error:
                 assert "stopped on purpose" in str(error) and stops < 4
 
@@ -159,7 +135,7 @@ def test_a_late_line_closes_a_silence(spark, folder, tmp_path):
     ]:
         lines.add(*arriving)
         job.catch_up(lines.stream)
-        assert rows_of(job.outcomes.read(), "status") == [(status,)]
+        assert rows_of(job.result(), "status") == [(status,)]
 
 
 def test_an_earlier_finish_replaces_the_scored_one(spark, folder, tmp_path):
@@ -168,7 +144,7 @@ def test_an_earlier_finish_replaces_the_scored_one(spark, folder, tmp_path):
     for arriving, f1 in [(line(5, 0, says("B")), 0), (line(4, 0, says("A")), 1)]:
         lines.add(arriving)
         job.catch_up(lines.stream)
-        assert rows_of(job.current(), "n", "f1") == [(1, f1)]
+        assert rows_of(job.result(), "n", "f1") == [(1, f1)]
 
 
 def test_a_late_but_timely_finish_withdraws_the_miss(spark, folder, tmp_path):
@@ -176,10 +152,10 @@ def test_a_late_but_timely_finish_withdraws_the_miss(spark, folder, tmp_path):
     job, stream = DeadlineWatch(spark, folder), requests_and_finishes(requests.stream, lines.stream)
     requests.add(request(1))
     job.catch_up(stream)
-    assert [job.misses(due_before=at(now)).count() for now in (60, 61)] == [0, 1]
+    assert [job.overdue(at(now)).count() for now in (60, 61)] == [0, 1]
     lines.add(line(0, 60, finish()))
     job.catch_up(stream)
-    assert job.misses().count() == 0
+    assert job.result().count() == 0
 
 
 def test_files_that_land_in_a_tree_count_however_old(spark, folder, tmp_path):
@@ -191,7 +167,7 @@ def test_files_that_land_in_a_tree_count_however_old(spark, folder, tmp_path):
     write_files(tmp_path / "landing", {"2/old.csv": "h\nA,x"})
     os.utime(f"{root}/2/old.csv", (1, 1))
     job.catch_up(arriving_dataset_files(spark, root))
-    assert rows_of(job.counts(), "intent_type", "code", "n_examples", "n_files") == [
+    assert rows_of(job.result(), "intent_type", "code", "n_examples", "n_files") == [
         ("A", "1", 3, 2)
     ]
 
