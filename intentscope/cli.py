@@ -24,11 +24,15 @@ from intentscope.sources.results import ResultStore
 from intentscope.sources.tables import Tables
 from intentscope.streaming.monitors import MONITORS
 
+_READING_ORDER = ("window_start", "run_label", "place", "model")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or get_session()
-    args.job(spark, args).show(args.show, truncate=False)
+    result = args.job(spark, args)
+    order = [name for name in _READING_ORDER if name in result.columns]
+    (result.orderBy(*order) if order else result).show(args.show, truncate=False)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -37,9 +37,7 @@ def classify_out_of_fold(sentences: DataFrame, taxonomy: Taxonomy, folds: int =
     texts = sentences.groupBy("text").agg(
         F.collect_set(F.when(taxonomy.has(label), label)).alias("labels")
     )
-    shuffled = number_rows(
-        texts.withColumn("lot", F.xxhash64("text")), [], ["lot", "text"], "number"
-    )
+    shuffled = number_rows(texts.withColumn("lot", F.xxhash64("text")), ["lot", "text"], "number")
     spread = shuffled.repartition(task_count(spark), "text")
     dealt = materialize(
         with_features(spread, _GRAM_SIZES).selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentscope.config import Taxonomy
-from intentscope.operators.frames import number_rows
+from intentscope.operators.frames import number_rows_by
 from intentscope.operators.scores import RUN_AND_MODEL
 from intentscope.session import materialize, task_count
 
@@ -30,7 +30,7 @@ def encode_labels(cells: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         .groupBy("run_label", "label")
         .agg(F.min(F.struct("model_ord", "side", "first_row")).alias("first_seen"))
     )
-    new_codes = number_rows(unseen, ["run_label"], ["first_seen"], "rank").selectExpr(
+    new_codes = number_rows_by(unseen, ["run_label"], ["first_seen"], "rank").selectExpr(
         "run_label", "label", f"{taxonomy.highest_code} + rank AS code", "false AS known"
     )
     intents = cells.select("run_label").distinct().select("run_label", F.inline(taxonomy.entries()))

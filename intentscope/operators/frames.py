@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from intentscope.functions.values import exprs
+from intentscope.functions.values import exprs, literal
 from intentscope.session import materialize
 
 
@@ -63,19 +63,32 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """``row_number()`` over a whole table, of which only the size of each slice is collected."""
+    sliced = sorted_slices(rows, order)
+    shifts, numbered = {}, 0
+    for number, size, start in sorted(_slice_sizes(sliced).collect()):
+        shifts[number] = numbered + 1 - start
+        numbered += size
+    by_slice = literal([shifts.get(n) for n in range(max(shifts, default=0) + 1)], "array<bigint>")
+    return sliced.select(*rows.columns, (F.col("slot") + by_slice[F.col("slice")]).alias(name))
+
+
+def number_rows_by(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """``row_number()`` for groups of any size: only one count per slice meets in a window."""
-    sliced = sorted_slices(rows, [*by, *order]).withColumn("group", F.struct(F.lit(0), *by))
-    sizes = sliced.groupBy("group", "slice").agg(*exprs("count(*) AS size", "min(slot) AS start"))
-    shifts = sizes.selectExpr(
-        "group",
-        "slice",
-        "sum(size) OVER (PARTITION BY group ORDER BY slice) - size - start + 1 AS shift",
-    )
+    sliced = sorted_slices(rows, [*by, *order]).withColumn("group", F.struct(*by))
+    shift = "sum(size) OVER (PARTITION BY group ORDER BY slice) - size + 1 - start AS shift"
+    shifts = _slice_sizes(sliced, "group").selectExpr("group", "slice", shift)
     numbered = sliced.join(shifts, ["group", "slice"])
     return numbered.select(*rows.columns, F.expr("slot + shift").alias(name))
 
 
+def _slice_sizes(sliced: DataFrame, *by: str) -> DataFrame:
+    return sliced.groupBy(*by, "slice").agg(*exprs("count(*) AS size", "min(slot) AS start"))
+
+
 def exact_percentiles(
     rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:

@@ -26,11 +26,17 @@ _SESSION_DEFAULTS = {
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for this library's jobs. Without ``master``, spark-submit decides."""
+    """A session for this library's jobs. Without ``master``, spark-submit decides.
+
+    A local session shuffles into one partition per core unless told otherwise.
+    """
     builder = SparkSession.builder.appName("intentscope")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if not (configured or current or context.master.startswith("local")):
+    if not (configured or current or _is_local(spark)):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = (configured or current or tempfile.mkdtemp(prefix="intentscope-")).rstrip("/")
     if current is None or urlparse(folder).path not in current:
@@ -88,3 +94,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

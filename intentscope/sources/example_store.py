@@ -38,7 +38,7 @@ class ExampleStore:
         """Append the records of the dataset files that are not loaded yet, under the next ids."""
         stored = self.read()
         new_files = files.join(stored.selectExpr("source AS path").distinct(), "path", "left_anti")
-        records = number_rows(dataset_records(new_files), [], ["path", "row_no"], "number")
+        records = number_rows(dataset_records(new_files), ["path", "row_no"], "number")
         highest_id = stored.agg(F.coalesce(F.max("example_id"), F.lit(0))).scalar()
         self._append(
             records.withColumn("example_id", highest_id + F.col("number")).withColumnsRenamed(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from intentscope.analysis.spending import price_history
 from intentscope.operators.components import connected_components
-from intentscope.operators.frames import exact_percentiles, number_rows, salted_join, sorted_slices
+from intentscope.operators.frames import (
+    exact_percentiles,
+    number_rows,
+    number_rows_by,
+    salted_join,
+    sorted_slices,
+)
 from tests.builders import frame, request, response, rows_of, table, usage
 
 
@@ -29,7 +35,9 @@ def test_rows_are_numbered_across_slices(unmerged):
     values = frame(unmerged, "g string, v int", rows)
     hot = sorted_slices(values, ["g", "v"]).where("g = 'hot'")
     assert hot.select("slice").distinct().count() > 4
-    numbered = number_rows(values, ["g"], ["v"], "n").collect()
+    overall = rows_of(number_rows(values, ["v"], "n"), "n", "v")
+    assert overall == list(enumerate(sorted(value for _, value in rows), 1))
+    numbered = number_rows_by(values, ["g"], ["v"], "n").collect()
     for group in ("hot", "cold", None):
         expected = sorted(value for name, value in rows if name == group)
         assert sorted((row.n, row.v) for row in numbered if row.g == group) == list(
