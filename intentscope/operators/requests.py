@@ -32,6 +32,11 @@ def is_generation() -> Column:
     return F.expr(f"stage <=> '{GENERATION_STAGE}'")
 
 
+def is_evaluation_in(run_label: str) -> Column:
+    """Whether a logged request is an attempt at one of a run's `evaluation_requests`."""
+    return (F.col("stage") == VERIFICATION_STAGE) & (F.col("run_label") == run_label)
+
+
 def is_connected() -> Column:
     """Whether the service accepted a request. Never null."""
     return F.expr("http_status IS NOT NULL AND http_status < 400")

@@ -17,9 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.config import VERIFICATION_STAGE
 from intentscope.operators.events import join_by_block, once_each
-from intentscope.operators.requests import INPUT_LIMITS, evaluation_key, is_connected
+from intentscope.operators.requests import (
+    INPUT_LIMITS,
+    evaluation_key,
+    is_connected,
+    is_evaluation_in,
+)
 from intentscope.session import task_count
 
 Call = Mapping[str, Any]
@@ -50,9 +54,7 @@ class LogReplay:
     @classmethod
     def of_evaluations(cls, requests: DataFrame, lines: DataFrame, run_label: str) -> LogReplay:
         """Answer the planned requests of a run with the last logged attempt at each."""
-        attempts = requests.where(
-            (F.col("stage") == VERIFICATION_STAGE) & (F.col("run_label") == run_label)
-        )
+        attempts = requests.where(is_evaluation_in(run_label))
         last = attempts.groupBy(evaluation_key().alias("planned_id")).agg(
             F.expr("max(struct(sent_at, request_id AS logged_id, http_status)) AS attempt")
         )

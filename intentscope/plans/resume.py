@@ -7,7 +7,7 @@ first, so that they stay fixed while the logs go on growing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.config import SENTENCES_PER_REQUEST, VERIFICATION_STAGE, ModelList, Taxonomy
+from intentscope.config import SENTENCES_PER_REQUEST, ModelList, Taxonomy
 from intentscope.functions.values import exprs
 from intentscope.operators.examples import clean_examples
 from intentscope.operators.outcomes import FINISHED, request_outcomes
@@ -15,6 +15,7 @@ from intentscope.operators.requests import (
     INPUT_LIMITS,
     evaluation_requests,
     generation_requests,
+    is_evaluation_in,
     is_generation,
 )
 
@@ -26,9 +27,7 @@ def pending_evaluations(
 
     Adds ``attempts``, ``last_status``, and ``too_long`` where sending again cannot help.
     """
-    of_run = requests.where(
-        (F.col("stage") == VERIFICATION_STAGE) & (F.col("run_label") == run_label)
-    )
+    of_run = requests.where(is_evaluation_in(run_label))
     tried = request_outcomes(of_run, lines).groupBy("example_id", "model").agg(
         *exprs("count(*) AS attempts", "max_by(status, struct(sent_at, request_id)) AS last_status")
     )

@@ -37,19 +37,16 @@ class ExampleStore:
     def deliver(self, files: DataFrame) -> None:
         """Append the records of the dataset files that are not loaded yet, under the next ids."""
         stored = self.read()
-        new_files = files.join(stored.selectExpr("source AS path").distinct(), "path", "left_anti")
+        loaded = stored.selectExpr("source AS path").distinct()
+        new_files = files.dropDuplicates(["path"]).join(loaded, "path", "left_anti")
         records = number_rows(dataset_records(new_files), ["path", "row_no"], "number")
+        records = records.withColumnsRenamed({"path": "source", "row_no": "position"})
         highest_id = stored.agg(F.coalesce(F.max("example_id"), F.lit(0))).scalar()
-        self._append(
-            records.withColumn("example_id", highest_id + F.col("number")).withColumnsRenamed(
-                {"path": "source", "row_no": "position"}
-            )
-        )
+        self._append(records.withColumn("example_id", highest_id + F.col("number")))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _append(self, examples: DataFrame) -> None:
-        self.table.append(
-            examples.withColumn("code", self.taxonomy.filing_code(F.col("intent_type")))
-        )
+        code = self.taxonomy.filing_code(F.col("intent_type"))
+        self.table.append(examples.withColumn("code", code))

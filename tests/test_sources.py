@@ -154,7 +154,7 @@ def test_deliveries_may_overlap_and_ids_never_change(spark, folder):
         store.seed(frame(spark, f"example_id bigint, {SENTENCES}", [(70, "B", "old")]), "start")
     store.deliver(files("m", "n"))
     before = rows_of(store.read())
-    store.deliver(files("n", "a"))
+    store.deliver(files("n", "a", "a"))
     store.deliver(files("a"))
     assert set(before) < set(rows_of(store.read()))
     assert rows_of(store.read(), "example_id", "source", "position", "code") == [
