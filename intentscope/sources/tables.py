@@ -61,10 +61,8 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spread(name, self.scan(name))
-
-    def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a table that is costly to parse but too small to occupy all cores."""
+        """A table. One that is costly to parse but too small to occupy all cores is shared out."""
+        rows = self.scan(name)
         if name not in _PARSED_TABLES:
             return rows
         tasks = task_count(self.spark)

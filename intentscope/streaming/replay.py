@@ -31,4 +31,4 @@ def replay_table(tables: Tables, name: str, folder: str, batches: int = 3) -> Da
         rows.write.option("maxRecordsPerFile", per_file).parquet(source)
         rows = tables.spark.read.schema(rows.schema).parquet(source)
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    return tables.spread(name, follow_log(tables.spark, name, source, files_per_batch))
+    return follow_log(tables.spark, name, source, files_per_batch)
