@@ -1,16 +1,18 @@
-"""Byte-pair encoding and decoding from a ``tokenizer.json`` file, without its library.
+"""Byte-pair encoding and decoding from a ``tokenizer.json`` file.
 
 The symbols of a word form a doubly linked list, and a priority queue holds the merges that
 neighbours allow, lowest rank and leftmost first. An entry whose symbols have changed since it was
 queued is stale and skipped, so a word of n bytes takes O(n log n) steps.
+
+Only normalizing and splitting into words are left to the ``tokenizers`` package. Its Unicode tables
+are of other versions than Python's, and ids must not depend on that.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import struct
-import unicodedata
-from collections.abc import Callable
 from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -18,21 +20,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from intentscope.llm.batches import PerWorker, nest, offsets_of, unnest, with_batched
-from intentscope.llm.pieces import PiecewiseEncoder, is_space_after_word, read_tokenizer
+from intentscope.llm.pieces import PiecewiseEncoder, read_tokenizer, starts_word
 from intentscope.llm.text import text_of
 
 # For each pair of ids that can merge: the rank of the merge and the id it makes.
 Merges = dict[tuple[int, int], tuple[int, int]]
 
-# How a byte-level tokenizer splits a text into words, unless its file gives another pattern.
-BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The same for tokenizers that mark the ends of words and drop white space.
-SPACELESS_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# What a word is to the tokenizers that mark its end and drop white space.
+_SPACELESS_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
@@ -75,9 +75,7 @@ def _on_workers(rows: DataFrame, tokenizer_file: str) -> PerWorker[BytePairToken
 
 def merge_symbols(symbols: list[int | None], merges: Merges) -> list[int]:
     """Apply merges by rank until none is left. ``symbols`` is used up."""
-    queue = [
-        (merge, at) for at, merge in enumerate(map(merges.get, pairwise(symbols))) if merge
-    ]
+    queue = [(merge, at) for at, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
     heapify(queue)
     # One empty node closes the list at both ends: it follows the last symbol and is at place -1.
     symbols.append(None)
@@ -100,8 +98,7 @@ def merge_symbols(symbols: list[int | None], merges: Merges) -> list[int]:
 class BytePairTokenizer:
     """A byte-level BPE tokenizer, with or without marks for the ends of words.
 
-    Settings that it does not implement raise ``ValueError``. Letters, case and composition follow
-    the Unicode versions of Python and of the ``regex`` package.
+    Settings that it does not implement raise ``ValueError``.
     """
 
     def __init__(self, definition: str) -> None:
@@ -115,15 +112,17 @@ class BytePairTokenizer:
             for rank, (left, right) in enumerate(pairs)
         }
         alphabet, word_end = _byte_alphabet(), model.get("end_of_word_suffix") or ""
-        self._inner_ids = [vocabulary[letter] for letter in alphabet]
-        self._last_ids = [vocabulary[letter + word_end] for letter in alphabet]
+        self._inner_ids = {letter: vocabulary[letter] for letter in alphabet}
+        self._last_ids = {letter: vocabulary[letter + word_end] for letter in alphabet}
         self._added_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added_ids, key=len, reverse=True)
-        self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"])]
-        self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"])))
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        splitter = Tokenizer.from_str(json.dumps(spec | no_model))
+        self._normalize = splitter.normalizer.normalize_str if spec["normalizer"] else str
+        self._split = splitter.pre_tokenizer.pre_tokenize_str
         # No supported normalizer, word pattern or added token reaches across these cuts.
-        self._pieces = PiecewiseEncoder(is_space_after_word, self._encode_pieces)
+        self._pieces = PiecewiseEncoder(starts_word, self._encode_pieces)
         self._separator = b"" if spec["decoder"] else b" "
         self._spellings = _spellings(vocabulary, self._added_ids, as_bytes=bool(spec["decoder"]))
 
@@ -149,10 +148,8 @@ class BytePairTokenizer:
             if part in self._added_ids:
                 ids.append(self._added_ids[part])
                 continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            for word in map(str.encode, self._word.findall(part)):
-                symbols = [self._inner_ids[byte] for byte in word]
+            for word, _ in self._split(self._normalize(part)):
+                symbols = [self._inner_ids[letter] for letter in word]
                 symbols[-1] = self._last_ids[word[-1]]
                 ids += merge_symbols(symbols, self._merges)
         return ids
@@ -183,31 +180,21 @@ def _steps(part: dict | None) -> list[dict]:
     return [part] if part else []
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
-    match step:
-        case {"type": "NFC" | "NFD" as form}:
-            return partial(unicodedata.normalize, form)
-        case {"type": "Lowercase"}:
-            # Tokenizers lower each character alone, so a sigma never takes its final form.
-            return lambda text: text.replace("Σ", "σ").lower()
-        case {"type": "Replace", "pattern": {"Regex": r"\s+" as pattern}, "content": " "}:
-            return partial(regex.compile(pattern).sub, " ")
-    raise ValueError(f"unsupported normalizer: {step}")
-
-
-def _word_pattern(steps: list[dict]) -> str:
-    match steps:
+def _check_supported(spec: dict) -> None:
+    normalizers = [{"type": name} for name in ("NFC", "NFD", "Lowercase")]
+    normalizers.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+    if any(step not in normalizers for step in _steps(spec["normalizer"])):
+        raise ValueError(f"unsupported normalizer: {spec['normalizer']}")
+    match _steps(spec["pre_tokenizer"]):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return BYTE_LEVEL_WORD
+            pass
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
-            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ] if pattern in (BYTE_LEVEL_WORD, SPACELESS_WORD):
-            return pattern
-    raise ValueError(f"unsupported pre-tokenizer: {steps}")
-
-
-def _check_supported(spec: dict) -> None:
+            {"type": "ByteLevel", "add_prefix_space": False},
+        ] if pattern == _SPACELESS_WORD:
+            pass
+        case steps:
+            raise ValueError(f"unsupported pre-tokenizer: {steps}")
     model, decoder = spec["model"], spec["decoder"]
     options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     if model["type"] != "BPE" or any(map(model.get, options)):
@@ -216,5 +203,5 @@ def _check_supported(spec: dict) -> None:
         raise ValueError(f"unsupported decoder: {decoder}")
     for token in spec["added_tokens"]:
         flags = ("single_word", "lstrip", "rstrip", "normalized")
-        if any(map(token.get, flags)) or " " in token["content"]:
+        if any(map(token.get, flags)) or set(token["content"]) & set(" ,."):
             raise ValueError(f"unsupported added token: {token}")

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.llm import files
 from intentscope.llm.batches import PerWorker, nest, offsets_of, split_at, unnest, with_batched
 from intentscope.llm.frames import spare_name, store, with_fields, with_lookup
 from intentscope.llm.perfect_hash import PerfectHash
 from intentscope.llm.text import SPACES, ascii_lower, document_key, positions, text_of, using
 from intentscope.session import task_count, work_folder
+from intentscope.sources.task_files import new_folder, open_file, published
 
 # The arrays of a shard, in the order in which its file holds them.
 _ARRAYS = ("words", "levels", "fingerprints", "counts", "owners")
@@ -51,7 +51,7 @@ def build_line_index(
     in every document costs no more than any other.
     """
     spark = docs.sparkSession
-    folder = files.new_folder(spark, path or work_folder(spark, "line-index"))
+    folder = new_folder(spark, path or work_folder(spark, "line-index"))
     hashes = F.transform(
         F.filter(F.array_distinct(_line_keys()), lambda key: F.length(key) >= min_length),
         lambda key: F.struct(*_hash_halves(key)),
@@ -63,7 +63,7 @@ def build_line_index(
 
     def write_shard(key: tuple, _: pa.Table, own: pa.Table) -> pa.Table:
         arrays = _build_arrays(*(own[name].to_numpy() for name in ("high", "low", "n", "owner")))
-        with files.published(_shard_file(folder, key[0].as_py())) as file:
+        with published(_shard_file(folder, key[0].as_py())) as file:
             for name in _ARRAYS:
                 np.save(file, arrays[name])
             return pa.table({"size": [file.tell()]})
@@ -132,9 +132,8 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, is_repeat: _Test) -> tupl
 
 def _probe_at_shards(docs: DataFrame, index: LineIndex, is_repeat: _Test) -> tuple[DataFrame, str]:
     """The same, for an index of any size. Rebalancing splits the shard of a hot line."""
-    probes = docs.select(
-        document_key().alias("document"), _rank().alias("rank"), F.inline(_probes(index.min_length))
-    )
+    keyed = docs.select(document_key().alias("document"), _rank().alias("rank"), "text")
+    probes = keyed.select("document", "rank", F.inline(_probes(index.min_length)))
     routed = probes.withColumn("shard", _shard(index.shards)).hint("rebalance", "shard")
     answered = with_batched(
         routed.sortWithinPartitions("shard"),
@@ -217,7 +216,7 @@ class _Shards:
         if shard not in self._loaded:
             if len(self._loaded) >= self._capacity:
                 self._loaded.clear()
-            with files.open_file(_shard_file(self._index.folder, shard)) as file:
+            with open_file(_shard_file(self._index.folder, shard)) as file:
                 arrays = {name: np.load(file) for name in _ARRAYS}
             self._loaded[shard] = PerfectHash(arrays["words"], arrays["levels"]), arrays
         return self._loaded[shard]

@@ -25,12 +25,17 @@ def read_tokenizer(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
-def is_space_after_word(data: np.ndarray) -> np.ndarray:
-    """Which bytes of UTF-8 are a space that surely does not follow other white space."""
+def starts_word(data: np.ndarray) -> np.ndarray:
+    """The bytes of UTF-8 at which a byte-level tokenizer surely starts a new word.
+
+    Those are a space that follows no white space, and a comma or stop after an ASCII letter.
+    """
     previous = np.roll(data, 1)
     # A character of two bytes is never white space if the first of them is above 0xC2.
     after_word = ((previous > 0x20) & (previous < 0x7F)) | (np.roll(data, 2) > 0xC2)
-    return (data == 0x20) & after_word
+    after_letter = ((previous | 0x20) >= ord("a")) & ((previous | 0x20) <= ord("z"))
+    is_mark = (data == ord(",")) | (data == ord("."))
+    return (after_word & (data == ord(" "))) | (after_letter & is_mark)
 
 
 class PiecewiseEncoder:

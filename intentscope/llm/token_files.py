@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from intentscope.llm import files, pfor
+from intentscope.llm import pfor
 from intentscope.llm.batches import PerWorker, arrow_schema, nest, offsets_of, slices, unnest
 from intentscope.llm.frames import store
-from intentscope.llm.pieces import ID_TYPE, PiecewiseEncoder, is_space_after_word, read_tokenizer
+from intentscope.llm.pieces import ID_TYPE, PiecewiseEncoder, read_tokenizer, starts_word
 from intentscope.llm.text import document_key, text_of
 from intentscope.session import write_and_read
 from intentscope.sources.folders import Location
+from intentscope.sources.task_files import new_folder, open_file, part_name, published, share_out
 
 _MAGIC = b"PFORTOK1"
 _FOOTER = "<qq8s"
@@ -59,7 +60,7 @@ def write_token_files(
     without an id come last. Other columns are ignored. An empty table gives only a manifest.
     """
     spark = docs.sparkSession
-    folder, schema = files.new_folder(spark, path), arrow_schema(_FILE_COLUMNS)
+    folder, schema = new_folder(spark, path), arrow_schema(_FILE_COLUMNS)
     encoder = PerWorker(spark, partial(LibraryEncoder, read_tokenizer(tokenizer_file)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -74,8 +75,8 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = encoded(batches)
         for number, first in enumerate(parts):
-            name = files.part_name(number, ".pfor")
-            with files.published(f"{folder}/{name}") as file:
+            name = part_name(number, ".pfor")
+            with published(f"{folder}/{name}") as file:
                 sizes = _fill_file(file, chain([first], parts), percentile, file_bytes)["n_tokens"]
             yield pa.record_batch([[name], [len(sizes)], [sizes.sum()]], schema)
 
@@ -99,13 +100,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_file(f"{folder}/{listed['file']}") as file:
+            with open_file(f"{folder}/{listed['file']}") as file:
                 for doc_ids, starts, ids in TokenFile(file).scan():
                     sizes, starts = np.diff(starts), starts[:-1] + listed["start"]
                     yield pa.record_batch([doc_ids, starts, sizes, ids], schema)
 
     manifest = spark.read.schema("file string, start bigint").parquet(f"{folder}/manifest")
-    return files.share_out(manifest).mapInArrow(read, columns)
+    return share_out(manifest).mapInArrow(read, columns)
 
 
 class TokenFile:
@@ -187,7 +188,7 @@ class LibraryEncoder:
             vocabulary = self._tokenizer.get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-            self._pieces = PiecewiseEncoder(_starts_word, self._encode_pieces)
+            self._pieces = PiecewiseEncoder(starts_word, self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._pieces:
@@ -200,7 +201,7 @@ class LibraryEncoder:
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """A call costs as much as a word, so pieces share one where they would be split again."""
         data, starts = b"".join(pieces), offsets_of(list(map(len, pieces)))
-        opens_call = np.append(~_starts_word(np.frombuffer(data, np.uint8))[starts[:-1]], True)
+        opens_call = np.append(~starts_word(np.frombuffer(data, np.uint8))[starts[:-1]], True)
         opens_call[::64] = True
         texts = (data[start:end].decode() for start, end in pairwise(starts[opens_call].tolist()))
         ids = np.fromiter(chain.from_iterable(map(self._encode_text, texts)), ID_TYPE)
@@ -209,13 +210,6 @@ class LibraryEncoder:
         return [packed[start:end] for start, end in pairwise(cuts.tolist())]
 
 
-def _starts_word(data: np.ndarray) -> np.ndarray:
-    """Bytes at which a byte-level tokenizer surely splits: after a word, a space, comma or stop."""
-    previous = np.roll(data, 1) | 0x20
-    after_letter = (previous >= ord("a")) & (previous <= ord("z"))
-    return is_space_after_word(data) | (after_letter & ((data == ord(",")) | (data == ord("."))))
-
-
 def _is_plain_byte_level(spec: dict) -> bool:
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intentscope.llm import files
 from intentscope.llm.batches import BATCH_BYTES, arrow_schema, slices
 from intentscope.llm.frames import Groups, store, with_lookup
 from intentscope.llm.text import text_of
 from intentscope.llm.warc_records import Fields, format_fields, gzip_record, parse_fields, read_file
 from intentscope.operators.frames import salted_join
+from intentscope.sources.task_files import new_folder, open_file, part_name, published, share_out
 
 RECORD_COLUMNS = """
     file string, ordinal bigint, record_type string, record_id string, concurrent_to array<string>,
@@ -57,15 +57,15 @@ def write_archives(
     Every row becomes a capture of its own: of rows tied for a payload, one is the response and the
     others revisit it. Other columns are ignored, and an empty table gives no file.
     """
-    folder, schema = files.new_folder(pages.sparkSession, path), arrow_schema(_FILE_COLUMNS)
+    folder, schema = new_folder(pages.sparkSession, path), arrow_schema(_FILE_COLUMNS)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = chain.from_iterable(map(slices, batches))
         captures = chain.from_iterable(part.to_pylist() for part in parts)
         for number, first in enumerate(captures):
-            name = files.part_name(number, ".warc.gz")
-            with files.published(f"{folder}/{name}") as file:
+            name = part_name(number, ".warc.gz")
+            with published(f"{folder}/{name}") as file:
                 file.write(gzip_record(*_info_record(name, date), gzip_level))
                 for count, capture in enumerate(chain([first], captures), 1):
                     for header, block in _capture_records(capture, date):
@@ -90,7 +90,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
     def batches_of(uri: str) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        with files.open_file(uri) as file:
+        with open_file(uri) as file:
             for ordinal, (header, block) in enumerate(read_file(file)):
                 rows.append({"file": uri, "ordinal": ordinal, **_describe(header, block, payloads)})
                 if (size := size + len(block) + 1024) >= BATCH_BYTES:
@@ -108,7 +108,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     listing = spark.read.format("binaryFile").load(
         path, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    return files.share_out(listing.select("path")).mapInArrow(read, RECORD_COLUMNS)
+    return share_out(listing.select("path")).mapInArrow(read, RECORD_COLUMNS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
