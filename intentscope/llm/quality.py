@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.llm.frames import spare_name, with_fields
-from intentscope.llm.text import SPACES, covered, positions, span, text_of, total, using, words_of
+from intentscope.llm.text import (
+    SPACES,
+    covered,
+    positions,
+    span,
+    stretch,
+    text_of,
+    total,
+    using,
+    words_of,
+)
 
 # Phrases of legal footers, consent banners and placeholders.
 BOILERPLATE_PHRASES = (
@@ -176,7 +186,7 @@ def _words_in_repeated_windows(words: Column, sorted_windows: Column) -> Column:
 
     def spelled_out(window: Column) -> Column:
         start = window.bitwiseAND(0x7FFFFFFF).cast("int")
-        text = F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ")
+        text = F.array_join(stretch(words, start, _REPEAT_WINDOW), " ")
         return F.struct(text.alias("text"), start.alias("start"))
 
     suspects = _with_twins(sorted_windows, lambda window: F.shiftright(window, 32))

@@ -47,6 +47,12 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def stretch(values: Column, start: Column, size: Column | int) -> Column:
+    """Up to ``size`` values from ``start`` on. Inside a lambda, ``slice`` copies the whole array."""
+    size = F.least(F.lit(size), F.size(values) - start)
+    return F.transform(positions(size), lambda offset: values[start + offset])
+
+
 def total(values: Column, amount: Callable[[Column], Column]) -> Column:
     """The sum of ``amount`` over an array."""
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, v: so_far + amount(v))
