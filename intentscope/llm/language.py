@@ -1,15 +1,15 @@
 """Language identification by averaged subword embeddings (Joulin et al., 2017).
 
-The character n-grams of a text's words are hashed into a table of embeddings, whose mean goes
-through a linear softmax. Both are trained by stochastic gradient descent on a bounded sample. Part
-of the sample is kept back to calibrate the probabilities and to set the score below which a
-prediction is rejected.
+The character n-grams of a word are hashed into a table of embeddings and averaged, and the mean of
+a text's words goes through a linear softmax. Both are trained by stochastic gradient descent on a
+bounded sample. Part of the sample is kept back to calibrate the probabilities and to set the score
+below which a prediction is rejected.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -68,23 +68,20 @@ class LanguageModel:
         """The mean embedding and the number of words of each text."""
         vocabulary, words, offsets = distinct_words(texts)
         buckets, gram_offsets = _subwords(vocabulary)
-
-        def per_text(per_word: np.ndarray) -> np.ndarray:
-            return run_sums(per_word.take(words), offsets)
-
-        sums = [
-            per_text(run_sums(dimension.take(buckets), gram_offsets, np.float32))
+        grams, sizes = np.diff(gram_offsets).astype(np.float32), np.diff(offsets)
+        of_words = (
+            run_sums(dimension.take(buckets), gram_offsets, np.float32) / grams
             for dimension in np.ascontiguousarray(self.embeddings.T)
-        ]
-        grams = np.maximum(per_text(np.diff(gram_offsets)), 1)
-        return np.stack(sums, 1) / grams[:, None], np.diff(offsets)
+        )
+        sums = np.stack([run_sums(dimension.take(words), offsets) for dimension in of_words], 1)
+        return sums / np.maximum(sizes, 1)[:, None], sizes
 
 
 def fit_language_model(
     labelled: DataFrame,
     per_language: int = 1000,
     sample_size: int = 20_000,
-    steps: int = 100_000,
+    steps: int = 40_000,
     learning_rate: float = 4.0,
     precision: float = 0.98,
     seed: int = 0,
@@ -107,12 +104,10 @@ def fit_language_model(
         return model
     features = list(zip(_as_arrays(examples["buckets"]), _as_arrays(examples["shares"])))
     kept_back = examples["place"].to_numpy() % _CALIBRATION_EVERY == 0
-    rates = np.linspace(learning_rate, 0, steps, dtype=np.float32)
-    for example, rate in zip(rng.choice(np.flatnonzero(~kept_back), steps), rates):
-        _descend(model, features[example], labels[example], rate)
+    _train(model, list(compress(features, ~kept_back)), labels[~kept_back], steps, learning_rate, rng)
     if not kept_back.any():
         return model
-    means = np.stack([features[n][1] @ embeddings[features[n][0]] for n in np.flatnonzero(kept_back)])
+    means = np.stack([shares @ embeddings[own] for own, shares in compress(features, kept_back)])
     words, labels = examples["words"].to_numpy()[kept_back], labels[kept_back]
     model = _calibrate(model, means, words, labels)
     whole = examples["pos"].to_numpy()[kept_back] == 0
@@ -185,15 +180,13 @@ def _features(texts: pa.Array) -> list:
     vocabulary, words, offsets = distinct_words(texts)
     buckets, gram_offsets = _subwords(vocabulary)
     grams_of_word = pa.LargeListArray.from_arrays(gram_offsets, buckets)
-    counted = [
-        np.unique(grams_of_word.take(own).flatten(), return_counts=True)
-        for own in split_at(words, offsets)
-    ]
-    return [
-        [own.astype(np.int32) for own, _ in counted],
-        [(counts / counts.sum()).astype(np.float32) for _, counts in counted],
-        np.diff(offsets),
-    ]
+    rows = []
+    for own in split_at(words, offsets):
+        grams, sizes = grams_of_word.take(own).flatten(), gram_offsets[own + 1] - gram_offsets[own]
+        distinct, place = np.unique(grams, return_inverse=True)
+        shares = np.bincount(place, np.repeat(1 / (sizes * len(own)), sizes))
+        rows.append((distinct.astype(np.int32), shares.astype(np.float32), len(own)))
+    return list(zip(*rows))
 
 
 def _as_arrays(lists: pa.ChunkedArray) -> list[np.ndarray]:
@@ -206,17 +199,30 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(-1, keepdims=True)
 
 
-def _descend(model: LanguageModel, features: Features, label: int, rate: float) -> None:
-    """One step against the gradient of one example's cross entropy."""
-    buckets, shares = features
-    rows = model.embeddings.take(buckets, 0)
-    mean = shares @ rows
-    error = _softmax(mean @ model.weights)
-    error[label] -= 1
-    if error[label] < -1e-3:
-        model.embeddings[buckets] = rows - np.outer(shares, rate * (model.weights @ error))
-        # Every example moves the same few weights, so they take smaller steps.
-        model.weights[:] -= np.outer(mean, rate / 100 * error)
+def _train(
+    model: LanguageModel,
+    features: list[Features],
+    labels: np.ndarray,
+    steps: int,
+    learning_rate: float,
+    rng: np.random.Generator,
+) -> None:
+    """Step against the gradient of the cross entropy, at a rate that falls to zero.
+
+    Each step blends two examples and takes the label of the larger part. Otherwise a quotation in a
+    language with striking letters would outweigh the text around it.
+    """
+    pairs, leads = rng.integers(len(labels), size=(steps, 2)), rng.uniform(0.5, 1.25, steps).clip(max=1)
+    for pair, lead, rate in zip(pairs, leads.tolist(), np.linspace(learning_rate, 0, steps).tolist()):
+        parts = [(features[n][0], part * features[n][1]) for n, part in zip(pair, (lead, 1 - lead)) if part]
+        mean = sum(shares @ model.embeddings.take(buckets, 0) for buckets, shares in parts)
+        error = _softmax(mean @ model.weights)
+        error[labels[pair[0]]] -= 1
+        if np.abs(error).max() > 1e-3:
+            for buckets, shares in parts:
+                model.embeddings[buckets] -= np.outer(shares, rate * (model.weights @ error))
+            # Every example moves the same few weights, so they take smaller steps.
+            model.weights[:] -= np.outer(mean, rate / 100 * error)
 
 
 def _calibrate(
