@@ -37,3 +37,18 @@ def to_number(text: Column) -> Column:
 
 def round_significant(number: Column, digits: int) -> Column:
     return F.format_string(f"%.{digits - 1}e", number).try_cast("double")
+
+
+def shortest_number(number: Column) -> Column:
+    """A double as Python prints it: ``13.0``, ``0.0001``, but ``5.6e-05`` and ``1e+16``."""
+    java = number.cast("string")
+    plain = F.regexp_replace(java.try_cast("decimal(38,22)").cast("string"), r"(?<!\.)0++\z", "")
+    scientific = F.format_string(
+        "%se%+03d",
+        F.regexp_extract(java, r"\A(.*?)(?:\.0)?E", 1),
+        F.substring_index(java, "E", -1).try_cast("int"),
+    )
+    is_moderate = (F.abs(number) >= 1e-4) & (F.abs(number) < 1e16)
+    return F.when(is_moderate & java.contains("E"), plain).otherwise(
+        F.when(java.contains("E"), scientific).otherwise(java)
+    )

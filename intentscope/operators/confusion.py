@@ -4,7 +4,7 @@ The operators take the `confusion_cells` of listed models, grouped by `RUN_AND_L
 with ``first_row``. They read the cells several times, so pass them materialized.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.config import Taxonomy
@@ -60,9 +60,10 @@ def confusion_matrix(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     The result is quadratic in the labels that a model made up. It is the only table that is, and
     a large matrix is spread over many tasks.
     """
-    size = F.count("*").over(Window.partitionBy(*RUN_AND_MODEL))
-    stripes = F.least(size, F.ceil(size * size / _CELLS_PER_STRIPE))
-    labels = materialize(label_universe(cells, dictionary).withColumn("stripes", stripes))
+    universe, size = label_universe(cells, dictionary), F.count("*")
+    stripes = F.least(size, F.ceil(size * size / _CELLS_PER_STRIPE)).alias("stripes")
+    layouts = universe.groupBy(*RUN_AND_MODEL).agg(stripes)
+    labels = materialize(universe.join(layouts, list(RUN_AND_MODEL)))
     truths = labels.selectExpr(
         *RUN_AND_MODEL,
         "pmod(xxhash64(label), stripes) AS stripe",

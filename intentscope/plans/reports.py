@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.config import ModelList, Taxonomy
+from intentscope.functions.values import literal
 from intentscope.operators.confusion import RUN_AND_LISTED_MODEL, confusion_matrix, encode_labels
 from intentscope.operators.costs import CHARTED_COST_METRICS, cost_comparison, metric_series
 from intentscope.operators.scores import (
@@ -30,6 +31,7 @@ from intentscope.operators.scores import (
 )
 from intentscope.session import materialize, side_by_side
 from intentscope.sources import cost_files, result_files
+from intentscope.sources.folders import Location
 from intentscope.sources.reports import ReportFolder, with_significant_digits
 from intentscope.sources.results import ResultStore
 
@@ -50,10 +52,15 @@ def run_reports(
     output: str,
     run_labels: Sequence[str] | None = None,
 ) -> DataFrame:
-    """`both_reports` for the files ``<root>/<run_label>/<model>/{cost,result}.csv``."""
-    cost_lines = cost_files.lines_of_tree(spark, root, run_labels)
-    result_lines = result_files.lines_of_tree(spark, root, run_labels)
-    return both_reports(cost_lines, result_lines, models, taxonomy, output)
+    """`both_reports` for the files ``<root>/<run_label>/<model>/{cost,result}.csv``.
+
+    It replaces the reports of the given runs, or of all that have a folder, even without files.
+    """
+    run_labels = list(Location(spark, root).names() if run_labels is None else run_labels)
+    runs = spark.range(1).select(F.explode(literal(run_labels, "array<string>")).alias("run_label"))
+    cost_lines = cost_files.lines_of_tree(spark, root, run_labels, models.names)
+    result_lines = result_files.lines_of_tree(spark, root, run_labels, models.names)
+    return both_reports(cost_lines, result_lines, models, taxonomy, output, runs)
 
 
 def both_reports(
@@ -62,23 +69,35 @@ def both_reports(
     models: ModelList,
     taxonomy: Taxonomy,
     output: str,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
-    """Write both reports and return their main figures side by side; a missing side is null."""
+    """Write both reports and return their main figures side by side; a missing side is null.
+
+    ``runs`` are those whose earlier reports are replaced; by default all that have a file.
+    """
+    runs = _runs(cost_lines.union(result_lines)) if runs is None else runs
     costs, scores = side_by_side(
         cost_lines.sparkSession,
-        lambda: cost_report(cost_lines, models, output),
-        lambda: intent_report(result_lines, models, taxonomy, output),
+        lambda: cost_report(cost_lines, models, output, runs),
+        lambda: intent_report(result_lines, models, taxonomy, output, runs),
     )
     return _main_figures(costs, scores)
 
 
-def cost_report(lines: DataFrame, models: ModelList, output: str) -> DataFrame:
+def cost_report(
+    lines: DataFrame, models: ModelList, output: str, runs: DataFrame | None = None
+) -> DataFrame:
     """Write the cost report of the lines of cost files. Returns the summary as written."""
-    return _write_cost_report(cost_files.cost_metrics(lines), models, output, _runs(lines))
+    runs = _runs(lines) if runs is None else runs
+    return _write_cost_report(cost_files.cost_metrics(lines), models, output, runs)
 
 
 def intent_report(
-    lines: DataFrame, models: ModelList, taxonomy: Taxonomy, output: str
+    lines: DataFrame,
+    models: ModelList,
+    taxonomy: Taxonomy,
+    output: str,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
     """Write the intent report of the lines of result files. Returns the leaderboard.
 
@@ -90,7 +109,7 @@ def intent_report(
     cells = tally.where("broken IS NULL").drop("broken")
     quarantine = tally.where("broken IS NOT NULL").select(*RUN_AND_MODEL, "broken.*")
 
-    report = ReportFolder(f"{output}/intent", _runs(lines))
+    report = ReportFolder(f"{output}/intent", _runs(lines) if runs is None else runs)
     scores, _ = side_by_side(
         lines.sparkSession,
         lambda: _write_scores(cells, taxonomy, report),

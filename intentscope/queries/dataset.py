@@ -124,7 +124,7 @@ def append_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
     files = tables["dataset_files"]
     store = ExampleStore(spark, work_folder(spark, "examples"), tables.taxonomy())
     store.seed(clean_examples(spark, folder), source="examples")
-    halfway = tables.scan("dataset_files").agg(F.percentile_approx("modified_at", 0.5)).scalar()
+    halfway = tables["dataset_files"].agg(F.percentile_approx("modified_at", 0.5)).scalar()
     store.deliver(files.where(F.col("modified_at") <= halfway))
     store.deliver(files)
     return store.read().drop("modified_at")

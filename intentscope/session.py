@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import Any
 from urllib.parse import urlparse
 
@@ -13,12 +14,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FILE_THREADS = 32
 
 # None of these changes a result; the library works in any session.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -96,5 +99,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def in_parallel[Item](call: Callable[[Item], Any], items: Iterable[Item]) -> None:
+    """Make a file system call for each item, a bounded number of them at a time."""
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        for some in batched(items, 100 * _FILE_THREADS):
+            list(pool.map(call, some))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -6,7 +6,8 @@ batch number writes nothing. This needs one writer at a time and a file system t
 atomically, such as HDFS.
 
 A stream adds a batch every minute or so. To keep reading cheap, each full *span* of batches is
-also written once into a few larger files, which are then read in their stead.
+also written once into a few larger files, which are then read in their stead. Rows that were
+replaced within the span are left out of those.
 """
 
 from __future__ import annotations
@@ -58,13 +59,14 @@ class BatchTable:
         self._write_once(rows.select(*self.columns), self.root / f"batch={batch}")
         span, place = divmod(batch, self.batches_per_span)
         if place == self.batches_per_span - 1:
-            merged = self._scan(n for n in self.batches() if batch - place <= n <= batch)
+            own = (n for n in self.batches() if batch - place <= n <= batch)
+            merged = self._newest(self._scan(own))
             ranged = merged.repartitionByRange(*self.partition_by, *self.sort_by, "batch")
             self._write_once(ranged, self._spans / f"span={span}")
         return batch
 
     def history(self) -> DataFrame:
-        """All rows committed so far, replaced ones too, with their ``batch``."""
+        """The rows committed so far with their ``batch``; replaced ones too, until merged."""
         spans = set(_numbers(self._spans, "span="))
         recent = self._scan(n for n in self.batches() if n // self.batches_per_span not in spans)
         if not spans:
@@ -75,11 +77,7 @@ class BatchTable:
     def read(self, scope: Column | None = None) -> DataFrame:
         """The current rows. ``scope`` reaches the scan and must keep or drop a key as a whole."""
         rows = self.history() if scope is None else self.history().where(scope)
-        if self.key:
-            values = F.struct(*(name for name in self.columns if name not in self.key))
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest"))
-            rows = newest.select(*self.key, "newest.*")
-        return rows.select(*self.columns)
+        return self._newest(rows).select(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([batch] if self.has(batch) else []).select(*self.columns)
@@ -92,6 +90,13 @@ class BatchTable:
         """For a table whose every batch is a complete edition: the newest."""
         return self._scan(self.batches()[-1:]).select(*self.columns)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        values = F.struct(*(name for name in rows.columns if name not in self.key))
+        newest = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest"))
+        return newest.select(*self.key, "newest.*")
+
     def _scan(self, batches: Iterable[int]) -> DataFrame:
         paths = [f"{self.root.path}/batch={batch}" for batch in batches]
         if not paths:

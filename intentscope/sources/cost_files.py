@@ -7,22 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentscope.functions.money import MONEY
+from intentscope.functions.money import MONEY, SIDES
 from intentscope.functions.text import ANY_LINE_BREAK, strip, to_number
 from intentscope.functions.values import exprs
 from intentscope.operators.frames import with_computed
 from intentscope.operators.scores import RUN_AND_MODEL
-from intentscope.sources.text_files import read_tree_lines, split_files
+from intentscope.sources.text_files import (
+    SPLIT_BYTES,
+    list_run_files,
+    read_tree_lines,
+    split_files,
+    with_running_count,
+)
 
 FILE_NAME = "cost.csv"
 # A stated total is rounded to six places, so it may be this far from the sum of the lines.
 COST_TOLERANCE_USD = "0.000001"
 
-# The line that opens the summary, normally "===== aggregate =====".
+# The line that opens the summary as it is written, and all that is taken for it.
+MARKER_LINE = "===== aggregate ====="
 _MARKER = r"(?is)\A=.*aggregate"
 _WHOLE_NUMBER = r"\A\s*[+-]?[0-9]+\s*\z"
-# A call line has ten fields; these are the places of its two token counts and its two costs.
-_CALL_FIELDS, _TOKEN_FIELDS, _COST_FIELDS = 10, (1, 5), (4, 8)
+# A call line has ten fields; these are the places of its token counts, costs and latency.
+_CALL_FIELDS, _TOKEN_FIELDS, _COST_FIELDS, _LATENCY_FIELD = 10, (1, 5), (4, 8), 9
 _AUDITED_METRICS = ("total_prompt_tokens", "total_completion_tokens", "total_cost_usd")
 
 
@@ -31,9 +38,14 @@ def lines_of_table(files: DataFrame) -> DataFrame:
 
 
 def lines_of_tree(
-    spark: SparkSession, root: str, run_labels: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    run_labels: Sequence[str] | None = None,
+    models: Sequence[str] | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    return read_tree_lines(spark, root, FILE_NAME, ANY_LINE_BREAK, run_labels)
+    files = list_run_files(spark, root, FILE_NAME, run_labels, models)
+    return read_tree_lines(files, root, ANY_LINE_BREAK, split_bytes)
 
 
 def cost_metrics(lines: DataFrame) -> DataFrame:
@@ -82,6 +94,25 @@ def audit_cost_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def numbered_calls(lines: DataFrame) -> DataFrame:
+    """Tokens, costs and latency of the call lines before each file's marker, by ``row_no``."""
+    markers = _interpret(lines.where("contains(line, '=')")).groupBy(*RUN_AND_MODEL)
+    opened = markers.agg(F.min("marker_no").alias("opened"))
+    fields = F.col("fields")
+    figures = [to_number(strip(fields[_LATENCY_FIELD])).alias("latency_sec")]
+    for side, tokens, cost in zip(SIDES, _TOKEN_FIELDS, _COST_FIELDS):
+        figures.append(fields[tokens].try_cast("bigint").alias(f"{side}_tokens"))
+        figures.append(to_number(fields[cost]).alias(f"{side}_cost_usd"))
+    calls = (
+        with_computed(lines, fields=F.split(strip("line"), ","))
+        .where(_call_totals(fields).isNotNull())
+        .select(*RUN_AND_MODEL, "line_no", *figures)
+    )
+    numbered = with_running_count(calls, F.lit(True), "row_no")
+    in_time = numbered.join(opened, list(RUN_AND_MODEL), "left")
+    return in_time.where("opened IS NULL OR line_no < opened").drop("opened", "line_no")
+
+
 def _interpret(lines: DataFrame) -> DataFrame:
     """Add ``marker_no`` to markers, and ``metric`` and ``value`` to lines that could be metrics."""
     line = strip("line")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from intentscope.config import Taxonomy
 from intentscope.functions.text import strip
+from intentscope.session import in_parallel
 from intentscope.sources.folders import Location
-from intentscope.sources.partitions import CSV_OPTIONS, no_rows
-from intentscope.sources.tables import SCHEMAS
-from intentscope.sources.text_files import path_below
+from intentscope.sources.partitions import CSV_OPTIONS
+from intentscope.sources.trees import list_tree, with_content
 
 # CSV with newlines in its values cannot be split, so files are kept small enough for one task.
 RECORDS_PER_FILE = 100_000
@@ -22,26 +22,45 @@ RECORDS_PER_FILE = 100_000
 # A path names the root of the dataset "dataset", whatever its folder is called.
 _ROOT_NAME = "dataset"
 _DATASET_PATH = rf"\A{_ROOT_NAME}/[^/]+/[^/]+\.csv\z"
-_TREE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 # One CSV record, capturing its first two fields. Possessive, so long values need no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD})(?:,({_FIELD}))?(?:,{_FIELD})*+(?:\n|\z)"
 
 
-def dataset_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of the CSV files in a tree, if it exists."""
-    if not Location(spark, root).exists():
-        return no_rows(spark, SCHEMAS["dataset_files"])
-    return _as_files(spark.read.text(root, **_TREE_OPTIONS), root)
+def dataset_files(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
+    """``path``, ``modified_at`` and ``content`` of a dataset's files, but for those in ``skip``.
+
+    A missing folder has none.
+    """
+    listed = list_tree(spark, root, ".csv").withColumn("name", _dataset_path(F.col("path")))
+    listed = listed.where(F.col("name").rlike(_DATASET_PATH))
+    if skip is not None:
+        listed = listed.join(skip.selectExpr("path AS name"), "name", "left_anti")
+    return with_content(listed, root).selectExpr("name AS path", "modified_at", "content")
 
 
 def arriving_dataset_files(
     spark: SparkSession, root: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """`dataset_files` as a stream. A file counts however old it claims to be."""
+    """`dataset_files` as a stream. A file counts however old it claims to be.
+
+    Spark's streams cannot see names that start with ``_`` or ``.``. Rather than miss such files,
+    this refuses a dataset that has any.
+    """
+    dataset = Location(spark, root)
+    if hidden := sorted({*dataset.matching("[_.]*/*.csv"), *dataset.matching("*/[_.]*.csv")}):
+        raise ValueError(f"a stream would miss these files, so rename them: {', '.join(hidden)}")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_files(reader.text(root, **_TREE_OPTIONS), root)
+    texts = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    depth = len([part for part in dataset.uri().split("/") if part])
+    below_root = F.regexp_replace(unescaped, rf"\A(?:[^/]++/++){{{depth}}}", "")
+    return texts.select(
+        _dataset_path(below_root).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
 
 
 def dataset_records(files: DataFrame) -> DataFrame:
@@ -90,18 +109,19 @@ def write_dataset(
         writer = filed.write.options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
         writer.partitionBy("code").csv(staged.path)
         staged.move_to(completed)
-    for folder in (entry for entry in completed.names() if entry.startswith("code=")):
-        for part in (entry for entry in (completed / folder).names() if entry.endswith(".csv")):
-            target = dataset / f"{folder.removeprefix('code=')}/{name}-{part}"
-            (completed / f"{folder}/{part}").move_to(target)
 
+    def publish(part: tuple[str, str]) -> None:
+        folder, file = part
+        target = dataset / f"{folder.removeprefix('code=')}/{name}-{file}"
+        (completed / f"{folder}/{file}").move_to(target)
 
-def _as_files(texts: DataFrame, root: str) -> DataFrame:
-    return texts.select(
-        F.concat(F.lit(f"{_ROOT_NAME}/"), path_below(texts.sparkSession, root)).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
+    folders = (entry for entry in completed.names() if entry.startswith("code="))
+    parts = ((folder, file) for folder in folders for file in (completed / folder).names())
+    in_parallel(publish, (part for part in parts if part[1].endswith(".csv")))
+
+
+def _dataset_path(below_root: Column) -> Column:
+    return F.concat(F.lit(f"{_ROOT_NAME}/"), below_root)
 
 
 def _field_value(field: Column) -> Column:

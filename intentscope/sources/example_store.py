@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from intentscope.config import Taxonomy
 from intentscope.operators.frames import number_rows
 from intentscope.sources.batch_table import BatchTable
-from intentscope.sources.dataset import dataset_records
+from intentscope.sources.dataset import dataset_files, dataset_records
 
 _SCHEMA = """
     source string, position bigint, example_id bigint, code string, intent_type string,
@@ -16,13 +16,15 @@ _SCHEMA = """
 class ExampleStore:
     """Clean examples, split by intent code.
 
-    Each row names the file it came from, and a delivery is committed whole. The rows themselves
-    are therefore the record of which files are loaded, and that record cannot get out of step.
+    Each row names the file it came from, and a delivery is committed whole. A ledger with one row
+    per file is derived from each delivery once, so it cannot get out of step, and the next delivery
+    reads that ledger instead of the examples.
     """
 
     def __init__(self, spark: SparkSession, path: str, taxonomy: Taxonomy) -> None:
         self.table = BatchTable(spark, path, _SCHEMA, partition_by=["code"])
         self.taxonomy = taxonomy
+        self._ledger = BatchTable(spark, f"{path}/ledger", "path string, highest_id bigint")
 
     def seed(self, examples: DataFrame, source: str) -> None:
         """Start an empty store with clean examples that already have ids."""
@@ -36,17 +38,29 @@ class ExampleStore:
 
     def deliver(self, files: DataFrame) -> None:
         """Append the records of the dataset files that are not loaded yet, under the next ids."""
-        stored = self.read()
-        loaded = stored.selectExpr("source AS path").distinct()
-        new_files = files.dropDuplicates(["path"]).join(loaded, "path", "left_anti")
-        records = number_rows(dataset_records(new_files), ["path", "row_no"], "number")
-        records = records.withColumnsRenamed({"path": "source", "row_no": "position"})
-        highest_id = stored.agg(F.coalesce(F.max("example_id"), F.lit(0))).scalar()
-        self._append(records.withColumn("example_id", highest_id + F.col("number")))
+        loaded = self._loaded()
+        self._load(files.join(loaded, "path", "left_anti").dropDuplicates(["path"]), loaded)
+
+    def deliver_tree(self, root: str) -> None:
+        """`deliver` for a folder tree. Files that are loaded already are not even opened."""
+        loaded = self._loaded()
+        self._load(dataset_files(self.table.spark, root, skip=loaded), loaded)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _loaded(self) -> DataFrame:
+        for delivery in sorted(set(self.table.batches()) - set(self._ledger.batches())):
+            files = self.table.read_batch(delivery).groupBy(F.col("source").alias("path"))
+            self._ledger.append(files.agg(F.max("example_id").alias("highest_id")), delivery)
+        return self._ledger.read()
+
+    def _load(self, new_files: DataFrame, loaded: DataFrame) -> None:
+        records = number_rows(dataset_records(new_files), ["path", "row_no"], "number")
+        records = records.withColumnsRenamed({"path": "source", "row_no": "position"})
+        highest_id = loaded.agg(F.coalesce(F.max("highest_id"), F.lit(0))).scalar()
+        self._append(records.withColumn("example_id", highest_id + F.col("number")))
+
     def _append(self, examples: DataFrame) -> None:
         code = self.taxonomy.filing_code(F.col("intent_type"))
         self.table.append(examples.withColumn("code", code))

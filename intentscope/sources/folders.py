@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -23,16 +25,25 @@ class Location:
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern finds below this folder."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._fs.globStatus(Location(self._spark, f"{literal}/{pattern}")._path)
+        return sorted(entry.getPath().toString() for entry in found or ())
+
+    def write(self, content: bytes) -> None:
+        file = self._fs.create(self._path)
+        try:
+            file.write(content)
+        finally:
+            file.close()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

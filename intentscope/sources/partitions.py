@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from intentscope.session import in_parallel, materialize
 from intentscope.sources.folders import Location
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and values keep their padding.
@@ -31,30 +36,43 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame],
+    file_format: str = "parquet",
+    replacing: DataFrame | None = None,
 ) -> None:
-    """Replace the folders that ``rows`` has values for, and leave all others.
+    """Replace the folders that ``rows`` or ``replacing`` have values for, and leave all others.
 
-    Each task writes one file per folder, so arrange ``rows`` first.
+    Each task writes one file per folder, so ``arrange`` decides how many there are and their order.
+    An existing folder that gets no rows is left with an empty file, or with just a header.
     """
-    writer = rows.write.format(file_format).options(**(CSV_OPTIONS if file_format == "csv" else {}))
-    writer.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-
-
-def vacating(
-    rows: DataFrame, path: str, partitions: DataFrame, file_format: str = "parquet"
-) -> DataFrame:
-    """Make ``rows`` also replace those of the given ``partitions`` that it has nothing for.
-
-    Spark replaces only the folders it writes to, so a rerun that comes out empty would leave the
-    earlier rows in place. Such a folder gets one blank row, which `read_partitions` leaves out.
-    """
-    spark, by = rows.sparkSession, partitions.columns
-    if not Location(spark, path).exists():
-        return rows
-    stored = _scan(spark, path, rows.schema.toDDL(), file_format).select(*by)
-    stale = partitions.intersect(stored.distinct()).subtract(rows.select(*by).distinct())
-    return rows.unionByName(stale, allowMissingColumns=True)
+    spark = rows.sparkSession
+
+    def write(table: DataFrame) -> None:
+        writer = arrange(table).write.format(file_format).options(**_options(file_format))
+        writer.partitionBy(*by).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def stored(*columns: str) -> DataFrame:
+        scan = _scan(spark, path, rows.schema.toNullable().toDDL(), file_format)
+        return scan.select(*columns).fillna("", list(by))
+
+    if replacing is None or not Location(spark, path).exists():
+        write(rows)
+        return
+    # Spark replaces only the folders that it writes to. So a stale one gets a blank row, and the
+    # file that this makes is then written again without it.
+    stale = replacing.select(*by).intersect(stored(*by).distinct())
+    stale = materialize(stale.subtract(rows.select(*by).distinct()))
+    write(rows.unionByName(stale, allowMissingColumns=True))
+    if not stale.isEmpty():
+        blanks = stored(*by, "_metadata.file_path").distinct().join(stale, list(by))
+        empty = _file_without_rows(rows.drop(*by), file_format)
+        in_parallel(
+            lambda blank: Location(spark, unquote(blank.file_path)).write(empty),
+            blanks.toLocalIterator(),
+        )
 
 
 def read_partitions(
@@ -68,12 +86,20 @@ def read_partitions(
     empty = no_rows(spark, schema)
     if not Location(spark, path).exists():
         return empty
-    rows = _scan(spark, path, schema, file_format).select(*empty.columns).fillna("", list(by))
-    return rows.where(
-        " OR ".join(f"{name} IS NOT NULL" for name in empty.columns if name not in by)
-    )
+    return _scan(spark, path, schema, file_format).select(*empty.columns).fillna("", list(by))
 
 
 def _scan(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    return spark.read.format(file_format).options(**options).schema(schema).load(path)
+    return spark.read.format(file_format).options(**_options(file_format)).schema(schema).load(path)
+
+
+def _options(file_format: str) -> dict[str, str]:
+    return CSV_OPTIONS if file_format == "csv" else {}
+
+
+def _file_without_rows(like: DataFrame, file_format: str) -> bytes:
+    if file_format == "csv":
+        return f"{','.join(like.columns)}\n".encode()
+    file = pa.BufferOutputStream()
+    pq.ParquetWriter(file, to_arrow_schema(like.schema.toNullable())).close()
+    return file.getvalue().to_pybytes()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from intentscope.functions.text import round_significant
 from intentscope.session import materialize, task_count
 from intentscope.sources.folders import Location
-from intentscope.sources.partitions import replace_partitions, vacating
+from intentscope.sources.partitions import CSV_OPTIONS, replace_partitions
+from intentscope.sources.trees import write_tree
 
 
 def with_significant_digits(report: DataFrame, digits: int) -> DataFrame:
@@ -19,10 +20,29 @@ def with_significant_digits(report: DataFrame, digits: int) -> DataFrame:
     return report.withColumns({name: round_significant(F.col(name), digits) for name in numbers})
 
 
-def write_report(report: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write a table with a few rows per model as one ordered CSV file per run, replacing it."""
-    by_run = report.repartition(task_count(report.sparkSession), "run_label")
-    replace_partitions(by_run.sortWithinPartitions("run_label", *order), path, ["run_label"], "csv")
+def write_report(
+    report: DataFrame, path: str, order: Sequence[str], replacing: DataFrame | None = None
+) -> None:
+    """Write a table with a few rows per model as one ordered CSV file per run, replacing it.
+
+    The runs in ``replacing`` are replaced even if they have no rows.
+    """
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        gathered = rows.repartition(task_count(rows.sparkSession), "run_label")
+        return gathered.sortWithinPartitions("run_label", *order)
+
+    replace_partitions(report, path, ["run_label"], by_run, "csv", replacing)
+
+
+def write_csv_file(report: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
+    """Write or replace one ordered CSV file of this very name, with a header even without rows."""
+    record = F.to_csv(F.struct(*report.columns), CSV_OPTIONS)
+    rows = report.select(F.struct(*order).alias("place"), record.alias("text"))
+    header = report.sparkSession.range(1).select(F.lit(",".join(report.columns)).alias("text"))
+    lines = rows.unionByName(header, allowMissingColumns=True)
+    pieces = {"path": F.lit(name), "text": F.concat("text", F.lit("\n"))}
+    write_tree(lines.withColumns(pieces), folder, ["place"])
 
 
 class ReportFolder:
@@ -34,18 +54,17 @@ class ReportFolder:
         self._reruns = materialize(runs) if Location(self.spark, path).exists() else None
 
     def write_summary(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        path = f"{self.path}/{name}"
-        write_report(self._replacing(rows, path, "csv"), path, order)
+        write_report(rows, f"{self.path}/{name}", order, self._reruns)
 
     def write_details(self, name: str, rows: DataFrame, part: str) -> None:
         """Write a table of any size as Parquet, shared out by run and the SQL expression ``part``.
 
         Making a file costs more than filling a small one, so even few rows get all the cores.
         """
-        path = f"{self.path}/{name}"
-        rows = self._replacing(rows, path, "parquet")
-        shared_out = rows.repartition(task_count(self.spark), "run_label", F.expr(part))
-        replace_partitions(shared_out, path, ["run_label"])
-
-    def _replacing(self, rows: DataFrame, path: str, file_format: str) -> DataFrame:
-        return rows if self._reruns is None else vacating(rows, path, self._reruns, file_format)
+        replace_partitions(
+            rows,
+            f"{self.path}/{name}",
+            ["run_label"],
+            lambda table: table.repartition(task_count(self.spark), "run_label", F.expr(part)),
+            replacing=self._reruns,
+        )

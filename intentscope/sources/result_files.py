@@ -1,6 +1,7 @@
 """Result files: ``model,text,predict_intent,groundtruth_intent``, joined by commas and unquoted.
 
-A comma or a newline in a text breaks its row. Such rows are reported, never guessed at.
+A comma or a newline in a text breaks its row. The reports set such rows aside, and only an
+import mends them.
 """
 
 from __future__ import annotations
@@ -8,12 +9,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intentscope.config import ModelList
 from intentscope.functions.text import NEWLINE
-from intentscope.sources.text_files import read_tree_lines, split_files
+from intentscope.functions.values import exprs
+from intentscope.sources.text_files import (
+    SPLIT_BYTES,
+    list_run_files,
+    read_tree_lines,
+    split_files,
+    with_running_count,
+)
 
 FILE_NAME = "result.csv"
+FIELDS = ("model", "text", "predict_intent", "groundtruth_intent")
 
 
 def lines_of_table(files: DataFrame) -> DataFrame:
@@ -21,9 +31,14 @@ def lines_of_table(files: DataFrame) -> DataFrame:
 
 
 def lines_of_tree(
-    spark: SparkSession, root: str, run_labels: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    run_labels: Sequence[str] | None = None,
+    models: Sequence[str] | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    return read_tree_lines(spark, root, FILE_NAME, NEWLINE, run_labels)
+    files = list_run_files(spark, root, FILE_NAME, run_labels, models)
+    return read_tree_lines(files, root, NEWLINE, split_bytes)
 
 
 def result_rows(lines: DataFrame, models: ModelList) -> DataFrame:
@@ -43,3 +58,40 @@ def result_rows(lines: DataFrame, models: ModelList) -> DataFrame:
         "if(size(fields) = 4, fields[3], NULL) AS groundtruth_intent",
         "if(size(fields) = 4, NULL, line) AS bad_line",
     )
+
+
+def mended_records(lines: DataFrame) -> DataFrame:
+    """The records of all files, numbered by ``row_no``, with the ``line_no`` where each starts.
+
+    A record runs from a line that starts with the file's model and a comma to the next such line.
+    Its last two commas set off the labels, so its ``text`` may hold commas and newlines, and is
+    then ``repaired``. A record with too few commas has only its ``content``, and so has a line
+    before the first record, whose ``row_no`` is 0.
+    """
+    starts = F.startswith("line", F.concat("model", F.lit(",")))
+    numbered = with_running_count(lines.where("line_no > 1"), starts, "row_no")
+    stray = F.expr("if(row_no = 0, line_no, NULL) AS stray")
+    records = numbered.groupBy("path", "run_label", "model", "row_no", stray).agg(
+        *exprs(
+            "min(line_no) AS line_no",
+            "array_join(sort_array(collect_list(struct(line_no, line))).line, '\\n') AS joined",
+        )
+    )
+    parsed = records.where("joined != ''").selectExpr(
+        "*",
+        "trim(TRAILING '\\n' FROM joined) AS content",
+        "if(row_no > 0, split(substr(content, length(model) + 2), ','), array()) AS fields",
+        "if(size(fields) > 2, array_join(slice(fields, 1, size(fields) - 2), ','), NULL) AS text",
+    )
+    return parsed.selectExpr(
+        "path",
+        "run_label",
+        "model",
+        "row_no",
+        "line_no",
+        "text",
+        "nvl2(text, element_at(fields, -2), NULL) AS predict_intent",
+        "nvl2(text, element_at(fields, -1), NULL) AS groundtruth_intent",
+        "text RLIKE '[,\\n]' AS repaired",
+        "nvl2(text, NULL, content) AS content",
+    )

@@ -6,30 +6,28 @@ Writing replaces the runs and models that are written and leaves all others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from intentscope.operators.costs import COST_METRICS
 from intentscope.operators.scores import RUN_AND_MODEL
 from intentscope.session import side_by_side
-from intentscope.sources.partitions import read_partitions, replace_partitions, vacating
+from intentscope.sources.run_table import NINE_PLACES, RunTable
 
-_NINE_PLACES = "decimal(18,9)"
 _PREDICTION_COLUMNS = {
     "example_id": "bigint",
     "text": "string",
     "predict_intent": "string",
     "groundtruth_intent": "string",
 }
-_COST_COLUMNS = {
+COST_COLUMNS = {
     "prompt_tokens": "bigint",
     "prompt_price_unit": "double",
     "prompt_unit_price": "double",
-    "prompt_cost_usd": _NINE_PLACES,
+    "prompt_cost_usd": NINE_PLACES,
     "completion_tokens": "bigint",
     "completion_price_unit": "double",
     "completion_unit_price": "double",
-    "completion_cost_usd": _NINE_PLACES,
-    "latency_sec": _NINE_PLACES,
+    "completion_cost_usd": NINE_PLACES,
+    "latency_sec": NINE_PLACES,
 }
 _METRIC_COLUMNS = {"attempted": "bigint", "pos": "bigint", "metric": "string", "value": "double"}
 
@@ -45,18 +43,19 @@ class ResultStore:
         self, spark: SparkSession, root: str, id_type: str = "string", file_format: str = "parquet"
     ) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.file_format = file_format
         folders = dict.fromkeys(RUN_AND_MODEL, "string")
-        self._tables = {
-            "predictions": {"request_id": id_type, **folders, **_PREDICTION_COLUMNS},
-            "costs": {"request_id": id_type, **folders, **_COST_COLUMNS},
-            "cost_metrics": {**folders, **_METRIC_COLUMNS},
-        }
+        self._predictions, self._costs, self._metrics = (
+            RunTable(spark, f"{root.rstrip('/')}/{name}", columns, file_format)
+            for name, columns in (
+                ("predictions", {"request_id": id_type, **folders, **_PREDICTION_COLUMNS}),
+                ("costs", {"request_id": id_type, **folders, **COST_COLUMNS}),
+                ("cost_metrics", {**folders, **_METRIC_COLUMNS}),
+            )
+        )
 
     def write_predictions(self, predictions: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store predictions. Runs and models in ``replacing`` are replaced even without rows."""
-        self._write("predictions", predictions, replacing)
+        self._predictions.write(predictions, replacing)
 
     def write_costs(self, costs: DataFrame, summary: DataFrame) -> None:
         """Store cost rows, money and latency to nine places, and their summary as metric rows."""
@@ -67,38 +66,15 @@ class ResultStore:
         metrics = metrics.selectExpr(*RUN_AND_MODEL, "attempted", "pos + 1 AS pos", "col.*")
         side_by_side(
             self.spark,
-            lambda: self._write("costs", costs, replacing=summary),
-            lambda: self._write("cost_metrics", metrics),
+            lambda: self._costs.write(costs, replacing=summary),
+            lambda: self._metrics.write(metrics),
         )
 
     def predictions(self) -> DataFrame:
-        return self._read("predictions")
+        return self._predictions.read()
 
     def costs(self) -> DataFrame:
-        return self._read("costs")
+        return self._costs.read()
 
     def cost_metrics(self) -> DataFrame:
-        return self._read("cost_metrics")
-
-    def _write(self, table: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        path, columns = f"{self.root}/{table}", self._tables[table]
-        typed = rows.selectExpr(
-            *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in columns.items())
-        )
-        if self.file_format == "csv":
-            decimals = (name for name, kind in columns.items() if kind == _NINE_PLACES)
-            typed = typed.withColumns(
-                {name: F.expr(f"format_number({name}, '0.000000000')") for name in decimals}
-            )
-        if replacing is not None:
-            typed = vacating(typed, path, replacing.select(*RUN_AND_MODEL), self.file_format)
-        # Rebalancing gives a small model one file and shares a large one among many tasks.
-        replace_partitions(
-            typed.hint("rebalance", *RUN_AND_MODEL), path, RUN_AND_MODEL, self.file_format
-        )
-
-    def _read(self, table: str) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in self._tables[table].items())
-        return read_partitions(
-            self.spark, f"{self.root}/{table}", schema, RUN_AND_MODEL, self.file_format
-        )
+        return self._metrics.read()

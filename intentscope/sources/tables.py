@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.config import ModelList, Route, Taxonomy, routes_from_table
-from intentscope.session import task_count
-from intentscope.sources.folders import Location
 
 SCHEMAS = {
     "intents": "code string, intent string",
@@ -38,16 +36,6 @@ SCHEMAS = {
     "cost_files": "path string, run_label string, model string, content string",
 }
 
-# Tables of text that has to be parsed, with the columns that spread their rows evenly.
-_PARSED_TABLES = {
-    "response_lines": ("request_id", "seq"),
-    "dataset_files": ("path",),
-    "result_files": ("run_label", "model"),
-    "cost_files": ("run_label", "model"),
-}
-# Spark gives a scan no more than one task for this many bytes.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-
 
 class Tables:
     """The tables of an evaluation; the README describes their columns."""
@@ -56,27 +44,17 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def scan(self, name: str) -> DataFrame:
-        """A table in the order and partitioning of its files."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
     def __getitem__(self, name: str) -> DataFrame:
-        """A table. One that is costly to parse but too small to occupy all cores is shared out."""
-        rows = self.scan(name)
-        if name not in _PARSED_TABLES:
-            return rows
-        tasks = task_count(self.spark)
-        is_small = Location(self.spark, self.path(name)).size() < tasks * _SMALLEST_SPLIT
-        return rows.repartition(tasks, *_PARSED_TABLES[name]) if is_small else rows
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def taxonomy(self) -> Taxonomy:
-        return Taxonomy.from_table(self.scan("intents"))
+        return Taxonomy.from_table(self["intents"])
 
     def models(self) -> ModelList:
-        return ModelList.from_table(self.scan("eval_models"))
+        return ModelList.from_table(self["eval_models"])
 
     def routes(self) -> list[Route]:
-        return routes_from_table(self.scan("routes"))
+        return routes_from_table(self["routes"])
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

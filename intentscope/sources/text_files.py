@@ -1,20 +1,22 @@
 """Text files as numbered lines, whether they lie in a folder tree or in a table.
 
-Result and cost files are filed as ``<root>/<run_label>/<model>/<name>``. Both readers here give
-``path``, ``run_label``, ``model``, ``line_no`` (from 1) and ``line``.
+Result and cost files are filed as ``<root>/<run_label>/<model>/<name>``, where a model such as
+``org/model`` takes several folders. Both readers here give ``path``, ``run_label``, ``model``,
+``line_no`` (from 1) and ``line``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intentscope.sources.folders import Location
-from intentscope.sources.partitions import no_rows
+from intentscope.session import materialize
+from intentscope.sources.trees import list_tree, with_content
 
-_LINES = "path string, run_label string, model string, line_no bigint, line string"
+SPLIT_BYTES = 16 << 20
+_BLOCK_BITS = 16
 
 
 def split_files(files: DataFrame, line_break: str) -> DataFrame:
@@ -23,50 +25,62 @@ def split_files(files: DataFrame, line_break: str) -> DataFrame:
     return lines.selectExpr("path", "run_label", "model", "pos + 1L AS line_no", "col AS line")
 
 
-def read_tree_lines(
+def list_run_files(
     spark: SparkSession,
     root: str,
     file_name: str,
-    line_break: str,
     run_labels: Sequence[str] | None = None,
+    models: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The lines of the files called ``file_name`` in a tree, of all runs or of the given ones.
+    """The files called ``file_name`` in a tree, of all runs and models or of the given ones."""
+    listed = list_tree(spark, root, f"/{file_name}", run_labels).withColumns(
+        {
+            "run_label": F.substring_index("path", "/", 1),
+            "model": F.regexp_extract("path", "(?s)/(.*)/", 1),
+        }
+    )
+    return listed.where(F.col("model") != "" if models is None else F.col("model").isin(models))
+
 
-    A large file is read in splits by many tasks. A line's number is its place in its split plus
-    the number of lines in the splits before.
+def read_tree_lines(
+    files: DataFrame, root: str, line_break: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The lines of `list_run_files`. A line break at the very end of a file starts no line.
+
+    A large file is read in splits by many tasks, which number their own lines. No line is shuffled
+    for that: the lines of all splits but a file's last are counted first, and only the counts are.
     """
-    if not Location(spark, root).exists():
-        return no_rows(spark, _LINES)
-    text = spark.read.text(root, lineSep="\n", pathGlobFilter=file_name, recursiveFileLookup=True)
-    parts = F.split(path_below(spark, root), "/")
-    wanted = F.size(parts) == 3
-    if run_labels is not None:
-        wanted &= F.get(parts, 0).isin(list(run_labels))
-    lines = text.where(wanted).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.explode(F.split(F.regexp_replace("value", r"\r\z", ""), line_break)).alias("line"),
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0L), {split_bytes}L))")
+    splits = materialize(
+        files.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
     )
-    splits = lines.groupBy("file", "split").agg(F.count("*").alias("size")).select(
-        "file",
-        "split",
-        path_below(spark, root, "file").alias("path"),
-        F.expr("sum(size) OVER (PARTITION BY file ORDER BY split) - size AS before"),
+    counts = with_content(splits.where("end < size"), root).select(
+        "path", "start", F.regexp_count("content", F.lit(line_break)).alias("lines")
     )
-    placed = lines.withColumn("slot", F.monotonically_increasing_id()).withColumn(
-        "place", F.expr("row_number() OVER (PARTITION BY file, split ORDER BY slot)")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = splits.join(counts, ["path", "start"], "left").withColumn(
+        "before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))
     )
-    return placed.join(splits, ["file", "split"]).selectExpr(
-        "path",
-        "split_part(path, '/', 1) AS run_label",
-        "split_part(path, '/', 2) AS model",
-        "before + place AS line_no",
-        "line",
+    closed = "size > 0 AND element_at(pieces, -1) = ''"
+    return (
+        with_content(placed, root)
+        .withColumn("pieces", F.split("content", line_break))
+        .selectExpr("*", f"posexplode(slice(pieces, 1, size(pieces) - int({closed})))")
+        .selectExpr("path", "run_label", "model", "before + pos + 1 AS line_no", "col AS line")
     )
 
 
-def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
-    """A file's path relative to ``root``, with the escapes of its URI undone."""
-    path = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-    depth = len([part for part in Location(spark, root).uri().split("/") if part])
-    return F.regexp_replace(path, rf"\A(?:[^/]++/++){{{depth}}}", "")
+def with_running_count(lines: DataFrame, counted: Column, name: str) -> DataFrame:
+    """Add how many lines of its file are ``counted``, up to and including each line.
+
+    Lines are counted in blocks, so no task has to see a whole file.
+    """
+    block = ["run_label", "model", "block"]
+    marked = lines.withColumns(
+        {"block": F.shiftright("line_no", _BLOCK_BITS), name: counted.cast("bigint")}
+    )
+    totals = marked.groupBy(*block).agg(F.sum(name).alias("own"))
+    earlier = "sum(own) OVER (PARTITION BY run_label, model ORDER BY block) - own AS earlier"
+    in_block = F.sum(name).over(Window.partitionBy(*block).orderBy("line_no"))
+    joined = marked.join(totals.selectExpr(*block, earlier), block)
+    return joined.select(*lines.columns, (F.col("earlier") + in_block).alias(name))

@@ -24,7 +24,7 @@ def replay_table(tables: Tables, name: str, folder: str, batches: int = 3) -> Da
 
     A table with enough files is read where it lies. Otherwise it is first cut up into ``folder``.
     """
-    rows, source, enough = tables.scan(name), tables.path(name), 2 * batches
+    rows, source, enough = tables[name], tables.path(name), 2 * batches
     if len(rows.inputFiles()) < enough:
         source = f"{folder}/{name}"
         per_file = min(math.ceil(rows.count() / enough), _MOST_ROWS_PER_FILE)

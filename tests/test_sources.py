@@ -12,7 +12,12 @@ from intentscope.operators.costs import COST_METRICS, cost_summary
 from intentscope.operators.outcomes import priced_outcomes
 from intentscope.sources import cost_files, result_files
 from intentscope.sources.batch_table import BatchTable
-from intentscope.sources.dataset import dataset_records, read_dataset, write_dataset
+from intentscope.sources.dataset import (
+    arriving_dataset_files,
+    dataset_records,
+    read_dataset,
+    write_dataset,
+)
 from intentscope.sources.example_store import ExampleStore
 from intentscope.sources.folders import Location
 from intentscope.sources.results import ResultStore
@@ -47,34 +52,34 @@ def test_a_dataset_tree_reads_like_its_table(spark, tmp_path):
     assert rows_of(from_tree.drop("modified_at")) == rows_of(from_table.drop("modified_at")) != []
 
 
-def filed_by_model(spark, name):
-    """A slash in a model's name puts its file too deep for a tree reader to take it."""
-    return table(spark, name, [row for row in TABLES[name] if "/" not in row["model"]])
-
-
-@pytest.fixture
-def small_splits(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    return session
+def test_names_that_spark_hides_are_read_or_refused(spark, tmp_path):
+    paths = ["1/_b.csv", "1/a.csv", "2/.d.csv", "_old/c.csv"]
+    root = write_files(tmp_path / "[x]*", dict.fromkeys(paths, "h\nA,x"))
+    assert rows_of(read_dataset(spark, root), "path") == [(f"dataset/{path}",) for path in paths]
+    with pytest.raises(ValueError, match=r"1/_b.csv, .*2/.d.csv, .*_old/c.csv"):
+        arriving_dataset_files(spark, root)
+    write_files(tmp_path / "runs", {"_run/.org/_m/result.csv": "h", "run/result.csv": "no model"})
+    lines = result_files.lines_of_tree(spark, str(tmp_path / "runs"))
+    assert rows_of(lines, "run_label", "model") == [("_run", ".org/_m")]
 
 
-def test_a_result_tree_reads_like_its_table_even_in_splits(small_splits, tmp_path):
+@pytest.mark.parametrize("split_bytes", [7, 300, 1 << 20])
+def test_a_result_tree_reads_like_its_table_even_in_splits(spark, tmp_path, split_bytes):
     models = ModelList(awkward.MODELS)
-    from_tree = result_files.lines_of_tree(small_splits, tree_of(tmp_path, "result_files"))
-    from_table = result_files.lines_of_table(filed_by_model(small_splits, "result_files"))
+    root = tree_of(tmp_path, "result_files")
+    from_tree = result_files.lines_of_tree(spark, root, split_bytes=split_bytes)
+    from_table = result_files.lines_of_table(table(spark, "result_files", TABLES["result_files"]))
     found, expected = (
         rows_of(result_files.result_rows(lines, models).drop("path"))
         for lines in (from_tree, from_table)
     )
-    assert found == expected != []
+    assert found == expected and any("/" in model for _, model, *_ in found)
 
 
-def test_a_cost_tree_reads_like_its_table_even_in_splits(small_splits, tmp_path):
-    from_tree = cost_files.lines_of_tree(
-        small_splits, tree_of(tmp_path, "cost_files"), ["0.90", "a b=c"]
-    )
-    from_table = cost_files.lines_of_table(filed_by_model(small_splits, "cost_files"))
+def test_a_cost_tree_reads_like_its_table_even_in_splits(spark, tmp_path):
+    root = tree_of(tmp_path, "cost_files")
+    from_tree = cost_files.lines_of_tree(spark, root, ["0.90", "a b=c"], split_bytes=50)
+    from_table = cost_files.lines_of_table(table(spark, "cost_files", TABLES["cost_files"]))
     expected = rows_of(cost_files.cost_metrics(from_table.where("run_label != '0.9'")))
     assert rows_of(cost_files.cost_metrics(from_tree)) == expected != []
 
@@ -168,6 +173,30 @@ def test_deliveries_may_overlap_and_ids_never_change(spark, folder):
     ]
 
 
+def test_a_delivery_reads_neither_stored_examples_nor_loaded_files(spark, folder, tmp_path):
+    store = ExampleStore(spark, folder, TAXONOMY)
+    for name in "abc":
+        store.deliver_tree(write_files(tmp_path / "tree", {f"1/{name}.csv": f"h\nA,{name}"}))
+        if name == "b":
+            # Damage made up for the test: reading the first delivery again would fail.
+            for stored in Path(folder).glob("batch=0/*/*.parquet"):
+                stored.write_bytes(b"damaged")
+            write_files(tmp_path / "tree", {"1/a.csv": "h\nA,changed"})
+    assert rows_of(store.table.read_batch(2), "example_id", "text") == [(3, "c")]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_names_too_long_for_a_folder_come_back_whole(spark, folder, file_format):
+    names = [("0.9", "m" * 300), ("0.9", "m" * 301), ("字" * 90, "/" * 90), ("0.9", "f" * 64)]
+    rows = [(str(n), *pair, 1, "x", "A", "A") for n, pair in enumerate(names)]
+    store = ResultStore(spark, folder, file_format=file_format)
+    written = frame(spark, PREDICTIONS, rows)
+    store.write_predictions(written)
+    assert rows_of(store.predictions()) == rows
+    store.write_predictions(written.limit(0), replacing=written.where("request_id = '0'"))
+    assert rows_of(store.predictions()) == rows[1:]
+
+
 def test_a_rerun_replaces_only_its_own_run_and_model(spark, folder):
     old = [
         ("1", "0.9", "m", 1, "x", "A", "A"),
@@ -226,3 +255,10 @@ def test_full_spans_of_batches_are_read_from_fewer_files(spark, folder):
     assert rows_of(stored.read()) == [(k, v, "007") for k, v in enumerate([5, 6, 2, 3, 4])]
     assert rows_of(stored.read_before(4), "v") == [(0,), (1,), (2,), (3,)]
     assert len(stored.history().inputFiles()) == 3
+
+
+def test_a_merged_span_keeps_only_the_newest_row_of_a_key(spark, folder):
+    stored = BatchTable(spark, folder, "k int, v int", key=["k"], batches_per_span=3)
+    for batch in range(3):
+        stored.append(frame(spark, "k int, v int", [(1, batch)]))
+    assert rows_of(stored.history(), "k", "v", "batch") == [(1, 2, 2)]
