@@ -58,6 +58,8 @@ _EVENT_SHAPE = {
 }
 
 BLOCK_BITS = 12
+# The most requests whose ids are broadcast to the tasks that scan a log.
+BROADCAST_REQUESTS = 1_000_000
 
 
 def seq_block() -> Column:
@@ -69,6 +71,11 @@ def is_data_line() -> Column:
     return F.col("line").startswith(DATA_PREFIX)
 
 
+def payload() -> Column:
+    """What follows the prefix of a data line; null for any other line."""
+    return F.when(is_data_line(), F.substr("line", F.lit(len(DATA_PREFIX) + 1)))
+
+
 def is_kind(*kinds: Kind) -> Column:
     """Whether a decoded line is an event of one of these kinds. Never null."""
     return F.expr(_for_any_kind(kinds, "{name} <=> '{value}'"))
@@ -100,8 +107,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
     An event is ``data: `` followed by one strict JSON object.
     """
-    payload = F.when(is_data_line(), F.substr("line", F.lit(len(DATA_PREFIX) + 1)))
-    return with_computed(lines, parsed=parse_object(payload, _EVENT_SHAPE)).selectExpr(
+    return with_computed(lines, parsed=parse_object(payload(), _EVENT_SHAPE)).selectExpr(
         "* EXCEPT (parsed)",
         "parsed IS NOT NULL AS is_event",
         "parsed.event",
@@ -146,6 +152,20 @@ def join_by_block(
     return salted_join(events, per_request, "request_id", seq_block(), how, keys_from=lines)
 
 
+def lines_of_requests(
+    lines: DataFrame, wanted: DataFrame, broadcast_limit: int = BROADCAST_REQUESTS
+) -> DataFrame:
+    """Narrow a log to some requests, before its lines are compared or parsed.
+
+    ``wanted`` has one narrow row per ``request_id``, whose other columns are added to the lines. Up
+    to ``broadcast_limit`` such rows go to the scan, so that no other line is ever shuffled. More
+    are joined by block.
+    """
+    if wanted.count() <= broadcast_limit:
+        return lines.join(F.broadcast(wanted), "request_id")
+    return join_by_block(lines, wanted, lines)
+
+
 def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Drop the ``events`` after their request's first terminal event in ``lines``; mark it."""
     finishes = first_finishes(lines).selectExpr("request_id", "seq AS finish")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from intentscope.config import SENTENCES_PER_REQUEST, ModelList, Taxonomy
 from intentscope.functions.values import exprs
+from intentscope.operators.events import lines_of_requests
 from intentscope.operators.examples import clean_examples
 from intentscope.operators.outcomes import FINISHED, request_outcomes
 from intentscope.operators.requests import (
@@ -28,6 +29,7 @@ def pending_evaluations(
     Adds ``attempts``, ``last_status``, and ``too_long`` where sending again cannot help.
     """
     of_run = requests.where(is_evaluation_in(run_label))
+    lines = lines_of_requests(lines, of_run.select("request_id"))
     tried = request_outcomes(of_run, lines).groupBy("example_id", "model").agg(
         *exprs("count(*) AS attempts", "max_by(status, struct(sent_at, request_id)) AS last_status")
     )
@@ -48,6 +50,7 @@ def pending_generations(
     Adds ``attempts``. A finished request settles its intent, whatever it answered.
     """
     generations = requests.where(is_generation())
+    lines = lines_of_requests(lines, generations.select("request_id"))
     tried = request_outcomes(generations, lines).groupBy("run_label", "intent_type").agg(
         *exprs("count(*) AS attempts", f"bool_or(status = '{FINISHED}') AS settled")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from intentscope.analysis.spending import with_costs
+from intentscope.operators.events import lines_of_requests
 from intentscope.operators.requests import is_generation
 from intentscope.operators.scores import normalize_labels
 from intentscope.sources.tables import Tables
@@ -19,6 +20,11 @@ def generation_log(tables: Tables) -> DataFrame:
     return tables["requests"].where(is_generation())
 
 
+def generation_lines(tables: Tables) -> DataFrame:
+    """The small part of the response log that answers the `generation_log`."""
+    return lines_of_requests(tables["response_lines"], generation_log(tables).select("request_id"))
+
+
 def labelled_predictions(tables: Tables) -> DataFrame:
     return normalize_labels(tables["predictions"])
 

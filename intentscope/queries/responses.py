@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.analysis import reliability
-from intentscope.operators import answers, events, outcomes
-from intentscope.queries.inputs import classification_log, generation_log
-from intentscope.queries.views import ANSWERS, CATCH_ALL_CODE, EVENTS, OUTCOMES, SENTENCES, labelled
+from intentscope.operators import answers, events, outcomes, recovery
+from intentscope.queries.inputs import classification_log, generation_lines, generation_log
+from intentscope.queries.views import (
+    ANSWERS,
+    CATCH_ALL_CODE,
+    EVENTS,
+    IS_CLASSIFICATION,
+    OUTCOMES,
+    SENTENCES,
+    labelled,
+    read_answers,
+    string_member,
+)
 from intentscope.sources.tables import Tables
 
 
@@ -14,7 +24,7 @@ def _classifications(tables: Tables) -> DataFrame:
 
 
 def _generations(tables: Tables) -> DataFrame:
-    return outcomes.request_outcomes(generation_log(tables), tables["response_lines"])
+    return outcomes.request_outcomes(generation_log(tables), generation_lines(tables))
 
 
 def extract_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +135,30 @@ EXTRACT_PREDICTIONS_SQL = f"""
     FROM predicted WHERE status != 'transport_error'"""
 
 
+def recover_lost_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which classifications without a final answer can be read from their streamed pieces."""
+    tables = Tables(spark, folder)
+    requests = classification_log(tables).select("request_id", "run_label", "model", "http_status")
+    return recovery.recover_answers(requests, tables["response_lines"]).drop("http_status")
+
+
+RECOVER_LOST_ANSWERS_SQL = f"""
+    WITH {OUTCOMES},
+    pieces AS (
+        SELECT request_id, seq, {string_member("payload", "answer")} AS piece
+        FROM log_events JOIN payloads USING (request_id, seq)
+        WHERE event = 'message' AND (finish IS NULL OR seq < finish)),
+    rebuilt AS (
+        SELECT request_id, run_label, model, stage, status, count(piece) AS n_pieces,
+               coalesce(string_agg(piece, '' ORDER BY seq), '') AS answer
+        FROM outcomes o LEFT JOIN pieces USING (request_id)
+        WHERE {IS_CLASSIFICATION} AND (status = 'unfinished' OR o.answer = '') GROUP BY ALL),
+    {read_answers("rebuilt")}
+    SELECT request_id, run_label, model, status, n_pieces, length(answer) AS n_chars,
+           predict_intent, answer_ok AS recovered
+    FROM predicted"""
+
+
 def failure_adjusted_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How much reported accuracy owes to leaving out failures and crediting unusable answers."""
     return reliability.failure_adjusted_accuracy(_classifications(Tables(spark, folder)))

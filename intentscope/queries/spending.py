@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from intentscope.analysis import dataset, latency, spending
 from intentscope.operators import costs, events, outcomes
 from intentscope.operators.examples import clean_examples
-from intentscope.queries.inputs import classification_log, costed_predictions, generation_log
+from intentscope.queries.inputs import (
+    classification_log,
+    costed_predictions,
+    generation_lines,
+    generation_log,
+)
 from intentscope.queries.views import (
     CLEAN,
     COST_METRICS,
@@ -56,7 +61,7 @@ def generation_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per intent, the sentences asked for and received, and what each distinct one cost."""
     tables = Tables(spark, folder)
     return dataset.generation_yield(
-        outcomes.priced_outcomes(generation_log(tables), tables["response_lines"])
+        outcomes.priced_outcomes(generation_log(tables), generation_lines(tables))
     )
 
 

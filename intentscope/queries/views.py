@@ -177,11 +177,15 @@ OUTCOMES = f"""{EVENTS},
         WHERE http_status < 400 GROUP BY request_id)"""
 
 _UNFENCED = "regexp_replace(regexp_replace(bare, '^```[A-Za-z]*', ''), '```$', '')"
-ANSWERS = f"""{OUTCOMES},
+
+
+def read_answers(outcomes: str) -> str:
+    """``answers`` and ``predicted``, from a table with a ``status`` and an ``answer``."""
+    return f"""
     bodies AS MATERIALIZED (
         SELECT *, {stripped("answer")} AS bare, starts_with(bare, '```') AS fenced,
                if(fenced, {stripped(_UNFENCED)}, bare) AS body
-        FROM outcomes),
+        FROM {outcomes}),
     documents_in_bodies AS MATERIALIZED (SELECT *, {strict_json("body")} AS document FROM bodies),
     answers AS MATERIALIZED (SELECT *, {_items("document")} AS items FROM documents_in_bodies),
     predicted AS (
@@ -189,6 +193,9 @@ ANSWERS = f"""{OUTCOMES},
                if(status = 'transport_error', NULL, coalesce(named, 'None')) AS predict_intent
         FROM answers WHERE {IS_CLASSIFICATION})"""
 
+
+ANSWERS = f"{OUTCOMES}, {read_answers('outcomes')}"
+
 SENTENCES = f"""{ANSWERS},
     contents AS MATERIALIZED (
         SELECT *, CASE
