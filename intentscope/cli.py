@@ -11,14 +11,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.config import Experiment
-from intentscope.operators.responders import HttpWorkflow, LiveModel
+from intentscope.operators.inference import CALLS_PER_WAVE
+from intentscope.operators.responders import MAX_RESPONSE_SEC, HttpWorkflow, LiveModel
+from intentscope.plans.exchange import ImportedRuns, export_run_files
 from intentscope.plans.experiment import run_experiment
 from intentscope.plans.generation import generate_dataset
 from intentscope.plans.reports import StoreReports, run_reports
+from intentscope.plans.sweep import sweep_tree
 from intentscope.plans.verification import verify_models
 from intentscope.queries.catalog import all_queries
 from intentscope.session import get_session, write_and_read
-from intentscope.sources.dataset import dataset_files
 from intentscope.sources.example_store import ExampleStore
 from intentscope.sources.results import ResultStore
 from intentscope.sources.tables import Tables
@@ -52,7 +54,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Have every listed model classify the dataset; store predictions and costs."""
-    return verify_models(**_classification_run(spark, args), resend_failed=args.resend_failed)
+    return verify_models(**_classification_run(spark, args))
 
 
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -69,6 +71,29 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return StoreReports(store, models, taxonomy, args.output, args.run_label).both_reports()
 
 
+def _sweep(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Pool a tree of runs by temperature, and write the comparison."""
+    return sweep_tree(spark, args.config.models, args.input, args.output)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write logged runs as result and cost files; show what was skipped or came out broken."""
+    logs = Tables(spark, args.tables)
+    export = export_run_files(
+        logs["requests"], logs["response_lines"], args.output, args.run_label, args.model
+    )
+    skipped = export.skipped.selectExpr("'skipped' AS fault", "*")
+    broken = export.broken.selectExpr("'broken row' AS fault", "*")
+    return skipped.unionByName(broken, allowMissingColumns=True)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move a tree of runs into a table; show the files whose results and calls do not pair."""
+    runs = ImportedRuns(spark, args.output)
+    runs.import_tree(args.input, args.run_label)
+    return runs.unpaired.read()
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on log tables that new Parquet files keep landing in."""
     job, stream = MONITORS[args.monitor](Tables(spark, args.tables), args.output)
@@ -85,7 +110,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _classification_run(spark: SparkSession, args: argparse.Namespace) -> dict:
     config = args.config
     examples = ExampleStore(spark, f"{args.output}/examples", config.taxonomy)
-    examples.deliver(dataset_files(spark, args.dataset))
+    examples.deliver_tree(args.dataset)
     return {
         "examples": examples.read(),
         "run_label": args.run_label or config.run_label,
@@ -94,12 +119,13 @@ def _classification_run(spark: SparkSession, args: argparse.Namespace) -> dict:
         "responder": _responder(args),
         "output": args.output,
         "attempt": args.attempt,
-        "waves": args.waves,
+        "resend_failed": args.resend_failed,
     }
 
 
 def _responder(args: argparse.Namespace) -> LiveModel:
-    return LiveModel(args.ask or HttpWorkflow(args.endpoint, args.token_variable), args.concurrency)
+    ask = args.ask or HttpWorkflow(args.endpoint, args.token_variable)
+    return LiveModel(ask, args.concurrency, args.calls_per_wave, args.max_response_sec)
 
 
 def _settings(path: str) -> Experiment:
@@ -143,29 +169,46 @@ def _parser() -> argparse.ArgumentParser:
         "--token-variable", default="MODEL_API_TOKEN", help="executor variable with the token"
     )
     asking.add_argument("--concurrency", type=int, default=16, help="most calls open at one time")
-
-    resending = argparse.ArgumentParser(add_help=False)
-    resending.add_argument("--resend-failed", action="store_true", help="repeat unfinished calls")
+    asking.add_argument(
+        "--calls-per-wave", type=int, default=CALLS_PER_WAVE, help="most calls that a stop repeats"
+    )
+    asking.add_argument(
+        "--max-response-sec", type=float, default=MAX_RESPONSE_SEC, help="cuts an endless response"
+    )
+    asking.add_argument("--resend-failed", action="store_true", help="repeat unfinished calls")
 
     classifying = argparse.ArgumentParser(add_help=False)
     classifying.add_argument("--output", required=True, help="folder for responses and results")
     classifying.add_argument(
         "--attempt", type=int, default=1, help="raise it to ask everything anew"
     )
-    classifying.add_argument(
-        "--waves", type=int, default=1, help="store responses in this many steps"
-    )
 
-    command("generate", _generate, settings, asking, resending)
-    command("verify", _verify, settings, asking, classifying, resending)
+    command("generate", _generate, settings, asking)
+    command("verify", _verify, settings, asking, classifying)
     command("experiment", _experiment, settings, asking, classifying)
 
-    reports = command("reports", _reports, settings)
+    tree = "tree of <run>/<model>/{cost,result}.csv"
+    some_runs = argparse.ArgumentParser(add_help=False)
+    some_runs.add_argument("--run-label", action="append", help="only this run; may be repeated")
+
+    reports = command("reports", _reports, settings, some_runs)
     source = reports.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", help="tree of <run>/<model>/{cost,result}.csv")
+    source.add_argument("--input", help=tree)
     source.add_argument("--results", help="output folder of verify or experiment")
     reports.add_argument("--output", required=True, help="folder for the reports")
-    reports.add_argument("--run-label", action="append", help="only this run; may be repeated")
+
+    sweep = command("sweep", _sweep, settings)
+    sweep.add_argument("--input", required=True, help=tree)
+    sweep.add_argument("--output", required=True, help="folder for the comparison")
+
+    exporting = command("export", _export, some_runs)
+    exporting.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
+    exporting.add_argument("--output", required=True, help="folder for the tree")
+    exporting.add_argument("--model", action="append", help="only this model; may be repeated")
+
+    importing = command("import", _import, some_runs)
+    importing.add_argument("--input", required=True, help=tree)
+    importing.add_argument("--output", required=True, help="folder for the tables")
 
     follow = command("follow", _follow)
     follow.add_argument("monitor", choices=MONITORS)

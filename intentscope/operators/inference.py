@@ -6,7 +6,7 @@ again for every action. So responses are written once, and everything else reads
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,27 +14,34 @@ from pyspark.sql import functions as F
 
 from intentscope.config import SAMPLING_PARAMETERS, Route
 from intentscope.functions.values import exprs
+from intentscope.operators.frames import number_rows
 from intentscope.operators.outcomes import FINISHED, TRANSPORT_ERROR, request_outcomes
 from intentscope.operators.requests import (
     INPUT_LIMITS,
     is_connected,
     render_prompts,
     route_requests,
+    stable_key,
     timeout_sec,
     validate_requests,
 )
+from intentscope.session import work_folder
 from intentscope.sources.batch_table import BatchTable
 
 RESPONSE_FIELDS = "seq bigint, ts timestamp, line string, http_status int"
+CALLS_PER_WAVE = 5_000
+_QUESTION = ["request_id", "question"]
 
 Responder = Callable[[DataFrame], DataFrame]
 """Turns a table of calls into a table of ``request_id`` and `RESPONSE_FIELDS`.
 
 A call has its ``request_id``, the five inputs, ``served_model``, ``prompt``, the sampling
-parameters and ``timeout_sec``; never the true label. For each call the responder returns one
-*receipt* and one row for each line received. A receipt has a null ``seq``, the time of sending, an
-``http_status`` that is null if no connection was made, and in ``line`` what went wrong, if known.
-See `intentscope.operators.responders`.
+parameters, their digest ``question`` and ``timeout_sec``; never the true label. For each call the
+responder returns one *receipt* and one row for each line received. A receipt has a null ``seq``,
+the time of sending, an ``http_status`` that is null if no connection was made, and in ``line`` what
+went wrong, if known. See `intentscope.operators.responders`.
+
+A responder's attribute ``calls_per_wave`` says how many calls it gets at a time; None means all.
 """
 
 
@@ -43,7 +50,8 @@ class ResponseLog:
     """What inference leaves behind, in the form that all operators on logs take.
 
     ``requests`` has every request, with ``sent_at``, ``http_status``, ``error`` and a ``withheld``
-    of ``rejected`` or ``unrouted`` if it was not sent. ``lines`` has the lines received.
+    of ``rejected`` or ``unrouted`` if it was not sent. Its ``question`` is a digest of all that the
+    model is told. ``lines`` has the lines received, which count only for connected requests.
     """
 
     requests: DataFrame
@@ -55,44 +63,42 @@ def run_inference(
     routes: Sequence[Route],
     responder: Responder,
     folder: str,
-    waves: int = 1,
     resend_failed: bool = False,
 ) -> ResponseLog:
     """Send the valid, routed requests for which ``folder`` holds no response yet.
 
-    The calls go out in ``waves`` that are each stored before the next begins, so a job that stops
-    repeats one wave at most. With ``resend_failed``, stored requests that did not finish are sent
-    again and their new responses replace the old. A task that is lost while it calls the model is
-    retried with the same request ids, which a service can use to recognise repeats.
+    A stored response is used only for the very question that it answers. If an input, the prompt,
+    the serving model or a parameter has changed, the request is sent again, and with
+    ``resend_failed`` also if it did not finish. The new response replaces the old.
+
+    The calls go out in waves that are each stored before the next begins, so a job that stops
+    repeats one wave at most. A task that is lost while it calls the model is retried with the same
+    request ids, which a service can use to recognise repeats.
     """
     id_type = dict(requests.dtypes)["request_id"]
     store = BatchTable(
         requests.sparkSession,
         folder,
-        f"request_id {id_type}, {RESPONSE_FIELDS}, kind string",
+        f"request_id {id_type}, {RESPONSE_FIELDS}, question string, kind string",
         partition_by=["kind"],
     )
-    planned = requests.drop("sent_at", "http_status", "error", "withheld")
+    planned = requests.drop("sent_at", "http_status", "error", "withheld", "question")
+    told = [*INPUT_LIMITS, "served_model", "prompt", *SAMPLING_PARAMETERS]
     withheld = F.when(~F.col("valid"), "rejected").when(F.isnull("rule_ord"), "unrouted")
-    screened = route_requests(validate_requests(planned), routes).withColumn("withheld", withheld)
-    calls = render_prompts(screened.where("withheld IS NULL"), routes).select(
-        "request_id",
-        *INPUT_LIMITS,
-        "served_model",
-        "prompt",
-        *SAMPLING_PARAMETERS,
-        timeout_sec().alias("timeout_sec"),
+    screened = render_prompts(route_requests(validate_requests(planned), routes), routes)
+    screened = screened.withColumns({"withheld": withheld, "question": stable_key(*told)})
+    calls = screened.where("withheld IS NULL").select(
+        *_QUESTION, *told, timeout_sec().alias("timeout_sec")
     )
-    resuming = bool(store.batches())
-    if resuming:
-        calls = calls.join(_settled(store, resend_failed), "request_id", "left_anti")
-    if not (resuming and calls.isEmpty()):
-        for wave in range(waves):
-            responses = responder(calls.where(f"pmod(xxhash64(request_id), {waves}) = {wave}"))
-            store.append(responses.withColumn("kind", F.expr("if(seq IS NULL, 'receipt', 'line')")))
+    if store.batches():
+        calls = calls.join(_settled(store, resend_failed), _QUESTION, "left_anti")
+    for wave in _waves(calls, getattr(responder, "calls_per_wave", CALLS_PER_WAVE)):
+        responses = responder(wave).withColumn("kind", F.expr("nvl2(seq, 'line', 'receipt')"))
+        questions = wave.select(*_QUESTION, F.lit("question").alias("kind"))
+        store.append(responses.unionByName(questions, allowMissingColumns=True))
     stored = _stored_log(store)
-    sent = screened.select(*planned.columns, "withheld").join(stored.requests, "request_id", "left")
-    return ResponseLog(sent, stored.lines)
+    asked = screened.select(*planned.columns, "withheld", "question")
+    return ResponseLog(asked.join(stored.requests, _QUESTION, "left"), stored.lines)
 
 
 def inference_summary(log: ResponseLog) -> DataFrame:
@@ -102,36 +108,57 @@ def inference_summary(log: ResponseLog) -> DataFrame:
             "count(*) AS n_lines", "sum(length(line)) AS n_chars", "max_by(line, seq) AS last_line"
         )
     )
+    answered = is_connected() & F.isnotnull("n_lines")
     reached = F.when(is_connected(), "answered").otherwise(TRANSPORT_ERROR)
     return log.requests.join(received, "request_id", "left").select(
         "request_id",
         F.coalesce("withheld", reached).alias("status"),
-        *exprs("coalesce(n_lines, 0) AS n_lines", "coalesce(n_chars, 0) AS n_chars", "last_line"),
+        F.when(answered, F.col("n_lines")).otherwise(0).alias("n_lines"),
+        F.when(answered, F.col("n_chars")).otherwise(0).alias("n_chars"),
+        F.when(answered, F.col("last_line")).alias("last_line"),
     )
 
 
+def _waves(calls: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """The calls in parts of at most ``size``. They are worked out and written down just once."""
+    if size is None:
+        yield calls
+        return
+    spark, numbered = calls.sparkSession, number_rows(calls, ["question"], "number")
+    plan = work_folder(spark, "calls")
+    dealt = numbered.withColumn("wave", F.expr(f"(number - 1) div {size}"))
+    dealt.drop("number").write.partitionBy("wave").parquet(plan)
+    for wave in range(-(-numbered.count() // size)):
+        yield spark.read.schema(calls.schema).parquet(f"{plan}/wave={wave}")
+
+
 def _settled(store: BatchTable, resend_failed: bool) -> DataFrame:
-    """The ids of the requests that must not be sent again."""
+    """The requests that must not be sent again, as long as their question is the same."""
     stored = _stored_log(store)
     if not resend_failed:
-        return stored.requests.select("request_id")
+        return stored.requests.select(_QUESTION)
     outcomes = request_outcomes(stored.requests, stored.lines)
-    return outcomes.where(F.col("status") == FINISHED).select("request_id")
+    return outcomes.where(F.col("status") == FINISHED).select(_QUESTION)
 
 
 def _stored_log(store: BatchTable) -> ResponseLog:
-    """Receipts and lines of each request's latest attempt."""
+    """Question, receipt and lines of each request's latest attempt."""
     stored = store.history()
-    receipts, lines = stored.where("kind = 'receipt'"), stored.where("kind = 'line'")
-    if len(store.batches()) > 1:
-        attempts = receipts.selectExpr(
-            "request_id", "batch", "max(batch) OVER (PARTITION BY request_id) AS last"
+    lines = stored.where("kind = 'line'")
+    receipt = "struct(batch, ts AS sent_at, http_status, line AS error)"
+    attempts = stored.where("kind != 'line'").groupBy("request_id").agg(
+        *exprs(
+            "max_by(question, nvl2(question, batch, NULL)) AS question",
+            f"sort_array(collect_list(if(kind = 'receipt', {receipt}, NULL)), false) AS receipts",
         )
-        replaced = attempts.where("batch < last")
+    )
+    if len(store.batches()) > 1:
+        earlier = "explode(slice(receipts.batch, 2, size(receipts))) AS batch"
+        replaced = attempts.selectExpr("request_id", earlier)
         if not replaced.isEmpty():
-            receipts = receipts.join(replaced, ["request_id", "batch"], "left_anti")
             lines = lines.join(replaced, ["request_id", "batch"], "left_anti")
+    latest = attempts.select(*_QUESTION, F.get("receipts", 0).alias("receipt"))
     return ResponseLog(
-        receipts.selectExpr("request_id", "ts AS sent_at", "http_status", "line AS error"),
+        latest.select(*_QUESTION, "receipt.*").drop("batch"),
         lines.select("request_id", "seq", "ts", "line"),
     )

@@ -7,6 +7,7 @@ import os
 import queue
 import threading
 import time
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -17,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.operators.events import join_by_block, once_each
+from intentscope.operators.events import DATA_PREFIX, TERMINAL, lines_of_requests, once_each
+from intentscope.operators.inference import CALLS_PER_WAVE
 from intentscope.operators.requests import (
     INPUT_LIMITS,
     evaluation_key,
@@ -28,6 +30,7 @@ from intentscope.session import task_count
 
 Call = Mapping[str, Any]
 
+MAX_RESPONSE_SEC = 3_600
 _ROWS_PER_BATCH = 2_000
 
 
@@ -42,6 +45,8 @@ class LogReplay:
 
     recorded: DataFrame
     lines: DataFrame
+    # Nothing is paid for, and every wave would read the log again.
+    calls_per_wave = None
 
     @classmethod
     def of_requests(cls, requests: DataFrame, lines: DataFrame) -> LogReplay:
@@ -65,11 +70,11 @@ class LogReplay:
         answered = asked.where(is_connected()).selectExpr(
             "logged_id AS request_id", "request_id AS call_id"
         )
-        replayed = join_by_block(once_each(self.lines), answered, self.lines).selectExpr(
+        replayed = lines_of_requests(self.lines, answered).selectExpr(
             "call_id AS request_id", "seq", "ts", "coalesce(line, '') AS line"
         )
         receipts = asked.selectExpr("request_id", "sent_at AS ts", "http_status")
-        return replayed.unionByName(receipts, allowMissingColumns=True)
+        return once_each(replayed).unionByName(receipts, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -77,25 +82,33 @@ class LiveModel:
     """Puts each call to ``ask``, with at most ``max_concurrency`` calls open in the whole cluster.
 
     ``ask`` takes a call as a dict and yields the lines of its response. If it raises before the
-    first line, the call did not connect; an exception's ``status`` is recorded. If it raises later,
-    or overruns the call's ``timeout_sec``, the lines so far are kept. No other call is affected.
-    A call that is given up frees its place at once, so ``ask`` should also time out its own reads.
+    first line, the call did not connect; an exception's ``status`` is recorded. A response is read
+    up to its terminal event. If ``ask`` raises before that, or stays silent for the call's
+    ``timeout_sec``, the lines so far are kept. No other call is affected. A call that is given up
+    frees its place at once, so ``ask`` should also time out its own reads.
+
+    ``max_response_sec`` only guards against a response that keeps talking and never ends. If
+    ``ask`` has a method ``check_setup``, each task calls that first, and its errors fail the job.
     """
 
     ask: Callable[[Call], Iterable[str]]
     max_concurrency: int = 16
+    calls_per_wave: int = CALLS_PER_WAVE
+    max_response_sec: float = MAX_RESPONSE_SEC
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         tasks = min(self.max_concurrency, task_count(calls.sparkSession))
-        ask, slots = self.ask, self.max_concurrency // tasks
+        ask, slots, longest = self.ask, self.max_concurrency // tasks, self.max_response_sec
 
         def respond(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            if hasattr(ask, "check_setup"):
+                ask.check_setup()
             pending = (
                 call
                 for batch in batches
                 for call in batch.astype(object).where(batch.notna(), None).to_dict("records")
             )
-            rows = converse(ask, pending, slots)
+            rows = converse(ask, pending, slots, longest)
             while chunk := list(islice(rows, _ROWS_PER_BATCH)):
                 yield pd.DataFrame(chunk, dtype=object)
 
@@ -119,27 +132,37 @@ class _Conversation:
     """One open call, whose lines a thread of its own posts to a shared inbox."""
 
     def __init__(
-        self, ask: Callable[[Call], Iterable[str]], call: Call, inbox: queue.SimpleQueue
+        self,
+        ask: Callable[[Call], Iterable[str]],
+        call: Call,
+        inbox: queue.SimpleQueue,
+        max_response_sec: float,
     ) -> None:
         self.call = call
         self.sent_at = _now_micros()
-        self.deadline = time.monotonic() + call["timeout_sec"]
         self.http_status: int | None = None
-        self.error: str | None = "timed out"
+        self._cut_off = time.monotonic() + max_response_sec
+        self._renew_deadline()
         threading.Thread(target=self._listen, args=(ask, inbox), daemon=True).start()
 
     def receipt(self) -> Received:
         return Received(self.call["request_id"], None, self.sent_at, self.error, self.http_status)
 
+    def _renew_deadline(self) -> None:
+        """Set when the call is given up unless it says more, and what ``error`` it then has."""
+        silence = (time.monotonic() + self.call["timeout_sec"], "timed out")
+        self.deadline, self.error = min(silence, (self._cut_off, "never ended"))
+
     def _listen(self, ask: Callable[[Call], Iterable[str]], inbox: queue.SimpleQueue) -> None:
         try:
             for seq, line in enumerate(ask(self.call)):
                 if time.monotonic() > self.deadline:
                     return
-                self.http_status = 200
-                inbox.put(
-                    (self, Received(self.call["request_id"], seq, _now_micros(), line or "", None))
-                )
+                self._renew_deadline()
+                self.http_status, line = 200, line or ""
+                inbox.put((self, Received(self.call["request_id"], seq, _now_micros(), line, None)))
+                if _is_terminal(line):
+                    break
             self.http_status, self.error = 200, None
         except Exception as error:
             self.error = f"{type(error).__name__}: {error}"
@@ -151,15 +174,17 @@ class _Conversation:
 
 
 def converse(
-    ask: Callable[[Call], Iterable[str]], calls: Iterator[Call], slots: int
+    ask: Callable[[Call], Iterable[str]],
+    calls: Iterator[Call],
+    slots: int,
+    max_response_sec: float = MAX_RESPONSE_SEC,
 ) -> Iterator[Received]:
     """Keep up to ``slots`` calls open and yield their lines and receipts as they come."""
     inbox: queue.SimpleQueue = queue.SimpleQueue()
     open_calls: set[_Conversation] = set()
     while True:
-        open_calls.update(
-            [_Conversation(ask, call, inbox) for call in islice(calls, slots - len(open_calls))]
-        )
+        for call in islice(calls, slots - len(open_calls)):
+            open_calls.add(_Conversation(ask, call, inbox, max_response_sec))
         if not open_calls:
             return
         most_urgent = min(open_calls, key=lambda conversation: conversation.deadline)
@@ -168,6 +193,8 @@ def converse(
                 timeout=max(0.0, most_urgent.deadline - time.monotonic())
             )
         except queue.Empty:
+            if time.monotonic() < most_urgent.deadline:
+                continue
             conversation, line = most_urgent, None
         if conversation not in open_calls:
             continue
@@ -189,6 +216,12 @@ class HttpWorkflow:
     user: str = "intentscope"
     open_url: Callable[..., Any] = urllib.request.urlopen
 
+    def check_setup(self) -> None:
+        if not os.environ.get(self.token_variable):
+            raise RuntimeError(f"set {self.token_variable} to the token on every executor")
+        if urllib.parse.urlsplit(self.url).scheme not in ("http", "https"):
+            raise ValueError(f"not a web address: {self.url}")
+
     def __call__(self, call: Call) -> Iterator[str]:
         body = {
             "query": call["text"] or call["intent_type"] or "",
@@ -199,7 +232,7 @@ class HttpWorkflow:
         headers = {
             "Authorization": f"Bearer {os.environ[self.token_variable]}",
             "Content-Type": "application/json",
-            "Idempotency-Key": str(call["request_id"]),
+            "Idempotency-Key": f"{call['request_id']}-{call['question']}",
         }
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
         with self.open_url(request, timeout=call["timeout_sec"]) as response:
@@ -207,5 +240,15 @@ class HttpWorkflow:
                 yield line.decode("utf-8", "replace").rstrip("\r\n")
 
 
+def _is_terminal(line: str) -> bool:
+    """Whether a line is a terminal event. A constant like NaN is no JSON, and fails as an int."""
+    try:
+        event = json.loads(line.removeprefix(DATA_PREFIX), parse_constant=int)
+    except (ValueError, RecursionError):
+        return False
+    is_event = line.startswith(DATA_PREFIX) and isinstance(event, dict)
+    return is_event and event.get("event") == TERMINAL.event
+
+
 def _now_micros() -> int:
     return time.time_ns() // 1_000

@@ -12,9 +12,8 @@ from intentscope.config import ModelList, Route, Taxonomy
 from intentscope.operators.inference import Responder
 from intentscope.operators.scores import RUN_AND_MODEL, SCORES, leaderboard
 from intentscope.plans.reports import HEADLINE_COST_METRICS, StoreReports
-from intentscope.plans.verification import attempt_folder, verify_models
+from intentscope.plans.verification import Editions, verify_models
 from intentscope.session import side_by_side
-from intentscope.sources.folders import Location
 from intentscope.sources.results import ResultStore
 
 
@@ -27,26 +26,29 @@ def run_experiment(
     responder: Responder,
     output: str,
     attempt: int = 1,
-    waves: int = 1,
+    resend_failed: bool = False,
 ) -> DataFrame:
     """Run `verify_models` into ``output``, and both reports into ``output/reports``.
 
-    Returns the scores and main cost figures of each model with results. A stage that has finished
-    for this run label and ``attempt``, with the same examples, models and taxonomy, is skipped.
+    Returns the scores and main cost figures of each model with results. Classification is skipped
+    if the stored results come from the same ``attempt``, examples, models and routes, unless failed
+    calls are to be resent. A report is skipped if it was made from the stored results as they are.
     """
     spark = examples.sparkSession
-    inputs = _fingerprint(examples, models, taxonomy)
-    finished = Location(spark, f"{attempt_folder(output, run_label, attempt)}/finished/{inputs}")
+    editions = Editions(spark, output, run_label)
+    inputs = _fingerprint(examples, attempt, models.order, taxonomy.codes, list(routes))
 
-    def stage(name: str, work: Callable[[], object]) -> None:
-        if not (finished / name).exists():
+    def stage(name: str, work: Callable[[], object], again: bool = False) -> None:
+        if again or not editions.mark(f"{name}-{inputs}").exists():
             work()
-            (finished / name).make_folder()
+            editions.mark(f"{name}-{inputs}").make_folder()
 
     def classify() -> None:
-        verify_models(examples, run_label, models, routes, responder, output, attempt, waves)
+        verify_models(
+            examples, run_label, models, routes, responder, output, attempt, resend_failed
+        )
 
-    stage("classification", classify)
+    stage("classification", classify, again=resend_failed)
     store = ResultStore(spark, output)
     reports = StoreReports(store, models, taxonomy, f"{output}/reports", [run_label])
     side_by_side(
@@ -62,6 +64,6 @@ def run_experiment(
     )
 
 
-def _fingerprint(examples: DataFrame, models: ModelList, taxonomy: Taxonomy) -> str:
+def _fingerprint(examples: DataFrame, *settings: object) -> str:
     (digest,) = examples.agg(F.bit_xor(F.xxhash64("example_id", "intent_type", "text"))).first()
-    return hashlib.sha256(repr((digest, models.names, taxonomy.codes)).encode()).hexdigest()
+    return hashlib.sha256(repr((digest, *settings)).encode()).hexdigest()

@@ -11,10 +11,11 @@ from intentscope.config import SENTENCES_PER_REQUEST, Route, Taxonomy
 from intentscope.operators.answers import generation_summary, with_examples
 from intentscope.operators.inference import Responder, run_inference
 from intentscope.operators.outcomes import request_outcomes
-from intentscope.operators.requests import generation_requests
+from intentscope.operators.requests import generation_requests, stable_key
 from intentscope.session import materialize
 from intentscope.sources.batch_table import BatchTable
 from intentscope.sources.dataset import write_dataset
+from intentscope.sources.folders import Location
 
 
 def generate_dataset(
@@ -47,7 +48,7 @@ def run_generation_requests(
     """Run any table of generation requests into ``dataset`` and report on each.
 
     Responses, and a ledger of the answers taken from them, are kept in the dataset's hidden folder
-    ``_generation``. A request enters the ledger once and each batch of the ledger is exported once,
+    ``_generation``. An answer enters the ledger once and each batch of the ledger is exported once,
     so a restart at any point neither asks nor appends twice.
     """
     records = f"{dataset.rstrip('/')}/_generation"
@@ -56,17 +57,21 @@ def run_generation_requests(
     )
     answered = materialize(
         with_examples(request_outcomes(log.requests, log.lines)).select(
-            "request_id", "run_label", "intent_type", "status", "examples"
+            "request_id", "question", "run_label", "intent_type", "status", "examples"
         )
     )
     ledger = BatchTable(
         requests.sparkSession,
         f"{records}/ledger",
-        "request_id string, examples array<struct<intent_type:string, text:string>>",
+        "answer_id string, examples array<struct<intent_type:string, text:string>>",
     )
-    usable = answered.where("array_size(examples) > 0").selectExpr("string(request_id)", "examples")
-    ledger.append(usable.join(ledger.read().select("request_id"), "request_id", "left_anti"))
-    for batch in ledger.batches():
+    usable = answered.where("array_size(examples) > 0").select(
+        stable_key("request_id", "question").alias("answer_id"), "examples"
+    )
+    ledger.append(usable.join(ledger.read().select("answer_id"), "answer_id", "left_anti"))
+    exported = Location(requests.sparkSession, f"{records}/exported")
+    for batch in sorted(set(ledger.batches()) - set(map(int, exported.names()))):
         sentences = ledger.read_batch(batch).select(F.inline("examples"))
         write_dataset(sentences, taxonomy, dataset, batch_id=f"generated-{batch:06d}")
+        (exported / str(batch)).make_folder()
     return generation_summary(answered, taxonomy)

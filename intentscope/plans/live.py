@@ -24,7 +24,6 @@ def live_run(
     responder: Responder,
     responses: str,
     count: int = SENTENCES_PER_REQUEST,
-    waves: int = 1,
 ) -> DataFrame:
     """Ask for new sentences for every intent, and have every model classify the present examples.
 
@@ -36,7 +35,7 @@ def live_run(
     planned = evaluation_requests(clean_examples(examples), models, run_label).unionByName(
         generation_requests(run, taxonomy, count), allowMissingColumns=True
     )
-    log = run_inference(planned, routes, responder, responses, waves)
+    log = run_inference(planned, routes, responder, responses)
     predicted = with_predictions(priced_outcomes(log.requests, log.lines)).drop("fenced", "body")
     read = with_examples(predicted.withColumn("answer", F.when(is_generation(), F.col("answer"))))
     return read.select(

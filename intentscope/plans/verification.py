@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.config import ModelList, Route
@@ -17,6 +17,7 @@ from intentscope.operators.outcomes import priced_outcomes
 from intentscope.operators.requests import evaluation_requests, is_connected
 from intentscope.operators.scores import RUN_AND_MODEL
 from intentscope.session import materialize, side_by_side
+from intentscope.sources.folders import Location
 from intentscope.sources.results import ResultStore
 
 
@@ -28,25 +29,25 @@ def verify_models(
     responder: Responder,
     output: str,
     attempt: int = 1,
-    waves: int = 1,
     resend_failed: bool = False,
 ) -> DataFrame:
     """Classify ``examples`` and store predictions, costs and cost summaries in a `ResultStore`.
 
     Returns one row per model: ``attempted``, ``results`` and the cost metrics. Running again
     replaces the stored rows of this run label and these models. It reuses the responses of the same
-    ``attempt`` and asks only about new examples; a higher ``attempt`` asks everything anew.
-    ``waves`` and ``resend_failed`` are those of `run_inference`.
+    ``attempt`` and asks only new or changed questions; a higher ``attempt`` asks everything anew.
+    ``resend_failed`` is that of `run_inference`.
     """
     planned = evaluation_requests(clean_examples(examples), models, run_label)
-    responses = f"{attempt_folder(output, run_label, attempt)}/responses"
-    log = run_inference(planned, routes, responder, responses, waves, resend_failed)
+    responses = f"{_run_folder(output, run_label)}/{attempt}/responses"
+    log = run_inference(planned, routes, responder, responses, resend_failed)
     outcomes = with_predictions(priced_outcomes(log.requests, log.lines))
     outcomes = materialize(outcomes.drop("answer", "body", "running_cost_usd"), columnar=True)
     results = outcomes.where(is_connected())
     summary = materialize(cost_summary(outcomes))
 
     store = ResultStore(examples.sparkSession, output)
+    Editions(store.spark, output, run_label).begin()
     side_by_side(
         store.spark,
         lambda: store.write_predictions(results, replacing=summary),
@@ -57,6 +58,25 @@ def verify_models(
     )
 
 
-def attempt_folder(output: str, run_label: str, attempt: int) -> str:
-    """Where one attempt at a run keeps what a restart needs."""
-    return f"{output.rstrip('/')}/attempts/run-{quote(run_label, safe='')}/{attempt}"
+class Editions:
+    """One numbered folder for each time that a run's results are written.
+
+    Whatever is derived from the results leaves a mark in the latest, and so expires with them.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, run_label: str) -> None:
+        self._root = Location(spark, f"{_run_folder(output, run_label)}/editions")
+
+    def begin(self) -> None:
+        (self._root / str(self._latest() + 1)).make_folder()
+
+    def mark(self, name: str) -> Location:
+        return self._root / f"{self._latest()}/{name}"
+
+    def _latest(self) -> int:
+        return max(map(int, self._root.names()), default=0)
+
+
+def _run_folder(output: str, run_label: str) -> str:
+    """Where a run keeps what a restart needs."""
+    return f"{output.rstrip('/')}/attempts/run-{quote(run_label, safe='')}"

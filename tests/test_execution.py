@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from intentscope.operators.events import lines_of_requests
+from intentscope.operators.responders import LogReplay
 from intentscope.queries import (
     comparisons,
     dataset,
@@ -15,7 +17,11 @@ from intentscope.queries import (
     scores,
     spending,
 )
+from intentscope.queries.inputs import generation_log
 from intentscope.session import materialize, shared_folder
+from intentscope.sources import cost_files
+from intentscope.sources.tables import Tables
+from tests.builders import rows_of, write_files
 
 
 @pytest.fixture(scope="module")
@@ -37,17 +43,17 @@ def plan_of(spark, sample_tables):
         (requests.evaluation_requests, 0),
         (requests.render_prompts, 0),
         (files.read_predictions, 0),
-        (responses.extract_predictions, 2),
-        (responses.log_integrity_audit, 3),
-        (spending.request_costs, 3),
-        (spending.cost_summary, 4),
+        (responses.extract_predictions, 3),
+        (responses.log_integrity_audit, 4),
+        (spending.request_costs, 4),
+        (spending.cost_summary, 5),
         (scores.leaderboard, 4),
         (comparisons.model_pair_comparison, 4),
     ],
 )
 def test_plans_stay_in_the_jvm_and_shuffle_little(plan_of, query, shuffles):
     plan = plan_of(query)
-    assert plan.count("ENSURE_REQUIREMENTS") == shuffles
+    assert plan.count("Exchange") == shuffles
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
@@ -62,6 +68,48 @@ def test_scans_are_pruned_and_filtered(plan_of):
     assert "In(model, [" in plan_of(files.read_predictions)
 
 
+def path_up_from(leaf, rows):
+    """The operators of a plan from the first that matches ``leaf`` up to the root."""
+
+    def paths(node, above):
+        path, children = [node.simpleString(1000), *above], node.children()
+        if re.match(leaf, path[0]):
+            yield path
+        for n in range(children.size()):
+            yield from paths(children.apply(n), path)
+
+    return next(paths(rows._jdf.queryExecution().executedPlan().initialPlan(), []))
+
+
+def first_of(path, word):
+    return next(place for place, operator in enumerate(path) if word in operator)
+
+
+def test_the_log_is_narrowed_before_it_is_shuffled_or_parsed(spark, sample_tables):
+    tables = Tables(spark, sample_tables)
+    asked = generation_log(tables)
+    replayed = LogReplay.of_requests(asked, tables["response_lines"])(asked)
+    for rows in (replayed, responses.explode_examples(spark, sample_tables)):
+        path = path_up_from(r"FileScan .*response_lines", rows)
+        assert first_of(path, "BroadcastHashJoin") < first_of(path, "Exchange")
+    assert first_of(path, "Exchange") < first_of(path, "from_json")
+
+
+def test_too_many_requests_to_broadcast_are_joined_by_block(spark, sample_tables):
+    tables = Tables(spark, sample_tables)
+    lines, wanted = tables["response_lines"], generation_log(tables).select("request_id")
+    by_block = lines_of_requests(lines, wanted, broadcast_limit=0)
+    assert re.search(r"Join \[request_id#\d+L, salt#", by_block._jdf.queryExecution().toString())
+    assert rows_of(by_block) == rows_of(lines_of_requests(lines, wanted)) != []
+
+
+def test_no_call_line_of_a_cost_tree_is_shuffled(spark, tmp_path):
+    root = write_files(tmp_path, {"0.9/m/cost.csv": "m,1,1,1,1,1,1,1,1,1\n= aggregate\na,1"})
+    lines = cost_files.lines_of_tree(spark, root)
+    path = path_up_from("MapInArrow", cost_files.cost_metrics(lines))
+    assert first_of(path, "substring_index") < first_of(path, "Exchange")
+
+
 def test_top_rows_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(mistakes.hard_examples))
 

@@ -5,11 +5,15 @@ import json
 import threading
 import time
 import urllib.error
+from dataclasses import replace
 from itertools import count
 
-from intentscope.operators.inference import inference_summary, run_inference
+import pytest
+
+from intentscope.operators.inference import CALLS_PER_WAVE, inference_summary, run_inference
 from intentscope.operators.outcomes import request_outcomes
 from intentscope.operators.responders import HttpWorkflow, LiveModel, converse
+from intentscope.sources.batch_table import BatchTable
 from tests.builders import ROUTES, finish, request, rows_of, table
 from tests.fakes import RecordingModel
 
@@ -38,9 +42,8 @@ def test_failures_become_rows_and_reading_asks_nobody_again(spark, folder, tmp_p
     ]
     model = RecordingModel(tmp_path, unreliable)
     for _ in range(2):
-        log = run_inference(
-            table(spark, "requests", sent), ROUTES, LiveModel(model, 3), folder, waves=2
-        )
+        responder = LiveModel(model, 3, calls_per_wave=4)
+        log = run_inference(table(spark, "requests", sent), ROUTES, responder, folder)
         found = [
             row[1:] for row in rows_of(inference_summary(log), "request_id", "status", "n_lines")
         ]
@@ -82,6 +85,67 @@ def test_resending_replaces_only_what_did_not_finish(spark, folder, tmp_path):
     assert log.lines.count() == 4
 
 
+def test_a_response_is_reused_only_for_the_same_question(spark, folder, tmp_path):
+    model = RecordingModel(tmp_path, lambda call: [finish("{prompt} {temperature}".format(**call))])
+    reworded = replace(ROUTES[1], template="Sort: {{#text#}}")
+    for changes, route, answer, calls_so_far in [
+        ({}, ROUTES[1], "Classify: hello 0.9", 1),
+        ({"groundtruth_intent": "B"}, ROUTES[1], "Classify: hello 0.9", 1),
+        ({"text": "x" * 201}, ROUTES[1], None, 1),
+        ({"text": "bye"}, ROUTES[1], "Classify: bye 0.9", 2),
+        ({"text": "bye"}, reworded, "Sort: bye 0.9", 3),
+        ({"text": "bye"}, replace(reworded, params={"temperature": 0.1}), "Sort: bye 0.1", 4),
+    ]:
+        requests = table(spark, "requests", [request(1, **changes)])
+        log = run_inference(requests, [route], LiveModel(model, 1), folder)
+        assert rows_of(request_outcomes(log.requests, log.lines), "answer") == [(answer,)]
+        assert rows_of(inference_summary(log), "n_lines") == [(answer is not None,)]
+        assert len(model.calls()) == calls_so_far
+
+
+def test_a_stop_repeats_one_wave_at_most(spark, folder, tmp_path, monkeypatch):
+    size, append = 2 * CALLS_PER_WAVE + 1, BatchTable.append
+    requests = table(spark, "requests", [request(n) for n in range(size)])
+
+    def ask(call):
+        with (tmp_path / "calls").open("a") as tally:
+            tally.write(".")
+        yield finish()
+
+    def stop_before_storing_the_second_wave(store, rows):
+        if store.batches():
+            rows.count()
+            raise RuntimeError("stopped")
+        append(store, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(BatchTable, "append", stop_before_storing_the_second_wave)
+        run_inference(requests, ROUTES, LiveModel(ask), folder)
+    assert run_inference(requests, ROUTES, LiveModel(ask), folder).lines.count() == size
+    assert len((tmp_path / "calls").read_text()) == size + CALLS_PER_WAVE
+
+
+def test_a_missing_token_fails_the_job_and_stores_nothing(spark, folder):
+    requests = table(spark, "requests", [request(1)])
+    client = HttpWorkflow("http://model.invalid/chat", "UNSET_TOKEN")
+    with pytest.raises(Exception, match="set UNSET_TOKEN"):
+        run_inference(requests, ROUTES, LiveModel(client, 1), folder)
+    log = run_inference(requests, ROUTES, LiveModel(unreliable, 1), folder)
+    assert rows_of(log.requests, "http_status") == [(200,)]
+
+
+def test_a_steady_response_may_outlast_its_timeout_and_ends_at_its_finish():
+    lines = ["", 'data: {"event": "workflow_finished", "x": NaN}', *["ping"] * 6, finish()]
+
+    def ask(call):
+        for line in [*lines, "never read"]:
+            time.sleep(0.25)
+            yield line
+
+    *received, receipt = converse(ask, calls(1, timeout_sec=1), slots=1)
+    assert ([row.line for row in received], receipt.line) == (lines, None)
+
+
 def test_concurrency_reaches_its_limit_and_no_more():
     together, open_now, most = threading.Barrier(3, timeout=10), [], []
 
@@ -106,10 +170,10 @@ def test_calls_that_hang_or_never_end_are_given_up():
             time.sleep(0.01)
             yield "line"
 
-    rows = list(converse(ask, calls(3, timeout_sec=0.5), slots=2))
+    rows = list(converse(ask, calls(3, timeout_sec=0.5), slots=2, max_response_sec=1))
     release.set()
     receipts = {row.request_id: (row.http_status, row.line) for row in rows if row.seq is None}
-    assert receipts == {0: (None, "timed out"), 1: (200, "timed out"), 2: (200, None)}
+    assert receipts == {0: (None, "timed out"), 1: (200, "never ended"), 2: (200, None)}
 
 
 def test_the_http_client_posts_the_inputs_and_streams_lines(monkeypatch):
@@ -123,6 +187,7 @@ def test_the_http_client_posts_the_inputs_and_streams_lines(monkeypatch):
 
     call = {
         "request_id": 7,
+        "question": "q",
         "stage": "s",
         "generate_count": None,
         "intent_type": None,

@@ -1,6 +1,7 @@
 """Whole jobs from start to finish, stopped and run again."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -116,6 +117,27 @@ def test_a_grown_dataset_costs_only_its_new_examples(examples, folder, tmp_path)
         assert (result.first().results, len(model.calls())) == (size, size)
 
 
+def test_resending_and_new_routes_rewrite_both_reports(examples, folder):
+    def unreachable(call):
+        raise ConnectionError
+
+    def reported(ask, routes=ROUTES, **options):
+        models, responder = ModelList.of(["m1"]), LiveModel(ask, 2)
+        experiment.run_experiment(
+            examples, "r", models, TAXONOMY, routes, responder, folder, **options
+        )
+        costs, board = (
+            report_rows(f"{folder}/reports", name, "r")
+            for name in ("cost/summary", "intent/leaderboard")
+        )
+        return [row["success_rate"] for row in costs], [row["accuracy"] for row in board]
+
+    reworded = [replace(ROUTES[1], template="new")]
+    assert reported(parrot) == (["0.6667"], ["0.5"])
+    assert reported(unreachable, reworded) == (["0.0"], [])
+    assert reported(parrot, reworded, resend_failed=True) == (["0.6667"], ["0.5"])
+
+
 def test_a_live_run_sends_both_kinds_of_request(spark, examples, folder):
     result = live_run(
         examples,
@@ -164,9 +186,7 @@ def test_reports_are_kept_apart_by_run(spark, folder, tmp_path):
     assert board == [("m2", "1.0"), ("m1", str(1 / 3))]
 
     def quarantined():
-        return rows_of(
-            spark.read.parquet(f"{folder}/intent/quarantine").dropna(), "path", "line_no"
-        )
+        return rows_of(spark.read.parquet(f"{folder}/intent/quarantine"), "path", "line_no")
 
     assert quarantined() == [("0.9/m1/result.csv", 5), ("0.90/m1/result.csv", 3)]
 
@@ -179,6 +199,26 @@ def test_reports_are_kept_apart_by_run(spark, folder, tmp_path):
     assert set(Path(folder).glob("*/*/run_label=0.90/*")) == other_run != set()
 
 
+def test_a_run_that_has_lost_its_rows_leaves_none_in_the_reports(spark, folder, tmp_path):
+    full = {"result.csv": HEADER + "m1,a,X,A\nbroken", "cost.csv": "= aggregate\nsuccess_rate,1"}
+    runs = ["emptied", "a b%", "gone", "kept"]
+    before = {f"{run}/m1/{name}": content for run in runs for name, content in full.items()}
+    run_reports(spark, MODELS, TAXONOMY, write_files(tmp_path / "before", before), folder)
+    after = {
+        "emptied/m1/result.csv": "",
+        "emptied/m1/cost.csv": "",
+        "a b%/m1/result.csv": HEADER,
+        "a b%/m1/cost.csv": "success_rate,1",
+    }
+    run_reports(spark, MODELS, TAXONOMY, write_files(tmp_path / "after", after), folder, runs[:3])
+    for name in ("cost/summary", "cost/series", "intent/leaderboard"):
+        sizes = [len(report_rows(folder, name, run.replace("%", "%25"))) for run in runs]
+        assert sizes == [0, 0, 0, 1]
+    for name in ("quarantine", "label_codes", "confusion"):
+        details = spark.read.parquet(f"{folder}/intent/{name}")
+        assert set(rows_of(details, "run_label")) == {("kept",)}
+
+
 def test_no_files_give_an_empty_report_with_all_columns(spark, folder, tmp_path):
     result = run_reports(spark, MODELS, TAXONOMY, str(tmp_path / "nothing"), folder)
     assert (result.collect(), len(result.columns)) == ([], 10)
