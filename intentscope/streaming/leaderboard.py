@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.functions.labels import normalize_label
+from intentscope.functions.values import exprs
 from intentscope.operators.answers import with_predictions
 from intentscope.operators.events import TERMINAL, first_finishes, may_be_kind
 from intentscope.operators.outcomes import FINISHED
 from intentscope.operators.requests import is_connected, is_generation
-from intentscope.operators.scores import SCORES, leaderboard, normalize_labels
-from intentscope.streaming.job import StreamJob, request_scope
+from intentscope.operators.scores import SCORES, leaderboard
+from intentscope.streaming.job import StreamJob
+from intentscope.streaming.late_requests import RequestLookup
 
 _CELL = ["run_label", "model", "truth", "prediction"]
 _CELL_SCHEMA = ", ".join(f"{name} string" for name in _CELL)
@@ -24,50 +26,60 @@ class LiveLeaderboard(StreamJob):
 
     A batch adds its new predictions to stored confusion counts, and takes back a prediction when an
     earlier terminal event turns up. The leaderboard is rebuilt from the counts, not from the log.
-    ``requests`` loads the request log for each batch; a request must be in it when its lines come.
+    ``requests`` loads the request log for each batch. A finish waits until its request is in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, requests: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
-        self.requests = requests
         scores = ", ".join(f"{name} double" for name in SCORES)
         self._editions = self.table(
             "leaderboard", f"run_label string, model string, place int, n bigint, {scores}"
         )
         self._cells = self.table("cells", f"{_CELL_SCHEMA}, n bigint")
-        self._finishes = self.table(
-            "finishes", "request_id bigint, seq bigint, predict_intent string"
-        )
+        finish = f"request_id bigint, seq bigint, {_CELL_SCHEMA}, logged boolean"
+        self._finishes = RequestLookup(self.table("finishes", finish), lambda: _truths(requests()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(may_be_kind(TERMINAL))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        finishes = first_finishes(rows).withColumn("status", F.lit(FINISHED))
-        self._finishes.append(with_predictions(finishes), batch)
-
-        counts = self._changes(batch).unionByName(self._cells.read_batch(batch - 1))
-        self._cells.append(counts.groupBy(*_CELL).agg(F.sum("n").alias("n")).where("n > 0"), batch)
-        self._editions.append(leaderboard(self._cells.read_batch(batch)), batch)
+        finishes, scope = self._finishes, self._finishes.scope(rows, batch)
+        arrived = with_predictions(first_finishes(rows).withColumn("status", F.lit(FINISHED)))
+        arrived = arrived.withColumn("prediction", normalize_label("predict_intent"))
+        candidates = arrived.unionByName(finishes.waiting(batch - 1), allowMissingColumns=True)
+        finishes.table.append(finishes.look_up(_earliest(candidates), scope), batch)
 
-    def result(self) -> DataFrame:
-        return self._editions.read_last_batch()
-
-    def _changes(self, batch: int) -> DataFrame:
-        """+1 for each prediction that counts from this batch on, and -1 for each it replaces."""
-        arrived = self._finishes.read_batch(batch)
-        scope = request_scope(arrived)
-        earlier = self._finishes.read_before(batch).where(scope)
-        scored = earlier.groupBy("request_id").agg(
-            F.min("seq").alias("scored_seq"),
-            F.min_by(normalize_label("predict_intent"), "seq").alias("withdrawn"),
-        )
-        requests = self.requests().where(scope & is_connected() & ~is_generation())
-        return (
-            arrived.join(scored, "request_id", "left")
+        scored = _earliest(finishes.table.read_before(batch).where(scope & F.col("logged")))
+        changes = (
+            finishes.table.read_batch(batch)
+            .join(scored.toDF("request_id", "scored_seq", "withdrawn"), "request_id", "left")
             .where("scored_seq IS NULL OR seq < scored_seq")
-            .join(requests.dropna(subset=["model", "groundtruth_intent"]), "request_id")
-            .transform(normalize_labels)
             .selectExpr(*_CELL[:-1], "stack(2, prediction, 1L, withdrawn, -1L) AS (prediction, n)")
-            .where("prediction IS NOT NULL")
         )
+        self._cells.append(self._cells_with(changes, batch - 1), batch)
+        self._editions.append(leaderboard(self._cells.read_batch(batch)), batch)
+
+    def result(self) -> DataFrame:
+        """The stored leaderboard, with any finishes whose requests have been logged since."""
+        batch = max(self._editions.batches(), default=-1)
+        found = self._finishes.look_up(self._finishes.waiting(batch)).where("logged")
+        if found.isEmpty():
+            return self._editions.read_batch(batch)
+        return leaderboard(self._cells_with(found.selectExpr(*_CELL, "1L AS n"), batch))
+
+    def _cells_with(self, changes: DataFrame, batch: int) -> DataFrame:
+        counts = changes.dropna().unionByName(self._cells.read_batch(batch))
+        return counts.groupBy(*_CELL).agg(F.sum("n").alias("n")).where("n > 0")
+
+
+def _truths(requests: DataFrame) -> DataFrame:
+    """Run, model and ``truth`` of each request. One that is not to be scored has a null there."""
+    is_scored = is_connected() & ~is_generation() & F.isnotnull("groundtruth_intent")
+    truth = F.when(is_scored, normalize_label("groundtruth_intent"))
+    return requests.select("request_id", "run_label", "model", truth.alias("truth"))
+
+
+def _earliest(finishes: DataFrame) -> DataFrame:
+    return finishes.groupBy("request_id").agg(
+        *exprs("min(seq) AS seq", "min_by(prediction, seq) AS prediction")
+    )

@@ -11,6 +11,7 @@ from intentscope.streaming.deadlines import DeadlineWatch, requests_and_finishes
 from intentscope.streaming.error_rate import ErrorRateMonitor
 from intentscope.streaming.ingest import EventIngest
 from intentscope.streaming.job import StreamJob
+from intentscope.streaming.late_requests import waking_on_requests
 from intentscope.streaming.leaderboard import LiveLeaderboard
 from intentscope.streaming.outcomes import OutcomeTracker
 from intentscope.streaming.replay import follow_log
@@ -32,11 +33,11 @@ MONITORS: dict[str, Callable[[Tables, str], tuple[StreamJob, DataFrame]]] = {
     "error-rate": lambda logs, folder: (ErrorRateMonitor(logs.spark, folder), _requests(logs)),
     "spend": lambda logs, folder: (
         SpendMonitor(logs.spark, folder, lambda: logs["requests"]),
-        _lines(logs),
+        waking_on_requests(_lines(logs), _requests(logs)),
     ),
     "leaderboard": lambda logs, folder: (
         LiveLeaderboard(logs.spark, folder, lambda: logs["requests"]),
-        _lines(logs),
+        waking_on_requests(_lines(logs), _requests(logs)),
     ),
     "deadlines": lambda logs, folder: (
         DeadlineWatch(logs.spark, folder),

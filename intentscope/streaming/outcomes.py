@@ -7,6 +7,7 @@ from intentscope.config import CLASSIFICATION_TIMEOUT_SEC
 from intentscope.functions.values import clock_period, exprs
 from intentscope.operators import events as ev
 from intentscope.operators.outcomes import FINISHED, UNFINISHED, milestone_fields, response_totals
+from intentscope.session import materialize
 from intentscope.streaming.job import StreamJob, request_scope
 
 _FIGURES = {
@@ -50,11 +51,11 @@ class OutcomeTracker(StreamJob):
 
         touched = self._activity.read_batch(batch).select("request_id")
         known = self._activity.read(request_scope(touched))
-        heard = self._before_first_silence(known).join(touched.distinct(), "request_id")
+        of_touched = known.join(touched, "request_id", "left_semi")
+        heard = materialize(self._until_first_silence(of_touched))
         events = known.where("milestone IS NOT NULL").select("request_id", "period", "milestone.*")
-        totals = response_totals(events.join(heard, ["request_id", "period"], "left_semi"))
-        starts = heard.groupBy("request_id").agg(F.min("first_ts").alias("first_ts"))
-        outcomes = starts.join(totals, "request_id", "left").selectExpr(
+        totals = response_totals(events.join(heard, "request_id").where("period <= last_period"))
+        outcomes = heard.join(totals, "request_id", "left").selectExpr(
             "request_id",
             "first_ts",
             f"if(answer IS NULL, '{UNFINISHED}', '{FINISHED}') AS status",
@@ -78,7 +79,8 @@ class OutcomeTracker(StreamJob):
         milestone = F.when(ev.is_kind(*kinds), F.struct(*milestone_fields()))
         return decoded.withColumn("milestone", milestone)
 
-    def _before_first_silence(self, activity: DataFrame) -> DataFrame:
+    def _until_first_silence(self, activity: DataFrame) -> DataFrame:
+        """Each request's ``first_ts``, and the ``last_period`` in which its lines count."""
         in_time_order = "OVER (PARTITION BY request_id ORDER BY period)"
         gap = f"unix_micros(first_ts) - unix_micros(lag(last_ts) {in_time_order})"
         return (
@@ -87,4 +89,6 @@ class OutcomeTracker(StreamJob):
             .selectExpr("*", f"{gap} > {self.patience_sec * 1_000_000} AS after_silence")
             .selectExpr("*", f"count_if(after_silence) {in_time_order} AS silences")
             .where("silences = 0")
+            .groupBy("request_id")
+            .agg(*exprs("min(first_ts) AS first_ts", "max(period) AS last_period"))
         )

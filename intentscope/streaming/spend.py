@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from intentscope.functions.money import MONEY, SIDES, token_cost
 from intentscope.functions.values import clock_period, exprs
 from intentscope.operators import events as ev
-from intentscope.streaming.job import StreamJob, request_scope
+from intentscope.streaming.job import StreamJob
+from intentscope.streaming.late_requests import RequestLookup
 
 _HOUR = 3_600
 _KEY = ["window_start", "model"]
@@ -23,18 +25,23 @@ _SUMS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
 class SpendMonitor(StreamJob):
     """Follows response lines and keeps ``hourly`` totals of every billed model call.
 
-    ``requests`` loads the request log. It is called for each batch, so that it sees new requests.
+    ``requests`` loads the request log for each batch. Until a request is in it, its calls count
+    for the null model; then they move to its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, requests: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
-        self.requests = requests
         self.hourly = self.table(
             "hourly", f"window_start timestamp, model string, {_SUMS_SCHEMA}", key=_KEY
         )
         self._calls = self.table(
             "calls", f"request_id bigint, seq bigint, window_start timestamp, {_SUMS_SCHEMA}"
         )
+        charge = f"request_id bigint, window_start timestamp, {_SUMS_SCHEMA}"
+        self._charges = RequestLookup(
+            self.table("charges", f"{charge}, model string, logged boolean"),
+            lambda: requests().select("request_id", "model"),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(ev.may_be_kind(ev.USAGE))
@@ -42,18 +49,24 @@ class SpendMonitor(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._calls.append(_priced_calls(rows), batch)
 
-        arrived = self._calls.read_batch(batch)
-        scope = request_scope(arrived)
+        arrived, charges = self._calls.read_batch(batch), self._charges
+        scope, waiting = charges.scope(arrived, batch), charges.waiting(batch - 1)
         new = arrived.join(
             self._calls.read_before(batch).where(scope), ["request_id", "seq"], "left_anti"
         )
-        models = self.requests().where(scope).select("request_id", "model")
-        added = _add_up(new, ["request_id", "window_start"]).join(models, "request_id", "left")
-        so_far = self.hourly.read().join(arrived.select("window_start").distinct(), "window_start")
-        self.hourly.append(_add_up(so_far.unionByName(added.drop("request_id")), _KEY), batch)
+        unsettled = _add_up(["request_id", "window_start"], new, waiting)
+        charges.table.append(charges.look_up(unsettled, scope), batch)
+
+        changes = _add_up(_KEY, charges.table.read_batch(batch), _negated(waiting))
+        so_far = self.hourly.read().join(changes, "window_start", "left_semi")
+        self.hourly.append(_add_up(_KEY, so_far, changes), batch)
 
     def result(self) -> DataFrame:
-        return self.hourly.read().withColumn("cost_usd", F.col("cost_usd").cast("double"))
+        """The ``hourly`` totals, allowing for the requests that have been logged since."""
+        waiting = self._charges.waiting(max(self.hourly.batches(), default=-1))
+        moved = self._charges.look_up(waiting)
+        totals = _add_up(_KEY, self.hourly.read(), moved, _negated(waiting))
+        return totals.where("calls > 0").withColumn("cost_usd", F.col("cost_usd").cast("double"))
 
 
 def _priced_calls(lines: DataFrame) -> DataFrame:
@@ -65,7 +78,12 @@ def _priced_calls(lines: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(rows: DataFrame, by: list[str]) -> DataFrame:
+def _negated(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: -F.col(name) for name in _SUMS})
+
+
+def _add_up(by: list[str], *tables: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.union, (table.select(*by, *_SUMS) for table in tables))
     return rows.groupBy(*by).agg(
         *exprs(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in _SUMS.items()))
     )

@@ -19,6 +19,7 @@ from intentscope.streaming.error_rate import ErrorRateMonitor
 from intentscope.streaming.ingest import EventIngest
 from intentscope.streaming.job import request_scope
 from intentscope.streaming.leaderboard import LiveLeaderboard
+from intentscope.streaming.monitors import MONITORS
 from intentscope.streaming.outcomes import OutcomeTracker
 from intentscope.streaming.replay import follow_log, replay_table
 from intentscope.streaming.spend import SpendMonitor
@@ -29,9 +30,11 @@ from tests.builders import (
     finish,
     frame,
     request,
+    response,
     rows_of,
     says,
     table,
+    usage,
     write_files,
     write_tables,
 )
@@ -147,6 +150,28 @@ def test_an_earlier_finish_replaces_the_scored_one(spark, folder, tmp_path):
         assert rows_of(job.result(), "n", "f1") == [(1, f1)]
 
 
+@pytest.mark.parametrize(
+    ("name", "count", "before"),
+    [("leaderboard", "n", [("m1", 1)]), ("spend", "calls", [(None, 1), ("m1", 1)])],
+)
+def test_a_request_logged_after_its_lines_counts(spark, folder, tmp_path, name, count, before):
+    logs = Tables(spark, str(tmp_path))
+
+    def land(log, rows):
+        table(spark, log, rows).write.mode("append").parquet(logs.path(log))
+
+    land("requests", [request(1)])
+    land("response_lines", [row for n in (1, 2) for row in response(n, usage(), says("A"))])
+    job, stream = MONITORS[name](logs, folder)
+    job.catch_up(stream)
+    assert rows_of(job.result(), "model", count) == before
+    land("requests", [request(2)])
+    assert rows_of(job.result(), "model", count) == [("m1", 2)]
+    job.catch_up(stream)
+    without_log = type(job)(spark, folder, lambda: table(spark, "requests", []))
+    assert rows_of(without_log.result(), "model", count) == [("m1", 2)]
+
+
 def test_a_late_but_timely_finish_withdraws_the_miss(spark, folder, tmp_path):
     requests, lines = Inbox(spark, "requests", tmp_path), Inbox(spark, "response_lines", tmp_path)
     job, stream = DeadlineWatch(spark, folder), requests_and_finishes(requests.stream, lines.stream)
