@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.functions.values import literal
-from intentscope.learning.raters import list_raters, rater_number
 from intentscope.session import materialize
 
-_MOST_RATERS = 100_000
-
 
 def consensus_labels(
     labelled: DataFrame, passes: int = 10, initial_reliability: float = 0.8
@@ -23,44 +17,29 @@ def consensus_labels(
     behind them and rating the models by the labels they chose. True labels are not used.
 
     What an example contributes depends only on which models side with which. So the passes run over
-    those distinct divisions into *camps*, and the examples themselves are read again just once.
+    those distinct divisions into *camps*, and the examples themselves are read again just once. The
+    reliabilities are a table with one row per run, so there may be any number of runs.
     """
-    raters = list_raters(labelled, _MOST_RATERS)
-    labels_in_run = dict(
-        labelled.groupBy("run_label").agg(F.count_distinct("prediction")).collect()
-    )
     ballots = materialize(
-        labelled.select(
-            "run_label", "example_id", "prediction", rater_number(raters).alias("rater")
-        )
+        labelled.select("run_label", "example_id", "prediction", "model")
         .repartition("run_label", "example_id")
         .groupBy("run_label", "example_id", "prediction")
-        .agg(F.expr("sort_array(collect_list(rater)) AS camp"))
+        .agg(F.expr("sort_array(collect_list(model)) AS camp"))
         .groupBy("run_label", "example_id")
         .agg(F.expr("sort_array(collect_list(struct(camp, prediction AS label))) AS candidates"))
         .withColumn("camps", F.col("candidates.camp"))
     )
-    divisions = materialize(ballots.groupBy("camps").agg(F.count("*").alias("n")))
-
-    def vote_weights(reliabilities: list[float]) -> Column:
-        """The logarithm of how much a rater's vote favours its label over any other."""
-        others = (max(labels_in_run[rater.run_label], 2) - 1 for rater in raters)
-        return literal(
-            [math.log(r * k / (1 - r)) for r, k in zip(reliabilities, others)], "array<double>"
-        )
-
-    weights = vote_weights([initial_reliability] * len(raters))
+    divisions = materialize(ballots.groupBy("run_label", "camps").agg(F.count("*").alias("n")))
+    runs = labelled.groupBy("run_label").agg(
+        F.expr("greatest(count(DISTINCT prediction), 2) - 1 AS other_labels"),
+        F.expr(
+            f"map_from_entries(collect_set(struct(model, {initial_reliability}D))) AS reliability"
+        ),
+    )
     for _ in range(passes - 1):
-        camps = _with_probabilities(divisions, weights).selectExpr(
-            "n", "inline(arrays_zip(camps, probability))"
-        )
-        votes = camps.selectExpr("explode(camps) AS rater", "n * probability AS credit")
-        credit = dict(votes.groupBy("rater").sum("credit").collect())
-        weights = vote_weights(
-            [(1 + credit[number]) / (2 + rater.n) for number, rater in enumerate(raters)]
-        )
+        runs = materialize(_rate_models(_with_probabilities(divisions, runs)))
     return (
-        _with_probabilities(ballots, weights)
+        _with_probabilities(ballots, runs)
         .selectExpr("run_label", "example_id", "inline(arrays_zip(candidates, probability))")
         .selectExpr(
             "run_label",
@@ -72,12 +51,14 @@ def consensus_labels(
     )
 
 
-def _with_probabilities(rows: DataFrame, weights: Column) -> DataFrame:
+def _with_probabilities(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    # The logarithm of how much a model's vote favours its label over any other.
+    weight = "ln(reliability[model] * other_labels / (1 - reliability[model]))"
     return (
-        rows.withColumn("weights", weights)
+        rows.join(runs, "run_label")
         .selectExpr(
             "*",
-            "transform(camps, camp -> aggregate(camp, 0D, (s, r) -> s + weights[r])) AS scores",
+            f"transform(camps, camp -> aggregate(camp, 0D, (s, model) -> s + {weight})) AS scores",
         )
         .selectExpr("*", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
         .selectExpr(
@@ -85,3 +66,15 @@ def _with_probabilities(rows: DataFrame, weights: Column) -> DataFrame:
             "aggregate(odds, 0D, (s, x) -> s + x, s -> transform(odds, x -> x / s)) AS probability",
         )
     )
+
+
+def _rate_models(divisions: DataFrame) -> DataFrame:
+    run = ["run_label", "other_labels"]
+    return (
+        divisions.selectExpr(*run, "n", "inline(arrays_zip(camps, probability))")
+        .withColumn("model", F.explode("camps"))
+        .groupBy(*run, "model")
+        .agg(F.expr("(1 + sum(n * probability)) / (2 + sum(n)) AS rating"))
+        .groupBy(*run)
+        .agg(F.expr("map_from_entries(collect_list(struct(model, rating))) AS reliability"))
+    )

@@ -1,10 +1,11 @@
 """How hard each example is, allowing for the ability of the models that answered it (Rasch model).
 
-Abilities and difficulties are handled as logarithms, each with a standard normal prior. Given the
-abilities, every difficulty is a problem of its own and is solved where its row lies. That leaves a
-function of the abilities alone, which Newton's method maximises with one Spark pass per step.
-Examples that the same raters answered equally well share a difficulty, so a pass reads one row for
-each such *pattern*.
+Abilities and difficulties are handled as logarithms, each with a standard normal prior, and both
+stay in tables. A pass joins the abilities to the examples, solves every difficulty where its row
+lies, and gives each *rater*, that is each run and model, a Newton step. Anderson mixing of the last
+few steps makes up for the slowness of alternating, and needs only their inner products. Examples
+that the same raters answered equally well share a difficulty, so a pass reads each such *pattern*
+once.
 """
 
 from __future__ import annotations
@@ -12,18 +13,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.functions.values import exprs
-from intentscope.learning.raters import list_raters, rater_number
 from intentscope.session import materialize
 
-# A step solves a system with one unknown per rater.
-_MOST_RATERS = 2_000
-_TOLERANCE = 1e-6
-_MAX_STEPS = 200
+_TOLERANCE = 1e-9
+_MAX_PASSES = 300
+_MIXED_STEPS = 8
 
 
 def example_difficulty(labelled: DataFrame) -> DataFrame:
@@ -31,90 +30,113 @@ def example_difficulty(labelled: DataFrame) -> DataFrame:
 
     A rater answers correctly with chance ``ability / (ability + difficulty)``.
     """
-    raters = list_raters(labelled, _MOST_RATERS)
+    answers = labelled.withColumn("rater", F.xxhash64("run_label", "model"))
+    tally = exprs("count(*) AS n", "count_if(correct) AS n_correct")
     examples = materialize(
-        labelled.withColumn("rater", rater_number(raters))
-        .groupBy("example_id")
+        answers.groupBy("example_id")
+        .agg(F.expr("sort_array(collect_list(rater)) AS raters"), *tally)
+        .withColumn("pattern", F.expr("unhex(md5(to_json(struct(raters, n_correct))))"))
+    )
+    seats = materialize(
+        examples.groupBy("pattern", "raters", "n_correct")
+        .agg(F.count("*").alias("examples"))
+        .selectExpr("pattern", "n_correct", "examples", "explode(raters) AS rater")
+    )
+    raters = answers.groupBy("rater").agg(*tally).selectExpr(
+        "rater",
+        "n_correct AS hits",
+        "ln((n_correct + 1) / (n - n_correct + 1)) AS ability",
+        "CAST(array() AS array<struct<step: double, target: double>>) AS history",
+    )
+    solved = _solve_patterns(seats, _fit_abilities(seats, materialize(raters)))
+    return examples.join(materialize(solved.select("pattern", "difficulty")), "pattern").selectExpr(
+        "example_id", "n", "n_correct", "exp(difficulty) AS difficulty"
+    )
+
+
+def _fit_abilities(seats: DataFrame, raters: DataFrame) -> DataFrame:
+    """A mixed step that lowers the likelihood is taken back for a plain one, shorter each time."""
+    accepted, best, remembered, stride = raters, -np.inf, 0, 1.0
+    for _ in range(_MAX_PASSES):
+        stepped, remembered = materialize(_step(seats, raters)), min(remembered + 1, _MIXED_STEPS)
+        steps = [f"history[{n}].step" for n in range(remembered)]
+        products = [f"sum({a} * {b})" for a in steps for b in steps]
+        likelihood, largest, *products = stepped.selectExpr(
+            "sum(likelihood)", f"max(abs({steps[0]}))", *products
+        ).first()
+        if not largest or largest < _TOLERANCE:
+            return stepped
+        if likelihood < best - 1e-12 * abs(best):
+            plain = F.expr(f"ability + {stride}D * history[0].step")
+            raters = accepted.withColumns({"ability": plain, "history": F.slice("history", 1, 1)})
+            remembered, stride = 1, stride / 2
+            continue
+        shares = _mixing_shares(np.reshape(products, (remembered, remembered)))
+        mixed = sum(share * F.col("history")[n]["target"] for n, share in enumerate(shares))
+        accepted, best, stride = stepped, likelihood, 1.0
+        raters = stepped.withColumn("ability", mixed)
+    raise ArithmeticError(f"abilities did not settle in {_MAX_PASSES} passes")
+
+
+def _mixing_shares(products: np.ndarray) -> list[float]:
+    """The shares, summing to one, in which steps with these inner products cancel best."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    shares = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (shares / shares.sum()).tolist()
+
+
+def _step(seats: DataFrame, raters: DataFrame) -> DataFrame:
+    """Put each rater's next step first in its ``history``; add its share of the ``likelihood``."""
+    sums = (
+        _solve_patterns(seats, raters)
+        .selectExpr("*", "difficulty * (n_correct + difficulty / 2) / size(seats) AS cost")
+        .selectExpr("examples", "cost", "difficulty", "inline(seats)")
+        .selectExpr("*", "exp(ability - difficulty) AS odds")
+        .groupBy("rater")
         .agg(
             *exprs(
-                "sort_array(collect_list(rater)) AS raters",
-                "count(*) AS n",
-                "count_if(correct) AS n_correct",
+                "sum(examples * odds / (1 + odds)) AS expected",
+                "sum(examples * odds / pow(1 + odds, 2)) AS information",
+                "sum(examples * (log1p(odds) + cost)) AS cost",
             )
         )
     )
-    patterns = materialize(
-        examples.groupBy("raters", "n_correct").agg(F.count("*").alias("examples"))
-    )
-    right, asked = (
-        np.array([rater[name] for rater in raters], float) for name in ("n_correct", "n")
+    step = "(hits - expected - ability) / (1 + information)"
+    return raters.join(sums, "rater").withColumn("step", F.expr(step)).selectExpr(
+        "rater",
+        "hits",
+        "ability",
+        "ability * (hits - ability / 2) - cost AS likelihood",
+        f"""slice(array_prepend(history, struct(step, ability + step AS target)), 1, {_MIXED_STEPS})
+            AS history""",
     )
-    abilities = _fit_abilities(patterns, right, start=np.log((right + 1) / (asked - right + 1)))
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            difficulties, _ = _solve_difficulties(batch, abilities)
-            yield batch.drop(columns="raters").assign(difficulty=np.exp(difficulties))
 
-    return examples.mapInPandas(
-        rate, "example_id bigint, n bigint, n_correct bigint, difficulty double"
+def _solve_patterns(seats: DataFrame, raters: DataFrame) -> DataFrame:
+    """Each pattern with the ``seats`` of its raters, and its best ``difficulty`` given those."""
+    patterns = (
+        seats.join(raters.select("rater", "ability"), "rater")
+        .groupBy("pattern", "n_correct", "examples")
+        .agg(F.expr("collect_list(struct(rater, ability)) AS seats"))
     )
 
+    @F.arrow_udf("double")
+    def solve(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return (pa.array(_solve_difficulties(*batch)) for batch in batches)
 
-def _fit_abilities(patterns: DataFrame, right: np.ndarray, start: np.ndarray) -> np.ndarray:
-    def slope_and_step(abilities: np.ndarray) -> tuple[float, np.ndarray]:
-        expected, information = _expectations(patterns, abilities)
-        gradient = right - expected - abilities
-        return np.linalg.norm(gradient), np.linalg.solve(information + np.eye(len(right)), gradient)
-
-    abilities = start
-    slope, step = slope_and_step(abilities)
-    for _ in range(_MAX_STEPS):
-        if np.abs(step).max(initial=0.0) < _TOLERANCE:
-            return abilities + step
-        next_slope, next_step = slope_and_step(abilities + step)
-        if next_slope < slope:
-            abilities, slope, step = abilities + step, next_slope, next_step
-        else:
-            step = step / 2
-    raise ArithmeticError(f"abilities did not settle in {_MAX_STEPS} steps")
-
-
-def _expectations(patterns: DataFrame, abilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each rater's expected number of right answers, and its derivatives by the abilities."""
-    size = len(abilities)
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((size + 1, size))
-        for batch in batches:
-            _, chance = _solve_difficulties(batch, abilities)
-            spread, examples = chance * (1 - chance), batch["examples"].to_numpy()
-            absorbed = (spread.T * (examples / (1 + spread.sum(axis=1)))) @ spread
-            sums += np.vstack([examples @ chance, np.diag(examples @ spread) - absorbed])
-        cells = np.flatnonzero(sums)
-        yield pd.DataFrame({"cell": cells, "value": sums.flat[cells]})
-
-    totals = np.zeros((size + 1, size))
-    cells = (
-        patterns.mapInPandas(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
-    )
-    for cell, value in cells.collect():
-        totals.flat[cell] = value
-    return totals[0], totals[1:]
-
-
-def _solve_difficulties(
-    batch: pd.DataFrame, abilities: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's best difficulty, and each rater's chance on it (0 if it was not asked)."""
-    counts, right = batch["raters"].map(len).to_numpy(), batch["n_correct"].to_numpy()
-    asked = np.zeros((len(batch), len(abilities)))
-    asked[np.repeat(np.arange(len(batch)), counts), np.concatenate(batch["raters"].tolist())] = 1
+    return patterns.withColumn("difficulty", solve(F.col("seats.ability"), "n_correct"))
+
+
+def _solve_difficulties(abilities: pa.Array, n_correct: pa.Array) -> np.ndarray:
+    counts, right = abilities.value_lengths().to_numpy(), n_correct.to_numpy()
+    row, abilities = np.repeat(np.arange(len(counts)), counts), abilities.flatten().to_numpy()
     # Newton's method, falling back on bisection whenever it would leave the bracket of the root.
-    low, high, difficulty = -right - 1.0, counts - right + 1.0, np.zeros(len(batch))
-    for _ in range(_MAX_STEPS):
-        chance = asked * (1 + np.tanh((abilities - difficulty[:, None]) / 2)) / 2
-        step = (chance.sum(axis=1) - right - difficulty) / (1 + (chance * (1 - chance)).sum(axis=1))
+    low, high, difficulty = -right - 1.0, counts - right + 1.0, np.zeros(len(counts))
+    for _ in range(_MAX_PASSES):
+        chance = (1 + np.tanh((abilities - difficulty[row]) / 2)) / 2
+        surplus = np.bincount(row, chance) - right - difficulty
+        step = surplus / (1 + np.bincount(row, chance * (1 - chance)))
         settled = np.abs(step) < 1e-12
         if settled.all():
             break
@@ -122,4 +144,4 @@ def _solve_difficulties(
         difficulty = np.where(
             settled | (np.abs(step) < (high - low) / 2), difficulty + step, (low + high) / 2
         )
-    return difficulty, chance
+    return difficulty

@@ -65,21 +65,25 @@ def evaluate_router(
 ) -> DataFrame:
     """Held-out accuracy and cost per call of the router, beside those of always using one model.
 
-    The router is credited with the stored answers of the models that it would have chosen.
+    The router is credited with the stored answers of the models that it would have chosen. All
+    policies are scored on the same ``n`` texts, each counting once: those with a priced answer from
+    every model that has any. ``left_out`` is the number of other texts.
     """
     priced = models.restrict(costed).where("cost_usd IS NOT NULL")
     answers = priced.groupBy("text", F.col("model").alias("asked")).agg(
-        *exprs("count(*) AS n", "count_if(correct) AS hits", "sum(cost_usd) AS cost")
+        *exprs("avg(int(correct)) AS hits", "avg(double(cost_usd)) AS cost")
     )
-    routed = route_sentences(answers, costed, models, taxonomy, tolerance)
+    per_model = F.expr("collect_list(struct(asked, hits, cost)) AS answers")
+    texts = answers.groupBy("text").agg(per_model)
+    routed = route_sentences(texts, costed, models, taxonomy, tolerance)
+    is_common = F.size("answers") == priced.agg(F.count_distinct("model")).scalar()
+    routed = materialize(routed.withColumn("is_common", is_common & F.isnotnull("model")))
     policies = f"array_compact(array('always ' || asked, if(asked = model, '{ROUTER}', NULL)))"
-    credited = routed.withColumn("policy", F.explode(F.expr(policies)))
-    return credited.groupBy("policy").agg(
-        *exprs(
-            "sum(n) AS n",
-            "sum(hits) / sum(n) AS accuracy",
-            "double(sum(cost)) / sum(n) AS avg_cost_usd",
-        )
+    credited = routed.where("is_common").select("model", F.inline("answers"))
+    return credited.withColumn("policy", F.explode(F.expr(policies))).groupBy("policy").agg(
+        F.count("*").alias("n"),
+        F.lit(routed.where("NOT is_common").count()).cast("bigint").alias("left_out"),
+        *exprs("avg(hits) AS accuracy", "avg(cost) AS avg_cost_usd"),
     )
 
 

@@ -1,18 +1,18 @@
 """Clusters of misclassified sentences: the wordings that a prompt should address."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.functions.values import exprs
 from intentscope.learning.features import character_grams
-from intentscope.operators.frames import top_rows
 from intentscope.operators.scores import confusion_cells
 from intentscope.session import materialize, task_count
 
 _GRAM_SIZES = (2, 3)
-_VOCABULARY_SIZE = 2_000
+# All telling terms are hashed into so many features, which fixes the size of the centres.
+_FEATURE_COUNT = 1 << 14
 _ITERATIONS = 12
 # A term that every text has, since a cosine needs a direction even without any telling term.
 _COMMON_TERM = "*"
@@ -22,13 +22,11 @@ _PHRASE_PATTERNS = (
     r"(\p{IsLatin}{3,})",
     *(rf"(?=([\p{{L}}&&\P{{IsLatin}}]{{{length}}}))." for length in range(3, 9)),
 )
-_CANDIDATES_PER_PHRASE = 40
-# Takes candidates in order, passing over any that shares two adjacent letters with one taken.
-_WITHOUT_OVERLAPS = r"""
-    aggregate(candidates, CAST(array() AS array<string>), (kept, phrase) -> if(
-        exists(regexp_extract_all(phrase, r'(?=(\P{IsLatin}{2})).'),
-               pair -> contains(array_join(kept, ' '), pair)),
-        kept, array_append(kept, phrase)))"""
+# Whether a phrase is none of those taken, and shares no two adjacent letters with them.
+_IS_NEW = r"""
+    NOT array_contains(phrases, phrase)
+    AND NOT exists(regexp_extract_all(phrase, r'(?=(\P{IsLatin}{2})).'),
+                   pair -> contains(array_join(phrases, ' '), pair))"""
 
 
 def error_themes(
@@ -71,25 +69,35 @@ def _cluster(mistakes: DataFrame, clusters: int, seed: int) -> DataFrame:
     theme of its own intent, where it would otherwise be equally far from all.
     """
     label = F.expr("'label: ' || max(struct(n, truth)).truth")
-    terms = F.concat(character_grams(_GRAM_SIZES), F.array(label, F.lit(_COMMON_TERM)))
-    # The first centres are sampled by position, so a fixed layout makes reruns agree.
+    terms = F.array_append(character_grams(_GRAM_SIZES), label)
     texts = materialize(
-        mistakes.groupBy("text")
-        .agg(F.sum("n").alias("misses"), label.alias("label"), terms.alias("terms"))
+        mistakes.groupBy("text").agg(
+            F.sum("n").alias("misses"), label.alias("label"), terms.alias("terms")
+        )
+    )
+    telling = materialize(_telling_terms(texts))
+    if clusters < 2 or telling.isEmpty():
+        return texts.select("text", "misses", F.lit(0).alias("cluster"))
+    key = F.xxhash64("text").alias("key")
+    uses = texts.select(key, F.explode("terms").alias("term")).join(telling, "term", "left_semi")
+    told = uses.groupBy("key").agg(F.collect_list("term").alias("telling"))
+    # The first centres are sampled by position, so a fixed layout makes reruns agree.
+    laid_out = materialize(
+        texts.select("text", "misses", key)
+        .join(told, "key", "left")
+        .withColumn("terms", F.array_append(F.coalesce("telling", F.array()), _COMMON_TERM))
         .repartition(task_count(mistakes.sparkSession), "text")
         .sortWithinPartitions("text")
     )
-    vocabulary = sorted({*_telling_terms(texts), _COMMON_TERM})
-    if clusters < 2 or len(vocabulary) < 2:
-        return texts.select("text", "misses", F.lit(0).alias("cluster"))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(texts)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_COUNT)
+    vectors = hashing.transform(laid_out)
     k_means = KMeans(k=clusters, distanceMeasure="cosine", seed=seed, maxIter=_ITERATIONS)
     clustered = k_means.fit(vectors).transform(vectors)
     return clustered.selectExpr("text", "misses", "prediction AS cluster")
 
 
-def _telling_terms(texts: DataFrame) -> list[str]:
-    """The most frequent terms that lean towards few true labels, unlike courtesies and names.
+def _telling_terms(texts: DataFrame) -> DataFrame:
+    """The terms that lean towards few true labels, unlike courtesies and names.
 
     A term leans if a third of all pairs of texts that have it also share their label.
     """
@@ -98,7 +106,7 @@ def _telling_terms(texts: DataFrame) -> list[str]:
         *exprs("sum(count) AS texts", "sum(count * (count - 1.0D)) AS same_label_pairs")
     )
     telling = terms.where("texts > 1 AND 3 * same_label_pairs >= texts * (texts - 1.0D)")
-    return [row.term for row in telling.orderBy(F.desc("texts"), "term").take(_VOCABULARY_SIZE)]
+    return telling.select("term")
 
 
 def _top_confusions(mistakes: DataFrame) -> DataFrame:
@@ -109,16 +117,20 @@ def _top_confusions(mistakes: DataFrame) -> DataFrame:
 def _telling_phrases(texts: DataFrame, count: int) -> DataFrame:
     """Per cluster, phrases that are frequent in it and rare outside, the longer the better."""
     found = (F.regexp_extract_all(F.lower("text"), F.lit(pattern)) for pattern in _PHRASE_PATTERNS)
-    scored = (
+    scored = materialize(
         texts.withColumn("phrase", F.explode(F.array_distinct(F.concat(*found))))
         .groupBy("cluster", "phrase")
         .count()
         .withColumn("score", F.expr("pow(count, 2) / sum(count) OVER (PARTITION BY phrase)"))
     )
-    order = [F.desc("score"), F.desc(F.length("phrase")), "phrase"]
-    return (
-        top_rows(scored, ["cluster"], order, count * _CANDIDATES_PER_PHRASE)
-        .groupBy("cluster")
-        .agg(F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS candidates"))
-        .selectExpr("cluster", f"slice({_WITHOUT_OVERLAPS}, 1, {count}) AS phrases")
-    )
+    best = "min(if(is_new, struct(-score, -length(phrase), phrase), NULL)).phrase"
+    taken = scored.selectExpr("cluster", "CAST(array() AS array<string>) AS phrases").distinct()
+    for _ in range(count):
+        taken = (
+            scored.join(taken, "cluster")
+            .withColumn("is_new", F.expr(_IS_NEW))
+            .groupBy("cluster", "phrases")
+            .agg(F.expr(f"{best} AS best"))
+            .selectExpr("cluster", "array_compact(array_append(phrases, best)) AS phrases")
+        )
+    return taken

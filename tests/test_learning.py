@@ -38,7 +38,19 @@ def made_up_answers():
     return rows
 
 
+def many_small_runs():
+    """2,400 pairs of run and model, whose runs each share a few examples with some others."""
+    random = Random(1)
+    return [
+        (f"run {run}", f"model {model}", example, "A", random.choice("A" * model + "BC"))
+        for run in range(300)
+        for example in random.sample(range(200), 3)
+        for model in range(8)
+    ]
+
+
 ANSWERS = made_up_answers()
+few_and_many = pytest.mark.parametrize("answers", [ANSWERS, many_small_runs()], ids=["few", "many"])
 
 
 def test_strengths_reproduce_each_models_wins(spark):
@@ -66,8 +78,8 @@ def test_strengths_reproduce_each_models_wins(spark):
         assert expected == pytest.approx(won + len(rivals) / 2, rel=1e-9)
 
 
-def consensus_by_brute_force(run):
-    rows = [(model, example, said) for label, model, example, _, said in ANSWERS if label == run]
+def consensus_by_brute_force(answers, run):
+    rows = [(model, example, said) for label, model, example, _, said in answers if label == run]
     others = max(len({said for *_, said in rows}), 2) - 1
     trust = {model: 0.8 for model, *_ in rows}
     for _ in range(10):
@@ -86,29 +98,29 @@ def consensus_by_brute_force(run):
     return {(run, *key): value for key, value in chance.items()}
 
 
-def test_consensus_equals_brute_force(spark):
-    found = consensus_labels(labelled(spark, ANSWERS)).collect()
-    expected = {
-        key: p for run in ("x", "y", "solo") for key, p in consensus_by_brute_force(run).items()
-    }
+@few_and_many
+def test_consensus_equals_brute_force(spark, answers):
+    found = consensus_labels(labelled(spark, answers)).collect()
+    runs = {row[0] for row in answers}
+    expected = {key: p for run in runs for key, p in consensus_by_brute_force(answers, run).items()}
     assert {row[:3]: row.probability for row in found} == pytest.approx(expected, rel=1e-9)
     assert {row[:3]: row.votes for row in found} == Counter(
-        (run, e, said) for run, _, e, _, said in ANSWERS
+        (run, e, said) for run, _, e, _, said in answers
     )
 
 
-def test_difficulties_equal_a_joint_fit_of_all_parameters(spark):
-    raters, examples = sorted({row[:2] for row in ANSWERS}), sorted({row[2] for row in ANSWERS})
-    design = np.zeros((len(ANSWERS), len(raters) + len(examples)))
-    for n, row in enumerate(ANSWERS):
-        design[n, raters.index(row[:2])], design[n, len(raters) + examples.index(row[2])] = 1, -1
-    right, logs = np.array([row[3] == row[4] for row in ANSWERS]), np.zeros(design.shape[1])
+@few_and_many
+def test_difficulties_equal_a_joint_fit_of_all_parameters(spark, answers):
+    _, rater = np.unique([repr(row[:2]) for row in answers], return_inverse=True)
+    examples, example = np.unique([row[2] for row in answers], return_inverse=True)
+    right = np.array([row[3] == row[4] for row in answers])
+    abilities, difficulties = np.zeros(rater.max() + 1), np.zeros(len(examples))
     for _ in range(5000):
-        logs += 0.05 * (design.T @ (right - 1 / (1 + np.exp(-design @ logs))) - logs)
-    found = dict(
-        example_difficulty(labelled(spark, ANSWERS)).select("example_id", "difficulty").collect()
-    )
-    assert found == pytest.approx(dict(zip(examples, np.exp(logs[len(raters) :]))), rel=1e-8)
+        surprise = right - 1 / (1 + np.exp(difficulties[example] - abilities[rater]))
+        abilities += 0.02 * (np.bincount(rater, surprise) - abilities)
+        difficulties -= 0.02 * (np.bincount(example, surprise) + difficulties)
+    found = dict(rows_of(example_difficulty(labelled(spark, answers)), "example_id", "difficulty"))
+    assert found == pytest.approx(dict(zip(examples, np.exp(difficulties))), rel=1e-8)
 
 
 def resampled_scores(pairs, random):
@@ -181,17 +193,16 @@ def test_the_router_pays_for_the_dear_model_only_where_it_helps(spark):
         spark,
         "text string, truth string, model string, correct boolean, prompt_tokens int, "
         "cost_usd double",
-        history,
+        [*history, ("查詢耗電量 only once", "A", "cheap", True, 10, 0.001)],
     )
     models = ModelList.of(["dear", "cheap", "untried"])
     unseen = frame(spark, "text string", [("請查詢耗電量",), ("請調整天線傾角",)])
     routed = route_sentences(unseen, costed, models, TAXONOMY)
     assert rows_of(routed, "likely_intent", "model") == [("A", "cheap"), ("B", "dear")]
-    found = rows_of(evaluate_router(costed, models, TAXONOMY), "policy", "accuracy", "avg_cost_usd")
-    assert found == [
-        ("always cheap", 0.5, pytest.approx(0.001)),
-        ("always dear", 1, pytest.approx(0.1)),
-        ("router", 1, pytest.approx(0.0505)),
+    assert rows_of(evaluate_router(costed, models, TAXONOMY)) == [
+        ("always cheap", 200, 1, 0.5, pytest.approx(0.001)),
+        ("always dear", 200, 1, 1, pytest.approx(0.1)),
+        ("router", 200, 1, 1, pytest.approx(0.0505)),
     ]
 
 
@@ -211,3 +222,15 @@ def test_themes_follow_the_wording_and_not_the_courtesies(spark):
         (n, 30, 1) for n in (1, 2, 3)
     ]
     assert rows_of(error_themes(frame(spark, schema, [("", "A", "B", False)])), "misses") == [(1,)]
+
+
+def test_rare_wordings_count_however_many_terms_are_more_frequent(spark):
+    wordy = "".join(map(chr, range(0x4E00, 0x5400)))
+    wordings = [("A", wordy, 9), ("B", "firmware", 4), ("B", "antenna", 4)]
+    rows = [
+        (f"{n} {text}", truth, "None", False) for truth, text, uses in wordings for n in range(uses)
+    ]
+    schema = "text string, truth string, prediction string, correct boolean"
+    largest, *rare = rows_of(error_themes(frame(spark, schema, rows), themes=3), "theme", "phrases")
+    assert len(largest[1]) == 4
+    assert sorted(phrases for _, phrases in rare) == [["antenna"], ["firmware"]]
