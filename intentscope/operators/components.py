@@ -18,28 +18,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     remaining = materialize(links)
     for seed in count():
-        ends = F.explode(F.array("source", "target"))
-        neighbours = remaining.withColumn("node", ends).withColumn("neighbour", ends)
-        first = F.expr(
-            f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component"
-        )
-        merges.append(materialize(neighbours.groupBy("node").agg(first)))
-        remaining = materialize(_contract(remaining, merges[-1]))
+        merged, remaining = contract(remaining, seed)
+        merges.append(merged)
         if remaining.isEmpty():
             break
     components = merges.pop()
     while merges:
-        later = components.selectExpr("node AS component", "component AS final")
-        components = merges.pop().join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        components = follow(merges.pop(), components)
     return components
 
 
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+def contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the ``component`` that each ``node`` merges into, and the links between those."""
+    ends = F.explode(F.array("source", "target"))
+    neighbours = links.withColumn("node", ends).withColumn("neighbour", ends)
+    first = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component")
+    merges = materialize(neighbours.groupBy("node").agg(first))
     for end in ("source", "target"):
-        renamed = merge.withColumnRenamed("node", end)
+        renamed = merges.withColumnRenamed("node", end)
         links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
-    between = links.where("source != target")
-    ends = ["least(source, target) AS source", "greatest(source, target) AS target"]
-    return between.selectExpr(*ends).distinct()
+    ordered = ["least(source, target) AS source", "greatest(source, target) AS target"]
+    return merges, materialize(links.where("source != target").selectExpr(*ordered).distinct())
+
+
+def follow(merges: DataFrame, later: DataFrame) -> DataFrame:
+    """Where the nodes of one pass end up after the ``later`` ones."""
+    finals = later.selectExpr("node AS component", "component AS final")
+    return merges.join(finals, "component", "left").selectExpr(
+        "node", "coalesce(final, component) AS component"
+    )
