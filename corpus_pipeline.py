@@ -1,8 +1,8 @@
 """From raw documents to token ids: no toxic texts, repeated lines, near duplicates or test items.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``, whatever
-their names. A null text counts as empty, and an empty table stays empty.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
+whatever their names. A null text counts as empty, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from intentscope.llm.frames import spare_name, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labels does not find toxic; all, without labels."""
+    """The documents that a model of the folder's labels finds clean; all, if no label is toxic."""
     score = spare_name(docs, "score")
     scored = toxicity.score_toxicity(docs, corpus.toxicity_model(docs, sf_dir), score)
     return scored.where(F.col(score) < toxicity.THRESHOLD).drop(score)
