@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from intentscope.llm.batches import distinct_words, run_sums
+from intentscope.llm.batches import distinct_words
 
 # Common English words of abuse. Those of other languages are learned from labels.
 LEXICONS = {
-    "insult": """clown coward cretin degenerate disgusting dumb fool freak idiot idiotic imbecile
-        jerk loser moron moronic pathetic scum scumbag stupid trash ugly vermin worthless""".split(),
+    "insult": """clown coward cretin degenerate disgusting dumb fool freak idiot idiotic
+        imbecile jerk loser moron moronic pathetic scum scumbag stupid trash ugly vermin
+        worthless""".split(),
     "profanity": """arsehole asshole bastard bitch bullshit crap cunt dickhead fuck fucker fucking
         motherfucker prick shit shitty slut wanker whore""".split(),
     "threat": "behead exterminate kill lynch murder rape slaughter stab strangle torture".split(),

@@ -39,8 +39,8 @@ class BoostedTrees:
             residuals, curvatures = labels - chances, chances * (1 - chances)
             nodes = np.ones(len(rows), np.intp)
             for width in 1 << np.arange(depth):
-                feature, edge, gain = _best_splits(bins, nodes - width, width, residuals, curvatures)
-                level = slice(width, 2 * width)
+                level, places = slice(width, 2 * width), nodes - width
+                feature, edge, gain = _best_splits(bins, places, width, residuals, curvatures)
                 features[level] = feature
                 thresholds[level] = np.where(gain > _MIN_GAIN, edges[feature, edge], np.inf)
                 nodes = 2 * nodes + (rows[everyone, features[nodes]] > thresholds[nodes])

@@ -104,7 +104,8 @@ def fit_language_model(
         return model
     features = list(zip(_as_arrays(examples["buckets"]), _as_arrays(examples["shares"])))
     kept_back = examples["place"].to_numpy() % _CALIBRATION_EVERY == 0
-    _train(model, list(compress(features, ~kept_back)), labels[~kept_back], steps, learning_rate, rng)
+    taught = list(compress(features, ~kept_back))
+    _train(model, taught, labels[~kept_back], steps, learning_rate, rng)
     if not kept_back.any():
         return model
     means = np.stack([shares @ embeddings[own] for own, shares in compress(features, kept_back)])
@@ -169,7 +170,7 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(padded)], padded), "")[0].as_py()
     letters = np.frombuffer((joined + " " * _LONGEST_GRAM).encode("utf-32-le"), np.uint32)
     room = np.minimum(np.repeat(starts[1:], np.diff(starts)) - np.arange(starts[-1]), _LONGEST_GRAM)
-    hashes, grams = np.zeros(starts[-1], np.uint32), np.empty((starts[-1], _LONGEST_GRAM), np.uint32)
+    hashes, grams = np.zeros(len(room), np.uint32), np.empty((len(room), _LONGEST_GRAM), np.uint32)
     for last in range(_LONGEST_GRAM):
         hashes = (hashes ^ (hashes >> 15) ^ letters[last : last + len(hashes)]) * 0x9E3779B1
         grams[:, last] = hashes >> (32 - _BUCKET_BITS)
@@ -212,9 +213,10 @@ def _train(
     Each step blends two examples and takes the label of the larger part. Otherwise a quotation in a
     language with striking letters would outweigh the text around it.
     """
-    pairs, leads = rng.integers(len(labels), size=(steps, 2)), rng.uniform(0.5, 1.25, steps).clip(max=1)
-    for pair, lead, rate in zip(pairs, leads.tolist(), np.linspace(learning_rate, 0, steps).tolist()):
-        parts = [(features[n][0], part * features[n][1]) for n, part in zip(pair, (lead, 1 - lead)) if part]
+    for rate in np.linspace(learning_rate, 0, steps).tolist():
+        pair, lead = rng.integers(len(labels), size=2), min(rng.uniform(0.5, 1.25), 1)
+        blend = zip(pair, (lead, 1 - lead))
+        parts = [(features[n][0], part * features[n][1]) for n, part in blend if part]
         mean = sum(shares @ model.embeddings.take(buckets, 0) for buckets, shares in parts)
         error = _softmax(mean @ model.weights)
         error[labels[pair[0]]] -= 1

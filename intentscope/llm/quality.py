@@ -114,8 +114,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
         **_removals(F.col(judged)),
     }
     measured = with_fields(parsed, F.struct(*(c.alias(name) for name, c in figures.items())))
-    failed = F.expr(
-        f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    failed = (F.col("n_words") < rules.min_words) | (
+        100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     return measured.drop(words, lines, windows, judged).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("loss") <= rules.max_loss)}
@@ -157,7 +157,9 @@ def _removals(judged: Column) -> dict[str, Column]:
     lost = total(judged, lambda line: F.nvl2(line["rule"], line["size"], F.lit(0)))
     passed = F.filter(judged, lambda line: line["rule"].isNull())
     return {
-        **{f"n_{rule}_lines": breaking(rule) for rule in ("boilerplate", "navigation", "punctuation")},
+        "n_boilerplate_lines": breaking("boilerplate"),
+        "n_navigation_lines": breaking("navigation"),
+        "n_punctuation_lines": breaking("punctuation"),
         "loss": lost / F.greatest(size, F.lit(1)),
         "clean_text": F.array_join(passed["text"], "\n"),
     }

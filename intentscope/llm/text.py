@@ -48,7 +48,7 @@ def positions(count: Column) -> Column:
 
 
 def stretch(values: Column, start: Column, size: Column | int) -> Column:
-    """Up to ``size`` values from ``start`` on. Inside a lambda, ``slice`` copies the whole array."""
+    """Up to ``size`` values from ``start`` on. In a lambda, ``slice`` copies the whole array."""
     size = F.least(F.lit(size), F.size(values) - start)
     return F.transform(positions(size), lambda offset: values[start + offset])
 

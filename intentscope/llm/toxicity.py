@@ -1,8 +1,9 @@
 """Scoring toxicity with gradient-boosted trees over dense features, calibrated isotonically.
 
-No fixed word list knows the abuse of every language, so part of the lexicon is learned: the few word
-stems that best explain the toxic texts of a sample. The sample is dealt into folds. A text's features
-come from the stems that the other folds give, and the calibration from trees that never saw it.
+No fixed word list knows the abuse of every language, so part of the lexicon is learned: the few
+word stems that best explain the toxic texts of a sample. The sample is dealt into folds. A text's
+features come from the stems that the other folds give, and the calibration from trees that never
+saw it.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ def fit_toxicity_model(
     unseen_scores = np.empty(len(rows))
     for fold in np.unique(folds):
         own = folds == fold
-        unseen_scores[own] = BoostedTrees.fit(rows[~own], toxic[~own], trees, depth).predict(rows[own])
+        without_own = BoostedTrees.fit(rows[~own], toxic[~own], trees, depth)
+        unseen_scores[own] = without_own.predict(rows[own])
     return ToxicityModel(
         _choose_stems(evidence),
         BoostedTrees.fit(rows, toxic, trees, depth),
@@ -87,7 +89,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     Only the text is looked at, whole. A null or empty one scores like any text without abuse.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
-    return with_batched(docs, lambda texts: [shared.get().score(texts)], [text_of()], f"{name} double")
+    return with_batched(
+        docs, lambda texts: [shared.get().score(texts)], [text_of()], f"{name} double"
+    )
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
@@ -115,7 +119,7 @@ def _stem_evidence(sample: DataFrame) -> pd.DataFrame:
         .where("length <= length(word)")
         .selectExpr("text_hash", "toxic", "fold", "left(word, length) AS stem")
     )
-    toxic_texts, other_texts = sample.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+    toxic_texts, other_texts = sample.selectExpr("count_if(toxic=1)", "count_if(toxic=0)").first()
     candidates = (
         stems.groupBy("stem")
         .agg(F.expr("count_if(toxic = 1) AS toxic"), F.expr("count_if(toxic = 0) AS other"))

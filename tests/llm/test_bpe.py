@@ -33,12 +33,13 @@ def test_merges_go_by_rank_then_from_the_left():
 @both_tokenizers
 def test_awkward_texts_and_endless_words(name):
     texts = [text or "" for text in awkward_texts(5000)]
-    assert_like_library(name, [*texts, "a" * 100_001, "!?" * 50_000, " " * 50_000, "inthe" * 20_000])
+    endless = ["a" * 100_001, "!?" * 50_000, " " * 50_000, "inthe" * 20_000]
+    assert_like_library(name, texts + endless)
 
 
 @both_tokenizers
 def test_every_character(name):
-    planes = [*range(0xD800), *range(0xE000, 0x20400), *range(0x2EB00, 0x2FB00), *range(0x32300, 0x32400)]
+    planes = [*range(0xD800), *range(0xE000, 0x20400), *range(0x2EB00, 0x32400)]
     framed = [f"a{chr(point)}̣a{chr(point)}!" for point in planes]
     assert_like_library(name, [" ".join(framed[n : n + 16]) for n in range(0, len(framed), 16)])
 
@@ -54,10 +55,11 @@ def test_a_full_memory_of_pieces_changes_no_id():
 
 def test_tables_are_encoded_row_by_row(spark):
     rows = [(None, None), (1, ""), *[(2, "It's  ÉTÉ")] * 2, (3, prose(0, 1_200_000, vocabulary=9))]
-    docs = frame(spark, "doc_id int, text string, inputs int, token_ids int", [(*r, 5, 6) for r in rows])
+    schema = "doc_id int, text string, inputs int, token_ids int"
+    docs = frame(spark, schema, [(*row, 5, 6) for row in rows])
     library = library_tokenizer(WORD_TOKENIZER)
     expected = [(n, 5, library.encode(text or "").ids) for n, text in rows]
-    assert rows_of(encode_documents(docs, WORD_TOKENIZER), "doc_id", "inputs", "token_ids") == expected
+    assert rows_of(encode_documents(docs, WORD_TOKENIZER).drop("text")) == expected
     restored = encode_documents(docs, BYTE_TOKENIZER, decode=True)
     assert restored.where("decoded = coalesce(text, '')").count() == len(rows)
 
@@ -67,7 +69,8 @@ def test_decoding_skips_what_is_no_id_and_mends_broken_bytes(spark, name):
     rows = [(0, None), (1, []), (2, [None, -1, 300, 10**6, 301]), (3, [127, 64, 158, 222])]
     found = decode_documents(frame(spark, "n int, token_ids array<bigint>", rows), name)
     usable = [[], [], [300, 301], rows[3][1]]
-    assert rows_of(found, "n", "decoded") == list(enumerate(map(library_tokenizer(name).decode, usable)))
+    expected = map(library_tokenizer(name).decode, usable)
+    assert rows_of(found, "n", "decoded") == list(enumerate(expected))
 
 
 @pytest.mark.parametrize("part", ["normalizer", "pre_tokenizer", "decoder", "model"])

@@ -38,9 +38,8 @@ def test_matches_equal_brute_force(spark, slop, rare_terms, broadcast_terms):
     texts = [*awkward_texts(60), *(prose(n, 150, vocabulary=4) for n in range(25)), "w0 " * 300]
     items = [(n % 9, prose(100 + n, random.randrange(2, 12), vocabulary=5)) for n in range(14)]
     items += [(20, None), (21, "..."), (None, "W0, w0; w0"), *enumerate(awkward_texts(20), 30)]
-    found = with_matches(
-        documents(spark, texts), frame(spark, ITEMS, items), None, 5, slop, rare_terms, broadcast_terms
-    )
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
+    found = with_matches(docs, benchmark, None, 5, slop, rare_terms, broadcast_terms)
     expected = [(n, sorted(brute_force(text, items, 5, slop))) for n, text in enumerate(texts)]
     assert rows_of(found, "doc_id", "matches") == expected
     assert {gaps for _, matches in expected for _, _, gaps, _ in matches} == set(range(slop + 1))
@@ -74,5 +73,6 @@ def test_one_stored_index_serves_several_benchmarks(spark, folder):
     docs = documents(spark, ["One two three.", "two, THREE four"])
     assert build_index(docs, folder).count() == 6
     for items, hits in [([(1, "two three")], [2, 2]), ([(1, "four")], [0, 1]), ([], [0, 0])]:
-        found = with_contamination(docs, frame(spark, ITEMS, items), index=spark.read.parquet(folder))
+        benchmark = frame(spark, ITEMS, items)
+        found = with_contamination(docs, benchmark, index=spark.read.parquet(folder))
         assert rows_of(found, "doc_id", "n_hit") == list(enumerate(hits))

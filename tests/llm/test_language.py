@@ -42,7 +42,7 @@ def test_scores_of_single_words_say_how_often_they_are_right(docs, model):
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
     texts = [None, "", "12 + 3 = 15!", "привет как дела у тебя сегодня", "這是一個句子"]
-    found = rows_of(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score", "rejected")
+    found = rows_of(identify_languages(documents(spark, texts), model).drop("text"))
     assert found[:3] == [(n, "und", 0, True) for n in range(3)]
     assert all(name in model.languages and rejected for _, name, _, rejected in found[3:])
 
@@ -51,7 +51,8 @@ def test_the_whole_text_counts_and_nothing_else(spark, docs, model):
     sample = {row.lang: row.text for row in docs.where("n_chars BETWEEN 2000 AND 2500").collect()}
     long_text = f"{sample['en']} " * 20 + f"{sample['de']} " * 2500
     rows = [(None, long_text, "fr", "old")] * 2
-    found = identify_languages(frame(spark, "doc_id int, text string, lang string, score string", rows), model)
+    schema = "doc_id int, text string, lang string, score string"
+    found = identify_languages(frame(spark, schema, rows), model)
     assert rows_of(found.selectExpr("lang", "lang_pred", "score > 0.9")) == [("fr", "de", True)] * 2
 
 
@@ -65,8 +66,8 @@ def test_training_and_prediction_see_the_same_features(model):
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(docs):
-    assert len(set(zip(*language._examples(docs, 30, 50).select(["lang", "place"]).to_pydict().values()))) == 50
-    first, second = (fit_language_model(rows, 20, steps=500) for rows in (docs, docs.repartition(5)))
+    assert language._examples(docs, 30, 50)["pos"].to_pylist().count(0) == 50
+    first, second = (fit_language_model(docs.repartition(n), 20, steps=500) for n in (1, 5))
     assert np.array_equal(first.embeddings, second.embeddings)
 
 
@@ -80,4 +81,4 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(docs):
 )
 def test_a_model_of_hardly_any_labels(spark, rows, expected):
     model = fit_language_model(frame(spark, "text string, lang string", rows), steps=100)
-    assert rows_of(identify_languages(documents(spark, ["one"]), model), "lang_pred") == [(expected,)]
+    assert identify_languages(documents(spark, ["one"]), model).first().lang_pred == expected

@@ -35,7 +35,8 @@ def test_equal_keys_are_refused():
 @both_ways
 def test_lines_stay_only_in_their_first_document(spark, worker_bytes):
     random = Random(0)
-    pool = [FOOTER, f" {FOOTER.upper()}\r", "", "nine char", "ten chars!", "é" * 9, "é" * 10, "É" * 10]
+    pool = [FOOTER, f" {FOOTER.upper()}\r", "", "nine char", "ten chars!"]
+    pool += ["é" * 9, "é" * 10, "É" * 10]
     pool += [f"line number {n}" for n in range(400)]
     texts = ["\n".join(random.choices(pool[: 8 + 2 * n], k=n % 9)) for n in range(200)]
     texts += [*awkward_texts(40), *awkward_texts(40), "\n".join(pool * 200)]
@@ -59,7 +60,7 @@ def test_repeated_rows_missing_ids_and_other_columns(spark, worker_bytes):
     texts = [(-4, f"{FOOTER}\n{FOOTER}"), (3, FOOTER), (None, FOOTER), (None, unnamed)]
     docs = frame(spark, schema, [(*pair, 1, 2, "old") for pair in texts * 2])
     found = drop_repeated_lines(docs, worker_bytes=worker_bytes)
-    assert found.columns == ["doc_id", "text", "dropped", "value", "clean_text", "n_lines", "n_dropped"]
+    assert found.columns == [*docs.columns[:4], "clean_text", "n_lines", "n_dropped"]
     once = [(None, ""), (None, unnamed), texts[0], (3, "")]
     assert rows_of(found, "doc_id", "clean_text") == [row for row in once for _ in range(2)]
 

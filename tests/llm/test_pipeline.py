@@ -30,10 +30,10 @@ PLANTED = {
 
 def write_corpus(spark, folder, texts):
     schema = f"doc_id bigint, text string, n_chars bigint, {' int, '.join(CLASHING)} int"
-    rows = [(n, text and len(text) or None, *[7] * len(CLASHING)) for n, text in texts]
+    labels = [(n, int(n >= 100)) for n in range(125)]
     tables = {
-        "documents": frame(spark, schema, [(n, text, *row[1:]) for (n, text), row in zip(texts, rows)]),
-        "labels": frame(spark, "doc_id bigint, toxic int", [(n, int(n >= 100)) for n in range(125)]),
+        "documents": frame(spark, schema, [(*pair, -1, *[7] * len(CLASHING)) for pair in texts]),
+        "labels": frame(spark, "doc_id bigint, toxic int", labels),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, prose(999, 20))]),
     }
     for name, table in tables.items():
@@ -47,7 +47,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, store(stage(spark, docs, folder))
         assert docs.dtypes == source.dtypes
-        lost[name] = [n for (n,) in rows_of(before.select("doc_id").exceptAll(docs.select("doc_id")))]
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        lost[name] = [doc_id for (doc_id,) in rows_of(gone)]
     assert lost == {
         "toxicity": list(TOXIC),
         "line_dedup": [],

@@ -70,7 +70,8 @@ def test_a_document_is_rejected_for_what_it_loses(spark):
 def test_other_columns_and_repeated_rows_stay(spark):
     schema = "doc_id bigint, text string, Words int, lines int, fields int, kept string"
     found = clean_documents(frame(spark, schema, [(None, SENTENCE, 1, 2, 3, "old")] * 2))
-    assert rows_of(found, "doc_id", "Words", "lines", "fields", "kept") == [(None, 1, 2, 3, True)] * 2
+    kept = rows_of(found, "doc_id", "Words", "lines", "fields", "kept")
+    assert kept == [(None, 1, 2, 3, True)] * 2
 
 
 def test_a_filter_neither_shuffles_nor_splits_a_text_twice(spark, sample_tables):
@@ -81,6 +82,7 @@ def test_a_filter_neither_shuffles_nor_splits_a_text_twice(spark, sample_tables)
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_tables):
-    docs, labels = (spark.read.parquet(f"{sample_tables}/{n}.parquet") for n in ("documents", "labels"))
-    judged = rows_of(clean_documents(docs).where("NOT base_failed").join(labels, "doc_id"), "kept", "quality")
+    docs, labels = (read_table(spark, sample_tables, name) for name in ("documents", "labels"))
+    sound = clean_documents(docs).where("NOT base_failed")
+    judged = rows_of(sound.join(labels, "doc_id"), "kept", "quality")
     assert sum(kept == bool(quality) for kept, quality in judged) > 0.98 * len(judged)

@@ -86,8 +86,9 @@ def test_token_checksums_are_those_of_the_library_ids(spark, folders, texts):
 
 def test_round_trip_digests_are_those_of_the_library(spark, folders, texts):
     library = library_tokenizer(corpus.WORD_TOKENIZER)
-    expected = [
-        (n, len(own.ids), sha256(" ".join(map(str, own.ids))), sha256(library.decode(own.ids, False)))
-        for n, own in zip(texts, library.encode_batch(list(texts.values())))
-    ]
+    expected = []
+    for doc_id, text in texts.items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded)))
     assert rows_of(queries.bpe_round_trip(spark, folders["awkward"])) == expected

@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from intentscope.llm import pfor
 from intentscope.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
 from intentscope.llm.pieces import read_tokenizer
-from intentscope.llm.token_files import LibraryEncoder, TokenFile, read_token_files, write_token_files
+from intentscope.llm.token_files import (
+    LibraryEncoder,
+    TokenFile,
+    read_token_files,
+    write_token_files,
+)
 from tests.builders import frame, rows_of
 from tests.llm.corpora import awkward_texts, documents, library_tokenizer, prose
 
