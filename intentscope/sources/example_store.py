@@ -24,7 +24,7 @@ class ExampleStore:
     def __init__(self, spark: SparkSession, path: str, taxonomy: Taxonomy) -> None:
         self.table = BatchTable(spark, path, _SCHEMA, partition_by=["code"])
         self.taxonomy = taxonomy
-        self._ledger = BatchTable(spark, f"{path}/ledger", "path string, highest_id bigint")
+        self._ledger = BatchTable(spark, f"{path}/_ledger", "path string, highest_id bigint")
 
     def seed(self, examples: DataFrame, source: str) -> None:
         """Start an empty store with clean examples that already have ids."""
