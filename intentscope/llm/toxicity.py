@@ -30,7 +30,7 @@ THRESHOLD = 0.5
 _FOLDS = 5
 _STEM_LENGTHS = range(3, 13)
 # So many different words of abuse explain a toxic text; more of them add no evidence.
-_ENOUGH_WORDS = 3
+_ENOUGH_WORDS = 6
 # A stem must be this many times as frequent in toxic texts as in others to be a candidate.
 _MIN_LIFT = 8
 _CANDIDATES = 2000
@@ -137,8 +137,12 @@ def _stem_evidence(sample: DataFrame) -> pd.DataFrame:
 
 
 def _choose_stems(evidence: pd.DataFrame) -> tuple[str, ...]:
-    """Cover the toxic texts greedily, so that no stem is chosen for the company it keeps."""
-    stem_of, stems = pd.factorize(evidence["stem"], sort=True)
+    """Cover the toxic texts greedily, so that no stem is chosen for the company it keeps.
+
+    Of equally good stems the longest wins, since it matches the fewest unseen words.
+    """
+    stems = pd.Index(sorted(set(evidence["stem"]), key=lambda stem: (-len(stem), stem)))
+    stem_of = stems.get_indexer(evidence["stem"])
     text_of_row, texts = pd.factorize(evidence["text_hash"])
     words, is_toxic = evidence["words"].to_numpy(), evidence["toxic"].to_numpy() == 1
     unexplained, chosen = np.full(len(texts), _ENOUGH_WORDS), []

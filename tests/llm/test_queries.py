@@ -4,7 +4,6 @@ import hashlib
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +11,7 @@ import pytest
 
 from intentscope.llm import corpus, queries
 from tests.builders import rows_of
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 from tests.llm.corpora import awkward_texts, library_tokenizer
 from tests.llm.test_simhash import fingerprint
 
@@ -59,10 +58,7 @@ def sha256(text):
 
 @pytest.mark.parametrize("query", STATED)
 def test_a_query_matches_its_sql(spark, folders, query):
-    database = duckdb.connect()
-    for name in TABLES:
-        database.execute(f"CREATE VIEW {name} AS FROM '{folders['awkward']}/{name}.parquet'")
-    expected = database.sql(STATED[query]).to_arrow_table()
+    expected = run_sql(folders["awkward"], STATED[query])
     assert_same_table(query(spark, folders["awkward"]).toArrow(), expected)
 
 

@@ -98,7 +98,7 @@ def test_abuse_in_an_unknown_language_is_learned(spark):
     labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(None, 1), (1, None), (0, 1), (0, 0)]
     docs = documents(spark, [*texts, (0, texts[0]), (None, None)])
     model = fit_toxicity_model(docs, frame(spark, LABELS, labels), sample_size=150)
-    assert model.stems == ("zor",)
+    assert model.stems == ("zorg",)
 
     late_abuse = f"{text(False, 1000)} {text(True, 700_000)}"
     rows = [(0, text(False), "a"), (1, None, "b"), (2, "", "c"), *[(None, late_abuse, "d")] * 2]
