@@ -7,11 +7,14 @@ whatever their names. A null text counts as empty, and an empty table stays empt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.llm import bpe, corpus, decontamination, line_dedup, simhash, toxicity
 from intentscope.llm.frames import spare_name, store
+from intentscope.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or get_session(), args.tables).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put each whole ``row`` aside, where no output of an operator can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
