@@ -62,4 +62,5 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
 def test_a_run_ends_in_token_ids(spark, folder, texts):
     write_corpus(spark, folder, texts)
     ids = library_tokenizer(WORD_TOKENIZER).encode("hello, world").ids
-    assert rows_of(corpus_pipeline.run(spark, folder)) == [(1, ids, 3), (2, [], 0)][: len(texts)]
+    corpus_pipeline.main([folder, f"{folder}/ids"])
+    assert rows_of(spark.read.parquet(f"{folder}/ids")) == [(1, ids, 3), (2, [], 0)][: len(texts)]
