@@ -7,7 +7,7 @@ import pytest
 from intentscope.cli import main
 from intentscope.sources.tables import Tables
 from intentscope.streaming.monitors import MONITORS
-from tests.builders import finish, response, table, write_files
+from tests.builders import finish, request, response, says, table, write_files, write_tables
 
 SETTINGS = ["--config", str(Path(__file__).parents[1] / "examples" / "experiment.json")]
 
@@ -30,7 +30,7 @@ def test_generate_then_experiment(spark, tmp_path, folder, capsys):
     ]
     main(["generate", *asking])
     assert [row["rows_written"] for row in printed_rows(capsys)] == ["5"] * 4
-    main(["experiment", *asking, "--output", str(tmp_path / "results")])
+    main(["experiment", *asking, "--resend-failed", "--output", str(tmp_path / "results")])
     found = [(row["results"], row["accuracy"]) for row in printed_rows(capsys)]
     assert found == [("20", "1.0")] * 2
     assert (tmp_path / "results/reports/intent/leaderboard/run_label=0.7").is_dir()
@@ -49,6 +49,19 @@ def test_reports(spark, tmp_path, folder, capsys):
     ]
 
 
+def test_export_then_sweep_and_import(spark, tmp_path, folder, capsys):
+    logged = [request(1, run_label="0.7_a", model="small-1"), request(2, model="..")]
+    logs = write_tables(tmp_path, {"requests": logged, "response_lines": response(1, says("A"))})
+    main(["export", "--tables", logs, "--output", folder])
+    assert [(row["fault"], row["model"]) for row in printed_rows(capsys)] == [("skipped", "..")]
+    tree = ["--input", f"{folder}/verify_dataset"]
+    main(["sweep", *SETTINGS, *tree, "--output", f"{folder}/sweep"])
+    assert [(row["temperature"], row["wins"]) for row in printed_rows(capsys)] == [("0.7", "1")]
+    main(["import", *tree, "--output", f"{folder}/imported"])
+    assert printed_rows(capsys) == []
+    assert spark.read.parquet(f"{folder}/imported/results").first().predict_intent == "A"
+
+
 def test_query(spark, sample_tables, folder, capsys):
     main(["query", "leaderboard", "--tables", sample_tables, "--output", folder])
     assert len(printed_rows(capsys)) == spark.read.parquet(folder).count() > 0

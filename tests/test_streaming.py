@@ -141,6 +141,19 @@ def test_a_late_line_closes_a_silence(spark, folder, tmp_path):
         assert rows_of(job.result(), "status") == [(status,)]
 
 
+def test_only_touched_requests_are_searched_for_silences(spark, folder, monkeypatch):
+    job, search, searched = OutcomeTracker(spark, folder), OutcomeTracker._until_first_silence, []
+
+    def watched(tracker, activity):
+        searched.append(rows_of(activity.select("request_id").distinct()))
+        return search(tracker, activity)
+
+    monkeypatch.setattr(OutcomeTracker, "_until_first_silence", watched)
+    for batch, ids in enumerate([(1, 2, 3), (1, 3)]):
+        job.apply(table(spark, "response_lines", [response(n, "")[0] for n in ids]), batch)
+    assert searched[-1] == [(1,), (3,)]
+
+
 def test_an_earlier_finish_replaces_the_scored_one(spark, folder, tmp_path):
     lines = Inbox(spark, "response_lines", tmp_path)
     job = LiveLeaderboard(spark, folder, lambda: table(spark, "requests", [request(1)]))
