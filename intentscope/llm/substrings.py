@@ -11,12 +11,14 @@ words at their source coordinates have the same SHA-256.
 
 Most edges occur once and cannot matter. A sieve keeps them out of the graph: equal windows have the
 same anchor, the shorter run of words in them with the lowest hash, so only windows around an anchor
-that occurs twice can be repeated.
+that occurs twice can be repeated. And since equal texts take the same walk, only the first of them
+enters the sieve.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from intentscope.llm.batches import as_bytes, nest, offsets_of, scramble, with_batched
+from intentscope.llm.batches import as_bytes, scramble, with_batched
 from intentscope.llm.frames import Groups, store, with_lookup
-from intentscope.llm.text import SPACES, document_key, span, text_of, using, words_of
+from intentscope.llm.text import SPACES, document_key, span, stretch, text_of, using, words_of
 
 WINDOW_WORDS = 20
 
@@ -57,34 +59,39 @@ def repeated_paths(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Every occurrence of a nonbranching path that is walked more than once.
 
     Gives the ``path``'s digest, the ``document`` key, ``start`` and ``end`` in words, the
-    coordinates of its ``first`` occurrence, and whether this one ``is_first``.
+    coordinates of its ``first`` occurrence, and whether this one ``is_first``. A later copy of a
+    whole text is a single path.
     """
     if window < 2:
         raise ValueError("a window must have at least two words")
-    passages = store(_suspect_passages(docs, window))
-    paths = store(_compact(passages, window))
+    keyed = docs.select(document_key().alias("document"), text_of().alias("text"))
+    columns = "path binary, end int, anchors array<bigint>, positions array<int>"
+    texts = with_batched(keyed, partial(_anchors, window=window), [F.col("text")], columns)
+    texts = store(texts.drop("text").where(F.col("end") >= window))
+    wholes = _repeated(texts.select("document", "path", F.lit(0).alias("start"), "end"))
+    copies = store(wholes.where("NOT is_first"))
+    originals = texts.join(copies.hint("shuffle_hash"), "document", "left_anti")
+    passages = store(_suspect_passages(keyed, originals, window))
+    return copies.unionByName(_repeated(store(_compact(passages, window))))
+
+
+def _repeated(paths: DataFrame) -> DataFrame:
     here = F.struct("document", "start")
     repeated = Groups(paths, "path", ["document"], having=F.count("*") > 1, first=F.min(here))
     return repeated.join().withColumn("is_first", here == F.col("first"))
 
 
-def _suspect_passages(docs: DataFrame, window: int) -> DataFrame:
-    """Stretches of text that hold all repeated windows: ``walk``, ``document``, ``start``, ``text``.
+def _suspect_passages(keyed: DataFrame, originals: DataFrame, window: int) -> DataFrame:
+    """The stretches that hold all repeated windows: ``walk``, ``document``, ``start``, ``text``.
 
     Documents go by a short hash here, whose collisions would only let more text through.
     """
-    anchor_words = -(-2 * window // 5)
-    slack = window - anchor_words
-    keyed = docs.select(document_key().alias("document"), text_of().alias("text"))
-    anchored = with_batched(
-        keyed,
-        partial(_anchors, window=window, anchor_words=anchor_words),
-        [F.col("text")],
-        "anchors array<struct<anchor: bigint, position: int>>",
-    )
-    anchors = store(anchored.select(F.xxhash64("document").alias("source"), F.inline("anchors")))
+    slack = window - _anchor_words(window)
+    sourced = originals.withColumn("source", F.xxhash64("document"))
+    pairs = F.inline(F.arrays_zip("anchors", "positions")).alias("anchor", "place")
+    anchors = sourced.select("source", pairs)
     shared = Groups(anchors, "anchor", ["source"], having=F.count("*") > 1).join("left_semi")
-    places = shared.groupBy("source").agg(F.sort_array(F.collect_set("position")).alias("places"))
+    places = shared.groupBy("source").agg(F.sort_array(F.collect_set("place")).alias("places"))
     suspects, name = with_lookup(keyed, F.xxhash64("document"), store(places), "inner")
 
     def at_edge(side: int) -> Column:
@@ -98,7 +105,7 @@ def _suspect_passages(docs: DataFrame, window: int) -> DataFrame:
     def passages(words: Column) -> Column:
         def passage(first: Column, last: Column) -> Column:
             start = F.greatest(first - slack, F.lit(0))
-            text = F.array_join(F.slice(words, start + 1, last + window - start), " ")
+            text = F.array_join(stretch(words, start, last + window - start), " ")
             return F.struct(start.alias("start"), text.alias("text"))
 
         return F.zip_with(at_edge(-1), at_edge(1), passage)
@@ -113,9 +120,11 @@ def _compact(passages: DataFrame, window: int) -> DataFrame:
         passages.select("walk", "text"),
         partial(_visits, node_words=window - 1),
         [F.col("text")],
-        "visits array<struct<node: bigint, edges: bigint, step: int>>",
+        "nodes array<bigint>, edges array<bigint>",
+    )
+    visits = walked.select("walk", F.posexplode(F.arrays_zip("nodes", "edges"))).selectExpr(
+        "walk", "pos AS step", "col.nodes AS node", "col.edges"
     )
-    visits = walked.select("walk", F.inline("visits"))
     junctions = Groups(visits, "node", ["walk"], having=F.min("edges") != F.max("edges"))
     crossed = junctions.join("left_semi").groupBy("walk").agg(F.collect_list("step"))
     walks, steps = with_lookup(passages, F.col("walk"), crossed)
@@ -123,7 +132,7 @@ def _compact(passages: DataFrame, window: int) -> DataFrame:
     def paths(words: Column) -> Column:
         def path(head: Column, tail: Column) -> Column:
             size, start = tail - head + window - 1, F.col("start") + head
-            digest = F.sha2(F.array_join(F.slice(words, head + 1, size), " "), 256)
+            digest = F.sha2(F.array_join(stretch(words, head, size), " "), 256)
             return F.struct(
                 F.unhex(digest).alias("path"), start.alias("start"), (start + size).alias("end")
             )
@@ -148,20 +157,27 @@ def _weights(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64)) | 1
 
 
-def _anchors(texts: pa.Array, window: int, anchor_words: int) -> list[pa.Array]:
-    weights, anchors, places = _weights(anchor_words), [], []
-    for words in map(_word_hashes, as_bytes(texts)):
-        runs, lowest = words, np.empty(0, np.int64)
-        if len(words) >= window:
-            runs = np.correlate(words, weights)
-            choices = sliding_window_view(runs, window - anchor_words + 1)
-            lowest = np.flatnonzero(np.bincount(choices.argmin(1) + np.arange(len(choices))))
-        anchors.append(runs[lowest].view(np.int64))
-        places.append(lowest.astype(np.int32))
-    return [_lists_of_structs(anchor=anchors, position=places)]
+def _anchor_words(window: int) -> int:
+    """Shorter anchors are fewer, but more of them repeat by chance."""
+    return -(-window // 3)
+
 
+def _anchors(texts: pa.Array, window: int) -> list[tuple]:
+    """Each text's digest and number of words, and the hashes and positions of its anchors."""
+    weights, rows = _weights(_anchor_words(window)), []
+    for text in as_bytes(texts):
+        words = _word_hashes(text)
+        if len(words) < window:
+            rows.append((None, len(words), None, None))
+            continue
+        runs = np.correlate(words, weights).view(np.int64)
+        choices = sliding_window_view(runs, window - len(weights) + 1)
+        lowest = np.flatnonzero(np.bincount(choices.argmin(1) + np.arange(len(choices))))
+        rows.append((sha256(text).digest(), len(words), runs[lowest], lowest.astype(np.int32)))
+    return list(zip(*rows))
 
-def _visits(texts: pa.Array, node_words: int) -> list[pa.Array]:
+
+def _visits(texts: pa.Array, node_words: int) -> list[list[np.ndarray]]:
     """Per step of each walk, its node and a hash of the edges by which it enters and leaves.
 
     At a given node, those edges are told by the word before it and the word after it.
@@ -174,13 +190,7 @@ def _visits(texts: pa.Array, node_words: int) -> list[pa.Array]:
         around[:-1] += words[node_words:]
         nodes.append(own.view(np.int64))
         edges.append(around.view(np.int64))
-    steps = [np.arange(len(own), dtype=np.int32) for own in nodes]
-    return [_lists_of_structs(node=nodes, edges=edges, step=steps)]
-
-
-def _lists_of_structs(**fields: list[np.ndarray]) -> pa.ListArray:
-    values = pa.StructArray.from_arrays(list(map(np.concatenate, fields.values())), list(fields))
-    return nest(values, offsets_of(list(map(len, next(iter(fields.values()))))))
+    return [nodes, edges]
 
 
 def _remove_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list[tuple]:
