@@ -1,9 +1,9 @@
 """Finding benchmark passages in a corpus through a positional inverted index.
 
 The index holds a posting for every word of every document. Each window of a benchmark item looks up
-only its rarest terms, shifts their postings back by the terms' offsets in the window, and intersects
-them. What is left are the few places where the window may start, and there it is compared with the
-document's words. The index can thus go by short hashes and the matches are still exact.
+only its rarest terms, shifts their postings back by the terms' offsets in the window, and
+intersects them. What is left are the few places where the window may start, and there it is
+compared with the document's words. The index can thus go by short hashes and still be exact.
 
 Only DataFrame functions are used. One index serves any number of benchmarks.
 """
@@ -17,15 +17,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentscope.llm.frames import store, with_fields, with_lookup
-from intentscope.llm.text import ascii_lower, covered, positions, span, text_of, using, words_of
+from intentscope.llm.text import (
+    ascii_lower,
+    covered,
+    positions,
+    span,
+    stretch,
+    text_of,
+    using,
+    words_of,
+)
 from intentscope.session import work_folder, write_and_read
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII. Java matches a
 # class that is spelled out several times faster than one of ranges.
 WORD = rf"[{string.ascii_letters}{string.digits}\x80-\x{{10FFFF}}]+"
 WINDOW_WORDS = 13
-# The most terms of benchmark windows that are broadcast, at some fifty bytes each.
-BROADCAST_TERMS = 1_000_000
+# The windows of a benchmark are broadcast if they take no more than this.
+BROADCAST_BYTES = 128 << 20
+# Readies a table of the benchmark's size for a join: broadcasts it, or stores it if it is large.
+_Send = Callable[[DataFrame], DataFrame]
 
 
 def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -34,7 +45,9 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     Every task writes a segment for its own documents, sorted by term. Building the index thus
     needs no shuffle, and the list of a frequent term is spread over all segments.
     """
-    words = docs.select(_document().alias("document"), F.posexplode(_words()))
+    # Beside a generator, the document's hash would be computed again for every word.
+    keyed = docs.select(_document().alias("document"), "text")
+    words = keyed.select("document", F.posexplode(_words()))
     postings = words.selectExpr("xxhash64(col) AS term", "document", "pos AS position")
     path = path or work_folder(docs.sparkSession, "postings")
     return write_and_read(postings.sortWithinPartitions("term"), path)
@@ -47,7 +60,7 @@ def with_matches(
     window: int = WINDOW_WORDS,
     slop: int = 2,
     rare_terms: int = 3,
-    broadcast_terms: int = BROADCAST_TERMS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``matches``: every place where a window of a benchmark item occurs in the text.
 
@@ -55,7 +68,7 @@ def with_matches(
     or all words of a shorter one, with A to Z lower-cased. A match has ``start`` and ``end`` in
     words from 0, the ``item_ids`` with that window, and ``gaps``: how many other words interrupt
     it, from 0 for an exact phrase up to ``slop``. ``index`` must be that of ``docs``; without it,
-    one is built. ``rare_terms`` and ``broadcast_terms`` change only the work.
+    one is built. ``rare_terms`` and ``broadcast_bytes`` change only the work.
 
     Null texts have no words. Items with equal ids are one item, and one without an id is matched
     but not listed. Every row of ``docs`` is judged on its own text, whatever its id, and keeps its
@@ -63,11 +76,13 @@ def with_matches(
     """
     index = build_index(docs) if index is None else index
     phrases = store(_phrases(benchmark, window))
-    is_small = phrases.count() * window <= broadcast_terms
-    send = F.broadcast if is_small else store
-    starts = _possible_starts(index, send(_probes(index, phrases, rare_terms, send)), slop)
+    weight = "octet_length(array_join(words, '')) + 64 * size(words) + 8 * size(item_ids)"
+    (size,) = phrases.selectExpr(f"coalesce(sum({weight}), 0)").first()
+    send = F.broadcast if size <= broadcast_bytes else store
+    probes = store(_probes(index, phrases, rare_terms, send))
+    starts = _possible_starts(index, probes, slop, send)
     candidates = (
-        starts.join(phrases, "phrase")
+        starts.join(send(phrases), "phrase")
         .groupBy("document")
         .agg(F.collect_list(F.struct("start", "words", "item_ids")).alias("candidates"))
     )
@@ -119,7 +134,7 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
 
     def windows(words: Column) -> Column:
         count = F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(positions(count), lambda at: F.slice(words, at + 1, window))
+        return F.transform(positions(count), lambda at: stretch(words, at, window))
 
     return (
         benchmark.select("item_id", F.explode(using(_words(), windows)).alias("words"))
@@ -129,9 +144,7 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _probes(
-    index: DataFrame, phrases: DataFrame, rare_terms: int, send: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _probes(index: DataFrame, phrases: DataFrame, rare_terms: int, send: _Send) -> DataFrame:
     """The ``needed`` rarest terms of each phrase, with their ``offset`` in it and their ``rank``.
 
     A phrase with a term that the corpus lacks cannot occur, and gets none.
@@ -142,7 +155,7 @@ def _probes(
     frequencies = index.groupBy("term").count().join(wanted, "term", "left_semi")
     by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     return (
-        terms.join(frequencies, "term", "left")
+        terms.join(send(frequencies), "term", "left")
         .withColumn("rank", F.row_number().over(by_rarity))
         .withColumn("rarest", F.first("count").over(by_rarity))
         .where(f"rank <= {rare_terms} AND rarest IS NOT NULL")
@@ -150,10 +163,15 @@ def _probes(
     )
 
 
-def _possible_starts(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
-    """Intersect the shifted lists. Gaps before a term move it up to ``slop`` words on."""
+def _possible_starts(index: DataFrame, probes: DataFrame, slop: int, send: _Send) -> DataFrame:
+    """Intersect the shifted lists. Gaps before a term move it up to ``slop`` words on.
+
+    Many windows share a term, so its postings are shuffled before they are paired with those.
+    """
     votes = (
-        index.join(probes, "term")
+        index.join(send(probes.select("term").distinct()), "term", "left_semi")
+        .repartition("document")
+        .join(send(probes), "term")
         .withColumn("gaps", F.explode(F.lit(list(range(slop + 1)))))
         .withColumn("start", F.expr("position - offset - gaps"))
         .where("start >= 0 AND (offset > 0 OR gaps = 0)")

@@ -32,14 +32,14 @@ def brute_force(text, items, window, slop):
                     break
 
 
-@pytest.mark.parametrize(("slop", "rare_terms", "broadcast_terms"), [(2, 3, 10**6), (0, 1, 0)])
-def test_matches_equal_brute_force(spark, slop, rare_terms, broadcast_terms):
+@pytest.mark.parametrize(("slop", "rare_terms", "broadcast_bytes"), [(2, 3, 10**6), (0, 1, 0)])
+def test_matches_equal_brute_force(spark, slop, rare_terms, broadcast_bytes):
     random = Random(slop)
     texts = [*awkward_texts(60), *(prose(n, 150, vocabulary=4) for n in range(25)), "w0 " * 300]
     items = [(n % 9, prose(100 + n, random.randrange(2, 12), vocabulary=5)) for n in range(14)]
     items += [(20, None), (21, "..."), (None, "W0, w0; w0"), *enumerate(awkward_texts(20), 30)]
     docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
-    found = with_matches(docs, benchmark, None, 5, slop, rare_terms, broadcast_terms)
+    found = with_matches(docs, benchmark, None, 5, slop, rare_terms, broadcast_bytes)
     expected = [(n, sorted(brute_force(text, items, 5, slop))) for n, text in enumerate(texts)]
     assert rows_of(found, "doc_id", "matches") == expected
     assert {gaps for _, matches in expected for _, _, gaps, _ in matches} == set(range(slop + 1))
