@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentscope.llm.batches import run_sums, scramble, slices, unnest, with_batched
+from intentscope.llm.components import components_of, unite
 from intentscope.llm.frames import Groups, spare_name, store
 from intentscope.llm.text import ascii_lower, document_key, positions, text_of, using, words_of
-from intentscope.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -75,7 +75,7 @@ def near_duplicate_groups(
     printed = store(with_fingerprints(keyed, shingle_words).drop("text"))
     copies = Groups(printed, "fingerprint", ["document"], first_copy=F.min("document"))
     links = spanning_links(copies.summary.select("fingerprint"), max_distance)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    components = components_of(links).withColumnRenamed("node", "fingerprint")
     linked = store(copies.summary.drop("salts").join(components, "fingerprint"))
     firsts = Groups(linked, "component", ["fingerprint"], first_linked=F.min("first_copy")).join()
     known = copies.summary.join(firsts.select("fingerprint", "first_linked"), "fingerprint", "left")
@@ -131,7 +131,7 @@ def spanning_links(
     placed = reduce(DataFrame.union, _deal_into_cells(fingerprints, max_distance, max_cell))
     cells = placed.groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
     shared = cells.where(F.size("members") > 1).select("members")
-    return shared.mapInArrow(link, "source bigint, target bigint").distinct()
+    return shared.mapInArrow(link, "source bigint, target bigint")
 
 
 def _deal_into_cells(
@@ -192,16 +192,7 @@ def _link_cells(cells: pa.Array, pivots: np.ndarray, max_distance: int) -> pa.Re
         survivors = left[np.abs(table[left] - table[left + step]).max(1) <= max_distance]
         distances = np.bitwise_count(members[survivors] ^ members[survivors + step])
         close = survivors[distances <= max_distance]
-        _unite(leaders, close, close + step)
+        unite(leaders, close, close + step)
         step += 1
     led, signed = leaders != everyone, members.view(np.int64)
     return pa.record_batch({"source": signed[led], "target": signed[leaders[led]]})
-
-
-def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair, leaving every member with the lowest of its set as leader."""
-    while (apart := leaders[left] != leaders[right]).any():
-        left, right = leaders[left[apart]], leaders[right[apart]]
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := leaders[leaders], leaders):
-            leaders[:] = above

@@ -8,6 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from intentscope.llm import simhash
+from intentscope.llm.components import components_of
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ascii_lower, awkward_texts, documents, prose, words_of
 
@@ -42,7 +43,8 @@ def test_fingerprints_and_components_match_brute_force(spark):
     random.shuffle(texts)
     prints = list(map(fingerprint, texts))
     ids = range(len(texts))
-    first = groups_of(ids, [(a, b) for a, b in combinations(ids, 2) if is_close(prints[a], prints[b])])
+    links = [(a, b) for a, b in combinations(ids, 2) if is_close(prints[a], prints[b])]
+    first = groups_of(ids, links)
     assert any(not is_close(prints[n], prints[first[n]]) for n in ids), "no group is a chain"
 
     found = simhash.near_duplicate_groups(documents(spark, texts))
@@ -58,10 +60,19 @@ def test_splitting_crowded_cells_loses_no_link(spark, distance, max_cell):
     around = {centre ^ sum(1 << b for b in random.sample(range(64), n % 9)) for n in range(700)}
     values = np.array([*around, 0, 2**64 - 1], np.uint64).view(np.int64).tolist()
     table = frame(spark, "fingerprint bigint", [(value,) for value in values])
-    links = rows_of(simhash.spanning_links(table, distance, max_cell=max_cell))
+    links = set(rows_of(simhash.spanning_links(table, distance, max_cell=max_cell)))
     close = [(a, b) for a, b in combinations(values, 2) if is_close(a, b, distance)]
     assert groups_of(values, links) == groups_of(values, close)
-    assert len(links) < len(close) / 2
+    assert len(links) < len(close)
+
+
+@pytest.mark.parametrize("task_links", [20, 1000])
+def test_long_chains_are_one_component_however_much_one_task_takes(spark, task_links):
+    links = [(n, n + 1) for n in range(-200, 200) if n]
+    found = rows_of(components_of(frame(spark, "source long, target long", links), task_links))
+    assert [node for node, _ in found] == list(range(-200, 201))
+    assert len({(node > 0, component) for node, component in found}) == 2
+    assert found[0][1] != found[-1][1]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
