@@ -46,13 +46,13 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def slices[Batch: (pa.Array, pa.RecordBatch)](batch: Batch) -> Iterator[Batch]:
-    """Halve a batch until each part is one row or has at most ``BATCH_BYTES``."""
-    if batch.nbytes <= BATCH_BYTES or len(batch) == 1:
+def slices[Batch](batch: Batch, max_bytes: int = BATCH_BYTES) -> Iterator[Batch]:
+    """Halve an array or record batch until each part is one row or small enough."""
+    if batch.nbytes <= max_bytes or len(batch) == 1:
         yield batch
     else:
-        yield from slices(batch.slice(0, len(batch) // 2))
-        yield from slices(batch.slice(len(batch) // 2))
+        yield from slices(batch.slice(0, len(batch) // 2), max_bytes)
+        yield from slices(batch.slice(len(batch) // 2), max_bytes)
 
 
 class PerWorker[Value]:

@@ -12,12 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from intentscope.llm.batches import as_bytes, nest, offsets_of
 
 ID_TYPE = np.dtype("<i4")
-# What a dictionary entry and its two byte strings take besides their content.
-_ENTRY_BYTES = 130
 
 
 def read_tokenizer(path: str) -> str:
@@ -49,13 +48,12 @@ class PiecewiseEncoder:
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
         encode_pieces: Callable[[list[bytes]], list[bytes]],
-        memory_bytes: int = 160 << 20,
+        memory_bytes: int = 64 << 20,
     ) -> None:
         self._may_cut = may_cut
         self._encode_pieces = encode_pieces
         self._memory_bytes = memory_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._used = 0
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         contents = as_bytes(texts)
@@ -66,20 +64,22 @@ class PiecewiseEncoder:
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
         coded = pieces.dictionary_encode()
-        encoded = pa.array(self._look_up(as_bytes(coded.dictionary)), pa.large_binary())
-        _, piece_offsets, ids = encoded.take(coded.indices).buffers()
+        _, piece_offsets, ids = self._look_up(coded.dictionary).take(coded.indices).buffers()
         offsets = np.frombuffer(piece_offsets, np.int64)[np.searchsorted(starts, text_starts)]
         offsets //= ID_TYPE.itemsize
         return nest(np.frombuffer(ids, ID_TYPE, offsets[-1]), offsets)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._used > self._memory_bytes:
-            self._known, self._used = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        new = [pieces[at] for at in missing]
-        encoded = self._encode_pieces(new)
-        for at, piece, ids in zip(missing, new, encoded):
-            found[at] = self._known[piece] = ids
-        self._used += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return found
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        if self._known.nbytes + self._known_ids.nbytes > self._memory_bytes:
+            # The pieces that came first are likely the frequent ones.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        wanted = pc.index_in(self._known, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        encoded = pa.array(self._encode_pieces(as_bytes(new)), pa.large_binary())
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, encoded])
+        return self._known_ids.take(places)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from intentscope.llm import pfor
-from intentscope.llm.batches import PerWorker, arrow_schema, nest, offsets_of, slices, unnest
+from intentscope.llm.batches import PerWorker, arrow_schema, offsets_of, slices, unnest
 from intentscope.llm.frames import store
 from intentscope.llm.pieces import ID_TYPE, PiecewiseEncoder, read_tokenizer, starts_word
 from intentscope.llm.text import document_key, text_of
@@ -40,6 +40,8 @@ _FOOTER = "<qq8s"
 _OFFSET = np.dtype("<i8")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("unnamed", "?")])
 _FILE_COLUMNS = "file string, n_documents bigint, n_tokens bigint"
+# The more text is encoded at once, the less often the memory of known words is searched.
+_ENCODE_BYTES = 16 << 20
 _READ_TOKENS = 1 << 20
 
 
@@ -64,7 +66,7 @@ def write_token_files(
     encoder = PerWorker(spark, partial(LibraryEncoder, read_tokenizer(tokenizer_file)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part in chain.from_iterable(map(slices, batches)):
+        for part in chain.from_iterable(slices(batch, _ENCODE_BYTES) for batch in batches):
             ids, offsets = unnest(encoder.get().encode(part["text"]))
             documents = np.empty(len(part), _DOCUMENT)
             documents["doc_id"] = part["doc_id"].fill_null(0)
@@ -80,7 +82,8 @@ def write_token_files(
                 sizes = _fill_file(file, chain([first], parts), percentile, file_bytes)["n_tokens"]
             yield pa.record_batch([[name], [len(sizes)], [sizes.sum()]], schema)
 
-    keyed = docs.select(document_key().alias("key"), text_of().alias("text")).select("key.*", "text")
+    keyed = docs.select(document_key().alias("key"), text_of().alias("text"))
+    keyed = keyed.select("key.doc_id", "key.text_hash", "text")
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     written = store(ordered.select("doc_id", "text").mapInArrow(write, _FILE_COLUMNS))

@@ -60,7 +60,9 @@ def test_files_hold_all_rows_in_the_order_of_their_ids(spark, folder):
         (2**63 - 1, ""),
         (None, "no id"),
     ]
-    docs = frame(spark, "doc_id bigint, text string, key int", [(*r, 0) for r in ordered[::-1]])
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    docs = frame(session, "doc_id bigint, text string, key int", [(*r, 0) for r in ordered[::-1]])
     manifest = write_token_files(docs, f"{folder}/a b%20", BYTE_TOKENIZER, 2, file_bytes=1)
     assert manifest.count() > 1
 
@@ -78,7 +80,7 @@ def test_any_range_can_be_read_through_the_index(spark, folder):
     write_token_files(documents(spark, [text]), folder, BYTE_TOKENIZER, 2)
     ids = [*library_tokenizer(BYTE_TOKENIZER).encode(text).ids, 2]
     (path,) = Path(folder).glob("*.pfor")
-    assert path.stat().st_size < 2 * len(ids)
+    assert path.stat().st_size < 0.55 * np.array(ids, "<u4").nbytes
     file = TokenFile(pa.BufferReader(path.read_bytes()))
     for start, end in [(0, 0), (0, 1), (127, 129), (128, 256), (1000, len(ids))]:
         assert file.read(start, end).tolist() == ids[start:end]
