@@ -62,7 +62,8 @@ LINE_DEDUP_SQL = rf"""
 WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM texts),
 stripped AS (
-    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines),
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
+    FROM lines),
 judged AS (
     SELECT *, length(bare) >= 10
         AND doc_id > min(doc_id) OVER (PARTITION BY {_ASCII_LOWER_SQL.format("bare")}) AS dropped
@@ -125,10 +126,10 @@ def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_table(spark, folder, "pages"), path, datetime.now(UTC))
     return warc.assemble_captures(warc.read_records(spark, path, payloads=False)).selectExpr(
         "bigint(get(metadata, 0).fields['page-id']) AS page_id",
-        "coalesce(response.payload_bytes, original.response.payload_bytes) AS payload_bytes",
+        "coalesce(response.payload_bytes, original.payload_bytes) AS payload_bytes",
         "substring_index(response.payload_digest, ':', -1) AS payload_digest",
         "response.record_type",
-        "bigint(get(original.metadata, 0).fields['page-id']) AS refers_to",
+        "bigint(get(original.fields, 0)['page-id']) AS refers_to",
     )
 
 
@@ -162,7 +163,7 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION ALL SELECT true, item_id, text FROM benchmark)),
-sizes AS (SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE is_item AND len(words) > 0),
+sizes AS (SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE is_item AND size > 0),
 windows AS (
     SELECT is_item, id, size, unnest(range(1, len(words) - size + 2)) AS n,
         unnest([array_to_string(words[i : i + size - 1], ' ')

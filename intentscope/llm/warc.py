@@ -33,6 +33,8 @@ RECORD_COLUMNS = """
 # The standard's name for a revisit of a payload with the same digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_IS_RESPONSE = "record_type IN ('response', 'revisit', 'resource')"
+_IS_COMPANION = "record_type IN ('request', 'metadata')"
 _FILE_COLUMNS = "file string, n_captures bigint, size bigint"
 _URL = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#]*@)?(?P<host>[^/?#]*))?(?P<target>[^#]*)")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -79,7 +81,7 @@ def write_archives(
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row of ``RECORD_COLUMNS`` per record of the ``.warc`` and ``.warc.gz`` files below a path.
+    """The ``RECORD_COLUMNS`` of each record in the ``.warc`` and ``.warc.gz`` files below a path.
 
     ``fields`` holds a record's HTTP headers or metadata under lower-case names. A payload is the
     HTTP body as stored, and its digest is SHA-256; a revisit has only the digest that it states.
@@ -116,66 +118,62 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     The nested values are whole records. ``response`` is the response, revisit or resource record.
     A request or metadata record belongs to it if either names the other, or if it names a record
-    that belongs so. One that belongs nowhere is a capture of its own, without a response. For a
-    revisit, ``original`` has the ``response`` and ``metadata`` of the capture that it refers to,
-    without the payload; it is null if that capture is not among the records.
+    that belongs so. Records whose response is missing still make a capture, without one. For a
+    revisit, ``original`` has the ``target_uri``, ``date``, ``payload_bytes`` and metadata
+    ``fields`` of the capture that it refers to; it is null if that is not among the records.
 
     Records with the same id are copies and count once. One without an id goes by its place in its
     file. Records of other types, and other columns, are ignored.
     """
     columns = arrow_schema(RECORD_COLUMNS).names
-    identified = records.select(columns).withColumn(
+    identified = records.where(f"{_IS_RESPONSE} OR {_IS_COMPANION}").select(columns).withColumn(
         "record_id", F.coalesce("record_id", F.concat_ws("#", "file", "ordinal"))
     )
     first_copy = F.row_number().over(Window.partitionBy("record_id").orderBy("file", "ordinal"))
     records = store(identified.withColumn("copy", first_copy).where("copy = 1").drop("copy"))
-    whole = F.struct(*columns)
-    responses = records.where("record_type IN ('response', 'revisit', 'resource')")
-    companions = records.where("record_type IN ('request', 'metadata')")
 
-    def of_type(kind: str) -> Column:
-        # Maps cannot be compared, so the order of the records is spelled out.
-        def by_id(a: Column, b: Column) -> Column:
-            return F.when(a["record_id"] < b["record_id"], -1).otherwise(1)
-
-        return F.array_sort(F.collect_list(F.when(F.col("record_type") == kind, whole)), by_id)
-
-    attached = (
-        companions.join(_memberships(responses, companions), "record_id", "left")
-        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-        .agg(of_type("request").alias("requests"), of_type("metadata").alias("metadata"))
+    named = f"if({_IS_COMPANION} AND size(concurrent_to) > 0, concurrent_to, array(record_id))"
+    by_id = "(a, b) -> int(a.record_id > b.record_id) - int(a.record_id < b.record_id)"
+    members = (
+        records.withColumn("named", F.explode(F.expr(named)))
+        .join(store(_detours(records)), "named", "left")
+        .groupBy(F.coalesce("capture_id", "named").alias("capture_id"))
+        .agg(F.expr(f"array_sort(collect_list(struct({', '.join(columns)})), {by_id}) AS members"))
     )
-    captures = store(
-        responses.select(F.col("record_id").alias("capture_id"), whole.alias("response"))
-        .join(attached, "capture_id", "full")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+    once_each = "filter(members, (one, n) -> NOT one.record_id <=> get(members, n - 1).record_id)"
+    captures = members.withColumn("members", F.expr(once_each)).selectExpr(
+        "capture_id",
+        f"get(filter(members, member -> member.{_IS_RESPONSE}), 0) AS response",
+        "filter(members, member -> member.record_type = 'request') AS requests",
+        "filter(members, member -> member.record_type = 'metadata') AS metadata",
     )
-    return _with_originals(captures)
-
-
-def _memberships(responses: DataFrame, companions: DataFrame) -> DataFrame:
-    """The ``capture_id`` of each request or metadata record that has one."""
-
-    def links(records: DataFrame, own: str, named: str) -> DataFrame:
-        return records.select(F.col("record_id").alias(own), F.explode("concurrent_to").alias(named))
-
-    outward = links(companions, "record_id", "named")
-    captures = responses.selectExpr("record_id AS named", "record_id AS capture_id")
-    direct = outward.join(captures, "named").drop("named")
-    direct = direct.unionByName(links(responses, "capture_id", "record_id"))
-    indirect = outward.join(direct.withColumnRenamed("record_id", "named"), "named").drop("named")
-    return direct.unionByName(indirect).distinct()
+    return _with_originals(store(captures))
+
+
+def _detours(records: DataFrame) -> DataFrame:
+    """The ``capture_id`` of each request or metadata record that is ``named`` by another record."""
+    responses, companions = records.where(_IS_RESPONSE), records.where(_IS_COMPANION)
+    claims = responses.selectExpr("explode(concurrent_to) AS named", "record_id AS capture_id")
+    claimed = claims.join(companions.selectExpr("record_id AS named"), "named", "left_semi")
+    passed_on = (
+        companions.selectExpr("record_id AS named", "explode(concurrent_to) AS capture_id")
+        .join(companions.selectExpr("explode(concurrent_to) AS named"), "named", "left_semi")
+        .join(responses.selectExpr("record_id AS capture_id"), "capture_id", "left_semi")
+    )
+    return claimed.unionByName(passed_on)
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:
     """A third of all captures may revisit one page, so the join is salted."""
-    original = F.struct(F.col("response").dropFields("payload").alias("response"), "metadata")
-    originals = captures.select(F.col("capture_id").alias("referred"), original.alias("original"))
+    originals = captures.selectExpr("capture_id", "response.*", "metadata").selectExpr(
+        "capture_id AS referred",
+        "struct(target_uri, date, payload_bytes, metadata.fields AS fields) AS original",
+    )
     referring = captures.withColumn("referred", F.col("response.refers_to"))
+    revisits, others = (referring.where(f"referred IS {state}") for state in ("NOT NULL", "NULL"))
     salt = F.pmod(F.hash("capture_id"), F.lit(256))
-    revisits = salted_join(referring.where("referred IS NOT NULL"), originals, "referred", salt, "left")
-    others = referring.where("referred IS NULL")
-    return others.unionByName(revisits, allowMissingColumns=True).drop("referred")
+    resolved = salted_join(revisits, originals, "referred", salt, "left")
+    return others.unionByName(resolved, allowMissingColumns=True).drop("referred")
 
 
 def _plan_captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -238,7 +236,8 @@ def _capture_records(capture: dict, date: str) -> Iterator[tuple[dict, bytes]]:
         return own | common | {"WARC-Concurrent-To": response_id, "Content-Type": content_type}
 
     address = _URL.match(url)
-    request = f"GET /{address['target'].removeprefix('/')} HTTP/1.1\r\nHost: {address['host']}\r\n\r\n"
+    target, host = address["target"].removeprefix("/"), address["host"] or ""
+    request = f"GET /{target} HTTP/1.1\r\nHost: {host}\r\n\r\n"
     yield companion("request", "application/http; msgtype=request"), request.encode()
 
     header = {
@@ -257,7 +256,8 @@ def _capture_records(capture: dict, date: str) -> Iterator[tuple[dict, bytes]]:
             "WARC-Refers-To-Date": date,
         }
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": capture["size"]}
-    yield header, f"HTTP/1.1 200 OK\r\n{format_fields(http)}\r\n".encode() + (capture["payload"] or b"")
+    head = f"HTTP/1.1 200 OK\r\n{format_fields(http)}\r\n"
+    yield header, head.encode() + (capture["payload"] or b"")
 
     metadata = format_fields({"page-id": capture["page_id"]})
     yield companion("metadata", "application/warc-fields"), metadata.encode()

@@ -21,8 +21,8 @@ IMITATION = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x00"
 def record(kind, name, *named, block=b"", more=""):
     links = "".join(f"WARC-Concurrent-To: <{other}>\r\n" for other in named)
     own = f"warc-record-id: <{name}>\r\n" if name else ""
-    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{own}{links}{more}Content-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{own}{links}{more}Content-Length: {len(block)}"
+    return b"\r\n\r\n".join([head.encode(), block, b""])
 
 
 def test_pages_come_back_as_captures(spark, folder):
@@ -35,14 +35,15 @@ def test_pages_come_back_as_captures(spark, folder):
         (8, "http://c.example/字", IMITATION * 200_000),
     ]
     path = f"{folder}/a b%20"
-    written = write_archives(frame(spark, PAGES, [(*page, 0, 0) for page in pages]), path, START, file_bytes=1)
+    table = frame(spark, PAGES, [(*page, 0, 0) for page in pages])
+    written = write_archives(table, path, START, file_bytes=1)
     assert rows_of(written, "n_captures") == [(1,)] * len(pages)
 
     captures = assemble_captures(read_records(spark, path)).selectExpr(
         "int(metadata[0].fields['page-id']) AS page_id",
         "response.record_type",
         "string(response.payload) AS html",
-        "original.metadata[0].fields['page-id'] AS original",
+        "original.fields[0]['page-id'] AS original",
         "response.target_uri",
         "response.payload_digest",
         "requests[0].http_line",
@@ -107,7 +108,7 @@ def test_records_find_each_other_across_files_and_in_both_directions(spark, tmp_
         "original IS NULL",
     )
     assert rows_of(captures) == [
-        ("<q4>", None, None, ["<q4>"], [], True),
+        ("<lost>", None, None, ["<q4>"], [], True),
         ("<r1>", "body", "1, 2", ["<q1>"], [], True),
         ("<r2>", "", None, ["<q2>"], ["<m2a>", "<m2b>"], True),
         ("<r3>", None, None, [], [], True),
