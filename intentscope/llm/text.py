@@ -29,12 +29,15 @@ def ascii_lower(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart and orders them. Unlike ``doc_id`` it is never null."""
+    """What tells documents apart and orders them. Unlike ``doc_id`` it is never null.
+
+    Its type is the one it has once stored. A join would cast it otherwise, and cost a shuffle more.
+    """
     return F.struct(
         F.isnull("doc_id").alias("unnamed"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64(text_of()).alias("text_hash"),
-    )
+    ).cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:

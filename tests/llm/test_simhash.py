@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from intentscope.llm import simhash
 from intentscope.llm.components import components_of
 from tests.builders import frame, rows_of
-from tests.llm.corpora import ascii_lower, awkward_texts, documents, prose, words_of
+from tests.llm.corpora import ascii_lower, awkward_texts, documents, physical_plan, prose, words_of
 
 
 def fingerprint(text):
@@ -91,4 +91,5 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = frame(spark, schema, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert "Exchange" not in physical_plan(kept).partition("Join")[0], "texts are shuffled twice"
     assert rows_of(kept, "fingerprint") == [("alone",), ("null",), ("same id",), ("tie a",)]
