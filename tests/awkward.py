@@ -75,7 +75,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "response_lines": lines,
         "predictions": predictions,
         "cost_rows": [_cost_row(random, row) for row in predictions if random.random() < 0.9],
-        "result_files": [_file(*folder, "result", _result_text(random)) for folder in folders[1:]],
+        "result_files": [
+            _file(run, model, "result", _result_text(random, model)) for run, model in folders[1:]
+        ],
         "cost_files": [_file(*folder, "cost", _cost_text(random)) for folder in folders[:-2]],
     }
 
@@ -231,10 +233,11 @@ def _file(run: str, model: str, name: str, content: str) -> dict:
     }
 
 
-def _result_text(random: Random) -> str:
+def _result_text(random: Random, model: str) -> str:
     lines = ["model,text,predict_intent,groundtruth_intent"]
-    for _ in range(random.choice([0, 1, 12, 25, 25])):
-        fields = ["whoever", random.choice(TEXTS), random.choice(LABELS), random.choice(LABELS)]
+    for number in range(random.choice([0, 1, 12, 25, 25])):
+        named = model if number % 3 else "whoever"
+        fields = [named, random.choice(TEXTS), random.choice(LABELS), random.choice(LABELS)]
         lines.append(",".join(field or "" for field in fields))
     return random.choice(["\n", "\r\n", "\n\n"]).join(lines)
 
