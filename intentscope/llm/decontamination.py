@@ -13,7 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.llm.frames import store, with_fields, with_lookup
@@ -80,7 +80,7 @@ def with_matches(
     (size,) = phrases.selectExpr(f"coalesce(sum({weight}), 0)").first()
     send = F.broadcast if size <= broadcast_bytes else store
     probes = store(_probes(index, phrases, rare_terms, send))
-    starts = _possible_starts(index, probes, slop, send)
+    starts = _possible_starts(index, probes, rare_terms, slop, send)
     candidates = (
         starts.join(send(phrases), "phrase")
         .groupBy("document")
@@ -145,43 +145,47 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _probes(index: DataFrame, phrases: DataFrame, rare_terms: int, send: _Send) -> DataFrame:
-    """The ``needed`` rarest terms of each phrase, with their ``offset`` in it and their ``rank``.
+    """The rarest ``terms`` of each phrase, rarest first, and their ``offsets`` in it.
 
     A phrase with a term that the corpus lacks cannot occur, and gets none.
     """
-    terms = phrases.select("phrase", F.size("words").alias("size"), F.posexplode("words"))
-    terms = terms.selectExpr("phrase", "size", "pos AS offset", "xxhash64(col) AS term")
+    terms = phrases.select("phrase", F.posexplode("words"))
+    terms = terms.selectExpr("phrase", "pos AS offset", "xxhash64(col) AS term")
     wanted = send(terms.select("term").distinct())
     frequencies = index.groupBy("term").count().join(wanted, "term", "left_semi")
-    by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     return (
         terms.join(send(frequencies), "term", "left")
-        .withColumn("rank", F.row_number().over(by_rarity))
-        .withColumn("rarest", F.first("count").over(by_rarity))
-        .where(f"rank <= {rare_terms} AND rarest IS NOT NULL")
-        .selectExpr("term", "phrase", "offset", "rank", f"least(size, {rare_terms}) AS needed")
+        .groupBy("phrase")
+        .agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS rare"))
+        .where("rare[0].count IS NOT NULL")
+        .withColumn("rare", F.slice("rare", 1, rare_terms))
+        .selectExpr("phrase", "rare.term AS terms", "rare.offset AS offsets")
     )
 
 
-def _possible_starts(index: DataFrame, probes: DataFrame, slop: int, send: _Send) -> DataFrame:
-    """Intersect the shifted lists. Gaps before a term move it up to ``slop`` words on.
+def _possible_starts(
+    index: DataFrame, probes: DataFrame, rare_terms: int, slop: int, send: _Send
+) -> DataFrame:
+    """Intersect the list of each phrase's rarest term with those of its next rarest, in turn.
 
-    Many windows share a term, so its postings are shuffled before they are paired with those.
+    A posting less its term's offset is where the phrase would start without gaps. Gaps move another
+    term up to ``slop`` words further away, and the start as far back.
     """
-    votes = (
-        index.join(send(probes.select("term").distinct()), "term", "left_semi")
-        .repartition("document")
-        .join(send(probes), "term")
-        .withColumn("gaps", F.explode(F.lit(list(range(slop + 1)))))
-        .withColumn("start", F.expr("position - offset - gaps"))
-        .where("start >= 0 AND (offset > 0 OR gaps = 0)")
-    )
-    return (
-        votes.groupBy("document", "phrase", "start", "needed")
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, rank))) AS found"))
-        .where("found >= needed")
-        .select("document", "phrase", "start")
-    )
+    wanted = probes.select(F.explode("terms").alias("term")).distinct()
+    postings = store(index.join(send(wanted), "term", "left_semi"))
+    gaps = F.explode(F.lit(list(range(slop + 1))))
+    rarest = send(probes.withColumn("term", F.col("terms")[0]))
+    found = postings.join(rarest, "term").withColumn("start", F.expr("position - offsets[0]"))
+    for rank in range(1, rare_terms):
+        term, offset = (f"{name}[{rank} % size(terms)]" for name in ("terms", "offsets"))
+        position = f"start + {offset} + if({offset} < offsets[0], -gaps, gaps)"
+        found = (
+            found.withColumn("gaps", gaps)
+            .withColumns({"term": F.expr(term), "position": F.expr(position)})
+            .join(postings.hint("shuffle_hash"), ["term", "document", "position"], "left_semi")
+        )
+    starts = found.withColumn("gaps", gaps).withColumn("start", F.expr("start - gaps"))
+    return starts.where("start >= 0").select("document", "phrase", "start").distinct()
 
 
 def _match(words: Column, candidate: Column, slop: int) -> Column:
