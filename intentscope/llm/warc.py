@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intentscope.llm.batches import BATCH_BYTES, arrow_schema, slices
-from intentscope.llm.frames import Groups, store, with_lookup
+from intentscope.llm.frames import Groups, store
 from intentscope.llm.text import text_of
 from intentscope.llm.warc_records import Fields, format_fields, gzip_record, parse_fields, read_file
 from intentscope.operators.frames import salted_join
@@ -183,14 +183,15 @@ def _plan_captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.col("page_id").cast("bigint").alias("page_id"),
         F.coalesce(F.nullif(text_of("url"), F.lit("")), F.lit("about:blank")).alias("url"),
         F.sha2(text_of("html"), 256).alias("digest"),
-    )
+    ).cast("struct<unnamed: boolean, page_id: bigint, url: string, digest: string>")
     keyed = pages.select(page.alias("page"), text_of("html").cast("binary").alias("payload"))
     large = keyed.where(F.length("payload") >= min_revisit_bytes).select("page.digest", "page")
     equal = Groups(store(large), "digest", ["page"], having=F.count("*") > 1, first=F.min("page"))
     firsts = store(equal.join().select("page", "first").distinct())
-    marked, first = with_lookup(keyed, F.col("page"), firsts)
+    # Join and window share a key that needs no cast, so the payloads are shuffled once.
+    marked = keyed.join(firsts.hint("shuffle_hash"), "page", "left")
     copy = F.row_number().over(Window.partitionBy("page").orderBy("page"))
-    is_revisit = F.isnotnull(first) & ((F.col("page") != F.col(first)) | (F.col("copy") > 1))
+    is_revisit = F.expr("first IS NOT NULL AND (page != first OR copy > 1)")
 
     def name_of(page: str, copy: Column) -> Column:
         return F.md5(F.concat(F.to_json(page), copy.cast("string")))
@@ -202,8 +203,8 @@ def _plan_captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         name_of("page", F.col("copy")).alias("name"),
         F.length("payload").alias("size"),
         F.when(~is_revisit, F.col("payload")).alias("payload"),
-        F.when(is_revisit, name_of(first, F.lit(1))).alias("original_name"),
-        F.when(is_revisit, F.col(first)["url"]).alias("original_url"),
+        F.when(is_revisit, name_of("first", F.lit(1))).alias("original_name"),
+        F.when(is_revisit, F.col("first.url")).alias("original_url"),
     )
 
 

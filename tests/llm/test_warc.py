@@ -10,8 +10,10 @@ from pathlib import Path
 
 import pytest
 
-from intentscope.llm.warc import assemble_captures, read_records, write_archives
+from intentscope.llm.corpus import read_table
+from intentscope.llm.warc import _plan_captures, assemble_captures, read_records, write_archives
 from tests.builders import START, frame, rows_of
+from tests.llm.corpora import physical_plan
 
 PAGES = "page_id bigint, url string, html string, page int, payload int"
 BIG = "é" * 50
@@ -63,6 +65,11 @@ def test_pages_come_back_as_captures(spark, folder):
     assert found[3][5:] == (digest, "GET /x?y HTTP/1.1", "a.example:81")
 
 
+def test_payloads_are_shuffled_once(spark, sample_tables):
+    plan = physical_plan(_plan_captures(read_table(spark, sample_tables, "pages"), 100))
+    assert plan.count("Exchange") == 2, "one for the pages and one for their verdicts"
+
+
 def test_each_record_is_a_gzip_member_with_the_required_fields(spark, folder):
     write_archives(frame(spark, PAGES, [(1, "http://a.example/", "<p>", 0, 0)]), folder, START)
     (path,) = Path(folder).iterdir()
