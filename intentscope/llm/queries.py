@@ -163,15 +163,20 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION ALL SELECT true, item_id, text FROM benchmark)),
-sizes AS (SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE is_item AND size > 0),
+places AS (
+    SELECT is_item, id, len(words) AS total, unnest(words) AS word,
+        generate_subscripts(words, 1) AS n
+    FROM texts),
 windows AS (
-    SELECT is_item, id, size, unnest(range(1, len(words) - size + 2)) AS n,
-        unnest([array_to_string(words[i : i + size - 1], ' ')
-            FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 13)),
+    SELECT *, string_agg(word || ' ', '') OVER (
+        PARTITION BY is_item, id ORDER BY n ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS phrase
+    FROM places),
 hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.n, doc.n + doc.size)) AS place
-    FROM windows doc JOIN windows item USING (phrase) WHERE item.is_item AND NOT doc.is_item)
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+        unnest(range(doc.n, doc.n + least(item.total, 13))) AS place
+    FROM windows doc JOIN windows item USING (word)
+    WHERE item.is_item AND item.n <= greatest(item.total - 12, 1)
+        AND NOT doc.is_item AND starts_with(doc.phrase, item.phrase))
 SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
     count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
