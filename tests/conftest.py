@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from intentscope.session import get_session
 
 # Jobs this small are over before the optimizing compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
