@@ -26,7 +26,7 @@ from intentscope.llm.batches import (
     unnest,
     with_batched,
 )
-from intentscope.llm.frames import fetch_texts
+from intentscope.llm.frames import fetch_texts, store
 from intentscope.llm.text import text_of, using, words_of
 from intentscope.operators.frames import top_rows
 from intentscope.session import task_count
@@ -143,7 +143,12 @@ def _examples(labelled: DataFrame, per_language: int, sample_size: int) -> pa.Ta
     """The features of the sampled texts and of excerpts from them, in a fixed order."""
     usable = labelled.where(F.isnotnull("lang") & text_of().rlike(_LETTER))
     texts = usable.select(F.col("lang").cast("string"), F.xxhash64(text_of()).alias("text_hash"))
-    ranked = top_rows(texts.distinct(), ["lang"], ["text_hash"], per_language)
+    texts = store(texts.distinct())
+    # Hashes are even, so a language's count tells which few can be among its lowest.
+    likely = texts.join(store(texts.groupBy("lang").count()), "lang").where(
+        f"(text_hash / pow(2, 64) + 0.5) * count < {2 * per_language + 50}"
+    )
+    ranked = top_rows(likely.drop("count"), ["lang"], ["text_hash"], per_language)
     sample = fetch_texts(usable, ranked, ["place", "lang"], sample_size)
 
     def variants(words: Column) -> Column:
