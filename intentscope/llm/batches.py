@@ -35,6 +35,8 @@ def with_batched(
         for batch in batches:
             for part in slices(batch):
                 yield pa.record_batch(list(compute(*part.flatten())), fields).to_struct_array()
+        # The worker may now idle beside a stage that needs the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     packed = F.struct(*(column.alias(f"input{n}") for n, column in enumerate(inputs)))
     # Spark cannot pull a Python function out of an expression that has nested lambdas.
