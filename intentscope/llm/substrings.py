@@ -19,17 +19,18 @@ from __future__ import annotations
 
 from functools import partial
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from intentscope.llm.batches import as_bytes, scramble, with_batched
+from intentscope.llm.batches import as_bytes, scramble, split_at, unnest, with_batched
 from intentscope.llm.frames import Groups, store, with_lookup
-from intentscope.llm.text import SPACES, document_key, span, stretch, text_of, using, words_of
+from intentscope.llm.text import SPACES, document_key, span, text_of
 
 WINDOW_WORDS = 20
 
@@ -86,31 +87,19 @@ def _suspect_passages(keyed: DataFrame, originals: DataFrame, window: int) -> Da
 
     Documents go by a short hash here, whose collisions would only let more text through.
     """
-    slack = window - _anchor_words(window)
     sourced = originals.withColumn("source", F.xxhash64("document"))
     pairs = F.inline(F.arrays_zip("anchors", "positions")).alias("anchor", "place")
     anchors = sourced.select("source", pairs)
     shared = Groups(anchors, "anchor", ["source"], having=F.count("*") > 1).join("left_semi")
     places = shared.groupBy("source").agg(F.sort_array(F.collect_set("place")).alias("places"))
     suspects, name = with_lookup(keyed, F.xxhash64("document"), store(places), "inner")
-
-    def at_edge(side: int) -> Column:
-        """The anchors whose windows do not adjoin those of their neighbour on this side."""
-
-        def is_far(place: Column, n: Column) -> Column:
-            return F.coalesce(F.abs(F.get(name, n + side) - place) > slack + 1, F.lit(True))
-
-        return F.filter(name, is_far)
-
-    def passages(words: Column) -> Column:
-        def passage(first: Column, last: Column) -> Column:
-            start = F.greatest(first - slack, F.lit(0))
-            text = F.array_join(stretch(words, start, last + window - start), " ")
-            return F.struct(start.alias("start"), text.alias("text"))
-
-        return F.zip_with(at_edge(-1), at_edge(1), passage)
-
-    found = suspects.select("document", F.inline(using(words_of(F.col("text")), passages)))
+    cut = with_batched(
+        suspects,
+        partial(_passages, window=window),
+        [F.col("text"), F.col(name)],
+        "passages array<struct<start: int, text: string>>",
+    )
+    found = cut.select("document", F.inline("passages"))
     return found.withColumn("walk", F.monotonically_increasing_id())
 
 
@@ -128,23 +117,13 @@ def _compact(passages: DataFrame, window: int) -> DataFrame:
     junctions = Groups(visits, "node", ["walk"], having=F.min("edges") != F.max("edges"))
     crossed = junctions.join("left_semi").groupBy("walk").agg(F.collect_list("step"))
     walks, steps = with_lookup(passages, F.col("walk"), crossed)
-
-    def paths(words: Column) -> Column:
-        def path(head: Column, tail: Column) -> Column:
-            size, start = tail - head + window - 1, F.col("start") + head
-            digest = F.sha2(F.array_join(stretch(words, head, size), " "), 256)
-            return F.struct(
-                F.unhex(digest).alias("path"), start.alias("start"), (start + size).alias("end")
-            )
-
-        def between(cuts: Column) -> Column:
-            tails = F.slice(cuts, 2, F.size(cuts))
-            return F.transform(tails, lambda tail, n: path(cuts[n], tail))
-
-        ends = F.array(F.lit(0), F.greatest(F.size(words) - window + 1, F.lit(0)))
-        return using(F.sort_array(F.array_union(ends, F.coalesce(steps, ends))), between)
-
-    return walks.select("document", F.inline(using(F.split("text", " "), paths)))
+    cut = with_batched(
+        walks,
+        partial(_paths, window=window),
+        [F.col("text"), F.col("start"), F.col(steps)],
+        "paths array<struct<path: binary, start: int, end: int>>",
+    )
+    return cut.select("document", F.inline("paths"))
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -177,6 +156,17 @@ def _anchors(texts: pa.Array, window: int) -> list[tuple]:
     return list(zip(*rows))
 
 
+def _passages(texts: pa.Array, shared: pa.Array, window: int) -> list[list]:
+    """Per text, the stretches that the windows around its shared anchors cover."""
+    slack, rows = window - _anchor_words(window), []
+    for words, places in zip(map(bytes.split, as_bytes(texts)), _arrays(shared)):
+        gaps = np.flatnonzero(np.diff(places) > slack + 1)
+        starts = np.maximum(np.append(places[0], places[gaps + 1]) - slack, 0).tolist()
+        ends = (np.append(places[gaps], places[-1]) + window).tolist()
+        rows.append([(start, b" ".join(words[start:end])) for start, end in zip(starts, ends)])
+    return [rows]
+
+
 def _visits(texts: pa.Array, node_words: int) -> list[list[np.ndarray]]:
     """Per step of each walk, its node and a hash of the edges by which it enters and leaves.
 
@@ -193,18 +183,34 @@ def _visits(texts: pa.Array, node_words: int) -> list[list[np.ndarray]]:
     return [nodes, edges]
 
 
-def _remove_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list[tuple]:
-    is_word = np.ones(256, bool)
-    is_word[list(SPACES.encode())] = False
+def _paths(texts: pa.Array, starts: pa.Array, junctions: pa.Array, window: int) -> list[list]:
+    """Per walk, the digest and the source coordinates of each part between two junctions."""
     rows = []
-    for text, own_starts, own_ends in zip(as_bytes(texts), starts, ends):
-        in_word = is_word[np.frombuffer(b" " + text, np.uint8)]
+    for text, start, steps in zip(as_bytes(texts), starts.to_pylist(), _arrays(junctions)):
+        words = text.split()
+        cuts = sorted({0, *steps.tolist(), max(len(words) - window + 1, 0)})
+        parts = ((head, tail + window - 1) for head, tail in pairwise(cuts))
+        rows.append(
+            [(sha256(b" ".join(words[a:b])).digest(), start + a, start + b) for a, b in parts]
+        )
+    return [rows]
+
+
+def _arrays(lists: pa.Array) -> list[np.ndarray]:
+    values, offsets = unnest(lists)
+    return split_at(values.to_numpy(), offsets)
+
+
+def _remove_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list[tuple]:
+    is_word, rows = bytes(chr(byte) not in SPACES for byte in range(256)), []
+    for text, own_starts, own_ends in zip(as_bytes(texts), _arrays(starts), _arrays(ends)):
+        in_word = np.frombuffer((b" " + text).translate(is_word), np.uint8)
         word_starts = np.append(np.flatnonzero(in_word[1:] > in_word[:-1]), len(text))
         size = len(word_starts)
-        if not own_starts.is_valid:
+        if not len(own_starts):
             rows.append((text, size - 1, 0, []))
             continue
-        opened, closed = (np.bincount(at.values, minlength=size) for at in (own_starts, own_ends))
+        opened, closed = (np.bincount(at, minlength=size) for at in (own_starts, own_ends))
         is_removed = np.cumsum(opened - closed) > 0
         bounds = np.flatnonzero(np.diff(is_removed, prepend=False))
         cuts = [0, *word_starts[bounds].tolist(), len(text)]
