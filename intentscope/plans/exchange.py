@@ -16,6 +16,7 @@ from intentscope.operators.requests import is_connected, is_generation
 from intentscope.operators.scores import RUN_AND_MODEL
 from intentscope.session import materialize, side_by_side
 from intentscope.sources import cost_files, result_files
+from intentscope.sources.partitions import Replacement
 from intentscope.sources.results import COST_COLUMNS
 from intentscope.sources.run_table import NINE_PLACES, RunTable
 from intentscope.sources.text_files import list_run_files, read_tree_lines
@@ -90,10 +91,10 @@ class ImportedRuns:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         def table(name: str, **columns: str) -> RunTable:
-            return RunTable(spark, f"{root}/{name}", dict.fromkeys(_PAIR, "string") | columns)
+            return RunTable(spark, root, name, dict.fromkeys(_PAIR, "string") | columns)
 
         texts = dict.fromkeys(result_files.FIELDS[1:], "string")
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.results = table(
             "results", row_no="bigint", **texts, repaired="boolean", **_CALL_COLUMNS
         )
@@ -123,12 +124,13 @@ class ImportedRuns:
         files = materialize(files.fillna(0))
         paired = calls.join(files.where("n_records = n_calls"), _PAIR, "left_semi")
         results = records.where("text IS NOT NULL").join(paired, [*_PAIR, "row_no"], "left")
-        side_by_side(
-            self.spark,
-            lambda: self.results.write(results, replacing=files),
-            lambda: self.quarantine.write(records.where("text IS NULL"), replacing=files),
-            lambda: self.unpaired.write(files.where("n_records != n_calls"), replacing=files),
-        )
+        with Replacement(self.spark, self.root) as change:
+            side_by_side(
+                self.spark,
+                lambda: self.results.stage(change, results, files),
+                lambda: self.quarantine.stage(change, records.where("text IS NULL"), files),
+                lambda: self.unpaired.stage(change, files.where("n_records != n_calls"), files),
+            )
 
 
 def _makes_folders() -> Column:

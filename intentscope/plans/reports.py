@@ -8,6 +8,8 @@ Below the output folder, every table has one folder per run, and a rerun replace
 * ``intent/label_codes`` (Parquet): the run's dictionary of labels
 * ``intent/confusion`` (Parquet): each model's dense confusion matrix
 * ``intent/quarantine`` (Parquet): the malformed lines of result files, with path and line number
+
+The tables of a report take effect together, so a stop leaves no new scores beside old matrices.
 """
 
 from __future__ import annotations
@@ -109,12 +111,13 @@ def intent_report(
     cells = tally.where("broken IS NULL").drop("broken")
     quarantine = tally.where("broken IS NOT NULL").select(*RUN_AND_MODEL, "broken.*")
 
-    report = ReportFolder(f"{output}/intent", _runs(lines) if runs is None else runs)
-    scores, _ = side_by_side(
-        lines.sparkSession,
-        lambda: _write_scores(cells, taxonomy, report),
-        lambda: report.write_details("quarantine", quarantine, _QUARANTINE_PART),
-    )
+    spark, runs = lines.sparkSession, _runs(lines) if runs is None else runs
+    with ReportFolder(spark, f"{output}/intent", runs) as report:
+        scores, _ = side_by_side(
+            spark,
+            lambda: _write_scores(cells, taxonomy, report),
+            lambda: report.write_details("quarantine", quarantine, _QUARANTINE_PART),
+        )
     malformed = quarantine.groupBy(*RUN_AND_MODEL).count()
     return scores.join(malformed, list(RUN_AND_MODEL), "left").selectExpr(
         *RUN_AND_MODEL, "place", "n", "coalesce(count, 0) AS malformed", *SCORES
@@ -142,8 +145,9 @@ class StoreReports:
         return _write_cost_report(self.metrics, self.models, self.output, _runs(self.metrics))
 
     def intent_report(self) -> DataFrame:
-        report = ReportFolder(f"{self.output}/intent", _runs(self.metrics))
-        return _write_scores(self.cells, self.taxonomy, report)
+        spark, runs = self.cells.sparkSession, _runs(self.metrics)
+        with ReportFolder(spark, f"{self.output}/intent", runs) as report:
+            return _write_scores(self.cells, self.taxonomy, report)
 
     def both_reports(self) -> DataFrame:
         costs, scores = side_by_side(self.cells.sparkSession, self.cost_report, self.intent_report)
@@ -163,15 +167,15 @@ def chart_series(cost_lines: DataFrame, result_lines: DataFrame, models: ModelLi
 def _write_cost_report(
     metrics: DataFrame, models: ModelList, output: str, runs: DataFrame
 ) -> DataFrame:
-    report = ReportFolder(f"{output}/cost", runs)
     comparison = materialize(cost_comparison(metrics, models))
     summary = with_significant_digits(comparison, COST_REPORT_DIGITS)
     series = metric_series(comparison, CHARTED_COST_METRICS)
-    side_by_side(
-        report.spark,
-        lambda: report.write_summary("summary", summary, ["model_ord"]),
-        lambda: report.write_summary("series", series, ["metric", "model"]),
-    )
+    with ReportFolder(metrics.sparkSession, f"{output}/cost", runs) as report:
+        side_by_side(
+            report.spark,
+            lambda: report.write_summary("summary", summary, ["model_ord"]),
+            lambda: report.write_summary("series", series, ["metric", "model"]),
+        )
     return summary
 
 

@@ -16,7 +16,7 @@ from intentscope.operators.inference import Responder, run_inference
 from intentscope.operators.outcomes import priced_outcomes
 from intentscope.operators.requests import evaluation_requests, is_connected
 from intentscope.operators.scores import RUN_AND_MODEL
-from intentscope.session import materialize, side_by_side
+from intentscope.session import materialize
 from intentscope.sources.folders import Location
 from intentscope.sources.results import ResultStore
 
@@ -48,11 +48,7 @@ def verify_models(
 
     store = ResultStore(examples.sparkSession, output)
     Editions(store.spark, output, run_label).begin()
-    side_by_side(
-        store.spark,
-        lambda: store.write_predictions(results, replacing=summary),
-        lambda: store.write_costs(results, summary),
-    )
+    store.write_results(results, summary)
     return summary.select(
         *RUN_AND_MODEL, "attempted", F.col("connected").alias("results"), *COST_METRICS
     )

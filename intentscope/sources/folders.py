@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,16 @@ class Location:
     """A file or folder on one of the cluster's file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._to_path(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        below = copy.copy(self)
+        below.path = f"{self.path}/{name}".rstrip("/")
+        below._path = self._to_path(below.path)
+        return below
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -34,9 +38,16 @@ class Location:
     def matching(self, pattern: str) -> list[str]:
         """The paths that a glob pattern finds below this folder."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._fs.globStatus(Location(self._spark, f"{literal}/{pattern}")._path)
+        found = self._fs.globStatus(self._to_path(f"{literal}/{pattern}"))
         return sorted(entry.getPath().toString() for entry in found or ())
 
+    def read(self) -> bytes:
+        file = self._fs.open(self._path)
+        try:
+            return bytes(file.readAllBytes())
+        finally:
+            file.close()
+
     def write(self, content: bytes) -> None:
         file = self._fs.create(self._path)
         try:

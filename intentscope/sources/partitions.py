@@ -1,17 +1,32 @@
-"""Tables that are split into folders, such as one per run, and replaced one folder at a time."""
+"""Tables that are split into folders, such as one per run, of which a rerun replaces some.
+
+Spark's own overwrite deletes a folder before it moves the new one in, one folder after the other,
+and cannot empty one. A stop in between would lose results or mix two runs. Here a write has three
+steps, all below the ``root`` that holds the tables:
+
+1. All new folders of all tables are completed in ``_staging``, where no reader looks.
+2. One rename makes them ``_pending``. From then on `read_partitions` gives the new rows.
+3. They are moved into place. The folders that they displace end up in ``_replaced``.
+
+So a stop leaves all the old rows or all the new ones, and the next write finishes step 3. This needs
+one writer per root and a file system that renames folders atomically, such as HDFS.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
+from typing import Self
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from intentscope.session import in_parallel, materialize
+from intentscope.session import in_parallel
 from intentscope.sources.folders import Location
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and values keep their padding.
@@ -24,6 +39,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The characters that Spark escapes in a folder's name, and its name for a null or empty value.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -35,62 +54,115 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     )
 
 
-def replace_partitions(
-    rows: DataFrame,
-    path: str,
-    by: Sequence[str],
-    arrange: Callable[[DataFrame], DataFrame],
-    file_format: str = "parquet",
-    replacing: DataFrame | None = None,
-) -> None:
-    """Replace the folders that ``rows`` or ``replacing`` have values for, and leave all others.
-
-    Each task writes one file per folder, so ``arrange`` decides how many there are and their order.
-    An existing folder that gets no rows is left with an empty file, or with just a header.
-    """
-    spark = rows.sparkSession
-
-    def write(table: DataFrame) -> None:
-        writer = arrange(table).write.format(file_format).options(**_options(file_format))
-        writer.partitionBy(*by).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
-
-    def stored(*columns: str) -> DataFrame:
-        scan = _scan(spark, path, rows.schema.toNullable().toDDL(), file_format)
-        return scan.select(*columns).fillna("", list(by))
-
-    if replacing is None or not Location(spark, path).exists():
-        write(rows)
-        return
-    # Spark replaces only the folders that it writes to. So a stale one gets a blank row, and the
-    # file that this makes is then written again without it.
-    stale = replacing.select(*by).intersect(stored(*by).distinct())
-    stale = materialize(stale.subtract(rows.select(*by).distinct()))
-    write(rows.unionByName(stale, allowMissingColumns=True))
-    if not stale.isEmpty():
-        blanks = stored(*by, "_metadata.file_path").distinct().join(stale, list(by))
+class Replacement:
+    """A ``with`` block whose staged tables take effect together at its end, unless it fails."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self._root = Location(spark, root)
+        self._staged = self._root / f"_staging/{uuid.uuid4().hex}"
+        self._pending = self._root / "_pending"
+
+    def __enter__(self) -> Self:
+        if self._pending.exists():
+            self._move_into_place()
+        return self
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        if failure is None and self._staged.exists():
+            self._staged.move_to(self._pending)
+            self._move_into_place()
+
+    def stage(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Sequence[str],
+        file_format: str = "parquet",
+        replacing: DataFrame | None = None,
+    ) -> None:
+        """Prepare the folders that ``rows`` or ``replacing`` have values for; all others stay.
+
+        ``table`` is a folder of the root, or empty for the root itself. Each task writes one file
+        per folder. An existing folder that gets no rows is left with an empty file, or a header.
+        Different tables may be staged side by side.
+        """
+        live, staged = self._root / table, self._staged / f"new/{table}"
+        writer = rows.write.format(file_format).options(**_options(file_format))
+        writer.partitionBy(*by).save(staged.path)
+        if replacing is None or not live.exists():
+            return
         empty = _file_without_rows(rows.drop(*by), file_format)
-        in_parallel(
-            lambda blank: Location(spark, unquote(blank.file_path)).write(empty),
-            blanks.toLocalIterator(),
-        )
+
+        def vacate(values: Row) -> None:
+            folder = "/".join(map(_folder_name, by, values))
+            if not (staged / folder).exists() and (live / folder).exists():
+                (staged / f"{folder}/part-empty.{file_format}").write(empty)
+
+        in_parallel(vacate, replacing.select(*by).fillna("").distinct().toLocalIterator())
+
+    def _move_into_place(self) -> None:
+        """Every step can be told from what it leaves, so this may stop and start anywhere."""
+
+        def swap(folder: str) -> None:
+            live = self._root / folder
+            if live.exists():
+                live.move_to(self._pending / f"old/{folder}")
+            (self._pending / f"new/{folder}").move_to(live)
+
+        in_parallel(swap, self._whole_folders(""))
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        self._pending.move_to(self._root / f"_replaced/{name}")
+
+    def _whole_folders(self, folder: str) -> Iterator[str]:
+        """What to move: the highest pending folders that are new, and others that hold files."""
+        if not (self._root / folder).exists():
+            yield folder
+            return
+        names = (self._pending / f"new/{folder}").names()
+        if any(name.startswith("part-") for name in names):
+            yield folder
+            return
+        for name in names:
+            if not name.startswith(("_", ".")):
+                yield from self._whole_folders(f"{folder}{name}/")
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: str, by: Sequence[str], file_format: str = "parquet"
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    by: Sequence[str],
+    file_format: str = "parquet",
+    table: str = "",
 ) -> DataFrame:
-    """A table written by `replace_partitions`; without the folder, no rows.
+    """A table as the last `Replacement` left it; without the folder, no rows.
 
     The declared schema keeps folder names as text, so run ``0.90`` does not turn into ``0.9``.
     Spark files a null and an empty name in the same folder, which reads back as the empty name.
     """
-    empty = no_rows(spark, schema)
-    if not Location(spark, path).exists():
-        return empty
-    return _scan(spark, path, schema, file_format).select(*empty.columns).fillna("", list(by))
+    top, empty = Location(spark, root), no_rows(spark, schema)
+    live, pending = top / table, top / f"_pending/new/{table}"
+
+    def folders(base: Location) -> set[str]:
+        found = base.matching("/".join(f"{name}=*" for name in by))
+        return {"/".join(path.split("/")[-len(by) :]) for path in found}
+
+    def scan(base: Location, below: set[str]) -> DataFrame:
+        if not below or not base.exists():
+            return empty
+        reader = spark.read.format(file_format).options(**_options(file_format), basePath=base.path)
+        rows = reader.schema(schema).load([f"{base.path}/{folder}" for folder in sorted(below)])
+        return rows.select(*empty.columns).fillna("", list(by))
+
+    if not (waiting := folders(pending)):
+        return scan(live, {""})
+    return scan(live, folders(live) - waiting).union(scan(pending, waiting))
 
 
-def _scan(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
-    return spark.read.format(file_format).options(**_options(file_format)).schema(schema).load(path)
+def _folder_name(column: str, value: str) -> str:
+    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{column}={escaped or _NO_NAME}"
 
 
 def _options(file_format: str) -> dict[str, str]:

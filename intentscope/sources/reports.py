@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from intentscope.functions.text import round_significant
 from intentscope.session import materialize, task_count
 from intentscope.sources.folders import Location
-from intentscope.sources.partitions import CSV_OPTIONS, replace_partitions
+from intentscope.sources.partitions import CSV_OPTIONS, Replacement
 from intentscope.sources.trees import write_tree
 
 
@@ -27,12 +27,8 @@ def write_report(
 
     The runs in ``replacing`` are replaced even if they have no rows.
     """
-
-    def by_run(rows: DataFrame) -> DataFrame:
-        gathered = rows.repartition(task_count(rows.sparkSession), "run_label")
-        return gathered.sortWithinPartitions("run_label", *order)
-
-    replace_partitions(report, path, ["run_label"], by_run, "csv", replacing)
+    with ReportFolder(report.sparkSession, path, replacing) as folder:
+        folder.write_summary("", report, order)
 
 
 def write_csv_file(report: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
@@ -45,26 +41,27 @@ def write_csv_file(report: DataFrame, folder: str, name: str, order: Sequence[st
     write_tree(lines.withColumns(pieces), folder, ["place"])
 
 
-class ReportFolder:
-    """The tables of one report. Writing a table replaces all ``runs`` in it, even with nothing."""
+class ReportFolder(Replacement):
+    """The tables of one report, which replace their earlier rows together, at the end of ``with``.
+
+    All ``runs`` are replaced in each table that is written, even with nothing.
+    """
 
-    def __init__(self, path: str, runs: DataFrame) -> None:
-        self.path = path
-        self.spark = runs.sparkSession
-        self._reruns = materialize(runs) if Location(self.spark, path).exists() else None
+    def __init__(self, spark: SparkSession, path: str, runs: DataFrame | None) -> None:
+        super().__init__(spark, path)
+        is_rerun = runs is not None and Location(spark, path).exists()
+        self._reruns = materialize(runs) if is_rerun else None
 
     def write_summary(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        write_report(rows, f"{self.path}/{name}", order, self._reruns)
+        """Write a table with a few rows per model as one ordered CSV file per run."""
+        gathered = rows.repartition(task_count(self.spark), "run_label")
+        ordered = gathered.sortWithinPartitions("run_label", *order)
+        self.stage(name, ordered, ["run_label"], "csv", self._reruns)
 
     def write_details(self, name: str, rows: DataFrame, part: str) -> None:
         """Write a table of any size as Parquet, shared out by run and the SQL expression ``part``.
 
         Making a file costs more than filling a small one, so even few rows get all the cores.
         """
-        replace_partitions(
-            rows,
-            f"{self.path}/{name}",
-            ["run_label"],
-            lambda table: table.repartition(task_count(self.spark), "run_label", F.expr(part)),
-            replacing=self._reruns,
-        )
+        shared = rows.repartition(task_count(self.spark), "run_label", F.expr(part))
+        self.stage(name, shared, ["run_label"], replacing=self._reruns)

@@ -1,15 +1,19 @@
 """The store of predictions and costs, split by run label and model.
 
-Writing replaces the runs and models that are written and leaves all others.
+Writing replaces the runs and models that are written and leaves all others. Each write takes effect
+whole or not at all, however many tables it has rows for.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.operators.costs import COST_METRICS
 from intentscope.operators.scores import RUN_AND_MODEL
 from intentscope.session import side_by_side
+from intentscope.sources.partitions import Replacement
 from intentscope.sources.run_table import NINE_PLACES, RunTable
 
 _PREDICTION_COLUMNS = {
@@ -42,10 +46,10 @@ class ResultStore:
     def __init__(
         self, spark: SparkSession, root: str, id_type: str = "string", file_format: str = "parquet"
     ) -> None:
-        self.spark = spark
+        self.spark, self.root = spark, root
         folders = dict.fromkeys(RUN_AND_MODEL, "string")
         self._predictions, self._costs, self._metrics = (
-            RunTable(spark, f"{root.rstrip('/')}/{name}", columns, file_format)
+            RunTable(spark, root, name, columns, file_format)
             for name, columns in (
                 ("predictions", {"request_id": id_type, **folders, **_PREDICTION_COLUMNS}),
                 ("costs", {"request_id": id_type, **folders, **COST_COLUMNS}),
@@ -59,16 +63,11 @@ class ResultStore:
 
     def write_costs(self, costs: DataFrame, summary: DataFrame) -> None:
         """Store cost rows, money and latency to nine places, and their summary as metric rows."""
-        values = ", ".join(
-            f"struct('{name}' AS metric, double({name}) AS value)" for name in COST_METRICS
-        )
-        metrics = summary.selectExpr(*RUN_AND_MODEL, "attempted", f"posexplode(array({values}))")
-        metrics = metrics.selectExpr(*RUN_AND_MODEL, "attempted", "pos + 1 AS pos", "col.*")
-        side_by_side(
-            self.spark,
-            lambda: self._costs.write(costs, replacing=summary),
-            lambda: self._metrics.write(metrics),
-        )
+        self._write_with_summary([self._costs], costs, summary)
+
+    def write_results(self, results: DataFrame, summary: DataFrame) -> None:
+        """`write_predictions` and `write_costs` in one, for rows with the columns of both."""
+        self._write_with_summary([self._predictions, self._costs], results, summary)
 
     def predictions(self) -> DataFrame:
         return self._predictions.read()
@@ -78,3 +77,18 @@ class ResultStore:
 
     def cost_metrics(self) -> DataFrame:
         return self._metrics.read()
+
+    def _write_with_summary(
+        self, tables: list[RunTable], rows: DataFrame, summary: DataFrame
+    ) -> None:
+        values = ", ".join(
+            f"struct('{name}' AS metric, double({name}) AS value)" for name in COST_METRICS
+        )
+        metrics = summary.selectExpr(*RUN_AND_MODEL, "attempted", f"posexplode(array({values}))")
+        metrics = metrics.selectExpr(*RUN_AND_MODEL, "attempted", "pos + 1 AS pos", "col.*")
+        with Replacement(self.spark, self.root) as replacement:
+            side_by_side(
+                self.spark,
+                partial(self._metrics.stage, replacement, metrics),
+                *(partial(table.stage, replacement, rows, summary) for table in tables),
+            )

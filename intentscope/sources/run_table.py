@@ -2,69 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.operators.scores import RUN_AND_MODEL
-from intentscope.sources.partitions import read_partitions, replace_partitions
+from intentscope.sources.partitions import Replacement, read_partitions
 
 NINE_PLACES = "decimal(18,9)"
 # File systems allow 255 bytes, of which the column's own name takes some.
 _LONGEST_FOLDER_NAME = 240
 
 
+@dataclass(frozen=True)
 class RunTable:
-    """``columns`` gives the type of each column, ``run_label`` and ``model`` among them.
+    """The table ``name`` below ``root``. ``columns`` gives each column's type, those ``by`` too.
 
-    A name too long for a folder is filed under its digest and kept in a column of the files.
+    With an ``order``, each file holds a sorted range of a folder's rows, and rows that tie in the
+    first of these columns share a file. A name too long for a folder is filed under its digest and
+    kept in a column of the files.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Mapping[str, str],
-        file_format: str = "parquet",
-    ) -> None:
-        self.spark, self.path, self.columns, self.file_format = spark, path, columns, file_format
+    spark: SparkSession
+    root: str
+    name: str
+    columns: Mapping[str, str]
+    file_format: str = "parquet"
+    by: Sequence[str] = RUN_AND_MODEL
+    order: Sequence[str] = ()
 
     def write(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Replace the runs and models of ``rows``, and those of ``replacing`` even without rows."""
+        """Replace the folders of ``rows``, and those of ``replacing`` even without rows."""
+        with Replacement(self.spark, self.root) as replacement:
+            self.stage(replacement, rows, replacing)
+
+    def stage(
+        self, replacement: Replacement, rows: DataFrame, replacing: DataFrame | None = None
+    ) -> None:
+        """`write`, to take effect together with other tables of the same root."""
         typed = rows.selectExpr(
             *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         )
         changes = {}
-        for name in RUN_AND_MODEL:
+        for name in self.by:
             changes[f"long_{name}"] = F.when(_is_too_long(name), F.col(name))
             changes[name] = F.when(_is_too_long(name), F.sha2(name, 256)).otherwise(F.col(name))
         for name, kind in self.columns.items():
             if self.file_format == "csv" and kind == NINE_PLACES:
                 changes[name] = F.expr(f"format_number({name}, '0.000000000')")
         if replacing is not None:
-            replacing = replacing.select(*(changes[name].alias(name) for name in RUN_AND_MODEL))
-        replace_partitions(
-            typed.withColumns(changes),
-            self.path,
-            RUN_AND_MODEL,
-            # Rebalancing gives a small model one file and shares a large one among many tasks.
-            lambda table: table.hint("rebalance", *RUN_AND_MODEL),
-            self.file_format,
-            replacing,
-        )
+            replacing = replacing.select(*(changes[name].alias(name) for name in self.by))
+        filed = self._arranged(typed.withColumns(changes))
+        replacement.stage(self.name, filed, self.by, self.file_format, replacing)
 
     def read(self) -> DataFrame:
-        stored = {**self.columns, **{f"long_{name}": "string" for name in RUN_AND_MODEL}}
+        stored = {**self.columns, **{f"long_{name}": "string" for name in self.by}}
         schema = ", ".join(f"{name} {kind}" for name, kind in stored.items())
-        rows = read_partitions(self.spark, self.path, schema, RUN_AND_MODEL, self.file_format)
+        rows = read_partitions(self.spark, self.root, schema, self.by, self.file_format, self.name)
         # Apart from the rest, the few digests do not keep filters on the names from the folders.
-        has_digest = " OR ".join(f"{name} RLIKE '^[0-9a-f]{{64}}$'" for name in RUN_AND_MODEL)
+        has_digest = " OR ".join(f"{name} RLIKE '^[0-9a-f]{{64}}$'" for name in self.by)
         restored = rows.where(has_digest).withColumns(
-            {name: F.coalesce(f"long_{name}", name) for name in RUN_AND_MODEL}
+            {name: F.coalesce(f"long_{name}", name) for name in self.by}
         )
         return rows.where(f"NOT ({has_digest})").union(restored).select(*self.columns)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Either way, a small folder gets one file and a large one is shared among many tasks."""
+        if not self.order:
+            return rows.hint("rebalance", *self.by)
+        ranges = rows.repartitionByRange(*self.by, self.order[0])
+        return ranges.sortWithinPartitions(*self.by, *self.order)
+
 
 def _is_too_long(name: str) -> Column:
     """Spark may escape any ASCII character but letters, digits and ``_.-``, in three bytes."""
