@@ -48,11 +48,8 @@ class Export:
 
     def lines(self) -> DataFrame:
         """The lines of all result and cost files in the tree."""
-        results, costs = (
-            list_run_files(self.skipped.sparkSession, self.root, kind.FILE_NAME)
-            for kind in (result_files, cost_files)
-        )
-        return read_tree_lines(results.union(costs), self.root, NEWLINE)
+        spark, names = self.skipped.sparkSession, [result_files.FILE_NAME, cost_files.FILE_NAME]
+        return read_tree_lines(list_run_files(spark, self.root, names), NEWLINE)
 
 
 def export_run_files(

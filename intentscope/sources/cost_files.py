@@ -13,12 +13,12 @@ from intentscope.functions.values import exprs
 from intentscope.operators.frames import with_computed
 from intentscope.operators.scores import RUN_AND_MODEL
 from intentscope.sources.text_files import (
-    SPLIT_BYTES,
     list_run_files,
     read_tree_lines,
     split_files,
     with_running_count,
 )
+from intentscope.sources.trees import SPLIT_BYTES
 
 FILE_NAME = "cost.csv"
 # A stated total is rounded to six places, so it may be this far from the sum of the lines.
@@ -44,8 +44,8 @@ def lines_of_tree(
     models: Sequence[str] | None = None,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    files = list_run_files(spark, root, FILE_NAME, run_labels, models)
-    return read_tree_lines(files, root, ANY_LINE_BREAK, split_bytes)
+    files = list_run_files(spark, root, [FILE_NAME], run_labels, models)
+    return read_tree_lines(files, ANY_LINE_BREAK, split_bytes)
 
 
 def cost_metrics(lines: DataFrame) -> DataFrame:

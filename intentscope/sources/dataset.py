@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from intentscope.config import Taxonomy
 from intentscope.functions.text import strip
 from intentscope.session import in_parallel
+from intentscope.sources.arrivals import arriving_files
 from intentscope.sources.folders import Location
 from intentscope.sources.partitions import CSV_OPTIONS
-from intentscope.sources.trees import list_tree, with_content
+from intentscope.sources.quoted_csv import record_ranges
+from intentscope.sources.trees import list_tree, read_ranges
 
-# CSV with newlines in its values cannot be split, so files are kept small enough for one task.
+# Most other tools cannot split CSV with newlines in its values, so written files are kept small.
 RECORDS_PER_FILE = 100_000
+# A task holds the parsed records of so many bytes at a time.
+SPLIT_BYTES = 4 << 20
 
 # A path names the root of the dataset "dataset", whatever its folder is called.
 _ROOT_NAME = "dataset"
@@ -28,67 +32,46 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD})(?:,({_FIELD}))?(?:,{_FIELD})*+(?:\n|\z)"
 
 
-def dataset_files(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of a dataset's files, but for those in ``skip``.
-
-    A missing folder has none.
-    """
-    listed = list_tree(spark, root, ".csv").withColumn("name", _dataset_path(F.col("path")))
-    listed = listed.where(F.col("name").rlike(_DATASET_PATH))
-    if skip is not None:
-        listed = listed.join(skip.selectExpr("path AS name"), "name", "left_anti")
-    return with_content(listed, root).selectExpr("name AS path", "modified_at", "content")
+def dataset_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``uri``, ``size`` and ``modified_at`` of a dataset's files, if it has any."""
+    return _named_in_dataset(list_tree(spark, root, ".csv", levels=2))
 
 
 def arriving_dataset_files(
-    spark: SparkSession, root: str, files_per_batch: int = 10_000
+    spark: SparkSession, root: str, files_per_batch: int = 10_000, log: str | None = None
 ) -> DataFrame:
-    """`dataset_files` as a stream. A file counts however old it claims to be.
+    """`dataset_files` as a stream. A file counts once, whatever its name and however old it is.
 
-    Spark's streams cannot see names that start with ``_`` or ``.``. Rather than miss such files,
-    this refuses a dataset that has any.
+    The stream notes what it has seen in the folder ``log``, by default the dataset's ``_arrivals``.
     """
-    dataset = Location(spark, root)
-    if hidden := sorted({*dataset.matching("[_.]*/*.csv"), *dataset.matching("*/[_.]*.csv")}):
-        raise ValueError(f"a stream would miss these files, so rename them: {', '.join(hidden)}")
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    texts = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    depth = len([part for part in dataset.uri().split("/") if part])
-    below_root = F.regexp_replace(unescaped, rf"\A(?:[^/]++/++){{{depth}}}", "")
-    return texts.select(
-        _dataset_path(below_root).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
+    log = log or f"{root.rstrip('/')}/_arrivals"
+    return _named_in_dataset(arriving_files(spark, root, ".csv", log, files_per_batch))
 
 
-def dataset_records(files: DataFrame) -> DataFrame:
+def dataset_records(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The usable examples in a table of files, numbered by ``row_no`` within each file.
 
+    The table either holds each file's ``content``, or lists the files as `dataset_files` does. A
+    listed file may have any size: it is read by many tasks, about ``split_bytes`` at a time.
+
     Only files directly inside a folder of the root count. The first record of each is taken as its
     header. Of the others, the first two fields are the stripped ``intent_type`` and ``text``, and
     a record in which either is empty is dropped.
     """
-
-    def column(group: int) -> Column:
-        return F.regexp_extract_all("content", F.lit(_RECORD), group)
-
-    def example(label: Column, text: Column) -> Column:
-        return F.struct(_field_value(label).alias("intent_type"), _field_value(text).alias("text"))
-
-    def is_usable(record: Column, index: Column) -> Column:
-        return (index > 0) & (record["intent_type"] != "") & (record["text"] != "")
-
-    records = F.filter(F.zip_with(column(1), column(2), example), is_usable)
     chosen = files.where(F.col("path").rlike(_DATASET_PATH))
-    numbered = chosen.select("path", "modified_at", F.posexplode(records))
-    return numbered.selectExpr("path", "modified_at", "pos + 1L AS row_no", "col.*")
+    if "content" in files.columns:
+        examples, pieces = _examples_in(F.col("content")), chosen.withColumn("before", F.lit(0))
+    else:
+        # An empty line stands in for the header of every piece but a file's first.
+        examples = _examples_in(F.expr("if(start = 0, content, concat(chr(10), content))"))
+        pieces = read_ranges(record_ranges(chosen, split_bytes), F.size(examples))
+    numbered = pieces.select("path", "modified_at", "before", F.posexplode(examples))
+    return numbered.selectExpr("path", "modified_at", "before + pos + 1L AS row_no", "col.*")
 
 
-def read_dataset(spark: SparkSession, root: str) -> DataFrame:
+def read_dataset(spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The `dataset_records` of a folder tree."""
-    return dataset_records(dataset_files(spark, root))
+    return dataset_records(dataset_files(spark, root), split_bytes)
 
 
 def write_dataset(
@@ -120,8 +103,24 @@ def write_dataset(
     in_parallel(publish, (part for part in parts if part[1].endswith(".csv")))
 
 
-def _dataset_path(below_root: Column) -> Column:
-    return F.concat(F.lit(f"{_ROOT_NAME}/"), below_root)
+def _named_in_dataset(files: DataFrame) -> DataFrame:
+    named = files.withColumn("path", F.concat(F.lit(f"{_ROOT_NAME}/"), "path"))
+    return named.where(F.col("path").rlike(_DATASET_PATH))
+
+
+def _examples_in(content: Column) -> Column:
+    """The usable records after the first."""
+
+    def column(group: int) -> Column:
+        return F.regexp_extract_all(content, F.lit(_RECORD), group)
+
+    def example(label: Column, text: Column) -> Column:
+        return F.struct(_field_value(label).alias("intent_type"), _field_value(text).alias("text"))
+
+    def is_usable(record: Column, index: Column) -> Column:
+        return (index > 0) & (record["intent_type"] != "") & (record["text"] != "")
+
+    return F.filter(F.zip_with(column(1), column(2), example), is_usable)
 
 
 def _field_value(field: Column) -> Column:

@@ -37,14 +37,13 @@ class ExampleStore:
             self._append(examples.withColumns(origin))
 
     def deliver(self, files: DataFrame) -> None:
-        """Append the records of the dataset files that are not loaded yet, under the next ids."""
+        """Append the `dataset_records` of the files that are not loaded yet, under the next ids."""
         loaded = self._loaded()
         self._load(files.join(loaded, "path", "left_anti").dropDuplicates(["path"]), loaded)
 
     def deliver_tree(self, root: str) -> None:
         """`deliver` for a folder tree. Files that are loaded already are not even opened."""
-        loaded = self._loaded()
-        self._load(dataset_files(self.table.spark, root, skip=loaded), loaded)
+        self.deliver(dataset_files(self.table.spark, root))
 
     def read(self) -> DataFrame:
         return self.table.read()

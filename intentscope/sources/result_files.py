@@ -15,12 +15,12 @@ from intentscope.config import ModelList
 from intentscope.functions.text import NEWLINE
 from intentscope.functions.values import exprs
 from intentscope.sources.text_files import (
-    SPLIT_BYTES,
     list_run_files,
     read_tree_lines,
     split_files,
     with_running_count,
 )
+from intentscope.sources.trees import SPLIT_BYTES
 
 FILE_NAME = "result.csv"
 FIELDS = ("model", "text", "predict_intent", "groundtruth_intent")
@@ -37,8 +37,8 @@ def lines_of_tree(
     models: Sequence[str] | None = None,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    files = list_run_files(spark, root, FILE_NAME, run_labels, models)
-    return read_tree_lines(files, root, NEWLINE, split_bytes)
+    files = list_run_files(spark, root, [FILE_NAME], run_labels, models)
+    return read_tree_lines(files, NEWLINE, split_bytes)
 
 
 def result_rows(lines: DataFrame, models: ModelList) -> DataFrame:

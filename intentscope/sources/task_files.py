@@ -5,14 +5,17 @@ Spark passes over names that start with an underscore, and chooses the names of
 
 from __future__ import annotations
 
+import io
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,18 @@ from intentscope.sources.folders import Location
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Entry(NamedTuple):
+    """A file with its size and time of change, or a folder, which has neither."""
+
+    path: str
+    size: int | None = None
+    micros: int | None = None
+
+    @property
+    def is_folder(self) -> bool:
+        return self.size is None
+
+
 def new_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that must not hold anything yet, and return its URI."""
     folder = Location(spark, path)
@@ -64,13 +79,54 @@ def open_file(uri: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
-def files_below(uri: str) -> Iterator[tuple[str, FileInfo]]:
-    """Every file at any depth below a folder, with its path from there. A file has none."""
+def exists(uri: str) -> bool:
     store, path = _resolve(uri)
+    return store.get_file_info(path).type != FileType.NotFound
+
+
+def lines_in_range(uri: str, start: int, end: int) -> tuple[int, bytes]:
+    """The whole lines that begin in a range of a file's bytes, and where the first one does."""
+    with io.BufferedReader(open_file(uri)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline(end - start + 1)
+        offset = file.tell()
+        lines = file.read(end - offset)
+        if lines and not lines.endswith(b"\n"):
+            lines += file.readline()
+    return offset, lines
+
+
+def entries(root: str, folder: str = "", suffix: str | tuple[str, ...] = "") -> Iterator[Entry]:
+    """One level of a folder below ``root``: its folders, and its files whose names end so.
+
+    Paths start below ``root``. What is not a folder has no entries.
+    """
+    prefix = f"{folder}/" if folder else ""
+    store, path = _resolve(f"{root}/{folder}".rstrip("/"))
     if store.get_file_info(path).type == FileType.Directory:
-        for entry in store.get_file_info(FileSelector(path, recursive=True)):
-            if entry.is_file:
-                yield entry.path.removeprefix(f"{path}/"), entry
+        mounted = isinstance(store, LocalFileSystem)
+        found = _mounted_entries(path, suffix) if mounted else _stored_entries(store, path, suffix)
+        yield from (entry._replace(path=prefix + entry.path) for entry in found)
+
+
+def _mounted_entries(path: str, suffix: str | tuple[str, ...]) -> Iterator[Entry]:
+    """Unlike Arrow, the operating system hands over a folder of any size bit by bit."""
+    with os.scandir(path) as found:
+        for entry in found:
+            if entry.is_dir():
+                yield Entry(entry.name)
+            elif entry.name.endswith(suffix):
+                with suppress(FileNotFoundError):
+                    yield Entry(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000)
+
+
+def _stored_entries(store: FileSystem, path: str, suffix: str | tuple[str, ...]) -> Iterator[Entry]:
+    for entry in store.get_file_info(FileSelector(path)):
+        if entry.type == FileType.Directory:
+            yield Entry(entry.base_name)
+        elif entry.base_name.endswith(suffix):
+            yield Entry(entry.base_name, entry.size, entry.mtime_ns // 1_000)
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:

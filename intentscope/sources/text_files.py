@@ -12,10 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intentscope.session import materialize
-from intentscope.sources.trees import list_tree, with_content
+from intentscope.sources.trees import SPLIT_BYTES, byte_ranges, list_tree, read_ranges
 
-SPLIT_BYTES = 16 << 20
 _BLOCK_BITS = 16
 
 
@@ -28,42 +26,29 @@ def split_files(files: DataFrame, line_break: str) -> DataFrame:
 def list_run_files(
     spark: SparkSession,
     root: str,
-    file_name: str,
+    file_names: Sequence[str],
     run_labels: Sequence[str] | None = None,
     models: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The files called ``file_name`` in a tree, of all runs and models or of the given ones."""
-    listed = list_tree(spark, root, f"/{file_name}", run_labels).withColumns(
+    """The files of these names in a tree, of all runs and models or of the given ones."""
+    listed = list_tree(spark, root, tuple(file_names), run_labels).withColumns(
         {
             "run_label": F.substring_index("path", "/", 1),
             "model": F.regexp_extract("path", "(?s)/(.*)/", 1),
         }
     )
-    return listed.where(F.col("model") != "" if models is None else F.col("model").isin(models))
+    named = listed.where(F.substring_index("path", "/", -1).isin(*file_names))
+    return named.where(F.col("model") != "" if models is None else F.col("model").isin(models))
 
 
-def read_tree_lines(
-    files: DataFrame, root: str, line_break: str, split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
+def read_tree_lines(files: DataFrame, line_break: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The lines of `list_run_files`. A line break at the very end of a file starts no line.
 
-    A large file is read in splits by many tasks, which number their own lines. No line is shuffled
-    for that: the lines of all splits but a file's last are counted first, and only the counts are.
+    A large file is read in ranges by many tasks, which number their own lines.
     """
-    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0L), {split_bytes}L))")
-    splits = materialize(
-        files.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
-    )
-    counts = with_content(splits.where("end < size"), root).select(
-        "path", "start", F.regexp_count("content", F.lit(line_break)).alias("lines")
-    )
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    placed = splits.join(counts, ["path", "start"], "left").withColumn(
-        "before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    )
     closed = "size > 0 AND element_at(pieces, -1) = ''"
     return (
-        with_content(placed, root)
+        read_ranges(byte_ranges(files, split_bytes), F.regexp_count("content", F.lit(line_break)))
         .withColumn("pieces", F.split("content", line_break))
         .selectExpr("*", f"posexplode(slice(pieces, 1, size(pieces) - int({closed})))")
         .selectExpr("path", "run_label", "model", "before + pos + 1 AS line_no", "col AS line")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import shutil
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from functools import reduce
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,55 +18,97 @@ from intentscope.session import materialize, task_count, work_folder
 from intentscope.sources import task_files
 from intentscope.sources.folders import Location
 
+SPLIT_BYTES = 16 << 20
+ENTRY_COLUMNS = "path string, size bigint, micros bigint"
+
+_ENTRY_TYPE = pa.struct({"path": pa.string(), "size": pa.int64(), "micros": pa.int64()})
 _BATCH_BYTES = 16 << 20
+_BATCH_ENTRIES = 10_000
 
 
 def list_tree(
-    spark: SparkSession, root: str, suffix: str, folders: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    suffix: str | tuple[str, ...],
+    folders: Sequence[str] | None = None,
+    levels: int | None = None,
 ) -> DataFrame:
-    """``path``, ``size`` and ``modified_at`` of the files in a root's folders that end so.
+    """``path``, ``uri``, ``size`` and ``modified_at`` of the files below a root that end so.
 
-    Paths start below ``root``. Each folder, or each of the given ones, is listed by a task.
+    The tree is listed level by level, from the root or from the given ``folders`` in it, to its
+    bottom or for so many ``levels``. The folders that one level finds are dealt over all tasks for
+    the next, so the work is shared even if one top folder holds everything. Each level is stored:
+    the listing stays the same however often it is read. Paths start below ``root``.
     """
-    top = Location(spark, root)
-    uri, names = top.uri(), sorted(set(top.names() if folders is None else folders) - {""})
-    schema = pa.schema({"path": pa.string(), "size": pa.int64(), "micros": pa.int64()})
+    uri = Location(spark, root).uri()
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+        found = chain.from_iterable(task_files.entries(uri, folder, suffix) for folder in own)
+        yield from map(entry_batch, batched(found, _BATCH_ENTRIES))
+
+    names = [""] if folders is None else sorted(set(folders) - {""})
+    frontier = spark.range(0, 1, 1, 1).select(F.explode(literal(names, "array<string>")))
+    listed = []
+    while not listed or (len(listed) != levels and not frontier.isEmpty()):
+        shared = task_files.share_out(frontier.toDF("path"))
+        listed.append(materialize(shared.mapInArrow(list_folders, ENTRY_COLUMNS)))
+        frontier = listed[-1].where("size IS NULL").select("path")
+    return listed_files(reduce(DataFrame.union, listed), uri)
+
+
+def entry_batch(found: Sequence[task_files.Entry]) -> pa.RecordBatch:
+    """Entries as a batch of `ENTRY_COLUMNS`."""
+    return pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY_TYPE))
+
+
+def listed_files(found: DataFrame, root_uri: str) -> DataFrame:
+    """The files among rows of `ENTRY_COLUMNS`, with the columns of `list_tree`."""
+    return found.where("size IS NOT NULL").select(
+        "path",
+        F.concat(F.lit(f"{root_uri}/"), "path").alias("uri"),
+        "size",
+        F.timestamp_micros("micros").alias("modified_at"),
+    )
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            found = [
-                {"path": path, "size": entry.size, "micros": entry.mtime_ns // 1_000}
-                for below, entry in task_files.files_below(f"{uri}/{folder}")
-                if (path := f"{folder}/{below}").endswith(suffix)
-            ]
-            yield pa.RecordBatch.from_pylist(found, schema)
 
-    wanted = spark.range(1).select(F.explode(literal(names, "array<string>")))
-    listed = task_files.share_out(wanted).mapInArrow(walk, "path string, size long, micros long")
-    return listed.selectExpr("path", "size", "timestamp_micros(micros) AS modified_at")
+def byte_ranges(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Cut listed files into ranges from ``start`` to ``end``. An empty file has one too."""
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0L), {split_bytes}L))")
+    return files.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
 
 
-def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each ``path`` below ``root``.
+def read_ranges(ranges: DataFrame, items: Column) -> DataFrame:
+    """Add the ``content`` of each range, and how many items of its file come ``before`` it.
 
-    With the columns ``start`` and ``end``, it is the lines that begin in this range of bytes.
+    ``items`` counts the lines or records in a ``content``. None of them is shuffled to number them:
+    all ranges but a file's last are counted first, and only the counts are.
     """
-    uri = Location(files.sparkSession, root).uri()
+    ranges = materialize(ranges)
+    counts = _with_content(ranges.where("end < size")).select("uri", "start", items.alias("items"))
+    earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("items").over(earlier), F.lit(0)).alias("before")
+    counted = ranges.join(counts, ["uri", "start"], "left")
+    return _with_content(counted.select(*ranges.columns, before))
+
+
+def _with_content(ranges: DataFrame) -> DataFrame:
+    """Add as ``content`` the lines that begin in each range."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, size = [], 0
-            for done, row in enumerate(batch.to_pylist(), 1):
-                bounds = row.get("start"), row.get("end")
-                contents.append(_read_lines(f"{uri}/{row['path']}", *bounds))
-                size += len(contents[-1])
+            for done, place in enumerate(batch.select(["uri", "start", "end"]).to_pylist(), 1):
+                _, lines = task_files.lines_in_range(**place)
+                contents.append(lines.decode(errors="replace"))
+                size += len(lines)
                 if size >= _BATCH_BYTES or done == len(batch):
                     rows = batch.slice(done - len(contents), len(contents))
                     yield rows.append_column("content", pa.array(contents, pa.string()))
                     contents, size = [], 0
 
-    schema = StructType(list(files.schema)).add("content", "string")
-    return task_files.share_out(files).mapInArrow(read, schema)
+    schema = StructType(list(ranges.schema)).add("content", "string")
+    return task_files.share_out(ranges).mapInArrow(read, schema)
 
 
 def write_tree(pieces: DataFrame, root: str, order: Sequence[str]) -> None:
@@ -106,14 +148,3 @@ def write_tree(pieces: DataFrame, root: str, order: Sequence[str]) -> None:
         F.expr("sort_array(collect_list(struct(part, start, size))) AS stretches")
     )
     files.mapInArrow(join, "path string").write.format("noop").mode("append").save()
-
-
-def _read_lines(uri: str, start: int | None, end: int | None) -> str:
-    with io.BufferedReader(task_files.open_file(uri)) as file:
-        if start:
-            file.seek(start - 1)
-            file.readline()
-        content = file.read(-1 if end is None else max(end - file.tell(), 0))
-        if content and not content.endswith(b"\n"):
-            content += file.readline()
-    return content.decode(errors="replace")

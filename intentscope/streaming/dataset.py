@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from intentscope.config import Taxonomy
 from intentscope.functions.values import exprs
+from intentscope.sources.dataset import arriving_dataset_files
 from intentscope.sources.example_store import ExampleStore
 from intentscope.streaming.job import StreamJob
 
@@ -21,6 +22,18 @@ class DatasetLoader(StreamJob):
             "last_modified timestamp",
         )
 
+    def arrivals(self, root: str, files_per_batch: int = 10_000) -> DataFrame:
+        """The stream of a dataset folder, which notes what it has seen beside this job's tables."""
+        return arriving_dataset_files(self.spark, root, files_per_batch, f"{self.folder}/arrivals")
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Asked for all that is available, Spark would take just one batch of a Python source."""
+        query = self.start(stream, every="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         # The store recognises files by their paths, so the counts follow its deliveries and not
         # the batch numbers of the stream.

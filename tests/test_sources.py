@@ -12,12 +12,7 @@ from intentscope.operators.costs import COST_METRICS, cost_summary
 from intentscope.operators.outcomes import priced_outcomes
 from intentscope.sources import cost_files, result_files
 from intentscope.sources.batch_table import BatchTable
-from intentscope.sources.dataset import (
-    arriving_dataset_files,
-    dataset_records,
-    read_dataset,
-    write_dataset,
-)
+from intentscope.sources.dataset import dataset_records, read_dataset, write_dataset
 from intentscope.sources.example_store import ExampleStore
 from intentscope.sources.folders import Location
 from intentscope.sources.results import ResultStore
@@ -52,12 +47,10 @@ def test_a_dataset_tree_reads_like_its_table(spark, tmp_path):
     assert rows_of(from_tree.drop("modified_at")) == rows_of(from_table.drop("modified_at")) != []
 
 
-def test_names_that_spark_hides_are_read_or_refused(spark, tmp_path):
+def test_names_that_spark_hides_are_read(spark, tmp_path):
     paths = ["1/_b.csv", "1/a.csv", "2/.d.csv", "_old/c.csv"]
     root = write_files(tmp_path / "[x]*", dict.fromkeys(paths, "h\nA,x"))
     assert rows_of(read_dataset(spark, root), "path") == [(f"dataset/{path}",) for path in paths]
-    with pytest.raises(ValueError, match=r"1/_b.csv, .*2/.d.csv, .*_old/c.csv"):
-        arriving_dataset_files(spark, root)
     write_files(tmp_path / "runs", {"_run/.org/_m/result.csv": "h", "run/result.csv": "no model"})
     lines = result_files.lines_of_tree(spark, str(tmp_path / "runs"))
     assert rows_of(lines, "run_label", "model") == [("_run", ".org/_m")]
