@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from intentscope.functions.strict_json import ANY, STRING, parse_object
 from intentscope.functions.text import to_number
 from intentscope.functions.values import exprs
+from intentscope.operators.bloom import BloomFilter
 from intentscope.operators.frames import salted_join, with_computed
+from intentscope.session import materialize
 
 DATA_PREFIX = "data: "
 
@@ -157,13 +159,18 @@ def lines_of_requests(
 ) -> DataFrame:
     """Narrow a log to some requests, before its lines are compared or parsed.
 
-    ``wanted`` has one narrow row per ``request_id``, whose other columns are added to the lines. Up
-    to ``broadcast_limit`` such rows go to the scan, so that no other line is ever shuffled. More
-    are joined by block.
+    ``wanted`` has one narrow row per ``request_id``, whose other columns are added to the lines.
+    The scan skips what lies outside the range of their ids. Up to ``broadcast_limit`` such rows go
+    to the scan themselves. Of more, a Bloom filter does, and the lines that pass it are joined by
+    block. Either way, what is shuffled follows the wanted lines and not the size of the log.
     """
-    if wanted.count() <= broadcast_limit:
-        return lines.join(F.broadcast(wanted), "request_id")
-    return join_by_block(lines, wanted, lines)
+    count, low, high = wanted.selectExpr("count(*)", "min(request_id)", "max(request_id)").first()
+    in_range = lines.where(F.col("request_id").between(low, high))
+    if count <= broadcast_limit:
+        return in_range.join(F.broadcast(wanted), "request_id")
+    wanted = materialize(wanted)
+    likely = BloomFilter(wanted.select("request_id"), count).likely(in_range, F.col("request_id"))
+    return join_by_block(likely, wanted, likely)
 
 
 def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:
