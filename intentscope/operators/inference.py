@@ -6,15 +6,15 @@ again for every action. So responses are written once, and everything else reads
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.config import SAMPLING_PARAMETERS, Route
 from intentscope.functions.values import exprs
-from intentscope.operators.frames import number_rows
 from intentscope.operators.outcomes import FINISHED, TRANSPORT_ERROR, request_outcomes
 from intentscope.operators.requests import (
     INPUT_LIMITS,
@@ -25,23 +25,30 @@ from intentscope.operators.requests import (
     timeout_sec,
     validate_requests,
 )
-from intentscope.session import work_folder
 from intentscope.sources.batch_table import BatchTable
+from intentscope.sources.call_journal import CallJournal
+from intentscope.sources.folders import Location
 
 RESPONSE_FIELDS = "seq bigint, ts timestamp, line string, http_status int"
-CALLS_PER_WAVE = 5_000
 _QUESTION = ["request_id", "question"]
+_ADDED = ("sent_at", "http_status", "error", "withheld", "question", "interrupted")
 
-Responder = Callable[[DataFrame], DataFrame]
-"""Turns a table of calls into a table of ``request_id`` and `RESPONSE_FIELDS`.
+
+@runtime_checkable
+class Sender(Protocol):
+    """A responder whose calls are paid for. It saves its rows as it goes, and returns none."""
+
+    def send(self, calls: DataFrame, journal: CallJournal) -> None: ...
+
+
+Responder = Callable[[DataFrame], DataFrame] | Sender
+"""Turns a table of calls into rows of ``request_id`` and `RESPONSE_FIELDS`.
 
 A call has its ``request_id``, the five inputs, ``served_model``, ``prompt``, the sampling
 parameters, their digest ``question`` and ``timeout_sec``; never the true label. For each call the
 responder returns one *receipt* and one row for each line received. A receipt has a null ``seq``,
 the time of sending, an ``http_status`` that is null if no connection was made, and in ``line`` what
 went wrong, if known. See `intentscope.operators.responders`.
-
-A responder's attribute ``calls_per_wave`` says how many calls it gets at a time; None means all.
 """
 
 
@@ -51,7 +58,8 @@ class ResponseLog:
 
     ``requests`` has every request, with ``sent_at``, ``http_status``, ``error`` and a ``withheld``
     of ``rejected`` or ``unrouted`` if it was not sent. Its ``question`` is a digest of all that the
-    model is told. ``lines`` has the lines received, which count only for connected requests.
+    model is told. ``interrupted`` counts the stops and lost tasks that may each have cost one more
+    call of it. ``lines`` has the lines received, which count only for connected requests.
     """
 
     requests: DataFrame
@@ -71,9 +79,9 @@ def run_inference(
     the serving model or a parameter has changed, the request is sent again, and with
     ``resend_failed`` also if it did not finish. The new response replaces the old.
 
-    The calls go out in waves that are each stored before the next begins, so a job that stops
-    repeats one wave at most. A task that is lost while it calls the model is retried with the same
-    request ids, which a service can use to recognise repeats.
+    The tasks of a `Sender` save finished calls in a journal while they go on, and none waits for
+    another. A stop or a lost task repeats only the calls that were not saved yet, under the same
+    request ids, which a service can use to recognise them.
     """
     id_type = dict(requests.dtypes)["request_id"]
     store = BatchTable(
@@ -82,7 +90,7 @@ def run_inference(
         f"request_id {id_type}, {RESPONSE_FIELDS}, question string, kind string",
         partition_by=["kind"],
     )
-    planned = requests.drop("sent_at", "http_status", "error", "withheld", "question")
+    planned = requests.drop(*_ADDED)
     told = [*INPUT_LIMITS, "served_model", "prompt", *SAMPLING_PARAMETERS]
     withheld = F.when(~F.col("valid"), "rejected").when(F.isnull("rule_ord"), "unrouted")
     screened = render_prompts(route_requests(validate_requests(planned), routes), routes)
@@ -90,11 +98,15 @@ def run_inference(
     calls = screened.where("withheld IS NULL").select(
         *_QUESTION, *told, timeout_sec().alias("timeout_sec")
     )
+    _store_journal(store)
     if store.batches():
         calls = calls.join(_settled(store, resend_failed), _QUESTION, "left_anti")
-    for wave in _waves(calls, getattr(responder, "calls_per_wave", CALLS_PER_WAVE)):
-        responses = responder(wave).withColumn("kind", F.expr("nvl2(seq, 'line', 'receipt')"))
-        questions = wave.select(*_QUESTION, F.lit("question").alias("kind"))
+    if isinstance(responder, Sender):
+        responder.send(calls, _next_journal(store))
+        _store_journal(store)
+    else:
+        responses = responder(calls).withColumn("kind", F.expr("nvl2(seq, 'line', 'receipt')"))
+        questions = calls.select(*_QUESTION, F.lit("question").alias("kind"))
         store.append(responses.unionByName(questions, allowMissingColumns=True))
     stored = _stored_log(store)
     asked = screened.select(*planned.columns, "withheld", "question")
@@ -119,17 +131,17 @@ def inference_summary(log: ResponseLog) -> DataFrame:
     )
 
 
-def _waves(calls: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    """The calls in parts of at most ``size``. They are worked out and written down just once."""
-    if size is None:
-        yield calls
-        return
-    spark, numbered = calls.sparkSession, number_rows(calls, ["question"], "number")
-    plan = work_folder(spark, "calls")
-    dealt = numbered.withColumn("wave", F.expr(f"(number - 1) div {size}"))
-    dealt.drop("number").write.partitionBy("wave").parquet(plan)
-    for wave in range(-(-numbered.count() // size)):
-        yield spark.read.schema(calls.schema).parquet(f"{plan}/wave={wave}")
+def _next_journal(store: BatchTable) -> CallJournal:
+    """A journal has the number of the batch that it will become, so it is stored exactly once."""
+    folder = store.root / f"_journals/{len(store.batches())}"
+    return CallJournal(folder.uri(), store.read_batch().schema)
+
+
+def _store_journal(store: BatchTable) -> None:
+    """Make one batch of the many pages that a run has left, whether it ended or was stopped."""
+    journal = _next_journal(store)
+    if Location(store.spark, journal.uri).exists():
+        store.append(journal.read(store.spark))
 
 
 def _settled(store: BatchTable, resend_failed: bool) -> DataFrame:
@@ -150,6 +162,7 @@ def _stored_log(store: BatchTable) -> ResponseLog:
         *exprs(
             "max_by(question, nvl2(question, batch, NULL)) AS question",
             f"sort_array(collect_list(if(kind = 'receipt', {receipt}, NULL)), false) AS receipts",
+            "count_if(kind = 'interrupted') AS interrupted",
         )
     )
     if len(store.batches()) > 1:
@@ -157,8 +170,8 @@ def _stored_log(store: BatchTable) -> ResponseLog:
         replaced = attempts.selectExpr("request_id", earlier)
         if not replaced.isEmpty():
             lines = lines.join(replaced, ["request_id", "batch"], "left_anti")
-    latest = attempts.select(*_QUESTION, F.get("receipts", 0).alias("receipt"))
+    latest = attempts.withColumn("receipt", F.get("receipts", 0))
     return ResponseLog(
-        latest.select(*_QUESTION, "receipt.*").drop("batch"),
+        latest.select(*_QUESTION, "receipt.*", "interrupted").drop("batch"),
         lines.select("request_id", "seq", "ts", "line"),
     )

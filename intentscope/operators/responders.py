@@ -9,29 +9,32 @@ import threading
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
-from typing import Any, NamedTuple
+from itertools import chain, islice
+from typing import Any
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.operators.events import DATA_PREFIX, TERMINAL, lines_of_requests, once_each
-from intentscope.operators.inference import CALLS_PER_WAVE
 from intentscope.operators.requests import (
     INPUT_LIMITS,
     evaluation_key,
     is_connected,
     is_evaluation_in,
 )
-from intentscope.session import task_count
-
-Call = Mapping[str, Any]
+from intentscope.session import materialize, task_count
+from intentscope.sources.call_journal import Call, CallJournal, Received, TaskJournal
 
 MAX_RESPONSE_SEC = 3_600
-_ROWS_PER_BATCH = 2_000
+CALLS_PER_COMMIT = 250
+COMMIT_SEC = 60
+# Calls mostly wait, so one core serves many. With this many, a few that hang stop no task.
+_LEAST_SLOTS_PER_TASK = 8
+_TICK_SEC = 0.5
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,6 @@ class LogReplay:
 
     recorded: DataFrame
     lines: DataFrame
-    # Nothing is paid for, and every wave would read the log again.
-    calls_per_wave = None
 
     @classmethod
     def of_requests(cls, requests: DataFrame, lines: DataFrame) -> LogReplay:
@@ -89,43 +90,41 @@ class LiveModel:
 
     ``max_response_sec`` only guards against a response that keeps talking and never ends. If
     ``ask`` has a method ``check_setup``, each task calls that first, and its errors fail the job.
+
+    Each task keeps its calls going until it has none left. It saves what it has received after every
+    ``calls_per_commit`` calls, and ``commit_sec`` after a call has finished. So a stop repeats the
+    calls that were open, and at most ``calls_per_commit`` more for each task.
     """
 
     ask: Callable[[Call], Iterable[str]]
     max_concurrency: int = 16
-    calls_per_wave: int = CALLS_PER_WAVE
+    calls_per_commit: int = CALLS_PER_COMMIT
     max_response_sec: float = MAX_RESPONSE_SEC
+    commit_sec: float = COMMIT_SEC
 
-    def __call__(self, calls: DataFrame) -> DataFrame:
-        tasks = min(self.max_concurrency, task_count(calls.sparkSession))
-        ask, slots, longest = self.ask, self.max_concurrency // tasks, self.max_response_sec
-
-        def respond(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            if hasattr(ask, "check_setup"):
-                ask.check_setup()
-            pending = (
-                call
-                for batch in batches
-                for call in batch.astype(object).where(batch.notna(), None).to_dict("records")
-            )
-            rows = converse(ask, pending, slots, longest)
-            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                yield pd.DataFrame(chunk, dtype=object)
+    def send(self, calls: DataFrame, journal: CallJournal) -> None:
+        most_tasks = max(1, self.max_concurrency // _LEAST_SLOTS_PER_TASK)
+        tasks = min(most_tasks, task_count(calls.sparkSession))
 
-        id_type = dict(calls.dtypes)["request_id"]
-        schema = f"request_id {id_type}, seq bigint, micros bigint, line string, http_status int"
-        responses = calls.repartition(tasks, "request_id").mapInPandas(respond, schema)
-        return responses.withColumn("ts", F.timestamp_micros("micros")).drop("micros")
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slots, spare = divmod(self.max_concurrency, tasks)
+            own = chain.from_iterable(batch.to_pylist() for batch in batches)
+            self._work_off(own, slots + (TaskContext.get().partitionId() < spare), journal)
+            return iter(())
 
+        # Stored and sorted, the calls are the same and in the same order for a repeated task.
+        dealt = materialize(calls).repartition(tasks, "request_id")
+        sending = dealt.sortWithinPartitions("question", "request_id").mapInArrow(work, "none int")
+        sending.write.format("noop").mode("append").save()
 
-class Received(NamedTuple):
-    """A receipt (without ``seq``) or a line of one call."""
-
-    request_id: Any
-    seq: int | None
-    micros: int
-    line: str | None
-    http_status: int | None
+    def _work_off(self, calls: Iterator[Call], slots: int, journal: CallJournal) -> None:
+        if hasattr(self.ask, "check_setup"):
+            self.ask.check_setup()
+        pages = TaskJournal(journal, self.calls_per_commit, self.commit_sec)
+        owed = pages.claim(calls)
+        for received in converse(self.ask, owed, slots, self.max_response_sec, pages.commit_if_due):
+            pages.record(received)
+        pages.commit()
 
 
 class _Conversation:
@@ -178,20 +177,24 @@ def converse(
     calls: Iterator[Call],
     slots: int,
     max_response_sec: float = MAX_RESPONSE_SEC,
+    tick: Callable[[], None] = lambda: None,
 ) -> Iterator[Received]:
-    """Keep up to ``slots`` calls open and yield their lines and receipts as they come."""
+    """Keep up to ``slots`` calls open and yield their lines and receipts as they come.
+
+    ``tick`` is called after each of them, and twice a second while all calls are silent.
+    """
     inbox: queue.SimpleQueue = queue.SimpleQueue()
     open_calls: set[_Conversation] = set()
     while True:
+        tick()
         for call in islice(calls, slots - len(open_calls)):
             open_calls.add(_Conversation(ask, call, inbox, max_response_sec))
         if not open_calls:
             return
         most_urgent = min(open_calls, key=lambda conversation: conversation.deadline)
+        patience = min(max(0.0, most_urgent.deadline - time.monotonic()), _TICK_SEC)
         try:
-            conversation, line = inbox.get(
-                timeout=max(0.0, most_urgent.deadline - time.monotonic())
-            )
+            conversation, line = inbox.get(timeout=patience)
         except queue.Empty:
             if time.monotonic() < most_urgent.deadline:
                 continue

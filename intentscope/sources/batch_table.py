@@ -47,7 +47,7 @@ class BatchTable:
         self.columns = self._empty.columns[:-1]
 
     def batches(self) -> list[int]:
-        return _numbers(self.root, "batch=")
+        return self.root.numbers("batch=")
 
     def has(self, batch: int) -> bool:
         return (self.root / f"batch={batch}").exists()
@@ -67,7 +67,7 @@ class BatchTable:
 
     def history(self) -> DataFrame:
         """The rows committed so far with their ``batch``; replaced ones too, until merged."""
-        spans = set(_numbers(self._spans, "span="))
+        spans = set(self._spans.numbers("span="))
         recent = self._scan(n for n in self.batches() if n // self.batches_per_span not in spans)
         if not spans:
             return recent
@@ -79,8 +79,8 @@ class BatchTable:
         rows = self.history() if scope is None else self.history().where(scope)
         return self._newest(rows).select(*self.columns)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._scan([batch] if self.has(batch) else []).select(*self.columns)
+    def read_batch(self, *batches: int) -> DataFrame:
+        return self._scan(filter(self.has, batches)).select(*self.columns)
 
     def read_before(self, batch: int) -> DataFrame:
         """The rows of the earlier batches, whether or not this one has been stored yet."""
@@ -112,8 +112,3 @@ class BatchTable:
         staged = self.root / f"_staging/{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(staged.path)
         staged.move_to(target)
-
-
-def _numbers(folder: Location, prefix: str) -> list[int]:
-    names = (name for name in folder.names() if name.startswith(prefix))
-    return sorted(int(name.removeprefix(prefix)) for name in names)

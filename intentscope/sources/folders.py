@@ -35,6 +35,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of the entries that are called ``<prefix><number>``, in order."""
+        names = (name for name in self.names() if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in names)
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that a glob pattern finds below this folder."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)

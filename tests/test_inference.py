@@ -2,18 +2,21 @@
 
 import io
 import json
+import os
 import threading
 import time
 import urllib.error
+from collections import Counter
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from intentscope.operators.inference import CALLS_PER_WAVE, inference_summary, run_inference
+from intentscope.operators.inference import inference_summary, run_inference
 from intentscope.operators.outcomes import request_outcomes
 from intentscope.operators.responders import HttpWorkflow, LiveModel, converse
-from intentscope.sources.batch_table import BatchTable
 from tests.builders import ROUTES, finish, request, rows_of, table
 from tests.fakes import RecordingModel
 
@@ -42,7 +45,7 @@ def test_failures_become_rows_and_reading_asks_nobody_again(spark, folder, tmp_p
     ]
     model = RecordingModel(tmp_path, unreliable)
     for _ in range(2):
-        responder = LiveModel(model, 3, calls_per_wave=4)
+        responder = LiveModel(model, 3, calls_per_commit=4)
         log = run_inference(table(spark, "requests", sent), ROUTES, responder, folder)
         found = [
             row[1:] for row in rows_of(inference_summary(log), "request_id", "status", "n_lines")
@@ -103,26 +106,72 @@ def test_a_response_is_reused_only_for_the_same_question(spark, folder, tmp_path
         assert len(model.calls()) == calls_so_far
 
 
-def test_a_stop_repeats_one_wave_at_most(spark, folder, tmp_path, monkeypatch):
-    size, append = 2 * CALLS_PER_WAVE + 1, BatchTable.append
-    requests = table(spark, "requests", [request(n) for n in range(size)])
+def dying_model(tally, fatal_calls):
+    """Notes every call in a file. Amid the responses to some, the whole worker dies."""
 
     def ask(call):
-        with (tmp_path / "calls").open("a") as tally:
-            tally.write(".")
+        with tally.open("a") as file:
+            file.write(f"{call['request_id']:09d}\n")
+            file.flush()
+            number = file.tell() // 10
+        yield "event: ping"
+        if number in fatal_calls:
+            os._exit(1)
+        yield finish(str(call["request_id"]))
+
+    return ask
+
+
+def assert_whole_with_few_repeats(log, tally, size, most_repeats):
+    expected = [(n, seq) for n in range(size) for seq in (0, 1)]
+    assert rows_of(log.lines, "request_id", "seq") == expected
+    sent = Counter(map(int, tally.read_text().split()))
+    assert size < sent.total() <= size + most_repeats
+    counted = dict(rows_of(log.requests, "request_id", "interrupted"))
+    assert all(sent[n] - 1 <= counted[n] for n in range(size))
+    assert sum(counted.values()) <= most_repeats
+
+
+def test_a_stop_repeats_a_bounded_and_counted_number_of_calls(spark, folder, tmp_path):
+    requests, tally = table(spark, "requests", [request(n) for n in range(900)]), tmp_path / "calls"
+    model = LiveModel(dying_model(tally, {700}), max_concurrency=16, calls_per_commit=30)
+    with pytest.raises(Exception, match="Python worker"):
+        run_inference(requests, ROUTES, model, folder)
+    log = run_inference(requests, ROUTES, model, folder)
+    assert_whole_with_few_repeats(log, tally, 900, most_repeats=16 + 2 * 30)
+
+
+class RetriedModel(LiveModel):
+    """Runs failed tasks again, as a cluster does and a local session does not."""
+
+    def send(self, calls, journal):
+        for _ in range(2):
+            with pytest.raises(Exception, match="Python worker"):
+                super().send(calls, journal)
+        super().send(calls, journal)
+
+
+def test_a_lost_task_goes_on_where_it_was(spark, folder, tmp_path):
+    requests, tally = table(spark, "requests", [request(n) for n in range(300)]), tmp_path / "calls"
+    model = RetriedModel(dying_model(tally, {105, 110}), max_concurrency=4, calls_per_commit=10)
+    log = run_inference(requests, ROUTES, model, folder)
+    assert_whole_with_few_repeats(log, tally, 300, most_repeats=2 * (4 + 10))
+
+
+def test_all_other_calls_are_made_and_saved_while_one_hangs(spark, folder):
+    def saved_calls():
+        pages = Path(folder).glob("_journals/*/*/*.parquet")
+        return sum(pq.read_table(page)["kind"].to_pylist().count("receipt") for page in pages)
+
+    def ask(call):
+        while call["request_id"] == 0 and saved_calls() < 199:
+            time.sleep(0.2)
         yield finish()
 
-    def stop_before_storing_the_second_wave(store, rows):
-        if store.batches():
-            rows.count()
-            raise RuntimeError("stopped")
-        append(store, rows)
-
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(BatchTable, "append", stop_before_storing_the_second_wave)
-        run_inference(requests, ROUTES, LiveModel(ask), folder)
-    assert run_inference(requests, ROUTES, LiveModel(ask), folder).lines.count() == size
-    assert len((tmp_path / "calls").read_text()) == size + CALLS_PER_WAVE
+    requests = table(spark, "requests", [request(n) for n in range(200)])
+    model = LiveModel(ask, max_concurrency=16, calls_per_commit=7, commit_sec=0.1)
+    log = run_inference(requests, ROUTES, model, folder)
+    assert rows_of(log.requests.groupBy("error", "interrupted").count()) == [(None, 0, 200)]
 
 
 def test_a_missing_token_fails_the_job_and_stores_nothing(spark, folder):
