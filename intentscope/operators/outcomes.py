@@ -82,6 +82,11 @@ def response_totals(events: DataFrame) -> DataFrame:
     before it give summed tokens, costs and running costs for either side, and the last of them the
     price factors and ``latency_sec``.
     """
+    return fold_blocks(block_totals(events))
+
+
+def fold_blocks(blocks: DataFrame) -> DataFrame:
+    """From `block_totals` to `response_totals`."""
     earlier = Window.partitionBy("request_id").orderBy("block")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = {"earlier_finishes": F.count("finish").over(earlier)}
@@ -89,8 +94,8 @@ def response_totals(events: DataFrame) -> DataFrame:
         earlier_tokens = F.coalesce(F.sum(f"{side}_tokens").over(earlier), F.lit(0))
         running = f"{side}_running_usd"
         carried[running] = F.col(running) + earlier_tokens * F.col(f"{side}_rate")
-    blocks = _block_totals(events).withColumns(carried).where("earlier_finishes = 0")
-    totals = blocks.groupBy("request_id").agg(
+    in_time = blocks.withColumns(carried).where("earlier_finishes = 0")
+    totals = in_time.groupBy("request_id").agg(
         *exprs("min(finish) AS finish", "max(last_call) AS last_call"),
         *exprs(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in _TOTALS.items())),
     )
@@ -105,7 +110,7 @@ def response_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def _block_totals(events: DataFrame) -> DataFrame:
+def block_totals(events: DataFrame) -> DataFrame:
     """The totals of each block up to its own first terminal event, and its summed rates."""
     call = F.struct(
         "seq",

@@ -1,16 +1,14 @@
 """A table of the current result per run, model and example, kept up day by day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.functions.values import exprs, utc_date
 from intentscope.operators.answers import with_predictions
 from intentscope.operators.outcomes import request_outcomes
 from intentscope.operators.requests import is_generation
-from intentscope.sources.batch_table import BatchTable
+from intentscope.sources.bucket_table import KEYS_PER_BUCKET, BucketTable
 
 _KEY = ["run_label", "model", "example_id"]
-_MOST_RUNS_IN_FILTER = 1_000
 _RESULT = "struct(sent_at, request_id, status, predict_intent)"
 _SCHEMA = """
     run_label string, model string, example_id bigint, request_id bigint, sent_at timestamp,
@@ -29,41 +27,36 @@ class CurrentResults:
     """The latest attempt at each key wins, even if it failed.
 
     Attempts are counted per day, so that a day can be merged again, or out of order, without
-    counting anything twice. A merge writes only the keys it touches and is committed whole.
+    counting anything twice. A merge reads and writes only the buckets of keys that it touches, so
+    runs that are over cost it nothing, and it is committed whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, _SCHEMA, key=_KEY)
+    def __init__(
+        self, spark: SparkSession, path: str, keys_per_bucket: int = KEYS_PER_BUCKET
+    ) -> None:
+        self.table = BucketTable(spark, path, _SCHEMA, _KEY, keys_per_bucket)
 
     def merge(self, attempts: DataFrame) -> None:
-        """Merge the `attempted_results` of one or more whole days."""
+        """Merge the `attempted_results` of whole days. They are read several times."""
         daily = attempts.groupBy(*_KEY, "day").agg(
             *exprs(f"max({_RESULT}) AS result", "count(*) AS n")
         )
         arriving = daily.groupBy(*_KEY).agg(
             *exprs("max(result) AS new", "collect_list(struct(day, n)) AS new_days")
         )
-        stored = self.table.read(_in_runs_of(attempts)).selectExpr(
-            *_KEY, f"{_RESULT} AS old", "daily_attempts AS old_days"
-        )
-        other_days = (
-            "filter(coalesce(old_days, array()), d -> NOT array_contains(new_days.day, d.day))"
-        )
-        merged = arriving.join(stored, _KEY, "left").selectExpr(
-            *_KEY,
-            "if((old.sent_at, old.request_id) > (new.sent_at, new.request_id), old, new) AS result",
-            f"sort_array(concat({other_days}, new_days)) AS daily_attempts",
-        )
-        self.table.append(merged.select("*", "result.*"))
+        self.table.update(attempts, lambda stored: _merged(arriving, stored))
 
     def read(self) -> DataFrame:
         attempts = "aggregate(daily_attempts, 0L, (total, d) -> total + d.n) AS attempts"
         return self.table.read().selectExpr("* EXCEPT (daily_attempts)", attempts)
 
 
-def _in_runs_of(attempts: DataFrame) -> Column:
-    """A filter that spares a merge the stored runs that are over."""
-    runs = attempts.select("run_label").distinct().take(_MOST_RUNS_IN_FILTER + 1)
-    if len(runs) > _MOST_RUNS_IN_FILTER:
-        return F.lit(True)
-    return F.col("run_label").isin([run.run_label for run in runs])
+def _merged(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    known = stored.selectExpr(*_KEY, f"{_RESULT} AS old", "daily_attempts AS old_days")
+    other_days = "filter(coalesce(old_days, array()), d -> NOT array_contains(new_days.day, d.day))"
+    merged = arriving.join(known, _KEY, "left").selectExpr(
+        *_KEY,
+        "if((old.sent_at, old.request_id) > (new.sent_at, new.request_id), old, new) AS result",
+        f"sort_array(concat({other_days}, new_days)) AS daily_attempts",
+    )
+    return merged.select("*", "result.*")

@@ -1,4 +1,20 @@
-"""The outcome and cost of every response in a live log, giving up on those that fall silent."""
+"""The outcome and cost of every response in a live log, giving up on those that fall silent.
+
+Only the lines before a response's first silence count, and a late line can close what looked like a
+silence. So each request has a small state that any later batch can be merged into:
+
+* one row per *stretch* of time without a silence. New lines extend stretches or join them.
+* one row per *block* of 4,096 positions that has milestones, that is terminal or usage events, with
+  the totals of those in the first stretch.
+
+A batch reads the state of the requests that it touches. It goes back to stored milestones only for
+a block that gets a new one, or across whose milestones the end of the first stretch has moved. What
+a batch costs therefore does not grow with the age of a response.
+"""
+
+from __future__ import annotations
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +22,22 @@ from pyspark.sql import functions as F
 from intentscope.config import CLASSIFICATION_TIMEOUT_SEC
 from intentscope.functions.values import clock_period, exprs
 from intentscope.operators import events as ev
-from intentscope.operators.outcomes import FINISHED, UNFINISHED, milestone_fields, response_totals
-from intentscope.session import materialize
+from intentscope.operators.outcomes import (
+    FINISHED,
+    UNFINISHED,
+    block_totals,
+    fold_blocks,
+    milestone_fields,
+)
+from intentscope.session import materialize, side_by_side
+from intentscope.sources.batch_table import BatchTable
+from intentscope.sources.bucket_table import BucketTable
+from intentscope.sources.partitions import no_rows
 from intentscope.streaming.job import StreamJob, request_scope
 
+# A batch rewrites the buckets that it touches, so they are smaller than those of a daily job.
+REQUESTS_PER_BUCKET = 50_000
+
 _FIGURES = {
     "prompt_tokens": "bigint",
     "completion_tokens": "bigint",
@@ -17,19 +45,24 @@ _FIGURES = {
     "completion_cost_usd": "double",
     "latency_sec": "double",
 }
+_MILESTONE = f"seq bigint, ts timestamp, terminal boolean, answer string, {ev.USAGE_SCHEMA}"
+_TIMES = "request_id bigint, first_ts timestamp, last_ts timestamp"
+_WIDEST = ("min(first_ts) AS first_ts", "max(last_ts) AS last_ts")
+_BLOCK = ["request_id", "block"]
 
 
 class OutcomeTracker(StreamJob):
     """Follows response lines and keeps one row per request in ``outcomes``.
 
-    Only the lines before a response's first silence of more than ``patience_sec`` count. A late
-    line can close what looked like a silence, so each batch works out its requests afresh from a
-    small record: their terminal and usage events, and the first and last time that they showed life
-    in each *period* of ``patience_sec``. No silence fits inside a period.
+    A silence is a gap of more than ``patience_sec`` between two lines of a response.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, patience_sec: int = CLASSIFICATION_TIMEOUT_SEC
+        self,
+        spark: SparkSession,
+        folder: str,
+        patience_sec: int = CLASSIFICATION_TIMEOUT_SEC,
+        requests_per_bucket: int = REQUESTS_PER_BUCKET,
     ) -> None:
         super().__init__(spark, folder)
         self.patience_sec = patience_sec
@@ -39,30 +72,32 @@ class OutcomeTracker(StreamJob):
             f"request_id bigint, first_ts timestamp, status string, answer string, {figures}",
             key=["request_id"],
         )
-        milestone = f"seq bigint, ts timestamp, terminal boolean, answer string, {ev.USAGE_SCHEMA}"
-        self._activity = self.table(
-            "activity",
-            "request_id bigint, period bigint, first_ts timestamp, last_ts timestamp, "
-            f"milestone struct<{milestone}>",
+        # These batches are read by number and never all at once, so they need no merging.
+        self.signs = BatchTable(
+            spark,
+            f"{self.folder}/signs",
+            f"{_TIMES}, milestone struct<{_MILESTONE}>",
+            sort_by=["request_id"],
+            batches_per_span=sys.maxsize,
+        )
+        totals = dict(_totals_of(no_rows(spark, f"request_id bigint, {_MILESTONE}")).dtypes)
+        self.state = BucketTable(
+            spark,
+            f"{self.folder}/state",
+            f"""{_TIMES}, last_batch bigint, heard_until timestamp,
+                block bigint, batches array<bigint>, totals {totals["totals"]}""",
+            ["request_id"],
+            requests_per_bucket,
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._activity.append(self._signs_of_life(rows), batch)
-
-        touched = self._activity.read_batch(batch).select("request_id")
-        known = self._activity.read(request_scope(touched))
-        of_touched = known.join(touched, "request_id", "left_semi")
-        heard = materialize(self._until_first_silence(of_touched))
-        events = known.where("milestone IS NOT NULL").select("request_id", "period", "milestone.*")
-        totals = response_totals(events.join(heard, "request_id").where("period <= last_period"))
-        outcomes = heard.join(totals, "request_id", "left").selectExpr(
-            "request_id",
-            "first_ts",
-            f"if(answer IS NULL, '{UNFINISHED}', '{FINISHED}') AS status",
-            "answer",
-            *(f"CAST(coalesce({name}, 0) AS {kind}) AS {name}" for name, kind in _FIGURES.items()),
+        self.signs.append(self._signs_of_life(rows), batch)
+        signs = self.signs.read_batch(batch)
+        self.state.update(
+            signs, lambda stored: self._recount(self._merge(stored, signs, batch)), batch
         )
-        self.outcomes.append(outcomes, batch)
+        touched = self.state.read_written(batch).where(F.col("last_batch") == batch)
+        self.outcomes.append(_outcomes_of(touched), batch)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
@@ -70,7 +105,7 @@ class OutcomeTracker(StreamJob):
     def _signs_of_life(self, lines: DataFrame) -> DataFrame:
         """One row for each line that may be a milestone, and one per period for all the others."""
         kinds = (ev.TERMINAL, ev.USAGE)
-        period = clock_period("ts", self.patience_sec).alias("period")
+        period = clock_period("ts", self.patience_sec)
         candidate = F.when(ev.may_be_kind(*kinds), F.struct("seq", "ts", "line")).alias("candidate")
         spans = lines.groupBy("request_id", period, candidate).agg(
             *exprs("min(ts) AS first_ts", "max(ts) AS last_ts")
@@ -79,16 +114,73 @@ class OutcomeTracker(StreamJob):
         milestone = F.when(ev.is_kind(*kinds), F.struct(*milestone_fields()))
         return decoded.withColumn("milestone", milestone)
 
-    def _until_first_silence(self, activity: DataFrame) -> DataFrame:
-        """Each request's ``first_ts``, and the ``last_period`` in which its lines count."""
-        in_time_order = "OVER (PARTITION BY request_id ORDER BY period)"
-        gap = f"unix_micros(first_ts) - unix_micros(lag(last_ts) {in_time_order})"
-        return (
-            activity.groupBy("request_id", "period")
-            .agg(*exprs("min(first_ts) AS first_ts", "max(last_ts) AS last_ts"))
-            .selectExpr("*", f"{gap} > {self.patience_sec * 1_000_000} AS after_silence")
-            .selectExpr("*", f"count_if(after_silence) {in_time_order} AS silences")
-            .where("silences = 0")
-            .groupBy("request_id")
-            .agg(*exprs("min(first_ts) AS first_ts", "max(period) AS last_period"))
+    def _merge(self, stored: DataFrame, signs: DataFrame, batch: int) -> DataFrame:
+        """The stretches and blocks after a batch. A block is ``stale`` if its totals may be.
+
+        No silence fits into a period of ``patience_sec``, so signs are combined per period first.
+        However many lines a request has, its window then sees just one row for each.
+        """
+        # Every sign counts for a stretch, whose block is null, and a milestone for its block too.
+        own_block = f"array(NULL, shiftright(milestone.seq, {ev.BLOCK_BITS}))"
+        period = F.when(F.isnull("block"), clock_period("first_ts", self.patience_sec))
+        arriving = (
+            signs.selectExpr("*", f"explode_outer(nvl2(milestone, {own_block}, NULL)) AS block")
+            .groupBy(*_BLOCK, period.alias("period"))
+            .agg(*exprs(*_WIDEST, f"nvl2(block, array({batch}L), NULL) AS batches"))
         )
+        in_time_order = "PARTITION BY request_id, block ORDER BY first_ts, last_ts"
+        earlier = f"{in_time_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        gap = f"unix_micros(first_ts) - unix_micros(max(last_ts) OVER ({earlier}))"
+        merged = (
+            stored.unionByName(arriving, allowMissingColumns=True)
+            .repartition("request_id")
+            .selectExpr("*", f"block IS NULL AND {gap} > {self.patience_sec}e6 AS after_silence")
+            .selectExpr("*", f"count_if(after_silence) OVER ({in_time_order}) AS stretch")
+            .groupBy(*_BLOCK, "stretch")
+            .agg(
+                *exprs(*_WIDEST, "flatten(collect_list(batches)) AS batches"),
+                *exprs("any_value(totals, true) AS totals", "max(heard_until) AS counted_until"),
+            )
+        )
+        first_end = "min(if(block IS NULL, last_ts, NULL)) OVER (PARTITION BY request_id)"
+        is_crossed = """heard_until != counted_until
+            AND last_ts > least(heard_until, counted_until)
+            AND first_ts <= greatest(heard_until, counted_until)"""
+        return merged.withColumn("heard_until", F.expr(first_end)).selectExpr(
+            "* EXCEPT (stretch, counted_until)",
+            f"{batch}L AS last_batch",
+            f"block IS NOT NULL AND (array_contains(batches, {batch}) OR {is_crossed}) AS stale",
+        )
+
+    def _recount(self, merged: DataFrame) -> DataFrame:
+        """Work out the totals of the stale blocks anew, from the batches with their milestones."""
+        merged = materialize(merged)
+        stale = merged.where("stale").drop("totals")
+        batches, scope = side_by_side(
+            self.spark,
+            stale.select(F.explode("batches")).distinct().collect,
+            lambda: request_scope(stale),
+        )
+        if not batches:
+            return merged
+        signs = self.signs.read_batch(*(batch for (batch,) in batches)).where(scope)
+        events = signs.where("milestone IS NOT NULL").select("request_id", "milestone.*")
+        heard = events.select("*", ev.seq_block()).join(stale, _BLOCK).where("ts <= heard_until")
+        return merged.where("NOT stale").unionByName(stale.join(_totals_of(heard), _BLOCK, "left"))
+
+
+def _totals_of(events: DataFrame) -> DataFrame:
+    blocks = block_totals(events)
+    return blocks.select(*_BLOCK, F.struct(*blocks.drop(*_BLOCK).columns).alias("totals"))
+
+
+def _outcomes_of(state: DataFrame) -> DataFrame:
+    totals = fold_blocks(state.where("totals IS NOT NULL").select(*_BLOCK, "totals.*"))
+    first_stretches = state.where("block IS NULL AND last_ts = heard_until")
+    return first_stretches.join(totals, "request_id", "left").selectExpr(
+        "request_id",
+        "first_ts",
+        f"if(answer IS NULL, '{UNFINISHED}', '{FINISHED}') AS status",
+        "answer",
+        *(f"CAST(coalesce({name}, 0) AS {kind}) AS {name}" for name, kind in _FIGURES.items()),
+    )

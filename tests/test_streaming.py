@@ -142,13 +142,13 @@ def test_a_late_line_closes_a_silence(spark, folder, tmp_path):
 
 
 def test_only_touched_requests_are_searched_for_silences(spark, folder, monkeypatch):
-    job, search, searched = OutcomeTracker(spark, folder), OutcomeTracker._until_first_silence, []
+    job, search, searched = OutcomeTracker(spark, folder), OutcomeTracker._merge, []
 
-    def watched(tracker, activity):
-        searched.append(rows_of(activity.select("request_id").distinct()))
-        return search(tracker, activity)
+    def watched(tracker, stored, signs, batch):
+        searched.append(rows_of(stored.select("request_id").distinct()))
+        return search(tracker, stored, signs, batch)
 
-    monkeypatch.setattr(OutcomeTracker, "_until_first_silence", watched)
+    monkeypatch.setattr(OutcomeTracker, "_merge", watched)
     for batch, ids in enumerate([(1, 2, 3), (1, 3)]):
         job.apply(table(spark, "response_lines", [response(n, "")[0] for n in ids]), batch)
     assert searched[-1] == [(1,), (3,)]
