@@ -38,7 +38,8 @@ _CALL_COLUMNS = {
 class Export:
     """The tree at ``root``, and what could not be put into it faithfully.
 
-    ``skipped`` has the runs and models whose names make no folder, with their ``n_requests``.
+    ``skipped`` has the runs and models whose names make no folder, or that need the file of another
+    model as a folder, with their ``n_requests``.
     ``broken`` has the requests with a comma or newline in a field, which the format cannot quote.
     """
 
@@ -64,16 +65,18 @@ def export_run_files(
     All runs and models are written unless some are named. Their files replace earlier ones, and
     those of others stay. Rows go by ``request_id``. The reports take the tree as their input.
     """
-    wanted = requests.where(~is_generation())
+    logged = requests.where(~is_generation())
+    wanted = logged.join(_blocked_pairs(logged), _PAIR, "left")
     for column, names in zip(RUN_AND_MODEL, (run_labels, models)):
         wanted = wanted if names is None else wanted.where(F.col(column).isin(list(names)))
-    outcomes = with_predictions(priced_outcomes(wanted.where(_makes_folders()), lines))
+    is_written = _makes_folders() & F.isnull("blocked")
+    outcomes = with_predictions(priced_outcomes(wanted.where(is_written), lines))
     outcomes = materialize(outcomes.drop("answer", "body", "running_cost_usd"), columnar=True)
     calls, summary = outcomes.where(is_connected()), materialize(cost_summary(outcomes))
 
     root = f"{output.rstrip('/')}/{TREE_NAME}"
     write_tree(_file_pieces(calls, summary), root, ["section", "request_id"])
-    skipped = wanted.where(~_makes_folders()).groupBy(*_PAIR).agg(F.expr("count(*) AS n_requests"))
+    skipped = wanted.where(~is_written).groupBy(*_PAIR).agg(F.expr("count(*) AS n_requests"))
     is_broken = F.concat_ws("", *result_files.FIELDS).rlike("[,\n]")
     return Export(root, skipped, calls.where(is_broken).select(*_PAIR, "request_id"))
 
@@ -142,6 +145,19 @@ def _makes_folders() -> Column:
     return F.coalesce(is_usable, F.lit(False))
 
 
+def _blocked_pairs(requests: DataFrame) -> DataFrame:
+    """Models such as ``a/result.csv``, which are ``blocked`` in a run that also has ``a``."""
+    file_names = f"'{result_files.FILE_NAME}', '{cost_files.FILE_NAME}'"
+    pairs = requests.select(*_PAIR).distinct()
+    owners = (
+        pairs.selectExpr("*", "posexplode(split(model, '/')) AS (depth, folder)")
+        .where(f"depth > 0 AND folder IN ({file_names})")
+        .withColumn("owner", F.expr("substring_index(model, '/', depth)"))
+    )
+    blocked = owners.join(pairs.toDF("run_label", "owner"), ["run_label", "owner"], "left_semi")
+    return materialize(blocked.selectExpr(*_PAIR, "true AS blocked").distinct(), columnar=True)
+
+
 def _file_pieces(calls: DataFrame, summary: DataFrame) -> DataFrame:
     """The text of both files: a header, one piece per call, and the cost file's summary."""
 
