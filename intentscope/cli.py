@@ -11,12 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from intentscope.config import Experiment
-from intentscope.operators.inference import CALLS_PER_WAVE
-from intentscope.operators.responders import MAX_RESPONSE_SEC, HttpWorkflow, LiveModel
+from intentscope.operators.responders import (
+    CALLS_PER_COMMIT,
+    MAX_RESPONSE_SEC,
+    HttpWorkflow,
+    LiveModel,
+)
 from intentscope.plans.exchange import ImportedRuns, export_run_files
 from intentscope.plans.experiment import run_experiment
 from intentscope.plans.generation import generate_dataset
+from intentscope.plans.reconciliation import SpendLedger
 from intentscope.plans.reports import StoreReports, run_reports
+from intentscope.plans.review import review_errors
 from intentscope.plans.sweep import sweep_tree
 from intentscope.plans.verification import verify_models
 from intentscope.queries.catalog import all_queries
@@ -24,6 +30,8 @@ from intentscope.session import get_session, write_and_read
 from intentscope.sources.example_store import ExampleStore
 from intentscope.sources.results import ResultStore
 from intentscope.sources.tables import Tables
+from intentscope.streaming.dataset import DatasetLoader
+from intentscope.streaming.job import StreamJob
 from intentscope.streaming.monitors import MONITORS
 
 _READING_ORDER = ("window_start", "run_label", "place", "model")
@@ -94,11 +102,30 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return runs.unpaired.read()
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Book all billed calls of the logs in a ledger; show what the money was spent on."""
+    logs, ledger = Tables(spark, args.tables), SpendLedger(spark, args.output)
+    ledger.book(logs["requests"], logs["response_lines"])
+    return ledger.totals()
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write CSV sheets of the wrong answers in the logs; show how many each model gave."""
+    logs = Tables(spark, args.tables)
+    wrong = review_errors(logs["requests"], logs["response_lines"], args.output, args.run_label)
+    return wrong.groupBy("run_label", "model").count()
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the files that land in a dataset folder into a table; show the count per label."""
+    job = DatasetLoader(spark, args.output, args.config.taxonomy)
+    return _streamed(job, job.arrivals(args.dataset), args.every)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on log tables that new Parquet files keep landing in."""
     job, stream = MONITORS[args.monitor](Tables(spark, args.tables), args.output)
-    job.start(stream, args.every).awaitTermination()
-    return job.result()
+    return _streamed(job, stream, args.every)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,6 +134,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_and_read(result, args.output) if args.output else result
 
 
+def _streamed(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame:
+    if every:
+        job.start(stream, every).awaitTermination()
+    else:
+        job.catch_up(stream)
+    return job.result()
+
+
 def _classification_run(spark: SparkSession, args: argparse.Namespace) -> dict:
     config = args.config
     examples = ExampleStore(spark, f"{args.output}/examples", config.taxonomy)
@@ -125,7 +160,7 @@ def _classification_run(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _responder(args: argparse.Namespace) -> LiveModel:
     ask = args.ask or HttpWorkflow(args.endpoint, args.token_variable)
-    return LiveModel(ask, args.concurrency, args.calls_per_wave, args.max_response_sec)
+    return LiveModel(ask, args.concurrency, args.calls_per_commit, args.max_response_sec)
 
 
 def _settings(path: str) -> Experiment:
@@ -170,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     asking.add_argument("--concurrency", type=int, default=16, help="most calls open at one time")
     asking.add_argument(
-        "--calls-per-wave", type=int, default=CALLS_PER_WAVE, help="most calls that a stop repeats"
+        "--calls-per-commit", type=int, default=CALLS_PER_COMMIT, help="how often a task saves"
     )
     asking.add_argument(
         "--max-response-sec", type=float, default=MAX_RESPONSE_SEC, help="cuts an endless response"
@@ -210,11 +245,24 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--input", required=True, help=tree)
     importing.add_argument("--output", required=True, help="folder for the tables")
 
-    follow = command("follow", _follow)
+    reconcile = command("reconcile", _reconcile)
+    reconcile.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
+    reconcile.add_argument("--output", required=True, help="folder of the ledger")
+
+    review = command("review", _review, some_runs)
+    review.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
+    review.add_argument("--output", required=True, help="folder for the sheets")
+
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--output", required=True, help="folder for the job's tables and progress")
+    live.add_argument("--every", help="such as '1 minute'; without it, catch up once and end")
+
+    load = command("load", _load, settings, live)
+    load.add_argument("--dataset", required=True, help="folder of the labelled CSV files")
+
+    follow = command("follow", _follow, live)
     follow.add_argument("monitor", choices=MONITORS)
     follow.add_argument("--tables", required=True, help="folder of <name>.parquet folders")
-    follow.add_argument("--output", required=True, help="folder for the job's tables and progress")
-    follow.add_argument("--every", help="such as '1 minute'; without it, catch up once and end")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

@@ -89,6 +89,25 @@ def _slice_sizes(sliced: DataFrame, *by: str) -> DataFrame:
     return sliced.groupBy(*by, "slice").agg(*exprs("count(*) AS size", "min(slot) AS start"))
 
 
+def running_total(
+    rows: DataFrame, by: Sequence[str], position: str, value: str, name: str, stretch_bits: int
+) -> DataFrame:
+    """Add the sum of ``value`` in each group up to and including a row's whole-number ``position``.
+
+    Rows are summed within stretches of ``2 ** stretch_bits`` positions, and only one total per
+    stretch meets in a window over the group. ``rows`` is read twice.
+    """
+    stretch = ["group", "stretch"]
+    placed = rows.withColumns(
+        {"group": F.struct(*by), "stretch": F.shiftright(position, stretch_bits)}
+    )
+    totals = placed.groupBy(*stretch).agg(F.sum(value).alias("own"))
+    earlier = "sum(own) OVER (PARTITION BY group ORDER BY stretch) - own AS earlier"
+    within = F.sum(value).over(Window.partitionBy(*stretch).orderBy(position))
+    joined = placed.join(totals.selectExpr(*stretch, earlier), stretch)
+    return joined.select(*rows.columns, (F.col("earlier") + within).alias(name))
+
+
 def exact_percentiles(
     rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:

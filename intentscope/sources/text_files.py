@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentscope.operators.frames import running_total
 from intentscope.sources.trees import SPLIT_BYTES, byte_ranges, list_tree, read_ranges
 
 _BLOCK_BITS = 16
@@ -60,12 +61,6 @@ def with_running_count(lines: DataFrame, counted: Column, name: str) -> DataFram
 
     Lines are counted in blocks, so no task has to see a whole file.
     """
-    block = ["run_label", "model", "block"]
-    marked = lines.withColumns(
-        {"block": F.shiftright("line_no", _BLOCK_BITS), name: counted.cast("bigint")}
-    )
-    totals = marked.groupBy(*block).agg(F.sum(name).alias("own"))
-    earlier = "sum(own) OVER (PARTITION BY run_label, model ORDER BY block) - own AS earlier"
-    in_block = F.sum(name).over(Window.partitionBy(*block).orderBy("line_no"))
-    joined = marked.join(totals.selectExpr(*block, earlier), block)
-    return joined.select(*lines.columns, (F.col("earlier") + in_block).alias(name))
+    marked = lines.withColumn("counted", counted.cast("bigint"))
+    file = ["run_label", "model"]
+    return running_total(marked, file, "line_no", "counted", name, _BLOCK_BITS).drop("counted")

@@ -7,7 +7,7 @@ import pytest
 from intentscope.cli import main
 from intentscope.sources.tables import Tables
 from intentscope.streaming.monitors import MONITORS
-from tests.builders import finish, request, response, says, table, write_files, write_tables
+from tests.builders import finish, request, response, says, table, usage, write_files, write_tables
 
 SETTINGS = ["--config", str(Path(__file__).parents[1] / "examples" / "experiment.json")]
 
@@ -62,6 +62,16 @@ def test_export_then_sweep_and_import(spark, tmp_path, folder, capsys):
     assert spark.read.parquet(f"{folder}/imported/results").first().predict_intent == "A"
 
 
+def test_reconcile_and_review(spark, tmp_path, folder, capsys):
+    lines = response(1, usage(), says("B"))
+    logs = write_tables(tmp_path, {"requests": [request(1)], "response_lines": lines})
+    main(["reconcile", "--tables", logs, "--output", f"{folder}/ledger"])
+    (totals,) = printed_rows(capsys)
+    assert (totals["category"], totals["tokens"]) == ("finished", "110")
+    main(["review", "--tables", logs, "--output", folder, "--run-label", "0.9"])
+    assert printed_rows(capsys) == [{"run_label": "0.9", "model": "m1", "count": "1"}]
+
+
 def test_query(spark, sample_tables, folder, capsys):
     main(["query", "leaderboard", "--tables", sample_tables, "--output", folder])
     assert len(printed_rows(capsys)) == spark.read.parquet(folder).count() > 0
