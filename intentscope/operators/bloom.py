@@ -1,6 +1,6 @@
 """A Bloom filter of a table's keys, to narrow a much larger table before it is shuffled.
 
-Spark adds such a filter by itself only for a few million keys, and only after a selective predicate.
+Spark adds such a filter by itself only for a few million keys, and after a selective predicate.
 This one is built and tested with plain column expressions. All bits of a key lie in one 64-bit word
 (Putze, Sanders and Singler, 2007), so a test costs two hashes and a single lookup.
 """
@@ -25,7 +25,7 @@ _PAGE_WORDS = 1 << _PAGE_BITS
 class BloomFilter:
     """The values in the only column of ``keys``, which is read twice unless its ``count`` is given.
 
-    At 16 bits a key, about one foreign value in 200 passes for a member. The filter is broadcast and
+    At 16 bits a key, about one foreign value in 200 passes the test. The filter is broadcast and
     never outgrows ``max_bytes``; with more keys than fit, more values pass.
     """
 

@@ -91,7 +91,7 @@ class LiveModel:
     ``max_response_sec`` only guards against a response that keeps talking and never ends. If
     ``ask`` has a method ``check_setup``, each task calls that first, and its errors fail the job.
 
-    Each task keeps its calls going until it has none left. It saves what it has received after every
+    Each task keeps its calls going until it has none left. It saves what has come in after every
     ``calls_per_commit`` calls, and ``commit_sec`` after a call has finished. So a stop repeats the
     calls that were open, and at most ``calls_per_commit`` more for each task.
     """

@@ -11,7 +11,7 @@ from intentscope.sources.tables import Tables
 
 
 def spend_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Book every billed model call in a ledger, and total it per run, model and kind of spending."""
+    """Book every billed model call in a ledger, and total it per run, model and category."""
     tables, ledger = Tables(spark, folder), SpendLedger(spark, work_folder(spark, "ledger"))
     ledger.book(tables["requests"], tables["response_lines"])
     return ledger.totals()

@@ -2,7 +2,7 @@
 
 Spark's own file source never sees a name that starts with ``_`` or ``.``. This one notes the new
 files of each trigger as a numbered *delivery* in a log folder, before it tells Spark of them. An
-offset is just the number of deliveries, so a batch that is repeated after a stop gets the same files
+offset is the number of deliveries, so a batch that is repeated after a stop gets the same files
 even if more have landed. The stream carries names, not contents: tasks open the files later.
 
 As with Spark's source, files must appear whole, by a rename, and the folders are listed where the

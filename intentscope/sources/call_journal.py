@@ -49,7 +49,7 @@ class Received(NamedTuple):
 
 @dataclass(frozen=True)
 class CallJournal:
-    """The pages below ``uri``. ``schema`` has the fields of `Received`, ``question`` and ``kind``."""
+    """The pages below ``uri``. ``schema`` is `Received` with ``question`` and ``kind``."""
 
     uri: str
     schema: StructType
@@ -90,7 +90,7 @@ class TaskJournal:
         self._claimed, self._unsettled = self._progress()
 
     def claim(self, calls: Iterable[Call]) -> Iterator[Call]:
-        """Those of the task's calls that are still owed. They must come in the same order always."""
+        """Those of the task's calls that are still owed. They must always come in one order."""
         claimed, unsettled = self._claimed, set(self._unsettled)
         owed = (
             (number, call)

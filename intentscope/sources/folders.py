@@ -26,6 +26,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 

@@ -8,7 +8,7 @@ steps, all below the ``root`` that holds the tables:
 2. One rename makes them ``_pending``. From then on `read_partitions` gives the new rows.
 3. They are moved into place. The folders that they displace end up in ``_replaced``.
 
-So a stop leaves all the old rows or all the new ones, and the next write finishes step 3. This needs
+So a stop leaves all old rows or all new ones, and the next write finishes step 3. This needs
 one writer per root and a file system that renames folders atomically, such as HDFS.
 """
 
