@@ -1,4 +1,4 @@
-"""Connected components of links between 64-bit numbers."""
+"""Connected components of links between numbers or names."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def components_of(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
         merges, rest = contract(graph, seed)
         if rest.count() > task_links:
             return follow(merges, solve(rest, seed + 1))
-        return follow(merges, rest.repartition(1).mapInArrow(_settle, "node long, component long"))
+        return follow(merges, rest.repartition(1).mapInArrow(_settle, merges.schema))
 
     return solve(materialize(links), 0)
 
@@ -38,8 +38,9 @@ def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if ends := [np.stack([batch["source"], batch["target"]]) for batch in batches]:
-        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
-        leaders = np.arange(len(nodes))
-        unite(leaders, *places.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "component": nodes[leaders]})
+    if batches := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in batches])
+        coded = ends.dictionary_encode()
+        nodes, leaders = coded.dictionary, np.arange(len(coded.dictionary))
+        unite(leaders, *coded.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(leaders)})

@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intentscope.llm.batches import BATCH_BYTES, arrow_schema, slices
+from intentscope.llm.components import components_of
 from intentscope.llm.frames import Groups, store
 from intentscope.llm.text import text_of
 from intentscope.llm.warc_records import Fields, format_fields, gzip_record, parse_fields, read_file
 from intentscope.operators.frames import salted_join
+from intentscope.sources.folders import Location
 from intentscope.sources.task_files import new_folder, open_file, part_name, published, share_out
+from intentscope.sources.trees import list_tree
 
 RECORD_COLUMNS = """
     file string, ordinal bigint, record_type string, record_id string, concurrent_to array<string>,
@@ -35,6 +38,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _IS_RESPONSE = "record_type IN ('response', 'revisit', 'resource')"
 _IS_COMPANION = "record_type IN ('request', 'metadata')"
+_SUFFIXES = (".warc", ".warc.gz")
+_SALTS = 256
 _FILE_COLUMNS = "file string, n_captures bigint, size bigint"
 _URL = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#]*@)?(?P<host>[^/?#]*))?(?P<target>[^#]*)")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -85,8 +90,8 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
     ``fields`` holds a record's HTTP headers or metadata under lower-case names. A payload is the
     HTTP body as stored, and its digest is SHA-256; a revisit has only the digest that it states.
-    Without ``payloads``, that column is left null. Files are streamed, so they may have any size.
-    A damaged one fails the job, and is named.
+    Without ``payloads``, that column is left null. Files are streamed, so they may have any size,
+    and no name is passed over. A damaged one fails the job, and is named. So does a missing path.
     """
     schema = arrow_schema(RECORD_COLUMNS)
 
@@ -101,27 +106,37 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
             try:
                 yield from batches_of(uri)
             except (ValueError, OSError) as error:
                 raise ValueError(f"cannot read the archive {uri}: {error}") from error
 
-    listing = spark.read.format("binaryFile").load(
-        path, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
-    )
-    return share_out(listing.select("path")).mapInArrow(read, RECORD_COLUMNS)
+    if not (top := Location(spark, path)).exists():
+        raise FileNotFoundError(path)
+    if top.is_file():
+        archives = spark.range(1).select(F.lit(top.uri()).alias("uri"))
+    else:
+        archives = list_tree(spark, path, _SUFFIXES).select("uri")
+    return share_out(archives).mapInArrow(read, RECORD_COLUMNS)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = 10_000) -> DataFrame:
     """One row per capture: ``capture_id``, ``response``, ``requests``, ``metadata``, ``original``.
 
     The nested values are whole records. ``response`` is the response, revisit or resource record.
-    A request or metadata record belongs to it if either names the other, or if it names a record
-    that belongs so. Records whose response is missing still make a capture, without one. For a
-    revisit, ``original`` has the ``target_uri``, ``date``, ``payload_bytes`` and metadata
+    Two records are linked if either names the other, or if both name one that is missing, and a
+    request or metadata record belongs to the response that any chain of links leads to. Where
+    several are connected, each response is a capture of its own. A record then belongs to every
+    response that it is linked to directly, or else to the first that it reaches without passing
+    another. Records that reach none make a capture without a response.
+
+    For a revisit, ``original`` has the ``target_uri``, ``date``, ``payload_bytes`` and metadata
     ``fields`` of the capture that it refers to; it is null if that is not among the records.
 
+    No row could hold a capture that a third of all records name. So one with more than
+    ``records_per_row`` goes on in further rows, numbered by ``part``; part 0 has the response.
+
     Records with the same id are copies and count once. One without an id goes by its place in its
     file. Records of other types, and other columns, are ignored.
     """
@@ -132,17 +147,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     first_copy = F.row_number().over(Window.partitionBy("record_id").orderBy("file", "ordinal"))
     records = store(identified.withColumn("copy", first_copy).where("copy = 1").drop("copy"))
 
-    named = f"if({_IS_COMPANION} AND size(concurrent_to) > 0, concurrent_to, array(record_id))"
+    # One record may belong to very many captures, so it is first copied once per salt.
+    owners = _in_parts(store(_owners(records)), records_per_row)
+    owners = owners.withColumn("salt", _salt("capture_id"))
+    companions = (
+        records.where(_IS_COMPANION)
+        .join(owners.select("record_id", "salt").distinct(), "record_id", "left")
+        .join(owners, ["record_id", "salt"], "left")
+    )
     by_id = "(a, b) -> int(a.record_id > b.record_id) - int(a.record_id < b.record_id)"
     members = (
-        records.withColumn("named", F.explode(F.expr(named)))
-        .join(store(_detours(records)), "named", "left")
-        .groupBy(F.coalesce("capture_id", "named").alias("capture_id"))
+        companions.unionByName(records.where(_IS_RESPONSE), allowMissingColumns=True)
+        .fillna(0, "part")
+        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), "part")
         .agg(F.expr(f"array_sort(collect_list(struct({', '.join(columns)})), {by_id}) AS members"))
     )
-    once_each = "filter(members, (one, n) -> NOT one.record_id <=> get(members, n - 1).record_id)"
-    captures = members.withColumn("members", F.expr(once_each)).selectExpr(
+    captures = members.selectExpr(
         "capture_id",
+        "part",
         f"get(filter(members, member -> member.{_IS_RESPONSE}), 0) AS response",
         "filter(members, member -> member.record_type = 'request') AS requests",
         "filter(members, member -> member.record_type = 'metadata') AS metadata",
@@ -150,29 +172,59 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     return _with_originals(store(captures))
 
 
-def _detours(records: DataFrame) -> DataFrame:
-    """The ``capture_id`` of each request or metadata record that is ``named`` by another record."""
-    responses, companions = records.where(_IS_RESPONSE), records.where(_IS_COMPANION)
-    claims = responses.selectExpr("explode(concurrent_to) AS named", "record_id AS capture_id")
-    claimed = claims.join(companions.selectExpr("record_id AS named"), "named", "left_semi")
-    passed_on = (
-        companions.selectExpr("record_id AS named", "explode(concurrent_to) AS capture_id")
-        .join(companions.selectExpr("explode(concurrent_to) AS named"), "named", "left_semi")
-        .join(responses.selectExpr("record_id AS capture_id"), "capture_id", "left_semi")
+def _owners(records: DataFrame) -> DataFrame:
+    """The ``capture_id`` of each linked ``record_id`` that is no response, missing ones too."""
+    responses = records.where(_IS_RESPONSE).selectExpr("record_id AS target", "true AS to_response")
+    named = records.selectExpr(
+        "record_id AS source",
+        f"{_IS_RESPONSE} AS from_response",
+        "explode(array_except(concurrent_to, array(record_id, NULL))) AS target",
+    )
+    links = salted_join(named, responses, "target", _salt("source"), "left")
+    links = store(links.fillna(False, "to_response"))
+    direct = links.where("from_response != to_response").selectExpr(
+        "if(to_response, source, target) AS record_id",
+        "if(to_response, target, source) AS capture_id",
     )
-    return claimed.unionByName(passed_on)
+    between_others = links.where("NOT (from_response OR to_response)").select("source", "target")
+    if between_others.isEmpty():
+        return direct.distinct()
+
+    # Without a response, a capture is named after the missing record that may have been it.
+    firsts = direct.groupBy("record_id").agg(F.min("capture_id").alias("response"))
+    nodes = (
+        components_of(between_others)
+        .withColumnRenamed("node", "record_id")
+        .join(firsts, "record_id", "left")
+        .join(records.select("record_id", "record_type"), "record_id", "left")
+    )
+    name = "coalesce(min(response), min(if(record_type IS NULL, record_id, NULL)), min(record_id))"
+    clusters = Groups(store(nodes), "component", ["record_id"], capture_id=F.expr(name)).join()
+    return direct.distinct().union(clusters.where("response IS NULL").select(direct.columns))
+
+
+def _in_parts(owners: DataFrame, records_per_row: int) -> DataFrame:
+    parts = F.ceil(F.count("*") / records_per_row).cast("int")
+    large = Groups(owners, "capture_id", ["record_id"], having=parts > 1, parts=parts)
+    if large.summary.isEmpty():
+        return owners.withColumn("part", F.lit(0))
+    return large.join("left").withColumn("part", F.pmod(F.hash("record_id"), "parts")).drop("parts")
+
+
+def _salt(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(_SALTS))
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:
     """A third of all captures may revisit one page, so the join is salted."""
-    originals = captures.selectExpr("capture_id", "response.*", "metadata").selectExpr(
+    first_parts = captures.where("part = 0")
+    originals = first_parts.selectExpr("capture_id", "response.*", "metadata").selectExpr(
         "capture_id AS referred",
         "struct(target_uri, date, payload_bytes, metadata.fields AS fields) AS original",
     )
     referring = captures.withColumn("referred", F.col("response.refers_to"))
     revisits, others = (referring.where(f"referred IS {state}") for state in ("NOT NULL", "NULL"))
-    salt = F.pmod(F.hash("capture_id"), F.lit(256))
-    resolved = salted_join(revisits, originals, "referred", salt, "left")
+    resolved = salted_join(revisits, originals, "referred", _salt("capture_id"), "left")
     return others.unionByName(resolved, allowMissingColumns=True).drop("referred")
 
 

@@ -6,13 +6,15 @@ All addresses, pages and damaged files are made up for the test.
 import gzip
 import hashlib
 import zlib
+from itertools import chain
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from intentscope.llm.corpus import read_table
 from intentscope.llm.warc import _plan_captures, assemble_captures, read_records, write_archives
-from tests.builders import START, frame, rows_of
+from tests.builders import START, frame, rows_of, write_files
 from tests.llm.corpora import physical_plan
 
 PAGES = "page_id bigint, url string, html string, page int, payload int"
@@ -123,6 +125,56 @@ def test_records_find_each_other_across_files_and_in_both_directions(spark, tmp_
     ]
 
 
+def test_hidden_names_and_single_files_are_read(spark, tmp_path):
+    names = [".d.warc", "_b.warc", "_old/deep/c.warc", "a.warc"]
+    write_files(tmp_path, {name: record("resource", name).decode() for name in names})
+    assert rows_of(read_records(spark, str(tmp_path)), "record_id") == [(f"<{n}>",) for n in names]
+    assert read_records(spark, str(tmp_path / "_b.warc")).count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_records(spark, str(tmp_path / "missing"))
+
+
+def assembled(spark, folder, links, **options):
+    """The captures of records that name others. An id's first letter gives its record's type."""
+    kinds, random = {"r": "response", "q": "request", "m": "metadata"}, Random(0)
+    for name, named in links.items():
+        with (folder / f"{random.randrange(4)}.warc").open("ab") as file:
+            file.write(record(kinds[name[0]], name, *named))
+    captures = assemble_captures(read_records(spark, str(folder)), **options)
+    ids = "array_compact(concat(array(response), requests, metadata).record_id)"
+    members = f"sort_array(transform({ids}, id -> btrim(id, '<>')))"
+    return rows_of(captures.selectExpr("btrim(capture_id, '<>')", "part", members))
+
+
+def test_captures_are_the_groups_of_a_plain_union_find(spark, tmp_path):
+    links = {"r-a": ["q-a"], "q-a": ["m-a"], "m-a": []}
+    links |= {"r-b": [], "q-b": ["r-b", "m-b"], "m-b": []}
+    links |= {"r-c": [], "q-c": ["r-c", "absent"]}
+    random = Random(1)
+    for group in range(80):
+        names = [f"{kind}{group}-{n}" for n, kind in enumerate("rxqqqmmmm")]
+        for name in random.sample(names[:1] + names[2:], 7):
+            links[name] = random.choices(names, k=random.choice([0, 1, 1, 2]))
+
+    groups = {name: {name} for name in [*links, *chain(*links.values())]}
+    for name, named in links.items():
+        merged = groups[name].union(*map(groups.get, named))
+        groups |= dict.fromkeys(merged, merged)
+    expected = sorted({tuple(sorted(groups[name] & links.keys())) for name in links})
+    assert sorted(tuple(members) for _, _, members in assembled(spark, tmp_path, links)) == expected
+    assert expected[:2] == [("m-a", "q-a", "r-a"), ("m-b", "q-b", "r-b")]
+
+
+def test_connected_responses_stay_apart_and_a_huge_capture_comes_in_parts(spark, tmp_path):
+    links = {"r1": ["r2"], "r2": ["q2"], "q2": [], "m2": ["q2"], "q0": ["r1", "r2"], "m0": ["q0"]}
+    crowd = {f"m-{n}": ["r9"] for n in range(300)}
+    found = assembled(spark, tmp_path, links | crowd | {"r9": []}, records_per_row=50)
+    assert found[:2] == [("r1", 0, ["m0", "q0", "r1"]), ("r2", 0, ["m2", "q0", "q2", "r2"])]
+    assert [row[:2] for row in found[2:]] == [("r9", part) for part in range(6)]
+    assert sorted(chain(*(members for _, _, members in found[2:]))) == sorted([*crowd, "r9"])
+    assert "r9" in found[2][2] and max(len(members) for _, _, members in found) < 75
+
+
 WHOLE = record("resource", "r", block=b"0123456789")
 
 
