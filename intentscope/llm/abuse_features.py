@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Collection
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,7 @@ _EDGE_MARKS = string.punctuation + "¡¿«»‘’“”…"
 _DISGUISED = r"\pL[013457@$!*]+\pL|^[@$]\pL\pL|^\pL(?:[._*-]\pL){2,}"
 _STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 _NEAR_WORDS = 5
+_STEMS_PER_PATTERN = 1_000
 
 
 def bare_words(vocabulary: pa.Array) -> pa.Array:
@@ -116,9 +118,9 @@ def _word_kinds(vocabulary: pa.Array, stems: Collection[str]) -> dict[str, np.nd
         kinds[name] = pc.is_in(bare, pa.array(forms)).to_numpy(zero_copy_only=False)
         kinds[name][obfuscated] = [word in skeletons or word in starred for word in unmasked]
     kinds["learned"] = np.zeros(len(bare), bool)
-    if stems:
-        starts = pc.match_substring_regex(bare, f"^(?:{'|'.join(stems)})")
-        kinds["learned"] = starts.to_numpy(zero_copy_only=False)
+    for some in batched(stems, _STEMS_PER_PATTERN):
+        starts = pc.match_substring_regex(bare, f"^(?:{'|'.join(some)})")
+        kinds["learned"] |= starts.to_numpy(zero_copy_only=False)
     kinds["abuse"] = reduce(np.logical_or, (kinds[name] for name in ("learned", *LEXICONS)))
     return kinds
 

@@ -12,39 +12,34 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.llm.abuse_features import FEATURES, abuse_features, bare_words
-from intentscope.llm.batches import PerWorker, distinct_words, nest, with_batched
+from intentscope.llm.abuse_features import FEATURES, abuse_features
+from intentscope.llm.batches import PerWorker, with_batched
 from intentscope.llm.boosting import BoostedTrees, Isotonic
 from intentscope.llm.frames import fetch_texts, store
+from intentscope.llm.stems import ENOUGH_WORDS, StemEvidence
 from intentscope.llm.text import text_of
 from intentscope.session import task_count
 
 THRESHOLD = 0.5
 
 _FOLDS = 5
-_STEM_LENGTHS = range(3, 13)
-# So many different words of abuse explain a toxic text; more of them add no evidence.
-_ENOUGH_WORDS = 6
-# A stem must be this many times as frequent in toxic texts as in others to be a candidate.
-_MIN_LIFT = 8
-_CANDIDATES = 2000
-# It is chosen if it explains this many more words in toxic texts than it has in others.
-_MIN_EVIDENCE = 5
 # The share of the trees' own score that is mixed in, to keep their order where the curve is flat.
 _TIE_BREAK = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``unseen_loss`` is the trees' log loss across the sample's folds, to compare settings by."""
+
     stems: tuple[str, ...]
     trees: BoostedTrees
     calibration: Isotonic
+    unseen_loss: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
         raw = self.trees.predict(abuse_features(texts, self.stems))
@@ -52,7 +47,12 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 10_000, trees: int = 60, depth: int = 3
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_size: int = 10_000,
+    trees: int = 60,
+    depth: int = 3,
+    enough_words: int = ENOUGH_WORDS,
 ) -> ToxicityModel:
     """Learn from at most ``sample_size`` distinct labelled texts, chosen by a hash of the text.
 
@@ -60,11 +60,11 @@ def fit_toxicity_model(
     conflicting labels is toxic. A model that has seen no toxic text finds none.
     """
     sample = store(_sample(docs, labels, sample_size))
-    evidence = _stem_evidence(sample)
+    evidence = StemEvidence(sample, enough_words)
     featured = reduce(
         DataFrame.union,
         (
-            _with_features(sample.where(f"fold = {fold}"), evidence[evidence["fold"] != fold])
+            _with_features(sample.where(f"fold = {fold}"), evidence.choose(without_fold=fold))
             for fold in range(_FOLDS)
         ),
     )
@@ -76,10 +76,12 @@ def fit_toxicity_model(
         own = folds == fold
         without_own = BoostedTrees.fit(rows[~own], toxic[~own], trees, depth)
         unseen_scores[own] = without_own.predict(rows[own])
+    chances = np.where(toxic == 1, unseen_scores, 1 - unseen_scores)
     return ToxicityModel(
-        _choose_stems(evidence),
+        evidence.choose(),
         BoostedTrees.fit(rows, toxic, trees, depth),
         Isotonic.fit(unseen_scores, toxic),
+        float(-np.log(chances).sum() / max(len(chances), 1)),
     )
 
 
@@ -104,65 +106,7 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
     return folded.repartition(task_count(docs.sparkSession))
 
 
-def _stem_evidence(sample: DataFrame) -> pd.DataFrame:
-    """For each candidate ``stem`` and text with it, how many different ``words`` start so."""
-
-    def letter_words(texts: pa.Array) -> list[pa.Array]:
-        vocabulary, words, offsets = distinct_words(texts)
-        bare = bare_words(vocabulary)
-        return [nest(pc.if_else(pc.utf8_is_alpha(bare), bare, "").take(words), offsets)]
-
-    stems = (
-        with_batched(sample, letter_words, [F.col("text")], "words array<string>")
-        .select("text_hash", "toxic", "fold", F.explode(F.array_distinct("words")).alias("word"))
-        .withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
-        .where("length <= length(word)")
-        .selectExpr("text_hash", "toxic", "fold", "left(word, length) AS stem")
-    )
-    toxic_texts, other_texts = sample.selectExpr("count_if(toxic=1)", "count_if(toxic=0)").first()
-    candidates = (
-        stems.groupBy("stem")
-        .agg(F.expr("count_if(toxic = 1) AS toxic"), F.expr("count_if(toxic = 0) AS other"))
-        .where(f"toxic >= {_MIN_EVIDENCE}")
-        .where(f"toxic * {other_texts} >= other * {_MIN_LIFT * toxic_texts}")
-        .orderBy(F.expr("other - toxic"), "stem")
-        .limit(_CANDIDATES)
-    )
-    evidence = (
-        stems.join(F.broadcast(candidates.select("stem")), "stem")
-        .groupBy("stem", "text_hash", "toxic", "fold")
-        .agg(F.expr(f"least(count(*), {_ENOUGH_WORDS}) AS words"))
-    )
-    return evidence.toArrow().to_pandas()
-
-
-def _choose_stems(evidence: pd.DataFrame) -> tuple[str, ...]:
-    """Cover the toxic texts greedily, so that no stem is chosen for the company it keeps.
-
-    Of equally good stems the longest wins, since it matches the fewest unseen words.
-    """
-    stems = pd.Index(sorted(set(evidence["stem"]), key=lambda stem: (-len(stem), stem)))
-    stem_of = stems.get_indexer(evidence["stem"])
-    text_of_row, texts = pd.factorize(evidence["text_hash"])
-    words, is_toxic = evidence["words"].to_numpy(), evidence["toxic"].to_numpy() == 1
-    unexplained, chosen = np.full(len(texts), _ENOUGH_WORDS), []
-    while len(stems):
-        worth = np.where(is_toxic, np.minimum(words, unexplained[text_of_row]), -words)
-        gains = np.bincount(stem_of, worth)
-        if gains.max() < _MIN_EVIDENCE:
-            break
-        chosen.append(best := stems[gains.argmax()])
-        explained = (stem_of == gains.argmax()) & is_toxic
-        unexplained[text_of_row[explained]] -= worth[explained]
-        # A longer or shorter form of the stem would count the same words again.
-        overlaps = np.array([stem.startswith(best) or best.startswith(stem) for stem in stems])
-        words = np.where(overlaps[stem_of], 0, words)
-    return tuple(chosen)
-
-
-def _with_features(sample: DataFrame, evidence: pd.DataFrame) -> DataFrame:
-    stems = _choose_stems(evidence)
-
+def _with_features(sample: DataFrame, stems: tuple[str, ...]) -> DataFrame:
     def compute(texts: pa.Array) -> list[list[np.ndarray]]:
         return [list(abuse_features(texts, stems))]
 

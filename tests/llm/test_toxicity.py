@@ -3,6 +3,9 @@
 The insults here are made up for the test and aimed at nobody.
 """
 
+import math
+import string
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -10,8 +13,9 @@ import pyarrow as pa
 import pytest
 
 from intentscope.llm import corpus
-from intentscope.llm.abuse_features import FEATURES, abuse_features
+from intentscope.llm.abuse_features import FEATURES, LEXICONS, SECOND_PERSON, abuse_features
 from intentscope.llm.boosting import BoostedTrees, Isotonic
+from intentscope.llm.stems import StemEvidence
 from intentscope.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.builders import frame, rows_of
 from tests.llm.corpora import awkward_texts, documents
@@ -56,6 +60,71 @@ def test_a_text_does_not_feel_its_neighbours():
     assert features(*texts) == [features(text)[0] for text in texts]
 
 
+def by_plain_loop(text, stems):
+    """The features of a text without disguised words, one word at a time."""
+    words = text.split()
+    bare, size = [word.lower().strip("!?,#") for word in words], max(len(words), 1)
+    hits = {
+        name: [n for n, word in enumerate(bare) if word in lexicon or word[:-1] in lexicon]
+        for name, lexicon in LEXICONS.items()
+    }
+    hits["learned"] = [n for n, word in enumerate(bare) if word.startswith(stems)]
+    hits["abuse"] = abuse = set().union(*hits.values())
+    hits["second_person"] = [n for n, word in enumerate(bare) if word in SECOND_PERSON]
+    gaps = [min((abs(n - you) for you in hits["second_person"]), default=math.inf) for n in abuse]
+    return {f"{name}_density": len(places) / size for name, places in hits.items()} | {
+        "abuse_density_floor": (len(abuse) - len(abuse) ** 0.5) / size,
+        "abuse_variety": len({words[n] for n in abuse}),
+        "second_person_proximity": max((1 / gap for gap in gaps), default=0),
+        "addressed_abuse_density": sum(gap <= 5 for gap in gaps) / size,
+        "capitals_rate": sum(w.isupper() and len(b) > 1 for w, b in zip(words, bare)) / size,
+        "exclamation_rate": sum("!" in word or "?" in word for word in words) / size,
+        "symbol_rate": sum("#" in word for word in words) / size,
+        "obfuscation_rate": 0,
+        "obfuscated_abuse_density": 0,
+    }
+
+
+def test_features_equal_a_plain_loop():
+    random, stems = Random(0), ("zorg", "idi")
+    pool = "a I OK tree #tag why? you YOUR, du idiot Idiots! crap kill zorgle".split() + ["é"] * 9
+    texts = [" ".join(random.choices(pool, k=random.randrange(30))) for _ in range(300)]
+    for text, found in zip(texts, features(*texts, stems=stems)):
+        assert found == pytest.approx(by_plain_loop(text, stems))
+
+
+def test_trees_equal_trying_every_split_and_walking_every_row():
+    random = Random(0)
+    rows = [[random.randrange(9) for _ in range(3)] for _ in range(300)]
+    labels = [int((a > 2) != (c > 5) or random.random() < b / 30) for a, b, c in rows]
+    margins = [math.log((sum(labels) + 0.5) / (len(labels) - sum(labels) + 1))] * len(rows)
+
+    def grow(members, chances, depth):
+        def sums(some):
+            pull = sum(labels[n] - chances[n] for n in some)
+            return pull, sum(chances[n] * (1 - chances[n]) for n in some) + 1
+
+        def merit(*parts):
+            return sum(pull**2 / weight for pull, weight in map(sums, parts))
+
+        splits = (
+            [[n for n in members if (rows[n][feature] > edge) == side] for side in (False, True)]
+            for feature in range(3)
+            for edge in range(8)
+        )
+        best = max(splits, key=lambda parts: merit(*parts))
+        if depth and merit(*best) - merit(members) > 2:
+            return grow(best[0], chances, depth - 1) | grow(best[1], chances, depth - 1)
+        pull, weight = sums(members)
+        return dict.fromkeys(members, 0.2 * pull / weight)
+
+    for _ in range(8):
+        steps = grow(range(len(rows)), [1 / (1 + math.exp(-m)) for m in margins], 3)
+        margins = [margin + steps[n] for n, margin in enumerate(margins)]
+    found = BoostedTrees.fit(np.array(rows, float), np.array(labels), 8, 3).predict(np.array(rows))
+    assert found.tolist() == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((4000, 3))
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > 0.6)).astype(int)
@@ -112,3 +181,15 @@ def test_a_model_that_saw_no_toxic_text_finds_none(spark, labels):
     docs = documents(spark, ["you idiot", None])
     scored = score_toxicity(docs, fit_toxicity_model(docs, frame(spark, LABELS, labels)))
     assert scored.where("score BETWEEN 0 AND 0.1").count() == 2
+
+
+def test_no_stem_is_lost_among_thousands_of_candidates(spark):
+    random = Random(0)
+    starts = random.sample(list(product(string.ascii_lowercase, repeat=3)), 2_500)
+    words = ["".join(start) + "".join(random.choices("aeiou", k=9)) for start in starts]
+    texts = [(word, 1) for word in words] * 5 + [("1 2 3", 0)] * 100
+    rows = [(text, n, toxic, n % 5) for n, (text, toxic) in enumerate(texts)]
+    sample = frame(spark, "text string, text_hash bigint, toxic int, fold int", rows)
+    evidence = StemEvidence(sample)
+    assert sorted(evidence.uses) == sorted(evidence.choose()) == sorted(words)
+    assert features(" ".join(words), stems=evidence.choose())[0]["learned_density"] == 1
