@@ -79,7 +79,7 @@ def drop_repeated_lines(
     docs: DataFrame,
     index: LineIndex | None = None,
     min_documents: int = 2,
-    worker_bytes: int = 128 << 20,
+    load_in_workers: bool = False,
 ) -> DataFrame:
     """Add ``clean_text``, ``n_lines`` and ``n_dropped``.
 
@@ -87,21 +87,22 @@ def drop_repeated_lines(
     ``doc_id``, there as often as it occurs. Lines too short for the index, or unknown to it, stay.
     Without an ``index``, one is built from ``docs``.
 
-    An index of at most ``worker_bytes`` is loaded by every worker, and no text is shuffled. A
-    larger one stays sharded, and the hashes go to their shards. The result is the same.
+    The hashes of lines go to their shards, of which a task holds one at a time, so the index may
+    have any size. A caller who knows that its ``size_bytes`` fit into every worker can ask to
+    ``load_in_workers`` instead, and then nothing is shuffled. The result is the same.
 
     A null or empty text is one empty line. Rows with the same id never lose lines to each other,
     and neither do rows without an id, which come last. Other columns stay unless they have the
     name of an output.
     """
     index = index or build_line_index(docs)
-    shards = PerWorker(docs.sparkSession, partial(_Shards, index, worker_bytes))
+    shards = PerWorker(docs.sparkSession, partial(_Shards, index, keep_all=load_in_workers))
 
     def is_repeat(high: pa.Array, low: pa.Array, ranks: np.ndarray) -> np.ndarray:
         counts, owners = shards.get().probe(high.to_numpy(), low.to_numpy())
         return (counts >= min_documents) & (owners < ranks)
 
-    probe = _probe_in_place if index.size_bytes <= worker_bytes else _probe_at_shards
+    probe = _probe_in_place if load_in_workers else _probe_at_shards
     marked, dropped = probe(docs, index, is_repeat)
 
     def without_dropped(lines: Column) -> Column:
@@ -190,11 +191,10 @@ def _build_arrays(
 
 
 class _Shards:
-    """A worker's view of an index. It loads shards on demand and keeps as many as fit."""
+    """A worker's view of an index. It loads shards on demand, and keeps the last one or all."""
 
-    def __init__(self, index: LineIndex, memory_bytes: int) -> None:
-        self._index = index
-        self._capacity = max(1, index.shards * memory_bytes // index.size_bytes)
+    def __init__(self, index: LineIndex, keep_all: bool) -> None:
+        self._index, self._keep_all = index, keep_all
         self._loaded: dict[int, tuple[PerfectHash, dict[str, np.ndarray]]] = {}
 
     def probe(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +214,7 @@ class _Shards:
 
     def _load(self, shard: int) -> tuple[PerfectHash, dict[str, np.ndarray]]:
         if shard not in self._loaded:
-            if len(self._loaded) >= self._capacity:
+            if not self._keep_all:
                 self._loaded.clear()
             with open_file(_shard_file(self._index.folder, shard)) as file:
                 arrays = {name: np.load(file) for name in _ARRAYS}

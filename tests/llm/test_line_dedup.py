@@ -11,7 +11,7 @@ from tests.builders import frame, rows_of
 from tests.llm.corpora import ascii_lower, awkward_texts, documents, physical_plan
 
 FOOTER = "This footer is everywhere."
-both_ways = pytest.mark.parametrize("worker_bytes", [1 << 30, 0], ids=["in place", "at shards"])
+both_ways = pytest.mark.parametrize("load_in_workers", [True, False], ids=["in place", "at shards"])
 
 
 def key_of(line):
@@ -33,7 +33,7 @@ def test_equal_keys_are_refused():
 
 
 @both_ways
-def test_lines_stay_only_in_their_first_document(spark, worker_bytes):
+def test_lines_stay_only_in_their_first_document(spark, load_in_workers):
     random = Random(0)
     pool = [FOOTER, f" {FOOTER.upper()}\r", "", "nine char", "ten chars!"]
     pool += ["é" * 9, "é" * 10, "É" * 10]
@@ -48,18 +48,18 @@ def test_lines_stay_only_in_their_first_document(spark, worker_bytes):
 
     docs = documents(spark, texts)
     index = build_line_index(docs, shard_lines=20)
-    found = drop_repeated_lines(docs, index, worker_bytes=worker_bytes)
+    found = drop_repeated_lines(docs, index, load_in_workers=load_in_workers)
     assert index.shards > 10
     assert rows_of(found, "doc_id", "n_lines", "n_dropped", "clean_text") == expected
 
 
 @both_ways
-def test_repeated_rows_missing_ids_and_other_columns(spark, worker_bytes):
+def test_repeated_rows_missing_ids_and_other_columns(spark, load_in_workers):
     schema = "doc_id bigint, text string, dropped int, value int, n_lines string"
     unnamed = "Only rows without an id have this."
     texts = [(-4, f"{FOOTER}\n{FOOTER}"), (3, FOOTER), (None, FOOTER), (None, unnamed)]
     docs = frame(spark, schema, [(*pair, 1, 2, "old") for pair in texts * 2])
-    found = drop_repeated_lines(docs, worker_bytes=worker_bytes)
+    found = drop_repeated_lines(docs, load_in_workers=load_in_workers)
     assert found.columns == [*docs.columns[:4], "clean_text", "n_lines", "n_dropped"]
     once = [(None, ""), (None, unnamed), texts[0], (3, "")]
     assert rows_of(found, "doc_id", "clean_text") == [row for row in once for _ in range(2)]
@@ -72,6 +72,7 @@ def test_new_documents_probe_an_earlier_index_without_a_shuffle(spark, folder):
     unknown = "\n".join(f"unknown line {n}" for n in range(5000))
     new = documents(spark, [(1000, f"{FOOTER}\n{rare}\n{unknown}")])
     for min_documents, kept in [(1, unknown), (3, f"{rare}\n{unknown}")]:
-        found = drop_repeated_lines(new, index, min_documents)
+        found = drop_repeated_lines(new, index, min_documents, load_in_workers=True)
         assert rows_of(found, "clean_text") == [(kept,)]
         assert "Exchange" not in physical_plan(found)
+    assert "REBALANCE" in physical_plan(drop_repeated_lines(new, index)), "sharded unless asked"
