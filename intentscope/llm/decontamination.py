@@ -1,9 +1,11 @@
 """Finding benchmark passages in a corpus through a positional inverted index.
 
-The index holds a posting for every word of every document. Each window of a benchmark item looks up
-only its rarest terms, shifts their postings back by the terms' offsets in the window, and
-intersects them. What is left are the few places where the window may start, and there it is
-compared with the document's words. The index can thus go by short hashes and still be exact.
+The index holds a posting for every word of every document. Intersecting the lists of each benchmark
+window's rarest terms leaves the few places where it may start, and there it is compared with the
+document's words. The index can thus go by short hashes and still be exact.
+
+A document may quote a whole benchmark whose items all share a window. So an occurrence is only a
+start and the hash of its window, and items are looked up once per document and distinct list.
 
 Only DataFrame functions are used. One index serves any number of benchmarks.
 """
@@ -11,23 +13,15 @@ Only DataFrame functions are used. One index serves any number of benchmarks.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.llm.frames import store, with_fields, with_lookup
-from intentscope.llm.text import (
-    ascii_lower,
-    covered,
-    positions,
-    span,
-    stretch,
-    text_of,
-    using,
-    words_of,
-)
-from intentscope.session import work_folder, write_and_read
+from intentscope.llm.frames import store, with_fields, with_sparse_lookup
+from intentscope.llm.postings import PositionalIndex, broadcast_lookup, shuffled_lookup
+from intentscope.llm.text import ascii_lower, covered, positions, stretch, text_of, using, words_of
+from intentscope.operators.frames import with_computed
+from intentscope.session import work_folder
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII. Java matches a
 # class that is spelled out several times faster than one of ranges.
@@ -35,88 +29,96 @@ WORD = rf"[{string.ascii_letters}{string.digits}\x80-\x{{10FFFF}}]+"
 WINDOW_WORDS = 13
 # The windows of a benchmark are broadcast if they take no more than this.
 BROADCAST_BYTES = 128 << 20
-# Readies a table of the benchmark's size for a join: broadcasts it, or stores it if it is large.
-_Send = Callable[[DataFrame], DataFrame]
-
 
-def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the postings ``(term, document, position)`` of all words, and return them as stored.
 
-    Every task writes a segment for its own documents, sorted by term. Building the index thus
-    needs no shuffle, and the list of a frequent term is spread over all segments.
-    """
+def build_index(docs: DataFrame, path: str | None = None) -> PositionalIndex:
+    """Write the postings of all words and the counts of all terms, and return them as stored."""
     # Beside a generator, the document's hash would be computed again for every word.
-    keyed = docs.select(_document().alias("document"), "text")
+    keyed = docs.select(_row_key()["document"].alias("document"), "text")
     words = keyed.select("document", F.posexplode(_words()))
     postings = words.selectExpr("xxhash64(col) AS term", "document", "pos AS position")
-    path = path or work_folder(docs.sparkSession, "postings")
-    return write_and_read(postings.sortWithinPartitions("term"), path)
-
-
-def with_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    index: DataFrame | None = None,
-    window: int = WINDOW_WORDS,
-    slop: int = 2,
-    rare_terms: int = 3,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Add ``matches``: every place where a window of a benchmark item occurs in the text.
+    return PositionalIndex.write(postings, path or work_folder(docs.sparkSession, "index"))
+
+
+class BenchmarkSearch:
+    """Every place where a window of a benchmark item occurs in the documents.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window`` consecutive words of an item,
     or all words of a shorter one, with A to Z lower-cased. A match has ``start`` and ``end`` in
-    words from 0, the ``item_ids`` with that window, and ``gaps``: how many other words interrupt
-    it, from 0 for an exact phrase up to ``slop``. ``index`` must be that of ``docs``; without it,
-    one is built. ``rare_terms`` and ``broadcast_bytes`` change only the work.
+    words from 0, and ``gaps``: how many other words interrupt it, from 0 for an exact phrase up to
+    ``slop``. ``index`` must be that of ``docs``; without it, one is built. ``rare_terms`` and
+    ``broadcast_bytes`` change only the work.
 
-    Null texts have no words. Items with equal ids are one item, and one without an id is matched
-    but not listed. Every row of ``docs`` is judged on its own text, whatever its id, and keeps its
-    other columns unless they have the name of an output.
+    Null texts have no words, and texts may have any length. Items with equal ids are one item, and
+    one without an id is matched but not listed. Every row of ``docs`` is judged on its own text,
+    whatever its id and however often it is repeated.
     """
-    index = build_index(docs) if index is None else index
-    phrases = store(_phrases(benchmark, window))
-    weight = "octet_length(array_join(words, '')) + 64 * size(words) + 8 * size(item_ids)"
-    (size,) = phrases.selectExpr(f"coalesce(sum({weight}), 0)").first()
-    send = F.broadcast if size <= broadcast_bytes else store
-    probes = store(_probes(index, phrases, rare_terms, send))
-    starts = _possible_starts(index, probes, rare_terms, slop, send)
-    candidates = (
-        starts.join(send(phrases), "phrase")
-        .groupBy("document")
-        .agg(F.collect_list(F.struct("start", "words", "item_ids")).alias("candidates"))
-    )
-    marked, name = with_lookup(docs, _document(), store(candidates))
 
-    def verified(words: Column) -> Column:
-        tried = F.transform(name, lambda candidate: _match(words, candidate, slop))
-        return F.sort_array(F.array_compact(tried))
+    def __init__(
+        self,
+        docs: DataFrame,
+        benchmark: DataFrame,
+        index: PositionalIndex | None = None,
+        window: int = WINDOW_WORDS,
+        slop: int = 2,
+        rare_terms: int = 3,
+        broadcast_bytes: int = BROADCAST_BYTES,
+    ) -> None:
+        index = build_index(docs) if index is None else index
+        phrases = store(_phrases(benchmark, window))
+        weight = "octet_length(to_json(struct(*))) + 32 * (size(words) + size(item_ids))"
+        (size,) = phrases.selectExpr(f"coalesce(sum({weight}), 0)").first()
+        self._look_up = broadcast_lookup if size <= broadcast_bytes else shuffled_lookup
+        self._item_lists = phrases.select("item_list", "item_ids").distinct()
+
+        hashed = phrases.selectExpr("phrase", "transform(words, word -> xxhash64(word)) AS terms")
+        starts = index.possible_starts(hashed, rare_terms, slop, self._look_up)
+        excerpts = _excerpts(docs, starts, window + slop)
+        compared = self._look_up(excerpts, phrases.drop("item_ids"), "phrase")
+        matches = with_computed(compared, gaps=_gaps(slop)).where("gaps IS NOT NULL")
+        end = "start + size(words) + gaps AS end"
+        self._matches = store(
+            matches.selectExpr("doc_id", "row", "document", "start", end, "gaps", "item_list")
+        )
 
-    matches = F.when(F.isnotnull(name), using(_words(), verified)).otherwise(F.array())
-    return with_fields(marked, F.struct(matches.alias("matches"))).drop(name)
+    def matches(self) -> DataFrame:
+        """One row per match, with its ``doc_id`` and the ``item_ids`` that have its window."""
+        listed = self._look_up(self._matches, self._item_lists, "item_list")
+        return listed.select("doc_id", "start", "end", "gaps", "item_ids")
+
+    def by_row(self) -> DataFrame:
+        """Per matched ``row``, what was ``found``: its matches, and the exact ones' items."""
+        exact = self._matches.where("gaps = 0").select("row", "document", "item_list").distinct()
+        items = self._look_up(exact, self._item_lists, "item_list")
+        both = self._matches.selectExpr("row", "struct(start, end, gaps) AS match").unionByName(
+            items.selectExpr("row", "explode(item_ids) AS item_id"), allowMissingColumns=True
+        )
+        found = """struct(sort_array(collect_set(match)) AS matches,
+            sort_array(collect_set(item_id)) AS item_ids) AS found"""
+        return both.groupBy("row").agg(F.expr(found))
 
 
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, min_percent: int = 5, **search
 ) -> DataFrame:
-    """Add the ``matches`` of ``with_matches``, which takes ``search``, and what they amount to.
+    """Add the ``matches`` of a `BenchmarkSearch`, which takes ``search``, and what they amount to.
 
     ``n_hit`` of a text's ``n_words`` lie in an exact match, and ``item_ids`` are the items that
     have one. ``n_near`` words lie in a match of any kind. A document is ``contaminated`` if it has
     a hit and at least ``min_percent`` of its words are hit, so an empty or null text never is.
+    Other columns stay unless they have the name of an output.
     """
-
-    def words_in(matches: Column) -> Column:
-        return covered(F.transform(matches, lambda match: span(match["start"], match["end"])))
-
-    exact = F.filter("matches", lambda match: match["gaps"] == 0)
+    found = BenchmarkSearch(docs, benchmark, **search).by_row()
+    marked, name = with_sparse_lookup(docs, _row_key(), found)
+    matches = F.coalesce(F.col(name)["matches"], F.array())
     figures = F.struct(
+        matches.alias("matches"),
         F.regexp_count(text_of(), F.lit(WORD)).cast("bigint").alias("n_words"),
-        words_in(exact).alias("n_hit"),
-        words_in(F.col("matches")).alias("n_near"),
-        F.sort_array(F.array_distinct(F.flatten(exact["item_ids"]))).alias("item_ids"),
+        covered(F.filter(matches, lambda match: match["gaps"] == 0)).alias("n_hit"),
+        covered(matches).alias("n_near"),
+        F.coalesce(F.col(name)["item_ids"], F.array()).alias("item_ids"),
     )
-    return with_fields(with_matches(docs, benchmark, **search), figures).withColumn(
+    return with_fields(marked, figures).withColumn(
         "contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words")
     )
 
@@ -125,12 +127,16 @@ def _words() -> Column:
     return words_of(ascii_lower(text_of()), WORD)
 
 
-def _document() -> Column:
-    return F.xxhash64("doc_id", text_of())
+def _row_key() -> Column:
+    """The index knows a row by the first hash. Results find their way back by both."""
+    return F.struct(
+        F.xxhash64("doc_id", text_of()).alias("document"),
+        F.xxhash64(F.lit(1), text_of()).alias("text_hash"),
+    )
 
 
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct window: its ``words``, their hash ``phrase`` and the ``item_ids`` with it."""
+    """Each window's ``words`` and ``item_ids``, with hashes ``phrase`` and ``item_list``."""
 
     def windows(words: Column) -> Column:
         count = F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1)))
@@ -139,80 +145,37 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         benchmark.select("item_id", F.explode(using(_words(), windows)).alias("words"))
         .groupBy("words")
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .selectExpr("xxhash64(words) AS phrase", "words", "sort_array(item_ids) AS item_ids")
+        .agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+        .selectExpr("*", "xxhash64(words) AS phrase", "unhex(md5(to_json(item_ids))) AS item_list")
     )
 
 
-def _probes(index: DataFrame, phrases: DataFrame, rare_terms: int, send: _Send) -> DataFrame:
-    """The rarest ``terms`` of each phrase, rarest first, and their ``offsets`` in it.
-
-    A phrase with a term that the corpus lacks cannot occur, and gets none.
-    """
-    terms = phrases.select("phrase", F.posexplode("words"))
-    terms = terms.selectExpr("phrase", "pos AS offset", "xxhash64(col) AS term")
-    wanted = send(terms.select("term").distinct())
-    frequencies = index.groupBy("term").count().join(wanted, "term", "left_semi")
-    return (
-        terms.join(send(frequencies), "term", "left")
-        .groupBy("phrase")
-        .agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS rare"))
-        .where("rare[0].count IS NOT NULL")
-        .withColumn("rare", F.slice("rare", 1, rare_terms))
-        .selectExpr("phrase", "rare.term AS terms", "rare.offset AS offsets")
+def _excerpts(docs: DataFrame, starts: DataFrame, length: int) -> DataFrame:
+    """Each possible start with the ``excerpt`` of so many words there. Only those texts travel."""
+    wanted = starts.groupBy("document").agg(F.collect_list(F.struct("start", "phrase")))
+    keyed = with_computed(docs.select("doc_id", "text"), row=_row_key())
+    suspects, name = with_sparse_lookup(keyed, F.col("row.document"), wanted, "inner")
+    split = suspects.select("doc_id", "row", _words().alias("words"), name)
+    return split.select("*", F.inline(name)).selectExpr(
+        "doc_id",
+        "row",
+        "row.document",
+        "start",
+        "phrase",
+        f"slice(words, start + 1, {length}) AS excerpt",
     )
 
 
-def _possible_starts(
-    index: DataFrame, probes: DataFrame, rare_terms: int, slop: int, send: _Send
-) -> DataFrame:
-    """Intersect the list of each phrase's rarest term with those of its next rarest, in turn.
-
-    A posting less its term's offset is where the phrase would start without gaps. Gaps move another
-    term up to ``slop`` words further away, and the start as far back.
-    """
-    wanted = probes.select(F.explode("terms").alias("term")).distinct()
-    postings = store(index.join(send(wanted), "term", "left_semi"))
-    gaps = F.explode(F.lit(list(range(slop + 1))))
-    rarest = send(probes.withColumn("term", F.col("terms")[0]))
-    found = postings.join(rarest, "term").withColumn("start", F.expr("position - offsets[0]"))
-    for rank in range(1, rare_terms):
-        term, offset = (f"{name}[{rank} % size(terms)]" for name in ("terms", "offsets"))
-        position = f"start + {offset} + if({offset} < offsets[0], -gaps, gaps)"
-        found = (
-            found.withColumn("gaps", gaps)
-            .withColumns({"term": F.expr(term), "position": F.expr(position)})
-            .join(postings.hint("shuffle_hash"), ["term", "document", "position"], "left_semi")
-        )
-    starts = found.withColumn("gaps", gaps).withColumn("start", F.expr("start - gaps"))
-    return starts.where("start >= 0").select("document", "phrase", "start").distinct()
-
-
-def _match(words: Column, candidate: Column, slop: int) -> Column:
-    """The shortest occurrence of a candidate's words, in order, from its start on; or null."""
-    start, wanted = candidate["start"], candidate["words"]
-
-    def progress(found: Column, gaps: Column) -> Column:
-        return F.struct(found.alias("found"), gaps.alias("gaps"))
-
-    def read(so_far: Column, offset: Column) -> Column:
-        found, gaps = so_far["found"], so_far["gaps"]
-        return (
-            F.when(found == F.size(wanted), so_far)
-            .when(F.get(words, start + offset) == F.get(wanted, found), progress(found + 1, gaps))
-            .otherwise(progress(found, gaps + 1))
-        )
-
-    def finish(result: Column) -> Column:
-        is_match = (result["found"] == F.size(wanted)) & (F.get(words, start) == wanted[0])
-        end = start + result["found"] + result["gaps"]
-        fields = {
-            "start": start,
-            "end": end,
-            "gaps": result["gaps"],
-            "item_ids": candidate["item_ids"],
-        }
-        return F.when(is_match, F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    offsets = positions(F.size(wanted) + slop)
-    return F.aggregate(offsets, progress(F.lit(0), F.lit(0)), read, finish)
+def _gaps(slop: int) -> Column:
+    """How few other words interrupt ``words`` at the start of ``excerpt``, up to ``slop``."""
+    return F.expr(
+        f"""aggregate(
+            excerpt,
+            struct(0 AS found, 0 AS gaps),
+            (s, word) -> CASE
+                WHEN s.found = size(words) THEN s
+                WHEN word = words[s.found] THEN struct(s.found + 1 AS found, s.gaps)
+                ELSE struct(s.found, s.gaps + 1 AS gaps) END,
+            s -> if(s.found = size(words) AND s.gaps <= {slop} AND get(excerpt, 0) = words[0],
+                s.gaps, NULL))"""
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentscope.llm.text import text_of
+from intentscope.operators.bloom import BloomFilter
 from intentscope.session import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,6 +46,21 @@ def with_lookup(
     return rows.withColumn(key_name, key).join(lookup, key_name, how).drop(key_name), value_name
 
 
+def with_sparse_lookup(
+    rows: DataFrame, key: Column, lookup: DataFrame, how: str = "left"
+) -> tuple[DataFrame, str]:
+    """`with_lookup` where few rows have a value: only those that may have one are shuffled.
+
+    A left join reads ``rows`` a second time for all the others.
+    """
+    lookup = store(lookup.toDF("key", "value"))
+    bloom = BloomFilter(lookup.select("key"))
+    marked, name = with_lookup(bloom.likely(rows, key), key, lookup, how)
+    if how == "left":
+        marked = marked.union(bloom.ruled_out(rows, key).withColumn(name, F.lit(None)))
+    return marked, name
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and have Spark free the shuffles that made them.
 

@@ -14,6 +14,7 @@ from intentscope.llm import (
     bpe,
     corpus,
     decontamination,
+    jaccard,
     language,
     quality,
     simhash,
@@ -23,6 +24,7 @@ from intentscope.llm import (
     warc,
 )
 from intentscope.llm.corpus import read_table
+from intentscope.llm.fill_in_middle import fill_in_middle, restored
 from intentscope.llm.line_dedup import drop_repeated_lines
 from intentscope.llm.text import SPACES
 from intentscope.session import work_folder
@@ -145,7 +147,10 @@ FROM compared"""
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is benchmark text, and from which items."""
+    """How much of each document is benchmark text, and from which items.
+
+    ``n_near`` also counts the windows that up to two other words interrupt, with those words.
+    """
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return decontamination.with_contamination(docs, benchmark).selectExpr(
         "doc_id",
@@ -154,6 +159,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
+        "n_near",
     )
 
 
@@ -176,12 +182,33 @@ hits AS (
         unnest(range(doc.n, doc.n + least(item.total, 13))) AS place
     FROM windows doc JOIN windows item USING (word)
     WHERE item.is_item AND item.n <= greatest(item.total - 12, 1)
-        AND NOT doc.is_item AND starts_with(doc.phrase, item.phrase))
+        AND NOT doc.is_item AND starts_with(doc.phrase, item.phrase)),
+excerpts AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY is_item, id ORDER BY n ROWS BETWEEN CURRENT ROW AND 14 FOLLOWING) AS ahead
+    FROM places),
+wanted AS (
+    SELECT DISTINCT word, ahead[1:13] AS phrase FROM excerpts
+    WHERE is_item AND n <= greatest(total - 12, 1)),
+second_words AS (
+    SELECT *, unnest(list_append(ahead[2:4], '')) AS second FROM excerpts WHERE NOT is_item),
+nearby AS MATERIALIZED (
+    SELECT id, n, ahead, phrase FROM second_words doc JOIN wanted item
+        ON doc.word = item.word AND second = coalesce(phrase[2], '')
+    WHERE list_contains(ahead, phrase[-1]) AND list_has_all(ahead, phrase)),
+near_matches AS (
+    SELECT id, n, min(len(phrase) + (a <= len(phrase))::INT + (b <= len(phrase) + 1)::INT) AS size
+    FROM nearby, range(2, 16) one_gap(a), range(3, 17) other_gap(b)
+    WHERE a < b AND (ahead[1:a - 1] || ahead[a + 1:b - 1] || ahead[b + 1:])[1:len(phrase)] = phrase
+    GROUP BY id, n, phrase),
+near AS (
+    SELECT id, count(DISTINCT place) AS n_near
+    FROM (SELECT id, unnest(range(n, n + size)) AS place FROM near_matches) GROUP BY id)
 SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
     count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
-    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id"""
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated, coalesce(max(n_near), 0) AS n_near
+FROM texts LEFT JOIN hits USING (id) LEFT JOIN near USING (id) WHERE NOT is_item GROUP BY id"""
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,3 +220,23 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def shingle_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The first document that each one reaches by links of nine tenths shared 3-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    groups = jaccard.jaccard_join(docs, shingle_words=3, min_percent=90).groups
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut, and digests of its rearranged form and of the text put back."""
+    return fill_in_middle(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

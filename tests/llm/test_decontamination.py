@@ -5,7 +5,10 @@ from random import Random
 
 import pytest
 
-from intentscope.llm.decontamination import build_index, with_contamination, with_matches
+from intentscope.llm import decontamination
+from intentscope.llm.decontamination import BenchmarkSearch, build_index, with_contamination
+from intentscope.llm.frames import store
+from intentscope.llm.postings import PositionalIndex, broadcast_lookup
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ascii_lower, awkward_texts, documents, physical_plan, prose
 
@@ -39,10 +42,10 @@ def test_matches_equal_brute_force(spark, slop, rare_terms, broadcast_bytes):
     items = [(n % 9, prose(100 + n, random.randrange(2, 12), vocabulary=5)) for n in range(14)]
     items += [(20, None), (21, "..."), (None, "W0, w0; w0"), *enumerate(awkward_texts(20), 30)]
     docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
-    found = with_matches(docs, benchmark, None, 5, slop, rare_terms, broadcast_bytes)
-    expected = [(n, sorted(brute_force(text, items, 5, slop))) for n, text in enumerate(texts)]
-    assert rows_of(found, "doc_id", "matches") == expected
-    assert {gaps for _, matches in expected for _, _, gaps, _ in matches} == set(range(slop + 1))
+    search = BenchmarkSearch(docs, benchmark, None, 5, slop, rare_terms, broadcast_bytes)
+    expected = [(n, *m) for n, text in enumerate(texts) for m in brute_force(text, items, 5, slop)]
+    assert rows_of(search.matches()) == sorted(expected)
+    assert {gaps for _, _, _, gaps, _ in expected} == set(range(slop + 1))
 
 
 def test_a_twentieth_of_the_words_contaminates(spark):
@@ -71,8 +74,31 @@ def test_a_twentieth_of_the_words_contaminates(spark):
 
 def test_one_stored_index_serves_several_benchmarks(spark, folder):
     docs = documents(spark, ["One two three.", "two, THREE four"])
-    assert build_index(docs, folder).count() == 6
+    assert build_index(docs, folder).postings.count() == 6
     for items, hits in [([(1, "two three")], [2, 2]), ([(1, "four")], [0, 1]), ([], [0, 0])]:
         benchmark = frame(spark, ITEMS, items)
-        found = with_contamination(docs, benchmark, index=spark.read.parquet(folder))
+        found = with_contamination(docs, benchmark, index=PositionalIndex.read(spark, folder))
         assert rows_of(found, "doc_id", "n_hit") == list(enumerate(hits))
+
+
+def test_a_document_may_quote_a_whole_benchmark_whose_items_share_a_window(spark):
+    items = [(n, f"{prose(0, 13)} question{n}") for n in range(10_000)]
+    docs = documents(spark, [" ".join(text for _, text in items), prose(0, 13)])
+    found = with_contamination(docs, frame(spark, ITEMS, items))
+    figures = found.selectExpr("doc_id", "n_hit", "size(item_ids)", "size(matches)")
+    assert rows_of(figures) == [(0, 140_000, 10_000, 20_000), (1, 13, 10_000, 1)]
+
+
+def test_postings_are_not_multiplied_by_windows_when_no_term_is_rare(spark, monkeypatch):
+    joined = []
+
+    def counted(rows, table, key):
+        joined.append(store(broadcast_lookup(rows, table, key)))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "broadcast_lookup", counted)
+    items = [(n, prose(1000 + n, 32, vocabulary=10)) for n in range(200)]
+    docs = documents(spark, [*(prose(n, 1000, vocabulary=10) for n in range(100)), items[7][1]])
+    found = BenchmarkSearch(docs, frame(spark, ITEMS, items), slop=0).matches()
+    assert rows_of(found) == [(100, start, start + 13, 0, [7]) for start in range(20)]
+    assert max(rows.count() for rows in joined) < 2 * 100_000, "not 10,000 postings per window"

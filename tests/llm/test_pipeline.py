@@ -26,10 +26,18 @@ PLANTED = {
     502: CLEAN[0],
     None: prose(600, 50),
 }
+# One text of over half a megabyte for each stage to act on at its very end, and a tied id.
+LONG = [
+    (700, f"{prose(700, 20_000)} {' '.join(list(TOXIC.values()) * 70)}"),
+    (701, f"{prose(701, 100_000)}\n{FOOTER}"),
+    (702, f"{prose(701, 100_000)} more"),
+    (703, f"{prose(703, 100_000)} {' '.join([prose(999, 20)] * 300)}"),
+    (703, prose(704, 50)),
+]
 
 
 def write_corpus(spark, folder, texts):
-    schema = f"doc_id bigint, text string, n_chars bigint, {' int, '.join(CLASHING)} int"
+    schema = f"doc_id bigint, text string, N_CHARS bigint, {' int, '.join(CLASHING)} int"
     labels = [(n, int(n >= 100)) for n in range(125)]
     tables = {
         "documents": frame(spark, schema, [(*pair, -1, *[7] * len(CLASHING)) for pair in texts]),
@@ -41,7 +49,7 @@ def write_corpus(spark, folder, texts):
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
-    write_corpus(spark, folder, [*(CLEAN | TOXIC | PLANTED).items(), (1, CLEAN[1])])
+    write_corpus(spark, folder, [*(CLEAN | TOXIC | PLANTED).items(), (1, CLEAN[1]), *LONG])
     docs = source = read_table(spark, folder, "documents")
     lost = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -50,12 +58,20 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
         gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
         lost[name] = [doc_id for (doc_id,) in rows_of(gone)]
     assert lost == {
-        "toxicity": list(TOXIC),
+        "toxicity": [*TOXIC, 700],
         "line_dedup": [],
-        "simhash_near_dedup": [1, 301, 501, 502],
-        "benchmark_decontamination": [400],
+        "simhash_near_dedup": [1, 301, 501, 502, 702],
+        "benchmark_decontamination": [400, 703],
     }
-    assert rows_of(docs.exceptAll(source)) == [(201, prose(201, 50), len(prose(201, 50)), *[7] * 7)]
+    shortened = {201: prose(201, 50), 701: prose(701, 100_000)}
+    expected = [(doc_id, text, len(text), *[7] * 7) for doc_id, text in shortened.items()]
+    assert rows_of(docs.exceptAll(source)) == expected
+    encoded = corpus_pipeline.encode(spark, docs, folder).where("doc_id > 700")
+    library = library_tokenizer(WORD_TOKENIZER)
+    assert rows_of(encoded, "doc_id", "token_ids") == [
+        (doc_id, library.encode(text, add_special_tokens=False).ids)
+        for doc_id, text in [(701, shortened[701]), LONG[-1]]
+    ]
 
 
 @pytest.mark.parametrize("texts", [[], [(1, "Hello, world"), (2, "hello, WORLD")]])

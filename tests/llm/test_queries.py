@@ -13,6 +13,8 @@ from intentscope.llm import corpus, queries
 from tests.builders import rows_of
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpora import awkward_texts, library_tokenizer
+from tests.llm.test_fill_in_middle import by_slicing
+from tests.llm.test_jaccard import by_all_pairs
 from tests.llm.test_simhash import fingerprint
 
 TABLES = ("documents", "labels", "benchmark", "pages")
@@ -29,6 +31,8 @@ UNSTATED = [
     queries.language_id,
     queries.toxicity_scores,
     queries.bpe_round_trip,
+    queries.shingle_jaccard_groups,
+    queries.fill_in_middle_round_trip,
 ]
 
 
@@ -88,3 +92,16 @@ def test_round_trip_digests_are_those_of_the_library(spark, folders, texts):
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded)))
     assert rows_of(queries.bpe_round_trip(spark, folders["awkward"])) == expected
+
+
+def test_jaccard_groups_are_those_of_all_pairs(spark, folders, texts):
+    expected = by_all_pairs(list(texts.items()), shingle_words=3, min_percent=90)
+    assert rows_of(queries.shingle_jaccard_groups(spark, folders["awkward"])) == expected
+
+
+def test_fill_in_middle_digests_are_those_of_plain_slicing(spark, folders, texts):
+    expected = []
+    for doc_id, text in texts.items():
+        output, form, n_tokens, *lengths = by_slicing(doc_id, text)
+        expected.append((doc_id, n_tokens, form, *lengths, sha256(output), sha256(text)))
+    assert rows_of(queries.fill_in_middle_round_trip(spark, folders["awkward"])) == expected
