@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
-whatever their names. A null text counts as empty, and an empty table stays empty.
+whatever their names. A null text counts as empty, a text of any length is processed whole, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from intentscope.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labels finds clean; all, if no label is toxic."""
+    """The documents that a model of the folder's labels finds clean; all, if no label is toxic.
+
+    Each row is judged on its own whole text, by rates, so one slip does not sink a very long one.
+    Repeated rows stay or go together, and ids, whether tied or null, play no part in a verdict.
+    """
     score = spare_name(docs, "score")
     scored = toxicity.score_toxicity(docs, corpus.toxicity_model(docs, sf_dir), score)
     return scored.where(F.col(score) < toxicity.THRESHOLD).drop(score)
@@ -27,13 +32,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row, without the lines that a document with a smaller id has too.
 
-    ``n_chars`` follows the new text. A text that loses nothing stays as it is, even if null.
+    ``n_chars`` follows the new text. A text that loses nothing stays as it is, even if null, and a
+    very long one is searched to its last line. Repeated rows and rows with the same id take no
+    lines from each other, and rows without an id come last.
     """
     cleaned = line_dedup.drop_repeated_lines(_wrapped(docs))
-    changed = F.col("row").withField("text", F.col("clean_text"))
-    if "n_chars" in docs.columns:
-        length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", length)
+    new_values = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
+    changed = F.col("row")
+    for field in docs.schema:
+        if (value := new_values.get(field.name.lower())) is not None:
+            changed = changed.withField(field.name, value.cast(field.dataType))
     row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row"))
     return cleaned.select(row.alias("row")).select("row.*")
 
@@ -41,13 +49,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id.
 
-    Texts without words are one group.
+    Texts without words are one group, and a very long text is fingerprinted whole. A repeated row
+    stays once. Rows without an id come last, and a hash of the text decides between tied ids.
     """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of whose words less than a twentieth come from the folder's benchmark."""
+    """The documents of whose words less than a twentieth come from the folder's benchmark.
+
+    Each row is judged on its own whole text, even one that quotes every item, and a text without
+    words stays. Repeated rows stay or go together, and tied or null ids play no part.
+    """
     benchmark = corpus.read_table(spark, sf_dir, "benchmark")
     judged = decontamination.with_contamination(_wrapped(docs), benchmark, slop=0)
     return judged.where("NOT contaminated").select("row.*")
