@@ -1,5 +1,7 @@
 """Language identification: accuracy and calibration on held-out texts, and the odd cases."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -82,3 +84,30 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(docs):
 def test_a_model_of_hardly_any_labels(spark, rows, expected):
     model = fit_language_model(frame(spark, "text string, lang string", rows), steps=100)
     assert identify_languages(documents(spark, ["one"]), model).first().lang_pred == expected
+
+
+def test_features_and_softmax_equal_a_plain_loop():
+    rng = np.random.default_rng(0)
+    embeddings = rng.normal(size=(1 << 18, 16)).astype(np.float32)
+    weights = rng.normal(size=(16, 3))
+    model = language.LanguageModel(("a", "b", "c"), embeddings, weights, sharpness=2, damping=1.5)
+
+    def bucket(gram):
+        hashed = 0
+        for letter in gram:
+            hashed = (hashed ^ (hashed >> 15) ^ ord(letter)) * 0x9E3779B1 % 2**32
+        return hashed >> 14
+
+    def embedded(word):
+        padded = f" {word.lower()} "
+        grams = [padded[at : at + n] for n in range(1, 6) for at in range(len(padded) - n + 1)]
+        return sum(embeddings[bucket(gram)] for gram in grams) / len(grams)
+
+    texts = ["a", "The the  THE cat", "Straße\nÉté 字😀", "internationalization " * 50 + "x"]
+    found = model.probabilities(*model.embed(pa.array(texts)))
+    taught = language._features(pa.array(texts))
+    for text, chances, buckets, shares, size in zip(texts, found, *taught):
+        mean = sum(map(embedded, text.split())) / len(text.split())
+        raised = [math.exp(2 * size / (size + 1.5) * logit) for logit in mean @ weights]
+        assert chances == pytest.approx([value / sum(raised) for value in raised], abs=1e-5)
+        assert shares @ embeddings[buckets] == pytest.approx(mean, abs=1e-5)

@@ -1,10 +1,11 @@
 """The line rules by example, and the counts against plain loops."""
 
 from collections import Counter
+from itertools import groupby
 from random import Random
 
 from intentscope.llm.corpus import read_table
-from intentscope.llm.quality import QualityRules, clean_documents
+from intentscope.llm.quality import BOILERPLATE_PHRASES, MENU_LABELS, QualityRules, clean_documents
 from tests.builders import frame, rows_of
 from tests.llm.corpora import awkward_texts, documents, physical_plan, prose, words_of
 
@@ -87,3 +88,36 @@ def test_verdicts_agree_with_the_labels(spark, sample_tables):
     sound = clean_documents(docs).where("NOT base_failed")
     judged = rows_of(sound.join(labels, "doc_id"), "kept", "quality")
     assert sum(kept == bool(quality) for kept, quality in judged) > 0.98 * len(judged)
+
+
+def fails(line):
+    """The line rules without regular expressions, for the marks that the next test uses."""
+    size, words, lowered = len(line.strip()), line.split(), line.strip().lower()
+    separators = sum(word in ("|", ">", "»") for word in words)
+    runs = sum(mark and len(list(run)) > 1 for mark, run in groupby(line, "!?#|>".__contains__))
+    is_known = lowered.rstrip(' .!?#»")>') in MENU_LABELS or any(
+        phrase in lowered for phrase in BOILERPLATE_PHRASES
+    )
+    has_sentence = any(word.rstrip('")»').endswith((".", "!", "?")) for word in words)
+    is_dense = max(separators, runs) >= max(2, size / 30)
+    return size > 0 and ((size <= 200 and is_known) or is_dense or not has_sentence)
+
+
+def test_verdicts_equal_a_plain_loop(spark):
+    random = Random(0)
+    marks = ["Home", "Sign in", "Terms of Use", "|", "|", ">", "»", "!!", "#?", "a.b", 'so.")', "."]
+
+    def line():
+        pieces = [prose(random.random(), random.choice([2, 9, 45])) + ".", *random.sample(marks, 4)]
+        return " ".join(random.sample(pieces, random.randrange(6)))
+
+    texts = ["\n".join(line() for _ in range(random.randrange(1, 6))) for _ in range(400)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        lost, whole = (sum(len(x.strip()) for x in some) for some in (filter(fails, lines), lines))
+        kept = not counts(text)[-1] and 2 * lost <= whole
+        expected.append((doc_id, "\n".join(x for x in lines if not fails(x)), kept))
+    found = clean_documents(documents(spark, texts))
+    assert rows_of(found, "doc_id", "clean_text", "kept") == expected
+    assert 100 < sum(kept for _, _, kept in expected) < 300
