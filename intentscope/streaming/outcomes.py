@@ -20,32 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentscope.config import CLASSIFICATION_TIMEOUT_SEC
+from intentscope.functions.money import MONEY, SIDES, token_cost
 from intentscope.functions.values import clock_period, exprs
 from intentscope.operators import events as ev
-from intentscope.operators.outcomes import (
-    FINISHED,
-    UNFINISHED,
-    block_totals,
-    fold_blocks,
-    milestone_fields,
-)
+from intentscope.operators.outcomes import FINISHED, UNFINISHED
 from intentscope.session import materialize, side_by_side
 from intentscope.sources.batch_table import BatchTable
 from intentscope.sources.bucket_table import BucketTable
-from intentscope.sources.partitions import no_rows
 from intentscope.streaming.job import StreamJob, request_scope
 
 # A batch rewrites the buckets that it touches, so they are smaller than those of a daily job.
 REQUESTS_PER_BUCKET = 50_000
 
-_FIGURES = {
-    "prompt_tokens": "bigint",
-    "completion_tokens": "bigint",
-    "prompt_cost_usd": "double",
-    "completion_cost_usd": "double",
-    "latency_sec": "double",
-}
-_MILESTONE = f"seq bigint, ts timestamp, terminal boolean, answer string, {ev.USAGE_SCHEMA}"
+_TOKENS, _COSTS = ([f"{side}_{name}" for side in SIDES] for name in ("tokens", "cost_usd"))
+_SUMS = dict.fromkeys(_TOKENS, "bigint") | dict.fromkeys(_COSTS, MONEY)
+# What one milestone says, and what those of a block add up to. Only a finish has an answer.
+_FIGURES = ", ".join(["answer string", *map(" ".join, _SUMS.items()), "latency_sec double"])
 _TIMES = "request_id bigint, first_ts timestamp, last_ts timestamp"
 _WIDEST = ("min(first_ts) AS first_ts", "max(last_ts) AS last_ts")
 _BLOCK = ["request_id", "block"]
@@ -66,26 +56,25 @@ class OutcomeTracker(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.patience_sec = patience_sec
-        figures = ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
+        figures = _FIGURES.replace(MONEY, "double")
         self.outcomes = self.table(
             "outcomes",
-            f"request_id bigint, first_ts timestamp, status string, answer string, {figures}",
+            f"request_id bigint, first_ts timestamp, status string, {figures}",
             key=["request_id"],
         )
         # These batches are read by number and never all at once, so they need no merging.
         self.signs = BatchTable(
             spark,
             f"{self.folder}/signs",
-            f"{_TIMES}, milestone struct<{_MILESTONE}>",
+            f"{_TIMES}, milestone struct<seq bigint, ts timestamp, {_FIGURES}>",
             sort_by=["request_id"],
             batches_per_span=sys.maxsize,
         )
-        totals = dict(_totals_of(no_rows(spark, f"request_id bigint, {_MILESTONE}")).dtypes)
         self.state = BucketTable(
             spark,
             f"{self.folder}/state",
             f"""{_TIMES}, last_batch bigint, heard_until timestamp,
-                block bigint, batches array<bigint>, totals {totals["totals"]}""",
+                block bigint, batches array<bigint>, totals struct<{_FIGURES}>""",
             ["request_id"],
             requests_per_bucket,
         )
@@ -111,8 +100,10 @@ class OutcomeTracker(StreamJob):
             *exprs("min(ts) AS first_ts", "max(ts) AS last_ts")
         )
         decoded = ev.with_usage(ev.decode_lines(spans.select("*", "candidate.*")))
-        milestone = F.when(ev.is_kind(*kinds), F.struct(*milestone_fields()))
-        return decoded.withColumn("milestone", milestone)
+        answer = F.when(ev.is_kind(ev.TERMINAL), F.expr("coalesce(answer, '')")).alias("answer")
+        costs = (F.expr(token_cost(side)).cast(MONEY).alias(f"{side}_cost_usd") for side in SIDES)
+        milestone = F.struct("seq", "ts", answer, *_TOKENS, *costs, "latency_sec")
+        return decoded.withColumn("milestone", F.when(ev.is_kind(*kinds), milestone))
 
     def _merge(self, stored: DataFrame, signs: DataFrame, batch: int) -> DataFrame:
         """The stretches and blocks after a batch. A block is ``stale`` if its totals may be.
@@ -164,23 +155,39 @@ class OutcomeTracker(StreamJob):
         if not batches:
             return merged
         signs = self.signs.read_batch(*(batch for (batch,) in batches)).where(scope)
-        events = signs.where("milestone IS NOT NULL").select("request_id", "milestone.*")
-        heard = events.select("*", ev.seq_block()).join(stale, _BLOCK).where("ts <= heard_until")
-        return merged.where("NOT stale").unionByName(stale.join(_totals_of(heard), _BLOCK, "left"))
+        events = signs.where("milestone IS NOT NULL").select("*", "milestone.seq")
+        blocks = events.groupBy("request_id", ev.seq_block()).agg(
+            F.expr("sort_array(collect_set(milestone)) AS milestones")
+        )
+        recounted = _with_totals(stale.join(blocks.hint("shuffle_hash"), _BLOCK))
+        return merged.where("NOT stale").union(recounted.select(merged.columns))
 
 
-def _totals_of(events: DataFrame) -> DataFrame:
-    blocks = block_totals(events)
-    return blocks.select(*_BLOCK, F.struct(*blocks.drop(*_BLOCK).columns).alias("totals"))
+def _with_totals(blocks: DataFrame) -> DataFrame:
+    """Of the ``milestones`` that were heard: the first finish, and the calls before it."""
+    sums = (
+        f"aggregate(calls, CAST(0 AS {kind}), (s, c) -> CAST(s + c.{name} AS {kind}))"
+        for name, kind in _SUMS.items()
+    )
+    totals = ", ".join(["finish.answer", *sums, "last_call.latency_sec"])
+    return blocks.selectExpr(
+        "*",
+        "filter(milestones, m -> m.ts <= heard_until) AS heard",
+        "get(filter(heard, m -> m.answer IS NOT NULL), 0) AS finish",
+        "filter(heard, m -> finish IS NULL OR m.seq < finish.seq) AS calls",
+        "try_element_at(calls, -1) AS last_call",
+        f"CAST(({totals}) AS struct<{_FIGURES}>) AS totals",
+    )
 
 
 def _outcomes_of(state: DataFrame) -> DataFrame:
-    totals = fold_blocks(state.where("totals IS NOT NULL").select(*_BLOCK, "totals.*"))
-    first_stretches = state.where("block IS NULL AND last_ts = heard_until")
-    return first_stretches.join(totals, "request_id", "left").selectExpr(
-        "request_id",
-        "first_ts",
-        f"if(answer IS NULL, '{UNFINISHED}', '{FINISHED}') AS status",
-        "answer",
-        *(f"CAST(coalesce({name}, 0) AS {kind}) AS {name}" for name, kind in _FIGURES.items()),
+    """Add up each request's blocks up to the first with a finish."""
+    last_block = "min(nvl2(answer, block, NULL)) OVER (PARTITION BY request_id) AS last_block"
+    blocks = state.select(*_BLOCK, "first_ts", "totals.*").selectExpr("*", last_block)
+    return blocks.where("(block > last_block) IS NOT TRUE").groupBy("request_id").agg(
+        *exprs("min(first_ts) AS first_ts", "max(answer) AS answer"),
+        F.expr(f"nvl2(max(answer), '{FINISHED}', '{UNFINISHED}') AS status"),
+        *exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in _TOKENS)),
+        *exprs(*(f"coalesce(double(sum({name})), 0) AS {name}" for name in _COSTS)),
+        F.expr("coalesce(max_by(latency_sec, nvl2(latency_sec, block, NULL)), 0) AS latency_sec"),
     )
