@@ -47,11 +47,14 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
-def share_out(files: DataFrame) -> DataFrame:
-    """Deal a table of file names evenly over tasks; by its own size it would get only one."""
+def share_out(files: DataFrame, count: int | None = None) -> DataFrame:
+    """Deal a table of file names evenly over tasks; by its own size it would get only one.
+
+    If its ``count`` of rows is known, no task is started for nothing.
+    """
     spark = files.sparkSession
-    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(task_count(spark), shuffled))
+    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(tasks if count is None else max(1, min(count, tasks)))
 
 
 def part_name(number: int, suffix: str) -> str:

@@ -49,11 +49,12 @@ def list_tree(
 
     names = [""] if folders is None else sorted(set(folders) - {""})
     frontier = spark.range(0, 1, 1, 1).select(F.explode(literal(names, "array<string>")))
-    listed = []
-    while not listed or (len(listed) != levels and not frontier.isEmpty()):
-        shared = task_files.share_out(frontier.toDF("path"))
+    listed, count = [], len(names)
+    while count or not listed:
+        shared = task_files.share_out(frontier.toDF("path"), count)
         listed.append(materialize(shared.mapInArrow(list_folders, ENTRY_COLUMNS)))
         frontier = listed[-1].where("size IS NULL").select("path")
+        count = 0 if len(listed) == levels else frontier.count()
     return listed_files(reduce(DataFrame.union, listed), uri)
 
 
