@@ -81,6 +81,8 @@ def write_archives(
                         break
                 size = file.tell()
             yield pa.record_batch([[name], [count], [size]], schema)
+        # The worker will now idle beside joins that need the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return store(_plan_captures(pages, min_revisit_bytes).mapInArrow(write, _FILE_COLUMNS))
 
@@ -111,6 +113,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
                 yield from batches_of(uri)
             except (ValueError, OSError) as error:
                 raise ValueError(f"cannot read the archive {uri}: {error}") from error
+        pa.default_memory_pool().release_unused()
 
     if not (top := Location(spark, path)).exists():
         raise FileNotFoundError(path)
@@ -150,10 +153,11 @@ def assemble_captures(records: DataFrame, records_per_row: int = 10_000) -> Data
     # One record may belong to very many captures, so it is first copied once per salt.
     owners = _in_parts(store(_owners(records)), records_per_row)
     owners = owners.withColumn("salt", _salt("capture_id"))
+    salts = owners.groupBy("record_id").agg(F.explode(F.collect_set("salt")).alias("salt"))
     companions = (
         records.where(_IS_COMPANION)
-        .join(owners.select("record_id", "salt").distinct(), "record_id", "left")
-        .join(owners, ["record_id", "salt"], "left")
+        .join(salts.hint("shuffle_hash"), "record_id", "left")
+        .join(owners.hint("shuffle_hash"), ["record_id", "salt"], "left")
     )
     by_id = "(a, b) -> int(a.record_id > b.record_id) - int(a.record_id < b.record_id)"
     members = (
