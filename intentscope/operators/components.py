@@ -1,12 +1,19 @@
-"""Connected components of a table of links."""
+"""Connected components of a table of links.
+
+One hub may have a third of all links and one component most of the nodes, so every join is salted.
+"""
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from intentscope.operators.frames import salted_join
 from intentscope.session import materialize
 
+# One for each bit of a long.
+_SALTS = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of undirected ``(source, target)`` links, and one node of its ``component``.
@@ -30,20 +37,37 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """One pass: the ``component`` that each ``node`` merges into, and the links between those."""
-    ends = F.explode(F.array("source", "target"))
-    neighbours = links.withColumn("node", ends).withColumn("neighbour", ends)
-    first = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component")
-    merges = materialize(neighbours.groupBy("node").agg(first))
-    for end in ("source", "target"):
-        renamed = merges.withColumnRenamed("node", end)
-        links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
+    merges, moved = _merge(links, seed)
     ordered = ["least(source, target) AS source", "greatest(source, target) AS target"]
-    return merges, materialize(links.where("source != target").selectExpr(*ordered).distinct())
+    return merges, materialize(moved.where("source != target").selectExpr(*ordered).distinct())
 
 
 def follow(merges: DataFrame, later: DataFrame) -> DataFrame:
     """Where the nodes of one pass end up after the ``later`` ones."""
     finals = later.selectExpr("node AS component", "component AS final")
-    return merges.join(finals, "component", "left").selectExpr(
+    return salted_join(merges, finals, "component", _salt("node"), "left").selectExpr(
         "node", "coalesce(final, component) AS component"
     )
+
+
+def _merge(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``component``, and every link with both ends moved to theirs.
+
+    While a node looks for its first neighbour, it notes which salts its links have. So the joins
+    split a hub and hardly copy a leaf, without a shuffle more.
+    """
+    salted = links.select("source", "target", _salt("source", "target").alias("salt"))
+    ends = F.explode(F.array("source", "target"))
+    neighbours = salted.withColumn("node", ends).withColumn("neighbour", ends)
+    first = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component")
+    salts = F.expr("bit_or(shiftleft(1L, salt)) AS salts")
+    merges = materialize(neighbours.groupBy("node").agg(first, salts))
+    each_salt = f"explode(filter(sequence(0, {_SALTS - 1}), n -> bit_get(salts, n) = 1)) AS salt"
+    for end in ("source", "target"):
+        lookup = merges.selectExpr(f"node AS {end}", each_salt, "component")
+        salted = salted.join(lookup, [end, "salt"]).drop(end).withColumnRenamed("component", end)
+    return merges.drop("salts"), salted.drop("salt")
+
+
+def _salt(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intentscope.analysis.spending import price_history
+from intentscope.operators import components
 from intentscope.operators.components import connected_components
 from intentscope.operators.frames import (
     exact_percentiles,
@@ -94,3 +95,22 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert sorted(map(sorted, members.values())) == [
         [-1], list(range(151)), list(range(1000, 1100))
     ]
+
+
+@pytest.mark.parametrize("ends", [("source", "target"), ("target", "source")])
+def test_no_task_gets_all_links_of_a_hub_or_all_nodes_of_a_component(unmerged, ends):
+    def largest_task(rows):
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.collect_list(F.struct("*")))
+        return max(len(own) for _, own in per_task.collect())
+
+    unmerged.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    star = unmerged.range(1, 8000).selectExpr("0L", "id")
+    merges, moved = components._merge(star.toDF(*ends), seed=0)
+    merged = dict(rows_of(merges))
+    assert rows_of(moved, *ends) == sorted((merged[0], merged[leaf]) for leaf in range(1, 8000))
+    assert largest_task(moved) < 2400
+
+    later = frame(unmerged, "node bigint, component bigint", [(0, -1)])
+    followed = components.follow(star.toDF("component", "node"), later)
+    assert rows_of(followed) == [(leaf, -1) for leaf in range(1, 8000)]
+    assert largest_task(followed) < 2400
