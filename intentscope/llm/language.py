@@ -14,7 +14,7 @@ from itertools import compress, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentscope.llm.batches import (
@@ -32,6 +32,7 @@ from intentscope.operators.frames import top_rows
 from intentscope.session import task_count
 
 UNDETERMINED = "und"
+SAMPLE_CHARS = 20_000_000
 
 _LETTER = r"\p{L}"
 _LONGEST_GRAM = 5
@@ -85,15 +86,20 @@ def fit_language_model(
     learning_rate: float = 4.0,
     precision: float = 0.98,
     seed: int = 0,
+    sample_chars: int = SAMPLE_CHARS,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample, chosen by a hash of the text.
 
     The sample has at most ``per_language`` distinct texts of each language and ``sample_size`` in
-    all. Rejection is set so that the accepted predictions for the texts kept back reach
-    ``precision``. Rows without a language or a letter teach nothing, and a model that was taught
-    nothing calls every text undetermined.
+    all. The languages take turns, and beyond one text each they stop at ``sample_chars`` characters
+    in all. That bounds the driver's memory: the features of prose take about 12 bytes a character.
+    No text is cut, but none counts for more characters than there are embeddings.
+
+    Rejection is set so that the accepted predictions for the texts kept back reach ``precision``.
+    Rows without a language or a letter teach nothing, and a model that was taught nothing calls
+    every text undetermined.
     """
-    examples = _examples(labelled, per_language, sample_size)
+    examples = _examples(labelled, per_language, sample_size, sample_chars)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     rng = np.random.default_rng(seed)
     # Buckets that training never touches stay zero, so an unknown script gets even odds.
@@ -139,17 +145,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_batched(docs, predict, inputs, "lang_pred string, score double, rejected boolean")
 
 
-def _examples(labelled: DataFrame, per_language: int, sample_size: int) -> pa.Table:
+def _examples(
+    labelled: DataFrame, per_language: int, sample_size: int, sample_chars: int = SAMPLE_CHARS
+) -> pa.Table:
     """The features of the sampled texts and of excerpts from them, in a fixed order."""
     usable = labelled.where(F.isnotnull("lang") & text_of().rlike(_LETTER))
-    texts = usable.select(F.col("lang").cast("string"), F.xxhash64(text_of()).alias("text_hash"))
+    texts = usable.select(
+        F.col("lang").cast("string"),
+        F.xxhash64(text_of()).alias("text_hash"),
+        F.least(F.length(text_of()), F.lit(1 << _BUCKET_BITS)).alias("chars"),
+    )
     texts = store(texts.distinct())
     # Hashes are even, so a language's count tells which few can be among its lowest.
     likely = texts.join(store(texts.groupBy("lang").count()), "lang").where(
         f"(text_hash / pow(2, 64) + 0.5) * count < {2 * per_language + 50}"
     )
     ranked = top_rows(likely.drop("count"), ["lang"], ["text_hash"], per_language)
-    sample = fetch_texts(usable, ranked, ["place", "lang"], sample_size)
+    turns = ["place", "lang"]
+    spent = F.sum("chars").over(Window.orderBy(*turns))
+    counted = ranked.orderBy(*turns).limit(sample_size).withColumn("spent", spent)
+    affordable = counted.where(f"place = 1 OR spent <= {sample_chars}").drop("chars", "spent")
+    sample = fetch_texts(usable, store(affordable), turns, sample_size)
 
     def variants(words: Column) -> Column:
         def excerpt(size: int) -> Column:

@@ -73,6 +73,15 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(docs):
     assert np.array_equal(first.embeddings, second.embeddings)
 
 
+def test_the_sample_is_bounded_in_characters_and_loses_no_language(spark):
+    rows = [(f"{lang}{n:02} " * 200, lang) for lang in ("aa", "bb", "cc") for n in range(30)]
+    labelled = frame(spark, "text string, lang string", rows)
+    for sample_chars, expected in [(7_999, "aa aa aa bb bb cc cc"), (0, "aa bb cc")]:
+        examples = language._examples(labelled, 30, 90, sample_chars).to_pylist()
+        wholes = [(row["lang"], row["words"]) for row in examples if row["pos"] == 0]
+        assert wholes == [(lang, 200) for lang in expected.split()]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [
