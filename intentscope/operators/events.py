@@ -155,7 +155,10 @@ def join_by_block(
 
 
 def lines_of_requests(
-    lines: DataFrame, wanted: DataFrame, broadcast_limit: int = BROADCAST_REQUESTS
+    lines: DataFrame,
+    wanted: DataFrame,
+    broadcast_limit: int = BROADCAST_REQUESTS,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Narrow a log to some requests, before its lines are compared or parsed.
 
@@ -163,14 +166,34 @@ def lines_of_requests(
     The scan skips what lies outside the range of their ids. Up to ``broadcast_limit`` such rows go
     to the scan themselves. Of more, a Bloom filter does, and the lines that pass it are joined by
     block. Either way, what is shuffled follows the wanted lines and not the size of the log.
+    They cross at most one shuffle, even to ``drop_copies``: those meet in their block anyway.
     """
     count, low, high = wanted.selectExpr("count(*)", "min(request_id)", "max(request_id)").first()
-    in_range = lines.where(F.col("request_id").between(low, high))
+    likely = lines.where(F.col("request_id").between(low, high))
     if count <= broadcast_limit:
-        return in_range.join(F.broadcast(wanted), "request_id")
-    wanted = materialize(wanted)
-    likely = BloomFilter(wanted.select("request_id"), count).likely(in_range, F.col("request_id"))
-    return join_by_block(likely, wanted, likely)
+        keys, lookup = ["request_id"], F.broadcast(wanted)
+    else:
+        wanted = materialize(wanted)
+        bloom = BloomFilter(wanted.select("request_id"), count)
+        likely = bloom.likely(likely, F.col("request_id")).select("*", seq_block())
+        keys, lookup = ["request_id", "block"], _for_each_block(wanted, likely)
+    narrowed = likely.join(lookup, keys)
+    if drop_copies:
+        narrowed = narrowed.dropDuplicates([*keys, *wanted.columns, "seq", "line"])
+    return narrowed.drop("block")
+
+
+def _for_each_block(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each wanted row with the first ``block``, and again with any other that its ``lines`` have.
+
+    Hardly any response outgrows its first block, so the search for those reads only two columns,
+    skips row groups by their range of ``seq``, and shuffles next to nothing. The result is hashed,
+    which spares sorting the lines.
+    """
+    beyond = lines.where(~F.col("seq").between(0, (1 << BLOCK_BITS) - 1))
+    others = beyond.select("request_id", "block").distinct().join(wanted, "request_id")
+    firsts = wanted.withColumn("block", F.lit(0))
+    return firsts.unionByName(others).hint("shuffle_hash")
 
 
 def until_finish(events: DataFrame, lines: DataFrame) -> DataFrame:

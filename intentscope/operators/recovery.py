@@ -55,8 +55,9 @@ def recover_answers(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _joined_blocks(lines: DataFrame, finishes: DataFrame) -> DataFrame:
-    candidates = ev.lines_of_requests(lines.where(ev.may_be_kind(ev.MESSAGE)), finishes)
-    in_time = ev.once_each(candidates.where("finish IS NULL OR seq < finish"))
+    candidates = lines.where(ev.may_be_kind(ev.MESSAGE))
+    pieces = ev.lines_of_requests(candidates, finishes, drop_copies=True)
+    in_time = pieces.where("finish IS NULL OR seq < finish")
     parsed = parse_object(ev.payload(), {"event": STRING, "answer": STRING})
     return (
         with_computed(in_time, parsed=parsed)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentscope.operators.events import DATA_PREFIX, TERMINAL, lines_of_requests, once_each
+from intentscope.operators.events import DATA_PREFIX, TERMINAL, lines_of_requests
 from intentscope.operators.requests import (
     INPUT_LIMITS,
     evaluation_key,
@@ -71,11 +71,11 @@ class LogReplay:
         answered = asked.where(is_connected()).selectExpr(
             "logged_id AS request_id", "request_id AS call_id"
         )
-        replayed = lines_of_requests(self.lines, answered).selectExpr(
+        replayed = lines_of_requests(self.lines, answered, drop_copies=True).selectExpr(
             "call_id AS request_id", "seq", "ts", "coalesce(line, '') AS line"
         )
         receipts = asked.selectExpr("request_id", "sent_at AS ts", "http_status")
-        return once_each(replayed).unionByName(receipts, allowMissingColumns=True)
+        return replayed.unionByName(receipts, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

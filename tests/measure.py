@@ -26,11 +26,14 @@ def rows_opened() -> Iterator[dict[Path, int]]:
         yield opened
 
 
-def rows_shuffled(collected: DataFrame) -> list[int]:
-    """The rows that each shuffle wrote when this very DataFrame was collected."""
+def rows_shuffled(collected: DataFrame, column: str | None = None) -> list[int]:
+    """The rows that each shuffle wrote when this very DataFrame was collected.
+
+    With a ``column``, only the shuffles that carried it count.
+    """
 
     def walk(node):
-        if node.nodeName() == "Exchange":
+        if node.nodeName() == "Exchange" and column in (None, *node.schema().fieldNames()):
             yield node.metrics().apply("shuffleRecordsWritten").value()
         if node.nodeName().endswith("QueryStage"):
             yield from walk(node.plan())

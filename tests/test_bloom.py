@@ -47,3 +47,31 @@ def test_shuffled_rows_follow_the_wanted_lines(spark, every):
     found = rows_of(narrowed)
     assert found == rows_of(lines.join(wanted, "request_id"))
     assert len(found) <= max(rows_shuffled(narrowed)) < 1.05 * len(found)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_wanted_lines_lose_their_copies_in_a_single_shuffle(spark, folder, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = [(8, seq) for seq in (-5000, -1, 4095, 4096, 1 << 40)] + [(600, 5000), (601, 5000)]
+    places = [(n, seq) for n in range(10, 500) for seq in range(4)]
+    places += edges + [(2, seq) for seq in range(10_000)]
+    log = [(n, seq, None if seq == 1 else f"line {seq}") for n, seq in places]
+    frame(session, "request_id bigint, seq bigint, line string", log * 2).write.parquet(folder)
+    wanted = session.range(0, 700, 2).selectExpr("id AS request_id", "-id AS call_id")
+
+    narrowed = lines_of_requests(session.read.parquet(folder), wanted, broadcast_limit, True)
+    assert rows_of(narrowed) == sorted((*row, -row[0]) for row in log if row[0] % 2 == 0)
+    assert len(rows_shuffled(narrowed, "line")) == 1
+
+
+def test_only_long_responses_are_searched_for_blocks_and_these_spread(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    session.range(200_000).selectExpr("7L AS request_id", "id AS seq").write.parquet(folder)
+    wanted = session.range(10).toDF("request_id")
+    narrowed = lines_of_requests(session.read.parquet(folder), wanted, broadcast_limit=0)
+    assert "GreaterThan(seq,4095)" in narrowed._jdf.queryExecution().executedPlan().toString()
+    per_task = [n for _, n in rows_of(narrowed.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 200_000 and max(per_task) < 200_000 / 3

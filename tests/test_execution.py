@@ -99,7 +99,7 @@ def test_too_many_requests_to_broadcast_are_joined_by_block(spark, sample_tables
     tables = Tables(spark, sample_tables)
     lines, wanted = tables["response_lines"], generation_log(tables).select("request_id")
     by_block = lines_of_requests(lines, wanted, broadcast_limit=0)
-    assert re.search(r"Join \[request_id#\d+L, salt#", by_block._jdf.queryExecution().toString())
+    assert re.search(r"Join \[request_id#\d+L, block#", by_block._jdf.queryExecution().toString())
     assert rows_of(by_block) == rows_of(lines_of_requests(lines, wanted)) != []
 
 
