@@ -1,8 +1,9 @@
 """Preparing a corpus for training a language model.
 
 Filters: ``quality``, ``language``, ``toxicity`` and ``decontamination``. Duplicates: ``simhash``
-for documents, ``line_dedup`` for lines and ``substrings`` for passages. Formats: ``warc`` for web
-archives, ``bpe`` for token ids and ``token_files`` for packed training files.
+and ``jaccard`` for documents, ``line_dedup`` for lines, ``substrings`` for passages and
+``spelling`` for words. Formats: ``warc`` for web archives, ``fill_in_middle`` for infilling,
+``bpe`` for token ids and ``token_files`` for packed training files.
 
 Operators take documents with a ``doc_id`` and a ``text``, and agree on the odd cases:
 

@@ -13,10 +13,12 @@ A group of near copies may hold a third of the corpus, so pairs of sets never be
   that connect something new.
 * A first pass compares each block of a list with just the list's most promising one. That connects
   most of a large group in linear time. The second pass takes every tile that may still add a link.
+* To count all links, every tile that passes the filters is compared, and gives one sum per set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -60,12 +62,17 @@ def jaccard_join(
     min_percent: int = MIN_PERCENT,
     orders: int = ORDERS,
     block_sets: int = 512,
+    count_links: bool = False,
 ) -> JaccardJoin:
     """Link the documents that share at least ``min_percent`` of the shingles that either has.
 
     Words are split at ASCII white space, with A to Z lower-cased, and a text shorter than a shingle
     is one shingle. ``orders`` and ``block_sets`` change only the work.
 
+    ``count_links`` adds ``n_links`` to the groups: exactly how many other documents each is linked
+    with, copies included. Rows equal in id and text are one document. Copies cost nothing, but a
+    crowd of different near copies then takes work that is quadratic in its blocks.
+
     A null text or one without words has no shingle and is linked with nothing. Texts may have any
     length. Rows without an id come last, so a group's id is null only if all its rows lack one.
     Repeated rows get equal results, other columns are ignored, and an empty table gives no rows.
@@ -85,7 +92,11 @@ def jaccard_join(
     if not more.isEmpty():
         links = links.union(more)
         components = components_of(links.select("source", "target"))
-    return JaccardJoin(_groups(shingles, components), _between_documents(links, shingles))
+    distinct = _with_leaders(shingles.copies.summary, components)
+    if count_links:
+        counts = _link_counts(shingles, sets, min_percent, orders, block_sets)
+        distinct = distinct.join(counts, "node")
+    return JaccardJoin(_groups(shingles, distinct), _between_documents(links, shingles))
 
 
 def _with_prefixes(sets: DataFrame, orders: int) -> DataFrame:
@@ -121,9 +132,8 @@ def _with_prefixes(sets: DataFrame, orders: int) -> DataFrame:
 def _blocks(sets: DataFrame, block_sets: int) -> DataFrame:
     """The sets as ``members`` of numbered blocks, those of one component side by side."""
     order = ["family", "component", "node"]
-    ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr(
-        "family", "struct(node, component, size, tokens, prefixes) AS member"
-    )
+    member = F.struct(*sets.drop("family").columns).alias("member")
+    ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order).select("family", member)
     schema = StructType().add("members", ArrayType(ordered.schema["member"].dataType))
     packed = ordered.mapInArrow(partial(tiles.pack_blocks, block_sets=block_sets), schema)
     return store(packed.selectExpr("members[0].node AS block", "members"))
@@ -185,26 +195,54 @@ def _tiles_of(pairs: DataFrame, orders: int) -> DataFrame:
 
 
 def _verify(chosen: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
-    """The links within the chosen tiles. A hub lies in very many, so fetching blocks is salted."""
+    """The links within the chosen tiles."""
+    link = partial(tiles.link_tiles, min_percent=min_percent)
+    return _per_tile(chosen, blocks, link, tiles.LINK_FIELDS)
+
+
+def _link_counts(
+    shingles: ShingleSets, sets: DataFrame, min_percent: int, orders: int, block_sets: int
+) -> DataFrame:
+    """The ``n_links`` of the documents of each ``node``. A set weighs as many as have it."""
+    documents = shingles.copies.join().select("node", "document").distinct()
+    weights = store(documents.groupBy("node").agg(F.count("*").alias("copies")))
+    blocks = _blocks(sets.join(weights, "node").withColumn("component", F.col("node")), block_sets)
+    chosen = _open_tiles(_lists(blocks, min_percent), orders)
+    count = partial(tiles.count_tiles, min_percent=min_percent)
+    partners = _per_tile(chosen, blocks, count, tiles.COUNT_FIELDS)
+    both = partners.union(weights.selectExpr("node", "copies - 1"))
+    return both.groupBy("node").agg(F.sum("partners").alias("n_links"))
+
+
+def _per_tile(
+    chosen: DataFrame, blocks: DataFrame, compare: Callable, fields: Sequence[str]
+) -> DataFrame:
+    """Compare the blocks of the chosen tiles. A hub lies in very many, so fetching is salted."""
     sides = store(chosen).select("tile", F.explode("tile").alias("block"))
     filled = salted_join(sides, blocks, "block", _salt("tile")).select("tile", "members")
-    schema = ", ".join(f"{name} bigint" for name in tiles.LINK_FIELDS)
+    schema = ", ".join(f"{name} bigint" for name in fields)
     gathered = filled.repartition("tile").sortWithinPartitions("tile")
-    return store(gathered.mapInArrow(partial(tiles.link_tiles, min_percent=min_percent), schema))
+    return store(gathered.mapInArrow(compare, schema))
 
 
-def _groups(shingles: ShingleSets, components: DataFrame) -> DataFrame:
-    distinct = shingles.copies.summary
+def _with_leaders(distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each linked set the first document of its component as its ``leader``."""
     linked = store(distinct.select("node", "first").join(components, "node"))
     leaders = Groups(linked, "component", ["node"], leader=F.min("first")).join()
-    led = distinct.join(leaders.select("node", "leader"), "node", "left")
-    without_shingles = shingles.rows.where("size = 0")
-    rows = shingles.copies.join(summary=led).unionByName(without_shingles, allowMissingColumns=True)
+    return distinct.join(leaders.select("node", "leader"), "node", "left")
+
+
+def _groups(shingles: ShingleSets, distinct: DataFrame) -> DataFrame:
+    """Hand what is known of the ``distinct`` sets to their rows."""
+    empty = shingles.rows.where("size = 0")
+    rows = shingles.copies.join(summary=distinct).unionByName(empty, allowMissingColumns=True)
+    counted = ["coalesce(n_links, 0) AS n_links"] if "n_links" in distinct.columns else []
     return rows.selectExpr(
         "document.doc_id",
         "bigint(size) AS n_shingles",
         "coalesce(leader, first, document).doc_id AS component_id",
         "coalesce(first, document).doc_id AS copy_of",
+        *counted,
     )
 
 

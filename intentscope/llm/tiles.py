@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain, groupby
 
 import numpy as np
@@ -12,6 +12,7 @@ from intentscope.llm.batches import nest, slices, unnest
 from intentscope.llm.components import unite
 
 LINK_FIELDS = ("source", "target", "n_shared", "n_union")
+COUNT_FIELDS = ("node", "partners")
 
 _BLOCK_BYTES = 2 << 20
 _MATRIX_CELLS = 1 << 21
@@ -29,11 +30,16 @@ def pack_blocks(batches: Iterator[pa.RecordBatch], block_sets: int) -> Iterator[
 
 def link_tiles(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """The `LINK_FIELDS` of rows sorted by ``tile``. A lone block is compared with itself."""
-    rows = chain.from_iterable(zip(b["tile"].to_pylist(), b["members"]) for b in batches)
-    tiles = ([members.values for _, members in own] for _, own in groupby(rows, lambda row: row[0]))
-    links = (_links(blocks[0], blocks[-1], min_percent) for blocks in tiles)
-    for some in batched(links, _TILES_PER_BATCH):
-        yield pa.record_batch(list(np.hstack(some)), LINK_FIELDS)
+    links = (_links(blocks[0], blocks[-1], min_percent) for blocks in _tiles(batches))
+    return _in_batches(links, LINK_FIELDS)
+
+
+def count_tiles(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """The `COUNT_FIELDS` of rows sorted by ``tile``: the ``copies`` of a set's similar sets there.
+
+    A tile gives at most one row per set, however many of its pairs are similar.
+    """
+    return _in_batches((_counts(blocks, min_percent) for blocks in _tiles(batches)), COUNT_FIELDS)
 
 
 def candidates(left: pa.StructArray, right: pa.StructArray, min_percent: int) -> np.ndarray:
@@ -47,13 +53,41 @@ def candidates(left: pa.StructArray, right: pa.StructArray, min_percent: int) ->
     return passed
 
 
-def _links(left: pa.StructArray, right: pa.StructArray, min_percent: int) -> np.ndarray:
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.StructArray]]:
+    rows = chain.from_iterable(zip(b["tile"].to_pylist(), b["members"]) for b in batches)
+    return ([members.values for _, members in own] for _, own in groupby(rows, lambda row: row[0]))
+
+
+def _in_batches(results: Iterator[np.ndarray], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    for some in batched(results, _TILES_PER_BATCH):
+        yield pa.record_batch(list(np.hstack(some)), fields)
+
+
+def _compare(
+    left: pa.StructArray, right: pa.StructArray, min_percent: int
+) -> tuple[pa.StructArray, pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sets of either side with a candidate, and per pair its verdict, overlap and union."""
     passed = candidates(left, right, min_percent)
     rows, columns = passed.any(1), passed.any(0)
     left, right, passed = left.filter(rows), right.filter(columns), passed[np.ix_(rows, columns)]
     shared = _overlaps(left.field("tokens"), right.field("tokens"))
     union = _numbers(left, "size")[:, None] + _numbers(right, "size") - shared
-    ones, others = np.nonzero(passed & (100 * shared >= min_percent * union))
+    return left, right, passed & (100 * shared >= min_percent * union), shared, union
+
+
+def _counts(blocks: list[pa.StructArray], min_percent: int) -> np.ndarray:
+    left, right, similar, _, _ = _compare(blocks[0], blocks[-1], min_percent)
+    sides = [(left, similar @ _numbers(right, "copies"))]
+    # A lone block lies on both sides, and has met each of its pairs in both directions.
+    if len(blocks) > 1:
+        sides.append((right, _numbers(left, "copies") @ similar))
+    counts = np.hstack([np.stack([_numbers(sets, "node"), partners]) for sets, partners in sides])
+    return counts[:, counts[1] > 0]
+
+
+def _links(left: pa.StructArray, right: pa.StructArray, min_percent: int) -> np.ndarray:
+    left, right, similar, shared, union = _compare(left, right, min_percent)
+    ones, others = np.nonzero(similar)
     needed = _spanning(_numbers(left, "component")[ones], _numbers(right, "component")[others])
     pairs = ones, others = ones[needed], others[needed]
     nodes = _numbers(left, "node")[ones], _numbers(right, "node")[others]

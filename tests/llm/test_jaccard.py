@@ -107,3 +107,36 @@ def test_a_crowd_of_near_copies_takes_linear_work_beside_odd_rows(spark, monkeyp
     ]
     assert {first for _, first in found[-2_000:]} == {100}
     assert compared[0] < 3 * 2_000 / 10 and compared[1] == 0
+
+
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 4), (5, 80, 512)])
+def test_link_counts_equal_those_of_all_pairs(spark, words, percent, block):
+    docs = tangled_texts(percent)
+    docs += [(1_000 + n, f"{prose(7, 100)} page{n % 40}") for n in range(100)]
+    sets = {doc_id: shingles(text, words) for doc_id, text in docs}
+
+    def n_links(doc_id):
+        own = sets[doc_id]
+        others = (other for other_id, other in sets.items() if other_id != doc_id and own & other)
+        return sum(100 * len(own & other) >= percent * len(own | other) for other in others)
+
+    rows = docs + docs[::7]
+    joined = jaccard_join(documents(spark, rows), words, percent, 3, block, count_links=True)
+    found = rows_of(joined.groups, "doc_id", "n_links")
+    assert found == sorted((doc_id, n_links(doc_id)) for doc_id, _ in rows)
+    assert found[-1] == (1_099, 99)
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], []),
+        (
+            [(None, "a b"), (1, "A b"), (1, "a  B"), (2, None), (3, ""), (4, "c")],
+            [(None, 2), (1, 2), (1, 2), (2, 0), (3, 0), (4, 0)],
+        ),
+    ],
+)
+def test_link_counts_of_odd_rows(spark, rows, expected):
+    docs = documents(spark, rows).selectExpr("*", "'old' AS n_links", "5 AS copies")
+    assert rows_of(jaccard_join(docs, count_links=True).groups, "doc_id", "n_links") == expected
