@@ -13,6 +13,9 @@ Most edges occur once and cannot matter. A sieve keeps them out of the graph: eq
 same anchor, the shorter run of words in them with the lowest hash, so only windows around an anchor
 that occurs twice can be repeated. And since equal texts take the same walk, only the first of them
 enters the sieve.
+
+Bloom filters at the scan keep texts out of the shuffles: one travels to the graph only if it may
+have a shared anchor, and to its removed spans only if it may lose a word.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from intentscope.llm.batches import as_bytes, scramble, split_at, unnest, with_batched
-from intentscope.llm.frames import Groups, store, with_lookup
+from intentscope.llm.frames import Groups, store, with_lookup, with_sparse_lookup
 from intentscope.llm.text import SPACES, document_key, span, text_of
 
 WINDOW_WORDS = 20
@@ -49,7 +52,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     """
     repeats = repeated_paths(docs, window).where("NOT is_first")
     spans = repeats.groupBy("document").agg(F.collect_set(span(F.col("start"), F.col("end"))))
-    marked, name = with_lookup(docs, document_key(), store(spans.toDF("document", "spans")))
+    marked, name = with_sparse_lookup(docs, document_key(), spans)
     columns = """clean_text string, n_words bigint, n_removed bigint,
         removed_spans array<struct<start: int, end: int>>"""
     inputs = [text_of(), F.col(name)["start"], F.col(name)["end"]]
@@ -92,7 +95,7 @@ def _suspect_passages(keyed: DataFrame, originals: DataFrame, window: int) -> Da
     anchors = sourced.select("source", pairs)
     shared = Groups(anchors, "anchor", ["source"], having=F.count("*") > 1).join("left_semi")
     places = shared.groupBy("source").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    suspects, name = with_lookup(keyed, F.xxhash64("document"), store(places), "inner")
+    suspects, name = with_sparse_lookup(keyed, F.xxhash64("document"), places, "inner")
     cut = with_batched(
         suspects,
         partial(_passages, window=window),

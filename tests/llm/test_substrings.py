@@ -4,9 +4,11 @@ from random import Random
 
 import pytest
 
+from intentscope.llm import substrings
 from intentscope.llm.substrings import drop_repeated_spans, repeated_paths
 from tests.builders import frame, rows_of
 from tests.llm.corpora import awkward_texts, documents, prose, words_of
+from tests.measure import rows_shuffled
 
 
 def brute_force(texts, window):
@@ -62,3 +64,19 @@ def test_spacing_repeated_rows_missing_ids_and_other_columns(spark):
         *[(2, " x\n\ny z ", 7, [(1, 5)])] * 2,
         (3, "", 0, []),
     ]
+
+
+def test_only_texts_with_a_repeat_are_shuffled(spark, monkeypatch):
+    find, passages = substrings._suspect_passages, []
+
+    def noted(*arguments):
+        passages.append(find(*arguments))
+        return passages[-1]
+
+    monkeypatch.setattr(substrings, "_suspect_passages", noted)
+    texts = [f"{prose(n, 40)} {prose(5_000, 30 * (n % 100 == 0))}" for n in range(2_000)]
+    found = drop_repeated_spans(documents(spark, texts))
+    assert sum(row.n_removed for row in found.collect()) == 19 * 30
+    assert len(passages[0].collect()) == 20
+    assert 20 <= sum(rows_shuffled(passages[0], "text")) < 30
+    assert 19 <= sum(rows_shuffled(found, "text")) < 30
