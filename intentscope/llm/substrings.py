@@ -74,7 +74,8 @@ def repeated_paths(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = store(texts.drop("text").where(F.col("end") >= window))
     wholes = _repeated(texts.select("document", "path", F.lit(0).alias("start"), "end"))
     copies = store(wholes.where("NOT is_first"))
-    originals = texts.join(copies.hint("shuffle_hash"), "document", "left_anti")
+    marked, copied = with_sparse_lookup(texts, F.col("document"), copies.select("document", "end"))
+    originals = marked.where(F.isnull(copied))
     passages = store(_suspect_passages(keyed, originals, window))
     return copies.unionByName(_repeated(store(_compact(passages, window))))
 
