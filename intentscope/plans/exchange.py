@@ -18,7 +18,8 @@ from intentscope.session import materialize, side_by_side
 from intentscope.sources import cost_files, result_files
 from intentscope.sources.partitions import Replacement
 from intentscope.sources.results import COST_COLUMNS
-from intentscope.sources.run_table import NINE_PLACES, RunTable
+from intentscope.sources.run_buckets import RunBuckets
+from intentscope.sources.run_table import NINE_PLACES
 from intentscope.sources.text_files import list_run_files, read_tree_lines
 from intentscope.sources.trees import write_tree
 
@@ -82,7 +83,7 @@ def export_run_files(
 
 
 class ImportedRuns:
-    """Filed runs as three tables below ``root``.
+    """Filed runs as three tables below ``root``, whose files are shared by many runs.
 
     ``results`` has the predictions, each with the cost of its call. ``quarantine`` has the records
     with too few fields and the lines outside any record. ``unpaired`` has the runs and models whose
@@ -90,8 +91,8 @@ class ImportedRuns:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        def table(name: str, **columns: str) -> RunTable:
-            return RunTable(spark, root, name, dict.fromkeys(_PAIR, "string") | columns)
+        def table(name: str, **columns: str) -> RunBuckets:
+            return RunBuckets(spark, root, name, dict.fromkeys(_PAIR, "string") | columns, _PAIR)
 
         texts = dict.fromkeys(result_files.FIELDS[1:], "string")
         self.spark, self.root = spark, root
@@ -123,7 +124,8 @@ class ImportedRuns:
             files = files.join(rows.groupBy(*_PAIR).agg(F.max("row_no").alias(name)), _PAIR, "left")
         files = materialize(files.fillna(0))
         paired = calls.join(files.where("n_records = n_calls"), _PAIR, "left_semi")
-        results = records.where("text IS NOT NULL").join(paired, [*_PAIR, "row_no"], "left")
+        whole = records.where("text IS NOT NULL")
+        results = whole.join(paired.hint("merge"), [*_PAIR, "row_no"], "left")
         with Replacement(self.spark, self.root) as change:
             side_by_side(
                 self.spark,
