@@ -18,7 +18,11 @@ _SKETCH_BITS = 14
 
 
 def with_costs(predictions: DataFrame, cost_rows: DataFrame, how: str = "left") -> DataFrame:
-    """Give each prediction the ``tokens``, ``cost_usd`` and ``latency_sec`` of its cost row."""
+    """Give each prediction the ``tokens``, ``cost_usd`` and ``latency_sec`` of its cost row.
+
+    Both tables have a row per call, so neither is broadcast. Spark would judge by the size of a few
+    compressed columns, and gather millions of rows on the driver.
+    """
     costs = cost_rows.selectExpr(
         "result_id",
         "prompt_tokens",
@@ -26,7 +30,7 @@ def with_costs(predictions: DataFrame, cost_rows: DataFrame, how: str = "left")
         "prompt_cost_usd + completion_cost_usd AS cost_usd",
         "latency_sec",
     )
-    return predictions.join(costs, "result_id", how)
+    return predictions.join(costs.hint("merge"), "result_id", how)
 
 
 def cost_accuracy_frontier(costed: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def baseline_predictions(clean: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 def join_on_text(sentences: DataFrame, per_text: DataFrame) -> DataFrame:
     """Give each sentence its text's row, if any, sharing a much repeated text among many tasks."""
     salt = F.pmod(F.xxhash64(*sentences.columns), _SALTS)
-    return salted_join(sentences, per_text, "text", salt, "left")
+    return salted_join(sentences, per_text, "text", salt, "left", may_broadcast=False)
 
 
 def baseline_scores(predictions: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ ROUTER = "router"
 TOLERANCE = 0.05
 _SURE_FROM = 0.999
 _SEGMENT = ["predicted", "sure"]
+_HISTORY = ["text", "model", "truth", "correct", "prompt_tokens", "cost_usd"]
 
 
 def route_sentences(
@@ -33,7 +34,7 @@ def route_sentences(
     The choice is the cheapest model whose estimated accuracy is within ``tolerance`` of the best.
     ``costed`` is labelled predictions with their costs. Without any, the added columns are null.
     """
-    history = models.restrict(costed)
+    history = materialize(models.restrict(costed).select(*_HISTORY), columnar=True)
     known = history.selectExpr("text", "truth AS intent_type")
     texts = known.unionByName(sentences.select("text"), allowMissingColumns=True)
     classified = classify_out_of_fold(texts, taxonomy)
@@ -51,7 +52,7 @@ def route_sentences(
             o.p_correct AS p_correct
         )))"""
     routed = (
-        segments.join(menus, ["fold", *_SEGMENT])
+        segments.join(F.broadcast(menus), ["fold", *_SEGMENT])
         .withColumn("choice", F.expr(choice))
         .selectExpr("text", "predicted AS likely_intent", "choice.*")
     )
@@ -74,9 +75,9 @@ def evaluate_router(
         *exprs("avg(int(correct)) AS hits", "avg(double(cost_usd)) AS cost")
     )
     per_model = F.expr("collect_list(struct(asked, hits, cost)) AS answers")
-    texts = answers.groupBy("text").agg(per_model)
+    texts = materialize(answers.groupBy("text").agg(per_model), columnar=True)
     routed = route_sentences(texts, costed, models, taxonomy, tolerance)
-    is_common = F.size("answers") == priced.agg(F.count_distinct("model")).scalar()
+    is_common = F.size("answers") == texts.select(F.explode("answers.asked")).distinct().count()
     routed = materialize(routed.withColumn("is_common", is_common & F.isnotnull("model")))
     policies = f"array_compact(array('always ' || asked, if(asked = model, '{ROUTER}', NULL)))"
     credited = routed.where("is_common").select("model", F.inline("answers"))
@@ -96,7 +97,7 @@ def _held_out_tallies(history: DataFrame, segments: DataFrame, models: ModelList
         segments.select("fold", *_SEGMENT).distinct().select("*", F.inline(models.entries()))
     )
     tallies = (
-        answers.join(segments, "text")
+        answers.join(segments.hint("merge"), "text")
         .unionByName(unanswered, allowMissingColumns=True)
         .groupBy("fold", *_SEGMENT, "model")
         .agg(*exprs("coalesce(sum(n), 0) AS n", "coalesce(sum(hits), 0) AS hits"))

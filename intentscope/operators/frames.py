@@ -39,14 +39,21 @@ def salted_join(
     salt: Column,
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left join in which the rows of one key are split by the value of ``salt``.
 
     The lookup is first joined to the pairs of key and salt that occur, so its row for a rare key is
     not copied at all. ``keys_from`` may give a superset of ``rows`` that is cheaper to read.
+    Turn ``may_broadcast`` off for keys such as texts, which are far larger in memory than stored.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
     source = rows if keys_from is None else keys_from
-    salted_lookup = source.select(key, salt.alias("salt")).distinct().join(lookup, key)
+    pairs = source.select(key, salt.alias("salt")).distinct()
+    salted_lookup = hinted(pairs.join(hinted(lookup), key))
     return rows.withColumn("salt", salt).join(salted_lookup, [key, "salt"], how).drop("salt")
 
 
