@@ -25,6 +25,7 @@ from intentscope.operators.requests import (
     timeout_sec,
     validate_requests,
 )
+from intentscope.operators.sizing import SUMMARY_SHARE, in_bounded_tasks
 from intentscope.sources.batch_table import BatchTable
 from intentscope.sources.call_journal import CallJournal
 from intentscope.sources.folders import Location
@@ -141,7 +142,7 @@ def _store_journal(store: BatchTable) -> None:
     """Make one batch of the many pages that a run has left, whether it ended or was stopped."""
     journal = _next_journal(store)
     if Location(store.spark, journal.uri).exists():
-        store.append(journal.read(store.spark))
+        store.append(in_bounded_tasks(journal.read(store.spark), "request_id", "seq"))
 
 
 def _settled(store: BatchTable, resend_failed: bool) -> DataFrame:

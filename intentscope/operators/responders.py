@@ -10,12 +10,13 @@ import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import islice
+from operator import attrgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +27,18 @@ from intentscope.operators.requests import (
     is_connected,
     is_evaluation_in,
 )
-from intentscope.session import materialize, task_count
+from intentscope.session import task_count
 from intentscope.sources.call_journal import Call, CallJournal, Received, TaskJournal
+from intentscope.sources.call_queues import CallQueues
 
 MAX_RESPONSE_SEC = 3_600
 CALLS_PER_COMMIT = 250
 COMMIT_SEC = 60
-# Calls mostly wait, so one core serves many. With this many, a few that hang stop no task.
-_LEAST_SLOTS_PER_TASK = 8
+# Calls mostly wait, so one core serves this many. More are spread over the cluster's cores, since
+# a model that answers quickly would otherwise wait for Python.
+_SLOTS_FOR_ONE_CORE = 8
+# With this many, a call that hangs stops no task.
+_LEAST_SLOTS_PER_TASK = 2
 _TICK_SEC = 0.5
 
 
@@ -93,7 +98,8 @@ class LiveModel:
 
     Each task keeps its calls going until it has none left. It saves what has come in after every
     ``calls_per_commit`` calls, and ``commit_sec`` after a call has finished. So a stop repeats the
-    calls that were open, and at most ``calls_per_commit`` more for each task.
+    calls that were open, and at most ``calls_per_commit`` more for each task. A task with fewer
+    than eight open calls saves that much sooner, so spreading them adds nothing to the repeats.
     """
 
     ask: Callable[[Call], Iterable[str]]
@@ -103,24 +109,26 @@ class LiveModel:
     commit_sec: float = COMMIT_SEC
 
     def send(self, calls: DataFrame, journal: CallJournal) -> None:
-        most_tasks = max(1, self.max_concurrency // _LEAST_SLOTS_PER_TASK)
+        is_spread = self.max_concurrency > _SLOTS_FOR_ONE_CORE
+        most_tasks = self.max_concurrency // _LEAST_SLOTS_PER_TASK if is_spread else 1
         tasks = min(most_tasks, task_count(calls.sparkSession))
+        slots, spare = divmod(self.max_concurrency, tasks)
+        queues = CallQueues.write(calls, tasks)
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slots, spare = divmod(self.max_concurrency, tasks)
-            own = chain.from_iterable(batch.to_pylist() for batch in batches)
-            self._work_off(own, slots + (TaskContext.get().partitionId() < spare), journal)
+            for batch in batches:
+                for task in batch["id"].to_pylist():
+                    self._work_off(queues.read(task), slots + (task < spare), journal)
             return iter(())
 
-        # Stored and sorted, the calls are the same and in the same order for a repeated task.
-        dealt = materialize(calls).repartition(tasks, "request_id")
-        sending = dealt.sortWithinPartitions("question", "request_id").mapInArrow(work, "none int")
+        sending = calls.sparkSession.range(0, tasks, 1, tasks).mapInArrow(work, "none int")
         sending.write.format("noop").mode("append").save()
 
     def _work_off(self, calls: Iterator[Call], slots: int, journal: CallJournal) -> None:
         if hasattr(self.ask, "check_setup"):
             self.ask.check_setup()
-        pages = TaskJournal(journal, self.calls_per_commit, self.commit_sec)
+        share = min(1, slots / min(self.max_concurrency, _SLOTS_FOR_ONE_CORE))
+        pages = TaskJournal(journal, max(1, int(share * self.calls_per_commit)), self.commit_sec)
         owed = pages.claim(calls)
         for received in converse(self.ask, owed, slots, self.max_response_sec, pages.commit_if_due):
             pages.record(received)
@@ -128,21 +136,14 @@ class LiveModel:
 
 
 class _Conversation:
-    """One open call, whose lines a thread of its own posts to a shared inbox."""
-
-    def __init__(
-        self,
-        ask: Callable[[Call], Iterable[str]],
-        call: Call,
-        inbox: queue.SimpleQueue,
-        max_response_sec: float,
-    ) -> None:
+    """One open call, whose lines a thread posts to a shared inbox."""
+
+    def __init__(self, call: Call, max_response_sec: float) -> None:
         self.call = call
         self.sent_at = _now_micros()
         self.http_status: int | None = None
         self._cut_off = time.monotonic() + max_response_sec
         self._renew_deadline()
-        threading.Thread(target=self._listen, args=(ask, inbox), daemon=True).start()
 
     def receipt(self) -> Received:
         return Received(self.call["request_id"], None, self.sent_at, self.error, self.http_status)
@@ -152,7 +153,7 @@ class _Conversation:
         silence = (time.monotonic() + self.call["timeout_sec"], "timed out")
         self.deadline, self.error = min(silence, (self._cut_off, "never ended"))
 
-    def _listen(self, ask: Callable[[Call], Iterable[str]], inbox: queue.SimpleQueue) -> None:
+    def listen(self, ask: Callable[[Call], Iterable[str]], inbox: queue.SimpleQueue) -> None:
         try:
             for seq, line in enumerate(ask(self.call)):
                 if time.monotonic() > self.deadline:
@@ -163,7 +164,7 @@ class _Conversation:
                 if _is_terminal(line):
                     break
             self.http_status, self.error = 200, None
-        except Exception as error:
+        except BaseException as error:
             self.error = f"{type(error).__name__}: {error}"
             status = getattr(error, "status", None)
             if self.http_status is None and isinstance(status, int) and status >= 400:
@@ -172,6 +173,41 @@ class _Conversation:
             inbox.put((self, None))
 
 
+class _Listeners:
+    """Threads that take one call after the other; starting one costs more than a quick call.
+
+    A call never waits for a thread, so one that hangs in a call that was given up is replaced.
+    """
+
+    def __init__(self, ask: Callable[[Call], Iterable[str]]) -> None:
+        self._ask = ask
+        self._waiting: queue.SimpleQueue = queue.SimpleQueue()
+        self._inbox: queue.SimpleQueue = queue.SimpleQueue()
+        self._threads = self._busy = 0
+
+    def begin(self, conversation: _Conversation) -> _Conversation:
+        self._busy += 1
+        if self._busy > self._threads:
+            threading.Thread(target=self._serve, daemon=True).start()
+            self._threads += 1
+        self._waiting.put(conversation)
+        return conversation
+
+    def hear(self, patience: float) -> tuple[_Conversation, Received | None]:
+        """The next line of any call, or None at its end. Raises `queue.Empty` on silence."""
+        conversation, line = self._inbox.get(timeout=patience)
+        self._busy -= line is None
+        return conversation, line
+
+    def close(self) -> None:
+        for _ in range(self._threads):
+            self._waiting.put(None)
+
+    def _serve(self) -> None:
+        while conversation := self._waiting.get():
+            conversation.listen(self._ask, self._inbox)
+
+
 def converse(
     ask: Callable[[Call], Iterable[str]],
     calls: Iterator[Call],
@@ -183,27 +219,27 @@ def converse(
 
     ``tick`` is called after each of them, and twice a second while all calls are silent.
     """
-    inbox: queue.SimpleQueue = queue.SimpleQueue()
     open_calls: set[_Conversation] = set()
-    while True:
-        tick()
-        for call in islice(calls, slots - len(open_calls)):
-            open_calls.add(_Conversation(ask, call, inbox, max_response_sec))
-        if not open_calls:
-            return
-        most_urgent = min(open_calls, key=lambda conversation: conversation.deadline)
-        patience = min(max(0.0, most_urgent.deadline - time.monotonic()), _TICK_SEC)
-        try:
-            conversation, line = inbox.get(timeout=patience)
-        except queue.Empty:
-            if time.monotonic() < most_urgent.deadline:
+    with closing(_Listeners(ask)) as listeners:
+        while True:
+            tick()
+            for call in islice(calls, slots - len(open_calls)):
+                open_calls.add(listeners.begin(_Conversation(call, max_response_sec)))
+            if not open_calls:
+                return
+            most_urgent = min(open_calls, key=attrgetter("deadline"))
+            patience = min(max(0.0, most_urgent.deadline - time.monotonic()), _TICK_SEC)
+            try:
+                conversation, line = listeners.hear(patience)
+            except queue.Empty:
+                if time.monotonic() < most_urgent.deadline:
+                    continue
+                conversation, line = most_urgent, None
+            if conversation not in open_calls:
                 continue
-            conversation, line = most_urgent, None
-        if conversation not in open_calls:
-            continue
-        if line is None:
-            open_calls.remove(conversation)
-        yield line or conversation.receipt()
+            if line is None:
+                open_calls.remove(conversation)
+            yield line or conversation.receipt()
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,9 @@ the task has come, so a task that Spark runs again goes on from there.
 
 A call counts once its receipt is on a page. If a task is lost, the calls that it has claimed and
 not settled are sent again: those that were open, and one group more at most.
+
+A long run leaves far too many pages to list and open. So a task fills one folder of pages after the
+other, and binds each full folder into one file, a *volume*, which is then read in its stead.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import json
 import time
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched, count
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -27,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from intentscope.session import materialize
+from intentscope.sources.folders import Location
 from intentscope.sources.task_files import entries, open_file, published
 
 Call = Mapping[str, Any]
@@ -34,6 +38,8 @@ Call = Mapping[str, Any]
 # A page is published early when it holds about this much, so an endless response fills no memory.
 _PAGE_BYTES = 32 << 20
 _ROW_BYTES = 300
+# A folder is full with this many pages, or once they hold `_PAGE_BYTES` together.
+_PAGES_PER_VOLUME = 256
 _MOST_BROADCAST = 1_000_000
 
 
@@ -63,7 +69,9 @@ class CallJournal:
 
         Every other claim leaves just one row of the kind ``interrupted``.
         """
-        rows = spark.read.schema(self.page_schema()).parquet(self.uri, recursiveFileLookup=True)
+        names = {name for name in Location(spark, self.uri).names() if name.startswith("task-")}
+        paths = (f"{self.uri}/{name}" for name in sorted(names) if f"{name}.parquet" not in names)
+        rows = spark.read.schema(self.page_schema()).parquet(*paths, recursiveFileLookup=True)
         claims = rows.where("kind != 'line'").groupBy("request_id").agg(
             F.expr("collect_set(sender) AS senders"),
             F.expr("max(if(kind = 'receipt', sender, NULL)) AS last"),
@@ -82,10 +90,10 @@ class TaskJournal:
 
     def __init__(self, journal: CallJournal, calls_per_commit: int, commit_sec: float) -> None:
         task = TaskContext.get()
-        self._folder = f"{journal.uri}/task-{task.partitionId():05d}"
+        self._uri, self._task = journal.uri, f"task-{task.partitionId():05d}"
         self._sender, self._schema = task.taskAttemptId(), to_arrow_schema(journal.page_schema())
         self._calls_per_commit, self._commit_sec = calls_per_commit, commit_sec
-        self._page_numbers = count()
+        self._volume, self._volume_bytes, self._pages = 0, 0, []
         self._rows, self._bytes, self._due = [], 0, float("inf")
         self._claimed, self._unsettled = self._progress()
 
@@ -121,10 +129,16 @@ class TaskJournal:
             return
         progress = {"progress": json.dumps([self._claimed, sorted(self._unsettled)])}
         page = pa.Table.from_pylist(self._rows, self._schema.with_metadata(progress))
-        name = f"{self._sender:012d}-{next(self._page_numbers):09d}.parquet"
-        with published(f"{self._folder}/{name}") as file:
+        folder = f"{self._uri}/{self._task}-{self._sender:012d}-{self._volume:09d}"
+        with published(f"{folder}/{len(self._pages):09d}.parquet") as file:
             pq.write_table(page, file)
         self._rows, self._bytes, self._due = [], 0, float("inf")
+        self._pages.append(page)
+        self._volume_bytes += page.nbytes
+        if len(self._pages) >= _PAGES_PER_VOLUME or self._volume_bytes >= _PAGE_BYTES:
+            with published(f"{folder}.parquet") as file:
+                pq.write_table(pa.concat_tables(self._pages), file)
+            self._volume, self._volume_bytes, self._pages = self._volume + 1, 0, []
 
     def _add(self, kind: str, **fields: Any) -> None:
         self._rows.append({"kind": kind, "sender": self._sender, **fields})
@@ -132,9 +146,15 @@ class TaskJournal:
 
     def _progress(self) -> tuple[int, set[str]]:
         """How many calls the earlier attempts at this task claimed, and which are not settled."""
-        last_page = max(entries(self._folder, suffix=".parquet"), default=None)
+        own = (entry for entry in entries(self._uri) if entry.path.startswith(f"{self._task}-"))
+        newest_first = (
+            page
+            for folder in sorted((entry.path for entry in own if entry.is_folder), reverse=True)
+            for page in sorted(entries(self._uri, folder, ".parquet"), reverse=True)
+        )
+        last_page = next(newest_first, None)
         if last_page is None:
             return 0, set()
-        with open_file(f"{self._folder}/{last_page.path}") as file:
+        with open_file(f"{self._uri}/{last_page.path}") as file:
             claimed, unsettled = json.loads(pq.read_schema(file).metadata[b"progress"])
         return claimed, set(unsettled)
