@@ -7,6 +7,7 @@ from intentscope.functions.money import MONEY, SIDES, token_cost
 from intentscope.functions.values import exprs
 from intentscope.operators import events as ev
 from intentscope.operators.requests import is_connected
+from intentscope.operators.sizing import SUMMARY_SHARE, in_bounded_tasks
 
 FINISHED = "finished"
 UNFINISHED = "unfinished"
@@ -89,7 +90,8 @@ def response_totals(events: DataFrame) -> DataFrame:
         earlier_tokens = F.coalesce(F.sum(f"{side}_tokens").over(earlier), F.lit(0))
         running = f"{side}_running_usd"
         carried[running] = F.col(running) + earlier_tokens * F.col(f"{side}_rate")
-    blocks = _block_totals(events).withColumns(carried).where("earlier_finishes = 0")
+    blocks = in_bounded_tasks(_block_totals(events), "request_id", share=SUMMARY_SHARE)
+    blocks = blocks.withColumns(carried).where("earlier_finishes = 0")
     totals = blocks.groupBy("request_id").agg(
         *exprs("min(finish) AS finish", "max(last_call) AS last_call"),
         *exprs(*(f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in _TOTALS.items())),
@@ -113,7 +115,9 @@ def _block_totals(events: DataFrame) -> DataFrame:
         *(F.expr(f"{token_cost(side)} AS {side}_cost_usd") for side in SIDES),
         *(F.expr(f"{side}_price_unit * {side}_unit_price AS {side}_rate") for side in SIDES),
     )
-    blocks = events.groupBy("request_id", ev.seq_block()).agg(
+    placed = events.withColumn("block", ev.seq_block())
+    dealt = in_bounded_tasks(placed, "request_id", "block", share=SUMMARY_SHARE)
+    blocks = dealt.groupBy("request_id", "block").agg(
         F.expr("min(if(terminal, struct(seq, ts, answer), NULL)) AS finish"),
         F.collect_set(F.when(~F.col("terminal"), call)).alias("calls"),
     )
