@@ -111,7 +111,8 @@ def run_inference(
         store.append(responses.unionByName(questions, allowMissingColumns=True))
     stored = _stored_log(store)
     asked = screened.select(*planned.columns, "withheld", "question")
-    return ResponseLog(asked.join(stored.requests, _QUESTION, "left"), stored.lines)
+    receipts = in_bounded_tasks(stored.requests, *_QUESTION, share=SUMMARY_SHARE)
+    return ResponseLog(asked.join(receipts, _QUESTION, "left"), stored.lines)
 
 
 def inference_summary(log: ResponseLog) -> DataFrame:

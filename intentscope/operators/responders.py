@@ -72,7 +72,8 @@ class LogReplay:
         return cls(last.selectExpr("planned_id AS request_id", "attempt.*"), lines)
 
     def __call__(self, calls: DataFrame) -> DataFrame:
-        asked = calls.select("request_id").join(self.recorded, "request_id", "left")
+        # Both sides have a row per call, however small their ids look on disk.
+        asked = calls.select("request_id").join(self.recorded.hint("merge"), "request_id", "left")
         answered = asked.where(is_connected()).selectExpr(
             "logged_id AS request_id", "request_id AS call_id"
         )

@@ -42,3 +42,9 @@ def test_responses_are_priced_in_more_tasks_as_the_log_grows(spark, requests, li
     assert min(shuffle_widths(priced)[:2]) > task_count(spark)
     found = rows_of(priced, "request_id", "status", "prompt_tokens")
     assert found == [(n, "finished", 200) for n in IDS]
+
+
+def test_a_replay_does_not_broadcast_its_calls(requests, lines):
+    replayed = responders.LogReplay.of_requests(requests, lines)(requests)
+    assert not re.search("BroadcastHashJoin .*LeftOuter", plan_of(replayed))
+    assert rows_of(replayed.where("seq IS NULL"), "request_id") == [(n,) for n in IDS]
