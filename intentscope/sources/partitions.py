@@ -18,6 +18,8 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Self
 
 import pyarrow as pa
@@ -28,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from intentscope.session import in_parallel
 from intentscope.sources.folders import Location
+from intentscope.sources.task_files import part_name, published
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and values keep their padding.
 CSV_OPTIONS = {
@@ -87,9 +90,35 @@ class Replacement:
         per folder. An existing folder that gets no rows is left with an empty file, or a header.
         Different tables may be staged side by side.
         """
-        live, staged = self._root / table, self._staged / f"new/{table}"
         writer = rows.write.format(file_format).options(**_options(file_format))
-        writer.partitionBy(*by).save(staged.path)
+        writer.partitionBy(*by).save((self._staged / f"new/{table}").path)
+        self._stage_emptied(table, rows, by, file_format, replacing)
+
+    def stage_small_csv(
+        self, table: str, rows: DataFrame, by: str, replacing: DataFrame | None = None
+    ) -> None:
+        """`stage` for very many small CSV files. Each one's rows must lie together in one task.
+
+        On a mounted folder Hadoop may start processes to set each file's permissions, and the
+        driver then commits the files one by one. Staging needs neither, so there the tasks write.
+        """
+        staged = self._staged / f"new/{table}"
+        if staged.uri().startswith("file:"):
+            staged.make_folder()
+            _write_csv_folders(rows, by, staged.uri())
+            self._stage_emptied(table, rows, [by], "csv", replacing)
+        else:
+            self.stage(table, rows, [by], "csv", replacing)
+
+    def _stage_emptied(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Sequence[str],
+        file_format: str,
+        replacing: DataFrame | None,
+    ) -> None:
+        live, staged = self._root / table, self._staged / f"new/{table}"
         if replacing is None or not live.exists():
             return
         empty = _file_without_rows(rows.drop(*by), file_format)
@@ -160,6 +189,25 @@ def read_partitions(
     return scan(live, folders(live) - waiting).union(scan(pending, waiting))
 
 
+def _write_csv_folders(rows: DataFrame, by: str, uri: str) -> None:
+    columns = rows.drop(by).columns
+    lines = rows.select(
+        F.coalesce(F.col(by).cast("string"), F.lit("")).alias("value"),
+        F.to_csv(F.struct(*map(F.lit, columns)), CSV_OPTIONS).alias("header"),
+        F.to_csv(F.struct(*(f"`{name}`" for name in columns)), CSV_OPTIONS).alias("record"),
+    )
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for (value, header), own in groupby(found, itemgetter(0, 1)):
+            with published(f"{uri}/{_folder_name(by, value)}/{part_name(0, '.csv')}") as file:
+                for line in chain([header], map(itemgetter(2), own)):
+                    file.write(f"{line}\n".encode())
+        return iter(())
+
+    lines.mapInArrow(write, "none int").write.format("noop").mode("append").save()
+
+
 def _folder_name(column: str, value: str) -> str:
     escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
     return f"{column}={escaped or _NO_NAME}"

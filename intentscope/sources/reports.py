@@ -56,7 +56,7 @@ class ReportFolder(Replacement):
         """Write a table with a few rows per model as one ordered CSV file per run."""
         gathered = rows.repartition(task_count(self.spark), "run_label")
         ordered = gathered.sortWithinPartitions("run_label", *order)
-        self.stage(name, ordered, ["run_label"], "csv", self._reruns)
+        self.stage_small_csv(name, ordered, "run_label", self._reruns)
 
     def write_details(self, name: str, rows: DataFrame, part: str) -> None:
         """Write a table of any size as Parquet, shared out by run and the SQL expression ``part``.
