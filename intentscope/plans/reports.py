@@ -1,6 +1,7 @@
 """The cost report and the intent report. Neither needs access to a model.
 
-Below the output folder, every table has one folder per run, and a rerun replaces only its own:
+Below the output folder, a CSV table has one folder per run, and a Parquet table has its rows sorted
+by ``run_label`` in buckets of runs. A rerun replaces only the rows of its own runs:
 
 * ``cost/summary`` (CSV): one row per model, in listed order, to six significant digits
 * ``cost/series`` (CSV): the charted cost metrics in the long form that charts take
@@ -40,11 +41,6 @@ from intentscope.sources.results import ResultStore
 COST_REPORT_DIGITS = 6
 HEADLINE_COST_METRICS = ("total_cost_usd", "avg_latency_sec", "success_rate")
 
-# What splits a run's table into files: one for a usual run, and one per few million rows beyond.
-_QUARANTINE_PART = "line_no div 1000000"
-_DICTIONARY_PART = "code div 4000000"
-_MATRIX_PART = "struct(truth_code div 2000, prediction_code div 2000)"
-
 
 def run_reports(
     spark: SparkSession,
@@ -116,7 +112,7 @@ def intent_report(
         scores, _ = side_by_side(
             spark,
             lambda: _write_scores(cells, taxonomy, report),
-            lambda: report.write_details("quarantine", quarantine, _QUARANTINE_PART),
+            lambda: report.write_details("quarantine", quarantine),
         )
     malformed = quarantine.groupBy(*RUN_AND_MODEL).count()
     return scores.join(malformed, list(RUN_AND_MODEL), "left").selectExpr(
@@ -192,8 +188,8 @@ def _write_scores(cells: DataFrame, taxonomy: Taxonomy, report: ReportFolder) ->
         matrix = confusion_matrix(cells, dictionary)
         side_by_side(
             report.spark,
-            lambda: report.write_details("label_codes", dictionary, _DICTIONARY_PART),
-            lambda: report.write_details("confusion", matrix, _MATRIX_PART),
+            lambda: report.write_details("label_codes", dictionary),
+            lambda: report.write_details("confusion", matrix),
         )
 
     scores, _ = side_by_side(report.spark, write_leaderboard, write_matrices)

@@ -1,4 +1,4 @@
-"""Report tables, kept in one folder per run."""
+"""Report tables, which are written and replaced run by run."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from intentscope.functions.text import round_significant
 from intentscope.session import materialize, task_count
 from intentscope.sources.folders import Location
 from intentscope.sources.partitions import CSV_OPTIONS, Replacement
+from intentscope.sources.run_buckets import RunBuckets
 from intentscope.sources.trees import write_tree
 
 
@@ -58,10 +59,7 @@ class ReportFolder(Replacement):
         ordered = gathered.sortWithinPartitions("run_label", *order)
         self.stage_small_csv(name, ordered, "run_label", self._reruns)
 
-    def write_details(self, name: str, rows: DataFrame, part: str) -> None:
-        """Write a table of any size as Parquet, shared out by run and the SQL expression ``part``.
-
-        Making a file costs more than filling a small one, so even few rows get all the cores.
-        """
-        shared = rows.repartition(task_count(self.spark), "run_label", F.expr(part))
-        self.stage(name, shared, ["run_label"], replacing=self._reruns)
+    def write_details(self, name: str, rows: DataFrame) -> None:
+        """Write a table of any size as Parquet, in files that small runs share."""
+        table = RunBuckets(self.spark, self._root.path, name, dict(rows.dtypes))
+        table.stage(self, rows, self._reruns)

@@ -22,3 +22,16 @@ def test_summaries_are_the_bytes_that_spark_writes_without_side_files(spark, tmp
         return sorted((file.parent.name, file.read_bytes()) for file in tmp_path.glob(pattern))
 
     assert contents("report/board/*/*") == contents("spark/board/*/*.csv") != []
+
+
+def test_details_of_many_runs_share_files_and_are_replaced_by_run(spark, folder):
+    def write(rows, runs):
+        with ReportFolder(spark, folder, builders.frame(spark, "run_label string", runs)) as report:
+            report.write_details("cells", builders.frame(spark, "run_label string, n int", rows))
+
+    old = [(f"0.{n}", n) for n in range(200)]
+    write(old, old)
+    assert len(list(Path(folder, "cells").rglob("*.parquet"))) <= 64
+    write([("0.0", -1)], old[:2])
+    stored = builders.rows_of(spark.read.parquet(f"{folder}/cells"), "run_label", "n")
+    assert stored == sorted([("0.0", -1), *old[2:]])
