@@ -20,6 +20,7 @@ from intentscope.functions.text import to_number
 from intentscope.functions.values import exprs
 from intentscope.operators.bloom import BloomFilter
 from intentscope.operators.frames import salted_join, with_computed
+from intentscope.operators.sizing import in_bounded_tasks
 from intentscope.session import materialize
 
 DATA_PREFIX = "data: "
@@ -101,7 +102,8 @@ def _for_any_kind(kinds: tuple[Kind, ...], test: str) -> str:
 
 def once_each(lines: DataFrame) -> DataFrame:
     """Drop copies. Doing so before parsing keeps a flood of them from holding up one task."""
-    return lines.dropDuplicates(["request_id", "seq", "line"])
+    dealt = in_bounded_tasks(lines, "request_id", "seq")
+    return dealt.dropDuplicates(["request_id", "seq", "line"])
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

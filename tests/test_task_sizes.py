@@ -48,3 +48,12 @@ def test_a_replay_does_not_broadcast_its_calls(requests, lines):
     replayed = responders.LogReplay.of_requests(requests, lines)(requests)
     assert not re.search("BroadcastHashJoin .*LeftOuter", plan_of(replayed))
     assert rows_of(replayed.where("seq IS NULL"), "request_id") == [(n,) for n in IDS]
+
+
+def test_no_split_of_the_log_is_held_to_drop_its_copies(spark, lines):
+    extracted = events.extract_events(lines)
+    (width,) = shuffle_widths(extracted)
+    assert width >= 5 * task_count(spark)
+    assert "Aggregate" not in plan_of(extracted).partition("Exchange")[2]
+    expected = [(n, seq) for n in IDS for seq in (0, 3_000, 6_000)]
+    assert rows_of(extracted, "request_id", "seq") == expected
