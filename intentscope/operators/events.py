@@ -173,13 +173,15 @@ def lines_of_requests(
     count, low, high = wanted.selectExpr("count(*)", "min(request_id)", "max(request_id)").first()
     likely = lines.where(F.col("request_id").between(low, high))
     if count <= broadcast_limit:
-        keys, lookup = ["request_id"], F.broadcast(wanted)
+        keys = ["request_id"]
+        narrowed = likely.join(F.broadcast(wanted), keys)
+        narrowed = in_bounded_tasks(narrowed, *keys, "seq") if drop_copies else narrowed
     else:
         wanted = materialize(wanted)
         bloom = BloomFilter(wanted.select("request_id"), count)
         likely = bloom.likely(likely, F.col("request_id")).select("*", seq_block())
-        keys, lookup = ["request_id", "block"], _for_each_block(wanted, likely)
-    narrowed = likely.join(lookup, keys)
+        keys = ["request_id", "block"]
+        narrowed = in_bounded_tasks(likely, *keys).join(_for_each_block(wanted, likely), keys)
     if drop_copies:
         narrowed = narrowed.dropDuplicates([*keys, *wanted.columns, "seq", "line"])
     return narrowed.drop("block")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from intentscope.config import SAMPLING_PARAMETERS, Route
 from intentscope.functions.values import exprs
+from intentscope.operators.events import seq_block
 from intentscope.operators.outcomes import FINISHED, TRANSPORT_ERROR, request_outcomes
 from intentscope.operators.requests import (
     INPUT_LIMITS,
@@ -117,10 +118,13 @@ def run_inference(
 
 def inference_summary(log: ResponseLog) -> DataFrame:
     """Per request, how far it got, how much it was told and the last line of that."""
-    received = log.lines.groupBy("request_id").agg(
-        *exprs(
-            "count(*) AS n_lines", "sum(length(line)) AS n_chars", "max_by(line, seq) AS last_line"
-        )
+    lines = in_bounded_tasks(log.lines.select("*", seq_block()), "request_id", "block")
+    blocks = lines.groupBy("request_id", "block").agg(
+        *exprs("count(*) AS n", "sum(length(line)) AS chars", "max_by(line, seq) AS line")
+    )
+    blocks = in_bounded_tasks(blocks, "request_id", share=SUMMARY_SHARE)
+    received = blocks.groupBy("request_id").agg(
+        *exprs("sum(n) AS n_lines", "sum(chars) AS n_chars", "max_by(line, block) AS last_line")
     )
     answered = is_connected() & F.isnotnull("n_lines")
     reached = F.when(is_connected(), "answered").otherwise(TRANSPORT_ERROR)

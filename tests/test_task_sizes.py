@@ -57,3 +57,24 @@ def test_no_split_of_the_log_is_held_to_drop_its_copies(spark, lines):
     assert "Aggregate" not in plan_of(extracted).partition("Exchange")[2]
     expected = [(n, seq) for n in IDS for seq in (0, 3_000, 6_000)]
     assert rows_of(extracted, "request_id", "seq") == expected
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_wanted_lines_lose_their_copies_in_small_tasks(spark, lines, broadcast_limit):
+    wanted = spark.range(0, 40, 2).toDF("request_id")
+    narrowed = events.lines_of_requests(lines, wanted, broadcast_limit, drop_copies=True)
+    assert shuffle_widths(narrowed)[0] >= 5 * task_count(spark)
+    expected = sorted((n, line) for n in IDS[::2] for line in LINES)
+    assert rows_of(narrowed, "request_id", "line") == expected
+
+
+def test_stored_lines_are_summed_up_in_small_tasks(spark, requests, lines, folder):
+    replay = responders.LogReplay.of_requests(requests, lines)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("intentscope.operators.sizing.TASK_BYTES", 10_000)
+        patch.setattr("intentscope.operators.sizing.task_count", lambda spark: 0)
+        log = inference.run_inference(requests, builders.ROUTES, replay, folder)
+        summary = inference.inference_summary(log)
+    assert re.search(r"hashpartitioning\(request_id#\d+L, block#.*BY_NUM", plan_of(summary))
+    expected = ("answered", 3, sum(map(len, LINES)), LINES[-1])
+    assert rows_of(summary) == [(n, *expected) for n in IDS]
